@@ -1,4 +1,4 @@
-"""Column expressions for weeks, curves and list text, built from Spark's own functions.
+"""Column expressions for weeks, curves and list text.
 
 They take column names and state their formulas as SQL text. That reaches the JVM in one call,
 where the same formula built operator by operator takes hundreds.

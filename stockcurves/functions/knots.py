@@ -1,9 +1,4 @@
-"""Expressions on the two lists of a packed curve.
-
-Spark interprets lambda functions element by element, which costs several times as much as its
-compiled array functions. The expressions here therefore test with compiled functions whether a
-curve needs any work, and use a lambda only on the few that do.
-"""
+"""Expressions on the two lists of a packed curve."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,50 +16,57 @@ def finite_or_null(values: str) -> Column:
 
 
 def known_knots() -> Column:
-    """The columns ``x`` and ``y`` as a struct of two lists: ascending, without missing values."""
+    """The columns ``x`` and ``y`` as a struct of two lists: ascending, without missing values.
+
+    Nearly all curves are like that already, and testing for it is cheaper than tidying them.
+    """
     knots = f"sort_array(filter(arrays_zip(x, y), knot -> abs(knot.y) < {INFINITY}))"
     return F.expr(
-        f"""if(x = sort_array(x) AND {_all_finite("y")},
+        f"""if(size(x) = size(y) AND x = sort_array(x) AND {_all_finite("y")},
                struct(x, y),
                struct({knots}.x AS x, {knots}.y AS y))"""
     )
 
 
-def stock_at(knots: str, minute: str) -> Column:
-    """The stock at ``minute`` by the result of :func:`known_knots`; null while it is unknown."""
-    return F.expr(f"get({knots}.y, size(filter({knots}.x, start -> start <= {minute})) - 1)")
+def stock_at(minute: str) -> Column:
+    """The stock at ``minute`` by the known ``knots``; null while it is unknown."""
+    return F.expr(f"get(knots.y, size(filter(knots.x, since -> since <= {minute})) - 1)")
+
+
+def stock_moves() -> Column:
+    """For each of the known ``knots``, by how much it changes the stock; 0 for the first."""
+    return F.expr("transform(knots.y, (level, i) -> coalesce(level - get(knots.y, i - 1), 0))")
 
 
-def stock_flips(knots: str) -> Column:
-    """The minutes at which a curve comes into stock and runs out, in turn.
+def stock_flips() -> Column:
+    """The minutes at which the known ``knots`` bring a curve into stock and out of it, in turn.
 
     In stock means at least one whole unit. A week starts out of stock, so the first flip is an
-    arrival, at minute 0 for a curve that opens in stock. ``knots`` is from :func:`known_knots`.
+    arrival, at minute 0 for a curve that opens in stock.
     """
     return F.expr(
-        f"""filter({knots}.x, (minute, i) ->
-                ({knots}.y[i] >= 1) != coalesce(get({knots}.y, i - 1) >= 1, false))"""
+        "filter(knots.x, (since, i) -> (knots.y[i] >= 1) != (i > 0 AND knots.y[i - 1] >= 1))"
     )
 
 
-def stocked_stretches(flips: str) -> Column:
-    """The list of stretches ``[from_minute, next_minute)`` in which a curve is in stock."""
-    return _every_other_stretch(flips, first=0)
+def stocked_stretches() -> Column:
+    """The list of stretches ``[from_minute, next_minute)`` in which ``flips`` show stock."""
+    return _every_other_stretch(first=0)
 
 
-def stockout_stretches(flips: str) -> Column:
-    """The list of stretches ``[from_minute, next_minute)`` in which a curve is not in stock."""
-    return _every_other_stretch(flips, first=-1)
+def stockout_stretches() -> Column:
+    """The list of stretches ``[from_minute, next_minute)`` in which ``flips`` show no stock."""
+    return _every_other_stretch(first=-1)
 
 
-def _every_other_stretch(flips: str, first: int) -> Column:
+def _every_other_stretch(first: int) -> Column:
     """Stretch ``i`` begins at flip ``i``; stretch -1 leads up to the first flip."""
     return F.expr(
         f"""transform(
-                filter(sequence({first}, size({flips}), 2),
-                       i -> i < size({flips}) AND NOT get({flips}, i + 1) <=> 0),
-                i -> struct(coalesce(get({flips}, i), 0) AS from_minute,
-                            coalesce(get({flips}, i + 1), {MINUTES_PER_WEEK}) AS next_minute))"""
+                filter(sequence({first}, size(flips), 2),
+                       i -> i < size(flips) AND NOT get(flips, i + 1) <=> 0),
+                i -> struct(coalesce(get(flips, i), 0) AS from_minute,
+                            coalesce(get(flips, i + 1), {MINUTES_PER_WEEK}) AS next_minute))"""
     )
 
 

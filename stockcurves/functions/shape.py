@@ -15,8 +15,8 @@ _SOUND = f"""coalesce(
     array_min(x) = 0 AND array_max(x) = {LAST_MINUTE}
     AND array_size(y) = array_size(x) AND {_DISTINCT_MINUTES} = array_size(x)
     AND (curve_type != '{CONSUMPTION}'
-         OR abs(get(y, int(array_position(x, 0)) - 1)) < {INFINITY}
-            AND abs(get(y, int(array_position(x, {LAST_MINUTE})) - 1)) < {INFINITY}),
+         OR forall(array(0, {LAST_MINUTE}),
+                   edge -> abs(get(y, int(array_position(x, edge)) - 1)) < {INFINITY})),
     false)"""
 
 _BROKEN_LIST_RULES = f"""array_compact(array(

@@ -35,7 +35,7 @@ class BackfillRun:
         runs.mark(str(self.number))
 
         is_open = ~F.col("week_start").isin(complete_weeks(spark, path))
-        self.weeks = checkpointed(location_weeks(menu, curves, with_changes=True).where(is_open))
+        self.weeks = checkpointed(location_weeks(menu, curves).where(is_open))
         self.pending = weeks_in(scorable(self.weeks))
 
     def finish(self, weeks_per_step: int = 8) -> None:

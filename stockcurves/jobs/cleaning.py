@@ -26,9 +26,11 @@ def write_decoded_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
     """
     decoded = checkpointed(decode_deliveries(deliveries))
     is_accepted = F.col("status") == ACCEPTED
-    accepted = stored(decoded.where(is_accepted).drop("raw"), f"{folder}/accepted")
-    rejected = stored(decoded.where(~is_accepted).drop("week_start", "x", "y"), f"{folder}/rejected")
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    accepted = decoded.where(is_accepted).drop("raw")
+    rejected = decoded.where(~is_accepted).drop("week_start", "x", "y")
+    return stored(accepted, f"{folder}/accepted").unionByName(
+        stored(rejected, f"{folder}/rejected"), allowMissingColumns=True
+    )
 
 
 def write_inputs_from_feeds(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
-from stockcurves.operators.attach import curve_references
+from stockcurves.operators.attach import attached_curves, curve_claims
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.deliveries import (
     ACCEPTED,
@@ -13,11 +13,12 @@ from stockcurves.operators.deliveries import (
     merge_deliveries,
     newest_versions,
 )
+from stockcurves.operators.location_weeks import summarise_weeks
 from stockcurves.operators.partial_scoring import affected_location_weeks, score_only
-from stockcurves.operators.scoring import weekly_scores
+from stockcurves.operators.scoring import score_location_weeks
 from stockcurves.schemas import CURVE_KEY, CURVES, LOCATION_WEEK, SCORES
 from stockcurves.sources.batch_tables import BatchLog, KeyedTable
-from stockcurves.sources.folders import checkpointed
+from stockcurves.sources.folders import stored
 
 # Streams number their batches from 0, so the rows that a table starts with come before that.
 INITIAL_BATCH = -1
@@ -71,8 +72,8 @@ class CurveTable:
 
     def all_versions(self) -> DataFrame:
         """Every row that the table holds or ever held."""
-        columns = CURVES.names
-        return self.initial.read().select(*columns).union(self.deliveries.accepted().select(*columns))
+        delivered = self.deliveries.accepted().select(CURVES.names)
+        return self.initial.read().select(CURVES.names).union(delivered)
 
 
 class ScoreKeeper:
@@ -80,14 +81,16 @@ class ScoreKeeper:
 
     def __init__(self, menu: DataFrame, path: str):
         spark = menu.sparkSession
-        self.menu = menu
+        self.claims = stored(curve_claims(menu))
         self.curves = CurveTable(spark, f"{path}/curves")
         self.scores = KeyedTable(spark, f"{path}/scores", SCORES, LOCATION_WEEK)
 
     def start_with(self, curves: DataFrame) -> None:
         """Store the first curves and their scores. Does nothing if both are stored."""
         self.curves.start_with(curves)
-        self.scores.upsert(INITIAL_BATCH, weekly_scores(self.menu, self.curves.initial.read()))
+        initial = self.curves.initial.read()
+        weeks = summarise_weeks(attached_curves(self.claims, initial))
+        self.scores.upsert(INITIAL_BATCH, score_location_weeks(weeks, initial))
 
     def apply(self, deliveries: DataFrame, batch: int | None = None) -> None:
         """Merge deliveries, then update, insert and delete the scores that they affect.
@@ -99,19 +102,20 @@ class ScoreKeeper:
             raise ValueError("the tables have not been started with any curves")
         self.curves.merge(deliveries, batch)
         changed = self.curves.deliveries.accepted().where(F.col("batch") > scored_through)
-        affected = affected_location_weeks(self.menu, self.curves.all_versions(), changed)
-        rescored = score_only(self.menu, self.curves.read(), checkpointed(affected))
+        affected = affected_location_weeks(self.claims, self.curves.all_versions(), changed)
+        rescored = score_only(self.claims, self.curves.read(), affected)
         self.scores.upsert(self.curves.deliveries.last_batch(), rescored, "score IS NULL")
 
     def scores_with_delivery_counts(self) -> DataFrame:
         """The scores with ``delivered_curves``, the number of their curves that were delivered."""
         delivered = newest_versions(self.curves.deliveries.accepted())
         counts = (
-            skew_join(curve_references(self.menu), delivered, CURVE_KEY)
+            skew_join(self.claims, delivered, CURVE_KEY)
             .groupBy(*LOCATION_WEEK)
             .agg(F.count("*").alias("delivered_curves"))
         )
-        return self.scores.read().join(counts, LOCATION_WEEK, "left").fillna({"delivered_curves": 0})
+        scores = self.scores.read()
+        return scores.join(counts, LOCATION_WEEK, "left").fillna({"delivered_curves": 0})
 
 
 def score_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -25,7 +25,7 @@ def publish_weeks(
     key rule. Everything is validated before anything is written. A failed week is logged and does
     not stop the others; with ``strict``, the first one raises :class:`DataFaultError` instead.
     """
-    weeks = checkpointed(location_weeks(menu, curves, with_changes=True))
+    weeks = checkpointed(location_weeks(menu, curves))
     checks = checkpointed(check_weeks(menu, curves, weeks))
     clean = []
     for week in sorted(checks.collect()):
@@ -39,21 +39,27 @@ def publish_weeks(
 
     table = WeekTable(menu.sparkSession, path)
     table.replace_weeks(score_location_weeks(weeks.where(F.col("week_start").isin(clean)), curves))
-    written = table.read().groupBy("week_start").agg(F.count("*").alias("n"), F.sum("score").alias("sum"))
+    written = (
+        table.read()
+        .groupBy("week_start")
+        .agg(F.count("*").alias("rows_written"), F.sum("score").alias("score_sum"))
+    )
     return checks.join(written, "week_start", "left").selectExpr(
         "week_start",
         "if(faulty_locations + faulty_ids > 0, 'failed', 'published') AS status",
         "faulty_locations",
         "faulty_ids",
-        "coalesce(n, 0) AS rows_written",
-        "sum AS score_sum",
+        "coalesce(rows_written, 0) AS rows_written",
+        "score_sum",
     )
 
 
 def check_weeks(menu: DataFrame, curves: DataFrame, weeks: DataFrame) -> DataFrame:
     """One row per week of ``curves``: its faulty locations and ids, and the cases of each check."""
     broken = (
-        curve_key_violations(menu, curves).groupBy("curve_id").agg(F.collect_set("rule").alias("rules"))
+        curve_key_violations(menu, curves)
+        .groupBy("curve_id")
+        .agg(F.collect_set("rule").alias("rules"))
     )
     ids = curves.select("curve_id", "week_start").where("week_start IS NOT NULL").distinct()
     return (

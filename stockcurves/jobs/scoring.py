@@ -2,24 +2,22 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.errors import DataFaultError
 from stockcurves.operators.location_weeks import FAULTS, location_weeks, quarantined
-from stockcurves.operators.profiling import input_profile
+from stockcurves.operators.profiling import count_locations_and_weeks
 from stockcurves.operators.scoring import score_location_weeks
+from stockcurves.operators.validation import curve_key_violations
 from stockcurves.schemas import SCORES
-from stockcurves.sources.csv_files import CsvInputs, write_scores_csv
-from stockcurves.sources.database import StagedInputs
-from stockcurves.sources.folders import Folder, checkpointed, stored, work_folder
+from stockcurves.sources.csv_files import CsvInputs, CsvResult
+from stockcurves.sources.database import ResultTable, StagedInputs
+from stockcurves.sources.folders import checkpointed, stored, work_folder
 
 log = logging.getLogger(__name__)
 
-STAMP_FORMAT = "%y%m%d%H%M"
-
 
 @dataclass(frozen=True)
 class ScoringRun:
@@ -32,7 +30,17 @@ class ScoringRun:
 
 
 @dataclass(frozen=True)
-class RunReport:
+class JobSettings:
+    """Whether a job reads and writes files or tables, and what it does about faulty data."""
+
+    inputs: CsvInputs | StagedInputs
+    result: CsvResult | ResultTable
+    quarantine_path: str | None = None
+    strict: bool = False
+
+
+@dataclass(frozen=True)
+class JobReport:
     """What a job found in its input, and where its results are."""
 
     locations: int
@@ -48,74 +56,41 @@ def run_scoring(
     """Validate the input, write the faulty location-weeks with their reasons, and score the rest.
 
     The report goes to ``quarantine_path``, by default in the shared work folder. With ``strict``,
-    any fault raises :class:`DataFaultError` once it is written.
+    any fault raises :class:`DataFaultError` once the report is written, and so does a repeated id
+    that the other table does not have.
     """
+    weeks = checkpointed(location_weeks(menu, curves))
     quarantine_path = quarantine_path or work_folder(menu.sparkSession, "quarantine")
-    weeks = checkpointed(location_weeks(menu, curves, with_changes=True))
     found = Observation()
     counts = [F.count("*").alias("all"), *(F.count_if(fault).alias(fault) for fault in FAULTS)]
     report = stored(quarantined(weeks).observe(found, *counts), quarantine_path)
     cases = found.get
-    if faults := {fault: cases[fault] for fault in FAULTS if cases[fault]}:
-        if strict:
+    faults = {fault: cases[fault] for fault in FAULTS if cases[fault]}
+    if strict:
+        faults.update(curve_key_violations(menu, curves).groupBy("rule").count().collect())
+        if faults:
             raise DataFaultError("the input", faults)
+    elif faults:
         log.warning("Set %d location-weeks aside %s; see %s", cases["all"], faults, quarantine_path)
     scores = score_location_weeks(weeks, curves).select(*SCORES.names)
     return ScoringRun(scores, report, cases["all"], quarantine_path)
 
 
-def score_csv_folder(
-    spark: SparkSession,
-    inputs: CsvInputs,
-    output_folder: str,
-    *,
-    name: str = "scores",
-    run_time: datetime | None = None,
-    quarantine_path: str | None = None,
-    strict: bool = False,
-) -> RunReport:
-    """Score CSV inputs into ``<output_folder>/<name>_<yyMMddHHmm>``, creating the folder.
+def run_job(spark: SparkSession, settings: JobSettings) -> JobReport:
+    """Read, validate, score and write as ``settings`` say.
 
-    A rerun in the same minute replaces that result; those of other minutes stay.
+    Scoring scans the curves more than once, so their text is decoded into Parquet beforehand.
     """
-    stamped_name = f"{name}_{(run_time or datetime.now()).strftime(STAMP_FORMAT)}"
-    sizes, run = _read_and_score(spark, inputs, quarantine_path, strict)
-    output = Folder(spark, output_folder)
-    staged = output.staging()
-    write_scores_csv(checkpointed(run.scores), staged.path)
-    return _report(sizes, run, output.publish(staged, stamped_name).path)
-
-
-def load_staging(spark: SparkSession, files: CsvInputs, staging: StagedInputs) -> None:
-    """Append the CSV inputs to the staging tables, creating those if they are absent."""
-    staging.append(*files.read(spark))
-    log.info("Loaded %s into %s and %s", files.folder, staging.menu_table, staging.curves_table)
-
-
-def score_staged_tables(
-    spark: SparkSession,
-    inputs: StagedInputs,
-    result_table: str = "results.scores",
-    *,
-    quarantine_path: str | None = None,
-    strict: bool = False,
-) -> RunReport:
-    """Score the staging tables and append to ``result_table``. A second run appends again."""
-    sizes, run = _read_and_score(spark, inputs, quarantine_path, strict)
-    inputs.database.append(run.scores, result_table)
-    return _report(sizes, run, result_table)
-
-
-def _read_and_score(
-    spark: SparkSession, inputs: CsvInputs | StagedInputs, quarantine_path: str | None, strict: bool
-) -> tuple[tuple[int, int], ScoringRun]:
-    """Scoring scans its inputs several times, so text is decoded into Parquet once beforehand."""
-    menu, curves = map(stored, inputs.read(spark))
-    locations, weeks = input_profile(menu, curves).select("locations", "weeks").first()
+    menu, curves = settings.inputs.read(spark)
+    menu, curves = stored(menu.drop("menu_date")), stored(curves)
+    locations, weeks = count_locations_and_weeks(menu, curves)
     log.info("The input has %d locations and %d weeks", locations, weeks)
-    return (locations, weeks), run_scoring(menu, curves, quarantine_path, strict=strict)
+    run = run_scoring(menu, curves, settings.quarantine_path, strict=settings.strict)
+    output = settings.result.write(run.scores)
+    log.info("Wrote the scores to %s", output)
+    return JobReport(locations, weeks, run.quarantined_count, run.quarantine_path, output)
 
 
-def _report(sizes: tuple[int, int], run: ScoringRun, output: str) -> RunReport:
-    log.info("Wrote the scores to %s", output)
-    return RunReport(*sizes, run.quarantined_count, run.quarantine_path, output)
+def score_csv_folder(spark: SparkSession, input_folder: str, output_folder: str) -> JobReport:
+    """Score ``menu.csv`` and ``curves.csv`` into ``<output_folder>/scores_<yyMMddHHmm>``."""
+    return run_job(spark, JobSettings(CsvInputs(input_folder), CsvResult(output_folder)))

@@ -4,12 +4,11 @@ An *entry* is a menu row without its date. Entries and curves are meant to pair
 nothing enforces that, so one id may stand in any number of rows on either side.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
+from stockcurves.functions.calendar import parse_day
 from stockcurves.functions.knots import finite_or_null, known_knots, stock_flips
 from stockcurves.functions.shape import has_known_type, is_sound
 from stockcurves.operators.balance import skew_join
@@ -17,10 +16,12 @@ from stockcurves.schemas import (
     CONSUMPTION,
     CURVE_KEY,
     CURVES,
+    DAYS_PER_WEEK,
     INVENTORY,
     INVENTORY_ID,
     MENU_ENTRY,
     PROFILE_ID,
+    SHELF,
 )
 
 
@@ -46,7 +47,7 @@ def curves_of_type(curves: DataFrame, curve_type: str, id_column: str) -> DataFr
     """The curves of one type, with their id under the name that the menu gives it."""
     return (
         require_columns(curves, CURVES.names, "curves")
-        .where(F.col("curve_type") == curve_type)
+        .where(f"curve_type = '{curve_type}'")
         .withColumnRenamed("curve_id", id_column)
     )
 
@@ -54,85 +55,100 @@ def curves_of_type(curves: DataFrame, curve_type: str, id_column: str) -> DataFr
 def dated_curves(curves: DataFrame) -> DataFrame:
     """The curves that can take part in scoring: those with a known type and a week."""
     curves = require_columns(curves, CURVES.names, "curves")
-    return curves.where(has_known_type() & F.isnotnull("week_start"))
+    return curves.where(has_known_type()).where("week_start IS NOT NULL")
 
 
 def named_curves(menu: DataFrame) -> DataFrame:
     """Each menu row once per curve that it names, with ``curve_id`` and ``curve_type`` added."""
     both = f"stack(2, {INVENTORY_ID}, '{INVENTORY}', {PROFILE_ID}, '{CONSUMPTION}')"
-    return menu.selectExpr("*", f"{both} AS (curve_id, curve_type)").where(
-        "curve_id IS NOT NULL AND curve_type IS NOT NULL"
-    )
+    return menu.selectExpr("*", f"{both} AS (curve_id, curve_type)").dropna(subset=CURVE_KEY)
 
 
-def curve_references(menu: DataFrame) -> DataFrame:
+def curve_claims(menu: DataFrame) -> DataFrame:
     """The distinct claims on each curve: by an entry on inventory, by a location on consumption."""
-    located = require_columns(menu, MENU_ENTRY, "menu").where(F.isnotnull("location"))
+    located = require_columns(menu, MENU_ENTRY, "menu").where("location IS NOT NULL")
     product = f"if(curve_type = '{INVENTORY}', product, NULL) AS product"
     return named_curves(located).selectExpr(*CURVE_KEY, "location", product, PROFILE_ID).distinct()
 
 
-def attached_curves(menu: DataFrame, curves: DataFrame) -> DataFrame:
-    """One row per reference and week of its curve, with what validation and scoring need.
+def attached_curves(claims: DataFrame, curves: DataFrame) -> DataFrame:
+    """One row per claim and week of its curve, with what validation and scoring need.
 
     The lists stay behind at the scan: a curve travels as its ``malformed_curve`` flag and, for
-    inventory, its few stock ``flips``. Rows that share an id are merged before the join, so an id
-    that is repeated on both sides does not multiply; it is flagged as ``reused_id``.
+    inventory, its few stock ``flips``. All rows of an id are merged before the join, so an id that
+    is repeated on both sides does not multiply. It is flagged as ``reused_id`` instead.
     """
-    references = curve_references(menu)
-    dated = dated_curves(curves)
-    has_stock = F.expr(f"curve_type = '{INVENTORY}' AND NOT malformed_curve")
-    versions = (
-        dated.withColumn("malformed_curve", ~is_sound())
-        .withColumn("knots", F.when(has_stock, known_knots()))
-        .withColumn("flips", stock_flips("knots"))
-        .groupBy(*CURVE_KEY, "week_start")
-        .agg(F.max("malformed_curve").alias("malformed_curve"), F.first("flips").alias("flips"))
-        .join(_reused_ids(references, dated, CURVE_KEY), CURVE_KEY, "left")
+    checked = (
+        dated_curves(curves)
+        .withColumn("sound", is_sound())
+        .withColumn("knots", F.when(F.expr(f"curve_type = '{INVENTORY}'"), known_knots()))
+        .withColumn("flips", F.when(F.expr("sound"), stock_flips()))
+        .selectExpr(*CURVE_KEY, "struct(week_start, NOT sound AS malformed_curve) AS week", "flips")
     )
-    return skew_join(references, versions, CURVE_KEY).fillna({"reused_id": False})
+    by_id = (
+        checked.unionByName(claims.selectExpr(*CURVE_KEY), allowMissingColumns=True)
+        .groupBy(*CURVE_KEY)
+        .agg(
+            F.expr("count(week) > 1 OR count_if(week IS NULL) > 1 AS reused_id"),
+            F.expr("first(flips) IGNORE NULLS AS flips"),
+            F.expr("collect_set(week) AS weeks"),
+        )
+        .selectExpr("* EXCEPT (weeks)", "inline(weeks)")
+    )
+    return skew_join(claims, by_id, CURVE_KEY)
 
 
-def sound_inventory(menu: DataFrame, curves: DataFrame) -> DataFrame:
-    """The sound, dated inventory curves with their menu entry, ``knots`` and ``flips``.
+def named_inventory(menu: DataFrame, curves: DataFrame) -> DataFrame:
+    """One row per inventory id that has an entry and a dated curve, with ``knots`` and ``flips``.
 
-    A curve that several entries name gets any one of them. All location-weeks involved are in
-    quarantine, so the choice never shows once the rows are joined to those that passed.
+    Nothing is validated, and an id with several entries or curves gets any one of each. Every
+    location-week that this concerns is in quarantine, so join the rows to those that passed.
     """
-    entries = (
-        require_columns(menu, MENU_ENTRY, "menu")
-        .where(F.isnotnull("location"))
-        .dropDuplicates([INVENTORY_ID])
+    entries = require_columns(menu, MENU_ENTRY, "menu").where("location IS NOT NULL")
+    return _inventory_by_id(curves).join(entries.dropDuplicates([INVENTORY_ID]), INVENTORY_ID)
+
+
+def offered_inventory(menu: DataFrame, curves: DataFrame) -> DataFrame:
+    """As :func:`named_inventory`, with the ``offered_days``, 0 to 6, that the menu dates give."""
+    days_by_id = (
+        require_columns(menu, ["menu_date", *SHELF, INVENTORY_ID], "menu")
+        .where("location IS NOT NULL")
+        .groupBy(INVENTORY_ID)
+        .agg(
+            *(F.first(name).alias(name) for name in SHELF),
+            F.collect_set(parse_day("menu_date")).alias("dates"),
+        )
+    )
+    offered_days = f"""filter(sequence(0, {DAYS_PER_WEEK - 1}),
+                              day -> array_contains(dates, date_add(week_start, day)))"""
+    return (
+        _inventory_by_id(curves)
+        .join(days_by_id, INVENTORY_ID)
+        .selectExpr("* EXCEPT (dates)", f"{offered_days} AS offered_days")
     )
-    return skew_join(sound_stock(curves), entries, [INVENTORY_ID])
-
-
-def sound_stock(curves: DataFrame) -> DataFrame:
-    """The sound, dated inventory curves with their ``knots`` and ``flips``, named or not."""
-    inventory = curves_of_type(curves, INVENTORY, INVENTORY_ID)
-    return with_stock(inventory.where(F.isnotnull("week_start") & is_sound()).drop("curve_type"))
 
 
 def with_stock(inventory: DataFrame) -> DataFrame:
     """Add the known ``knots`` and the stock ``flips`` to rows with the lists ``x`` and ``y``."""
-    tidied = inventory.withColumn("knots", known_knots())
-    return tidied.withColumn("flips", stock_flips("knots"))
-
-
-def _reused_ids(references: DataFrame, curves: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once on either side. Reads no lists."""
-    uses = references.selectExpr(*key, "true AS in_menu").union(curves.selectExpr(*key, "false"))
-    reused = F.expr("count_if(in_menu) > 1 OR count_if(NOT in_menu) > 1 AS reused_id")
-    return uses.groupBy(*key).agg(reused).where("reused_id")
-
-
-def _pair(references: DataFrame, curves: DataFrame, id_column: str) -> DataFrame:
-    key = [id_column]
-    marked = skew_join(references, _reused_ids(references, curves, key), key, "left")
-    return skew_join(marked, curves, key).select(
-        *references.columns,
-        "week_start",
-        "x",
-        finite_or_null("y").alias("y"),
-        F.isnull("reused_id").alias("one_to_one"),
+    return inventory.withColumn("knots", known_knots()).withColumn("flips", stock_flips())
+
+
+def _inventory_by_id(curves: DataFrame) -> DataFrame:
+    dated = curves_of_type(curves, INVENTORY, INVENTORY_ID).where("week_start IS NOT NULL")
+    return with_stock(dated.drop("curve_type")).dropDuplicates([INVENTORY_ID])
+
+
+def _pair(claims: DataFrame, curves: DataFrame, id_column: str) -> DataFrame:
+    reused = (
+        claims.selectExpr(id_column, "true AS in_menu")
+        .union(curves.selectExpr(id_column, "false"))
+        .groupBy(id_column)
+        .agg(F.expr("count_if(in_menu) > 1 OR count_if(NOT in_menu) > 1 AS reused"))
+        .where("reused")
+    )
+    marked = skew_join(claims, reused, [id_column], "left")
+    return (
+        skew_join(marked, curves, [id_column])
+        .withColumn("y", finite_or_null("y"))
+        .selectExpr(*claims.columns, "week_start", "x", "y", "reused IS NULL AS one_to_one")
     )

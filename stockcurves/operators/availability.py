@@ -1,6 +1,6 @@
 """How a location's availability and demand run through the week."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockcurves.functions.calendar import every, hour_index
@@ -13,8 +13,8 @@ from stockcurves.schemas import GOOD_SERVICE, LOCATION_WEEK, MINUTES_PER_HOUR
 
 def ratio_runs(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The timeline of each scored location-week, in maximal runs of equal ratio."""
-    real_changes = F.expr("filter(stock_changes, change -> change.delta != 0 AND product_count > 0)")
-    return timeline(stock_and_demand(menu, curves).withColumn("stock_changes", real_changes))
+    changes = F.expr("filter(stock_changes, change -> change.delta != 0 AND product_count > 0)")
+    return timeline(stock_and_demand(menu, curves).withColumn("stock_changes", changes))
 
 
 def availability_by_demand_share(menu: DataFrame, curves: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def availability_by_demand_share(menu: DataFrame, curves: DataFrame) -> DataFram
     """
     in_order = Window.partitionBy(*PROFILED_WEEK).orderBy("from_minute")
 
-    def demand_through(last_row: int):
+    def demand_through(last_row: int) -> Column:
         return F.sum("demand").over(in_order.rowsBetween(Window.unboundedPreceding, last_row))
 
     sums = {
@@ -99,19 +99,19 @@ def stockout_corrected_profiles(menu: DataFrame, curves: DataFrame) -> DataFrame
         .groupBy("location", "from_minute")
         .agg(
             F.expr("avg(demand) AS plain"),
-            F.expr("coalesce(try_divide(sum(ratio * demand), sum(ratio)), avg(demand)) AS corrected"),
+            F.expr("nvl(try_divide(sum(ratio * demand), sum(ratio)), avg(demand)) AS corrected"),
         )
         .groupBy("location", hour_index("from_minute").alias("hour_of_week"))
         .agg(F.sum("plain").alias("plain"), F.sum("corrected").alias("corrected"))
     )
 
-    def share(name: str):
+    def share(name: str) -> Column:
         total = F.sum(name).over(_by_location())
         return F.when(total > 0, F.col(name) / total).alias(f"{name}_share")
 
     return hours.select("location", "hour_of_week", share("plain"), share("corrected"))
 
 
-def _by_location():
+def _by_location() -> WindowSpec:
     """A location has one row per week or per hour here, however many products it offers."""
     return Window.partitionBy("location")

@@ -1,4 +1,4 @@
-"""Keeping tasks evenly loaded: a join for hot keys, and a shuffle ahead of row-multiplying steps."""
+"""Keeping tasks evenly loaded when keys are hot or rows multiply."""
 
 from collections.abc import Sequence
 
@@ -18,7 +18,7 @@ def skew_join(
     aggregate over the same keys. Joining on a hash of the keys as well gives the join shuffles of
     its own, and a cheap prefix to sort long names by. Small sides are still broadcast.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     return (
         left.withColumn(_KEY_HASH, key_hash)
         .join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
@@ -26,6 +26,11 @@ def skew_join(
     )
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``, however often they do on either side."""
+    return skew_join(rows, wanted.select(*keys).distinct(), keys)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows out over all shuffle partitions before each of them turns into much more work.
 

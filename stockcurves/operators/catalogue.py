@@ -1,4 +1,7 @@
-"""Attributes from the product catalogue and the site register."""
+"""Attributes from the product catalogue and the site register.
+
+Both lists grow with the fleet, so Spark broadcasts them only while their size allows it.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +13,16 @@ UNKNOWN = "unknown"
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add each row's ``category`` by its exact product name, ``unknown`` if there is none."""
-    categories = require_columns(products, ["product", "category"], "products")
-    return skew_join(rows, categories, ["product"], "left").fillna({"category": UNKNOWN})
+    return with_product_attributes(rows, products, "category")
+
+
+def with_product_attributes(rows: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+    """Add ``attributes`` of each row's product. Missing text is ``unknown``."""
+    known = require_columns(products, ["product", *attributes], "products")
+    return skew_join(rows, known, ["product"], "left").fillna(UNKNOWN, subset=attributes)
 
 
 def with_site_attributes(rows: DataFrame, sites: DataFrame, *attributes: str) -> DataFrame:
-    """Add ``attributes`` of each row's location. Text is ``unknown`` where the register has none."""
+    """Add ``attributes`` of each row's location. Missing text is ``unknown``."""
     known = require_columns(sites, ["location", *attributes], "sites")
     return skew_join(rows, known, ["location"], "left").fillna(UNKNOWN, subset=attributes)

@@ -92,39 +92,35 @@ def close_week_ends(weeks: DataFrame) -> DataFrame:
 
 
 def consumption_curves_from_purchases(purchases: DataFrame) -> DataFrame:
-    """One consumption curve per location and week with a sale, level within each hour."""
-    return hourly_profiles(counted_purchases(purchases), LOCATION_WEEK)
+    """For each location and week with a sale, its ``units`` and a curve that sums to 1.
 
-
-def hourly_units(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``units`` of counted purchases for each of ``keys`` and ``hour_of_week``."""
-    hour = hour_index("x").alias("hour_of_week")
-    return sales.groupBy(*keys, hour).agg(F.sum("quantity").alias("units"))
-
-
-def hourly_profiles(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each of ``keys``, its ``units`` and a curve with two knots an hour that sums to 1."""
-    hours = range(0, MINUTES_PER_WEEK, MINUTES_PER_HOUR)
-    minutes = ", ".join(f"{start}, {start + MINUTES_PER_HOUR - 1}" for start in hours)
+    The curve is level within each hour, with a knot at the hour's first and last minute.
+    """
+    starts = range(0, MINUTES_PER_WEEK, MINUTES_PER_HOUR)
+    minutes = ", ".join(f"{start}, {start + MINUTES_PER_HOUR - 1}" for start in starts)
     return (
-        hourly_units(sales, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("units").alias("units"),
-            F.expr("sort_array(collect_list(struct(hour_of_week AS hour, units AS sold))) AS sales"),
-        )
+        hourly_units(counted_purchases(purchases), LOCATION_WEEK)
+        .withColumn("sale", F.expr("struct(hour_of_week AS hour, units AS sold)"))
+        .groupBy(*LOCATION_WEEK)
+        .agg(F.sum("units").alias("units"), F.expr("sort_array(collect_list(sale)) AS sales"))
         .selectExpr(
-            *keys,
+            *LOCATION_WEEK,
             "units",
             f"array({minutes}) AS x",
             f"""flatten(transform(sales, (sale, i) ->
                     array_repeat(0D, 2 * (sale.hour - coalesce(get(sales, i - 1).hour + 1, 0)))
                     || array_repeat(sale.sold / units / {MINUTES_PER_HOUR}, 2)))
-                || array_repeat(0D, 2 * ({len(hours) - 1} - element_at(sales, -1).hour)) AS y""",
+                || array_repeat(0D, 2 * ({len(starts) - 1} - element_at(sales, -1).hour)) AS y""",
         )
     )
 
 
+def hourly_units(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``units`` of counted purchases for each of ``keys`` and ``hour_of_week``."""
+    hour = hour_index("x").alias("hour_of_week")
+    return sales.groupBy(*keys, hour).agg(F.sum("quantity").alias("units"))
+
+
 def inputs_from_feeds(readings: DataFrame, purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A menu and a curve table built from the raw feeds, under new curve ids.
 
@@ -133,12 +129,11 @@ def inputs_from_feeds(readings: DataFrame, purchases: DataFrame) -> tuple[DataFr
     a product, which names its consumption curve.
     """
     stock = inventory_curves_from_readings(readings).withColumn("curve_type", F.lit(INVENTORY))
-    demand = consumption_curves_from_purchases(purchases).withColumn("curve_type", F.lit(CONSUMPTION))
-    numbered = stored(
-        stock.unionByName(demand.drop("units"), allowMissingColumns=True).withColumn(
-            "curve_id", F.monotonically_increasing_id()
-        )
+    demand = consumption_curves_from_purchases(purchases).select(
+        *LOCATION_WEEK, "x", "y", F.lit(CONSUMPTION).alias("curve_type")
     )
+    curves = stock.unionByName(demand, allowMissingColumns=True)
+    numbered = stored(curves.withColumn("curve_id", F.monotonically_increasing_id()))
     shelves = numbered.where(F.col("curve_type") == INVENTORY).select(
         *SHELF_WEEK, F.col("curve_id").alias(INVENTORY_ID)
     )

@@ -1,4 +1,11 @@
-"""The location-week: the unit in which data is validated and scored."""
+"""The location-week: the unit in which data is validated and scored.
+
+A location-week goes into quarantine, instead of being scored, for any of three faults:
+
+``malformed_curve``   one of its curves is not sound
+``reused_id``         one of its curves is attached more than once, anywhere in the input
+``several_profiles``  it has consumption curves with different ids
+"""
 
 from datetime import date
 
@@ -6,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcurves.functions.knots import known_knots
-from stockcurves.operators.attach import attached_curves, curves_of_type, sound_inventory
+from stockcurves.operators.attach import (
+    attached_curves,
+    curve_claims,
+    curves_of_type,
+    named_inventory,
+)
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.timeline import sum_stock_changes
 from stockcurves.schemas import CONSUMPTION, INVENTORY, LOCATION_WEEK, PROFILE_ID
@@ -17,53 +29,66 @@ FAULTS = ["malformed_curve", "reused_id", "several_profiles"]
 # instead of the location-week alone gives the same groups and needs no shuffle.
 PROFILED_WEEK = [PROFILE_ID, *LOCATION_WEEK]
 
+_OWN_PROFILE = f"if(curve_type = '{CONSUMPTION}', curve_id, NULL)"
 
-def location_weeks(menu: DataFrame, curves: DataFrame, *, with_changes: bool = False) -> DataFrame:
-    """One row per location-week that has an attached curve of either type.
 
-    Besides the flags in ``FAULTS``, a row has ``product_count``, ``inventory_curves`` and the id
-    of its consumption curve. ``with_changes`` adds its ``stock_changes`` in the same pass.
+def location_weeks(menu: DataFrame, curves: DataFrame) -> DataFrame:
+    """Validate every location-week that has a curve, and sum up its stock in the same pass.
 
-    ``malformed_curve``   one of its curves is not sound
-    ``reused_id``         one of its curves is attached more than once, anywhere in the input
-    ``several_profiles``  it has consumption curves with different ids
+    Besides the flags in ``FAULTS`` and the id of its consumption curve, a row has
+    ``inventory_curves``, ``product_count`` and ``stock_changes``.
     """
-    attached = attached_curves(menu, curves).selectExpr(
-        *LOCATION_WEEK,
-        "product",
-        "malformed_curve",
-        "reused_id",
-        f"int(curve_type = '{INVENTORY}') AS inventory_curves",
+    return summarise_weeks(attached_curves(curve_claims(menu), curves))
+
+
+def summarise_weeks(attached: DataFrame) -> DataFrame:
+    """As :func:`location_weeks`, from rows of ``attached_curves``."""
+    counted = attached.selectExpr(
+        f"* EXCEPT ({PROFILE_ID})",
+        f"{_OWN_PROFILE} AS {PROFILE_ID}",
         f"int(curve_type = '{CONSUMPTION}') AS profiles",
-        f"if(curve_type = '{CONSUMPTION}', curve_id, NULL) AS {PROFILE_ID}",
-        "flips" if with_changes else "CAST(NULL AS ARRAY<INT>) AS flips",
+        f"int(curve_type = '{INVENTORY}') AS inventory_curves",
     )
-    totals = {
-        "malformed_curve": "max",
-        "reused_id": "max",
-        "inventory_curves": "sum",
-        "profiles": "sum",
-        PROFILE_ID: "max",
-    }
-    weeks = sum_stock_changes(attached, LOCATION_WEEK, totals=totals).selectExpr(
-        "* EXCEPT (profiles)", "profiles > 1 AS several_profiles"
+    weeks = sum_stock_changes(
+        counted,
+        LOCATION_WEEK,
+        sums=["profiles", "inventory_curves"],
+        maxima=["malformed_curve", "reused_id", PROFILE_ID],
+    )
+    return weeks.selectExpr("* EXCEPT (profiles)", "profiles > 1 AS several_profiles")
+
+
+def validated_weeks(menu: DataFrame, curves: DataFrame) -> DataFrame:
+    """Only the flags and profile id, of the location-weeks that have a fault or a profile.
+
+    Faultless inventory curves, which are nearly all rows, drop out before they meet the menu.
+    """
+    return (
+        attached_curves(curve_claims(menu), curves)
+        .where(f"malformed_curve OR reused_id OR curve_type = '{CONSUMPTION}'")
+        .groupBy(*LOCATION_WEEK)
+        .agg(
+            F.expr("max(malformed_curve) AS malformed_curve"),
+            F.expr("max(reused_id) AS reused_id"),
+            F.expr(f"count({_OWN_PROFILE}) > 1 AS several_profiles"),
+            F.expr(f"max({_OWN_PROFILE}) AS {PROFILE_ID}"),
+        )
     )
-    return weeks if with_changes else weeks.drop("stock_changes")
 
 
 def is_faulty() -> Column:
-    """Whether a row of :func:`location_weeks` belongs in quarantine."""
-    return F.greatest(*FAULTS)
+    """Whether a location-week with the flags in ``FAULTS`` belongs in quarantine."""
+    return F.expr(" OR ".join(FAULTS))
 
 
 def quarantined(weeks: DataFrame) -> DataFrame:
-    """The faulty rows of :func:`location_weeks`, with their reasons."""
-    return weeks.where(is_faulty()).select(*LOCATION_WEEK, *FAULTS)
+    """The faulty ones among ``weeks``, with their reasons."""
+    return weeks.where(is_faulty()).selectExpr(*LOCATION_WEEK, *FAULTS)
 
 
 def scorable(weeks: DataFrame) -> DataFrame:
-    """The rows of :func:`location_weeks` that have no fault and a consumption curve."""
-    return weeks.where(~is_faulty() & F.isnotnull(PROFILE_ID)).drop(*FAULTS)
+    """The ones among ``weeks`` that have no fault and a consumption curve."""
+    return weeks.where(~is_faulty()).where(f"{PROFILE_ID} IS NOT NULL").drop(*FAULTS)
 
 
 def with_demand(rows: DataFrame, curves: DataFrame) -> DataFrame:
@@ -74,7 +99,7 @@ def with_demand(rows: DataFrame, curves: DataFrame) -> DataFrame:
     """
     profiles = (
         curves_of_type(curves, CONSUMPTION, PROFILE_ID)
-        .where(F.isnotnull("week_start"))
+        .where("week_start IS NOT NULL")
         .select(PROFILE_ID, known_knots().alias("demand_knots"))
         .dropDuplicates([PROFILE_ID])
     )
@@ -83,33 +108,34 @@ def with_demand(rows: DataFrame, curves: DataFrame) -> DataFrame:
 
 def scored_weeks(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The keys and the profile id of every location-week that gets a score."""
-    return scorable(location_weeks(menu, curves)).select(*PROFILED_WEEK)
+    return scorable(validated_weeks(menu, curves))
 
 
 def stock_and_demand(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """Every location-week that gets a score, with its ``stock_changes`` and ``demand_knots``."""
-    weeks = scorable(location_weeks(menu, curves, with_changes=True))
-    return with_demand(weeks.drop("inventory_curves"), curves)
+    return with_demand(scorable(location_weeks(menu, curves)).drop("inventory_curves"), curves)
 
 
 def scored_profiles(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The consumption curves of the location-weeks that get a score, as lists ``x`` and ``y``."""
-    return with_demand(scored_weeks(menu, curves), curves).select(*PROFILED_WEEK, "demand_knots.*")
+    profiles = with_demand(scored_weeks(menu, curves), curves)
+    return profiles.selectExpr(*PROFILED_WEEK, "demand_knots.*")
 
 
 def scored_inventory(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The inventory curves of the location-weeks that get a score."""
-    return within(sound_inventory(menu, curves), scored_weeks(menu, curves))
+    return within(named_inventory(menu, curves), scored_weeks(menu, curves))
 
 
 def accepted_inventory(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The inventory curves of all location-weeks without a fault, scorable or not."""
-    return within(sound_inventory(menu, curves), location_weeks(menu, curves).where(~is_faulty()))
+    faulty = quarantined(validated_weeks(menu, curves))
+    return skew_join(named_inventory(menu, curves), faulty, LOCATION_WEEK, "left_anti")
 
 
 def within(rows: DataFrame, weeks: DataFrame) -> DataFrame:
     """The ``rows`` that lie in one of ``weeks``, which lists each location-week at most once."""
-    return skew_join(rows, weeks.select(*LOCATION_WEEK), LOCATION_WEEK)
+    return skew_join(rows, weeks.selectExpr(*LOCATION_WEEK), LOCATION_WEEK)
 
 
 def weeks_in(rows: DataFrame) -> list[date]:

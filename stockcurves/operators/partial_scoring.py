@@ -3,44 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcurves.operators.attach import curve_references, dated_curves
-from stockcurves.operators.balance import skew_join
-from stockcurves.operators.location_weeks import location_weeks, scored_weeks, weeks_in, within
+from stockcurves.operators.attach import attached_curves, curve_claims, dated_curves
+from stockcurves.operators.balance import matching, skew_join
+from stockcurves.operators.location_weeks import scored_weeks, summarise_weeks, weeks_in, within
 from stockcurves.operators.ranking import with_positions
 from stockcurves.operators.scoring import score_location_weeks
 from stockcurves.schemas import CURVE_KEY, LOCATION_WEEK
-from stockcurves.sources.folders import checkpointed, stored
+from stockcurves.sources.folders import checkpointed
 
 _DATED_KEY = [*CURVE_KEY, "week_start"]
 
 
-def affected_location_weeks(menu: DataFrame, curves: DataFrame, changed: DataFrame) -> DataFrame:
+def affected_location_weeks(claims: DataFrame, curves: DataFrame, changed: DataFrame) -> DataFrame:
     """The location-weeks to which any row of ``curves`` with a ``changed`` curve id attaches.
 
     ``curves`` should hold the rows from before the change as well as those after it, because a
     curve that moves or gains a copy also affects the weeks that it was in.
     """
-    keys = dated_curves(curves).select(*_DATED_KEY)
-    touched = skew_join(keys, changed.select("curve_id").distinct(), ["curve_id"]).distinct()
-    return skew_join(curve_references(menu), touched, CURVE_KEY).select(*LOCATION_WEEK).distinct()
+    touched = matching(dated_curves(curves).select(_DATED_KEY), changed, ["curve_id"]).distinct()
+    return skew_join(claims, touched, CURVE_KEY).select(LOCATION_WEEK).distinct()
 
 
-def score_only(menu: DataFrame, curves: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``inventory_curves`` and ``score`` to the location-weeks in ``wanted``, a stored table.
+def score_only(claims: DataFrame, curves: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``inventory_curves``, ``product_count`` and ``score`` to the location-weeks ``wanted``.
 
     The result is that of scoring everything, with nulls where that gives no row. Lists are read
-    only in the wanted weeks, and validated and summed only for the wanted curves. Of other weeks
-    it takes just the keys, to see whether an id is reused there.
+    only in the wanted weeks, checked only for the wanted locations, and summed only where both
+    apply. Of other weeks it takes just the keys, to see whether an id is reused there.
     """
-    dated = dated_curves(curves)
+    wanted = checkpointed(wanted)
     in_weeks = F.col("week_start").isin(weeks_in(wanted))
-    candidates = dated.where(in_weeks).select(*_DATED_KEY).distinct()
-    attached = within(skew_join(curve_references(menu), candidates, CURVE_KEY), wanted)
-    rows = dated.where(in_weeks).unionByName(
-        dated.where(~in_weeks).select(*_DATED_KEY), allowMissingColumns=True
-    )
-    needed = stored(skew_join(rows, attached.select(*CURVE_KEY).distinct(), CURVE_KEY))
-    scores = score_location_weeks(location_weeks(menu, needed, with_changes=True), needed)
+    needed_ids = matching(claims, wanted, ["location"])
+    with_lists = dated_curves(curves).where(in_weeks)
+    keys_only = dated_curves(curves).where(~in_weeks).select(_DATED_KEY)
+    rows = with_lists.unionByName(keys_only, allowMissingColumns=True)
+    needed = checkpointed(matching(rows, needed_ids, CURVE_KEY))
+    attached = attached_curves(matching(claims, needed, CURVE_KEY), needed)
+    scores = score_location_weeks(summarise_weeks(within(attached, wanted)), needed)
     return wanted.join(scores, LOCATION_WEEK, "left")
 
 
@@ -49,20 +48,21 @@ def sampled_fleet_score(
 ) -> DataFrame:
     """Score a random sample of each week's locations, and estimate the week's mean from it.
 
-    The sample is the location-weeks with the lowest hash of their name and ``seed``, so it does
-    not depend on how the input is ordered or split. All are validated, to count the population.
+    The sample is the locations with the lowest hash of their name and ``seed``. It does not depend
+    on how the input is ordered or split, and stays much the same from week to week, so that weeks
+    compare well. All location-weeks are validated, to count the population.
     """
     lots = scored_weeks(menu, curves).select(
-        *LOCATION_WEEK, F.xxhash64(F.lit(seed), *LOCATION_WEEK).alias("lot")
+        *LOCATION_WEEK, F.xxhash64(F.lit(seed), "location").alias("lot")
     )
     sample_size = F.greatest(F.lit(at_least), F.ceil(F.col("group_size") / one_in))
-    drawn = checkpointed(
+    drawn = (
         with_positions(lots, ["week_start"], ["lot", "location"])
         .where(F.col("position") <= sample_size)
-        .select(*LOCATION_WEEK, F.col("group_size").alias("population"))
+        .selectExpr(*LOCATION_WEEK, "group_size AS population")
     )
-    scores = checkpointed(score_only(menu, curves, drawn))
+    scores = checkpointed(score_only(curve_claims(menu), curves, drawn))
     means = scores.groupBy("week_start").agg(F.avg("score").alias("estimated_mean"))
-    return scores.join(means, "week_start").select(
+    return skew_join(scores, means, ["week_start"]).select(
         "week_start", "location", "score", "population", "estimated_mean"
     )

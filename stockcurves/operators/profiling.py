@@ -31,6 +31,14 @@ def input_profile(menu: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
+def count_locations_and_weeks(menu: DataFrame, curves: DataFrame) -> tuple[int, int]:
+    """The first two counts of :func:`input_profile`, from one column of each table."""
+    locations = menu.selectExpr("true AS in_menu", "location")
+    weeks = curves.selectExpr("false AS in_menu", "week_start")
+    values = locations.unionByName(weeks, allowMissingColumns=True).distinct()
+    return tuple(values.selectExpr("count_if(in_menu)", "count_if(NOT in_menu)").first())
+
+
 def approx_input_profile(
     menu: DataFrame, curves: DataFrame, relative_error: float = 0.01
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcurves.functions.calendar import each_hour_of_stretch, hour_index
-from stockcurves.functions.knots import stock_at
-from stockcurves.operators.attach import sound_inventory
+from stockcurves.functions.knots import stock_moves
+from stockcurves.operators.attach import named_inventory
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.feeds import counted_purchases
 from stockcurves.operators.location_weeks import location_weeks, scorable, scored_weeks, within
@@ -23,7 +23,7 @@ def availability_at_purchase(menu: DataFrame, curves: DataFrame, purchases: Data
     Both are null if the location-week has no score.
     """
     sales = checkpointed(counted_purchases(purchases).select("purchase_id", *SHELF_WEEK, "x"))
-    stock = stock_at_minutes(sales, sound_inventory(menu, curves))
+    stock = stock_at_minutes(sales, named_inventory(menu, curves))
     rated = with_ratio(skew_join(sales, stock, [*SHELF_WEEK, "x"], "left"), menu, curves)
     return rated.selectExpr(
         "purchase_id", *LOCATION_WEEK, "x", "ratio", "if(ratio IS NULL, NULL, stock) AS stock"
@@ -36,12 +36,13 @@ def with_ratio(rows: DataFrame, menu: DataFrame, curves: DataFrame) -> DataFrame
     This is a range join by way of the hour: a row meets only the stretches of constant ratio that
     touch its hour, at most 60, and exactly one of those holds its minute.
     """
-    weeks = scorable(location_weeks(menu, curves, with_changes=True))
+    weeks = scorable(location_weeks(menu, curves))
     stretches = stock_steps(weeks.select(*LOCATION_WEEK, "product_count", "stock_changes")).select(
         *LOCATION_WEEK, "from_minute", "next_minute", "ratio", each_hour_of_stretch().alias("hour")
     )
+    by_hour = rows.withColumn("hour", hour_index("x"))
     return (
-        skew_join(rows.withColumn("hour", hour_index("x")), stretches, [*LOCATION_WEEK, "hour"], "left")
+        skew_join(by_hour, stretches, [*LOCATION_WEEK, "hour"], "left")
         .where("ratio IS NULL OR x >= from_minute AND x < next_minute")
         .select(*rows.columns, "ratio")
     )
@@ -51,15 +52,17 @@ def stock_at_minutes(moments: DataFrame, inventory: DataFrame) -> DataFrame:
     """The greatest known ``stock`` of a shelf at each distinct minute ``x`` in ``moments``.
 
     A shelf may have several curves in a week. The minutes asked for, at most 10,080, are joined to
-    them as one list, so that purchases never multiply with curves.
+    them as one list, so that purchases never multiply with curves. Sorting that list in among the
+    knots tells how many knots each minute has passed.
     """
-    asked = moments.groupBy(*SHELF_WEEK).agg(F.collect_set("x").alias("minutes"))
+    asked = moments.groupBy(*SHELF_WEEK).agg(F.expr("sort_array(collect_set(x)) AS minutes"))
+    passed = "int(array_position(merged, x)) - 1 - asked_before + int(array_contains(knots.x, x))"
     return (
         skew_join(inventory.select(*SHELF_WEEK, "knots"), asked, SHELF_WEEK)
-        .selectExpr(*SHELF_WEEK, "knots", "explode(minutes) AS x")
-        .select(*SHELF_WEEK, "x", stock_at("knots", "x").alias("stock"))
+        .selectExpr("*", "sort_array(knots.x || minutes) AS merged")
+        .selectExpr("*", "posexplode(minutes) AS (asked_before, x)")
         .groupBy(*SHELF_WEEK, "x")
-        .agg(F.max("stock").alias("stock"))
+        .agg(F.expr(f"max(get(knots.y, {passed} - 1)) AS stock"))
     )
 
 
@@ -71,12 +74,15 @@ def stock_purchase_reconciliation(
     ``unexplained`` units left the shelf without a sale: waste, theft or lost records. The stock
     columns are null for a product that was sold but has no curve.
     """
-    moves = "transform(knots.y, (units, i) -> units - get(knots.y, i - 1))"
-    stock = sound_inventory(menu, curves).where("product IS NOT NULL").selectExpr(
-        *SHELF_WEEK,
-        f"{moves} AS moves",
-        "aggregate(moves, 0D, (total, move) -> total + greatest(move, 0)) AS units_in",
-        "aggregate(moves, 0D, (total, move) -> total + greatest(-move, 0)) AS units_out",
+    stock = (
+        named_inventory(menu, curves)
+        .where("product IS NOT NULL")
+        .withColumn("moves", stock_moves())
+        .selectExpr(
+            *SHELF_WEEK,
+            "aggregate(moves, 0D, (total, move) -> total + greatest(move, 0)) AS units_in",
+            "aggregate(moves, 0D, (total, move) -> total + greatest(-move, 0)) AS units_out",
+        )
     )
     sales = counted_purchases(purchases).select(*SHELF_WEEK, "quantity")
     shelves = (
@@ -92,13 +98,16 @@ def stock_purchase_reconciliation(
     return within(shelves, scored_weeks(menu, curves))
 
 
-def approx_customers_affected(menu: DataFrame, curves: DataFrame, purchases: DataFrame) -> DataFrame:
+def approx_customers_affected(
+    menu: DataFrame, curves: DataFrame, purchases: DataFrame
+) -> DataFrame:
     """Estimated customers per week, and those of them who met a poorly stocked fridge.
 
     ``affected_to_date`` merges the weekly sketches, so its window sees one row per week.
     """
     sales = counted_purchases(purchases).where("badge_id IS NOT NULL")
     affected_badge = F.when(F.col("ratio") < GOOD_SERVICE, F.col("badge_id"))
+    weeks_so_far = Window.orderBy("week_start")
     weeks = (
         with_ratio(sales.select(*LOCATION_WEEK, "x", "badge_id"), menu, curves)
         .where("ratio IS NOT NULL")
@@ -107,10 +116,10 @@ def approx_customers_affected(menu: DataFrame, curves: DataFrame, purchases: Dat
             F.hll_sketch_agg("badge_id", SKETCH_BITS).alias("customers"),
             F.hll_sketch_agg(affected_badge, SKETCH_BITS).alias("affected"),
         )
-        .withColumn("affected_to_date", F.hll_union_agg("affected").over(Window.orderBy("week_start")))
+        .withColumn("affected_to_date", F.hll_union_agg("affected").over(weeks_so_far))
     )
     sketches = ["customers", "affected", "affected_to_date"]
-    return weeks.select("week_start", *(F.hll_sketch_estimate(name).alias(name) for name in sketches))
+    return weeks.withColumns({name: F.hll_sketch_estimate(name) for name in sketches})
 
 
 def approx_popular_products(purchases: DataFrame, share: float = 0.01) -> DataFrame:
@@ -134,7 +143,8 @@ def approx_popular_products(purchases: DataFrame, share: float = 0.01) -> DataFr
     )
     return (
         sketches.selectExpr(
-            "sum(worth * purchases) AS total_units", "collect_list(struct(worth, frequent)) AS digits"
+            "sum(worth * purchases) AS total_units",
+            "collect_list(struct(worth, frequent)) AS digits",
         )
         .selectExpr("total_units", "inline(digits)")
         .selectExpr("total_units", "worth", "inline(frequent)")

@@ -45,7 +45,8 @@ def period_context(summaries: DataFrame, is_new: Column) -> DataFrame:
     a summary that ``is_new`` can bear on the period's stock, and on its alerts.
     """
     forwards = Window.partitionBy(*SHELF).orderBy("period")
-    later = Window.partitionBy(*SHELF).orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(*SHELF).orderBy(F.desc("period"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     stocked = F.expr("if(first_stocked_at IS NULL, NULL, struct(first_stocked_at, is_new))")
     return (
         summaries.groupBy(*SHELF_PERIOD)
@@ -76,9 +77,9 @@ def empty_shelf_readings(readings: DataFrame, context: DataFrame) -> DataFrame:
     ``sold_out`` is true if the reading before had stock, and ``back_at`` is the time of the next
     one that has.
     """
-    period = Window.partitionBy(*SHELF_PERIOD)
-    later = period.orderBy(F.desc("read_at"), F.desc("reading_id")).rowsBetween(Window.unboundedPreceding, -1)
-    previous_units = F.lead("units").over(period.orderBy(F.desc("read_at"), F.desc("reading_id")))
+    backwards = Window.partitionBy(*SHELF_PERIOD).orderBy(F.desc("read_at"), F.desc("reading_id"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    previous_units = F.lead("units").over(backwards)
     stocked_next = F.min(F.expr("if(units >= 1, read_at, NULL)")).over(later)
     return (
         skew_join(readings, context, SHELF_PERIOD)
@@ -117,5 +118,5 @@ def with_confirmation(purchases: DataFrame, readings: DataFrame, within_minutes:
     slotted = purchases.selectExpr("*", f"{bought} AS bought", f"bought DIV {reach} AS slot")
     return skew_join(slotted, slots, ["slot", *SHELF], "left").selectExpr(
         *purchases.columns,
-        f"coalesce(last_in_slot >= bought OR first_in_next <= bought + {reach}, false) AS confirmed",
+        f"(last_in_slot >= bought OR first_in_next <= bought + {reach}) IS TRUE AS confirmed",
     )

@@ -21,7 +21,7 @@ def good_service_rollup(scores: DataFrame, sites: DataFrame) -> DataFrame:
     The median comes from row positions. Spark's own would hold a whole group's values in memory.
     """
     group = ["level", "region", "week"]
-    grouped = with_site_attributes(_checked(scores), sites, "region").selectExpr(
+    grouped = with_site_attributes(checkpointed(_checked(scores)), sites, "region").selectExpr(
         """stack(4, 'region_week', region, week_start,
                     'region', region, NULL,
                     'week', NULL, week_start,
@@ -75,9 +75,10 @@ def poor_service_streaks(scores: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("location").orderBy("week_start")
     is_poor = ~is_good("score")
     previous_poor_week = F.lag(F.when(is_poor, F.col("week_start"))).over(in_order)
+    goes_on = F.datediff("week_start", previous_poor_week).eqNullSafe(DAYS_PER_WEEK)
     return (
         _checked(scores)
-        .withColumn("goes_on", F.datediff("week_start", previous_poor_week).eqNullSafe(DAYS_PER_WEEK))
+        .withColumn("goes_on", goes_on)
         .withColumn("streak", F.count_if(~F.col("goes_on")).over(in_order))
         .where(is_poor)
         .groupBy("location", "streak")

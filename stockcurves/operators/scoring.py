@@ -15,6 +15,7 @@ from stockcurves.operators.location_weeks import (
     quarantined,
     scorable,
     stock_and_demand,
+    validated_weeks,
     with_demand,
 )
 from stockcurves.operators.timeline import week_totals
@@ -28,33 +29,37 @@ SCORE_RANGE = (0.0, 1.02)
 
 def weekly_scores(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The score of every location-week that has a consumption curve and no fault."""
-    return week_totals(stock_and_demand(menu, curves)).select(*SCORES.names)
+    return score_details(menu, curves).select(*SCORES.names)
+
+
+def score_details(menu: DataFrame, curves: DataFrame) -> DataFrame:
+    """The scores with ``product_count``, ``demand_total``, ``mean_ratio`` and ``max_ratio``."""
+    return week_totals(stock_and_demand(menu, curves))
 
 
 def quarantined_location_weeks(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The location-weeks that :func:`weekly_scores` sets aside, with their reasons."""
-    return quarantined(location_weeks(menu, curves))
+    return quarantined(validated_weeks(menu, curves))
 
 
 def score_location_weeks(weeks: DataFrame, curves: DataFrame) -> DataFrame:
-    """Score ``location_weeks(..., with_changes=True)``, for jobs that inspect those rows first."""
+    """Score rows of ``location_weeks``, for jobs that inspect or narrow those rows first."""
     totals = week_totals(with_demand(scorable(weeks), curves))
-    return totals.select(*LOCATION_WEEK, "inventory_curves", "score")
+    return totals.select(*LOCATION_WEEK, "inventory_curves", "product_count", "score")
 
 
 def normalized_scores(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The score as a true share of the week's demand, beside the time average of the ratio."""
-    total = F.col("demand_total")
-    return week_totals(stock_and_demand(menu, curves)).select(
+    return score_details(menu, curves).selectExpr(
         *LOCATION_WEEK,
-        F.when(total > 0, F.col("score") / total).alias("normalized_score"),
-        F.col("mean_ratio").alias("time_average"),
+        "if(demand_total > 0, score / demand_total, NULL) AS normalized_score",
+        "mean_ratio AS time_average",
     )
 
 
 def score_plausibility(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """Every score with flags that say whether demand, ratio and score are in their ranges."""
-    return week_totals(stock_and_demand(menu, curves)).select(
+    return score_details(menu, curves).select(
         *LOCATION_WEEK,
         "demand_total",
         "max_ratio",
@@ -74,14 +79,14 @@ def scores_with_earlier_profile(menu: DataFrame, curves: DataFrame) -> DataFrame
     own_profile = F.when(F.isnotnull(PROFILE_ID), F.struct("week_start", PROFILE_ID))
     weeks_so_far = Window.partitionBy("location").orderBy("week_start")
     weeks = checkpointed(
-        location_weeks(menu, curves, with_changes=True)
+        location_weeks(menu, curves)
         .where(~is_faulty())
         .withColumn("profile", F.max(own_profile).over(weeks_so_far))
-        .select(
+        .selectExpr(
             *LOCATION_WEEK,
             "product_count",
             "stock_changes",
-            F.col("profile.week_start").alias("profile_week"),
+            "profile.week_start AS profile_week",
             f"profile.{PROFILE_ID}",
         )
     )

@@ -1,95 +1,66 @@
 """What happened on each shelf: stock-outs, restocks and breaks between weeks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcurves.functions.knots import stocked_stretches, stockout_stretches
+from stockcurves.functions.knots import stockout_stretches
 from stockcurves.functions.scores import settled
-from stockcurves.operators.attach import sound_inventory
+from stockcurves.operators.attach import named_inventory
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.catalogue import with_category
-from stockcurves.operators.location_weeks import PROFILED_WEEK, scored_inventory, stock_and_demand
-from stockcurves.operators.timeline import timeline
-from stockcurves.schemas import DAYS_PER_WEEK, INVENTORY_ID, LOCATION_WEEK, SHELF
+from stockcurves.operators.location_weeks import scored_inventory, stock_and_demand
+from stockcurves.operators.running_demand import demand_between, running_demand
+from stockcurves.schemas import DAYS_PER_WEEK, INVENTORY_ID, LOCATION_WEEK, SHELF, SHELF_WEEK
 from stockcurves.sources.folders import checkpointed
 
 _CURVE = [*LOCATION_WEEK, "product", INVENTORY_ID]
 
 
+def stockout_demand(menu: DataFrame, curves: DataFrame) -> DataFrame:
+    """Each stock-out ``[from_minute, next_minute)`` of a scored curve, with its ``missed_demand``.
+
+    ``is_first`` marks one row per curve. A curve that never ran out has only that row, with nulls.
+    """
+    inventory = named_inventory(menu, curves).withColumn("outs", stockout_stretches())
+    return (
+        skew_join(inventory, running_demand(stock_and_demand(menu, curves)), LOCATION_WEEK)
+        .selectExpr("*", "posexplode_outer(outs) AS (number, stretch)")
+        .withColumn("missed_demand", demand_between("stretch.from_minute", "stretch.next_minute"))
+        .selectExpr(
+            *_CURVE,
+            "flips",
+            "product_count",
+            "demand_total",
+            "coalesce(number, 0) = 0 AS is_first",
+            "stretch.*",
+            "missed_demand",
+        )
+    )
+
+
 def stockout_intervals(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """Each stretch in which a curve is not in stock, with the share of demand that fell into it."""
     return (
-        stretch_demand(menu, curves, stockout_stretches("flips"))
+        stockout_demand(menu, curves)
         .where("from_minute IS NOT NULL")
-        .select(
-            *_CURVE,
-            "from_minute",
-            F.expr("next_minute - 1 AS to_minute"),
-            settled("demand").alias("missed_demand"),
-        )
+        .withColumn("missed_demand", settled("missed_demand"))
+        .selectExpr(*_CURVE, "from_minute", "next_minute - 1 AS to_minute", "missed_demand")
     )
 
 
 def product_score_loss(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """For each product, the score that the whole fleet lost while it was out of stock."""
     return (
-        stretch_demand(menu, curves, stockout_stretches("flips"))
+        stockout_demand(menu, curves)
         .where("product IS NOT NULL")
         .groupBy("product")
         .agg(
-            F.expr("count_if(coalesce(stretch, 0) = 0) AS curve_count"),
+            F.expr("count_if(is_first) AS curve_count"),
             F.expr("count(DISTINCT location) AS locations"),
             F.expr("coalesce(sum(next_minute - from_minute), 0) AS minutes_out"),
-            settled(F.expr("coalesce(sum(demand / product_count), 0)")).alias("score_loss"),
-        )
-    )
-
-
-def demand_met_by_shelf(menu: DataFrame, curves: DataFrame) -> DataFrame:
-    """For each product of a scored location-week, the share of demand that found it in stock."""
-    return (
-        stretch_demand(menu, curves, stocked_stretches("flips"))
-        .where("product IS NOT NULL")
-        .groupBy(*LOCATION_WEEK, "product")
-        .agg(F.expr("coalesce(sum(if(demand_total > 0, demand / demand_total, 0)), 0) AS demand_met"))
-    )
-
-
-def stretch_demand(menu: DataFrame, curves: DataFrame, stretches: Column) -> DataFrame:
-    """One row per scored inventory curve and element of ``stretches``, with its ``demand``.
-
-    ``stretch`` numbers a curve's rows from 0. A curve without stretches keeps one row of nulls.
-
-    A stretch begins and ends where its curve flips, and the location-week's timeline is cut at the
-    flips of all its curves. The running demand at those cuts is therefore computed once, joined to
-    the curves as a list, and read off twice per stretch.
-    """
-    so_far = f"PARTITION BY {', '.join(PROFILED_WEEK)} ORDER BY next_minute ROWS UNBOUNDED PRECEDING"
-    running_demand = (
-        timeline(stock_and_demand(menu, curves))
-        .withColumn("demand", F.expr(f"sum(demand) OVER ({so_far})"))
-        .groupBy(*PROFILED_WEEK, "product_count")
-        .agg(F.expr("sort_array(collect_list(struct(next_minute, demand))) AS running"))
-        .selectExpr(
-            *LOCATION_WEEK,
-            "product_count",
-            "array(0) || running.next_minute AS cuts",
-            "array(0D) || running.demand AS demand_before",
-        )
-    )
-    inventory = sound_inventory(menu, curves).select(*_CURVE, stretches.alias("stretches"))
-    return (
-        skew_join(inventory, running_demand, LOCATION_WEEK)
-        .selectExpr("*", "posexplode_outer(stretches) AS (stretch, span)")
-        .selectExpr(
-            *_CURVE,
-            "product_count",
-            "stretch",
-            "span.*",
-            """element_at(demand_before, int(array_position(cuts, span.next_minute)))
-               - element_at(demand_before, int(array_position(cuts, span.from_minute))) AS demand""",
-            "element_at(demand_before, -1) AS demand_total",
+            F.expr("coalesce(sum(missed_demand / product_count), 0) AS score_loss"),
         )
+        .withColumn("score_loss", settled("score_loss"))
     )
 
 
@@ -98,15 +69,14 @@ def approx_stockout_durations(
 ) -> DataFrame:
     """The median and tail of stock-out lengths by category, to a rank error of 1 / ``accuracy``."""
     inventory = scored_inventory(menu, curves).select("product", "flips")
+    length = F.expr("next_minute - from_minute")
     return (
         with_category(inventory, products)
-        .select("category", F.inline(stockout_stretches("flips")))
+        .select("category", F.inline(stockout_stretches()))
         .groupBy("category")
         .agg(
             F.count("*").alias("intervals"),
-            F.percentile_approx(
-                F.expr("next_minute - from_minute"), [0.5, 0.9, 0.99], accuracy
-            ).alias("p"),
+            F.percentile_approx(length, [0.5, 0.9, 0.99], accuracy).alias("p"),
         )
         .selectExpr("category", "intervals", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
     )
@@ -137,7 +107,11 @@ def restock_cycles(menu: DataFrame, curves: DataFrame) -> DataFrame:
 
 
 def week_boundary_breaks(menu: DataFrame, curves: DataFrame) -> DataFrame:
-    """Each curve that opens with other stock than its product closed with the week before."""
+    """Each curve that opens with other stock than its product closed with the week before.
+
+    A shelf may have many curves in a week. Each is first set against the distinct closing levels
+    of the week before, so that only the pairs that do differ are ever formed.
+    """
     ends = checkpointed(
         scored_inventory(menu, curves)
         .where("product IS NOT NULL")
@@ -153,10 +127,9 @@ def week_boundary_breaks(menu: DataFrame, curves: DataFrame) -> DataFrame:
         f"{INVENTORY_ID} AS previous_curve_id",
         "closing_stock",
     )
-    return (
-        skew_join(ends.drop("closing_stock"), week_before, [*SHELF, "week_start"])
-        .where("closing_stock != opening_stock")
-        .select(
-            *SHELF, "week_start", "previous_curve_id", INVENTORY_ID, "closing_stock", "opening_stock"
-        )
+    level = [*SHELF_WEEK, "closing_stock"]
+    closing_levels = week_before.select(level).distinct()
+    compared = skew_join(ends.drop("closing_stock"), closing_levels, SHELF_WEEK)
+    return skew_join(compared.where("closing_stock != opening_stock"), week_before, level).select(
+        *SHELF_WEEK, "previous_curve_id", INVENTORY_ID, "closing_stock", "opening_stock"
     )

@@ -1,14 +1,30 @@
 """Storing consumption curves with as few knots as an error bound allows."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcurves.functions.vectorised import sent_with_tasks
 from stockcurves.operators.balance import spread
-from stockcurves.operators.location_weeks import scored_weeks, with_demand
+from stockcurves.operators.location_weeks import scored_profiles
 from stockcurves.schemas import LOCATION_WEEK
 
+_CELLS_PER_BLOCK = 1 << 16
+_ROUNDING_MARGIN = 1 - 1e-9
+
+
+class _Knots(NamedTuple):
+    """The knots of a batch of curves, each with its curve's allowed error and last index."""
+
+    x: np.ndarray
+    y: np.ndarray
+    error: np.ndarray
+    last: np.ndarray
+
 
 def thin_consumption_curves(
     menu: DataFrame, curves: DataFrame, tolerance: float = 0.02
@@ -17,77 +33,78 @@ def thin_consumption_curves(
 
     Read linearly, the subset is within ``tolerance`` times ``peak`` of the demand at every minute.
     """
-    profiles = spread(with_demand(scored_weeks(menu, curves), curves), LOCATION_WEEK).selectExpr(
-        *LOCATION_WEEK,
-        "demand_knots.*",
-        "greatest(array_max(demand_knots.y), -array_min(demand_knots.y)) AS peak",
+    fewest_knots = F.arrow_udf(_fewest_knots, "array<int>")
+    return (
+        spread(scored_profiles(menu, curves), LOCATION_WEEK)
+        .withColumn("peak", F.expr("greatest(abs(array_max(y)), abs(array_min(y)))"))
+        .withColumn("kept", fewest_knots("x", "y", F.col("peak") * tolerance))
+        .selectExpr(
+            *LOCATION_WEEK,
+            "size(x) AS knots_before",
+            "peak",
+            "transform(kept, i -> x[i]) AS x",
+            "transform(kept, i -> y[i]) AS y",
+        )
     )
-    return profiles.withColumn("kept", _fewest_knots("x", "y", F.col("peak") * tolerance)).selectExpr(
-        *LOCATION_WEEK,
-        "size(x) AS knots_before",
-        "abs(peak) AS peak",
-        "transform(kept, i -> x[i]) AS x",
-        "transform(kept, i -> y[i]) AS y",
+
+
+@sent_with_tasks
+def _fewest_knots(xs: pa.Array, ys: pa.Array, errors: pa.Array) -> pa.Array:
+    """For each curve, the indexes of the fewest knots whose lines pass the others within ``error``.
+
+    They are the shortest path of allowed hops from the first knot to the last (Imai and Iri,
+    1988). Spark has no function for that search, so it runs breadth-first over the whole batch.
+    """
+    sizes = xs.value_lengths().to_numpy()
+    lasts = np.cumsum(sizes) - 1
+    firsts = lasts - sizes + 1
+    knots = _Knots(
+        x=xs.flatten().to_numpy(),
+        y=ys.flatten().to_numpy(),
+        error=np.repeat(errors.to_numpy() * _ROUNDING_MARGIN, sizes),
+        last=np.repeat(lasts, sizes),
     )
 
+    previous = np.full(len(knots.x), -1)
+    frontier = firsts
+    while len(frontier):
+        reached = []
+        for sources, targets in _allowed_hops(knots, frontier):
+            new = previous[targets] < 0
+            previous[targets[new]] = sources[new]
+            reached.append(targets[new])
+        frontier = np.unique(np.concatenate(reached))
+        frontier = frontier[previous[knots.last[frontier]] < 0]
+
+    kept = np.zeros(len(knots.x), bool)
+    on_path = lasts
+    while len(on_path):
+        kept[on_path] = True
+        on_path = previous[on_path][previous[on_path] >= 0]
+    indexes = (np.arange(len(kept)) - np.repeat(firsts, sizes))[kept]
+    offsets = np.concatenate([[0], np.cumsum(kept)[lasts]])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), indexes.astype(np.int32))
+
 
-def _fewest_knots(x: str, y: str, error: Column) -> Column:
-    """The indexes of the fewest knots whose lines pass all the others within ``error``.
+def _allowed_hops(knots: _Knots, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sources and targets of the hops from ``starts``, a block of distances at a time.
 
-    The error of a line is greatest at a knot, so a hop from one knot to a later one is allowed if
-    its slope lies in the cone that the knots in between leave open (Imai and Iri, 1988). The
-    answer is the shortest path of such hops. That search has no form in Spark's own functions, so
-    it runs breadth-first in numpy, over all the curves of a batch at once. The functions are local
-    so that they travel with the task, and executors need not have this package.
+    A line errs most at a knot, so a hop is allowed if its slope lies in the cone that the knots
+    in between leave open. A start drops out once its cone has closed.
     """
-    cells_per_block = 1 << 16
-    rounding_margin = 1 - 1e-9
-
-    def hops(x, y, error, last, starts):
-        """Yield the allowed hops from ``starts``, a block of distances at a time."""
-        low, high = np.full(len(starts), -np.inf), np.full(len(starts), np.inf)
-        covered = 0
-        while len(starts):
-            width = max(1, min(covered + 4, cells_per_block // len(starts)))
-            origin = starts[:, None]
-            target = np.minimum(origin + covered + np.arange(1, width + 1), last[origin])
-            run = x[target] - x[origin]
-            slope, play = (y[target] - y[origin]) / run, error[origin] / run
-            lows = np.maximum(low[:, None], np.maximum.accumulate(slope - play, axis=1))
-            highs = np.minimum(high[:, None], np.minimum.accumulate(slope + play, axis=1))
-            rows, columns = np.nonzero((lows <= slope) & (slope <= highs) | (target == origin + 1))
-            yield starts[rows], target[rows, columns]
-            alive = (lows[:, -1] <= highs[:, -1]) & (target[:, -1] < last[starts])
-            starts, low, high = starts[alive], lows[alive, -1], highs[alive, -1]
-            covered += width
-
-    @F.arrow_udf("array<int>")
-    def shortest_paths(xs: pa.Array, ys: pa.Array, errors: pa.Array) -> pa.Array:
-        sizes = xs.value_lengths().to_numpy()
-        lasts = np.cumsum(sizes) - 1
-        firsts = lasts - sizes + 1
-        x, y = xs.flatten().to_numpy(), ys.flatten().to_numpy()
-        error = np.repeat(errors.to_numpy() * rounding_margin, sizes)
-        last = np.repeat(lasts, sizes)
-
-        previous = np.full(len(x), -1)
-        frontier = firsts
-        while len(frontier):
-            reached = []
-            for sources, targets in hops(x, y, error, last, frontier):
-                new = previous[targets] < 0
-                previous[targets[new]] = sources[new]
-                reached.append(targets[new])
-            frontier = np.unique(np.concatenate(reached))
-            frontier = frontier[previous[last[frontier]] < 0]
-
-        kept = np.zeros(len(x), bool)
-        on_path = lasts
-        while len(on_path):
-            kept[on_path] = True
-            on_path = previous[on_path][previous[on_path] >= 0]
-        indexes = (np.arange(len(x)) - np.repeat(firsts, sizes))[kept]
-        offsets = np.concatenate([[0], np.cumsum(kept)[lasts]])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), indexes.astype(np.int32))
-
-    return shortest_paths(x, y, error)
+    x, y, error, last = knots
+    low, high = np.full(len(starts), -np.inf), np.full(len(starts), np.inf)
+    covered = 0
+    while len(starts):
+        width = max(1, min(covered + 4, _CELLS_PER_BLOCK // len(starts)))
+        origin = starts[:, None]
+        target = np.minimum(origin + covered + np.arange(1, width + 1), last[origin])
+        run = x[target] - x[origin]
+        slope, play = (y[target] - y[origin]) / run, error[origin] / run
+        lows = np.maximum(low[:, None], np.maximum.accumulate(slope - play, axis=1))
+        highs = np.minimum(high[:, None], np.minimum.accumulate(slope + play, axis=1))
+        rows, columns = np.nonzero((lows <= slope) & (slope <= highs) | (target == origin + 1))
+        yield starts[rows], target[rows, columns]
+        alive = (lows[:, -1] <= highs[:, -1]) & (target[:, -1] < last[starts])
+        starts, low, high = starts[alive], lows[alive, -1], highs[alive, -1]
+        covered += width

@@ -11,7 +11,7 @@ a location has:
 ``demand_knots``   ``struct<x, y>``, the known knots of a consumption curve in ascending order
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,34 +24,46 @@ _LISTS = ("stock_changes", "demand_knots", "cuts")
 def sum_stock_changes(
     curves: DataFrame,
     keys: Sequence[str],
+    *,
     weight: str = "1",
-    totals: Mapping[str, str] | None = None,
+    also_at: str | None = None,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce curves with ``product`` and ``flips`` to one row per ``keys``.
 
-    The row holds ``stock_changes``, in which each curve counts by its ``weight``, and the number
-    of distinct products as ``product_count``. ``totals`` maps further columns to ``"sum"`` or
-    ``"max"``, the way to combine them over the curves.
+    The row holds ``stock_changes``, in which each curve counts by its ``weight``, the number of
+    distinct products as ``product_count``, and the ``sums`` and ``maxima`` of further columns.
+    The minutes in the list column ``also_at`` are listed even where nothing changes.
 
     A curve becomes one row for its product and one per flip. Those are first merged by product or
     by minute, which spreads a hot location over the cluster and leaves at most 10,080 changes to
-    collect for it.
+    collect for it. Collecting sorts by the keys, and a hash in front spares it comparing names.
     """
-    totals = totals or {}
-    combined = [F.expr(f"{how}({name}) AS {name}") for name, how in totals.items()]
+    totals = [
+        *(F.expr(f"sum({name}) AS {name}") for name in sums),
+        *(F.expr(f"max({name}) AS {name}") for name in maxima),
+    ]
+    minutes = f"array_union(flips, {also_at})" if also_at else "flips"
     events = curves.selectExpr(
-        "*", "posexplode(array_prepend(coalesce(flips, array()), NULL)) AS (flip, minute)"
+        "*", f"posexplode(array_prepend(coalesce({minutes}, array()), NULL)) AS (flip, minute)"
     ).selectExpr(
         *keys,
         "minute",
-        f"if(flip % 2 = 1, 1, -1) * {weight} AS delta",
-        *(f"if(flip = 0, {name}, NULL) AS {name}" for name in ["product", *totals]),
+        f"if(flip > size(flips), 0, if(flip % 2 = 1, 1, -1)) * {weight} AS delta",
+        *(f"if(flip = 0, {name}, NULL) AS {name}" for name in ["product", *sums, *maxima]),
     )
-    merged = events.groupBy("minute", "product", *keys).agg(F.expr("sum(delta) AS delta"), *combined)
-    return merged.groupBy(*keys).agg(
-        F.expr("count(product) AS product_count"),
-        F.expr("collect_list(if(minute IS NULL, NULL, struct(minute, delta))) AS stock_changes"),
-        *combined,
+    change = "if(minute IS NULL, NULL, struct(minute, delta))"
+    return (
+        events.groupBy("minute", "product", *keys)
+        .agg(F.expr("sum(delta) AS delta"), *totals)
+        .groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS sort_prefix"), *keys)
+        .agg(
+            F.expr("count(product) AS product_count"),
+            F.expr(f"collect_list({change}) AS stock_changes"),
+            *totals,
+        )
+        .drop("sort_prefix")
     )
 
 
@@ -71,7 +83,7 @@ def timeline(weeks: DataFrame) -> DataFrame:
     """As :func:`stock_steps`, with the ``demand`` that ``demand_knots`` puts into each stretch."""
     keys = _keys(weeks)
     steps = (
-        _describe_step(demand_pieces(_with_steps(weeks)), [*keys, "demand"])
+        _describe_step(_demand_pieces(_with_steps(weeks)), [*keys, "demand"])
         .groupBy(*keys, "step", "delta", "from_minute", "next_minute")
         .agg(F.expr("sum(demand) AS demand"))
     )
@@ -93,7 +105,7 @@ def week_totals(weeks: DataFrame) -> DataFrame:
     )
 
 
-def demand_pieces(rows: DataFrame) -> DataFrame:
+def _demand_pieces(rows: DataFrame) -> DataFrame:
     """Cut ``demand_knots`` at the minutes in ``starts``, an ascending list that begins with 0.
 
     Gives one row per piece between neighbouring break points of either list, with the piece's
@@ -105,13 +117,14 @@ def demand_pieces(rows: DataFrame) -> DataFrame:
     all the other points before it come from the other list.
     """
     break_points = """sort_array(CAST(
-        arrays_zip(concat(starts, demand_knots.x), sequence(-size(starts), size(demand_knots.x) - 1))
+        arrays_zip(starts || demand_knots.x, sequence(-size(starts), size(demand_knots.x) - 1))
         AS ARRAY<STRUCT<minute: INT, origin: INT>>))"""
     return (
         rows.selectExpr("*", f"posexplode({break_points}) AS (earlier, point)")
         .selectExpr(
             "*",
-            "if(point.origin >= 0, point.origin, earlier - size(starts) - point.origin - 1) AS knot",
+            "point.origin AS origin",
+            "if(origin >= 0, origin, earlier - size(starts) - origin - 1) AS knot",
             "earlier - knot - 1 AS step",
             "get(demand_knots.x, knot) AS x0",
             "get(demand_knots.y, knot) AS y0",

@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcurves.errors import require_columns
-from stockcurves.functions.calendar import parse_day
-from stockcurves.operators.attach import sound_inventory, sound_stock
+from stockcurves.functions.calendar import every
+from stockcurves.functions.knots import stocked_stretches
+from stockcurves.operators.attach import named_inventory, offered_inventory
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.catalogue import with_category
-from stockcurves.operators.feeds import counted_purchases, hourly_profiles, hourly_units
-from stockcurves.operators.location_weeks import scored_weeks, with_demand
-from stockcurves.operators.timeline import sum_stock_changes, timeline, week_totals
-from stockcurves.schemas import (
-    DAYS_PER_WEEK,
-    INVENTORY_ID,
-    LOCATION_WEEK,
-    MINUTES_PER_DAY,
-    PROFILE_ID,
-    SHELF,
+from stockcurves.operators.feeds import counted_purchases, hourly_units
+from stockcurves.operators.location_weeks import scored_weeks, stock_and_demand, with_demand
+from stockcurves.operators.running_demand import (
+    demand_between,
+    running_demand,
+    sales_share_between,
+    with_running_sales,
 )
+from stockcurves.operators.timeline import sum_stock_changes, week_totals
+from stockcurves.schemas import LOCATION_WEEK, MINUTES_PER_DAY, SHELF
 
 # A day with less than this share of the week's demand has no meaningful score.
 LEAST_DAY_DEMAND = 1e-6
 
+LOCATION_CATEGORY = ["location", "category"]
+
 
 def popularity_weighted_scores(
     menu: DataFrame, curves: DataFrame, purchases: DataFrame
@@ -31,9 +32,9 @@ def popularity_weighted_scores(
 
     ``weighted_score`` is null for a location-week none of whose products has sold.
     """
-    sold = counted_purchases(purchases).groupBy(*SHELF).agg(F.sum("quantity").alias("total_weight"))
-    weighted = skew_join(sound_inventory(menu, curves), sold, SHELF)
-    stock = sum_stock_changes(weighted, LOCATION_WEEK, "total_weight", {"total_weight": "sum"})
+    sold = counted_purchases(purchases).groupBy(*SHELF).agg(F.sum("quantity").alias("weight"))
+    weighted = skew_join(named_inventory(menu, curves), sold, SHELF)
+    stock = sum_stock_changes(weighted, LOCATION_WEEK, weight="weight", sums=["weight"])
     weeks = (
         scored_weeks(menu, curves)
         .join(stock, LOCATION_WEEK, "left")
@@ -41,16 +42,16 @@ def popularity_weighted_scores(
     )
     return week_totals(with_demand(weeks, curves)).selectExpr(
         *LOCATION_WEEK,
-        "coalesce(total_weight, 0) AS total_weight",
-        "demand_in_stock / total_weight AS weighted_score",
+        "coalesce(weight, 0) AS total_weight",
+        "demand_in_stock / weight AS weighted_score",
     )
 
 
 def category_demand_profiles(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Each location's sales of each category by hour of the week, all weeks pooled."""
-    keys = ["location", "category"]
-    hours = hourly_units(with_category(counted_purchases(purchases), products), keys)
-    return hours.withColumn("share", F.col("units") / F.sum("units").over(Window.partitionBy(*keys)))
+    hours = hourly_units(with_category(counted_purchases(purchases), products), LOCATION_CATEGORY)
+    all_hours = Window.partitionBy(*LOCATION_CATEGORY)
+    return hours.withColumn("share", F.col("units") / F.sum("units").over(all_hours))
 
 
 def category_scores(
@@ -60,59 +61,55 @@ def category_scores(
 
     ``category_score`` is null where the location never sold anything of the category.
     """
-    keys = ["location", "category"]
-    inventory = with_category(sound_inventory(menu, curves).where("product IS NOT NULL"), products)
-    stock = sum_stock_changes(inventory, [*LOCATION_WEEK, "category"])
-    sales = with_category(counted_purchases(purchases), products)
-    profiles = hourly_profiles(sales, keys).selectExpr(*keys, "struct(x, y) AS demand_knots")
-    no_demand = "struct(array(0) AS x, array(double(NULL)) AS y)"
-    categories = (
-        stock.join(scored_weeks(menu, curves), LOCATION_WEEK, "left_semi")
-        .join(profiles.hint("merge"), keys, "left")
-        .withColumn("demand_knots", F.expr(f"coalesce(demand_knots, {no_demand})"))
+    inventory = (
+        named_inventory(menu, curves)
+        .where("product IS NOT NULL")
+        .select(*LOCATION_WEEK, "product", stocked_stretches().alias("stretches"))
     )
-    return week_totals(categories).selectExpr(
-        *LOCATION_WEEK, "category", "product_count", "score AS category_score"
+    sales = with_category(counted_purchases(purchases), products)
+    return (
+        with_running_sales(with_category(inventory, products), sales, LOCATION_CATEGORY)
+        .selectExpr("*", "inline_outer(stretches)")
+        .fillna({"from_minute": 0, "next_minute": 0})
+        .groupBy(*LOCATION_WEEK, "category")
+        .agg(
+            F.count_distinct("product").alias("product_count"),
+            F.sum(sales_share_between("from_minute", "next_minute")).alias("served"),
+        )
+        .join(scored_weeks(menu, curves), LOCATION_WEEK, "left_semi")
+        .selectExpr("* EXCEPT (served)", "served / product_count AS category_score")
     )
 
 
 def daily_menu_scores(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """Each day scored against the products on that day's menu, as a share of that day's demand."""
-    offers = (
-        require_columns(menu, ["menu_date", *SHELF, INVENTORY_ID], "menu")
-        .where("location IS NOT NULL")
-        .dropDuplicates([INVENTORY_ID, "menu_date"])
-        .select(*SHELF, INVENTORY_ID, parse_day("menu_date").alias("service_date"))
+    offered = offered_inventory(menu, curves).select(
+        *LOCATION_WEEK, "product", "offered_days", stocked_stretches().alias("stretches")
     )
-    day_keys = [*LOCATION_WEEK, "service_date", "day_start", "day_end"]
-    offered = (
-        skew_join(sound_stock(curves), offers, [INVENTORY_ID])
-        .where(f"datediff(service_date, week_start) BETWEEN 0 AND {DAYS_PER_WEEK - 1}")
+    weeks = stock_and_demand(menu, curves).withColumn("cuts", every(MINUTES_PER_DAY))
+    served = F.when(F.expr("since < until"), demand_between("since", "until")).otherwise(0)
+    return (
+        skew_join(offered, running_demand(weeks), LOCATION_WEEK)
+        .selectExpr("*", "explode(offered_days) AS day")
+        .selectExpr("*", "inline_outer(stretches)")
         .selectExpr(
             "*",
-            f"datediff(service_date, week_start) * {MINUTES_PER_DAY} AS day_start",
+            f"day * {MINUTES_PER_DAY} AS day_start",
             f"day_start + {MINUTES_PER_DAY} AS day_end",
+            "greatest(from_minute, day_start) AS since",
+            "least(coalesce(next_minute, 0), day_end) AS until",
         )
-        .withColumn("flips", _flips_of_day())
-    )
-    days = sum_stock_changes(offered, day_keys).where("product_count > 0")
-    scored_days = days.join(scored_weeks(menu, curves), LOCATION_WEEK)
-    return (
-        timeline(with_demand(scored_days, curves).withColumn("cuts", F.array("day_start", "day_end")))
-        .where("from_minute >= day_start AND from_minute < day_end")
-        .groupBy(PROFILE_ID, *LOCATION_WEEK, "service_date", "product_count")
+        .groupBy(*LOCATION_WEEK, "day")
         .agg(
-            F.when(
-                F.sum("demand") >= LEAST_DAY_DEMAND, F.expr("sum(ratio * demand) / sum(demand)")
-            ).alias("day_score")
+            F.count_distinct("product").alias("product_count"),
+            F.sum(served).alias("served"),
+            F.any_value(demand_between("day_start", "day_end")).alias("demand"),
+        )
+        .where("product_count > 0")
+        .selectExpr(
+            *LOCATION_WEEK,
+            "date_add(week_start, day) AS service_date",
+            "product_count",
+            f"if(demand >= {LEAST_DAY_DEMAND}, served / demand / product_count, NULL) AS day_score",
         )
-        .drop(PROFILE_ID)
-    )
-
-
-def _flips_of_day():
-    """The flips within the day, led by one at its start if the earlier ones left stock."""
-    return F.expr(
-        """array_repeat(day_start, size(filter(flips, minute -> minute < day_start)) % 2)
-           || filter(flips, minute -> minute >= day_start AND minute < day_end)"""
     )

@@ -3,3 +3,33 @@
 They only wire tables to operators and jobs. Whatever they write goes to a new folder below the
 cluster's shared work folder.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockcurves.plans import (
+    checks,
+    curves,
+    estimates,
+    lookups,
+    models,
+    reports,
+    runs,
+    scores,
+    series,
+    streams,
+)
+
+_TOPICS = [scores, runs, lookups, checks, curves, series, reports, streams, estimates, models]
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: query
+        for topic in _TOPICS
+        for name, query in inspect.getmembers(topic, inspect.isfunction)
+        if query.__module__ == topic.__name__ and not name.startswith("_")
+    }

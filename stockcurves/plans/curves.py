@@ -6,8 +6,7 @@ from stockcurves.functions.knots import finite_or_null
 from stockcurves.jobs import cleaning
 from stockcurves.jobs.corrections import CurveTable, ScoreKeeper, score_changes
 from stockcurves.operators import curve_edits, feeds, thinning
-from stockcurves.operators.location_weeks import stock_and_demand
-from stockcurves.operators.timeline import week_totals
+from stockcurves.operators.scoring import score_details
 from stockcurves.schemas import LOCATION_WEEK
 from stockcurves.sources.folders import work_folder
 from stockcurves.sources.tables import read_inputs, read_table
@@ -28,7 +27,7 @@ def score_from_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "stock_readings")
     purchases = read_table(spark, data_dir, "purchases")
     inputs = cleaning.write_inputs_from_feeds(readings, purchases, work_folder(spark, "inputs"))
-    return week_totals(stock_and_demand(*inputs)).select(*LOCATION_WEEK, "product_count", "score")
+    return score_details(*inputs).select(*LOCATION_WEEK, "product_count", "score")
 
 
 def repair_curves(spark: SparkSession, data_dir: str) -> DataFrame:

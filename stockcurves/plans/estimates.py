@@ -19,14 +19,12 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stockout_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the long tail of stock-out lengths in each food category."""
-    products = read_table(spark, data_dir, "products")
-    return stockouts.approx_stockout_durations(*read_inputs(spark, data_dir), products)
+    return stockouts.approx_stockout_durations(*read_inputs(spark, data_dir, "products"))
 
 
 def approx_customers_affected(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different customers met a poorly stocked fridge, each week and to date."""
-    sales = read_table(spark, data_dir, "purchases")
-    return purchases.approx_customers_affected(*read_inputs(spark, data_dir), sales)
+    return purchases.approx_customers_affected(*read_inputs(spark, data_dir, "purchases"))
 
 
 def approx_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcurves.jobs import lookups
 from stockcurves.operators.scoring import weekly_scores
 from stockcurves.sources.csv_files import write_scores_csv
-from stockcurves.sources.folders import checkpointed, work_folder
+from stockcurves.sources.folders import work_folder
 from stockcurves.sources.tables import read_inputs
 from stockcurves.sources.week_table import WeekTable
 
@@ -17,7 +17,7 @@ DEFAULT_LOCATION = "Quillmere Market Hall"
 def scores_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score of a result CSV, in order, as a JSON object of strings."""
     path = work_folder(spark, "result")
-    write_scores_csv(checkpointed(weekly_scores(*read_inputs(spark, data_dir))), path)
+    write_scores_csv(weekly_scores(*read_inputs(spark, data_dir)), path)
     return lookups.scores_as_json(lookups.read_scores(spark, path))
 
 
@@ -28,7 +28,9 @@ def scores_by_location(
     return lookups.scores_by_location(spark, _store_scores(spark, data_dir), location)
 
 
-def scores_by_week(spark: SparkSession, data_dir: str, week: date | str = "17.03.2025") -> DataFrame:
+def scores_by_week(
+    spark: SparkSession, data_dir: str, week: date | str = "17.03.2025"
+) -> DataFrame:
     """The stored scores of all locations in one week."""
     return lookups.scores_by_week(spark, _store_scores(spark, data_dir), week)
 

@@ -60,11 +60,9 @@ def restock_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with how full the fridge was, and how much of that product it held."""
-    sales = read_table(spark, data_dir, "purchases")
-    return purchases.availability_at_purchase(*read_inputs(spark, data_dir), sales)
+    return purchases.availability_at_purchase(*read_inputs(spark, data_dir, "purchases"))
 
 
 def stock_purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units that left each shelf against units bought, to find waste, theft and lost records."""
-    sales = read_table(spark, data_dir, "purchases")
-    return purchases.stock_purchase_reconciliation(*read_inputs(spark, data_dir), sales)
+    return purchases.stock_purchase_reconciliation(*read_inputs(spark, data_dir, "purchases"))

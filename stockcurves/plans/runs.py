@@ -1,44 +1,39 @@
 """The batch jobs from end to end. Each returns what it wrote, read back."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockcurves.jobs import scoring
+from stockcurves.jobs import staging
 from stockcurves.jobs.backfill import BackfillRun, backfill_scores
 from stockcurves.jobs.publishing import publish_weeks
-from stockcurves.operators.balance import skew_join
-from stockcurves.functions.knots import finite_or_null
-from stockcurves.functions.lists import decode_list
-from stockcurves.schemas import INVENTORY_ID, PROFILE_ID, TEXT_SCORES
+from stockcurves.jobs.scoring import JobSettings, run_job, score_csv_folder
+from stockcurves.schemas import TEXT_SCORES
 from stockcurves.sources.csv_files import CsvInputs, read_csv
-from stockcurves.sources.database import CatalogDatabase, StagedInputs
+from stockcurves.sources.database import CatalogDatabase, ResultTable, StagedInputs
 from stockcurves.sources.folders import work_folder
 from stockcurves.sources.tables import read_inputs
-import uuid
 
 
 def score_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the inputs as CSV, and score those files into a time-stamped CSV result."""
-    report = scoring.score_csv_folder(spark, _exported(spark, data_dir), work_folder(spark, "result"))
+    files = _export_csv(spark, data_dir)
+    report = score_csv_folder(spark, files.folder, work_folder(spark, "result"))
     return read_csv(spark, report.output, TEXT_SCORES)
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV inputs into staging tables, and list each staged curve with its menu rows."""
-    menu, curves = _staged(spark, data_dir).read_text(spark)
-    named = menu.select(F.explode(F.array_distinct(F.array(INVENTORY_ID, PROFILE_ID))).alias("curve_id"))
-    counts = named.groupBy("curve_id").agg(F.count("*").alias("menu_rows"))
-    return skew_join(curves, counts, ["curve_id"], "left").withColumn("y", decode_list("y")).select(
-        "curve_id", "curve_type", "week_start", F.col("x").alias("x_text"), finite_or_null("y").alias("y"),
-        F.coalesce("menu_rows", F.lit(0)).alias("menu_rows"))
+    return staging.staged_curves(spark, _stage(spark, data_dir, _new_schema()))
 
 
 def score_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the inputs, and score the staging tables into a result table beside them."""
-    staging = _staged(spark, data_dir)
-    schema = staging.menu_table.rpartition(".")[0]
-    report = scoring.score_staged_tables(spark, staging, f"{schema}.scores")
-    return staging.database.read(spark, report.output)
+    schema = _new_schema()
+    inputs = _stage(spark, data_dir, schema)
+    result = ResultTable(inputs.database, f"{schema}.scores")
+    run_job(spark, JobSettings(inputs, result))
+    return result.read(spark)
 
 
 def strict_weekly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +52,18 @@ def score_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_scores(menu, curves, path)
 
 
-def _exported(spark: SparkSession, data_dir: str) -> CsvInputs:
+def _export_csv(spark: SparkSession, data_dir: str) -> CsvInputs:
     files = CsvInputs(work_folder(spark, "csv"))
     files.write(*read_inputs(spark, data_dir))
     return files
 
 
-def _staged(spark: SparkSession, data_dir: str) -> StagedInputs:
-    schema = f"staging_{uuid.uuid4().hex}"
+def _stage(spark: SparkSession, data_dir: str, schema: str) -> StagedInputs:
     database = CatalogDatabase(work_folder(spark, "database"))
-    staging = StagedInputs(database, f"{schema}.menu", f"{schema}.curves")
-    scoring.load_staging(spark, _exported(spark, data_dir), staging)
-    return staging
+    tables = StagedInputs(database, f"{schema}.menu", f"{schema}.curves")
+    staging.load_staging(spark, _export_csv(spark, data_dir), tables)
+    return tables
+
+
+def _new_schema() -> str:
+    return f"staging_{uuid.uuid4().hex}"

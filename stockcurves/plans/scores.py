@@ -29,8 +29,7 @@ def daily_menu_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score in which a missing best seller costs more than a missing slow seller."""
-    purchases = read_table(spark, data_dir, "purchases")
-    return weighted_scores.popularity_weighted_scores(*read_inputs(spark, data_dir), purchases)
+    return weighted_scores.popularity_weighted_scores(*read_inputs(spark, data_dir, "purchases"))
 
 
 def category_demand_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +41,7 @@ def category_demand_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_service_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score per food category, so that breakfast which sells out at noon costs little."""
-    purchases = read_table(spark, data_dir, "purchases")
-    products = read_table(spark, data_dir, "products")
-    return weighted_scores.category_scores(*read_inputs(spark, data_dir), purchases, products)
+    return weighted_scores.category_scores(*read_inputs(spark, data_dir, "purchases", "products"))
 
 
 def stockout_corrected_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

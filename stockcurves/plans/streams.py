@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcurves.sources.folders import work_folder
-from stockcurves.sources.tables import read_inputs, read_table
+from stockcurves.sources.tables import read_table
 from stockcurves.streaming.curves import DeliveryRescoring, LatestCurves, WeeklyScores
 from stockcurves.streaming.job import StreamJob, replay
-from stockcurves.streaming.landing import HourlyDemand, LandReadings
+from stockcurves.streaming.purchases import HourlyDemand, UnconfirmedPurchases
 from stockcurves.streaming.readings import (
+    LandReadings,
     LiveAvailability,
     ScoresFromReadings,
     StockoutAlerts,
-    UnconfirmedPurchases,
 )
 
 
 def stream_weekly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores kept current while curves arrive, revised or withdrawn by late ones."""
-    return _replayed(WeeklyScores, spark, data_dir, read_table(spark, data_dir, "menu_days"))
+    return _replayed(WeeklyScores, spark, data_dir)
 
 
 def stream_latest_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_latest_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published scores kept in step with curve corrections as they are delivered."""
-    return _replayed(DeliveryRescoring, spark, data_dir, *read_inputs(spark, data_dir))
+    return _replayed(DeliveryRescoring, spark, data_dir)
 
 
 def stream_land_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_live_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running weekly score straight from readings, without waiting for inventory curves."""
-    return _replayed(ScoresFromReadings, spark, data_dir, *read_inputs(spark, data_dir))
+    return _replayed(ScoresFromReadings, spark, data_dir)
 
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,7 @@ def stream_unconfirmed_purchases(spark: SparkSession, data_dir: str) -> DataFram
     return _replayed(UnconfirmedPurchases, spark, data_dir)
 
 
-def _replayed(
-    job_class: type[StreamJob], spark: SparkSession, data_dir: str, *static_tables: DataFrame
-) -> DataFrame:
-    job = job_class(spark, work_folder(spark, "stream"), *static_tables)
+def _replayed(job_class: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    static = [read_table(spark, data_dir, name) for name in job_class.static_tables]
+    job = job_class(spark, work_folder(spark, "stream"), *static)
     return replay(job, {feed: read_table(spark, data_dir, feed) for feed in job.feeds})

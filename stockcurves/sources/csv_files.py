@@ -6,6 +6,7 @@ split between tasks, and a large input should come as many files.
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -14,7 +15,7 @@ from stockcurves.errors import MissingColumnsError, require_columns
 from stockcurves.functions.calendar import format_day, parse_day
 from stockcurves.functions.lists import bracket_text
 from stockcurves.schemas import LOCATION_WEEK, MENU, SCORES, STRING, TEXT_CURVES, TEXT_SCORES
-from stockcurves.sources.folders import Folder
+from stockcurves.sources.folders import Folder, checkpointed
 from stockcurves.sources.headers import column_name, with_headers
 from stockcurves.sources.text_curves import decode_curves, encode_curves
 
@@ -49,9 +50,33 @@ class CsvInputs:
         write_csv(encode_curves(curves, bracket_text), f"{self.folder}/{self.curves_file}")
 
 
+@dataclass(frozen=True)
+class CsvResult:
+    """A folder of results, each named ``<name>_<yyMMddHHmm>`` by ``run_time`` or else the clock."""
+
+    folder: str
+    name: str = "scores"
+    run_time: datetime | None = None
+
+    def write(self, scores: DataFrame) -> str:
+        """Write the scores, creating the folder if it is absent, and return their path.
+
+        A rerun with the same stamp replaces that result once the new one is complete. Results with
+        other stamps stay.
+        """
+        stamp = (self.run_time or datetime.now()).strftime("%y%m%d%H%M")
+        results = Folder(scores.sparkSession, self.folder)
+        staged = results.staging()
+        write_scores_csv(scores, staged.path)
+        return results.publish(staged, f"{self.name}_{stamp}").path
+
+
 def write_scores_csv(scores: DataFrame, path: str) -> None:
-    """Write scores by location, then date. The part files, taken by name, are in that order."""
-    ordered = require_columns(scores, SCORES.names, "scores").orderBy(*LOCATION_WEEK)
+    """Write scores by location, then date. The part files, taken by name, are in that order.
+
+    A sort samples its input first, which without the checkpoint would compute the scores twice.
+    """
+    ordered = checkpointed(require_columns(scores, SCORES.names, "scores")).orderBy(*LOCATION_WEEK)
     write_csv(ordered.withColumn("week_start", format_day("week_start")), path)
 
 

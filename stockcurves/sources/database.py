@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcurves.errors import require_columns
 from stockcurves.functions.lists import brace_text
-from stockcurves.schemas import INVENTORY_ID, MENU, TEXT_CURVES
+from stockcurves.schemas import INVENTORY_ID, MENU, SCORES, TEXT_CURVES
+from stockcurves.sources.folders import checkpointed
 from stockcurves.sources.headers import header_of, with_column_names, with_headers
 from stockcurves.sources.text_curves import decode_curves, encode_curves
 
@@ -55,17 +56,17 @@ class JdbcDatabase:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
-    rows_per_round_trip: int = 5000
+    rows_per_call: int = 5000
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         splitting = self._splitting(spark, table, header_of(split_by)) if split_by else {}
         return with_column_names(self._load(spark, dbtable=table, **splitting))
 
     def append(self, rows: DataFrame, table: str) -> None:
-        options = {"batchsize": self.rows_per_round_trip, "numPartitions": self.connections}
-        with_headers(rows).write.options(**{**options, **self.options}).jdbc(
-            self.url, table, mode="append"
-        )
+        """The rows are computed first, or the few writing tasks would have to do that as well."""
+        options = {"batchsize": self.rows_per_call, "numPartitions": self.connections}
+        writer = with_headers(checkpointed(rows)).write.options(**{**options, **self.options})
+        writer.jdbc(self.url, table, mode="append")
 
     def _splitting(self, spark: SparkSession, table: str, column: str) -> dict[str, object]:
         bounds = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}'
@@ -80,7 +81,7 @@ class JdbcDatabase:
         }
 
     def _load(self, spark: SparkSession, **source: object) -> DataFrame:
-        options = {"url": self.url, "fetchsize": self.rows_per_round_trip, **self.options}
+        options = {"url": self.url, "fetchsize": self.rows_per_call, **self.options}
         return spark.read.format("jdbc").options(**{**options, **source}).load()
 
 
@@ -108,6 +109,22 @@ class StagedInputs:
 
     def append(self, menu: DataFrame, curves: DataFrame) -> None:
         """Add every row of both tables, copies and broken curves included."""
-        menu, text_curves = require_columns(menu, MENU.names, "menu"), encode_curves(curves, brace_text)
-        self.database.append(menu, self.menu_table)
+        text_curves = encode_curves(curves, brace_text)
+        self.database.append(require_columns(menu, MENU.names, "menu"), self.menu_table)
         self.database.append(text_curves, self.curves_table)
+
+
+@dataclass(frozen=True)
+class ResultTable:
+    """A table of scores that only grows, so a second run adds every row again."""
+
+    database: Database
+    table: str = "results.scores"
+
+    def write(self, scores: DataFrame) -> str:
+        """Append the scores, creating the table if it is absent, and return its name."""
+        self.database.append(require_columns(scores, SCORES.names, "scores"), self.table)
+        return self.table
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return require_columns(self.database.read(spark, self.table), SCORES.names, self.table)

@@ -8,7 +8,7 @@ def header_of(column: str) -> str:
 
 
 def column_name(header: str) -> str:
-    name = header.removeprefix("﻿").lower()
+    name = header.removeprefix("\N{BYTE ORDER MARK}").lower()
     return "menu_date" if name == "date" else name
 
 

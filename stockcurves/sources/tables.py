@@ -29,6 +29,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.select(*(table[field.name].cast(field.dataType) for field in schema))
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of scoring: menu and curves."""
-    return read_table(spark, data_dir, "menu_days"), read_table(spark, data_dir, "curves")
+def read_inputs(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
+    """The two inputs of scoring, menu and curves, followed by any ``others``."""
+    return [read_table(spark, data_dir, name) for name in ["menu_days", "curves", *others]]

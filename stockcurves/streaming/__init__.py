@@ -5,3 +5,24 @@ being late, so none of these jobs sets a watermark. History is kept in tables di
 rather than in stream state that could never expire, and a batch reads back only the weeks that it
 touches. Results do not depend on batch boundaries, arrival order, copies or restarts.
 """
+
+from stockcurves.streaming.curves import DeliveryRescoring, LatestCurves, WeeklyScores
+from stockcurves.streaming.purchases import HourlyDemand, UnconfirmedPurchases
+from stockcurves.streaming.readings import (
+    LandReadings,
+    LiveAvailability,
+    ScoresFromReadings,
+    StockoutAlerts,
+)
+
+STREAM_JOBS = {
+    "weekly-scores": WeeklyScores,
+    "latest-curves": LatestCurves,
+    "delivery-rescoring": DeliveryRescoring,
+    "land-readings": LandReadings,
+    "live-availability": LiveAvailability,
+    "scores-from-readings": ScoresFromReadings,
+    "stockout-alerts": StockoutAlerts,
+    "hourly-demand": HourlyDemand,
+    "unconfirmed-purchases": UnconfirmedPurchases,
+}

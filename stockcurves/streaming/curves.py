@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.jobs.corrections import DeliveryLog, ScoreKeeper
-from stockcurves.operators.balance import skew_join
+from stockcurves.operators.attach import curve_claims
+from stockcurves.operators.balance import matching
 from stockcurves.operators.deliveries import newest_versions
 from stockcurves.operators.partial_scoring import affected_location_weeks, score_only
 from stockcurves.schemas import CURVES, LOCATION_WEEK, LONG, SCORES, schema_of
 from stockcurves.sources.batch_tables import BatchLog, KeyedTable
-from stockcurves.sources.folders import checkpointed
+from stockcurves.sources.folders import stored
 from stockcurves.streaming.job import StreamJob
 
 
@@ -21,10 +22,11 @@ class WeeklyScores(StreamJob):
     """
 
     feeds = ("curves",)
+    static_tables = ("menu_days",)
 
     def __init__(self, spark: SparkSession, folder: str, menu: DataFrame):
         super().__init__(spark, folder)
-        self.menu = menu
+        self.claims = stored(curve_claims(menu))
         self.curves = BatchLog(spark, f"{folder}/curves", CURVES, ["week_start"])
         columns = schema_of(SCORES, inventory_curves=LONG)
         self.scores = KeyedTable(spark, f"{folder}/scores", columns, LOCATION_WEEK)
@@ -32,8 +34,8 @@ class WeeklyScores(StreamJob):
     def update(self, rows: DataFrame, batch: int) -> None:
         self.curves.append(batch, rows)
         seen = self.curves.read()
-        affected = affected_location_weeks(self.menu, seen, seen.where(F.col("batch") == batch))
-        rescored = score_only(self.menu, seen, checkpointed(affected))
+        affected = affected_location_weeks(self.claims, seen, seen.where(F.col("batch") == batch))
+        rescored = score_only(self.claims, seen, affected)
         self.scores.upsert(batch, rescored, delete_where="score IS NULL")
 
     def result(self) -> DataFrame:
@@ -52,8 +54,8 @@ class LatestCurves(StreamJob):
         self.curves = KeyedTable(spark, f"{folder}/curves", columns, ["curve_id"])
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        delivered = self.deliveries.add(batch, rows).select("curve_id").distinct()
-        versions = skew_join(self.deliveries.accepted(), delivered, ["curve_id"])
+        delivered = self.deliveries.add(batch, rows)
+        versions = matching(self.deliveries.accepted(), delivered, ["curve_id"])
         self.curves.upsert(batch, newest_versions(versions))
 
     def result(self) -> DataFrame:
@@ -66,6 +68,7 @@ class DeliveryRescoring(StreamJob):
     """Keep published scores in step with deliveries, beginning from the scores of ``curves``."""
 
     feeds = ("curve_deliveries",)
+    static_tables = ("menu_days", "curves")
 
     def __init__(self, spark: SparkSession, folder: str, menu: DataFrame, curves: DataFrame):
         super().__init__(spark, folder)

@@ -15,10 +15,12 @@ class StreamJob(ABC):
     """A job that keeps its tables and its progress below ``folder``.
 
     Its input is an *inbox*: a folder with a subfolder of Parquet files for each of its ``feeds``.
-    A job that is started again on the same ``folder`` goes on where it stopped.
+    Any ``static_tables`` are passed to its constructor after ``folder``. A job that is started
+    again on the same ``folder`` goes on where it stopped.
     """
 
     feeds: tuple[str, ...]
+    static_tables: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,7 +43,7 @@ class StreamJob(ABC):
     def start(
         self, inbox: str, every: str | None = None, max_files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Follow ``inbox`` at an interval such as ``"5 minutes"``, or else until it is caught up."""
+        """Follow ``inbox`` at an interval such as ``"5 minutes"``, or else until caught up."""
         options = {"recursiveFileLookup": True}
         if max_files_per_batch:
             options["maxFilesPerTrigger"] = max_files_per_batch
@@ -84,6 +86,7 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], batches: int = 3) ->
 
 
 def _in_parts(table: DataFrame, parts: int) -> DataFrame:
-    numbered = table.withColumn("part", F.monotonically_increasing_id())
-    ends = numbered.approxQuantile("part", [i / parts for i in range(1, parts)], 0.01)
-    return numbered.withColumn("part", sum(((F.col("part") > end).cast("int") for end in ends), F.lit(0)))
+    numbered = table.withColumn("row", F.monotonically_increasing_id())
+    ends = numbered.approxQuantile("row", [i / parts for i in range(1, parts)], 0.01)
+    part = sum(((F.col("row") > end).cast("int") for end in ends), start=F.lit(0))
+    return numbered.withColumn("part", part).drop("row")

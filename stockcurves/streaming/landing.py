@@ -1,4 +1,4 @@
-"""Landing a feed exactly once, and the jobs that need no more than that."""
+"""Landing a feed exactly once, in a table divided by week."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -7,23 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockcurves.functions.calendar import hour_start
-from stockcurves.operators.feeds import USABLE_PURCHASE, USABLE_READING, with_week_and_minute
-from stockcurves.operators.location_weeks import weeks_in
-from stockcurves.schemas import (
-    DATE,
-    INT,
-    LONG,
-    PURCHASES,
-    READINGS,
-    STRING,
-    WALL_CLOCK,
-    schema_of,
-)
-from stockcurves.sources.batch_tables import BatchLog, KeyedTable
-from stockcurves.streaming.job import StreamJob
+from stockcurves.operators.feeds import USABLE_READING, with_week_and_minute
+from stockcurves.schemas import DATE, INT, READINGS, STRING, WALL_CLOCK, schema_of
+from stockcurves.sources.batch_tables import BatchLog
 
 LANDED = "landed"
+REJECTED = "rejected"
 
 
 @dataclass(frozen=True)
@@ -37,11 +26,13 @@ class Arrivals:
 class FeedLog(BatchLog):
     """Each row of a feed once, with ``week_start`` and minute ``x``, by status and week.
 
-    The first column of ``feed`` is its id. ``status`` gives ``landed`` for a usable row and
-    otherwise the reason to set it aside.
+    The first column of ``feed`` is its id, and ``moment`` names its time. ``status`` gives
+    ``landed`` for a usable row and otherwise the reason to set it aside.
     """
 
-    def __init__(self, spark: SparkSession, path: str, feed: StructType, moment: str, status: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, feed: StructType, moment: str, status: Column
+    ):
         columns = schema_of(feed, x=INT, status=STRING, week_start=DATE)
         super().__init__(spark, path, columns, ["status", "week_start"])
         self.id_column = feed.names[0]
@@ -49,12 +40,25 @@ class FeedLog(BatchLog):
         self.status = status
 
     def add(self, batch: int, rows: DataFrame) -> Arrivals:
-        """Record the rows not seen before. A copy can only be in the week of its original."""
+        """Record the rows not seen before.
+
+        A copy has the week and the ``received_at`` of its original, so only the files that overlap
+        the batch in both are searched.
+        """
         placed = with_week_and_minute(rows, self.moment).withColumn("status", self.status)
-        weeks = weeks_in(placed)
-        seen = self.read().where(F.col("week_start").isin(weeks) | F.isnull("week_start"))
+        weeks, *span = placed.selectExpr(
+            "sort_array(collect_set(week_start))",
+            "string(min(received_at))",
+            "string(max(received_at))",
+        ).first()
+        seen = (
+            self.read()
+            .where(F.col("week_start").isin(weeks) | F.isnull("week_start"))
+            .where(F.col("received_at").between(*(F.lit(end).cast(WALL_CLOCK) for end in span)))
+            .select(self.id_column)
+        )
         distinct = placed.dropDuplicates([self.id_column])
-        self.append(batch, distinct.join(seen.select(self.id_column), self.id_column, "left_anti"))
+        self.append(batch, distinct.join(seen, self.id_column, "left_anti"))
         return Arrivals(self.landed(weeks).where(F.col("batch") == batch), weeks)
 
     def landed(self, weeks: list[date]) -> DataFrame:
@@ -64,67 +68,5 @@ class FeedLog(BatchLog):
 
 def reading_log(spark: SparkSession, path: str) -> FeedLog:
     """A log of stock readings, in which incomplete ones are ``rejected``."""
-    status = F.when(F.expr(USABLE_READING), LANDED).otherwise("rejected")
+    status = F.when(F.expr(USABLE_READING), LANDED).otherwise(REJECTED)
     return FeedLog(spark, path, READINGS, "read_at", status)
-
-
-class LandReadings(StreamJob):
-    """Land every stock reading exactly once as a knot of its week, and unusable ones apart."""
-
-    feeds = ("stock_readings",)
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.readings = reading_log(spark, f"{folder}/readings")
-
-    def update(self, rows: DataFrame, batch: int) -> None:
-        self.readings.add(batch, rows)
-
-    def result(self) -> DataFrame:
-        return self.readings.read().selectExpr(
-            "reading_id",
-            "status",
-            "location",
-            "product",
-            *(f"if(status = '{LANDED}', {name}, NULL) AS {name}" for name in ["week_start", "x"]),
-            "units",
-        )
-
-
-class HourlyDemand(StreamJob):
-    """Keep the number of purchases and units per location and clock hour.
-
-    A purchase that was received more than ``max_delay_hours`` after it was made is set aside as
-    ``too_late``. That rests on its own two times, not on when the stream gets to see it.
-    """
-
-    feeds = ("purchases",)
-
-    def __init__(self, spark: SparkSession, folder: str, max_delay_hours: int = 48):
-        super().__init__(spark, folder)
-        deadline = F.col("bought_at") + F.make_dt_interval(hours=F.lit(max_delay_hours))
-        status = (
-            F.when(~F.expr(USABLE_PURCHASE), "rejected")
-            .when(F.col("received_at") > deadline, "too_late")
-            .otherwise(LANDED)
-        )
-        self.purchases = FeedLog(spark, f"{folder}/purchases", PURCHASES, "bought_at", status)
-        key = schema_of(hour_start=WALL_CLOCK, location=STRING, week_start=DATE)
-        columns = schema_of(key, purchase_count=LONG, units=LONG)
-        self.hours = KeyedTable(spark, f"{folder}/hours", columns, key.names, ["week_start"])
-
-    def update(self, rows: DataFrame, batch: int) -> None:
-        new = self.purchases.add(batch, rows)
-        added = new.rows.groupBy(
-            hour_start("bought_at").alias("hour_start"), "location", "week_start"
-        ).agg(F.count("*").alias("new_purchases"), F.sum("quantity").alias("new_units"))
-        so_far = self.hours.read().where(F.col("week_start").isin(new.weeks))
-        totals = added.join(so_far, self.hours.key, "left").selectExpr(
-            *self.hours.key,
-            "coalesce(purchase_count, 0) + new_purchases AS purchase_count",
-            "coalesce(units, 0) + new_units AS units",
-        )
-        self.hours.upsert(batch, totals)
-
-    def result(self) -> DataFrame:
-        return self.hours.read().select("location", "hour_start", "purchase_count", "units")

@@ -1,32 +1,19 @@
 """Streams that follow the fridges' stock readings."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.functions.calendar import monday_of
 from stockcurves.operators.attach import with_stock
-from stockcurves.operators.balance import skew_join
-from stockcurves.operators.feeds import (
-    USABLE_READING,
-    close_week_ends,
-    counted_purchases,
-    readings_by_week,
-)
-from stockcurves.operators.location_weeks import (
-    scored_weeks,
-    weeks_in,
-    with_demand,
-    within,
-)
+from stockcurves.operators.balance import matching
+from stockcurves.operators.feeds import USABLE_READING, close_week_ends, readings_by_week
+from stockcurves.operators.location_weeks import scored_weeks, weeks_in, with_demand, within
 from stockcurves.operators.readings import (
     PERIOD_SUMMARIES,
     empty_shelf_readings,
     latest_reading,
     period_context,
     summarise_periods,
-    with_confirmation,
 )
 from stockcurves.operators.timeline import sum_stock_changes, week_totals
 from stockcurves.schemas import (
@@ -34,7 +21,6 @@ from stockcurves.schemas import (
     INT,
     LOCATION_WEEK,
     LONG,
-    MINUTES_PER_WEEK,
     SCORES,
     SHELF,
     SHELF_WEEK,
@@ -45,7 +31,29 @@ from stockcurves.schemas import (
 from stockcurves.sources.batch_tables import BatchLog, KeyedTable
 from stockcurves.sources.folders import checkpointed, stored
 from stockcurves.streaming.job import StreamJob
-from stockcurves.streaming.landing import reading_log
+from stockcurves.streaming.landing import LANDED, reading_log
+
+
+class LandReadings(StreamJob):
+    """Land every stock reading exactly once as a knot of its week, and unusable ones apart."""
+
+    feeds = ("stock_readings",)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.readings = reading_log(spark, f"{folder}/readings")
+
+    def update(self, rows: DataFrame, batch: int) -> None:
+        self.readings.add(batch, rows)
+
+    def result(self) -> DataFrame:
+        return self.readings.read().selectExpr(
+            "reading_id",
+            "status",
+            *SHELF,
+            *(f"if(status = '{LANDED}', {name}, NULL) AS {name}" for name in ["week_start", "x"]),
+            "units",
+        )
 
 
 class LiveAvailability(StreamJob):
@@ -67,16 +75,20 @@ class LiveAvailability(StreamJob):
         self.fridges = KeyedTable(spark, f"{folder}/fridges", fridge, ["location"])
 
     def stream(self, readings: DataFrame) -> DataFrame:
-        latest = readings.where(USABLE_READING).groupBy(*SHELF).agg(latest_reading().alias("latest"))
-        return latest.select(*SHELF, "latest.read_at", "latest.units")
+        return (
+            readings.where(USABLE_READING)
+            .groupBy(*SHELF)
+            .agg(latest_reading().alias("latest"))
+            .select(*SHELF, "latest.read_at", "latest.units")
+        )
 
     def update(self, rows: DataFrame, batch: int) -> None:
         if not self.shelves.upsert(batch, rows):
             # Spark saves its state only as a batch is read, so even a replayed one must be.
             rows.write.format("noop").mode("append").save()
-        read_now = self.shelves.log.read().where(F.col("batch") == batch).select("location").distinct()
+        read_now = self.shelves.log.read().where(F.col("batch") == batch)
         fridges = (
-            skew_join(self.shelves.read(), read_now, ["location"])
+            matching(self.shelves.read(), read_now, ["location"])
             .groupBy("location", monday_of("read_at").alias("week_start"))
             .agg(
                 F.max("read_at").alias("as_of"),
@@ -105,8 +117,7 @@ class ShelfHistory:
         new = self.readings.add(batch, rows).rows
         self.summaries.append(batch, summarise_periods(new.withColumn("period", self.period)))
         summaries, is_new = self.summaries.read(), F.col("batch") == batch
-        touched = summaries.where(is_new).select(*scope).distinct()
-        return period_context(skew_join(summaries, touched, scope), is_new)
+        return period_context(matching(summaries, summaries.where(is_new), scope), is_new)
 
     def readings_in_weeks_of(self, periods: DataFrame) -> DataFrame:
         return self.readings.landed(weeks_in(periods)).withColumn("period", self.period)
@@ -146,6 +157,7 @@ class ScoresFromReadings(StreamJob):
     """
 
     feeds = ("stock_readings",)
+    static_tables = ("menu_days", "curves")
 
     def __init__(self, spark: SparkSession, folder: str, menu: DataFrame, curves: DataFrame):
         super().__init__(spark, folder)
@@ -156,9 +168,8 @@ class ScoresFromReadings(StreamJob):
         self.scores = KeyedTable(spark, f"{folder}/scores", columns, LOCATION_WEEK)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        shelves = checkpointed(
-            self.history.add(batch, rows, ["location"]).select(*SHELF_WEEK, "opening_units", "stock_changed")
-        )
+        context = self.history.add(batch, rows, ["location"])
+        shelves = checkpointed(context.select(*SHELF_WEEK, "opening_units", "stock_changed"))
         revised = shelves.where("stock_changed").select(*LOCATION_WEEK).distinct()
         weeks = weeks_in(revised)
         readings = within(self.history.readings.landed(weeks), revised)
@@ -170,41 +181,3 @@ class ScoresFromReadings(StreamJob):
 
     def result(self) -> DataFrame:
         return self.scores.read().select(*LOCATION_WEEK, "product_count", "score")
-
-
-class UnconfirmedPurchases(StreamJob):
-    """Keep the purchases that no reading of their shelf followed within ``within_minutes``.
-
-    A purchase is listed as soon as it arrives without such a reading, and struck off when one
-    turns up, however late. The two feeds may run ahead of each other by any amount.
-    """
-
-    feeds = ("purchases", "stock_readings")
-
-    def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 5):
-        super().__init__(spark, folder)
-        if not 0 < within_minutes <= MINUTES_PER_WEEK:
-            raise ValueError("within_minutes must lie between one minute and one week")
-        self.within_minutes = within_minutes
-        self.readings = reading_log(spark, f"{folder}/readings")
-        key = schema_of(purchase_id=LONG, week_start=DATE)
-        columns = schema_of(key, location=STRING, product=STRING, bought_at=WALL_CLOCK)
-        self.unconfirmed = KeyedTable(spark, f"{folder}/unconfirmed", columns, key.names, ["week_start"])
-
-    def stream(self, purchases: DataFrame, readings: DataFrame) -> DataFrame:
-        return purchases.unionByName(readings, allowMissingColumns=True)
-
-    def update(self, rows: DataFrame, batch: int) -> None:
-        week = timedelta(weeks=1)
-        new_readings = self.readings.add(batch, rows.where("reading_id IS NOT NULL"))
-        reached = [start - back for start in new_readings.weeks for back in (0 * week, week)]
-        listed = self.unconfirmed.read().where(F.col("week_start").isin(reached))
-        struck_off = with_confirmation(listed, new_readings.rows, self.within_minutes).where("confirmed")
-
-        arrived = counted_purchases(rows.where("purchase_id IS NOT NULL")).select(*listed.columns)
-        ahead = [start + on for start in weeks_in(arrived) for on in (0 * week, week)]
-        judged = with_confirmation(arrived, self.readings.landed(ahead), self.within_minutes)
-        self.unconfirmed.upsert(batch, struck_off.union(judged.where("NOT confirmed")), "confirmed")
-
-    def result(self) -> DataFrame:
-        return self.unconfirmed.read().select("purchase_id", *SHELF, "bought_at")
