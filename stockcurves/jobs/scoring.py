@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.errors import DataFaultError
@@ -61,19 +61,17 @@ def run_scoring(
     """
     weeks = checkpointed(location_weeks(menu, curves))
     quarantine_path = quarantine_path or work_folder(menu.sparkSession, "quarantine")
-    found = Observation()
-    counts = [F.count("*").alias("all"), *(F.count_if(fault).alias(fault) for fault in FAULTS)]
-    report = stored(quarantined(weeks).observe(found, *counts), quarantine_path)
-    cases = found.get
-    faults = {fault: cases[fault] for fault in FAULTS if cases[fault]}
+    report = stored(quarantined(weeks), quarantine_path)
+    set_aside, *counts = report.agg(F.count("*"), *map(F.count_if, FAULTS)).first()
+    faults = {fault: count for fault, count in zip(FAULTS, counts) if count}
     if strict:
         faults.update(curve_key_violations(menu, curves).groupBy("rule").count().collect())
         if faults:
             raise DataFaultError("the input", faults)
     elif faults:
-        log.warning("Set %d location-weeks aside %s; see %s", cases["all"], faults, quarantine_path)
+        log.warning("Set %d location-weeks aside %s; see %s", set_aside, faults, quarantine_path)
     scores = score_location_weeks(weeks, curves).select(*SCORES.names)
-    return ScoringRun(scores, report, cases["all"], quarantine_path)
+    return ScoringRun(scores, report, set_aside, quarantine_path)
 
 
 def run_job(spark: SparkSession, settings: JobSettings) -> JobReport:

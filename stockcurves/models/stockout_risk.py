@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,18 +45,19 @@ def stockout_risk(menu: DataFrame, curves: DataFrame, minute_of_day: int = 600)
     examples = mornings
     for name, keys in {"weekday": ["location", "day_index"], "shelf": SHELF}.items():
         examples = skew_join(examples, _history(mornings, keys, name), [*keys, "week_start"])
-    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
     columns = [*LOCATION_WEEK, INVENTORY_ID, "day_index", "stock", "sold_out"]
-    examples = checkpointed(examples.select(*columns, features.alias("features")))
+    examples = checkpointed(examples.selectExpr(*columns, f"array({', '.join(_FEATURES)}) AS seen"))
 
     training = examples.where(F.col("week_start") < test_week)
     test = examples.where(F.col("week_start") == test_week)
     if training.isEmpty():
         return test.selectExpr(*columns, "1 / (2 + stock * stock) AS risk")
     regression = LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4)
-    model = regression.fit(training.selectExpr("features", "double(sold_out) AS label"))
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(test).select(*columns, risk.alias("risk"))
+    features, label = array_to_vector(F.col("seen")), F.col("sold_out").cast("double")
+    model = regression.fit(training.select(features.alias("features"), label.alias("label")))
+    terms = (F.col("seen")[i] * weight for i, weight in enumerate(model.coefficients.toArray()))
+    log_odds = sum(terms, start=F.lit(model.intercept))
+    return test.select(*columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
 def _mornings(inventory: DataFrame, minute_of_day: int) -> DataFrame:

@@ -1,9 +1,10 @@
 """What customers take when their product is sold out.
 
 A customer's *usual* product in a category is the one that they last took from that fridge before
-the week began. If a stock-out did not move them, their purchases would fall into it just as often
-as the week's demand does. Each purchase therefore counts by how far it departs from that. For the
-usual product itself those counts add up to a shortfall, and for a substitute to a surplus.
+the week began. If its stock-outs did not move them, their purchases of another product would fall
+into those just as often as demand does while that product is in stock. Each purchase counts by how
+far it departs from that chance. The counts add up to a surplus for a substitute, and to a
+shortfall for the usual product itself.
 
 Every purchase yields one pair of products, so the work grows with the purchases and not with the
 square of a menu.
@@ -17,7 +18,7 @@ from stockcurves.operators.balance import skew_join
 from stockcurves.operators.catalogue import with_category
 from stockcurves.operators.feeds import counted_purchases
 from stockcurves.operators.stockouts import stockout_demand
-from stockcurves.schemas import SHELF_WEEK
+from stockcurves.schemas import INVENTORY_ID, LOCATION_WEEK, SHELF_WEEK
 from stockcurves.sources.folders import checkpointed
 
 # How large a share of diverted customers is plausible before any evidence, as a standard deviation.
@@ -60,27 +61,48 @@ def _departures(
     """The ``surplus`` of each ``substitute`` during the stock-outs of a usual ``product``."""
     sales = checkpointed(with_category(counted_purchases(purchases), products))
     choices = skew_join(_with_usual_product(sales), _hour_weights(sales), ["category", "hour"])
-    shelves = (
-        stockout_demand(menu, curves)
-        .groupBy(*SHELF_WEEK)
-        .agg(
-            F.expr("count_if(is_first) AS curves"),
-            F.expr("first(flips) AS flips"),
-            F.expr("sum(try_divide(missed_demand, demand_total)) AS share_out"),
+    gaps = checkpointed(_shelf_gaps(menu, curves))
+    other_gaps = gaps.withColumnsRenamed({"product": "substitute", "gaps": "other_gaps"})
+    with_gaps = skew_join(choices, gaps.where("size(gaps) > 0"), SHELF_WEEK)
+    return (
+        skew_join(with_gaps, other_gaps, [*LOCATION_WEEK, "substitute"])
+        .selectExpr(
+            "*",
+            "if(substitute = product, array(), other_gaps) AS unavailable",
+            f"""try_divide({_share_of("gaps || unavailable")} - {_share_of("unavailable")},
+                           1 - {_share_of("unavailable")}) AS by_chance""",
+            "substitute != product AND exists(gaps, g -> x >= g.since AND x < g.until) AS hit",
+            "if(by_chance BETWEEN 0 AND 1, quantity * weight * (int(hit) - by_chance), 0) AS units",
         )
-        .where("curves = 1 AND share_out BETWEEN 1e-6 AND 1 - 1e-6")
+        .groupBy("product", "category", "substitute")
+        .agg(F.expr("sum(units) AS surplus"), F.expr("sum(pow(units, 2)) AS variance"))
     )
-    is_out = "substitute != product AND size(filter(flips, flip -> flip <= x)) % 2 = 0"
+
+
+def _shelf_gaps(menu: DataFrame, curves: DataFrame) -> DataFrame:
+    """The stock-outs of each shelf that has one curve, in shares of demand and in minutes."""
+    gap = """struct(try_divide(earlier_demand, demand_total) AS low,
+                    try_divide(earlier_demand + missed_demand, demand_total) AS high,
+                    from_minute AS since, next_minute AS until)"""
     return (
-        skew_join(choices, shelves, SHELF_WEEK)
-        .groupBy("product", "category", "substitute")
-        .agg(
-            F.expr(f"sum(quantity * weight * (int({is_out}) - share_out)) AS surplus"),
-            F.expr(f"sum(pow(quantity * weight * (int({is_out}) - share_out), 2)) AS variance"),
-        )
+        stockout_demand(menu, curves)
+        .where("demand_total > 0")
+        .groupBy(INVENTORY_ID, *SHELF_WEEK)
+        .agg(F.expr(f"collect_list({gap}) FILTER (WHERE missed_demand > 1e-9) AS gaps"))
+        .groupBy(*SHELF_WEEK)
+        .agg(F.count("*").alias("curves"), F.first("gaps").alias("gaps"))
+        .where("curves = 1")
+        .drop("curves")
     )
 
 
+def _share_of(gaps: str) -> str:
+    """The share of the week's demand that lies in at least one of ``gaps``."""
+    return f"""aggregate(sort_array({gaps}), struct(0D AS covered, 0D AS reached), (so_far, gap) ->
+        struct(so_far.covered + greatest(gap.high - greatest(gap.low, so_far.reached), 0),
+               greatest(gap.high, so_far.reached))).covered"""
+
+
 def _with_usual_product(sales: DataFrame) -> DataFrame:
     """The sales to returning customers: ``product`` is their usual one, ``substitute`` this one."""
     customer = ["badge_id", "location", "category"]

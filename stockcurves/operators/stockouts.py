@@ -19,20 +19,22 @@ _CURVE = [*LOCATION_WEEK, "product", INVENTORY_ID]
 def stockout_demand(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """Each stock-out ``[from_minute, next_minute)`` of a scored curve, with its ``missed_demand``.
 
-    ``is_first`` marks one row per curve. A curve that never ran out has only that row, with nulls.
+    ``earlier_demand`` is that of the week up to the stock-out. ``is_first`` marks one row per
+    curve. A curve that never ran out has only that row, with nulls.
     """
     inventory = named_inventory(menu, curves).withColumn("outs", stockout_stretches())
     return (
         skew_join(inventory, running_demand(stock_and_demand(menu, curves)), LOCATION_WEEK)
         .selectExpr("*", "posexplode_outer(outs) AS (number, stretch)")
+        .withColumn("earlier_demand", demand_between("0", "stretch.from_minute"))
         .withColumn("missed_demand", demand_between("stretch.from_minute", "stretch.next_minute"))
         .selectExpr(
             *_CURVE,
-            "flips",
             "product_count",
             "demand_total",
             "coalesce(number, 0) = 0 AS is_first",
             "stretch.*",
+            "earlier_demand",
             "missed_demand",
         )
     )
