@@ -253,3 +253,28 @@ def _add_deliveries(fleet: Fleet, chance: random.Random) -> None:
     readable = ["[0.0, 1.0079e4]", "[-0, 10079]", "[0, 10079.5]", "[0, 1e99]", "[ ]", "{}"]
     for x in UNREADABLE_LISTS + readable:
         fleet.delivery(-2, x, "[1, 2E-20]")
+
+
+def write_csv_example(folder: Path) -> str:
+    """Hand-written CSV inputs, with columns out of order, an extra one and a byte order mark."""
+    menu = """\
+LOCATION,DATE,CONSUMPTION_PROFILE_CURVE_ID,INVENTORY_CURVE_ID,PRODUCT,NOTE
+"Hall, East",31.03.2025,11,1,Tea,
+"Hall, East",01.04.2025,11,1,Tea,again
+"Hall, East",07.04.2025,12,2,Tea,
+annex,31.03.2025,13,,Tea,
+Yard,31.03.2025,14,3,Tea,
+"""
+    curves = """\
+CURVE_ID,CURVE_TYPE,WEEK_START,Y,X
+1,inventory,31.03.2025,"[2, 0, None]","[0, 5040.0, 10079]"
+2,inventory,07.04.2025,"[1, 1]","[0, 10079]"
+3,inventory,31.03.2025,"[1, 1]","[0, 10078.5]"
+11,consumption_profile,31.03.2025,"[1e-04, 1e-04]","[0, 10079]"
+12,consumption_profile,07.04.2025,"[1e-04, 1e-04]","[0, 10079]"
+13,consumption_profile,31.03.2025,"[1e-04, 1e-04]","[0, 10079]"
+14,consumption_profile,31.03.2025,"[1e-04, 1e-04]","[0, 10079]"
+"""
+    (folder / "menu.csv").write_text(menu, encoding="utf-8-sig", newline="\r\n")
+    (folder / "curves.csv").write_text(curves, encoding="utf-8")
+    return str(folder)
