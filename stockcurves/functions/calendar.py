@@ -58,11 +58,3 @@ def each_hour_of_stretch() -> Column:
         f"""explode(sequence(int(from_minute DIV {MINUTES_PER_HOUR}),
                              int((next_minute - 1) DIV {MINUTES_PER_HOUR})))"""
     )
-
-
-def stretch_minutes_in_hour(hour: str) -> Column:
-    """How many minutes of the stretch ``[from_minute, next_minute)`` lie in an hour it touches."""
-    return F.expr(
-        f"""least(next_minute, ({hour} + 1) * {MINUTES_PER_HOUR})
-            - greatest(from_minute, {hour} * {MINUTES_PER_HOUR})"""
-    )

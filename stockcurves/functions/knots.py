@@ -28,9 +28,10 @@ def known_knots() -> Column:
     )
 
 
-def stock_at(minute: str) -> Column:
-    """The stock at ``minute`` by the known ``knots``; null while it is unknown."""
-    return F.expr(f"get(knots.y, size(filter(knots.x, since -> since <= {minute})) - 1)")
+def stock_at(minute: str) -> str:
+    """SQL for the stock at ``minute`` by the known ``knots``; null while it is unknown."""
+    passed = f"int(array_position(sort_array(knots.x || array({minute} + 1)), {minute} + 1)) - 1"
+    return f"get(knots.y, {passed} - 1)"
 
 
 def stock_moves() -> Column:

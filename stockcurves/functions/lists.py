@@ -3,22 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An element is a JSON number or one of the words for a missing value. Possessive quantifiers keep
-# the regex engine from recursing once per element, which overflows its stack on long lists.
-_ELEMENT = r"(?:-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|None|NULL|null|NaN)"
-_ELEMENTS = rf"\s*+(?:{_ELEMENT}\s*+(?:,\s*+{_ELEMENT}\s*+)*+)?+"
-_LIST = rf"\A\s*+(?:\[{_ELEMENTS}\]|\{{{_ELEMENTS}\}})\s*+\z"
-_BRACKETS_AND_SPACE = "[]{} \t\n\x0b\f\r"
+# Spark's JSON reader would let quoted numbers and anything after the closing bracket pass.
+_ELEMENTS = r"[0-9,. eE+\-NULoanul\t\n\x0b\f\r]*+"
+_ONE_FLAT_LIST = rf"\A\s*+(?:\[{_ELEMENTS}\]|\{{{_ELEMENTS}\}})\s*+\z"
+
+# What a list may hold that JSON spells differently.
+_JSON_SPELLINGS = {
+    "{": "[",
+    "}": "]",
+    "None": "null",
+    "NULL": "null",
+    "NaN": "null",
+    "\v": " ",
+    "\f": " ",
+}
 
 
 def decode_list(text: Column | str) -> Column:
     """Bracket or brace text as ``array<double>``, or null if it is unreadable.
 
-    ``None``, ``NULL`` and ``null`` give null elements, and ``NaN`` gives NaN.
+    An element is a JSON number, or one of ``None``, ``NULL``, ``null`` and ``NaN`` for null.
     """
-    elements = F.split(F.btrim(text, F.lit(_BRACKETS_AND_SPACE)), ",")
-    values = F.array_remove(elements, "").try_cast("array<double>")
-    return F.when(F.rlike(text, F.lit(_LIST)), values)
+    json = text
+    for spelling, in_json in _JSON_SPELLINGS.items():
+        json = F.replace(json, F.lit(spelling), F.lit(in_json))
+    return F.when(F.rlike(text, F.lit(_ONE_FLAT_LIST)), F.from_json(json, "array<double>"))
 
 
 def whole_minutes(values: str) -> Column:

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcurves.functions.knots import stocked_stretches, stockout_stretches
+from stockcurves.functions.knots import stock_at, stocked_stretches, stockout_stretches
 from stockcurves.functions.scores import settled
+from stockcurves.models.lost_sales import weekly_rate
 from stockcurves.operators.attach import named_inventory
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.catalogue import with_product_attributes
@@ -29,9 +30,6 @@ from stockcurves.schemas import (
 )
 from stockcurves.sources.folders import checkpointed
 
-# Before a shelf's own sales are seen, it is taken to have sold one unit in a fifth of a week.
-PRIOR_UNITS, PRIOR_WEEKS = 1.0, 0.2
-
 
 def restock_plan(
     menu: DataFrame,
@@ -75,7 +73,7 @@ def restock_plan(
 
 
 def _current_shelves(inventory: DataFrame, demand: DataFrame, sales: DataFrame) -> DataFrame:
-    """The shelves in use, with their ``weeks``, ``capacity`` and ``weekly_rate`` of sales."""
+    """The shelves in use, with their ``weeks``, ``capacity`` and weekly ``rate`` of sales."""
     stock = inventory.select(
         *SHELF_WEEK, F.array_max("knots.y").alias("peak"), stocked_stretches().alias("stretches")
     )
@@ -90,10 +88,7 @@ def _current_shelves(inventory: DataFrame, demand: DataFrame, sales: DataFrame)
             F.expr("count_if(quantity IS NULL AND coalesce(number, 0) = 0) AS weeks"),
             F.expr("max(week_start) FILTER (WHERE quantity IS NULL) AS week_start"),
             F.expr("greatest(max(peak), 1) AS capacity"),
-            F.expr(
-                f"""(coalesce(sum(quantity), 0) + {PRIOR_UNITS}D)
-                    / (greatest(sum(stocked / demand_total), 0) + {PRIOR_WEEKS}D) AS weekly_rate"""
-            ),
+            weekly_rate(F.sum("quantity"), F.expr("sum(stocked / demand_total)")).alias("rate"),
         )
     )
     return skew_join(shelves, latest_weeks, LOCATION_WEEK).drop("week_start")
@@ -107,14 +102,16 @@ def _top_ups(
     least_sale_chance: float,
 ) -> DataFrame:
     """For each shelf and ``visit`` minute, the ``quantity`` worth bringing and what it yields."""
-    curves = skew_join(inventory.select(*SHELF_WEEK, _sold_out_days(visits)), shelves, SHELF)
+    curves = inventory.withColumn("outs", stockout_stretches()).select(
+        *SHELF_WEEK, _visits_on_sold_out_days(visits).alias("trials")
+    )
     return (
-        skew_join(curves, demand, LOCATION_WEEK)
-        .selectExpr("*", "inline_outer(chances)")
+        skew_join(skew_join(curves, shelves, SHELF), demand, LOCATION_WEEK)
+        .selectExpr("*", "inline_outer(trials)")
         .withColumn("missed", demand_between("greatest(visit, out_at)", "midnight"))
         .selectExpr(
             "*",
-            "greatest(missed, 0) / demand_total * weekly_rate AS customers",
+            "greatest(missed, 0) / demand_total * rate AS customers",
             "int(least(capacity - stock, customers + 3 * sqrt(customers) + 0.7D)) AS units",
         )
         .selectExpr("*", "explode(if(units > 0, sequence(1, units), NULL)) AS unit")
@@ -122,7 +119,7 @@ def _top_ups(
         .groupBy("visit", "unit", *SHELF)
         .agg(
             F.expr("sum(chance) AS sales"),
-            F.expr("sum(chance / weekly_rate / product_count) AS gain"),
+            F.expr("sum(chance / rate / product_count) AS gain"),
         )
         .where(F.col("sales") >= least_sale_chance)
         .groupBy("visit", *SHELF)
@@ -134,18 +131,18 @@ def _top_ups(
     )
 
 
-def _sold_out_days(visits: Sequence[int]) -> Column:
-    """One element per day that a curve ends sold out and time of visit, with the stock then."""
+def _visits_on_sold_out_days(visits: Sequence[int]) -> Column:
+    """One element per day that ends in one of ``outs`` and time of visit, with the stock then."""
     midnights = f"""filter(sequence({MINUTES_PER_DAY}, {MINUTES_PER_WEEK}, {MINUTES_PER_DAY}),
                            minute -> minute > out.from_minute AND minute <= out.next_minute)"""
     times = ", ".join(f"midnight - {MINUTES_PER_DAY - time}" for time in visits)
-    stock = "get(knots.y, size(filter(knots.x, since -> since <= visit)) - 1)"
-    days = F.expr(
-        f"""out -> flatten(transform({midnights}, midnight -> transform(array({times}), visit ->
-                struct(visit, midnight, out.from_minute AS out_at,
-                       if(visit < out.from_minute, greatest({stock}, 0), 0) AS stock))))"""
+    trial = f"""struct(visit, midnight, out.from_minute AS out_at,
+                       greatest({stock_at("visit")}, 0) AS stock)"""
+    return F.expr(
+        f"""flatten(transform(outs, out ->
+                flatten(transform({midnights}, midnight ->
+                    transform(array({times}), visit -> {trial})))))"""
     )
-    return F.flatten(F.call_function("transform", stockout_stretches(), days)).alias("chances")
 
 
 def _chance_of_at_least(count: str, mean: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcurves.functions.knots import stock_at, stock_moves
+from stockcurves.functions.knots import stock_at
 from stockcurves.models.forecasts import latest_weeks
 from stockcurves.operators.attach import named_inventory
 from stockcurves.operators.balance import skew_join
@@ -62,25 +62,23 @@ def stockout_risk(menu: DataFrame, curves: DataFrame, minute_of_day: int = 600)
 
 def _mornings(inventory: DataFrame, minute_of_day: int) -> DataFrame:
     """Each day on which a curve has ``stock`` at that minute, and what happened until midnight."""
-    taken = """aggregate(arrays_zip(knots.x, moves), 0D, (total, knot) ->
-        if(knot.x > morning AND knot.x < midnight AND knot.moves < 0, total - knot.moves, total))"""
     return (
-        inventory.withColumns({"moves": stock_moves(), "product": F.expr("coalesce(product, '')")})
+        inventory.fillna({"product": ""})
         .selectExpr("*", f"explode(sequence(0, {DAYS_PER_WEEK - 1})) AS day_index")
         .selectExpr(
             "*",
             f"day_index * {MINUTES_PER_DAY} + {minute_of_day} AS morning",
-            f"(day_index + 1) * {MINUTES_PER_DAY} AS midnight",
+            f"(day_index + 1) * {MINUTES_PER_DAY} - 1 AS night",
+            f"{stock_at('morning')} AS stock",
         )
-        .withColumn("stock", stock_at("morning"))
         .where("stock >= 1")
         .selectExpr(
             *SHELF_WEEK,
             INVENTORY_ID,
             "day_index",
             "stock",
-            "exists(flips, flip -> flip > morning AND flip < midnight) AS sold_out",
-            f"{taken} AS taken",
+            "exists(flips, flip -> flip > morning AND flip <= night) AS sold_out",
+            f"greatest(stock - {stock_at('night')}, 0) AS taken",
         )
     )
 

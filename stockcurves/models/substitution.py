@@ -17,6 +17,7 @@ from stockcurves.functions.scores import settled
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.catalogue import with_category
 from stockcurves.operators.feeds import counted_purchases
+from stockcurves.operators.scoring import weekly_scores
 from stockcurves.operators.stockouts import stockout_demand
 from stockcurves.schemas import INVENTORY_ID, LOCATION_WEEK, SHELF_WEEK
 from stockcurves.sources.folders import checkpointed
@@ -55,6 +56,26 @@ def substitution_effects(
     return weights.drop("shortfall").join(substitutes, "product", "left")
 
 
+def substitution_adjusted_scores(
+    menu: DataFrame, curves: DataFrame, effects: DataFrame
+) -> DataFrame:
+    """Each score beside an ``adjusted_score`` in which a gap costs only its ``gap_weight``.
+
+    A product that ``effects`` does not list keeps its full weight.
+    """
+    weights = effects.select("product", "gap_weight").distinct()
+    regained = (
+        skew_join(stockout_demand(menu, curves), weights, ["product"])
+        .groupBy(*LOCATION_WEEK)
+        .agg(F.expr("sum(missed_demand / product_count * (1 - gap_weight)) AS regained"))
+    )
+    return (
+        weekly_scores(menu, curves)
+        .join(regained, LOCATION_WEEK, "left")
+        .selectExpr(*LOCATION_WEEK, "score", "score + coalesce(regained, 0) AS adjusted_score")
+    )
+
+
 def _departures(
     menu: DataFrame, curves: DataFrame, purchases: DataFrame, products: DataFrame
 ) -> DataFrame:

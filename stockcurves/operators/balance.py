@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
@@ -18,7 +18,7 @@ def skew_join(
     aggregate over the same keys. Joining on a hash of the keys as well gives the join shuffles of
     its own, and a cheap prefix to sort long names by. Small sides are still broadcast.
     """
-    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    key_hash = _hash_of(keys)
     return (
         left.withColumn(_KEY_HASH, key_hash)
         .join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
@@ -31,11 +31,25 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return skew_join(rows, wanted.select(*keys).distinct(), keys)
 
 
+def collect_by(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Group for SQL ``aggregates`` that collect lists. The caller sees to it that those are short.
+
+    Spark collects by sorting on the keys, and a hash in front spares it comparing long names.
+    """
+    grouped = rows.groupBy(_hash_of(keys).alias(_KEY_HASH), *keys)
+    return grouped.agg(*map(F.expr, aggregates)).drop(_KEY_HASH)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows out over all shuffle partitions before each of them turns into much more work.
 
     Adaptive execution sizes partitions by the bytes that go in, so it would leave a step that
-    makes thousands of rows from one to a handful of tasks.
+    makes thousands of rows from one to a handful of tasks. Spark drops the shuffle, and merges
+    partitions after all, if ``rows`` has just been grouped by exactly these ``keys``.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *keys)
+
+
+def _hash_of(keys: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(keys)})")

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
-from stockcurves.functions.calendar import format_day, hour_index, minute_of_week, monday_of
-from stockcurves.operators.balance import skew_join
+from stockcurves.functions.calendar import (
+    format_day,
+    hour_index,
+    hour_start,
+    minute_of_week,
+    monday_of,
+)
+from stockcurves.operators.balance import collect_by, skew_join
 from stockcurves.schemas import (
     CONSUMPTION,
     CURVES,
@@ -70,14 +76,10 @@ def readings_by_week(readings: DataFrame) -> DataFrame:
     Reducing to minutes comes first, so that a shelf brings at most 10,080 rows a week to the task
     that packs it, however often it reports.
     """
-    return (
-        readings.groupBy("x", *SHELF_WEEK)
-        .agg(F.expr("double(max(struct(read_at, reading_id, units)).units) AS y"))
-        .repartition(*SHELF)
-        .groupBy(*SHELF_WEEK)
-        .agg(F.expr("sort_array(collect_list(struct(x, y))) AS knots"))
-        .select(*SHELF_WEEK, "knots.x", "knots.y")
-    )
+    latest = F.expr("double(max(struct(read_at, reading_id, units)).units) AS y")
+    minutes = readings.groupBy("x", *SHELF_WEEK).agg(latest)
+    weeks = collect_by(minutes, SHELF_WEEK, "sort_array(collect_list(struct(x, y))) AS knots")
+    return weeks.select(*SHELF_WEEK, "knots.x", "knots.y")
 
 
 def close_week_ends(weeks: DataFrame) -> DataFrame:
@@ -144,3 +146,22 @@ def inputs_from_feeds(readings: DataFrame, purchases: DataFrame) -> tuple[DataFr
         "menu_date", format_day("week_start")
     )
     return menu.select(*MENU.names), numbered.select(*CURVES.names)
+
+
+def silent_spells(readings: DataFrame, least_hours: int = 24) -> DataFrame:
+    """Each time that a fridge sent no usable reading for at least ``least_hours``, one or more.
+
+    Stock that was carried through such a spell may be stale. Readings are first reduced to the
+    first and last of each hour, so the window over a location is bounded by the calendar.
+    """
+    if least_hours < 1:
+        raise ValueError("least_hours must be at least 1")
+    by_hour = Window.partitionBy("location").orderBy("hour")
+    return (
+        usable_readings(readings)
+        .groupBy("location", hour_start("read_at").alias("hour"))
+        .agg(F.min("read_at").alias("next_read_at"), F.max("read_at").alias("latest"))
+        .select("location", F.lag("latest").over(by_hour).alias("last_read_at"), "next_read_at")
+        .withColumn("hours", F.timestamp_diff("HOUR", "last_read_at", "next_read_at"))
+        .where(F.col("hours") >= least_hours)
+    )

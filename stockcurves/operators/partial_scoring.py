@@ -24,22 +24,26 @@ def affected_location_weeks(claims: DataFrame, curves: DataFrame, changed: DataF
     return skew_join(claims, touched, CURVE_KEY).select(LOCATION_WEEK).distinct()
 
 
-def score_only(claims: DataFrame, curves: DataFrame, wanted: DataFrame) -> DataFrame:
+def score_only(
+    claims: DataFrame, curves: DataFrame, wanted: DataFrame, broadcast_ids: int = 500_000
+) -> DataFrame:
     """Add ``inventory_curves``, ``product_count`` and ``score`` to the location-weeks ``wanted``.
 
     The result is that of scoring everything, with nulls where that gives no row. Lists are read
-    only in the wanted weeks, checked only for the wanted locations, and summed only where both
-    apply. Of other weeks it takes just the keys, to see whether an id is reused there.
+    only in the wanted weeks and summed only for the wanted location-weeks. Of other weeks it takes
+    just the keys, to see whether an id is reused there. If the wanted locations name no more than
+    ``broadcast_ids`` ids, all other curves and claims are dropped as they are scanned.
     """
     wanted = checkpointed(wanted)
     in_weeks = F.col("week_start").isin(weeks_in(wanted))
-    needed_ids = matching(claims, wanted, ["location"])
-    with_lists = dated_curves(curves).where(in_weeks)
-    keys_only = dated_curves(curves).where(~in_weeks).select(_DATED_KEY)
-    rows = with_lists.unionByName(keys_only, allowMissingColumns=True)
-    needed = checkpointed(matching(rows, needed_ids, CURVE_KEY))
-    attached = attached_curves(matching(claims, needed, CURVE_KEY), needed)
-    scores = score_location_weeks(summarise_weeks(within(attached, wanted)), needed)
+    curves = dated_curves(curves)
+    ids = checkpointed(matching(claims, wanted, ["location"]).select("curve_id"))
+    if ids.count() <= broadcast_ids:
+        claims = claims.join(F.broadcast(ids), "curve_id", "left_semi")
+        curves = curves.join(F.broadcast(ids), "curve_id", "left_semi")
+    with_lists, keys_only = curves.where(in_weeks), curves.where(~in_weeks).select(_DATED_KEY)
+    attached = attached_curves(claims, with_lists.unionByName(keys_only, allowMissingColumns=True))
+    scores = score_location_weeks(summarise_weeks(within(attached, wanted)), with_lists)
     return wanted.join(scores, LOCATION_WEEK, "left")
 
 

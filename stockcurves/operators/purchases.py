@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stockcurves.functions.calendar import each_hour_of_stretch, hour_index
 from stockcurves.functions.knots import stock_moves
 from stockcurves.operators.attach import named_inventory
-from stockcurves.operators.balance import skew_join
+from stockcurves.operators.balance import collect_by, skew_join
 from stockcurves.operators.feeds import counted_purchases
 from stockcurves.operators.location_weeks import location_weeks, scorable, scored_weeks, within
+from stockcurves.operators.series import stock_at_times
 from stockcurves.operators.timeline import stock_steps
 from stockcurves.schemas import GOOD_SERVICE, LOCATION_WEEK, SHELF_WEEK
 from stockcurves.sources.folders import checkpointed
@@ -52,18 +53,11 @@ def stock_at_minutes(moments: DataFrame, inventory: DataFrame) -> DataFrame:
     """The greatest known ``stock`` of a shelf at each distinct minute ``x`` in ``moments``.
 
     A shelf may have several curves in a week. The minutes asked for, at most 10,080, are joined to
-    them as one list, so that purchases never multiply with curves. Sorting that list in among the
-    knots tells how many knots each minute has passed.
+    them as one list, so that purchases never multiply with curves.
     """
-    asked = moments.groupBy(*SHELF_WEEK).agg(F.expr("sort_array(collect_set(x)) AS minutes"))
-    passed = "int(array_position(merged, x)) - 1 - asked_before + int(array_contains(knots.x, x))"
-    return (
-        skew_join(inventory.select(*SHELF_WEEK, "knots"), asked, SHELF_WEEK)
-        .selectExpr("*", "sort_array(knots.x || minutes) AS merged")
-        .selectExpr("*", "posexplode(minutes) AS (asked_before, x)")
-        .groupBy(*SHELF_WEEK, "x")
-        .agg(F.expr(f"max(get(knots.y, {passed} - 1)) AS stock"))
-    )
+    asked = collect_by(moments, SHELF_WEEK, "sort_array(collect_set(x)) AS times")
+    curves = skew_join(inventory.select(*SHELF_WEEK, "knots"), asked, SHELF_WEEK)
+    return stock_at_times(curves).groupBy(*SHELF_WEEK, "x").agg(F.max("y").alias("stock"))
 
 
 def stock_purchase_reconciliation(

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcurves.operators.balance import collect_by
 from stockcurves.schemas import MINUTES_PER_WEEK
 
 _LISTS = ("stock_changes", "demand_knots", "cuts")
@@ -38,12 +39,10 @@ def sum_stock_changes(
 
     A curve becomes one row for its product and one per flip. Those are first merged by product or
     by minute, which spreads a hot location over the cluster and leaves at most 10,080 changes to
-    collect for it. Collecting sorts by the keys, and a hash in front spares it comparing names.
+    collect for it.
     """
-    totals = [
-        *(F.expr(f"sum({name}) AS {name}") for name in sums),
-        *(F.expr(f"max({name}) AS {name}") for name in maxima),
-    ]
+    totals = [f"sum({name}) AS {name}" for name in sums]
+    totals += [f"max({name}) AS {name}" for name in maxima]
     minutes = f"array_union(flips, {also_at})" if also_at else "flips"
     events = curves.selectExpr(
         "*", f"posexplode(array_prepend(coalesce({minutes}, array()), NULL)) AS (flip, minute)"
@@ -53,18 +52,11 @@ def sum_stock_changes(
         f"if(flip > size(flips), 0, if(flip % 2 = 1, 1, -1)) * {weight} AS delta",
         *(f"if(flip = 0, {name}, NULL) AS {name}" for name in ["product", *sums, *maxima]),
     )
-    change = "if(minute IS NULL, NULL, struct(minute, delta))"
-    return (
-        events.groupBy("minute", "product", *keys)
-        .agg(F.expr("sum(delta) AS delta"), *totals)
-        .groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS sort_prefix"), *keys)
-        .agg(
-            F.expr("count(product) AS product_count"),
-            F.expr(f"collect_list({change}) AS stock_changes"),
-            *totals,
-        )
-        .drop("sort_prefix")
+    merged = events.groupBy("minute", "product", *keys).agg(
+        F.expr("sum(delta) AS delta"), *map(F.expr, totals)
     )
+    changes = "collect_list(if(minute IS NULL, NULL, struct(minute, delta))) AS stock_changes"
+    return collect_by(merged, keys, "count(product) AS product_count", changes, *totals)
 
 
 def stock_steps(weeks: DataFrame) -> DataFrame:

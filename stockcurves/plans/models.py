@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcurves.models import forecasts, restocking, substitution
 from stockcurves.models.clusters import cluster_shapes
+from stockcurves.models.lost_sales import estimate_lost_sales
 from stockcurves.models.neighbours import nearest_locations
 from stockcurves.models.shapes import location_shapes, weekly_shapes
 from stockcurves.models.stockout_risk import stockout_risk
@@ -59,3 +60,14 @@ def restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def substitution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers take instead of a sold-out product, and how much its gap should weigh."""
     return substitution.substitution_effects(*read_inputs(spark, data_dir, "purchases", "products"))
+
+
+def substitution_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score beside one in which a gap with a good substitute costs less."""
+    effects = substitution_effects(spark, data_dir)
+    return substitution.substitution_adjusted_scores(*read_inputs(spark, data_dir), effects)
+
+
+def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and revenue that each shelf is estimated to have lost to stock-outs each week."""
+    return estimate_lost_sales(*read_inputs(spark, data_dir, "purchases", "products"))

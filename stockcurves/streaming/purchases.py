@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcurves.functions.calendar import hour_start
+from stockcurves.functions.calendar import hour_start, monday_of
 from stockcurves.operators.feeds import USABLE_PURCHASE, counted_purchases
 from stockcurves.operators.location_weeks import weeks_in
 from stockcurves.operators.readings import with_confirmation
@@ -91,13 +91,16 @@ class UnconfirmedPurchases(StreamJob):
         read = self.readings.add(batch, rows.where("reading_id IS NOT NULL"))
         confirmable_weeks = [*read.weeks, *(week - _WEEK for week in read.weeks)]
         listed = self.listed.read().where(F.col("week_start").isin(confirmable_weeks))
-        struck_off = with_confirmation(listed, read.rows, self.within_minutes).where("confirmed")
-
         bought = counted_purchases(rows.where("purchase_id IS NOT NULL")).select(listed.columns)
-        weeks = weeks_in(bought)
-        readings = self.readings.landed([*weeks, *(week + _WEEK for week in weeks)])
-        added = with_confirmation(bought, readings, self.within_minutes).where("NOT confirmed")
-        self.listed.upsert(batch, struck_off.union(added), delete_where="confirmed")
+        open_purchases = listed.selectExpr("*", "true AS listed").union(
+            bought.selectExpr("*", "false AS listed")
+        )
+
+        weeks = weeks_in(rows.select(monday_of("bought_at").alias("week_start")))
+        nearby = self.readings.landed([*weeks, *(week + _WEEK for week in weeks)])
+        readings = read.rows.union(nearby.where(F.col("batch") != batch))
+        judged = with_confirmation(open_purchases, readings, self.within_minutes)
+        self.listed.upsert(batch, judged.where("listed = confirmed"), delete_where="confirmed")
 
     def result(self) -> DataFrame:
         return self.listed.read().select("purchase_id", *SHELF, "bought_at")

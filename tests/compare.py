@@ -11,7 +11,7 @@ from stockcurves.plans.definitions import definition
 from stockcurves.sources.tables import TABLE_SCHEMAS
 
 # Sums that are rounded to nine decimals may fall on either side of a tie.
-ROUNDED_SUM_TOLERANCE = 1.5e-9
+TIE_TOLERANCE = 1.5e-9
 
 
 def run_sql(data_dir: str, statement: str, **extra_tables: pa.Table) -> pa.Table:
@@ -19,7 +19,8 @@ def run_sql(data_dir: str, statement: str, **extra_tables: pa.Table) -> pa.Table
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         for name, table in extra_tables.items():
             connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
@@ -46,8 +47,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def _types(table: pa.Table) -> dict[str, str]:
     return {
-        field.name: f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type)
-        for field in table.schema
+        name: f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind)
+        for name, kind in zip(table.column_names, table.schema.types)
     }
 
 
@@ -64,6 +65,6 @@ def _assert_same_values(found: pa.ChunkedArray, wanted: pa.ChunkedArray, name: s
         _assert_same_values(pc.list_value_length(found), pc.list_value_length(wanted), name)
         _assert_same_values(pc.list_flatten(found), pc.list_flatten(wanted), name)
     elif pa.types.is_floating(found.type):
-        np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=ROUNDED_SUM_TOLERANCE, err_msg=name)
+        np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=TIE_TOLERANCE, err_msg=name)
     elif not found.equals(wanted):
         assert found.to_pylist() == wanted.to_pylist(), name

@@ -34,7 +34,7 @@ AWKWARD_NAMES = [
     "NULL",
     "#100%_sure",
     "Café",
-    "Café",
+    "Cafe\N{COMBINING ACUTE ACCENT}",
     "～ wide",
     "\U0001f96a sandwich",
     "long " * 70,
@@ -57,7 +57,8 @@ BROKEN_LISTS = [
 UNREADABLE_LISTS = [
     *[None, "", " ", "[0, 10079", "[0, 10079}", "(0, 10079)", "[0; 10079]", "[0, 10079,]", "[,]"],
     *["[0, ten]", "[0, +1]", "[0, 01]", "[0, 1.]", "[0, .5]", "[0, nan]", "[0, Infinity]"],
-    *["[0 10079]", "[[0, 10079]]", " [0, 10079]", "[0, 10079] x"],
+    *["[0 10079]", "[[0, 10079]]", "\xa0[0, 10079]", "[0, 10079] x"],
+    *['[0, "1"]', "[0, true]", "[0, -NaN]", "[0, none]", "[0, 1e]", "[0, None1]", "[0][1]", "null"],
 ]
 
 UNREADABLE_DAYS = [None, "", "2025-03-10", "1.3.2025", "31.02.2025", " 10.03.2025", "10.03.2025\n"]
@@ -117,7 +118,8 @@ class Fleet:
 
     def arrow(self, name: str) -> pa.Table:
         schema = to_arrow_schema(TABLE_SCHEMAS[name])
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in self.rows[name]], schema)
+        records = [dict(zip(schema.names, row)) for row in self.rows[name]]
+        return pa.Table.from_pylist(records, schema)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.createDataFrame(self.arrow(name), TABLE_SCHEMAS[name])
@@ -143,12 +145,10 @@ def awkward_fleet(seed: int) -> Fleet:
     _add_deliveries(fleet, chance)
     for name in ["menu_days", "curve_deliveries", "stock_readings", "purchases"]:
         fleet.rows[name] += chance.sample(fleet.rows[name], len(fleet.rows[name]) // 10)
-    categories, regions = ["soup", "drink", "unknown", None], ["North", "South", None]
+    categories = ["soup", "drink", "unknown", None]
+    attributes = [["North", "South", None], ["office", None], [0, 40, None]]
     fleet.rows["products"] = [(name, chance.choice(categories), 250) for name in products[2:]]
-    fleet.rows["sites"] = [
-        (name, chance.choice(regions), chance.choice(["office", None]), chance.choice([0, 40, None]))
-        for name in AWKWARD_NAMES[:-2]
-    ]
+    fleet.rows["sites"] = [(name, *map(chance.choice, attributes)) for name in AWKWARD_NAMES[:-2]]
     for rows in fleet.rows.values():
         chance.shuffle(rows)
     return fleet
@@ -238,15 +238,18 @@ def _add_deliveries(fleet: Fleet, chance: random.Random) -> None:
         if values is None:
             return None
         missing = chance.choice(["None", "NULL", "null", "NaN"])
-        items = [repr(value) if value is not None and abs(value) < inf else missing for value in values]
-        return chance.choice(["[{}]", "{{{}}}", "\t[ {} ]\n"]).format(chance.choice([",", " , "]).join(items))
+        form, comma = chance.choice(["[{}]", "{{{}}}", "\t[ {} ]\n"]), chance.choice([",", " , "])
+        items = (missing if item in (None, nan, inf, -inf) else repr(item) for item in values)
+        return form.format(comma.join(items))
 
     named = {row[3] for row in fleet.rows["menu_days"] if row[1] in ("faulty", "copied")}
     curves = fleet.rows["curves"]
     corrected = chance.sample(curves, 30) + [row for row in curves if row[0] in named]
-    for curve_id, curve_type, week, *_ in corrected + [(-1, INVENTORY, WEEK), (None, INVENTORY, WEEK)]:
+    corrected += [(-1, INVENTORY, WEEK), (None, INVENTORY, WEEK)]
+    for curve_id, curve_type, week, *_ in corrected:
         for _ in range(chance.randint(1, 3)):
-            knots = _knots(chance, curve_type) if chance.random() < 0.8 else chance.choice(BROKEN_LISTS)
+            is_sound = chance.random() < 0.8
+            knots = _knots(chance, curve_type) if is_sound else chance.choice(BROKEN_LISTS)
             new_week = chance.choice([week] * 6 + [WEEKS[3], chance.choice(UNREADABLE_DAYS)])
             new_type = chance.choice([curve_type] * 9 + [INVENTORY])
             fleet.delivery(curve_id, *map(text, knots), new_type, new_week, chance.randrange(2))

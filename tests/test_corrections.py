@@ -6,7 +6,9 @@ from stockcurves import read_inputs
 from stockcurves.functions.knots import finite_or_null
 from stockcurves.jobs import cleaning
 from stockcurves.jobs.corrections import CurveTable, ScoreKeeper, score_changes
+from stockcurves.operators.attach import curve_claims
 from stockcurves.operators.curve_edits import drop_unchanged_knots
+from stockcurves.operators.partial_scoring import score_only
 from stockcurves.operators.validation import (
     curve_key_violations,
     curve_shape_violations,
@@ -15,7 +17,7 @@ from stockcurves.operators.validation import (
 from stockcurves.schemas import CONSUMPTION, INVENTORY
 from stockcurves.sources.tables import read_table
 from tests.compare import assert_same_rows, by_definition
-from tests.fleets import BROKEN_LISTS, EMPTY, WEEKS, Fleet
+from tests.fleets import AWKWARD_NAMES, BROKEN_LISTS, EMPTY, WEEKS, Fleet
 
 ENDS_TEXT, STOCKED_TEXT = "[0, 10079]", "{3.0,3.0}"
 
@@ -92,3 +94,18 @@ def test_only_affected_location_weeks_are_rescored(spark, tmp_path):
         ("moved", WEEKS[1]): "inserted",
     }
     assert keeper.scores.log.read().where("batch >= 0 AND location = 'untouched'").isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000_000])
+def test_scoring_a_part_agrees_with_scoring_everything(spark, awkward_dir, broadcast_ids):
+    menu, curves = read_inputs(spark, awkward_dir)
+    locations = ["borrower", "two weeks", "harmless", *AWKWARD_NAMES[:6]]
+    keys = [(location, week) for location in locations for week in WEEKS[:2]]
+    wanted = spark.createDataFrame(keys, "location string, week_start date")
+    scored = score_only(curve_claims(menu), curves, wanted, broadcast_ids).collect()
+
+    everything = by_definition(awkward_dir, "weekly_service_score").to_pylist()
+    expected = {(row["location"], row["week_start"]): row["score"] for row in everything}
+    assert {(row.location, row.week_start): row.score for row in scored} == pytest.approx(
+        {key: expected.get(key) for key in keys}
+    )

@@ -8,9 +8,9 @@ import pytest
 
 from stockcurves import read_inputs
 from stockcurves.models.restocking import restock_plan
-from stockcurves.models.substitution import substitution_effects
+from stockcurves.models.substitution import substitution_adjusted_scores, substitution_effects
 from tests.compare import with_terms
-from tests.fleets import WEEKS, Fleet, at, awkward_fleet
+from tests.fleets import EMPTY, FIRST_HALF, WEEKS, Fleet, at, awkward_fleet
 
 HOUR, DAY = 60, 1440
 
@@ -87,6 +87,16 @@ def test_planted_substitutes_and_walk_aways_are_recovered(spark):
     assert weights == pytest.approx({"cola": 0.3, "coffee": 1.0}, abs=0.1)
 
 
+def test_a_gap_costs_only_its_weight(spark):
+    fleet = Fleet()
+    fleet.demand("hall")
+    fleet.shelf("hall", "cola", EMPTY)
+    fleet.shelf("hall", "soup", FIRST_HALF)
+    effects = spark.createDataFrame([("cola", 0.2)] * 3, "product string, gap_weight double")
+    (row,) = substitution_adjusted_scores(*fleet.inputs(spark), effects).collect()
+    assert (row.score, row.adjusted_score) == pytest.approx((0.25, 1 - 0.2 / 2 - 0.5 / 2))
+
+
 def test_odd_rows_leave_plans_and_effects_in_range(spark):
     chance, fleet = random.Random(0), awkward_fleet(seed=2)
     for _, location, product, *_ in fleet.rows["menu_days"] * 3:

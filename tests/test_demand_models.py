@@ -113,7 +113,9 @@ def test_unconstrained_demand_is_the_same_within_and_across_tasks(
                USING (location, product, hour)""",
     )
     expected = {
-        location: fit_one_location(own) for location, own in cells.groupby("location") if own.units.any()
+        location: fit_one_location(own)
+        for location, own in cells.groupby("location")
+        if own.units.any()
     }
     tables = read_inputs(spark, awkward_dir, "purchases")
     fitted = unconstrained_demand(*tables, shelves_per_task=shelves_per_task).toPandas()

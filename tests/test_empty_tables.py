@@ -36,5 +36,7 @@ def test_no_rows_in_no_rows_out(spark, empty_dir, name):
 
 
 def test_profiles_count_zero(spark, empty_dir):
-    assert [tuple(row) for row in QUERIES["input_profile"](spark, empty_dir).collect()] == [(0,) * 6]
-    assert [row.estimate for row in QUERIES["approx_input_profile"](spark, empty_dir).collect()] == [0] * 5
+    (exact,) = QUERIES["input_profile"](spark, empty_dir).collect()
+    estimated = QUERIES["approx_input_profile"](spark, empty_dir).collect()
+    assert tuple(exact) == (0,) * 6
+    assert [row.estimate for row in estimated] == [0] * 5

@@ -114,21 +114,19 @@ def test_a_sample_has_exact_scores_and_does_not_depend_on_input_order(spark, awk
         assert np.allclose(drawn.estimated_mean, drawn.score.mean())
 
     again = sampled_fleet_score(menu.repartition(5), curves.repartition(3), 3, 3).toPandas()
-    assert set(zip(again.location, again.week_start)) == set(zip(sample.location, sample.week_start))
+    assert len(again) == len(again.merge(sample, on=["location", "week_start"])) == len(sample)
 
 
 def fewest_knots(x: np.ndarray, y: np.ndarray, error: float) -> int:
     """By trying the line between every two knots."""
+
+    def line_fits(start: int, end: int) -> bool:
+        line = np.interp(x[start:end], x[[start, end]], y[[start, end]])
+        return abs(line - y[start:end]).max() <= error
+
     fewest = [1]
     for end in range(1, len(x)):
-        reachable_from = (
-            start
-            for start in range(end)
-            if np.all(
-                abs(np.interp(x[start:end], x[[start, end]], y[[start, end]]) - y[start:end]) <= error
-            )
-        )
-        fewest.append(1 + min(fewest[start] for start in reachable_from))
+        fewest.append(1 + min(fewest[start] for start in range(end) if line_fits(start, end)))
     return fewest[-1]
 
 

@@ -44,7 +44,7 @@ def lines_of(result: str) -> list[list[str]]:
 
 def test_csv_job_writes_a_stamped_result_in_order_of_location_and_date(report):
     assert re.fullmatch(r"scores_\d{10}", Path(report.output).name)
-    assert [(location, week, float(score)) for location, week, score in lines_of(report.output)] == [
+    assert [(*key, float(score)) for *key, score in lines_of(report.output)] == [
         ("Hall, East", "31.03.2025", pytest.approx(0.504)),
         ("Hall, East", "07.04.2025", pytest.approx(1.008)),
         ("annex", "31.03.2025", 0.0),
@@ -102,7 +102,7 @@ def test_database_job_creates_its_tables_and_only_appends(spark, example, report
     inputs, result = StagedInputs(database), ResultTable(database)
     load_staging(spark, CsvInputs(example), inputs)
     stored = inputs.read_text(spark)[1].where("curve_id = 1").first()
-    assert (stored.week_start, stored.x, stored.y) == ("31.03.2025", "{0,5040,10079}", "{2.0,0.0,NULL}")
+    assert stored[2:] == ("31.03.2025", "{0,5040,10079}", "{2.0,0.0,NULL}")
 
     expected = lookups.read_scores(spark, report.output)
     assert run_job(spark, JobSettings(inputs, result)).quarantined_count == 1
@@ -131,7 +131,8 @@ def result_path(request, spark, report, tmp_path_factory) -> str:
 
 
 def test_lookup_by_location_matches_exactly(spark, result_path):
-    for location, rows in {"Hall, East": 2, "hall, east": 0, "Hall%": 0, "' OR ''='": 0, None: 0}.items():
+    locations = {"Hall, East": 2, "hall, east": 0, "Hall%": 0, "' OR ''='": 0, None: 0}
+    for location, rows in locations.items():
         assert lookups.scores_by_location(spark, result_path, location).count() == rows
 
 
@@ -142,8 +143,8 @@ def test_lookup_by_week_takes_text_or_a_date(spark, result_path):
 
 
 def test_lookup_by_location_and_week(spark, result_path):
-    (row,) = lookups.scores_by_location_week(spark, result_path, "Hall, East", "07.04.2025").collect()
-    assert row.score == pytest.approx(1.008)
+    found = lookups.scores_by_location_week(spark, result_path, "Hall, East", "07.04.2025")
+    assert [row.score for row in found.collect()] == [pytest.approx(1.008)]
     assert lookups.scores_by_location_week(spark, result_path, "annex", "07.04.2025").isEmpty()
 
 

@@ -2,11 +2,14 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from stockcurves import read_inputs, weekly_scores
-from stockcurves.models import forecasts
+from stockcurves.models.forecasts import (
+    forecast_demand_profile,
+    forecast_product_units,
+    forecast_service_score,
+)
 from stockcurves.models.shapes import weekly_shapes
 from stockcurves.models.stockout_risk import stockout_risk
 from stockcurves.sources.folders import checkpointed
@@ -45,12 +48,13 @@ def assert_same_frames(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
 
 def test_demand_forecast_beats_repeating_the_last_week(spark, large_dir):
     weekly = checkpointed(weekly_shapes(*read_inputs(spark, large_dir)))
-    result = forecasts.forecast_demand_profile(weekly).toPandas()
+    result = forecast_demand_profile(weekly).toPandas()
     hours = result.pivot(index="location", columns="hour_of_week")
 
     shapes = weekly.toPandas().dropna().sort_values("week_start")
     is_held_out = shapes.week_start == shapes.week_start.max()
-    held_out, before = (shapes[rows].groupby("location")["shape"].last() for rows in (is_held_out, ~is_held_out))
+    held_out = shapes[is_held_out].set_index("location")["shape"]
+    before = shapes[~is_held_out].groupby("location")["shape"].last()
     assert set(hours.index) == set(held_out.index) & set(before.index)
     np.testing.assert_allclose(hours.actual_share, np.stack(held_out[hours.index]))
     np.testing.assert_allclose(hours.forecast_share.sum(axis=1), 1)
@@ -61,14 +65,14 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, large_dir):
 def test_demand_forecast_does_not_look_ahead(spark, awkward_dir):
     menu, curves = read_inputs(spark, awkward_dir)
     other = with_other_values(curves, LAST_AWKWARD_WEEK, "level * (1 + minute / 1000)")
-    results = (forecasts.forecast_demand_profile(weekly_shapes(menu, rows)) for rows in (curves, other))
+    results = (forecast_demand_profile(weekly_shapes(menu, rows)) for rows in (curves, other))
     keys = ["location", "hour_of_week"]
     assert_only_outcomes_differ(*results, keys, "forecast_share", "actual_share")
 
 
 def test_unit_forecast_beats_the_mean(spark, large_dir):
     tables = read_inputs(spark, large_dir, "purchases", "products", "sites")
-    result = forecasts.forecast_product_units(*tables).toPandas()
+    result = forecast_product_units(*tables).toPandas()
     examples = with_terms(large_dir, SHELF_SALES)
     is_held_out = examples.week_start == examples.week_start.max()
     assert_same_frames(result, examples[is_held_out])
@@ -78,8 +82,9 @@ def test_unit_forecast_beats_the_mean(spark, large_dir):
 
 def test_unit_forecast_does_not_look_ahead(spark, awkward_dir):
     menu, curves, sales, *lists = read_inputs(spark, awkward_dir, "purchases", "products", "sites")
-    other = sales.withColumn("quantity", F.expr(f"quantity * if(date(bought_at) < '{WEEKS[4]}', 1, 9)"))
-    results = (forecasts.forecast_product_units(menu, curves, rows, *lists) for rows in (sales, other))
+    factor = F.when(F.to_date("bought_at") < WEEKS[4], 1).otherwise(9)
+    other = sales.withColumn("quantity", sales.quantity * factor)
+    results = (forecast_product_units(menu, curves, rows, *lists) for rows in (sales, other))
     keys = ["location", "product"]
     assert_only_outcomes_differ(*results, keys, "forecast_units", "actual_units")
 
@@ -87,7 +92,7 @@ def test_unit_forecast_does_not_look_ahead(spark, awkward_dir):
 def test_score_forecast_beats_the_mean_and_does_not_look_ahead(spark, large_dir):
     menu, curves, sites = read_inputs(spark, large_dir, "sites")
     scores = checkpointed(weekly_scores(menu, curves))
-    forecast = forecasts.forecast_service_score(scores, sites)
+    forecast = forecast_service_score(scores, sites)
 
     result, known = forecast.toPandas(), scores.toPandas()
     last_week = known.week_start.max()
@@ -96,7 +101,7 @@ def test_score_forecast_beats_the_mean_and_does_not_look_ahead(spark, large_dir)
     assert mean_error(result.score, result.forecast_score) <= 0.95 * plain_error
 
     other = scores.withColumn("score", F.expr(f"if(week_start = '{last_week}', 0, score)"))
-    again = forecasts.forecast_service_score(other, sites)
+    again = forecast_service_score(other, sites)
     assert_only_outcomes_differ(forecast, again, ["location"], "forecast_score", "score")
 
 

@@ -73,7 +73,8 @@ def test_scoring_prunes_columns_and_filters_at_the_scan(spark, small_dir):
     assert not any("menu_date" in scan for scan in scans)
     curve_scans = [scan for scan in scans if "curves.parquet" in scan]
     assert len(curve_scans) == 2
-    assert all(re.search(r"PushedFilters: .*(In|EqualTo)\(curve_type", scan) for scan in curve_scans)
+    for scan in curve_scans:
+        assert re.search(r"PushedFilters: .*(In|EqualTo)\(curve_type", scan)
 
 
 def test_a_lookup_opens_one_week_and_pushes_its_location_down(spark, tmp_path):

@@ -20,7 +20,7 @@ def test_both_list_forms_are_read(spark):
         "[0, 615, 10079]": [0, 615, 10079],
         "{0.0,615.0}": [0, 615],
         " \t[ -1.5e-20 ,\n2E+3 ]\r\n": [-1.5e-20, 2000],
-        "[None, NULL, null]": [None, None, None],
+        "[None,\vNULL,\fnull, NaN]": [None] * 4,
         "[]": [],
         "{ }": [],
     }
