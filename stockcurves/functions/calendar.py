@@ -42,6 +42,11 @@ def hour_start(moment: str) -> Column:
     return F.expr(f"CAST(date({moment}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({moment}))")
 
 
+def whole_periods(start: str, end: str, minutes: int) -> Column:
+    """How often ``minutes`` fit between two times. ``timestampdiff`` would use the time zone."""
+    return F.expr(f"({end} - {start}) DIV INTERVAL {minutes} MINUTES")
+
+
 def hour_index(minute: str) -> Column:
     """The hour of the week, 0 to 167, that holds a minute of the week."""
     return F.expr(f"int({minute} DIV {MINUTES_PER_HOUR})")

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcurves.functions.vectorised import sent_with_tasks, to_matrix
@@ -40,11 +40,13 @@ def nearest_locations(
             "location string, neighbour string, distance double",
         )
     )
+    nearest_first = Window.partitionBy("location").orderBy("distance", "neighbour")
     return (
-        candidates.groupBy("location")
-        .agg(F.expr("sort_array(collect_set(struct(distance, neighbour))) AS found"))
-        .selectExpr("location", f"posexplode(slice(found, 1, {count})) AS (index, near)")
-        .selectExpr("location", "index + 1 AS position", "near.neighbour", "near.distance")
+        candidates.repartition("location")
+        .dropDuplicates(["location", "neighbour"])
+        .withColumn("position", F.row_number().over(nearest_first))
+        .where(F.col("position") <= count)
+        .select("location", "position", "neighbour", "distance")
     )
 
 

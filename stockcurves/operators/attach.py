@@ -76,14 +76,15 @@ def attached_curves(claims: DataFrame, curves: DataFrame) -> DataFrame:
 
     The lists stay behind at the scan: a curve travels as its ``malformed_curve`` flag and, for
     inventory, its few stock ``flips``. All rows of an id are merged before the join, so an id that
-    is repeated on both sides does not multiply. It is flagged as ``reused_id`` instead.
+    is repeated on both sides does not multiply. It is flagged as ``reused_id`` instead, and is
+    malformed in a week if any of its rows there is.
     """
     checked = (
         dated_curves(curves)
         .withColumn("sound", is_sound())
         .withColumn("knots", F.when(F.expr(f"curve_type = '{INVENTORY}'"), known_knots()))
         .withColumn("flips", F.when(F.expr("sound"), stock_flips()))
-        .selectExpr(*CURVE_KEY, "struct(week_start, NOT sound AS malformed_curve) AS week", "flips")
+        .selectExpr(*CURVE_KEY, "struct(week_start AS start, sound) AS week", "flips")
     )
     by_id = (
         checked.unionByName(claims.selectExpr(*CURVE_KEY), allowMissingColumns=True)
@@ -93,7 +94,11 @@ def attached_curves(claims: DataFrame, curves: DataFrame) -> DataFrame:
             F.expr("first(flips) IGNORE NULLS AS flips"),
             F.expr("collect_set(week) AS weeks"),
         )
-        .selectExpr("* EXCEPT (weeks)", "inline(weeks)")
+        .selectExpr("*", "explode(array_distinct(weeks.start)) AS week_start")
+        .selectExpr(
+            "* EXCEPT (weeks)",
+            "array_contains(weeks, struct(week_start AS start, false AS sound)) AS malformed_curve",
+        )
     )
     return skew_join(claims, by_id, CURVE_KEY)
 

@@ -12,6 +12,7 @@ from stockcurves.functions.calendar import (
     hour_start,
     minute_of_week,
     monday_of,
+    whole_periods,
 )
 from stockcurves.operators.balance import collect_by, skew_join
 from stockcurves.schemas import (
@@ -162,6 +163,6 @@ def silent_spells(readings: DataFrame, least_hours: int = 24) -> DataFrame:
         .groupBy("location", hour_start("read_at").alias("hour"))
         .agg(F.min("read_at").alias("next_read_at"), F.max("read_at").alias("latest"))
         .select("location", F.lag("latest").over(by_hour).alias("last_read_at"), "next_read_at")
-        .withColumn("hours", F.timestamp_diff("HOUR", "last_read_at", "next_read_at"))
+        .withColumn("hours", whole_periods("last_read_at", "next_read_at", MINUTES_PER_HOUR))
         .where(F.col("hours") >= least_hours)
     )

@@ -117,9 +117,13 @@ def stock_and_demand(menu: DataFrame, curves: DataFrame) -> DataFrame:
 
 
 def scored_profiles(menu: DataFrame, curves: DataFrame) -> DataFrame:
-    """The consumption curves of the location-weeks that get a score, as lists ``x`` and ``y``."""
-    profiles = with_demand(scored_weeks(menu, curves), curves)
-    return profiles.selectExpr(*PROFILED_WEEK, "demand_knots.*")
+    """The consumption curves of the location-weeks that get a score."""
+    return profiles_of(scored_weeks(menu, curves), curves)
+
+
+def profiles_of(weeks: DataFrame, curves: DataFrame) -> DataFrame:
+    """The consumption curves of scorable ``weeks``, as lists ``x`` and ``y`` of known knots."""
+    return with_demand(weeks, curves).selectExpr(*PROFILED_WEEK, "demand_knots.*")
 
 
 def scored_inventory(menu: DataFrame, curves: DataFrame) -> DataFrame:

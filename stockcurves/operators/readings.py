@@ -7,6 +7,7 @@ cut into periods, and only a one-row summary of each period passes through a win
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcurves.functions.calendar import whole_periods
 from stockcurves.operators.balance import skew_join
 from stockcurves.schemas import DATE, INT, LONG, SHELF, SHELF_WEEK, STRING, WALL_CLOCK, schema_of
 
@@ -101,22 +102,19 @@ def with_confirmation(purchases: DataFrame, readings: DataFrame, within_minutes:
     slot. A purchase is confirmed exactly if the last reading of its own slot is not before it, or
     the first of the next slot is not too late. Purchases and readings never multiply.
     """
-    reach = within_minutes * 60_000_000
-
-    def microseconds(moment: str) -> str:
-        return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', {moment})"
-
-    read, bought = microseconds("read_at"), microseconds("bought_at")
+    origin = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
     slots = (
-        readings.selectExpr(*SHELF, f"{read} AS read", "explode(array(0, 1)) AS slots_ahead")
-        .groupBy(F.expr(f"read DIV {reach} - slots_ahead AS slot"), *SHELF)
+        readings.withColumn("slot", whole_periods(origin, "read_at", within_minutes))
+        .selectExpr("*", "explode(array(0, 1)) AS slots_ahead")
+        .groupBy(F.expr("slot - slots_ahead AS slot"), *SHELF)
         .agg(
-            F.expr("max(read) FILTER (WHERE slots_ahead = 0) AS last_in_slot"),
-            F.expr("min(read) FILTER (WHERE slots_ahead = 1) AS first_in_next"),
+            F.expr("max(read_at) FILTER (WHERE slots_ahead = 0) AS last_in_slot"),
+            F.expr("min(read_at) FILTER (WHERE slots_ahead = 1) AS first_in_next"),
         )
     )
-    slotted = purchases.selectExpr("*", f"{bought} AS bought", f"bought DIV {reach} AS slot")
+    slotted = purchases.withColumn("slot", whole_periods(origin, "bought_at", within_minutes))
+    deadline = f"bought_at + INTERVAL {within_minutes} MINUTES"
     return skew_join(slotted, slots, ["slot", *SHELF], "left").selectExpr(
         *purchases.columns,
-        f"(last_in_slot >= bought OR first_in_next <= bought + {reach}) IS TRUE AS confirmed",
+        f"(last_in_slot >= bought_at OR first_in_next <= {deadline}) IS TRUE AS confirmed",
     )

@@ -105,30 +105,35 @@ def _demand_pieces(rows: DataFrame) -> DataFrame:
     directly, never as a difference of running totals, so shares as small as 1e-20 survive.
 
     Sorting both lists together finds the knot and the step of every piece without a search: a
-    break point knows its index in its own list (``origin``, counted from the end for a start), and
-    all the other points before it come from the other list.
+    break point knows its ``index`` in its own list, and all the other points before it come from
+    the other list. A point is packed into one integer that is never null, which Spark sorts
+    several times faster than a struct.
     """
-    break_points = """sort_array(CAST(
-        arrays_zip(starts || demand_knots.x, sequence(-size(starts), size(demand_knots.x) - 1))
-        AS ARRAY<STRUCT<minute: INT, origin: INT>>))"""
+
+    def points(minutes: str, is_knot: int) -> str:
+        return f"transform({minutes}, (at, i) -> coalesce((at << 16) + ({is_knot} << 15) + i, 0))"
+
+    break_points = f"sort_array({points('starts', 0)} || {points('demand_knots.x', 1)})"
     return (
-        rows.selectExpr("*", f"posexplode({break_points}) AS (earlier, point)")
+        rows.selectExpr("*", f"{break_points} AS points")
+        .selectExpr("*", "posexplode_outer(points) AS (earlier, point)")
         .selectExpr(
             "*",
-            "point.origin AS origin",
-            "if(origin >= 0, origin, earlier - size(starts) - origin - 1) AS knot",
+            "point >> 16 AS minute",
+            "getbit(point, 15) = 1 AS is_knot",
+            "point & 32767 AS index",
+            "if(is_knot, index, earlier - index - 1) AS knot",
             "earlier - knot - 1 AS step",
             "get(demand_knots.x, knot) AS x0",
             "get(demand_knots.y, knot) AS y0",
             f"coalesce(get(demand_knots.x, knot + 1), {MINUTES_PER_WEEK}) AS x1",
             "coalesce(get(demand_knots.y, knot + 1), y0) AS y1",
-            "least(x1, get(starts, step + 1)) - point.minute AS minutes",
+            "least(x1, get(starts, step + 1)) - minute AS minutes",
         )
         .selectExpr(
             *rows.columns,
             "step",
-            "minutes * (y0 + (y1 - y0) * (point.minute + (minutes - 1) / 2 - x0) / (x1 - x0))"
-            " AS demand",
+            "minutes * (y0 + (y1 - y0) * (minute + (minutes - 1) / 2 - x0) / (x1 - x0)) AS demand",
         )
     )
 
@@ -140,10 +145,9 @@ def _keys(weeks: DataFrame) -> list[str]:
 def _with_steps(weeks: DataFrame) -> DataFrame:
     """Add the changes in order as ``steps``, with a change of 0 at minute 0 and at every cut."""
     cuts = "array_prepend(cuts, 0)" if "cuts" in weeks.columns else "array(0)"
-    no_changes = f"""CAST(arrays_zip({cuts}, array_repeat(0, size({cuts})))
-                          AS ARRAY<STRUCT<minute: INT, delta: BIGINT>>)"""
+    no_changes = f"transform({cuts}, minute -> struct(minute, 0L AS delta))"
     return weeks.selectExpr(
-        "*", f"sort_array(concat({no_changes}, stock_changes)) AS steps", "steps.minute AS starts"
+        "*", f"sort_array({no_changes} || stock_changes) AS steps", "steps.minute AS starts"
     )
 
 

@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from stockcurves import build_session
+from stockcurves.plans import all_queries
 from tests.fleets import Fleet, awkward_fleet
 
 pytest.register_assert_rewrite("tests.compare")
@@ -53,3 +55,28 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return Fleet().write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives the result of a query ``name`` on the folder that the fixture ``tables`` names.
+
+    On tiny tables a query leaves most cores idle, so those of a module's selected tests run side
+    by side.
+    """
+
+    def run(name: str, data_dir: str):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "result_of" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        running = {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+            for name, tables in selected
+        }
+        yield lambda name, tables: running[name, tables].result()
+        pool.shutdown(cancel_futures=True)

@@ -214,6 +214,7 @@ def _add_faults(fleet: Fleet, chance: random.Random) -> None:
     fleet.offer("respelled", "Tea", fleet.shelf("respelled", "tea"))
     fleet.curve(INVENTORY, FULL, curve_id=fleet.shelf("copied", "tea"))
     fleet.curve(INVENTORY, BROKEN_LISTS[3], WEEKS[2], fleet.shelf("two weeks", "tea"))
+    fleet.curve(CONSUMPTION, BROKEN_LISTS[3], curve_id=fleet.demand("one profile twice"))
 
     # None of the following costs a location-week its score.
     harmless = "harmless"

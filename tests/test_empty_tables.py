@@ -2,9 +2,7 @@
 
 import pytest
 
-from stockcurves.plans import all_queries
-
-QUERIES = all_queries()
+pytestmark = pytest.mark.parametrize("tables", ["empty_dir"])
 
 
 @pytest.mark.parametrize(
@@ -31,12 +29,11 @@ QUERIES = all_queries()
         "stockout_risk_model",
     ],
 )
-def test_no_rows_in_no_rows_out(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_no_rows_in_no_rows_out(result_of, name, tables):
+    assert result_of(name, tables).num_rows == 0
 
 
-def test_profiles_count_zero(spark, empty_dir):
-    (exact,) = QUERIES["input_profile"](spark, empty_dir).collect()
-    estimated = QUERIES["approx_input_profile"](spark, empty_dir).collect()
-    assert tuple(exact) == (0,) * 6
-    assert [row.estimate for row in estimated] == [0] * 5
+@pytest.mark.parametrize(("name", "counts"), [("input_profile", 6), ("approx_input_profile", 5)])
+def test_profiles_count_zero(result_of, name, tables, counts):
+    numbers = result_of(name, tables).to_pandas().select_dtypes("number")
+    assert numbers.to_numpy().ravel().tolist() == [0] * counts
