@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stockcurves.operators.location_weeks import location_weeks, scorable, weeks_in
 from stockcurves.operators.scoring import score_location_weeks
 from stockcurves.schemas import INT, SCORES, schema_of
-from stockcurves.sources.folders import Folder, checkpointed
+from stockcurves.sources.folders import Folder
 from stockcurves.sources.week_table import WeekTable
+from stockcurves.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockcurves.operators.curve_edits import cleaned_curves, repair_curves
 from stockcurves.operators.deliveries import ACCEPTED, decode_deliveries
 from stockcurves.operators.feeds import inputs_from_feeds
-from stockcurves.sources.folders import checkpointed, stored
+from stockcurves.workspace import checkpointed, stored
 
 
 def write_repaired_curves(curves: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from stockcurves.operators.partial_scoring import affected_location_weeks, score
 from stockcurves.operators.scoring import score_location_weeks
 from stockcurves.schemas import CURVE_KEY, CURVES, LOCATION_WEEK, SCORES
 from stockcurves.sources.batch_tables import BatchLog, KeyedTable
-from stockcurves.sources.folders import stored
+from stockcurves.workspace import stored
 
 # Streams number their batches from 0, so the rows that a table starts with come before that.
 INITIAL_BATCH = -1

@@ -10,8 +10,8 @@ from stockcurves.operators.balance import skew_join
 from stockcurves.operators.location_weeks import FAULTS, location_weeks, quarantined
 from stockcurves.operators.scoring import score_location_weeks
 from stockcurves.operators.validation import KEY_RULES, curve_key_violations
-from stockcurves.sources.folders import checkpointed
 from stockcurves.sources.week_table import WeekTable
+from stockcurves.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 

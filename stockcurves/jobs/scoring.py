@@ -14,7 +14,7 @@ from stockcurves.operators.validation import curve_key_violations
 from stockcurves.schemas import SCORES
 from stockcurves.sources.csv_files import CsvInputs, CsvResult
 from stockcurves.sources.database import ResultTable, StagedInputs
-from stockcurves.sources.folders import checkpointed, stored, work_folder
+from stockcurves.workspace import checkpointed, stored, work_folder
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcurves.sources.folders import checkpointed, stored
+from stockcurves.workspace import checkpointed, stored
 
 
 @dataclass(frozen=True)

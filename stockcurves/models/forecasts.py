@@ -16,7 +16,7 @@ from stockcurves.operators.catalogue import with_category, with_site_attributes
 from stockcurves.operators.feeds import counted_purchases
 from stockcurves.operators.location_weeks import scored_weeks, weeks_in, within
 from stockcurves.schemas import DAYS_PER_WEEK, HOURS_PER_DAY, LOCATION_WEEK, SHELF, SHELF_WEEK
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 # A group's own sales count for half once this many units were expected of it.
 PRIOR_UNITS = 10.0

@@ -11,7 +11,7 @@ from stockcurves.functions.vectorised import sent_with_tasks, to_matrix
 from stockcurves.operators.balance import spread
 from stockcurves.operators.ranking import with_positions
 from stockcurves.schemas import HOURS_PER_WEEK
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 _DIRECTIONS = 16
 _LEAST_ORDERINGS = 4

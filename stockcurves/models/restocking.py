@@ -28,7 +28,7 @@ from stockcurves.schemas import (
     SHELF,
     SHELF_WEEK,
 )
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 
 def restock_plan(

@@ -20,7 +20,7 @@ from stockcurves.schemas import (
     SHELF,
     SHELF_WEEK,
 )
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 # What a morning is described by. The constants stand in for a history that is not there yet.
 _FEATURES = [

@@ -20,7 +20,7 @@ from stockcurves.operators.feeds import counted_purchases
 from stockcurves.operators.scoring import weekly_scores
 from stockcurves.operators.stockouts import stockout_demand
 from stockcurves.schemas import INVENTORY_ID, LOCATION_WEEK, SHELF_WEEK
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 # How large a share of diverted customers is plausible before any evidence, as a standard deviation.
 PRIOR_DIVERSION = 0.25

@@ -17,7 +17,7 @@ from stockcurves.operators.balance import skew_join
 from stockcurves.operators.feeds import counted_purchases
 from stockcurves.operators.location_weeks import scored_weeks, within
 from stockcurves.schemas import HOURS_PER_DAY, MINUTES_PER_DAY, MINUTES_PER_HOUR, SHELF, SHELF_WEEK
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 _HOURS = range(HOURS_PER_DAY)
 

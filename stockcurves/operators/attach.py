@@ -104,10 +104,10 @@ def attached_curves(claims: DataFrame, curves: DataFrame) -> DataFrame:
 
 
 def named_inventory(menu: DataFrame, curves: DataFrame) -> DataFrame:
-    """One row per inventory id that has an entry and a dated curve, with ``knots`` and ``flips``.
+    """One row per inventory id that has an entry and a sound curve, with ``knots`` and ``flips``.
 
-    Nothing is validated, and an id with several entries or curves gets any one of each. Every
-    location-week that this concerns is in quarantine, so join the rows to those that passed.
+    An id with several entries or curves gets any one of each. Every location-week that this
+    concerns is in quarantine, so join the rows to those that passed.
     """
     entries = require_columns(menu, MENU_ENTRY, "menu").where("location IS NOT NULL")
     return _inventory_by_id(curves).join(entries.dropDuplicates([INVENTORY_ID]), INVENTORY_ID)
@@ -140,7 +140,7 @@ def with_stock(inventory: DataFrame) -> DataFrame:
 
 def _inventory_by_id(curves: DataFrame) -> DataFrame:
     dated = curves_of_type(curves, INVENTORY, INVENTORY_ID).where("week_start IS NOT NULL")
-    return with_stock(dated.drop("curve_type")).dropDuplicates([INVENTORY_ID])
+    return with_stock(dated.where(is_sound()).drop("curve_type")).dropDuplicates([INVENTORY_ID])
 
 
 def _pair(claims: DataFrame, curves: DataFrame, id_column: str) -> DataFrame:

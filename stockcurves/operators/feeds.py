@@ -30,7 +30,7 @@ from stockcurves.schemas import (
     SHELF,
     SHELF_WEEK,
 )
-from stockcurves.sources.folders import stored
+from stockcurves.workspace import stored
 
 USABLE_READING = """location IS NOT NULL AND product IS NOT NULL AND read_at IS NOT NULL
                     AND units IS NOT NULL"""

@@ -9,7 +9,7 @@ from stockcurves.operators.location_weeks import scored_weeks, summarise_weeks,
 from stockcurves.operators.ranking import with_positions
 from stockcurves.operators.scoring import score_location_weeks
 from stockcurves.schemas import CURVE_KEY, LOCATION_WEEK
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 _DATED_KEY = [*CURVE_KEY, "week_start"]
 

@@ -1,4 +1,4 @@
-"""How large an input is: exactly, or cheaply by estimate."""
+"""How large an input is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from stockcurves.errors import require_columns
 from stockcurves.schemas import MENU_ENTRY
 
-MEASURES = ["locations", "products", "location_products", "menu_entries", "curve_ids"]
-
 
 def input_profile(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """One row that counts locations, weeks, rows, entries and knots. Null counts as a value."""
@@ -37,34 +35,3 @@ def count_locations_and_weeks(menu: DataFrame, curves: DataFrame) -> tuple[int,
     weeks = curves.selectExpr("false AS in_menu", "week_start")
     values = locations.unionByName(weeks, allowMissingColumns=True).distinct()
     return tuple(values.selectExpr("count_if(in_menu)", "count_if(NOT in_menu)").first())
-
-
-def approx_input_profile(
-    menu: DataFrame, curves: DataFrame, relative_error: float = 0.01
-) -> DataFrame:
-    """Estimated distinct counts of the ``MEASURES``, in one pass that shuffles only sketches.
-
-    ``relative_error`` is the standard deviation of an estimate. Order and repetition of the rows
-    have no effect on it.
-    """
-    entry = ", ".join(f"{name}, {name} IS NULL" for name in MENU_ENTRY)
-    from_menu = require_columns(menu, MENU_ENTRY, "menu").selectExpr(
-        f"""stack(4,
-            'locations', if(location IS NULL, NULL, xxhash64(location)),
-            'products', if(product IS NULL, NULL, xxhash64(product)),
-            'location_products',
-                if(location IS NULL OR product IS NULL, NULL, xxhash64(location, product)),
-            'menu_entries', xxhash64({entry})) AS (measure, item)"""
-    )
-    from_curves = require_columns(curves, ["curve_id"], "curves").selectExpr(
-        "'curve_ids' AS measure", "curve_id AS item"
-    )
-    even_if_empty = menu.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(MEASURES)), F.lit(None)
-    )
-    return (
-        from_menu.union(from_curves)
-        .union(even_if_empty)
-        .groupBy("measure")
-        .agg(F.approx_count_distinct("item", relative_error).alias("estimate"))
-    )

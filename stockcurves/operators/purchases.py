@@ -1,6 +1,6 @@
 """Purchases set against the recorded stock."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcurves.functions.calendar import each_hour_of_stretch, hour_index
@@ -11,11 +11,8 @@ from stockcurves.operators.feeds import counted_purchases
 from stockcurves.operators.location_weeks import location_weeks, scorable, scored_weeks, within
 from stockcurves.operators.series import stock_at_times
 from stockcurves.operators.timeline import stock_steps
-from stockcurves.schemas import GOOD_SERVICE, LOCATION_WEEK, SHELF_WEEK
-from stockcurves.sources.folders import checkpointed
-
-# 2 ** 14 registers give distinct counts a standard error of 0.8%.
-SKETCH_BITS = 14
+from stockcurves.schemas import LOCATION_WEEK, SHELF_WEEK
+from stockcurves.workspace import checkpointed
 
 
 def availability_at_purchase(menu: DataFrame, curves: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -90,60 +87,3 @@ def stock_purchase_reconciliation(
         .withColumn("unexplained", F.expr("units_out - units_bought"))
     )
     return within(shelves, scored_weeks(menu, curves))
-
-
-def approx_customers_affected(
-    menu: DataFrame, curves: DataFrame, purchases: DataFrame
-) -> DataFrame:
-    """Estimated customers per week, and those of them who met a poorly stocked fridge.
-
-    ``affected_to_date`` merges the weekly sketches, so its window sees one row per week.
-    """
-    sales = counted_purchases(purchases).where("badge_id IS NOT NULL")
-    affected_badge = F.when(F.col("ratio") < GOOD_SERVICE, F.col("badge_id"))
-    weeks_so_far = Window.orderBy("week_start")
-    weeks = (
-        with_ratio(sales.select(*LOCATION_WEEK, "x", "badge_id"), menu, curves)
-        .where("ratio IS NOT NULL")
-        .groupBy("week_start")
-        .agg(
-            F.hll_sketch_agg("badge_id", SKETCH_BITS).alias("customers"),
-            F.hll_sketch_agg(affected_badge, SKETCH_BITS).alias("affected"),
-        )
-        .withColumn("affected_to_date", F.hll_union_agg("affected").over(weeks_so_far))
-    )
-    sketches = ["customers", "affected", "affected_to_date"]
-    return weeks.withColumns({name: F.hll_sketch_estimate(name) for name in sketches})
-
-
-def approx_popular_products(purchases: DataFrame, share: float = 0.01) -> DataFrame:
-    """The products with at least ``share`` of all units sold, by frequent-items sketches.
-
-    None below half that share is reported, and estimates are within a fifth of it. The sketch
-    counts rows, not quantities, so there is one per binary digit of the quantity: a purchase of 5
-    is counted once in the sketch worth 1 and once in the sketch worth 4.
-    """
-    tracked = round(50 / share)
-    digits = "explode(sequence(0, int(log2(quantity + 0.5D)))) AS digit"
-    sketches = (
-        counted_purchases(purchases)
-        .selectExpr("product", "quantity", digits)
-        .where("getbit(quantity, digit) = 1")
-        .groupBy(F.expr("1L << digit AS worth"))
-        .agg(
-            F.count("*").alias("purchases"),
-            F.expr(f"approx_top_k(product, {tracked}, {tracked}) AS frequent"),
-        )
-    )
-    return (
-        sketches.selectExpr(
-            "sum(worth * purchases) AS total_units",
-            "collect_list(struct(worth, frequent)) AS digits",
-        )
-        .selectExpr("total_units", "inline(digits)")
-        .selectExpr("total_units", "worth", "inline(frequent)")
-        .groupBy(F.col("item").alias("product"), "total_units")
-        .agg(F.expr("sum(worth * count) AS estimated_units"))
-        .where(F.col("estimated_units") >= F.col("total_units") * (0.75 * share))
-        .select("product", "estimated_units", "total_units")
-    )

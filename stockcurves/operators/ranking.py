@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 
 def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

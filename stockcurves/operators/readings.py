@@ -13,7 +13,7 @@ from stockcurves.schemas import DATE, INT, LONG, SHELF, SHELF_WEEK, STRING, WALL
 
 SHELF_PERIOD = ["period", *SHELF_WEEK]
 PERIOD_SUMMARIES = schema_of(
-    period=DATE,
+    period=INT,
     location=STRING,
     product=STRING,
     week_start=DATE,
@@ -27,10 +27,15 @@ def latest_reading() -> Column:
     return F.expr("max(struct(read_at, reading_id, units))")
 
 
+def with_period(readings: DataFrame, minutes: int) -> DataFrame:
+    """Add the number of each reading's ``period``, counted within its week."""
+    return readings.withColumn("period", F.expr(f"int(x DIV {minutes})"))
+
+
 def summarise_periods(readings: DataFrame) -> DataFrame:
-    """For each shelf and ``period``, its ``closing`` reading and when it was first in stock.
+    """For each shelf and period, its ``closing`` reading and when it was first in stock.
 
-    A period is a date and lies within one week. Summaries of parts of a period can be merged.
+    Summaries of parts of a period can be merged.
     """
     return readings.groupBy(*SHELF_PERIOD).agg(
         latest_reading().alias("closing"),
@@ -45,8 +50,8 @@ def period_context(summaries: DataFrame, is_new: Column) -> DataFrame:
     time after it that the shelf is in stock. ``stock_changed`` and ``alerts_changed`` tell whether
     a summary that ``is_new`` can bear on the period's stock, and on its alerts.
     """
-    forwards = Window.partitionBy(*SHELF).orderBy("period")
-    backwards = Window.partitionBy(*SHELF).orderBy(F.desc("period"))
+    forwards = Window.partitionBy(*SHELF).orderBy("week_start", "period")
+    backwards = Window.partitionBy(*SHELF).orderBy(F.desc("week_start"), F.desc("period"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     stocked = F.expr("if(first_stocked_at IS NULL, NULL, struct(first_stocked_at, is_new))")
     return (

@@ -12,7 +12,7 @@ from stockcurves.functions.scores import is_good, settled
 from stockcurves.operators.catalogue import with_site_attributes
 from stockcurves.operators.ranking import with_positions
 from stockcurves.schemas import DAYS_PER_WEEK, SCORES
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 
 def good_service_rollup(scores: DataFrame, sites: DataFrame) -> DataFrame:
@@ -92,18 +92,5 @@ def poor_service_streaks(scores: DataFrame) -> DataFrame:
     )
 
 
-def approx_score_quantiles(scores: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each week's 10th, 50th and 90th percentile, to a rank error of 1 / ``accuracy``."""
-    return (
-        _checked(scores)
-        .groupBy("week_start")
-        .agg(
-            F.count("*").alias("locations"),
-            F.percentile_approx("score", [0.1, 0.5, 0.9], accuracy).alias("p"),
-        )
-        .selectExpr("week_start", "locations", "p[0] AS p10", "p[1] AS p50", "p[2] AS p90")
-    )
-
-
 def _checked(scores: DataFrame) -> DataFrame:
     return require_columns(scores, SCORES.names, "scores")

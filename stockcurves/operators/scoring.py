@@ -20,7 +20,7 @@ from stockcurves.operators.location_weeks import (
 )
 from stockcurves.operators.timeline import week_totals
 from stockcurves.schemas import LOCATION_WEEK, PROFILE_ID, SCORES
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 # The ranges in which a week's total demand and its score are accepted as plausible.
 DEMAND_TOTAL_RANGE = (0.98, 1.02)

@@ -7,7 +7,7 @@ from stockcurves.errors import require_columns
 from stockcurves.operators.attach import named_curves
 from stockcurves.operators.balance import skew_join
 from stockcurves.schemas import CURVE_KEY, INVENTORY_ID, PROFILE_ID
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 
 def shared_curve_groups(menu: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ from stockcurves.functions.knots import stockout_stretches
 from stockcurves.functions.scores import settled
 from stockcurves.operators.attach import named_inventory
 from stockcurves.operators.balance import skew_join
-from stockcurves.operators.catalogue import with_category
 from stockcurves.operators.location_weeks import scored_inventory, stock_and_demand
 from stockcurves.operators.running_demand import demand_between, running_demand
 from stockcurves.schemas import DAYS_PER_WEEK, INVENTORY_ID, LOCATION_WEEK, SHELF, SHELF_WEEK
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 
 _CURVE = [*LOCATION_WEEK, "product", INVENTORY_ID]
 
@@ -66,24 +65,6 @@ def product_score_loss(menu: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
-def approx_stockout_durations(
-    menu: DataFrame, curves: DataFrame, products: DataFrame, accuracy: int = 2000
-) -> DataFrame:
-    """The median and tail of stock-out lengths by category, to a rank error of 1 / ``accuracy``."""
-    inventory = scored_inventory(menu, curves).select("product", "flips")
-    length = F.expr("next_minute - from_minute")
-    return (
-        with_category(inventory, products)
-        .select("category", F.inline(stockout_stretches()))
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("intervals"),
-            F.percentile_approx(length, [0.5, 0.9, 0.99], accuracy).alias("p"),
-        )
-        .selectExpr("category", "intervals", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
-    )
-
-
 def restock_cycles(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """Each rise of known stock to one unit or more, and when the shelf next ran out, if it did.
 

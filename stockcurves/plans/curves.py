@@ -8,8 +8,8 @@ from stockcurves.jobs.corrections import CurveTable, ScoreKeeper, score_changes
 from stockcurves.operators import curve_edits, feeds, thinning
 from stockcurves.operators.scoring import score_details
 from stockcurves.schemas import LOCATION_WEEK
-from stockcurves.sources.folders import work_folder
 from stockcurves.sources.tables import read_inputs, read_table
+from stockcurves.workspace import work_folder
 
 
 def inventory_curves_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,34 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcurves.operators import partial_scoring, profiling, purchases, reports, stockouts
+from stockcurves.operators import partial_scoring, sketches
 from stockcurves.operators.scoring import weekly_scores
 from stockcurves.sources.tables import read_inputs, read_table
 
 
 def approx_input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct locations, products, entries and curves."""
-    return profiling.approx_input_profile(*read_inputs(spark, data_dir))
+    return sketches.approx_input_profile(*read_inputs(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the scores spread across the fleet in each week."""
-    return reports.approx_score_quantiles(weekly_scores(*read_inputs(spark, data_dir)))
+    return sketches.approx_score_quantiles(weekly_scores(*read_inputs(spark, data_dir)))
 
 
 def approx_stockout_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the long tail of stock-out lengths in each food category."""
-    return stockouts.approx_stockout_durations(*read_inputs(spark, data_dir, "products"))
+    return sketches.approx_stockout_durations(*read_inputs(spark, data_dir, "products"))
 
 
 def approx_customers_affected(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different customers met a poorly stocked fridge, each week and to date."""
-    return purchases.approx_customers_affected(*read_inputs(spark, data_dir, "purchases"))
+    return sketches.approx_customers_affected(*read_inputs(spark, data_dir, "purchases"))
 
 
 def approx_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's best sellers, without an exact count for the whole catalogue."""
-    return purchases.approx_popular_products(read_table(spark, data_dir, "purchases"))
+    return sketches.approx_popular_products(read_table(spark, data_dir, "purchases"))
 
 
 def sampled_fleet_score(spark: SparkSession, data_dir: str) -> DataFrame:

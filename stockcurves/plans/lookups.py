@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcurves.jobs import lookups
 from stockcurves.operators.scoring import weekly_scores
 from stockcurves.sources.csv_files import write_scores_csv
-from stockcurves.sources.folders import work_folder
 from stockcurves.sources.tables import read_inputs
 from stockcurves.sources.week_table import WeekTable
+from stockcurves.workspace import work_folder
 
 DEFAULT_LOCATION = "Quillmere Market Hall"
 

@@ -10,8 +10,8 @@ from stockcurves.models.shapes import location_shapes, weekly_shapes
 from stockcurves.models.stockout_risk import stockout_risk
 from stockcurves.models.unconstrained_demand import unconstrained_demand
 from stockcurves.operators.scoring import weekly_scores
-from stockcurves.sources.folders import work_folder
 from stockcurves.sources.tables import read_inputs, read_table
+from stockcurves.workspace import work_folder
 
 
 def similar_demand_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from stockcurves.jobs.scoring import JobSettings, run_job, score_csv_folder
 from stockcurves.schemas import TEXT_SCORES
 from stockcurves.sources.csv_files import CsvInputs, read_csv
 from stockcurves.sources.database import CatalogDatabase, ResultTable, StagedInputs
-from stockcurves.sources.folders import work_folder
 from stockcurves.sources.tables import read_inputs
+from stockcurves.workspace import work_folder
 
 
 def score_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcurves.sources.folders import work_folder
 from stockcurves.sources.tables import read_table
 from stockcurves.streaming.curves import DeliveryRescoring, LatestCurves, WeeklyScores
 from stockcurves.streaming.job import StreamJob, replay
@@ -13,6 +12,7 @@ from stockcurves.streaming.readings import (
     ScoresFromReadings,
     StockoutAlerts,
 )
+from stockcurves.workspace import work_folder
 
 
 def stream_weekly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

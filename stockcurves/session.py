@@ -1,20 +1,24 @@
-"""A Spark session set up for the jobs of this library."""
+"""A Spark session set up for the jobs of this library. No result depends on these settings."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These can be set only as the session starts.
+STARTUP_SETTINGS = {
+    # One batch of a stream generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Let Spark clear its checkpoints once they are out of use, or a stream would pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# These give way to whatever the cluster or the caller has set.
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Menus compress far better than Spark's estimate from file sizes assumes, so a join side is
     # broadcast only after its real size has been measured.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-    # One batch of a stream generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,4 +29,8 @@ def build_session(
     builder = SparkSession.builder.appName("stockcurves")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

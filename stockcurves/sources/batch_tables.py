@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockcurves.schemas import BOOLEAN, LONG, STRING, schema_of
-from stockcurves.sources.folders import Folder, empty_table
+from stockcurves.sources.folders import Folder
+from stockcurves.sources.tables import empty_table
 
 _ADDS = "_COMMITTED"
 _SUPERSEDES = "_COMMITTED_COMPACTED"

@@ -15,9 +15,10 @@ from stockcurves.errors import MissingColumnsError, require_columns
 from stockcurves.functions.calendar import format_day, parse_day
 from stockcurves.functions.lists import bracket_text
 from stockcurves.schemas import LOCATION_WEEK, MENU, SCORES, STRING, TEXT_CURVES, TEXT_SCORES
-from stockcurves.sources.folders import Folder, checkpointed
+from stockcurves.sources.folders import Folder
 from stockcurves.sources.headers import column_name, with_headers
 from stockcurves.sources.text_curves import decode_curves, encode_curves
+from stockcurves.workspace import checkpointed
 
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the field.
 _DIALECT = {

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcurves.errors import require_columns
 from stockcurves.functions.lists import brace_text
 from stockcurves.schemas import INVENTORY_ID, MENU, SCORES, TEXT_CURVES
-from stockcurves.sources.folders import checkpointed
 from stockcurves.sources.headers import header_of, with_column_names, with_headers
 from stockcurves.sources.text_curves import decode_curves, encode_curves
+from stockcurves.workspace import checkpointed
 
 
 class Database(Protocol):

@@ -1,16 +1,12 @@
-"""Folders on whichever file system Spark can reach, and the cluster's shared work folder.
+"""Folders on whichever file system Spark can reach.
 
 Nothing here deletes. Output that is replaced moves to a ``_replaced`` folder beside it, which
 Spark's readers skip, and stays there until its owner clears it.
 """
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -55,47 +51,3 @@ class Folder:
         self._files.mkdirs(target._location.getParent())
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a session that runs on one machine may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="stockcurves-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, for the files of one run."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and keep it in the shared folder, safe from the loss of executors."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``frame`` as a new Parquet table and read it back, by default in the shared folder.
-
-    Unlike a checkpoint, the table lets each of its readers skip columns and rows.
-    """
-    spark = frame.sparkSession
-    path = path or work_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table that the optimizer knows to be empty, for one that has not been written yet."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockcurves.schemas import SCORES
-from stockcurves.sources.folders import Folder, empty_table
+from stockcurves.sources.folders import Folder
+from stockcurves.sources.tables import empty_table
 
 
 class WeekTable:

@@ -10,8 +10,8 @@ from stockcurves.operators.deliveries import newest_versions
 from stockcurves.operators.partial_scoring import affected_location_weeks, score_only
 from stockcurves.schemas import CURVES, LOCATION_WEEK, LONG, SCORES, schema_of
 from stockcurves.sources.batch_tables import BatchLog, KeyedTable
-from stockcurves.sources.folders import stored
 from stockcurves.streaming.job import StreamJob
+from stockcurves.workspace import stored
 
 
 class WeeklyScores(StreamJob):

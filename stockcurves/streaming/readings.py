@@ -1,6 +1,6 @@
 """Streams that follow the fridges' stock readings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.functions.calendar import monday_of
@@ -14,6 +14,7 @@ from stockcurves.operators.readings import (
     latest_reading,
     period_context,
     summarise_periods,
+    with_period,
 )
 from stockcurves.operators.timeline import sum_stock_changes, week_totals
 from stockcurves.schemas import (
@@ -21,6 +22,8 @@ from stockcurves.schemas import (
     INT,
     LOCATION_WEEK,
     LONG,
+    MINUTES_PER_HOUR,
+    MINUTES_PER_WEEK,
     SCORES,
     SHELF,
     SHELF_WEEK,
@@ -29,9 +32,9 @@ from stockcurves.schemas import (
     schema_of,
 )
 from stockcurves.sources.batch_tables import BatchLog, KeyedTable
-from stockcurves.sources.folders import checkpointed, stored
 from stockcurves.streaming.job import StreamJob
 from stockcurves.streaming.landing import LANDED, reading_log
+from stockcurves.workspace import checkpointed, stored
 
 
 class LandReadings(StreamJob):
@@ -105,44 +108,45 @@ class LiveAvailability(StreamJob):
 
 
 class ShelfHistory:
-    """The readings seen so far, with a summary per shelf and ``period`` that says what to redo."""
+    """The readings seen so far, with a summary per shelf and period that says what to redo."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Column):
-        self.period = period
+    def __init__(self, spark: SparkSession, folder: str, period_minutes: int):
+        self.period_minutes = period_minutes
         self.readings = reading_log(spark, f"{folder}/readings")
         self.summaries = BatchLog(spark, f"{folder}/summaries", PERIOD_SUMMARIES)
 
     def add(self, batch: int, rows: DataFrame, scope: list[str]) -> DataFrame:
         """Record a batch, and return the ``period_context`` of every ``scope`` key that it has."""
         new = self.readings.add(batch, rows).rows
-        self.summaries.append(batch, summarise_periods(new.withColumn("period", self.period)))
+        self.summaries.append(batch, summarise_periods(with_period(new, self.period_minutes)))
         summaries, is_new = self.summaries.read(), F.col("batch") == batch
         return period_context(matching(summaries, summaries.where(is_new), scope), is_new)
 
     def readings_in_weeks_of(self, periods: DataFrame) -> DataFrame:
-        return self.readings.landed(weeks_in(periods)).withColumn("period", self.period)
+        return with_period(self.readings.landed(weeks_in(periods)), self.period_minutes)
 
 
 class StockoutAlerts(StreamJob):
     """Keep an alert for each time that a product sold out, closed once it is back.
 
-    A late reading takes its place in the order. Only the days of a shelf on which it can bear are
-    worked out again, which may add, move or remove alerts.
+    A late reading takes its place in the order. Only the periods of a shelf on which it can bear
+    are worked out again, which may add, move or remove alerts. One period of one shelf is the most
+    that a task has to sort. ``period_minutes`` must stay the same for the life of ``folder``.
     """
 
     feeds = ("stock_readings",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period_minutes: int = MINUTES_PER_HOUR):
         super().__init__(spark, folder)
-        self.history = ShelfHistory(spark, folder, period=F.col("read_at").cast("date"))
+        self.history = ShelfHistory(spark, folder, period_minutes)
         alert = schema_of(
             reading_id=LONG, location=STRING, product=STRING, out_at=WALL_CLOCK, back_at=WALL_CLOCK
         )
         self.alerts = KeyedTable(spark, f"{folder}/alerts", alert, ["reading_id"])
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        days = checkpointed(self.history.add(batch, rows, SHELF).where("alerts_changed"))
-        candidates = empty_shelf_readings(self.history.readings_in_weeks_of(days), days)
+        periods = checkpointed(self.history.add(batch, rows, SHELF).where("alerts_changed"))
+        candidates = empty_shelf_readings(self.history.readings_in_weeks_of(periods), periods)
         self.alerts.upsert(batch, candidates, delete_where="NOT sold_out")
 
     def result(self) -> DataFrame:
@@ -163,7 +167,7 @@ class ScoresFromReadings(StreamJob):
         super().__init__(spark, folder)
         self.curves = curves
         self.scored_weeks = stored(scored_weeks(menu, curves))
-        self.history = ShelfHistory(spark, folder, period=F.col("week_start"))
+        self.history = ShelfHistory(spark, folder, MINUTES_PER_WEEK)
         columns = schema_of(SCORES, product_count=LONG)
         self.scores = KeyedTable(spark, f"{folder}/scores", columns, LOCATION_WEEK)
 

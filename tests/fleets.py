@@ -47,6 +47,7 @@ BROKEN_LISTS = [
     ([1, 10079], [1.0, 2.0]),
     ([0, 10078], [1.0, 2.0]),
     ([-5, 0, 70, 10079, 10080], [9.0, 1.0, 2.0, 3.0, 9.0]),
+    ([-(2**31), 2**31 - 1], [1.0, 0.0]),
     ([0, 50, 10079], [1.0, 2.0]),
     (ENDS, [1.0, 2.0, 3.0]),
     ([None, 0, 10079], [1.0, 2.0, 3.0]),
@@ -205,6 +206,7 @@ def _add_faults(fleet: Fleet, chance: random.Random) -> None:
     places = itertools.cycle(itertools.product(AWKWARD_NAMES[1:4] + ["faulty"], weeks))
     for knots, (location, week) in zip(BROKEN_LISTS, places):
         fleet.shelf(location, "broken", knots, week)
+        fleet.purchase(location, "broken", at(week, 60), badge=1)
         fleet.curve(CONSUMPTION, knots, WEEKS[1])
     fleet.demand("open end", (ENDS, [None, 1e-4]))
     fleet.demand("two profiles")

@@ -12,7 +12,7 @@ from stockcurves.models.forecasts import (
 )
 from stockcurves.models.shapes import weekly_shapes
 from stockcurves.models.stockout_risk import stockout_risk
-from stockcurves.sources.folders import checkpointed
+from stockcurves.workspace import checkpointed
 from tests.compare import with_terms
 from tests.fleets import WEEKS
 

@@ -14,8 +14,8 @@ from stockcurves.operators.location_weeks import location_weeks
 from stockcurves.operators.ranking import with_positions
 from stockcurves.plans import all_queries
 from stockcurves.schemas import INVENTORY, SCORES
-from stockcurves.sources.folders import shared_root, work_folder
 from stockcurves.sources.week_table import WeekTable
+from stockcurves.workspace import shared_root, work_folder
 from tests.fleets import FULL, WEEKS, Fleet
 
 QUERIES = all_queries()
