@@ -96,12 +96,38 @@ def forecast_product_units(
     """
     weeks = checkpointed(scored_weeks(menu, curves))
     (test_week,) = latest_weeks(weeks, 1)
+    shelves = with_category(_shelf_histories(menu, curves, purchases, weeks, test_week), products)
+    shelves = with_site_attributes(shelves, sites, "site_kind", "headcount")
+    size_class = F.expr("coalesce(floor(log2(headcount)), -1)")
+    shelves = checkpointed(shelves.withColumn("size_class", size_class))
+
+    (fleet_rate,) = shelves.selectExpr("try_divide(sum(past_units), sum(past_days))").first()
+    shelves = shelves.withColumn("rate", F.lit(fleet_rate or 1.0))
+    for group in (["site_kind", "size_class"], ["category"], ["location"], ["product"]):
+        factors = shelves.groupBy(*group).agg(
+            _sales_factor("sum(past_units)", "sum(rate * past_days)").alias("factor")
+        )
+        refined = skew_join(shelves, factors, group).withColumn("rate", F.expr("rate * factor"))
+        shelves = checkpointed(refined.drop("factor"))
+    own_factor = _sales_factor("past_units", "rate * past_days")
+    return shelves.where("test_days IS NOT NULL").select(
+        *SHELF,
+        F.lit(test_week).alias("week_start"),
+        "actual_units",
+        (F.expr("test_days * rate") * own_factor).alias("forecast_units"),
+    )
+
+
+def _shelf_histories(
+    menu: DataFrame, curves: DataFrame, purchases: DataFrame, weeks: DataFrame, test_week: date
+) -> DataFrame:
+    """Each shelf's days on offer and units sold in ``test_week``, and in the other ``weeks``."""
     offers = offered_inventory(menu, curves).selectExpr(
         *SHELF_WEEK, "greatest(size(offered_days), 1) AS days"
     )
     sales = counted_purchases(purchases).select(*SHELF_WEEK, "quantity")
     is_test = f"week_start = DATE '{test_week}'"
-    shelves = (
+    return (
         within(offers.unionByName(sales, allowMissingColumns=True), weeks)
         .groupBy(*SHELF_WEEK)
         .agg(F.expr("max(days) AS days"), F.expr("coalesce(sum(quantity), 0) AS units"))
@@ -114,25 +140,6 @@ def forecast_product_units(
             F.expr(f"max(if({is_test}, units, NULL)) AS actual_units"),
         )
     )
-    shelves = checkpointed(
-        with_site_attributes(with_category(shelves, products), sites, "site_kind", "headcount")
-        .withColumn("size_class", F.expr("coalesce(floor(log2(headcount)), -1)"))
-    )
-    (fleet_rate,) = shelves.selectExpr("try_divide(sum(past_units), sum(past_days))").first()
-    shelves = shelves.withColumn("rate", F.lit(fleet_rate or 1.0))
-    for group in (["site_kind", "size_class"], ["category"], ["location"], ["product"]):
-        factors = shelves.groupBy(*group).agg(
-            _sales_factor("sum(past_units)", "sum(rate * past_days)").alias("factor")
-        )
-        refined = skew_join(shelves, factors, group).withColumn("rate", F.expr("rate * factor"))
-        shelves = checkpointed(refined.drop("factor"))
-    own_factor = _sales_factor("past_units", "rate * past_days")
-    return shelves.where("test_days IS NOT NULL").select(
-        *SHELF,
-        F.lit(test_week).alias("week_start"),
-        "actual_units",
-        (F.expr("test_days * rate") * own_factor).alias("forecast_units"),
-    )
 
 
 def _sales_factor(sold: str, expected: str) -> Column:
@@ -156,16 +163,11 @@ def forecast_service_score(scores: DataFrame, sites: DataFrame) -> DataFrame:
     histories = past.groupBy("location", "site_kind").agg(
         F.count("*").alias("weeks"), F.avg(usual).alias("own"), F.var_samp(usual).alias("spread")
     )
-    within_locations, between_means, inverse_weeks = histories.selectExpr(
-        "coalesce(avg(spread), 1)", "coalesce(var_samp(own), 0)", "coalesce(avg(1 / weeks), 1)"
-    ).first()
-    between_locations = between_means - within_locations * inverse_weeks
-    prior_weeks = within_locations / between_locations if between_locations > 0 else 1.0
     kinds = histories.groupBy("site_kind").agg(
         ((F.sum("own") + middle) / (F.count("*") + 1)).alias("kind")
     )
     prior = F.coalesce("kind", F.lit(middle))
-    credibility = F.col("weeks") / (F.col("weeks") + prior_weeks)
+    credibility = F.col("weeks") / (F.col("weeks") + _prior_weeks(histories))
     forecast = F.coalesce(prior + credibility * (F.col("own") - prior), prior)
     test = scores.where(F.col("week_start") == test_week).join(
         histories.drop("site_kind"), "location", "left"
@@ -173,3 +175,12 @@ def forecast_service_score(scores: DataFrame, sites: DataFrame) -> DataFrame:
     return skew_join(test, kinds, ["site_kind"], "left").select(
         *LOCATION_WEEK, "score", F.greatest(forecast, F.lit(0.0)).alias("forecast_score")
     )
+
+
+def _prior_weeks(histories: DataFrame) -> float:
+    """How many weeks of its own a location needs for them to count as much as its kind."""
+    between_weeks, between_means, inverse_weeks = histories.selectExpr(
+        "coalesce(avg(spread), 1)", "coalesce(var_samp(own), 0)", "coalesce(avg(1 / weeks), 1)"
+    ).first()
+    between_locations = between_means - between_weeks * inverse_weeks
+    return between_weeks / between_locations if between_locations > 0 else 1.0

@@ -101,7 +101,11 @@ def _top_ups(
     visits: Sequence[int],
     least_sale_chance: float,
 ) -> DataFrame:
-    """For each shelf and ``visit`` minute, the ``quantity`` worth bringing and what it yields."""
+    """For each shelf and ``visit`` minute, the ``quantity`` worth bringing and what it yields.
+
+    Units are tried one by one, as far as there is room and up to about three standard deviations
+    above the expected number of customers.
+    """
     curves = inventory.withColumn("outs", stockout_stretches()).select(
         *SHELF_WEEK, _visits_on_sold_out_days(visits).alias("trials")
     )

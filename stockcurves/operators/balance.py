@@ -16,7 +16,8 @@ def skew_join(
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. That rules out the usual case of joining rows to an
     aggregate over the same keys. Joining on a hash of the keys as well gives the join shuffles of
-    its own, and a cheap prefix to sort long names by. Small sides are still broadcast.
+    its own, and a cheap prefix to sort long names by. Small sides are still broadcast. Except in
+    an inner join, only ``left`` can be split.
     """
     key_hash = _hash_of(keys)
     return (
@@ -32,9 +33,9 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def collect_by(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Group for SQL ``aggregates`` that collect lists. The caller sees to it that those are short.
+    """Group for SQL ``aggregates`` of structs or lists. The caller keeps any lists short.
 
-    Spark collects by sorting on the keys, and a hash in front spares it comparing long names.
+    Spark computes those by sorting on the keys, and a hash in front spares it comparing long names.
     """
     grouped = rows.groupBy(_hash_of(keys).alias(_KEY_HASH), *keys)
     return grouped.agg(*map(F.expr, aggregates)).drop(_KEY_HASH)

@@ -77,8 +77,8 @@ def readings_by_week(readings: DataFrame) -> DataFrame:
     Reducing to minutes comes first, so that a shelf brings at most 10,080 rows a week to the task
     that packs it, however often it reports.
     """
-    latest = F.expr("double(max(struct(read_at, reading_id, units)).units) AS y")
-    minutes = readings.groupBy("x", *SHELF_WEEK).agg(latest)
+    latest = "double(max(struct(read_at, reading_id, units)).units) AS y"
+    minutes = collect_by(readings, [*SHELF_WEEK, "x"], latest).repartition(*SHELF_WEEK)
     weeks = collect_by(minutes, SHELF_WEEK, "sort_array(collect_list(struct(x, y))) AS knots")
     return weeks.select(*SHELF_WEEK, "knots.x", "knots.y")
 
@@ -143,8 +143,12 @@ def inputs_from_feeds(readings: DataFrame, purchases: DataFrame) -> tuple[DataFr
     profiles = numbered.where(F.col("curve_type") == CONSUMPTION).select(
         *LOCATION_WEEK, F.col("curve_id").alias(PROFILE_ID)
     )
-    menu = skew_join(shelves, profiles, LOCATION_WEEK, "full").withColumn(
-        "menu_date", format_day("week_start")
+    stocked_weeks = shelves.select(*LOCATION_WEEK).distinct()
+    unstocked = profiles.join(stocked_weeks, LOCATION_WEEK, "left_anti")
+    menu = (
+        skew_join(shelves, profiles, LOCATION_WEEK, "left")
+        .unionByName(unstocked, allowMissingColumns=True)
+        .withColumn("menu_date", format_day("week_start"))
     )
     return menu.select(*MENU.names), numbered.select(*CURVES.names)
 

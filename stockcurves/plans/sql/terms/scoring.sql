@@ -61,8 +61,11 @@ minute_stock AS NOT MATERIALIZED (
     FROM stock_knots
 ),
 minute_in_stock AS (
-    SELECT location, week_start, t, count(*) FILTER (in_stock) AS in_stock
-    FROM accepted_inventory JOIN minute_stock USING (inventory_curve_id)
+    SELECT location, week_start, t, count(*) FILTER (stock >= 1) AS in_stock
+    FROM (
+        SELECT location, week_start, unnest(range(stock_knots.x, next_x))::INT AS t, stock
+        FROM accepted_inventory JOIN stock_knots USING (inventory_curve_id)
+    )
     GROUP BY location, week_start, t
 ),
 demand_segments AS (

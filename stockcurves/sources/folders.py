@@ -31,6 +31,10 @@ class Folder:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def create(self) -> None:
+        """Create this folder and any above it, unless it exists."""
+        self._files.mkdirs(self._location)
+
     def mark(self, name: str) -> None:
         """Create the empty file ``name``, and any folders above it. Fails if it exists."""
         self._files.create((self / name)._location, False).close()

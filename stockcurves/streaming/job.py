@@ -16,7 +16,8 @@ class StreamJob(ABC):
 
     Its input is an *inbox*: a folder with a subfolder of Parquet files for each of its ``feeds``.
     Any ``static_tables`` are passed to its constructor after ``folder``. A job that is started
-    again on the same ``folder`` goes on where it stopped.
+    again on the same ``folder`` goes on where it stopped. Its tables and its progress number
+    their batches alike, so keep or discard the folder as a whole.
     """
 
     feeds: tuple[str, ...]
@@ -76,7 +77,7 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], batches: int = 3) ->
     for feed in job.feeds:
         parts = _in_parts(tables[feed], batches)
         parts.write.partitionBy("part").parquet((waiting / feed).path)
-        (inbox / feed).mark("_READY")
+        (inbox / feed).create()
     for part in range(batches):
         for feed in job.feeds:
             if (files := waiting / f"{feed}/part={part}").exists():
