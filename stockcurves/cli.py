@@ -107,7 +107,9 @@ def _looked_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _csv_inputs(options: argparse.Namespace) -> CsvInputs:
-    return CsvInputs(options.input_folder, options.menu_file, options.curves_file)
+    return CsvInputs(
+        options.input_folder, options.menu_file, options.curves_file, options.one_line_rows
+    )
 
 
 def _staged_inputs(options: argparse.Namespace) -> StagedInputs:
@@ -124,6 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("input_folder")
     files.add_argument("--menu-file", default=CsvInputs.menu_file)
     files.add_argument("--curves-file", default=CsvInputs.curves_file)
+    files.add_argument(
+        "--one-line-rows", action="store_true", help="no field has a line break: split large files"
+    )
 
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument(

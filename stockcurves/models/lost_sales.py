@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stockcurves.operators.catalogue import with_product_attributes
 from stockcurves.operators.feeds import counted_purchases
-from stockcurves.operators.stockouts import stockout_demand
 from stockcurves.schemas import SHELF, SHELF_WEEK
 
 # Before a shelf's own sales are seen, it is taken to have sold one unit in a fifth of a week.
@@ -13,16 +12,16 @@ PRIOR_UNITS, PRIOR_WEEKS = 1.0, 0.2
 
 
 def estimate_lost_sales(
-    menu: DataFrame, curves: DataFrame, purchases: DataFrame, products: DataFrame
+    stockouts: DataFrame, purchases: DataFrame, products: DataFrame
 ) -> DataFrame:
     """For each shelf and scored week with demand, the ``units_sold`` and the ``units_lost``.
 
-    The demand that met an empty shelf, its ``missed_share``, is taken to have been worth what the
-    shelf sells over all its weeks while in stock. Several curves of a shelf count by their mean.
+    ``stockouts`` is from ``stockout_demand``. The demand that met an empty shelf, its
+    ``missed_share``, is taken to have been worth what the shelf sells over all its weeks while in
+    stock. Several curves of a shelf count by their mean.
     """
     missed = (
-        stockout_demand(menu, curves)
-        .where("product IS NOT NULL AND demand_total > 0")
+        stockouts.where("product IS NOT NULL AND demand_total > 0")
         .groupBy(*SHELF_WEEK)
         .agg(F.expr("sum(missed_demand / demand_total) / count_if(is_first) AS missed_share"))
         .withColumn("missed_share", F.expr("least(greatest(missed_share, 0), 1)"))

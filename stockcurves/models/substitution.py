@@ -17,8 +17,6 @@ from stockcurves.functions.scores import settled
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.catalogue import with_category
 from stockcurves.operators.feeds import counted_purchases
-from stockcurves.operators.scoring import weekly_scores
-from stockcurves.operators.stockouts import stockout_demand
 from stockcurves.schemas import INVENTORY_ID, LOCATION_WEEK, SHELF_WEEK
 from stockcurves.workspace import checkpointed
 
@@ -27,16 +25,17 @@ PRIOR_DIVERSION = 0.25
 
 
 def substitution_effects(
-    menu: DataFrame, curves: DataFrame, purchases: DataFrame, products: DataFrame, count: int = 3
+    stockouts: DataFrame, purchases: DataFrame, products: DataFrame, count: int = 3
 ) -> DataFrame:
     """The ``count`` best substitutes of each product that its customers ever found sold out.
 
-    ``diversion`` is the share of the product's lost sales that go to the substitute, drawn towards
-    0 where the evidence is thin, and ``z_score`` is the strength of that evidence. ``gap_weight``
-    is the share that no product of the category takes up: the weight that a gap should have. A
-    product without any substitute has one row, with nulls in place of one.
+    ``stockouts`` is from ``stockout_demand``. ``diversion`` is the share of the product's lost
+    sales that go to the substitute, drawn towards 0 where the evidence is thin, and ``z_score`` is
+    the strength of that evidence. ``gap_weight`` is the share that no product of the category
+    takes up: the weight that a gap should have. A product without any substitute has one row,
+    with nulls in place of one.
     """
-    pairs = checkpointed(_departures(menu, curves, purchases, products))
+    pairs = checkpointed(_departures(stockouts, purchases, products))
     is_other = "substitute != product"
     totals = pairs.groupBy("product", "category").agg(
         F.expr(f"-sum(if({is_other}, 0, surplus)) AS shortfall"),
@@ -57,7 +56,7 @@ def substitution_effects(
 
 
 def substitution_adjusted_scores(
-    menu: DataFrame, curves: DataFrame, effects: DataFrame
+    scores: DataFrame, stockouts: DataFrame, effects: DataFrame
 ) -> DataFrame:
     """Each score beside an ``adjusted_score`` in which a gap costs only its ``gap_weight``.
 
@@ -65,24 +64,20 @@ def substitution_adjusted_scores(
     """
     weights = effects.select("product", "gap_weight").distinct()
     regained = (
-        skew_join(stockout_demand(menu, curves), weights, ["product"])
+        skew_join(stockouts, weights, ["product"])
         .groupBy(*LOCATION_WEEK)
         .agg(F.expr("sum(missed_demand / product_count * (1 - gap_weight)) AS regained"))
     )
-    return (
-        weekly_scores(menu, curves)
-        .join(regained, LOCATION_WEEK, "left")
-        .selectExpr(*LOCATION_WEEK, "score", "score + coalesce(regained, 0) AS adjusted_score")
+    return scores.join(regained, LOCATION_WEEK, "left").selectExpr(
+        *LOCATION_WEEK, "score", "score + coalesce(regained, 0) AS adjusted_score"
     )
 
 
-def _departures(
-    menu: DataFrame, curves: DataFrame, purchases: DataFrame, products: DataFrame
-) -> DataFrame:
+def _departures(stockouts: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The ``surplus`` of each ``substitute`` during the stock-outs of a usual ``product``."""
     sales = checkpointed(with_category(counted_purchases(purchases), products))
     choices = skew_join(_with_usual_product(sales), _hour_weights(sales), ["category", "hour"])
-    gaps = checkpointed(_shelf_gaps(menu, curves))
+    gaps = checkpointed(_shelf_gaps(stockouts))
     other_gaps = gaps.withColumnsRenamed({"product": "substitute", "gaps": "other_gaps"})
     with_gaps = skew_join(choices, gaps.where("size(gaps) > 0"), SHELF_WEEK)
     return (
@@ -100,14 +95,13 @@ def _departures(
     )
 
 
-def _shelf_gaps(menu: DataFrame, curves: DataFrame) -> DataFrame:
+def _shelf_gaps(stockouts: DataFrame) -> DataFrame:
     """The stock-outs of each shelf that has one curve, in shares of demand and in minutes."""
     gap = """struct(try_divide(earlier_demand, demand_total) AS low,
                     try_divide(earlier_demand + missed_demand, demand_total) AS high,
                     from_minute AS since, next_minute AS until)"""
     return (
-        stockout_demand(menu, curves)
-        .where("demand_total > 0")
+        stockouts.where("demand_total > 0")
         .groupBy(INVENTORY_ID, *SHELF_WEEK)
         .agg(F.expr(f"collect_list({gap}) FILTER (WHERE missed_demand > 1e-9) AS gaps"))
         .groupBy(*SHELF_WEEK)

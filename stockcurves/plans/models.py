@@ -10,8 +10,9 @@ from stockcurves.models.shapes import location_shapes, weekly_shapes
 from stockcurves.models.stockout_risk import stockout_risk
 from stockcurves.models.unconstrained_demand import unconstrained_demand
 from stockcurves.operators.scoring import weekly_scores
+from stockcurves.operators.stockouts import stockout_demand
 from stockcurves.sources.tables import read_inputs, read_table
-from stockcurves.workspace import work_folder
+from stockcurves.workspace import checkpointed, work_folder
 
 
 def similar_demand_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +60,19 @@ def restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substitution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers take instead of a sold-out product, and how much its gap should weigh."""
-    return substitution.substitution_effects(*read_inputs(spark, data_dir, "purchases", "products"))
+    menu, curves, purchases, products = read_inputs(spark, data_dir, "purchases", "products")
+    return substitution.substitution_effects(stockout_demand(menu, curves), purchases, products)
 
 
 def substitution_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score beside one in which a gap with a good substitute costs less."""
-    effects = substitution_effects(spark, data_dir)
-    return substitution.substitution_adjusted_scores(*read_inputs(spark, data_dir), effects)
+    menu, curves, purchases, products = read_inputs(spark, data_dir, "purchases", "products")
+    scores, stockouts = weekly_scores(menu, curves), checkpointed(stockout_demand(menu, curves))
+    effects = substitution.substitution_effects(stockouts, purchases, products)
+    return substitution.substitution_adjusted_scores(scores, stockouts, effects)
 
 
 def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and revenue that each shelf is estimated to have lost to stock-outs each week."""
-    return estimate_lost_sales(*read_inputs(spark, data_dir, "purchases", "products"))
+    menu, curves, purchases, products = read_inputs(spark, data_dir, "purchases", "products")
+    return estimate_lost_sales(stockout_demand(menu, curves), purchases, products)

@@ -1,7 +1,6 @@
 """Menu, curves and scores as CSV, with upper-case headers and weeks as dd.MM.yyyy.
 
-An input may be one file or a folder of files. A name may hold a line break, so a file cannot be
-split between tasks, and a large input should come as many files.
+An input may be one file or a folder of files.
 """
 
 import uuid
@@ -32,17 +31,28 @@ _DIALECT = {
 
 @dataclass(frozen=True)
 class CsvInputs:
-    """A folder with the two inputs of scoring. Lists are text like ``[0, 615, 10079]``."""
+    """A folder with the two inputs of scoring. Lists are text like ``[0, 615, 10079]``.
+
+    Tasks can share a file only if no field holds a line break. Set ``one_line_rows`` where that is
+    certain, and otherwise deliver a large input as many files.
+    """
 
     folder: str
     menu_file: str = "menu.csv"
     curves_file: str = "curves.csv"
+    one_line_rows: bool = False
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Menu and typed curves. Raises if the folder, a file or a column is missing."""
         _require_path(spark, self.folder)
-        menu = read_csv(spark, f"{self.folder}/{self.menu_file}", MENU)
-        curves = read_csv(spark, f"{self.folder}/{self.curves_file}", TEXT_CURVES)
+        menu, curves = (
+            read_csv(spark, f"{self.folder}/{file}", schema, self.one_line_rows)
+            for file, schema in [(self.menu_file, MENU), (self.curves_file, TEXT_CURVES)]
+        )
+        # Decoding costs several times as much as reading, so do not leave it to a few tasks.
+        cores = spark.sparkContext.defaultParallelism
+        if not self.one_line_rows and len(curves.inputFiles()) < cores // 2:
+            curves = curves.repartition(cores)
         return menu, decode_curves(curves)
 
     def write(self, menu: DataFrame, curves: DataFrame) -> None:
@@ -91,7 +101,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     with_headers(rows).write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, one_line_rows: bool = False
+) -> DataFrame:
     """Read the columns of ``schema`` by their headers. A value of the wrong type fails the read.
 
     Spark binds a schema by position, so the declared one is first put in the order of the header.
@@ -99,7 +111,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     _require_path(spark, path)
     # With its default null marker, Spark reads "" as null too. One that never occurs leaves null
     # to the fields that are really empty.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_DIALECT, multiLine=not one_line_rows, nullValue=uuid.uuid4().hex)
     headers = reader.csv(path).columns
     names = [column_name(header) for header in headers]
     if missing := [name for name in schema.names if name not in names]:

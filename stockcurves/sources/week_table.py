@@ -22,7 +22,8 @@ class WeekTable:
         No week appears before all of them are written, so a failed write shows nothing.
         """
         staged = self.folder.staging()
-        in_order = rows.select(*self.schema.names).sortWithinPartitions("week_start", "location")
+        in_few_files = rows.select(*self.schema.names).hint("rebalance", "location")
+        in_order = in_few_files.sortWithinPartitions("week_start", "location")
         in_order.write.partitionBy("week_start").parquet(staged.path)
         for week in staged.find("week_start=*"):
             self.folder.publish(staged / week, week)

@@ -6,15 +6,20 @@ import random
 import numpy as np
 import pytest
 
-from stockcurves import read_inputs
+from stockcurves import read_inputs, weekly_scores
 from stockcurves.models.restocking import restock_plan
 from stockcurves.models.substitution import substitution_adjusted_scores, substitution_effects
+from stockcurves.operators.stockouts import stockout_demand
 from tests.compare import with_terms
 from tests.fleets import EMPTY, FIRST_HALF, WEEKS, Fleet, at, awkward_fleet
 
 HOUR, DAY = 60, 1440
 
 
+def effects_of(menu, curves, purchases, products):
+    return substitution_effects(stockout_demand(menu, curves), purchases, products).toPandas()
+
+
 def test_a_visit_goes_where_and_when_the_shelf_runs_out(spark):
     fleet = Fleet()
     tuesday_noon, friday_evening = DAY + 12 * HOUR, 4 * DAY + 20 * HOUR
@@ -78,7 +83,7 @@ def test_planted_substitutes_and_walk_aways_are_recovered(spark):
                 drink = "lemonade" if drink == "cola" and chance.random() < 0.7 else None
             fleet.purchase("hall", drink, at(week, minute), badge=badge)
 
-    effects = substitution_effects(*fleet.inputs(spark, "purchases", "products")).toPandas()
+    effects = effects_of(*fleet.inputs(spark, "purchases", "products"))
     assert set(effects["product"]) == {"cola", "coffee"}
     (found,) = effects[effects.z_score > 5].itertuples()
     assert (found.product, found.substitute, found.position) == ("cola", "lemonade", 1)
@@ -93,7 +98,8 @@ def test_a_gap_costs_only_its_weight(spark):
     fleet.shelf("hall", "cola", EMPTY)
     fleet.shelf("hall", "soup", FIRST_HALF)
     effects = spark.createDataFrame([("cola", 0.2)] * 3, "product string, gap_weight double")
-    (row,) = substitution_adjusted_scores(*fleet.inputs(spark), effects).collect()
+    scores, stockouts = weekly_scores(*fleet.inputs(spark)), stockout_demand(*fleet.inputs(spark))
+    (row,) = substitution_adjusted_scores(scores, stockouts, effects).collect()
     assert (row.score, row.adjusted_score) == pytest.approx((0.25, 1 - 0.2 / 2 - 0.5 / 2))
 
 
@@ -103,7 +109,7 @@ def test_odd_rows_leave_plans_and_effects_in_range(spark):
         bought_at = at(chance.choice(WEEKS), chance.randrange(10080))
         fleet.purchase(location, product, bought_at, badge=chance.randrange(9))
     tables = fleet.inputs(spark, "purchases", "products")
-    plan, effects = restock_plan(*tables).toPandas(), substitution_effects(*tables).toPandas()
+    plan, effects = restock_plan(*tables).toPandas(), effects_of(*tables)
     assert plan.quantity.any() and (plan.expected_units_sold <= plan.quantity).all()
     assert np.isfinite(plan.expected_score_gain).all() and (plan.expected_score_gain >= 0).all()
     assert len(effects) and effects.gap_weight.between(0, 1).all()

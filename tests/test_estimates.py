@@ -8,7 +8,7 @@ import pytest
 
 from stockcurves import read_inputs
 from stockcurves.operators.partial_scoring import sampled_fleet_score
-from stockcurves.operators.purchases import approx_popular_products
+from stockcurves.operators.sketches import approx_popular_products
 from stockcurves.plans import estimates
 from stockcurves.plans.curves import thin_consumption_curves
 from tests.compare import by_definition, run_sql, with_terms

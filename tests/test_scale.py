@@ -14,9 +14,10 @@ from stockcurves.operators.location_weeks import location_weeks
 from stockcurves.operators.ranking import with_positions
 from stockcurves.plans import all_queries
 from stockcurves.schemas import INVENTORY, SCORES
+from stockcurves.sources.csv_files import CsvInputs
 from stockcurves.sources.week_table import WeekTable
 from stockcurves.workspace import shared_root, work_folder
-from tests.fleets import FULL, WEEKS, Fleet
+from tests.fleets import FULL, WEEKS, Fleet, write_csv_example
 
 QUERIES = all_queries()
 
@@ -85,6 +86,15 @@ def test_a_lookup_opens_one_week_and_pushes_its_location_down(spark, tmp_path):
     assert "EqualTo(location,hall)" in plan
 
 
+@pytest.mark.parametrize("one_line_rows", [False, True])
+def test_one_csv_file_is_decoded_by_several_tasks(spark, tmp_path, one_line_rows):
+    files = CsvInputs(write_csv_example(tmp_path), one_line_rows=one_line_rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        _, curves = files.read(spark)
+        assert curves.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism // 2, 4)
+        assert sorted(row.curve_id for row in curves.collect()) == [1, 2, 3, 11, 12, 13, 14]
+
+
 def test_an_id_that_is_hot_on_both_sides_does_not_multiply(spark):
     fleet = Fleet()
     for number in range(500):
