@@ -1,7 +1,6 @@
 """Run the jobs and queries from the command line."""
 
 import argparse
-import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
@@ -10,8 +9,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcurves.errors import DataFaultError, MissingColumnsError
-from stockcurves.jobs import lookups
+from stockcurves.jobs import cleaning, lookups
 from stockcurves.jobs.backfill import backfill_scores
+from stockcurves.jobs.corrections import ScoreKeeper
 from stockcurves.jobs.publishing import publish_weeks
 from stockcurves.jobs.scoring import JobSettings, run_job
 from stockcurves.jobs.staging import load_staging
@@ -25,6 +25,7 @@ from stockcurves.streaming import STREAM_JOBS
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
+ArgumentSet = Callable[[argparse.ArgumentParser], None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -65,14 +66,35 @@ def _score_database(spark: SparkSession, options: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the scores of every week whose data has no fault, and print a line per week."""
     inputs = read_inputs(spark, options.tables)
-    weeks = publish_weeks(*inputs, options.score_table, strict=options.strict)
+    weeks = publish_weeks(*inputs, options.output, strict=options.strict)
     for week in sorted(weeks.collect()):
         print(week.week_start, week.status, week.rows_written)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill a score table with all weeks, going on from where an earlier run stopped."""
-    backfill_scores(*read_inputs(spark, options.tables), options.score_table)
+    backfill_scores(*read_inputs(spark, options.tables), options.output)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the sound and repaired curves, and a report of all malformed ones."""
+    cleaning.write_repaired_curves(read_table(spark, options.tables, "curves"), options.output)
+
+
+def _build_inputs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a menu and a curve table from the raw readings and purchases."""
+    feeds = [read_table(spark, options.tables, name) for name in ["stock_readings", "purchases"]]
+    cleaning.write_inputs_from_feeds(*feeds, options.output)
+
+
+def _apply_deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the deliveries into stored curves and rescore what they affect."""
+    menu, curves, deliveries = read_inputs(spark, options.tables, "curve_deliveries")
+    keeper = ScoreKeeper(menu, options.job_folder)
+    keeper.start_with(curves)
+    keeper.apply(deliveries)
+    if options.export:
+        keeper.scores.read().write.parquet(options.export)
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,6 +110,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     static = [read_table(spark, options.tables, name) for name in job_class.static_tables]
     job = job_class(spark, options.job_folder, *static)
     job.start(options.inbox, options.every, options.max_files).awaitTermination()
+    if options.export:
+        job.result().write.parquet(options.export)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,49 +146,34 @@ def _staged_inputs(options: argparse.Namespace) -> StagedInputs:
 
 
 def _parser() -> argparse.ArgumentParser:
-    files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("input_folder")
-    files.add_argument("--menu-file", default=CsvInputs.menu_file)
-    files.add_argument("--curves-file", default=CsvInputs.curves_file)
-    files.add_argument(
-        "--one-line-rows", action="store_true", help="no field has a line break: split large files"
-    )
-
-    database = argparse.ArgumentParser(add_help=False)
-    database.add_argument(
-        "--jdbc", type=Path, help="TOML file with url, user and password; else Spark's catalog"
-    )
-    database.add_argument("--menu-table", default=StagedInputs.menu_table)
-    database.add_argument("--curves-table", default=StagedInputs.curves_table)
-
-    strict = argparse.ArgumentParser(add_help=False)
-    strict.add_argument("--strict", action="store_true", help="fail on any fault in the data")
-    faults = argparse.ArgumentParser(add_help=False, parents=[strict])
-    faults.add_argument("--quarantine", help="new folder for the report of faulty location-weeks")
-
-    weekly = argparse.ArgumentParser(add_help=False)
-    weekly.add_argument("tables", help="folder of Parquet input tables")
-    weekly.add_argument("score_table", help="folder of the score table, divided by week")
-
     parser = argparse.ArgumentParser(prog="stockcurves", description=__doc__)
     parser.add_argument("--master", help="for example local[*]; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command, *parents: argparse.ArgumentParser):
-        summary = inspect.getdoc(run)
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+    def command(name: str, run: Command, *shared: ArgumentSet) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        for add_arguments in shared:
+            add_arguments(added)
         return added
 
-    score_csv = command("score-csv", _score_csv, files, faults)
+    score_csv = command("score-csv", _score_csv, _csv_arguments, _fault_arguments)
     score_csv.add_argument("output_folder")
     score_csv.add_argument("--name", default=CsvResult.name)
 
-    command("load-staging", _load_staging, files, database)
-    score_database = command("score-database", _score_database, database, faults)
-    score_database.add_argument("--result-table", default=ResultTable.table)
-    command("publish", _publish, weekly, strict)
-    command("backfill", _backfill, weekly)
+    command("load-staging", _load_staging, _csv_arguments, _database_arguments)
+    score_tables = command("score-database", _score_database, _database_arguments, _fault_arguments)
+    score_tables.add_argument("--result-table", default=ResultTable.table)
+
+    publish = command("publish", _publish, _table_arguments)
+    publish.add_argument("--strict", action="store_true", help="fail on the first faulty week")
+    command("backfill", _backfill, _table_arguments)
+    command("repair", _repair, _table_arguments)
+    command("build-inputs", _build_inputs, _table_arguments)
+
+    deliveries = command("apply-deliveries", _apply_deliveries)
+    deliveries.add_argument("tables", help="folder of Parquet input tables")
+    _job_arguments(deliveries)
 
     lookup = command("lookup", _lookup)
     lookup.add_argument("result", help="a CSV result or a score table")
@@ -174,13 +183,44 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("inbox", help="folder with a subfolder of Parquet files per feed")
-    stream.add_argument("job_folder", help="folder for the job's tables and progress")
+    _job_arguments(stream)
     stream.add_argument("--tables", help="folder of the static tables that the job needs")
     stream.add_argument("--every", help="for example '5 minutes'; else stop when caught up")
     stream.add_argument("--max-files", type=int, help="files per feed and batch")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("tables", help="folder of Parquet input tables")
-    query.add_argument("output")
+    _table_arguments(query)
     return parser
+
+
+def _table_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("tables", help="folder of Parquet input tables")
+    command.add_argument("output", help="folder to write to")
+
+
+def _csv_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input_folder")
+    command.add_argument("--menu-file", default=CsvInputs.menu_file)
+    command.add_argument("--curves-file", default=CsvInputs.curves_file)
+    command.add_argument(
+        "--one-line-rows", action="store_true", help="no field has a line break: split large files"
+    )
+
+
+def _database_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--jdbc", type=Path, help="TOML file with url, user and password; else Spark's catalog"
+    )
+    command.add_argument("--menu-table", default=StagedInputs.menu_table)
+    command.add_argument("--curves-table", default=StagedInputs.curves_table)
+
+
+def _fault_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--strict", action="store_true", help="fail on any fault in the data")
+    command.add_argument("--quarantine", help="new folder for the report of faulty location-weeks")
+
+
+def _job_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("job_folder", help="folder in which the job keeps its state between runs")
+    command.add_argument("--export", help="new folder for a copy of the result at the end")

@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They write nothing but checkpoints."""
+"""Functions from DataFrames to DataFrames. They write only to the shared work folder."""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcurves.jobs.scoring import run_scoring
-from stockcurves.operators import availability, scoring, weighted_scores
+from stockcurves.models import corrected_profiles
+from stockcurves.operators import scoring, weighted_scores
 from stockcurves.sources.tables import read_inputs, read_table
 
 
@@ -46,4 +47,4 @@ def category_service_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_corrected_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's typical demand, giving less weight to moments when it was poorly stocked."""
-    return availability.stockout_corrected_profiles(*read_inputs(spark, data_dir))
+    return corrected_profiles.stockout_corrected_profiles(*read_inputs(spark, data_dir))

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from stockcurves.cli import main
-from stockcurves.streaming.purchases import HourlyDemand
 from tests.fleets import WEEK, Fleet, at, write_csv_example
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -17,7 +16,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 def tables(tmp_path) -> str:
     fleet = Fleet()
     fleet.demand("hall")
-    fleet.shelf("hall", "tea")
+    fleet.delivery(fleet.shelf("hall", "tea"), "[0, 10079]", "[0, 0]")
+    fleet.reading("hall", "tea", at(WEEK, 0), 1)
     fleet.purchase("hall", "tea", at(WEEK, 5))
     return fleet.write(tmp_path / "tables")
 
@@ -50,12 +50,26 @@ def test_write_a_score_table(spark, tables, tmp_path, command):
     assert spark.read.parquet(f"{tmp_path}/scores").first().score == pytest.approx(1)
 
 
+@pytest.mark.parametrize(
+    ("command", "table"), [("repair", "curves"), ("build-inputs", "curves.parquet")]
+)
+def test_write_a_curve_table(spark, tables, tmp_path, command, table):
+    assert main([command, tables, f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == 2
+
+
+def test_apply_deliveries(spark, tables, tmp_path):
+    assert main(["apply-deliveries", tables, f"{tmp_path}/job", "--export", f"{tmp_path}/now"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/now").first().score == 0
+
+
 def test_stream_until_caught_up(spark, tables, tmp_path):
     feed = tmp_path / "inbox" / "purchases"
     feed.mkdir(parents=True)
     shutil.copy(Path(tables, "purchases.parquet"), feed)
-    assert main(["stream", "hourly-demand", str(feed.parent), f"{tmp_path}/job"]) == 0
-    assert HourlyDemand(spark, f"{tmp_path}/job").result().first().units == 1
+    folders = [str(feed.parent), f"{tmp_path}/job", "--export", f"{tmp_path}/hours"]
+    assert main(["stream", "hourly-demand", *folders]) == 0
+    assert spark.read.parquet(f"{tmp_path}/hours").first().units == 1
 
 
 def test_run_a_named_query(spark, tables, tmp_path):

@@ -21,6 +21,9 @@ from tests.fleets import FULL, WEEKS, Fleet, write_csv_example
 
 QUERIES = all_queries()
 
+PYTHON_STEP = "EvalPython|InArrow|InPandas"
+UNBOUNDED_STEP = "Cartesian|NestedLoop|SinglePartition|BroadcastExchange"
+
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -51,7 +54,7 @@ def whole_scan_descriptions(spark):
         "daily_menu_score",
         "popularity_weighted_score",
         "category_service_score",
-        "stockout_corrected_profiles",
+        "service_by_hour_of_week",
         "availability_at_knots",
         "consumption_by_minute",
         "product_score_loss",
@@ -61,7 +64,14 @@ def whole_scan_descriptions(spark):
 )
 def test_no_python_no_cross_join_and_no_single_task(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    assert not re.search("EvalPython|Cartesian|NestedLoop|SinglePartition|BroadcastExchange", plan)
+    assert not re.search(f"{PYTHON_STEP}|{UNBOUNDED_STEP}", plan)
+
+
+def test_corrected_profiles_hand_python_only_one_row_per_week(spark, small_dir):
+    plan = plan_of(QUERIES["stockout_corrected_profiles"](spark, small_dir))
+    assert not re.search(UNBOUNDED_STEP, plan)
+    (python_step,) = re.findall(f".*(?:{PYTHON_STEP}).*", plan)
+    assert "product_count#" in python_step and "product#" not in python_step
 
 
 @pytest.mark.parametrize("name", ["explode_knots", "drop_unchanged_knots"])
