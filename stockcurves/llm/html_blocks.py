@@ -23,14 +23,11 @@ _IGNORED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
 _NUMBERED = frozenset(["div", "table", "tr", "td"])
-_ENDS_OPEN = {
-    "li": ("li",),
-    "dd": ("dd", "dt"),
-    "dt": ("dd", "dt"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
+_TABLE_PARTS = frozenset(["table", "tr", "td", "th"])
+
+# What a tag ends without saying so: the innermost block, or the innermost part of a table.
+_ENDS_BLOCK = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt")}
+_ENDS_TABLE_PART = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 
 # Tags, and words in a class, id or role, by which a page says that something is not its article.
 _FURNITURE_TAGS = frozenset(
@@ -90,8 +87,9 @@ class _Element(NamedTuple):
     tag: str
     role: int
     children: dict[str, int]
-    in_link: bool
-    is_hidden: bool
+    table_part: str = ""
+    in_link: bool = False
+    is_hidden: bool = False
 
 
 def parse_page(markup: str, site: int = 0) -> Page:
@@ -128,7 +126,7 @@ class _Reader:
     def __init__(self, site: int):
         top = token_of(0, str(site))
         self.page = Page({top: Role(None, TOP, False, -1, 1)})
-        self._open = [_Element(TOP, top, {}, False, False)]
+        self._open = [_Element(TOP, top, {})]
         self._open_tags = Counter()
         self._parts, self._linked, self._position = [], 0, 0
 
@@ -153,7 +151,9 @@ class _Reader:
         if tag in _BLOCKS:
             self.end_block()
             self.close("p")
-            while (inner := self.page.roles[self._open[-1].role].tag) in _ENDS_OPEN.get(tag, ()):
+            while (inner := self.page.roles[self._open[-1].role].tag) in _ENDS_BLOCK.get(tag, ()):
+                self.close(inner)
+            while (inner := self._open[-1].table_part) in _ENDS_TABLE_PART.get(tag, ()):
                 self.close(inner)
             role, children = self._role(tag, words, is_furniture, position), {}
         elif attributes.endswith("/") and tag != "a":
@@ -163,7 +163,8 @@ class _Reader:
             is_hidden |= is_furniture and not (self._open_tags["pre"] or self._open_tags["code"])
         outer = self._open[-1]
         in_link = outer.in_link or (tag == "a" and "href" in attributes.lower())
-        self._open.append(_Element(tag, role, children, in_link, outer.is_hidden or is_hidden))
+        part = tag if tag in _TABLE_PARTS else outer.table_part
+        self._open.append(_Element(tag, role, children, part, in_link, outer.is_hidden | is_hidden))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
