@@ -1,7 +1,7 @@
 """Toxicity as ordered severity grades, predicted by cumulative-link regression.
 
 Grade 0 is harmless, and higher grades are worse. The features are a text's words and their first
-letters, each as ``log2(1 + count)``. Spark screens them by a trend test, and the model is fitted on
+letters, each as ``log2(1 + count)``. Spark screens them at every threshold, and the model is fitted on
 a bounded sample of labelled documents. Scoring reads whole texts and needs no shuffle.
 
 A null text is empty and has no features. Labels with a null id or a null or negative grade are
@@ -37,8 +37,8 @@ _PROBE_BITS = 20
 class Training:
     """The bounds of a fit.
 
-    It uses at most ``max_rows`` labelled documents and the ``max_features`` features whose trend
-    over the grades is clearest, if it reaches ``min_z``. A higher ``penalty`` keeps fewer of them.
+    It uses at most ``max_rows`` labelled documents and the ``max_features`` features that part the
+    grades best, with a z-score from ``min_z``. A higher ``penalty`` keeps fewer of them.
     """
 
     max_rows: int = 20_000
@@ -158,14 +158,21 @@ def _training_rows(
 
 
 def _screened_features(sample: DataFrame, training: Training) -> np.ndarray:
-    """The features whose documents' grades differ most from chance (Cochran-Armitage test)."""
-    total, mean, variance = sample.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
-    if not variance:
+    """The features whose documents lie above some threshold far more or less often than others."""
+    by_grade = dict(sample.groupBy("grade").count().collect())
+    if len(by_grade) < 2:
         return np.empty(0, np.int64)
-    texts, grades = F.sum("texts"), F.sum("grades")
-    z = F.try_divide(F.abs(grades - texts * mean), F.sqrt(variance * texts * (1 - texts / total)))
+    total, texts = sum(by_grade.values()), F.sum("texts")
+
+    def z_score(threshold: int) -> Column:
+        share = sum(count for grade, count in by_grade.items() if grade > threshold) / total
+        above = F.sum(F.when(F.col("grade") > threshold, F.col("texts")).otherwise(0))
+        spread = F.sqrt(share * (1 - share) * texts * (1 - texts / total))
+        return F.try_divide(F.abs(above - texts * share), spread)
+
+    z = F.greatest(F.lit(0), *map(z_score, sorted(by_grade)[:-1]))
     chosen = (
-        sample.mapInArrow(_feature_totals, "feature long, texts long, grades long")
+        sample.mapInArrow(_feature_counts, "feature long, grade int, texts long")
         .groupBy("feature")
         .agg(texts.alias("texts"), F.round(z, 6).alias("z"))
         .where((F.col("texts") > 1) & (F.col("z") >= training.min_z))
@@ -201,18 +208,19 @@ def _occurrences(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.nd
     return np.tile(words.text_index, 2), features
 
 
-def _feature_totals(batches: Batches) -> Batches:
-    """For each feature, the number of texts that hold it and the sum of their grades."""
+def _feature_counts(batches: Batches) -> Batches:
+    """For each feature and grade, the number of texts that have both."""
     hasher = WordHasher()
     for batch in slices(batches, max_bytes=2 << 20):
-        rows, features = _occurrences(hasher, batch["text"])
-        distinct, columns = np.unique(features, return_inverse=True)
-        cells = np.sort(columns * len(batch) + rows)
-        columns, rows = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(batch))
-        grades = np.bincount(columns, batch["grade"].to_numpy()[rows]).astype(np.int64)
-        yield pa.record_batch(
-            [distinct, np.bincount(columns), grades], ["feature", "texts", "grades"]
-        )
+        grades = batch["grade"].to_numpy()
+        for grade in np.unique(grades):
+            rows, features = _occurrences(hasher, batch["text"].filter(grades == grade))
+            distinct, columns = np.unique(features, return_inverse=True)
+            cells = np.sort(columns * len(batch) + rows)
+            texts = np.bincount(cells[np.diff(cells, prepend=-1) > 0] // len(batch))
+            yield pa.record_batch(
+                {"feature": distinct, "grade": np.full(len(distinct), grade), "texts": texts}
+            )
 
 
 def _project(features: np.ndarray, batches: Batches) -> Batches:
