@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -17,8 +18,9 @@ from stockcurves.llm.documents import texts_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The more text is encoded at once, the more of its words are repeats.
-ENCODE_BYTES = 32 << 20
+# These bound a task's memory: the text that it encodes at once, and the words that it remembers.
+ENCODE_BYTES = 4 << 20
+MEMO_BYTES = 24 << 20
 
 # In UTF-8, white space begins with a byte up to the space or with one of these.
 _SPACE, _WHITE_SPACE_LEADS = 0x20, (0xC2, 0xE1, 0xE2, 0xE3)
@@ -38,12 +40,16 @@ class Encoder:
     """Encodes whole texts without special tokens. Their strings in a text are ordinary text."""
 
     def __init__(self, vocabulary: str):
+        # A task has one core, and every further thread would hold on to memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
         ids = tokenizer.get_vocab()
         self.largest_id = max(ids.values())
+        self._pieces = pa.array([], pa.large_string())
+        self._piece_ids = pa.array([], pa.large_list(pa.uint32()))
         self._token_bytes = None
         if _is_plain_byte_bpe(tokenizer):
             self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
@@ -77,16 +83,27 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         pieces = _strings(data, cuts).dictionary_encode()
 
-        data, piece_offsets = _buffers(pieces.dictionary)
-        begins_string = ~_word_starts(data, piece_offsets)[piece_offsets]
-        begins_string[::512] = True
-        ids, _ = self._encode_each(_strings(data, piece_offsets[begins_string]))
-        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets)
+        places = pc.index_in(pieces.dictionary, self._pieces).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places = np.where(is_new, len(self._pieces) + np.cumsum(is_new) - 1, places)
+        new = pieces.dictionary.filter(is_new)
+        piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(new)])
+        if self._pieces.nbytes + new.nbytes + piece_ids.nbytes <= MEMO_BYTES:
+            self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, new]), piece_ids
 
-        encoded = pa.LargeListArray.from_arrays(id_offsets, ids).take(pieces.indices)
+        encoded = piece_ids.take(places).take(pieces.indices)
         first_pieces = np.searchsorted(cuts, text_offsets)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[first_pieces]
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Encode many pieces as one string, and part their ids by the bytes that tokens spell."""
+        data, offsets = _buffers(pieces)
+        begins_string = ~_word_starts(data, offsets)[offsets]
+        begins_string[::512] = True
+        ids, _ = self._encode_each(_strings(data, offsets[begins_string]))
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(id_offsets, ids)
+
 
 def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``n_tokens``, counting one end token. A null text is empty."""
