@@ -97,5 +97,20 @@ PURCHASES = schema_of(
 )
 PRODUCTS = schema_of(product=STRING, category=STRING, price_cents=INT)
 SITES = schema_of(location=STRING, region=STRING, site_kind=STRING, headcount=INT)
+CAPACITIES = schema_of(location=STRING, product=STRING, capacity=INT)
+SHELF_LIVES = schema_of(product=STRING, life_hours=INT)
+RESTOCK_TERMS = schema_of(location=STRING, visit_cents=INT, unit_cents=INT, shelf_budget_cents=INT)
+ORDERS = schema_of(
+    order_id=LONG,
+    plan=STRING,
+    location=STRING,
+    product=STRING,
+    week_start=DATE,
+    minute=INT,
+    quantity=INT,
+)
+MEMBER_VISITS = schema_of(
+    visit_id=LONG, member_id=LONG, location=STRING, visited_at=WALL_CLOCK, product=STRING
+)
 SCORES = schema_of(location=STRING, week_start=DATE, score=DOUBLE)
 TEXT_SCORES = schema_of(location=STRING, week_start=STRING, score=DOUBLE)

@@ -14,6 +14,11 @@ TABLE_SCHEMAS = {
     "purchases": schemas.PURCHASES,
     "products": schemas.PRODUCTS,
     "sites": schemas.SITES,
+    "shelf_capacities": schemas.CAPACITIES,
+    "shelf_lives": schemas.SHELF_LIVES,
+    "restock_terms": schemas.RESTOCK_TERMS,
+    "restock_orders": schemas.ORDERS,
+    "member_visits": schemas.MEMBER_VISITS,
 }
 
 

@@ -12,6 +12,12 @@ from stockcurves.sources.tables import TABLE_SCHEMAS
 
 # Sums that are rounded to nine decimals may fall on either side of a tie.
 TIE_TOLERANCE = 1.5e-9
+ROUNDED_COLUMNS = {"missed_demand", "score_loss", "lowest_ratio/demand"}
+
+# Values that are copied or interpolated must agree however small they are. Sums may differ by what
+# is left when their terms cancel.
+UNSUMMED_COLUMNS = {"y", "x/demand"}
+CANCELLATION = 1e-13
 
 
 def run_sql(data_dir: str, statement: str, **extra_tables: pa.Table) -> pa.Table:
@@ -41,8 +47,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
-    for name, found, wanted in zip(actual.column_names, _ordered(actual), _ordered(expected)):
-        _assert_same_values(found, wanted, name)
+    names = actual.column_names
+    for before, name, *values in zip(["", *names], names, _ordered(actual), _ordered(expected)):
+        _assert_same_values(*values, name, _tolerance({name, f"{before}/{name}"}))
+
+
+def _tolerance(spellings: set[str]) -> float:
+    """A name that several tables use is listed together with the column before it."""
+    if spellings & ROUNDED_COLUMNS:
+        return TIE_TOLERANCE
+    return 0 if spellings & UNSUMMED_COLUMNS else CANCELLATION
 
 
 def _types(table: pa.Table) -> dict[str, str]:
@@ -59,12 +73,14 @@ def _ordered(table: pa.Table) -> list[pa.ChunkedArray]:
         return rows.to_arrow_table().columns
 
 
-def _assert_same_values(found: pa.ChunkedArray, wanted: pa.ChunkedArray, name: str) -> None:
+def _assert_same_values(
+    found: pa.ChunkedArray, wanted: pa.ChunkedArray, name: str, tolerance: float = 0
+) -> None:
     assert found.is_null().equals(wanted.is_null()), f"the nulls of {name} differ"
     if pa.types.is_list(found.type):
         _assert_same_values(pc.list_value_length(found), pc.list_value_length(wanted), name)
-        _assert_same_values(pc.list_flatten(found), pc.list_flatten(wanted), name)
+        _assert_same_values(pc.list_flatten(found), pc.list_flatten(wanted), name, tolerance)
     elif pa.types.is_floating(found.type):
-        np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=TIE_TOLERANCE, err_msg=name)
+        np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=tolerance, err_msg=name)
     elif not found.equals(wanted):
         assert found.to_pylist() == wanted.to_pylist(), name

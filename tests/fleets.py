@@ -74,7 +74,7 @@ def day_text(week: date, day: int = 0) -> str:
 
 
 class Fleet:
-    """Rows for the seven input tables. The methods that add a curve return its id."""
+    """Rows for the input tables. The methods that add a curve return its id."""
 
     def __init__(self):
         self.rows = {name: [] for name in TABLE_SCHEMAS}
@@ -117,6 +117,13 @@ class Fleet:
         self.rows["curve_deliveries"].append(row)
         return row[0]
 
+    def order(self, plan, location, product, minute, quantity, week=WEEK) -> None:
+        row = (next(self.ids), plan, location, product, week, minute, quantity)
+        self.rows["restock_orders"].append(row)
+
+    def visit(self, member, location, visited_at, product) -> None:
+        self.rows["member_visits"].append((next(self.ids), member, location, visited_at, product))
+
     def arrow(self, name: str) -> pa.Table:
         schema = to_arrow_schema(TABLE_SCHEMAS[name])
         records = [dict(zip(schema.names, row)) for row in self.rows[name]]
@@ -152,9 +159,24 @@ def awkward_fleet(seed: int) -> Fleet:
     fleet.rows["sites"] = [(name, *map(chance.choice, attributes)) for name in AWKWARD_NAMES[:-2]]
     for rows in fleet.rows.values():
         chance.shuffle(rows)
+    _add_restocking(fleet, chance, products)
     return fleet
 
 
+def _add_restocking(fleet: Fleet, chance: random.Random, products: list) -> None:
+    amounts = [None, 0, *range(50, 2000, 100)]
+    fleet.rows["restock_terms"] = [(name, *chance.choices(amounts, k=3)) for name in AWKWARD_NAMES]
+    fleet.rows["shelf_lives"] = list(zip(products[1:], [1, 24, 0, None, 2**31 - 1, 10]))
+    for location, product in itertools.product([None, *AWKWARD_NAMES], products):
+        for capacity in chance.choices([None, -1, 0, 2, 5, 11], k=chance.randint(0, 2)):
+            fleet.rows["shelf_capacities"].append((location, product, capacity))
+        for minute in [*_minutes(chance, 40), 0, 10079, -1, 10080, None]:
+            plan, week = chance.choice(["early", "late", None]), chance.choice([None, *WEEKS[:3]])
+            fleet.order(plan, location, product, minute, chance.choice([1, 2, 9, 0, None]), week)
+    fleet.order("unusable", None, None, None, None)
+    fleet.rows["restock_orders"] += fleet.rows["restock_orders"][::10]
+
+
 def _minutes(chance: random.Random, most: int) -> list[int]:
     """Minutes that often coincide with each other and with the edges of hours and days."""
     edges = [1, 59, 60, 600, 601, 1439, 1440, 2040, 5040, 8790, 10078]
