@@ -25,6 +25,10 @@ class DataFaultError(ValueError):
         super().__init__(f"{subject} failed validation: {listed}")
 
 
+class AlreadyProvisionedError(RuntimeError):
+    """A database that was to be set up is not empty."""
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
     """Return ``columns`` of ``frame``, or say which are missing. Extra columns are no error."""
     if not isinstance(frame, DataFrame):

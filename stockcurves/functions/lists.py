@@ -39,14 +39,15 @@ def whole_minutes(values: str) -> Column:
 
 def bracket_text(values: Column) -> Column:
     """A list in file form. A null element is written ``None``; a null list stays null."""
-    return _as_text(values, "[", ", ", "None", "]")
+    elements = F.array_join(values.cast("array<string>"), ", ", "None")
+    return F.concat(F.lit("["), elements, F.lit("]"))
 
 
 def brace_text(values: Column) -> Column:
     """A list in database form. A null element is written ``NULL``; a null list stays null."""
-    return _as_text(values, "{", ",", "NULL", "}")
+    return rebraced(bracket_text(values))
 
 
-def _as_text(values: Column, opening: str, separator: str, missing: str, closing: str) -> Column:
-    elements = F.array_join(values.cast("array<string>"), separator, missing)
-    return F.concat(F.lit(opening), elements, F.lit(closing))
+def rebraced(text: Column | str) -> Column:
+    """List text in file form turned into database form, without reading it."""
+    return F.replace(F.translate(text, "[] ", "{}"), F.lit("None"), F.lit("NULL"))

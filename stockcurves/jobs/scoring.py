@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.errors import DataFaultError
@@ -14,6 +14,7 @@ from stockcurves.operators.validation import curve_key_violations
 from stockcurves.schemas import SCORES
 from stockcurves.sources.csv_files import CsvInputs, CsvResult
 from stockcurves.sources.database import ResultTable, StagedInputs
+from stockcurves.sources.text_curves import is_undecodable
 from stockcurves.workspace import checkpointed, stored, work_folder
 
 log = logging.getLogger(__name__)
@@ -41,10 +42,15 @@ class JobSettings:
 
 @dataclass(frozen=True)
 class JobReport:
-    """What a job found in its input, and where its results are."""
+    """What a job found in its input, and where its results are.
+
+    ``undecodable_curves`` have a missing or unreadable week or list. One without a week belongs to
+    no location-week, so it is left out of the scores without putting any of them in quarantine.
+    """
 
     locations: int
     weeks: int
+    undecodable_curves: int
     quarantined_count: int
     quarantine_path: str
     output: str
@@ -78,15 +84,22 @@ def run_job(spark: SparkSession, settings: JobSettings) -> JobReport:
     """Read, validate, score and write as ``settings`` say.
 
     Scoring scans the curves more than once, so their text is decoded into Parquet beforehand.
+    A strict job also fails on any curve that cannot be decoded.
     """
     menu, curves = settings.inputs.read(spark)
+    decoding = Observation()
+    curves = curves.observe(decoding, F.count(F.when(is_undecodable(), 1)).alias("undecodable"))
     menu, curves = stored(menu.drop("menu_date")), stored(curves)
+    if undecodable := decoding.get["undecodable"]:
+        if settings.strict:
+            raise DataFaultError("the input", {"undecodable_curve": undecodable})
+        log.warning("%d curves have an unreadable week or list", undecodable)
     locations, weeks = count_locations_and_weeks(menu, curves)
     log.info("The input has %d locations and %d weeks", locations, weeks)
     run = run_scoring(menu, curves, settings.quarantine_path, strict=settings.strict)
     output = settings.result.write(run.scores)
     log.info("Wrote the scores to %s", output)
-    return JobReport(locations, weeks, run.quarantined_count, run.quarantine_path, output)
+    return JobReport(locations, weeks, undecodable, run.quarantined_count, run.quarantine_path, output)
 
 
 def score_csv_folder(spark: SparkSession, input_folder: str, output_folder: str) -> JobReport:

@@ -1,23 +1,64 @@
 """Loading the CSV inputs into staging tables, and looking at what arrived there."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcurves.errors import AlreadyProvisionedError
 from stockcurves.functions.knots import finite_or_null
 from stockcurves.functions.lists import decode_list
 from stockcurves.operators.balance import skew_join
 from stockcurves.schemas import INVENTORY_ID, PROFILE_ID
 from stockcurves.sources.csv_files import CsvInputs
-from stockcurves.sources.database import StagedInputs
+from stockcurves.sources.database import Database, StagedInputs
+from stockcurves.sources.text_curves import is_undecodable
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Provisioned:
+    """A new database's staging tables, and how many of their curves cannot be decoded."""
+
+    staging: StagedInputs
+    undecodable_curves: int
+
+
+def provision_database(
+    spark: SparkSession,
+    files: CsvInputs,
+    database: Database,
+    staging_schema: str = "staging",
+    result_schema: str = "results",
+) -> Provisioned:
+    """Create both schemas in an empty database, and stage the CSV inputs there.
+
+    If either schema exists, this raises :class:`AlreadyProvisionedError` and writes nothing.
+    """
+    schemas = [staging_schema, result_schema]
+    if found := [schema for schema in schemas if database.has_schema(spark, schema)]:
+        raise AlreadyProvisionedError(f"the database already has {' and '.join(found)}")
+    inputs = files.read_text(spark)
+    for schema in schemas:
+        database.create_schema(spark, schema)
+    staging = StagedInputs(database, f"{staging_schema}.menu", f"{staging_schema}.curves")
+    staging.append(*inputs)
+    undecodable = staging.read(spark)[1].where(is_undecodable()).count()
+    log.info("Staged %s; %d curves have an unreadable week or list", files.folder, undecodable)
+    return Provisioned(staging, undecodable)
+
+
+def audit_staging(spark: SparkSession, staging: StagedInputs) -> DataFrame:
+    """For each staged column: its rows, nulls, exact distinct values and code points."""
+    menu, curves = staging.read_text(spark)
+    return _audit(menu, "menu").union(_audit(curves, "curves"))
+
+
 def load_staging(spark: SparkSession, files: CsvInputs, staging: StagedInputs) -> None:
     """Append the CSV inputs to the staging tables, creating those if they are absent."""
-    staging.append(*files.read(spark))
+    staging.append(*files.read_text(spark))
     log.info("Loaded %s into %s and %s", files.folder, staging.menu_table, staging.curves_table)
 
 
@@ -32,3 +73,24 @@ def staged_curves(spark: SparkSession, staging: StagedInputs) -> DataFrame:
     decoded = curves.withColumn("y", decode_list("y")).withColumn("y", finite_or_null("y"))
     listed = skew_join(decoded.withColumnRenamed("x", "x_text"), menu_rows, ["curve_id"], "left")
     return listed.fillna({"menu_rows": 0})
+
+
+def _audit(table: DataFrame, name: str) -> DataFrame:
+    """Each column also gets a cell that counts for no row, so that an empty table is listed."""
+    cells = ", ".join(f"'{column}', string({column})" for column in table.columns)
+    values = table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (column_name, value)")
+    listed = table.sparkSession.range(1).select(
+        F.explode(F.lit(table.columns)).alias("column_name"), F.lit(0).alias("count")
+    )
+    return (
+        values.groupBy("column_name", "value")
+        .count()
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy(F.lit(name).alias("table_name"), "column_name")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("sum(count * coalesce(length(value), 0)) AS characters"),
+        )
+    )

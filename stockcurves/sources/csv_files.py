@@ -33,32 +33,39 @@ _DIALECT = {
 class CsvInputs:
     """A folder with the two inputs of scoring. Lists are text like ``[0, 615, 10079]``.
 
-    Tasks can share a file only if no field holds a line break. Set ``one_line_rows`` where that is
-    certain, and otherwise deliver a large input as many files.
+    Tasks can share a file only if no field holds a line break. A name in the menu may hold one, but
+    no valid field of a curve does, hence the defaults. A row that breaks where it must not fails
+    the read.
     """
 
     folder: str
     menu_file: str = "menu.csv"
     curves_file: str = "curves.csv"
-    one_line_rows: bool = False
+    one_line_menu: bool = False
+    one_line_curves: bool = True
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Menu and typed curves. Raises if the folder, a file or a column is missing."""
+        menu, text_curves = self.read_text(spark)
+        return menu, decode_curves(text_curves)
+
+    def read_text(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """Menu and curves as they are written."""
         _require_path(spark, self.folder)
-        menu, curves = (
-            read_csv(spark, f"{self.folder}/{file}", schema, self.one_line_rows)
-            for file, schema in [(self.menu_file, MENU), (self.curves_file, TEXT_CURVES)]
+        return (
+            read_csv(spark, f"{self.folder}/{self.menu_file}", MENU, self.one_line_menu),
+            read_csv(spark, f"{self.folder}/{self.curves_file}", TEXT_CURVES, self.one_line_curves),
         )
-        # Decoding costs several times as much as reading, so do not leave it to a few tasks.
-        cores = spark.sparkContext.defaultParallelism
-        if not self.one_line_rows and len(curves.inputFiles()) < cores // 2:
-            curves = curves.repartition(cores)
-        return menu, decode_curves(curves)
 
     def write(self, menu: DataFrame, curves: DataFrame) -> None:
         """Export both tables whole. Fails if either is there already."""
+        self.write_text(menu, encode_curves(curves))
+
+    def write_text(self, menu: DataFrame, text_curves: DataFrame) -> None:
+        """As :meth:`write`, for curves that are text already."""
+        text_curves = require_columns(text_curves, TEXT_CURVES.names, "curves")
         write_csv(require_columns(menu, MENU.names, "menu"), f"{self.folder}/{self.menu_file}")
-        write_csv(encode_curves(curves, bracket_text), f"{self.folder}/{self.curves_file}")
+        write_csv(text_curves, f"{self.folder}/{self.curves_file}")
 
 
 @dataclass(frozen=True)

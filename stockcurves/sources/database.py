@@ -1,16 +1,18 @@
 """Staging and result tables, in Spark's catalog or in a database reached over JDBC."""
 
+import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcurves.errors import require_columns
-from stockcurves.functions.lists import brace_text
+from stockcurves.functions.lists import rebraced
 from stockcurves.schemas import INVENTORY_ID, MENU, SCORES, TEXT_CURVES
 from stockcurves.sources.headers import header_of, with_column_names, with_headers
-from stockcurves.sources.text_curves import decode_curves, encode_curves
+from stockcurves.sources.text_curves import decode_curves
 from stockcurves.workspace import checkpointed
 
 
@@ -21,7 +23,13 @@ class Database(Protocol):
         """The whole table. ``split_by`` is an integer column by which tasks may share the read."""
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to the table, creating it if it is absent. Rows already there never change."""
+        """Add rows, creating the table and its schema if absent. Earlier rows never change."""
+
+    def has_schema(self, spark: SparkSession, schema: str) -> bool:
+        """Whether the schema exists, in whatever case."""
+
+    def create_schema(self, spark: SparkSession, schema: str) -> None:
+        """Create the schema unless it exists."""
 
 
 @dataclass(frozen=True)
@@ -35,18 +43,23 @@ class CatalogDatabase:
 
     def append(self, rows: DataFrame, table: str) -> None:
         if schema := table.rpartition(".")[0]:
-            statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)"
-            arguments = {"schema": schema}
-            if self.location:
-                statement += " LOCATION :folder"
-                arguments["folder"] = f"{self.location}/{schema}"
-            rows.sparkSession.sql(statement, arguments)
+            self.create_schema(rows.sparkSession, schema)
         with_headers(rows).write.saveAsTable(table, mode="append")
 
+    def has_schema(self, spark: SparkSession, schema: str) -> bool:
+        return spark.catalog.databaseExists(schema)
+
+    def create_schema(self, spark: SparkSession, schema: str) -> None:
+        statement, arguments = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema}
+        if self.location:
+            statement += " LOCATION :folder"
+            arguments["folder"] = f"{self.location}/{schema}"
+        spark.sql(statement, arguments)
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
-    """Tables of a database such as PostgreSQL, whose schemas exist already.
+    """Tables of a database such as PostgreSQL.
 
     ``options`` go to Spark's JDBC source, for example ``user`` and ``password``. No more than
     ``connections`` tasks use the database at a time. Each writing task commits on its own, so an
@@ -64,10 +77,36 @@ class JdbcDatabase:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """The rows are computed first, or the few writing tasks would have to do that as well."""
+        if schema := table.rpartition(".")[0]:
+            self.create_schema(rows.sparkSession, schema)
         options = {"batchsize": self.rows_per_call, "numPartitions": self.connections}
         writer = with_headers(checkpointed(rows)).write.options(**{**options, **self.options})
         writer.jdbc(self.url, table, mode="append")
 
+    def has_schema(self, spark: SparkSession, schema: str) -> bool:
+        with closing(self._connect(spark)) as connection:
+            listed = connection.getMetaData().getSchemas()
+            names = [listed.getString("TABLE_SCHEM") for _ in iter(listed.next, False)]
+        return schema.strip('"').lower() in map(str.lower, names)
+
+    def create_schema(self, spark: SparkSession, schema: str) -> None:
+        if self.has_schema(spark, schema):
+            return
+        if not re.fullmatch(r"[A-Za-z]\w*", schema):
+            raise ValueError(f"only a schema with a plain name can be created, not {schema}")
+        with closing(self._connect(spark)) as connection:
+            connection.createStatement().executeUpdate(f"CREATE SCHEMA {schema}")
+
+    def _connect(self, spark: SparkSession):
+        """A Java connection, for the statements that Spark's JDBC source has no call for."""
+        java = spark._jvm
+        if driver := self.options.get("driver"):
+            java.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
+        properties = java.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        return java.java.sql.DriverManager.getConnection(self.url, properties)
+
     def _splitting(self, spark: SparkSession, table: str, column: str) -> dict[str, object]:
         bounds = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}'
         low, high = self._load(spark, query=bounds).collect()[0]
@@ -107,9 +146,14 @@ class StagedInputs:
             require_columns(curves, TEXT_CURVES.names, self.curves_table),
         )
 
-    def append(self, menu: DataFrame, curves: DataFrame) -> None:
-        """Add every row of both tables, copies and broken curves included."""
-        text_curves = encode_curves(curves, brace_text)
+    def append(self, menu: DataFrame, text_curves: DataFrame) -> None:
+        """Add every row of both tables, copies and unreadable text included.
+
+        Only the lists change, and only in their brackets, spaces and spelling of null.
+        """
+        text_curves = require_columns(text_curves, TEXT_CURVES.names, "curves").withColumns(
+            {"x": rebraced("x"), "y": rebraced("y")}
+        )
         self.database.append(require_columns(menu, MENU.names, "menu"), self.menu_table)
         self.database.append(text_curves, self.curves_table)
 

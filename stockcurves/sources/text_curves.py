@@ -1,33 +1,37 @@
 """Curves with their week and lists as text, the form they have in files and databases."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
 from stockcurves.functions.calendar import format_day, parse_day
 from stockcurves.functions.knots import finite_or_null
-from stockcurves.functions.lists import decode_list, whole_minutes
+from stockcurves.functions.lists import bracket_text, decode_list, whole_minutes
 from stockcurves.schemas import CURVES
 
 
 def decode_curves(text_curves: DataFrame) -> DataFrame:
     """Give ``week_start``, ``x`` and ``y`` their types, and keep all other columns.
 
-    No text raises. What is unreadable becomes null, and validation then reports the curve.
+    No text raises. What is unreadable becomes null: a curve without its lists is then malformed,
+    and one without a week is ignored by scoring. :func:`is_undecodable` finds both.
     """
     parsed = {"week_start": parse_day("week_start"), "x": decode_list("x"), "y": decode_list("y")}
     narrowed = {"x": whole_minutes("x"), "y": finite_or_null("y")}
     return text_curves.withColumns(parsed).withColumns(narrowed)
 
 
-def encode_curves(curves: DataFrame, list_text: Callable[[Column], Column]) -> DataFrame:
-    """The curves as text, with lists written by ``bracket_text`` or ``brace_text``."""
+def is_undecodable() -> Column:
+    """Whether a decoded curve's week or one of its lists was missing or unreadable."""
+    return F.expr("week_start IS NULL OR x IS NULL OR y IS NULL")
+
+
+def encode_curves(curves: DataFrame) -> DataFrame:
+    """The curves as text in file form."""
     return require_columns(curves, CURVES.names, "curves").withColumns(
         {
             "week_start": format_day("week_start"),
-            "x": list_text(F.col("x")),
-            "y": list_text(finite_or_null("y")),
+            "x": bracket_text(F.col("x")),
+            "y": bracket_text(finite_or_null("y")),
         }
     )

@@ -7,15 +7,18 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from stockcurves import DataFaultError, JobSettings, MissingColumnsError, read_inputs, run_job
+from stockcurves.errors import AlreadyProvisionedError
 from stockcurves.functions.knots import finite_or_null
 from stockcurves.jobs import lookups
 from stockcurves.jobs.scoring import score_csv_folder
-from stockcurves.jobs.staging import load_staging
+from stockcurves.jobs.staging import audit_staging, load_staging, provision_database
 from stockcurves.plans.lookups import scores_as_json
 from stockcurves.sources.csv_files import CsvInputs, CsvResult
 from stockcurves.sources.database import CatalogDatabase, JdbcDatabase, ResultTable, StagedInputs
+from stockcurves.sources.text_curves import encode_curves
 from stockcurves.sources.week_table import WeekTable
 from tests.compare import assert_same_rows, by_definition
 from tests.fleets import write_csv_example
@@ -102,7 +105,7 @@ def test_database_job_creates_its_tables_and_only_appends(spark, example, report
     inputs, result = StagedInputs(database), ResultTable(database)
     load_staging(spark, CsvInputs(example), inputs)
     stored = inputs.read_text(spark)[1].where("curve_id = 1").first()
-    assert stored[2:] == ("31.03.2025", "{0,5040,10079}", "{2.0,0.0,NULL}")
+    assert stored[2:] == ("31.03.2025", "{0,5040.0,10079}", "{2,0,NULL}")
 
     expected = lookups.read_scores(spark, report.output)
     assert run_job(spark, JobSettings(inputs, result)).quarantined_count == 1
@@ -111,10 +114,59 @@ def test_database_job_creates_its_tables_and_only_appends(spark, example, report
     assert_same_rows(result.read(spark).toArrow(), expected.union(expected).toArrow())
 
 
+def with_curve_rows(folder: Path, rows: str) -> CsvInputs:
+    """The example inputs with more curves, whose broken text is made up for the test."""
+    files = CsvInputs(write_csv_example(folder))
+    with (folder / "curves.csv").open("a", encoding="utf-8") as curves:
+        curves.write(rows)
+    return files
+
+
+BROKEN_CURVES = """\
+21,inventory,3.3.2025,"[1, None, 1]","[0, 615.5, 10079]"
+22,inventory,31.03.2025,"","[1, 2, 3,]"
+23,inventory,,,"[0, 10079]"
+"""
+
+
+def test_provisioning_stages_broken_text_as_it_is_and_happens_once(spark, tmp_path, database):
+    files, schemas = with_curve_rows(tmp_path, BROKEN_CURVES), ["first_load", "first_results"]
+    assert not any(database.has_schema(spark, schema) for schema in schemas)
+    provisioned = provision_database(spark, files, database, *schemas)
+    assert all(database.has_schema(spark, schema) for schema in schemas)
+    with pytest.raises(AlreadyProvisionedError):
+        provision_database(spark, files, database, "second_load", schemas[1])
+    assert not database.has_schema(spark, "second_load")
+
+    staged = provisioned.staging.read_text(spark)[1].where("curve_id > 20").collect()
+    assert provisioned.undecodable_curves == 3
+    assert [row[2:] for row in sorted(staged)] == [
+        ("3.3.2025", "{0,615.5,10079}", "{1,NULL,1}"),
+        ("31.03.2025", "{1,2,3,}", ""),
+        (None, "{0,10079}", None),
+    ]
+    audit = {row[:2]: row[2:] for row in audit_staging(spark, provisioned.staging).collect()}
+    assert len(audit) == 10 and audit["curves", "week_start"] == (10, 1, 3, 88)
+
+
+def test_a_job_counts_the_curves_that_it_cannot_decode(spark, tmp_path, caplog):
+    files = with_curve_rows(tmp_path, BROKEN_CURVES)
+    assert score_csv_folder(spark, files.folder, f"{tmp_path}/out").undecodable_curves == 3
+    assert "3 curves have an unreadable week or list" in caplog.text
+
+
+def test_a_line_break_in_a_curve_fails_the_read_unless_it_is_allowed(spark, tmp_path):
+    files = with_curve_rows(tmp_path, '21,inventory,31.03.2025,"[1, 1]","[0,\n10079]"\n')
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        files.read(spark)[1].collect()
+    curves = CsvInputs(files.folder, one_line_curves=False).read(spark)[1]
+    assert curves.where("curve_id = 21").first().x == [0, 10079]
+
+
 def test_every_row_survives_a_split_read_over_jdbc(spark, awkward_dir):
     menu, curves = read_inputs(spark, awkward_dir)
     tables = StagedInputs(JdbcDatabase("jdbc:derby:memory:awkward;create=true", connections=3))
-    tables.append(menu, curves)
+    tables.append(menu, encode_curves(curves))
     read_menu, read_curves = tables.read(spark)
     assert read_curves.rdd.getNumPartitions() == 3
     assert_same_rows(read_menu.toArrow(), menu.toArrow())
