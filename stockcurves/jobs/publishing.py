@@ -24,11 +24,12 @@ def publish_weeks(
     A week fails if one of its location-weeks is in quarantine or one of its curve ids breaks a
     key rule. Everything is validated before anything is written. A failed week is logged and does
     not stop the others; with ``strict``, the first one raises :class:`DataFaultError` instead.
+    Scores that an earlier run published for a week which now has none are withdrawn.
     """
     weeks = checkpointed(location_weeks(menu, curves))
     checks = checkpointed(check_weeks(menu, curves, weeks))
-    clean = []
-    for week in sorted(checks.collect()):
+    checked, clean = sorted(checks.collect()), []
+    for week in checked:
         try:
             require_faultless(week)
             clean.append(week.week_start)
@@ -38,7 +39,8 @@ def publish_weeks(
             log.error("Not published: %s", fault)
 
     table = WeekTable(menu.sparkSession, path)
-    table.replace_weeks(score_location_weeks(weeks.where(F.col("week_start").isin(clean)), curves))
+    scores = score_location_weeks(weeks.where(F.col("week_start").isin(clean)), curves)
+    table.replace_weeks(scores, [week.week_start for week in checked])
     written = (
         table.read()
         .groupBy("week_start")

@@ -1,13 +1,15 @@
 """Folders on whichever file system Spark can reach.
 
-Nothing here deletes. Output that is replaced moves to a ``_replaced`` folder beside it, which
-Spark's readers skip, and stays there until its owner clears it.
+Only what a run has written itself can be deleted. Output that is replaced moves to a ``_replaced``
+folder beside it, which Spark's readers skip, and stays there until its owner clears it.
 """
 
 import uuid
 
 from pyspark.sql import SparkSession
 
+OUTGOING = "_outgoing"
+
 
 class Folder:
     """A path with the few operations that jobs need beyond Spark's readers and writers."""
@@ -49,14 +51,41 @@ class Folder:
         return self / f"_staging/{uuid.uuid4().hex}"
 
     def publish(self, staged: "Folder", name: str) -> "Folder":
-        """Give the finished folder ``staged`` the name ``name`` here, replacing any earlier one."""
-        target = self / name
+        """Give the finished folder ``staged`` the name ``name`` here, replacing any earlier one.
+
+        That waits in ``OUTGOING`` until the new one is in place, so a stop in between loses neither.
+        """
+        target, outgoing = self / name, self / f"{OUTGOING}/{name}"
         if target.exists():
-            target._move_to(self / f"_replaced/{uuid.uuid4().hex}/{name}")
+            self._retire(outgoing, name)
+            target._move_to(outgoing)
         staged._move_to(target)
+        self._retire(outgoing, name)
         return target
 
+    def withdraw(self, name: str) -> None:
+        """Hide the published folder ``name`` from readers, if there is one."""
+        self._retire(self / f"{OUTGOING}/{name}", name)
+        self._retire(self / name, name)
+
+    def _retire(self, folder: "Folder", name: str) -> None:
+        if folder.exists():
+            folder._move_to(self / f"_replaced/{uuid.uuid4().hex}/{name}")
+
     def _move_to(self, target: "Folder") -> None:
         self._files.mkdirs(target._location.getParent())
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
+
+
+class OwnFolder(Folder):
+    """A folder that this run has just staged and put in a new place, and so may remove again."""
+
+    def __init__(self, staged: Folder, path: str):
+        super().__init__(staged.spark, path)
+        if self.exists():
+            raise FileExistsError(f"{path} exists already")
+        staged._move_to(self)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)

@@ -1,12 +1,17 @@
 """A Parquet table with one folder per week, in which whole weeks are added or replaced."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockcurves.schemas import SCORES
-from stockcurves.sources.folders import Folder
+from stockcurves.sources.folders import OUTGOING, Folder
 from stockcurves.sources.tables import empty_table
 
+_WEEKS = "week_start=*"
+
 
 class WeekTable:
     """Rows are sorted by location within each file, so that lookups skip most of a week."""
@@ -16,8 +21,8 @@ class WeekTable:
         self.folder = Folder(spark, path)
         self.schema = schema
 
-    def replace_weeks(self, rows: DataFrame) -> None:
-        """Put the weeks of ``rows`` in place and leave all others alone.
+    def replace_weeks(self, rows: DataFrame, weeks: Iterable[date] = ()) -> None:
+        """Put the weeks of ``rows`` in place, withdraw any other ``weeks``, and leave the rest.
 
         No week appears before all of them are written, so a failed write shows nothing.
         """
@@ -25,11 +30,22 @@ class WeekTable:
         in_few_files = rows.select(*self.schema.names).hint("rebalance", "location")
         in_order = in_few_files.sortWithinPartitions("week_start", "location")
         in_order.write.partitionBy("week_start").parquet(staged.path)
-        for week in staged.find("week_start=*"):
+        written = staged.find(_WEEKS)
+        for week in written:
             self.folder.publish(staged / week, week)
+        for week in {f"week_start={week}" for week in weeks}.difference(written):
+            self.folder.withdraw(week)
 
     def read(self) -> DataFrame:
-        if not self.folder.find("week_start=*"):
+        """All weeks. One whose replacement was cut short still reads as it was."""
+        outgoing, weeks = self.folder / OUTGOING, self.folder.find(_WEEKS)
+        rows = self._rows(self.folder, weeks)
+        if stranded := sorted(set(outgoing.find(_WEEKS)).difference(weeks)):
+            rows = rows.union(self._rows(outgoing, stranded))
+        return rows
+
+    def _rows(self, folder: Folder, weeks: list[str]) -> DataFrame:
+        if not weeks:
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.folder.path)
-        return rows.select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", folder.path)
+        return reader.parquet(*((folder / week).path for week in weeks)).select(*self.schema.names)

@@ -9,6 +9,7 @@ from stockcurves import DataFaultError
 from stockcurves.jobs.backfill import BackfillRun, backfill_scores, complete_weeks
 from stockcurves.jobs.publishing import publish_weeks
 from stockcurves.schemas import INVENTORY, SCORES
+from stockcurves.sources.folders import Folder
 from stockcurves.sources.week_table import WeekTable
 from tests.fleets import BROKEN_LISTS, FULL, WEEKS, Fleet
 
@@ -45,6 +46,31 @@ def test_a_failed_week_leaves_nothing_and_stops_no_other(spark, fleet, tmp_path)
     assert written == {f"week_start={week}" for week in WEEKS[2:4]}
 
 
+def test_a_week_that_fails_on_republishing_is_withdrawn(spark, fleet, tmp_path):
+    publish_weeks(*fleet.inputs(spark), str(tmp_path))
+    fleet.demand("yard", week=WEEKS[3])
+    report = sorted(publish_weeks(*fleet.inputs(spark), str(tmp_path)).collect())
+    assert [(week.status, week.rows_written) for week in report[2:]] == [("published", 2), ("failed", 0)]
+
+
+def test_a_stop_between_the_two_renames_loses_no_week(spark, tmp_path, monkeypatch):
+    table, move = WeekTable(spark, str(tmp_path)), Folder._move_to
+    old, new = (spark.createDataFrame([("hall", WEEKS[0], score)], SCORES) for score in (0.5, 0.9))
+    table.replace_weeks(old)
+
+    def move_unless_staged(source: Folder, target: Folder) -> None:
+        if "/_staging/" in source.path:
+            raise OSError("stopped by the test")
+        move(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "_move_to", move_unless_staged)
+        table.replace_weeks(new)
+    assert table.read().collect() == old.collect()
+    table.replace_weeks(new)
+    assert table.read().collect() == new.collect()
+
+
 def test_strict_publishing_raises_before_any_write(spark, fleet, tmp_path):
     fleet.demand("yard", week=WEEKS[3])
     with pytest.raises(DataFaultError, match=f"{WEEKS[3]} failed validation: several_profiles"):
