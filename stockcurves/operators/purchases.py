@@ -9,7 +9,7 @@ from stockcurves.operators.attach import named_inventory
 from stockcurves.operators.balance import collect_by, skew_join
 from stockcurves.operators.feeds import counted_purchases
 from stockcurves.operators.location_weeks import location_weeks, scorable, scored_weeks, within
-from stockcurves.operators.series import stock_at_times
+from stockcurves.operators.series import stock_at_times, with_knot_points, with_time_points
 from stockcurves.operators.timeline import stock_steps
 from stockcurves.schemas import LOCATION_WEEK, SHELF_WEEK
 from stockcurves.workspace import checkpointed
@@ -53,7 +53,8 @@ def stock_at_minutes(moments: DataFrame, inventory: DataFrame) -> DataFrame:
     them as one list, so that purchases never multiply with curves.
     """
     asked = collect_by(moments, SHELF_WEEK, "sort_array(collect_set(x)) AS times")
-    curves = skew_join(inventory.select(*SHELF_WEEK, "knots"), asked, SHELF_WEEK)
+    curves = with_knot_points(inventory.select(*SHELF_WEEK, "knots"))
+    curves = skew_join(curves, with_time_points(asked), SHELF_WEEK)
     return stock_at_times(curves).groupBy(*SHELF_WEEK, "x").agg(F.max("y").alias("stock"))
 
 

@@ -97,6 +97,15 @@ def week_totals(weeks: DataFrame) -> DataFrame:
     )
 
 
+def break_points(minutes: str, is_second: bool) -> str:
+    """SQL for one of two lists of minutes that are to be sorted together.
+
+    A point holds its minute from bit 16 up, its list in bit 15 and its index in that list below.
+    Spark sorts such integers, which are never null, several times faster than structs.
+    """
+    return f"transform({minutes}, (at, i) -> coalesce((at << 16) + {is_second << 15} + i, 0))"
+
+
 def _demand_pieces(rows: DataFrame) -> DataFrame:
     """Cut ``demand_knots`` at the minutes in ``starts``, an ascending list that begins with 0.
 
@@ -106,16 +115,11 @@ def _demand_pieces(rows: DataFrame) -> DataFrame:
 
     Sorting both lists together finds the knot and the step of every piece without a search: a
     break point knows its ``index`` in its own list, and all the other points before it come from
-    the other list. A point is packed into one integer that is never null, which Spark sorts
-    several times faster than a struct.
+    the other list.
     """
-
-    def points(minutes: str, is_knot: int) -> str:
-        return f"transform({minutes}, (at, i) -> coalesce((at << 16) + ({is_knot} << 15) + i, 0))"
-
-    break_points = f"sort_array({points('starts', 0)} || {points('demand_knots.x', 1)})"
+    starts, knots = break_points("starts", False), break_points("demand_knots.x", True)
     return (
-        rows.selectExpr("*", f"{break_points} AS points")
+        rows.selectExpr("*", f"sort_array({starts} || {knots}) AS points")
         .selectExpr("*", "posexplode_outer(points) AS (earlier, point)")
         .selectExpr(
             "*",
