@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.operators.location_weeks import location_weeks, scorable, weeks_in
+from stockcurves.operators.partial_scoring import with_lists_only
 from stockcurves.operators.scoring import score_location_weeks
 from stockcurves.schemas import INT, SCORES, schema_of
 from stockcurves.sources.folders import Folder
@@ -36,7 +37,9 @@ class BackfillRun:
         runs.mark(str(self.number))
 
         is_open = ~F.col("week_start").isin(complete_weeks(spark, path))
-        self.weeks = checkpointed(location_weeks(menu, curves).where(is_open))
+        self.weeks = checkpointed(
+            location_weeks(menu, with_lists_only(curves, is_open)).where(is_open)
+        )
         self.pending = weeks_in(scorable(self.weeks))
 
     def finish(self, weeks_per_step: int = 8) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
-from stockcurves.operators.attach import attached_curves, curve_claims
+from stockcurves.operators.attach import attached_curves
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.deliveries import (
     ACCEPTED,
@@ -14,11 +14,10 @@ from stockcurves.operators.deliveries import (
     newest_versions,
 )
 from stockcurves.operators.location_weeks import summarise_weeks
-from stockcurves.operators.partial_scoring import affected_location_weeks, score_only
+from stockcurves.operators.partial_scoring import StoredClaims, affected_location_weeks, score_only
 from stockcurves.operators.scoring import score_location_weeks
 from stockcurves.schemas import CURVE_KEY, CURVES, LOCATION_WEEK, SCORES
 from stockcurves.sources.batch_tables import BatchLog, KeyedTable
-from stockcurves.workspace import stored
 
 # Streams number their batches from 0, so the rows that a table starts with come before that.
 INITIAL_BATCH = -1
@@ -35,7 +34,8 @@ class DeliveryLog(BatchLog):
 
     def add(self, batch: int, deliveries: DataFrame) -> DataFrame:
         """Record the deliveries not seen before, and return the accepted ones among them."""
-        seen = self.read().select("delivery_id")
+        span = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        seen = self.read().select("delivery_id").where(F.col("delivery_id").between(*span))
         self.append(batch, decode_deliveries(deliveries).join(seen, "delivery_id", "left_anti"))
         return self.accepted().where(F.col("batch") == batch)
 
@@ -81,7 +81,7 @@ class ScoreKeeper:
 
     def __init__(self, menu: DataFrame, path: str):
         spark = menu.sparkSession
-        self.claims = stored(curve_claims(menu))
+        self.claims = StoredClaims(menu)
         self.curves = CurveTable(spark, f"{path}/curves")
         self.scores = KeyedTable(spark, f"{path}/scores", SCORES, LOCATION_WEEK)
 
@@ -89,7 +89,7 @@ class ScoreKeeper:
         """Store the first curves and their scores. Does nothing if both are stored."""
         self.curves.start_with(curves)
         initial = self.curves.initial.read()
-        weeks = summarise_weeks(attached_curves(self.claims, initial))
+        weeks = summarise_weeks(attached_curves(self.claims.by_id, initial))
         self.scores.upsert(INITIAL_BATCH, score_location_weeks(weeks, initial))
 
     def apply(self, deliveries: DataFrame, batch: int | None = None) -> None:
@@ -110,7 +110,7 @@ class ScoreKeeper:
         """The scores with ``delivered_curves``, the number of their curves that were delivered."""
         delivered = newest_versions(self.curves.deliveries.accepted())
         counts = (
-            skew_join(self.claims, delivered, CURVE_KEY)
+            skew_join(self.claims.by_id, delivered, CURVE_KEY)
             .groupBy(*LOCATION_WEEK)
             .agg(F.count("*").alias("delivered_curves"))
         )

@@ -1,10 +1,16 @@
 """Keeping tasks evenly loaded when keys are hot or rows multiply."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockcurves.workspace import checkpointed
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+LISTED_KEYS, BROADCAST_KEYS = 1000, 500_000
+
 _KEY_HASH = "_key_hash"
 
 
@@ -32,6 +38,21 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return skew_join(rows, wanted.select(*keys).distinct(), keys)
 
 
+def narrowing_to(wanted: DataFrame, key: str) -> Narrowing:
+    """A function like :func:`matching` that drops rows as early as the number of keys allows.
+
+    Few keys become a filter, by which Parquet skips files and row groups. More are broadcast to
+    the scan, and beyond that the rows are shuffled. The result is the same in each case.
+    """
+    keys = checkpointed(wanted.select(key).dropna().distinct())
+    count = keys.count()
+    if count <= LISTED_KEYS:
+        is_wanted = F.col(key).isin([row[key] for row in keys.collect()])
+        return lambda rows: rows.where(is_wanted)
+    keys = F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+    return lambda rows: skew_join(rows, keys, [key], "left_semi").select(rows.columns)
+
+
 def collect_by(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Group for SQL ``aggregates`` of structs or lists. The caller keeps any lists short.
 

@@ -57,12 +57,16 @@ def newest_versions(decoded: DataFrame) -> DataFrame:
 
     ``decoded`` holds each delivery once. Equal times are settled by the greater delivery id.
     """
+    return newest_of(decoded.where(F.col("status") == ACCEPTED).withColumn("versions", F.lit(1)))
+
+
+def newest_of(versions: DataFrame) -> DataFrame:
+    """Merge rows of :func:`newest_versions` that stem from different deliveries."""
     newest = (
         F.expr(f"max_by({name}, struct(delivered_at, delivery_id)) AS {name}")
-        for name in ["delivery_id", "curve_type", "week_start", "x", "y"]
+        for name in ["delivery_id", "delivered_at", "curve_type", "week_start", "x", "y"]
     )
-    accepted = decoded.where(F.col("status") == ACCEPTED)
-    return accepted.groupBy("curve_id").agg(*newest, F.count("*").alias("versions"))
+    return versions.groupBy("curve_id").agg(*newest, F.sum("versions").alias("versions"))
 
 
 def merge_deliveries(curves: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -73,4 +77,5 @@ def merge_deliveries(curves: DataFrame, decoded: DataFrame) -> DataFrame:
     accepted = decoded.where(F.col("status") == ACCEPTED)
     curves = require_columns(curves, CURVES.names, "curves")
     kept = skew_join(curves, accepted.select("curve_id").distinct(), ["curve_id"], "left_anti")
-    return kept.unionByName(newest_versions(accepted).drop("versions"), allowMissingColumns=True)
+    newest = newest_versions(accepted).drop("delivered_at", "versions")
+    return kept.unionByName(newest, allowMissingColumns=True)

@@ -63,9 +63,13 @@ def validated_weeks(menu: DataFrame, curves: DataFrame) -> DataFrame:
 
     Faultless inventory curves, which are nearly all rows, drop out before they meet the menu.
     """
+    return validate_attached(attached_curves(curve_claims(menu), curves))
+
+
+def validate_attached(attached: DataFrame) -> DataFrame:
+    """As :func:`validated_weeks`, from rows of ``attached_curves``."""
     return (
-        attached_curves(curve_claims(menu), curves)
-        .where(f"malformed_curve OR reused_id OR curve_type = '{CONSUMPTION}'")
+        attached.where(f"malformed_curve OR reused_id OR curve_type = '{CONSUMPTION}'")
         .groupBy(*LOCATION_WEEK)
         .agg(
             F.expr("max(malformed_curve) AS malformed_curve"),

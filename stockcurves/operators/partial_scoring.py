@@ -1,49 +1,69 @@
 """Scoring some location-weeks only: those that a change affects, or a random sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcurves.operators.attach import attached_curves, curve_claims, dated_curves
-from stockcurves.operators.balance import matching, skew_join
-from stockcurves.operators.location_weeks import scored_weeks, summarise_weeks, weeks_in, within
+from stockcurves.operators.balance import narrowing_to, skew_join
+from stockcurves.operators.location_weeks import (
+    scorable,
+    summarise_weeks,
+    validate_attached,
+    weeks_in,
+    within,
+)
 from stockcurves.operators.ranking import with_positions
 from stockcurves.operators.scoring import score_location_weeks
-from stockcurves.schemas import CURVE_KEY, LOCATION_WEEK
-from stockcurves.workspace import checkpointed
+from stockcurves.schemas import CURVE_KEY, LOCATION_WEEK, PROFILE_ID
+from stockcurves.workspace import checkpointed, stored
 
 _DATED_KEY = [*CURVE_KEY, "week_start"]
 
 
-def affected_location_weeks(claims: DataFrame, curves: DataFrame, changed: DataFrame) -> DataFrame:
+class StoredClaims:
+    """A menu's ``curve_claims`` in two orders, so that a few ids or locations skip most files."""
+
+    def __init__(self, menu: DataFrame):
+        claims = checkpointed(curve_claims(menu))
+        self.by_id = stored(claims.orderBy("curve_id", "location"))
+        self.by_location = stored(claims.select("location", "curve_id").sort("location", "curve_id"))
+
+
+def with_lists_only(curves: DataFrame, in_weeks: Column) -> DataFrame:
+    """The dated curves, of which those outside ``in_weeks`` are read without their lists.
+
+    Their keys still show whether an id is reused.
+    """
+    curves = dated_curves(curves)
+    keys_only = curves.where(~in_weeks).select(_DATED_KEY)
+    return curves.where(in_weeks).unionByName(keys_only, allowMissingColumns=True)
+
+
+def affected_location_weeks(
+    claims: StoredClaims, curves: DataFrame, changed: DataFrame
+) -> DataFrame:
     """The location-weeks to which any row of ``curves`` with a ``changed`` curve id attaches.
 
     ``curves`` should hold the rows from before the change as well as those after it, because a
     curve that moves or gains a copy also affects the weeks that it was in.
     """
-    touched = matching(dated_curves(curves).select(_DATED_KEY), changed, ["curve_id"]).distinct()
-    return skew_join(claims, touched, CURVE_KEY).select(LOCATION_WEEK).distinct()
+    narrow = narrowing_to(changed, "curve_id")
+    touched = narrow(dated_curves(curves).select(_DATED_KEY)).distinct()
+    return skew_join(narrow(claims.by_id), touched, CURVE_KEY).select(LOCATION_WEEK).distinct()
 
 
-def score_only(
-    claims: DataFrame, curves: DataFrame, wanted: DataFrame, broadcast_ids: int = 500_000
-) -> DataFrame:
+def score_only(claims: StoredClaims, curves: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``inventory_curves``, ``product_count`` and ``score`` to the location-weeks ``wanted``.
 
-    The result is that of scoring everything, with nulls where that gives no row. Lists are read
-    only in the wanted weeks and summed only for the wanted location-weeks. Of other weeks it takes
-    just the keys, to see whether an id is reused there. If the wanted locations name no more than
-    ``broadcast_ids`` ids, all other curves and claims are dropped as they are scanned.
+    The result is that of scoring everything, with nulls where that gives no row. Only the ids that
+    the wanted locations name are read, with lists only in the wanted weeks.
     """
     wanted = checkpointed(wanted)
     in_weeks = F.col("week_start").isin(weeks_in(wanted))
-    curves = dated_curves(curves)
-    ids = checkpointed(matching(claims, wanted, ["location"]).select("curve_id"))
-    if ids.count() <= broadcast_ids:
-        claims = claims.join(F.broadcast(ids), "curve_id", "left_semi")
-        curves = curves.join(F.broadcast(ids), "curve_id", "left_semi")
-    with_lists, keys_only = curves.where(in_weeks), curves.where(~in_weeks).select(_DATED_KEY)
-    attached = attached_curves(claims, with_lists.unionByName(keys_only, allowMissingColumns=True))
-    scores = score_location_weeks(summarise_weeks(within(attached, wanted)), with_lists)
+    narrow = narrowing_to(narrowing_to(wanted, "location")(claims.by_location), "curve_id")
+    curves = narrow(curves)
+    attached = attached_curves(narrow(claims.by_id), with_lists_only(curves, in_weeks))
+    scores = score_location_weeks(summarise_weeks(within(attached, wanted)), curves.where(in_weeks))
     return wanted.join(scores, LOCATION_WEEK, "left")
 
 
@@ -54,19 +74,21 @@ def sampled_fleet_score(
 
     The sample is the locations with the lowest hash of their name and ``seed``. It does not depend
     on how the input is ordered or split, and stays much the same from week to week, so that weeks
-    compare well. All location-weeks are validated, to count the population.
+    compare well. All location-weeks are validated once, to count the population. Stock is summed,
+    and consumption curves are fetched, only for those that are drawn.
     """
-    lots = scored_weeks(menu, curves).select(
-        *LOCATION_WEEK, F.xxhash64(F.lit(seed), "location").alias("lot")
+    attached = checkpointed(attached_curves(curve_claims(menu), curves))
+    lots = scorable(validate_attached(attached)).withColumn(
+        "lot", F.xxhash64(F.lit(seed), "location")
     )
     sample_size = F.greatest(F.lit(at_least), F.ceil(F.col("group_size") / one_in))
-    drawn = (
-        with_positions(lots, ["week_start"], ["lot", "location"])
-        .where(F.col("position") <= sample_size)
-        .selectExpr(*LOCATION_WEEK, "group_size AS population")
+    drawn = with_positions(lots, ["week_start"], ["lot", "location"]).where(
+        F.col("position") <= sample_size
     )
-    scores = checkpointed(score_only(curve_claims(menu), curves, drawn))
+    profiles = narrowing_to(drawn.selectExpr(f"{PROFILE_ID} AS curve_id"), "curve_id")(curves)
+    weeks = summarise_weeks(within(attached, drawn))
+    scores = checkpointed(score_location_weeks(weeks, profiles).join(drawn, LOCATION_WEEK))
     means = scores.groupBy("week_start").agg(F.avg("score").alias("estimated_mean"))
-    return skew_join(scores, means, ["week_start"]).select(
-        "week_start", "location", "score", "population", "estimated_mean"
+    return skew_join(scores, means, ["week_start"]).selectExpr(
+        "week_start", "location", "score", "group_size AS population", "estimated_mean"
     )

@@ -35,7 +35,7 @@ def with_period(readings: DataFrame, minutes: int) -> DataFrame:
 def summarise_periods(readings: DataFrame) -> DataFrame:
     """For each shelf and period, its ``closing`` reading and when it was first in stock.
 
-    Summaries of parts of a period can be merged.
+    Summaries of parts of a period can be merged by :func:`merge_summaries`.
     """
     return readings.groupBy(*SHELF_PERIOD).agg(
         latest_reading().alias("closing"),
@@ -43,6 +43,13 @@ def summarise_periods(readings: DataFrame) -> DataFrame:
     )
 
 
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per shelf and period."""
+    return summaries.groupBy(*SHELF_PERIOD).agg(
+        F.max("closing").alias("closing"), F.min("first_stocked_at").alias("first_stocked_at")
+    )
+
+
 def period_context(summaries: DataFrame, is_new: Column) -> DataFrame:
     """What each period of a shelf takes over from its other periods.
 
@@ -55,21 +62,17 @@ def period_context(summaries: DataFrame, is_new: Column) -> DataFrame:
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     stocked = F.expr("if(first_stocked_at IS NULL, NULL, struct(first_stocked_at, is_new))")
     return (
-        summaries.groupBy(*SHELF_PERIOD)
+        summaries.withColumn("is_new", is_new)
+        .groupBy(*SHELF_PERIOD)
         .agg(
-            F.max("closing").alias("closing"),
-            F.min("first_stocked_at").alias("first_stocked_at"),
-            F.max(is_new).alias("is_new"),
-        )
-        .withColumns(
-            {
-                "before": F.lag(F.struct("closing.units", "is_new")).over(forwards),
-                "after": F.min(stocked).over(later),
-            }
+            F.max(F.struct("closing", "is_new")).alias("last"),
+            F.min(stocked).alias("stocked"),
+            F.max("is_new").alias("is_new"),
         )
+        .withColumns({"before": F.lag("last").over(forwards), "after": F.min("stocked").over(later)})
         .selectExpr(
             *SHELF_PERIOD,
-            "before.units AS opening_units",
+            "before.closing.units AS opening_units",
             "after.first_stocked_at AS stocked_later_at",
             "greatest(is_new, before.is_new) AS stock_changed",
             "greatest(stock_changed, after.is_new) AS alerts_changed",

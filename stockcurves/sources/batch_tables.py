@@ -2,12 +2,13 @@
 
 A batch is written to a new folder and counts only once its marker file exists. A job that stops
 halfway therefore leaves the table as it was, and a batch that is replayed is not added twice.
-Earlier files are never rewritten, so a write costs what the batch costs. One job at a time may
-write to a table.
+Earlier files are never changed, so a write costs what the batch costs. One job at a time may write
+to a table.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +18,51 @@ from stockcurves.schemas import BOOLEAN, LONG, STRING, schema_of
 from stockcurves.sources.folders import Folder
 from stockcurves.sources.tables import empty_table
 
-_ADDS = "_COMMITTED"
-_SUPERSEDES = "_COMMITTED_COMPACTED"
+Step = Callable[[DataFrame], DataFrame]
+
+_MARKER = "_COMMITTED_FROM_"
+
+
+class _Commit(NamedTuple):
+    """A folder that holds the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    attempt: str
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class BatchLog:
-    """All the rows of all batches. Reading adds the column ``batch``."""
+    """All the rows of all batches. Reading adds the column ``batch``.
+
+    Before a batch is added, ``fan_in`` folders of about equally many batches are rewritten as one,
+    through ``merge``. Their rows then count for the last of those batches. So both the folders to
+    read and the times that a row is rewritten grow only with the logarithm of the batches.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        merge: Step = _unchanged,
+        fan_in: int = 16,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.merge = merge
+        self.fan_in = fan_in
+        self._as_written: list[_Commit] = []
 
     def batches(self) -> list[int]:
         """The batches that a read takes in, in order."""
-        return list(self._committed())
+        return [commit.last for commit in self._commits()]
 
     def last_batch(self) -> int | None:
         return max(self.batches(), default=None)
@@ -47,38 +75,53 @@ class BatchLog:
         """Add ``rows`` as ``batch``, unless that is already in. Tells whether they were added."""
         if self.has(batch):
             return False
-        self._commit(batch, rows, _ADDS)
+        while len(newest := self._commits()[-self.fan_in :]) == self.fan_in:
+            oldest, latest = newest[0], newest[-1]
+            if oldest.last - oldest.first > 2 * (latest.last - latest.first):
+                break
+            self._commit(oldest.first, latest.last, self.merge(self._read(newest)).hint("rebalance"))
+        self._commit(batch, batch, rows)
         return True
 
     def compact(self, rows: DataFrame) -> None:
         """Let ``rows`` stand for all batches so far. The files of those are no longer read."""
-        self._commit(self.last_batch(), rows, _SUPERSEDES)
+        commits = self._commits()
+        self._commit(commits[0].first, commits[-1].last, rows)
 
     def read(self) -> DataFrame:
+        return self._read(self._commits())
+
+    def _read(self, commits: list[_Commit]) -> DataFrame:
         columns = schema_of(self.schema, batch=LONG)
-        attempts = [f"{self.folder.path}/{attempt}" for attempt in self._committed().values()]
-        if not attempts:
+        if not commits:
             return empty_table(self.spark, columns)
+        attempts = [f"{self.folder.path}/{commit.attempt}" for commit in commits]
         reader = self.spark.read.schema(schema_of(columns, attempt=STRING))
         return reader.option("basePath", self.folder.path).parquet(*attempts).select(*columns.names)
 
-    def _commit(self, batch: int, rows: DataFrame, marker: str) -> None:
-        attempt = self.folder / f"batch={batch}/attempt={uuid.uuid4().hex}"
+    def _commit(self, first: int, last: int, rows: DataFrame) -> None:
+        earlier = [commit for commit in self._commits() if commit.last < first]
+        name = f"batch={last}/attempt={uuid.uuid4().hex}"
+        attempt = self.folder / name
         rows.select(*self.schema.names).write.parquet(attempt.path, partitionBy=self.partition_by)
-        attempt.mark(marker)
-
-    def _committed(self) -> dict[int, str]:
-        markers = [marker.split("/") for marker in self.folder.find(f"batch=*/attempt=*/{_ADDS}*")]
-        commits = sorted(
-            (int(batch.removeprefix("batch=")), marker == _SUPERSEDES, f"{batch}/{attempt}")
-            for batch, attempt, marker in markers
-        )
-        attempts: dict[int, str] = {}
-        for batch, supersedes, attempt in commits:
-            if supersedes:
-                attempts.clear()
-            attempts[batch] = attempt
-        return attempts
+        attempt.mark(f"{_MARKER}{first}")
+        self._as_written = [*earlier, _Commit(first, last, name)]
+
+    def _commits(self) -> list[_Commit]:
+        """The writer knows them, and lists the markers again only if another job has taken over."""
+        known = self._as_written
+        if known and not (self.folder / f"batch={known[-1].last + 1}").exists():
+            return known
+        found = []
+        for marker in self.folder.find(f"batch=*/attempt=*/{_MARKER}*"):
+            batch, attempt, name = marker.split("/")
+            first, last = int(name.removeprefix(_MARKER)), int(batch.removeprefix("batch="))
+            found.append(_Commit(first, last, f"{batch}/{attempt}"))
+        commits: list[_Commit] = []
+        for commit in sorted(found, key=lambda commit: (commit.first, -commit.last)):
+            if not commits or commit.first > commits[-1].last:
+                commits.append(commit)
+        return commits
 
 
 class KeyedTable:
@@ -100,7 +143,8 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self.compact_after = compact_after
-        self.log = BatchLog(spark, path, schema_of(schema, deleted=BOOLEAN), partition_by)
+        versions = schema_of(schema, deleted=BOOLEAN)
+        self.log = BatchLog(spark, path, versions, partition_by, self._latest)
 
     def upsert(self, batch: int, rows: DataFrame, delete_where: str = "false") -> bool:
         """Set the keys of ``rows``, but delete those whose row meets ``delete_where``.
@@ -112,13 +156,14 @@ class KeyedTable:
             self.log.compact(self.read().withColumn("deleted", F.lit(False)))
         return applied
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Step = _unchanged) -> DataFrame:
+        """The current rows. ``narrow`` may drop keys, which happens before their versions meet."""
+        return self._latest(narrow(self.log.read())).where("NOT deleted").select(*self.schema.names)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         values = ", ".join(name for name in self.log.schema.names if name not in self.key)
         return (
-            self.log.read()
-            .groupBy(*self.key)
+            versions.groupBy(*self.key)
             .agg(F.expr(f"max_by(struct({values}), batch) AS latest"))
             .selectExpr(*self.key, "latest.*")
-            .where("NOT deleted")
-            .select(*self.schema.names)
         )

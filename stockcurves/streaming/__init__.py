@@ -2,8 +2,9 @@
 
 Fridges can be offline for days, and curves are corrected weeks later. No row may be dropped for
 being late, so none of these jobs sets a watermark. History is kept in tables divided by week
-rather than in stream state that could never expire, and a batch reads back only the weeks that it
-touches. Results do not depend on batch boundaries, arrival order, copies or restarts.
+rather than in stream state that could never expire. A batch reads back readings and lists only in
+the weeks that it bears on. From other weeks it takes one summary per shelf, or the keys of its own
+curve ids. Results do not depend on batch boundaries, arrival order, copies or restarts.
 """
 
 from stockcurves.streaming.curves import DeliveryRescoring, LatestCurves, WeeklyScores

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.jobs.corrections import DeliveryLog, ScoreKeeper
-from stockcurves.operators.attach import curve_claims
-from stockcurves.operators.balance import matching
-from stockcurves.operators.deliveries import newest_versions
-from stockcurves.operators.partial_scoring import affected_location_weeks, score_only
-from stockcurves.schemas import CURVES, LOCATION_WEEK, LONG, SCORES, schema_of
+from stockcurves.operators.balance import narrowing_to
+from stockcurves.operators.deliveries import newest_of, newest_versions
+from stockcurves.operators.partial_scoring import StoredClaims, affected_location_weeks, score_only
+from stockcurves.schemas import CURVES, LOCATION_WEEK, LONG, SCORES, WALL_CLOCK, schema_of
 from stockcurves.sources.batch_tables import BatchLog, KeyedTable
 from stockcurves.streaming.job import StreamJob
-from stockcurves.workspace import stored
 
 
 class WeeklyScores(StreamJob):
@@ -26,13 +24,13 @@ class WeeklyScores(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, menu: DataFrame):
         super().__init__(spark, folder)
-        self.claims = stored(curve_claims(menu))
+        self.claims = StoredClaims(menu)
         self.curves = BatchLog(spark, f"{folder}/curves", CURVES, ["week_start"])
         columns = schema_of(SCORES, inventory_curves=LONG)
         self.scores = KeyedTable(spark, f"{folder}/scores", columns, LOCATION_WEEK)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        self.curves.append(batch, rows)
+        self.curves.append(batch, rows.sortWithinPartitions("week_start", "curve_id"))
         seen = self.curves.read()
         affected = affected_location_weeks(self.claims, seen, seen.where(F.col("batch") == batch))
         rescored = score_only(self.claims, seen, affected)
@@ -50,13 +48,13 @@ class LatestCurves(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.deliveries = DeliveryLog(spark, f"{folder}/deliveries")
-        columns = schema_of(CURVES, delivery_id=LONG, versions=LONG)
+        columns = schema_of(CURVES, delivery_id=LONG, delivered_at=WALL_CLOCK, versions=LONG)
         self.curves = KeyedTable(spark, f"{folder}/curves", columns, ["curve_id"])
 
     def update(self, rows: DataFrame, batch: int) -> None:
         delivered = self.deliveries.add(batch, rows)
-        versions = matching(self.deliveries.accepted(), delivered, ["curve_id"])
-        self.curves.upsert(batch, newest_versions(versions))
+        so_far = self.curves.read(narrowing_to(delivered, "curve_id"))
+        self.curves.upsert(batch, newest_of(newest_versions(delivered).unionByName(so_far)))
 
     def result(self) -> DataFrame:
         return self.curves.read().select(

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from stockcurves.functions.calendar import monday_of
 from stockcurves.operators.attach import with_stock
-from stockcurves.operators.balance import matching
+from stockcurves.operators.balance import matching, narrowing_to, skew_join
 from stockcurves.operators.feeds import USABLE_READING, close_week_ends, readings_by_week
 from stockcurves.operators.location_weeks import scored_weeks, weeks_in, with_demand, within
 from stockcurves.operators.readings import (
     PERIOD_SUMMARIES,
     empty_shelf_readings,
     latest_reading,
+    merge_summaries,
     period_context,
     summarise_periods,
     with_period,
@@ -24,6 +25,7 @@ from stockcurves.schemas import (
     LONG,
     MINUTES_PER_HOUR,
     MINUTES_PER_WEEK,
+    PROFILE_ID,
     SCORES,
     SHELF,
     SHELF_WEEK,
@@ -91,7 +93,7 @@ class LiveAvailability(StreamJob):
             rows.write.format("noop").mode("append").save()
         read_now = self.shelves.log.read().where(F.col("batch") == batch)
         fridges = (
-            matching(self.shelves.read(), read_now, ["location"])
+            self.shelves.read(narrowing_to(read_now, "location"))
             .groupBy("location", monday_of("read_at").alias("week_start"))
             .agg(
                 F.max("read_at").alias("as_of"),
@@ -108,45 +110,57 @@ class LiveAvailability(StreamJob):
 
 
 class ShelfHistory:
-    """The readings seen so far, with a summary per shelf and period that says what to redo."""
+    """The readings seen so far, with a summary per shelf and week that says what to redo."""
 
-    def __init__(self, spark: SparkSession, folder: str, period_minutes: int):
-        self.period_minutes = period_minutes
+    def __init__(self, spark: SparkSession, folder: str):
         self.readings = reading_log(spark, f"{folder}/readings")
-        self.summaries = BatchLog(spark, f"{folder}/summaries", PERIOD_SUMMARIES)
+        self.weeks = BatchLog(spark, f"{folder}/weeks", PERIOD_SUMMARIES, merge=merge_summaries)
 
-    def add(self, batch: int, rows: DataFrame, scope: list[str]) -> DataFrame:
-        """Record a batch, and return the ``period_context`` of every ``scope`` key that it has."""
+    def add(self, batch: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Record a batch. Gives its new readings, and all weekly summaries of their locations."""
         new = self.readings.add(batch, rows).rows
-        self.summaries.append(batch, summarise_periods(with_period(new, self.period_minutes)))
-        summaries, is_new = self.summaries.read(), F.col("batch") == batch
-        return period_context(matching(summaries, summaries.where(is_new), scope), is_new)
-
-    def readings_in_weeks_of(self, periods: DataFrame) -> DataFrame:
-        return with_period(self.readings.landed(weeks_in(periods)), self.period_minutes)
+        self.weeks.append(batch, summarise_periods(with_period(new, MINUTES_PER_WEEK)))
+        return new, narrowing_to(new, "location")(self.weeks.read())
 
 
 class StockoutAlerts(StreamJob):
     """Keep an alert for each time that a product sold out, closed once it is back.
 
     A late reading takes its place in the order. Only the periods of a shelf on which it can bear
-    are worked out again, which may add, move or remove alerts. One period of one shelf is the most
-    that a task has to sort. ``period_minutes`` must stay the same for the life of ``folder``.
+    are worked out again, which may add, move or remove alerts. For all other weeks, one summary
+    stands in for their periods. One period of one shelf is the most that a task has to sort.
+    ``period_minutes`` must stay the same for the life of ``folder``.
     """
 
     feeds = ("stock_readings",)
 
     def __init__(self, spark: SparkSession, folder: str, period_minutes: int = MINUTES_PER_HOUR):
         super().__init__(spark, folder)
-        self.history = ShelfHistory(spark, folder, period_minutes)
+        self.period_minutes = period_minutes
+        self.history = ShelfHistory(spark, folder)
+        self.periods = BatchLog(
+            spark, f"{folder}/periods", PERIOD_SUMMARIES, ["week_start"], merge_summaries
+        )
         alert = schema_of(
             reading_id=LONG, location=STRING, product=STRING, out_at=WALL_CLOCK, back_at=WALL_CLOCK
         )
         self.alerts = KeyedTable(spark, f"{folder}/alerts", alert, ["reading_id"])
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        periods = checkpointed(self.history.add(batch, rows, SHELF).where("alerts_changed"))
-        candidates = empty_shelf_readings(self.history.readings_in_weeks_of(periods), periods)
+        new, by_week = self.history.add(batch, rows)
+        self.periods.append(batch, summarise_periods(with_period(new, self.period_minutes)))
+        is_new = F.col("batch") == batch
+        touched = period_context(by_week, is_new).where("alerts_changed")
+        touched = checkpointed(touched.select(*SHELF_WEEK))
+        weeks = weeks_in(touched)
+
+        by_period = self.periods.read().where(F.col("week_start").isin(weeks))
+        summaries = matching(by_period, touched, SHELF_WEEK).unionByName(
+            skew_join(by_week, touched, SHELF_WEEK, "left_anti")
+        )
+        periods = period_context(summaries, is_new).where("alerts_changed")
+        readings = with_period(self.history.readings.landed(weeks), self.period_minutes)
+        candidates = empty_shelf_readings(readings, periods)
         self.alerts.upsert(batch, candidates, delete_where="NOT sold_out")
 
     def result(self) -> DataFrame:
@@ -167,20 +181,23 @@ class ScoresFromReadings(StreamJob):
         super().__init__(spark, folder)
         self.curves = curves
         self.scored_weeks = stored(scored_weeks(menu, curves))
-        self.history = ShelfHistory(spark, folder, MINUTES_PER_WEEK)
+        self.history = ShelfHistory(spark, folder)
         columns = schema_of(SCORES, product_count=LONG)
         self.scores = KeyedTable(spark, f"{folder}/scores", columns, LOCATION_WEEK)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        context = self.history.add(batch, rows, ["location"])
+        _, by_week = self.history.add(batch, rows)
+        context = period_context(by_week, F.col("batch") == batch)
         shelves = checkpointed(context.select(*SHELF_WEEK, "opening_units", "stock_changed"))
         revised = shelves.where("stock_changed").select(*LOCATION_WEEK).distinct()
         weeks = weeks_in(revised)
         readings = within(self.history.readings.landed(weeks), revised)
         inventory = close_week_ends(readings_by_week(readings).join(shelves, SHELF_WEEK))
         stock = sum_stock_changes(with_stock(inventory), LOCATION_WEEK)
-        profiles = self.curves.where(F.col("week_start").isin(weeks))
-        scored = with_demand(stock.join(self.scored_weeks, LOCATION_WEEK), profiles)
+        in_weeks = F.col("week_start").isin(weeks)
+        due = within(self.scored_weeks.where(in_weeks), revised)
+        narrow = narrowing_to(due.selectExpr(f"{PROFILE_ID} AS curve_id"), "curve_id")
+        scored = with_demand(stock.join(due, LOCATION_WEEK), narrow(self.curves.where(in_weeks)))
         self.scores.upsert(batch, week_totals(scored))
 
     def result(self) -> DataFrame:

@@ -38,6 +38,26 @@ def test_files_without_a_marker_do_not_show(spark, rows, tmp_path):
     assert log.read().count() == 1
 
 
+def test_a_long_log_is_merged_into_few_folders_without_losing_a_row(spark, rows, tmp_path):
+    log = BatchLog(spark, str(tmp_path), SCHEMA, fan_in=3)
+    for batch in range(11):
+        log.append(batch, rows(tea=batch))
+    reopened = BatchLog(spark, str(tmp_path), SCHEMA)
+    assert log.batches() == reopened.batches() == [8, 9, 10]
+    assert not reopened.append(4, rows(tea=0)) and reopened.append(11, rows(tea=11))
+    assert sorted(row[1:] for row in log.read().collect()) == [(n, max(n, 8)) for n in range(12)]
+
+
+def test_a_merge_keeps_the_deletion_of_an_older_key(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["product"])
+    table.log.fan_in = 3
+    changes = [{"tea": 1}, {"soup": 1}, {"soup": 2}, {"tea": None}, *[{"cake": 3}] * 3]
+    for batch, change in enumerate(changes):
+        table.upsert(batch, rows(**change), delete_where="units IS NULL")
+    assert table.log.batches() == [2, 5, 6]
+    assert dict(table.read().collect()) == {"soup": 2, "cake": 3}
+
+
 @pytest.mark.parametrize("compact_after", [1, 50])
 def test_keys_are_set_deleted_and_set_again(spark, rows, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["product"], compact_after=compact_after)

@@ -6,9 +6,9 @@ from stockcurves import read_inputs
 from stockcurves.functions.knots import finite_or_null
 from stockcurves.jobs import cleaning
 from stockcurves.jobs.corrections import CurveTable, ScoreKeeper, score_changes
-from stockcurves.operators.attach import curve_claims
+from stockcurves.operators import balance
 from stockcurves.operators.curve_edits import drop_unchanged_knots
-from stockcurves.operators.partial_scoring import score_only
+from stockcurves.operators.partial_scoring import StoredClaims, score_only
 from stockcurves.operators.validation import (
     curve_key_violations,
     curve_shape_violations,
@@ -96,13 +96,17 @@ def test_only_affected_location_weeks_are_rescored(spark, tmp_path):
     assert keeper.scores.log.read().where("batch >= 0 AND location = 'untouched'").isEmpty()
 
 
-@pytest.mark.parametrize("broadcast_ids", [0, 1_000_000])
-def test_scoring_a_part_agrees_with_scoring_everything(spark, awkward_dir, broadcast_ids):
+@pytest.mark.parametrize(("listed", "broadcast"), [(0, 0), (0, 1000), (1000, 1000)])
+def test_scoring_a_part_agrees_with_scoring_everything(
+    spark, awkward_dir, monkeypatch, listed, broadcast
+):
+    monkeypatch.setattr(balance, "LISTED_KEYS", listed)
+    monkeypatch.setattr(balance, "BROADCAST_KEYS", broadcast)
     menu, curves = read_inputs(spark, awkward_dir)
     locations = ["borrower", "two weeks", "harmless", *AWKWARD_NAMES[:6]]
     keys = [(location, week) for location in locations for week in WEEKS[:2]]
     wanted = spark.createDataFrame(keys, "location string, week_start date")
-    scored = score_only(curve_claims(menu), curves, wanted, broadcast_ids).collect()
+    scored = score_only(StoredClaims(menu), curves, wanted).collect()
 
     everything = by_definition(awkward_dir, "weekly_service_score").to_pylist()
     expected = {(row["location"], row["week_start"]): row["score"] for row in everything}

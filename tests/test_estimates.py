@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from stockcurves import read_inputs
+from stockcurves import read_inputs, weekly_scores
 from stockcurves.operators.partial_scoring import sampled_fleet_score
 from stockcurves.operators.sketches import approx_popular_products
 from stockcurves.plans import estimates
@@ -117,6 +117,16 @@ def test_a_sample_has_exact_scores_and_does_not_depend_on_input_order(spark, awk
     assert len(again) == len(again.merge(sample, on=["location", "week_start"])) == len(sample)
 
 
+def test_the_default_sample_stays_within_its_error_bound(spark, large_dir):
+    sample = estimates.sampled_fleet_score(spark, large_dir).toPandas()
+    scores = weekly_scores(*read_inputs(spark, large_dir)).toPandas()
+    for week, everyone in scores.groupby("week_start"):
+        drawn = sample[sample.week_start == week]
+        assert len(drawn) == 30 < len(everyone)
+        error = abs(drawn.estimated_mean - everyone.score.mean()).max()
+        assert error <= 5 * everyone.score.std(ddof=0) / math.sqrt(30)
+
+
 def fewest_knots(x: np.ndarray, y: np.ndarray, error: float) -> int:
     """By trying the line between every two knots."""
 

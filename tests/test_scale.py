@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stockcurves import read_inputs, weekly_scores
+from stockcurves.jobs import backfill
 from stockcurves.jobs.lookups import scores_by_location_week
 from stockcurves.operators.attach import attached_curves, curve_claims
-from stockcurves.operators.balance import skew_join
+from stockcurves.operators.balance import narrowing_to, skew_join
 from stockcurves.operators.location_weeks import location_weeks
 from stockcurves.operators.ranking import with_positions
 from stockcurves.plans import all_queries
 from stockcurves.schemas import INVENTORY, SCORES
 from stockcurves.sources.csv_files import CsvInputs
 from stockcurves.sources.week_table import WeekTable
-from stockcurves.workspace import shared_root, work_folder
+from stockcurves.workspace import checkpointed, shared_root, work_folder
 from tests.fleets import FULL, WEEKS, Fleet, write_csv_example
 
 QUERIES = all_queries()
@@ -96,13 +97,37 @@ def test_a_lookup_opens_one_week_and_pushes_its_location_down(spark, tmp_path):
     assert "EqualTo(location,hall)" in plan
 
 
-@pytest.mark.parametrize("one_line_rows", [False, True])
-def test_one_csv_file_is_decoded_by_several_tasks(spark, tmp_path, one_line_rows):
-    files = CsvInputs(write_csv_example(tmp_path), one_line_rows=one_line_rows)
+def test_one_curve_file_is_scanned_by_several_tasks(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        _, curves = files.read(spark)
-        assert curves.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism // 2, 4)
-        assert sorted(row.curve_id for row in curves.collect()) == [1, 2, 3, 11, 12, 13, 14]
+        _, curves = CsvInputs(write_csv_example(tmp_path)).read(spark)
+        rows = curves.selectExpr("curve_id", "spark_partition_id() AS task").collect()
+    assert "Exchange" not in plan_of(curves) and len({row.task for row in rows}) >= 4
+    assert sorted(row.curve_id for row in rows) == [1, 2, 3, 11, 12, 13, 14]
+
+
+def test_alignment_shuffles_nothing_once_the_times_are_joined_to_the_curves(spark, small_dir):
+    above_the_join = plan_of(QUERIES["align_inventory"](spark, small_dir)).split("Join")[0]
+    assert "Generate" in above_the_join and "Exchange" not in above_the_join
+
+
+def test_a_resumed_backfill_reads_no_lists_of_finished_weeks(spark, awkward_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def planned_and_checkpointed(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(backfill, "checkpointed", planned_and_checkpointed)
+    WeekTable(spark, str(tmp_path)).folder.mark(f"_complete/{WEEKS[0]}")
+    assert WEEKS[0] not in backfill.BackfillRun(*read_inputs(spark, awkward_dir), str(tmp_path)).pending
+    with_lists = re.findall("FileScan.*ReadSchema.*[xy]:array.*", plans[0])
+    assert with_lists and all(f"Not(EqualTo(week_start,{WEEKS[0]}))" in scan for scan in with_lists)
+
+
+def test_a_few_keys_reach_the_scan(spark, small_dir):
+    _, curves = read_inputs(spark, small_dir)
+    narrow = narrowing_to(spark.range(3).toDF("curve_id"), "curve_id")
+    assert re.search(r"PushedFilters: \[In\(curve_id", plan_of(narrow(curves)))
 
 
 def test_an_id_that_is_hot_on_both_sides_does_not_multiply(spark):
