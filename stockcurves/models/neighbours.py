@@ -15,6 +15,7 @@ from stockcurves.workspace import checkpointed
 
 _DIRECTIONS = 16
 _LEAST_ORDERINGS = 4
+_LEAST_BLOCKS = 4
 
 
 def nearest_locations(
@@ -30,7 +31,7 @@ def nearest_locations(
     if block_size < 2 * (count + 1):
         raise ValueError("a half-full block must hold a location and all its neighbours")
     shapes = checkpointed(shapes.select("location", "shape"))
-    blocks = math.ceil(shapes.count() / block_size)
+    blocks = block_count(shapes.count(), count, block_size)
     members = _blocks(shapes, blocks, seed).join(shapes, "location")
     candidates = (
         spread(members, ["ordering", "block"])
@@ -50,9 +51,15 @@ def nearest_locations(
     )
 
 
+def block_count(locations: int, count: int, block_size: int) -> int:
+    """Several blocks for any fleet, as long as each holds a location and all its neighbours."""
+    wanted = max(_LEAST_BLOCKS, math.ceil(locations / block_size))
+    return max(1, min(wanted, locations // (count + 1)))
+
+
 def _blocks(shapes: DataFrame, blocks: int, seed: int) -> DataFrame:
     """The ``block`` of each location in each ``ordering``."""
-    orderings = _LEAST_ORDERINGS + math.ceil(math.log2(blocks)) if blocks > 1 else 1
+    orderings = _LEAST_ORDERINGS + math.ceil(math.log2(blocks))
     codes = F.arrow_udf(lambda lists: _z_order_codes(lists, orderings, seed), "array<binary>")
     coded = shapes.select("location", F.posexplode_outer(codes("shape")).alias("ordering", "code"))
     return with_positions(coded, ["ordering"], ["code", "location"]).selectExpr(

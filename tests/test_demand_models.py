@@ -6,9 +6,10 @@ import pytest
 
 from stockcurves import read_inputs
 from stockcurves.models.clusters import cluster_shapes
-from stockcurves.models.neighbours import nearest_locations
+from stockcurves.models.neighbours import block_count, nearest_locations
 from stockcurves.models.shapes import location_shapes, weekly_shapes
 from stockcurves.models.unconstrained_demand import unconstrained_demand
+from stockcurves.plans.models import similar_demand_locations
 from tests.compare import with_terms
 
 
@@ -44,6 +45,14 @@ def test_shapes_equal_the_sums_over_single_minutes(spark, awkward_dir):
         np.testing.assert_allclose(row.shape, locations.get_group(row.location).share, atol=1e-14)
 
 
+def test_the_sample_fleet_is_searched_in_blocks_within_the_bound(spark, large_dir, fleet_shapes):
+    found = similar_demand_locations(spark, large_dir).collect()
+    near = np.array([row.distance for row in sorted(found)]).reshape(-1, 5)
+    fifth = np.sort(distances(fleet_shapes, fleet_shapes))[:, [5]]
+    assert block_count(len(fleet_shapes), 5, 1024) == 4
+    assert (near <= 1.05 * fifth + 1e-9).mean() >= 0.9
+
+
 def test_neighbours_are_found_across_blocks_even_if_a_third_are_equal(spark, fleet_shapes):
     random = np.random.default_rng(0)
     vectors = random.choice(fleet_shapes, 1500) * random.lognormal(0, 0.2, (1500, 168))
