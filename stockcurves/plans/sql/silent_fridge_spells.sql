@@ -1,7 +1,7 @@
 WITH ${readings}
 SELECT location,
-    lag(read_at) OVER (PARTITION BY location ORDER BY read_at) AS last_read_at,
-    read_at AS next_read_at,
-    date_sub('hour', last_read_at, read_at) AS hours
+    read_at AS last_read_at,
+    lead(read_at) OVER (PARTITION BY location ORDER BY read_at) AS next_read_at,
+    date_sub('hour', read_at, coalesce(next_read_at, max(read_at) OVER ())) AS hours
 FROM readings
 QUALIFY hours >= 24
