@@ -1,50 +1,81 @@
 """What stock-outs cost in units and money."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcurves.functions.calendar import every
+from stockcurves.functions.knots import stockout_stretches
+from stockcurves.operators.attach import offered_inventory
+from stockcurves.operators.balance import skew_join
 from stockcurves.operators.catalogue import with_product_attributes
 from stockcurves.operators.feeds import counted_purchases
-from stockcurves.schemas import SHELF, SHELF_WEEK
+from stockcurves.operators.location_weeks import stock_and_demand
+from stockcurves.operators.running_demand import demand_between, running_demand
+from stockcurves.schemas import LOCATION_WEEK, MINUTES_PER_DAY, SHELF, SHELF_WEEK
 
-# Before a shelf's own sales are seen, it is taken to have sold one unit in a fifth of a week.
-PRIOR_UNITS, PRIOR_WEEKS = 1.0, 0.2
+# Sales from less time in stock than this are not scaled up any further.
+LEAST_WEEKS_IN_STOCK = 0.2
 
 
 def estimate_lost_sales(
-    stockouts: DataFrame, purchases: DataFrame, products: DataFrame
+    menu: DataFrame, curves: DataFrame, purchases: DataFrame, products: DataFrame
 ) -> DataFrame:
     """For each shelf and scored week with demand, the ``units_sold`` and the ``units_lost``.
 
-    ``stockouts`` is from ``stockout_demand``. The demand that met an empty shelf, its
-    ``missed_share``, is taken to have been worth what the shelf sells over all its weeks while in
-    stock. Several curves of a shelf count by their mean.
+    The ``missed_share`` is the demand that met an empty shelf on a day when the menu offered the
+    product. It is taken to have been worth what the shelf sells over all its weeks while in stock,
+    so a shelf that never sold loses nothing. Demand that met it empty on other days is no loss,
+    and is given apart as ``off_menu_share`` and ``off_menu_units``. Several curves of a shelf count
+    by their mean.
     """
-    missed = (
-        stockouts.where("product IS NOT NULL AND demand_total > 0")
-        .groupBy(*SHELF_WEEK)
-        .agg(F.expr("sum(missed_demand / demand_total) / count_if(is_first) AS missed_share"))
-        .withColumn("missed_share", F.expr("least(greatest(missed_share, 0), 1)"))
-    )
     sold = counted_purchases(purchases).groupBy(*SHELF_WEEK).agg(F.sum("quantity").alias("units"))
     all_weeks = Window.partitionBy(*SHELF)
-    weeks_in_stock = F.sum(1 - F.col("missed_share")).over(all_weeks)
-    shelves = missed.join(sold, SHELF_WEEK, "left").withColumn(
-        "rate", weekly_rate(F.sum("units").over(all_weeks), weeks_in_stock)
+    in_stock = F.sum(1 - F.col("missed_share") - F.col("off_menu_share")).over(all_weeks)
+    rate = F.sum("units").over(all_weeks) / F.greatest(in_stock, F.lit(LEAST_WEEKS_IN_STOCK))
+    shelves = (
+        _empty_shares(menu, curves)
+        .join(sold, SHELF_WEEK, "left")
+        .fillna({"units": 0})
+        .withColumn("rate", rate)
     )
     return with_product_attributes(shelves, products, "price_cents").selectExpr(
         *SHELF_WEEK,
-        "coalesce(units, 0) AS units_sold",
+        "units AS units_sold",
         "missed_share",
         "rate * missed_share AS units_lost",
         "units_lost * price_cents AS revenue_lost_cents",
+        "off_menu_share",
+        "rate * off_menu_share AS off_menu_units",
     )
 
 
-def weekly_rate(units: Column, weeks_in_stock: Column) -> Column:
-    """The units that a shelf would sell in a week without stock-outs.
+def _empty_shares(menu: DataFrame, curves: DataFrame) -> DataFrame:
+    """The shares of each week's demand that met a shelf empty, on the menu and off it."""
+    demand = running_demand(stock_and_demand(menu, curves).withColumn("cuts", every(MINUTES_PER_DAY)))
+    by_day = f"""flatten(transform(outs, out -> transform(
+        sequence(int(out.from_minute DIV {MINUTES_PER_DAY}),
+                 int((out.next_minute - 1) DIV {MINUTES_PER_DAY})),
+        day -> struct(greatest(out.from_minute, day * {MINUTES_PER_DAY}) AS since,
+                      least(out.next_minute, (day + 1) * {MINUTES_PER_DAY}) AS until,
+                      array_contains(offered_days, day) AS offered))))"""
+    inventory = (
+        offered_inventory(menu, curves)
+        .where("product IS NOT NULL")
+        .withColumn("outs", stockout_stretches())
+        .selectExpr(*SHELF_WEEK, f"{by_day} AS gaps")
+    )
 
-    ``weeks_in_stock`` counts time by its share of demand. Null is taken as none in both.
-    """
-    weeks = F.greatest(weeks_in_stock, F.lit(0)) + PRIOR_WEEKS
-    return (F.coalesce(units, F.lit(0)) + PRIOR_UNITS) / weeks
+    def share(condition: str) -> str:
+        total = f"sum(if({condition}, missed / demand_total, 0))"
+        return f"least(greatest({total} / count_if(coalesce(number, 0) = 0), 0), 1)"
+
+    return (
+        skew_join(inventory, demand.where("demand_total > 0"), LOCATION_WEEK)
+        .selectExpr("*", "posexplode_outer(gaps) AS (number, gap)")
+        .withColumn("missed", demand_between("gap.since", "gap.until"))
+        .groupBy(*SHELF_WEEK)
+        .agg(
+            F.expr(f"{share('gap.offered')} AS missed_share"),
+            F.expr(f"{share('NOT gap.offered')} AS off_menu_share"),
+        )
+    )

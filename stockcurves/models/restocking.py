@@ -1,28 +1,32 @@
 """Planning extra restock visits by trying them out on the recorded weeks.
 
-A visit tops shelves up as far as they have room. The extra units are sold only on days when the
-regular stock ran out, to customers who come at random at the rate that the shelf sells when it is
-in stock. An early visit finds little room and a late one has missed the customers, so the best
-hour differs between locations.
+A visit tops shelves up as far as they have room. The extra units last until the next regular
+restock, whenever that comes. They are sold only if the regular stock runs out before it, to
+customers who come at random at the rate that the shelf sells when it is in stock. An early visit
+finds little room and a late one has missed the customers, so the best hour differs between
+locations. Demand is taken as even within an hour.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcurves.functions.knots import stock_at, stocked_stretches, stockout_stretches
 from stockcurves.functions.scores import settled
-from stockcurves.models.lost_sales import weekly_rate
-from stockcurves.operators.attach import named_inventory
-from stockcurves.operators.balance import skew_join
+from stockcurves.functions.vectorised import sent_with_tasks, to_lists
+from stockcurves.models.shapes import weekly_shapes
+from stockcurves.operators.balance import skew_join, spread
 from stockcurves.operators.catalogue import with_product_attributes
 from stockcurves.operators.feeds import counted_purchases
-from stockcurves.operators.location_weeks import stock_and_demand
-from stockcurves.operators.running_demand import demand_between, running_demand
+from stockcurves.operators.shelves import shelf_stock
 from stockcurves.schemas import (
+    HOURS_PER_DAY,
+    HOURS_PER_WEEK,
     LOCATION_WEEK,
-    MINUTES_PER_DAY,
     MINUTES_PER_HOUR,
     MINUTES_PER_WEEK,
     SHELF,
@@ -30,6 +34,11 @@ from stockcurves.schemas import (
 )
 from stockcurves.workspace import checkpointed
 
+Batches = Iterator[pa.RecordBatch]
+
+# Before a shelf's own sales are seen, it is taken to have sold one unit in a fifth of a week.
+PRIOR_UNITS, PRIOR_WEEKS = 1.0, 0.2
+
 
 def restock_plan(
     menu: DataFrame,
@@ -37,139 +46,159 @@ def restock_plan(
     purchases: DataFrame,
     products: DataFrame,
     visits_per_week: int = 3,
-    visit_hours: Sequence[int] = (10, 12, 14, 16),
+    visit_hours: Iterable[int] = range(HOURS_PER_WEEK),
     least_sale_chance: float = 0.1,
 ) -> DataFrame:
     """The visits, at most one a day, that raise each location's expected score most.
 
+    Visits are chosen one by one from ``visit_hours``, the hours of the week. Each counts only the
+    stock-outs that no earlier choice serves. A unit is brought if its chance of selling is at least
+    ``least_sale_chance``.
+
     Gives a row per visit and product to bring, for the products of the location's latest scored
-    week. A unit is brought if its chance of selling that day is at least ``least_sale_chance``. A
-    product that needs nothing has one row with quantity 0 and no time.
+    week. A product that needs nothing has one row with quantity 0 and no time.
     """
-    visits = [hour * MINUTES_PER_HOUR for hour in visit_hours]
-    days = range(0, MINUTES_PER_WEEK, MINUTES_PER_DAY)
-    cuts = F.expr(f"array({', '.join(str(day + time) for day in days for time in [0, *visits])})")
-    weeks = stock_and_demand(menu, curves).withColumn("cuts", cuts)
-    demand = checkpointed(running_demand(weeks)).where("demand_total > 0")
-    inventory = checkpointed(
-        named_inventory(menu, curves)
-        .where("product IS NOT NULL")
-        .select(*SHELF_WEEK, "knots", "flips")
+    shelves = checkpointed(spread(shelf_histories(menu, curves, purchases), ["product", "location"]))
+    chosen = shelves.select("location").distinct().withColumn("visits", F.array().cast("array<int>"))
+    for _ in range(visits_per_week):
+        gains = skew_join(shelves, chosen, ["location"]).mapInArrow(
+            partial(_gains_by_hour, least_sale_chance),
+            "location string, visits array<int>, gains array<double>",
+        )
+        chosen = checkpointed(_with_best_visit(gains, list(visit_hours)))
+    plan = skew_join(shelves, chosen, ["location"]).mapInArrow(
+        partial(_top_ups, least_sale_chance),
+        "location string, product string, visit long, quantity long, sales double, gain double",
     )
-    shelves = checkpointed(_current_shelves(inventory, demand, counted_purchases(purchases)))
-    top_ups = checkpointed(_top_ups(inventory, shelves, demand, visits, least_sale_chance))
-    chosen = skew_join(top_ups, _best_visits(top_ups, visits_per_week), ["location", "visit"])
-    plan = shelves.select(SHELF).join(chosen, SHELF, "left")
     return with_product_attributes(plan, products, "category", "price_cents").selectExpr(
         *SHELF,
         "category",
-        f"int(visit DIV {MINUTES_PER_DAY}) AS day_index",
-        f"int(visit % {MINUTES_PER_DAY} DIV {MINUTES_PER_HOUR}) AS hour_of_day",
-        "coalesce(quantity, 0) AS quantity",
-        "coalesce(sales, 0) AS expected_units_sold",
-        "coalesce(sales, 0) * price_cents AS expected_revenue_cents",
-        "coalesce(gain, 0) AS expected_score_gain",
+        f"int(visit DIV {HOURS_PER_DAY}) AS day_index",
+        f"int(visit % {HOURS_PER_DAY}) AS hour_of_day",
+        "quantity",
+        "sales AS expected_units_sold",
+        "sales * price_cents AS expected_revenue_cents",
+        "gain AS expected_score_gain",
     )
 
 
-def _current_shelves(inventory: DataFrame, demand: DataFrame, sales: DataFrame) -> DataFrame:
-    """The shelves in use, with their ``weeks``, ``capacity`` and weekly ``rate`` of sales."""
-    stock = inventory.select(
-        *SHELF_WEEK, F.array_max("knots.y").alias("peak"), stocked_stretches().alias("stretches")
+def shelf_histories(menu: DataFrame, curves: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The shelves in use, each with a list of its ``weeks``, which the calendar bounds."""
+    stock = checkpointed(shelf_stock(menu, curves))
+    demand = checkpointed(
+        stock.groupBy(*LOCATION_WEEK)
+        .agg(F.count("*").alias("product_count"))
+        .join(weekly_shapes(menu, curves).where("shape IS NOT NULL"), LOCATION_WEEK)
     )
-    rows = stock.unionByName(sales.select(*SHELF_WEEK, "quantity"), allowMissingColumns=True)
-    latest_weeks = demand.groupBy("location").agg(F.max("week_start").alias("week_start"))
+    sold = counted_purchases(purchases).groupBy(*SHELF_WEEK).agg(F.sum("quantity").alias("units"))
+    week = "struct(knots.x, knots.y, shape, product_count, coalesce(units, 0) AS units)"
     shelves = (
-        skew_join(rows, demand, LOCATION_WEEK)
-        .selectExpr("*", "posexplode_outer(stretches) AS (number, stretch)")
-        .withColumn("stocked", demand_between("stretch.from_minute", "stretch.next_minute"))
+        skew_join(stock.join(sold, SHELF_WEEK, "left"), demand, LOCATION_WEEK)
         .groupBy(*SHELF)
-        .agg(
-            F.expr("count_if(quantity IS NULL AND coalesce(number, 0) = 0) AS weeks"),
-            F.expr("max(week_start) FILTER (WHERE quantity IS NULL) AS week_start"),
-            F.expr("greatest(max(peak), 1) AS capacity"),
-            weekly_rate(F.sum("quantity"), F.expr("sum(stocked / demand_total)")).alias("rate"),
-        )
+        .agg(F.expr(f"collect_list({week}) AS weeks"), F.max("week_start").alias("week_start"))
     )
+    latest_weeks = demand.groupBy("location").agg(F.max("week_start").alias("week_start"))
     return skew_join(shelves, latest_weeks, LOCATION_WEEK).drop("week_start")
 
 
-def _top_ups(
-    inventory: DataFrame,
-    shelves: DataFrame,
-    demand: DataFrame,
-    visits: Sequence[int],
-    least_sale_chance: float,
-) -> DataFrame:
-    """For each shelf and ``visit`` minute, the ``quantity`` worth bringing and what it yields.
-
-    Units are tried one by one, as far as there is room and up to about three standard deviations
-    above the expected number of customers.
-    """
-    curves = inventory.withColumn("outs", stockout_stretches()).select(
-        *SHELF_WEEK, _visits_on_sold_out_days(visits).alias("trials")
-    )
+def _with_best_visit(gains: DataFrame, hours: list[int]) -> DataFrame:
+    """Add to each location's ``visits`` the best of ``hours`` on another day, if it gains anything."""
+    day_is_free = f"forall(visits, v -> v DIV {HOURS_PER_DAY} != hour DIV {HOURS_PER_DAY})"
+    is_useful = F.col("hour").isin(hours) & F.expr(day_is_free) & (F.col("gain") > 0)
+    best = F.min(F.when(is_useful, F.struct(-F.col("gain"), "hour")))["hour"]
     return (
-        skew_join(skew_join(curves, shelves, SHELF), demand, LOCATION_WEEK)
-        .selectExpr("*", "inline_outer(trials)")
-        .withColumn("missed", demand_between("greatest(visit, out_at)", "midnight"))
-        .selectExpr(
-            "*",
-            "greatest(missed, 0) / demand_total * rate AS customers",
-            "int(least(capacity - stock, customers + 3 * sqrt(customers) + 0.7D)) AS units",
-        )
-        .selectExpr("*", "explode(if(units > 0, sequence(1, units), NULL)) AS unit")
-        .withColumn("chance", _chance_of_at_least("unit", "customers") / F.col("weeks"))
-        .groupBy("visit", "unit", *SHELF)
-        .agg(
-            F.expr("sum(chance) AS sales"),
-            F.expr("sum(chance / rate / product_count) AS gain"),
-        )
-        .where(F.col("sales") >= least_sale_chance)
-        .groupBy("visit", *SHELF)
-        .agg(
-            F.count("*").alias("quantity"),
-            F.sum("sales").alias("sales"),
-            F.sum("gain").alias("gain"),
-        )
-    )
-
-
-def _visits_on_sold_out_days(visits: Sequence[int]) -> Column:
-    """One element per day that ends in one of ``outs`` and time of visit, with the stock then."""
-    midnights = f"""filter(sequence({MINUTES_PER_DAY}, {MINUTES_PER_WEEK}, {MINUTES_PER_DAY}),
-                           minute -> minute > out.from_minute AND minute <= out.next_minute)"""
-    times = ", ".join(f"midnight - {MINUTES_PER_DAY - time}" for time in visits)
-    trial = f"""struct(visit, midnight, out.from_minute AS out_at,
-                       greatest({stock_at("visit")}, 0) AS stock)"""
-    return F.expr(
-        f"""flatten(transform(outs, out ->
-                flatten(transform({midnights}, midnight ->
-                    transform(array({times}), visit -> {trial})))))"""
-    )
-
-
-def _chance_of_at_least(count: str, mean: str) -> Column:
-    """The upper tail of a Poisson distribution; by a normal approximation for large counts."""
-    series = f"""aggregate(sequence({count}, 1, -1), 0D, (total, k) -> 1 + total * {mean} / k)"""
-    return F.expr(
-        f"""if({count} <= 30, 1 - exp(-{mean}) * {series},
-               1 / (1 + exp(1.702D * ({count} - 0.5D - {mean}) / sqrt({mean}))))"""
+        gains.selectExpr("location", "visits", "posexplode(gains) AS (hour, gain)")
+        .groupBy("location", "visits", "hour")
+        .agg(settled(F.sum("gain")).alias("gain"))
+        .groupBy("location", "visits")
+        .agg(best.alias("best"))
+        .selectExpr("location", "array_compact(array_append(visits, best)) AS visits")
     )
 
 
-def _best_visits(top_ups: DataFrame, visits_per_week: int) -> DataFrame:
-    """Days do not bear on each other, so the best plan is the best hours of the best days."""
-    best_first = [settled("gain").desc(), "visit"]
-    in_day = Window.partitionBy("location", F.expr(f"visit DIV {MINUTES_PER_DAY}"))
-    in_week = Window.partitionBy("location")
-    return (
-        top_ups.groupBy("location", "visit")
-        .agg(F.sum("gain").alias("gain"))
-        .repartition("location")
-        .withColumn("place", F.row_number().over(in_day.orderBy(*best_first)))
-        .where("place = 1")
-        .withColumn("place", F.row_number().over(in_week.orderBy(*best_first)))
-        .where(F.col("place") <= visits_per_week)
-        .select("location", "visit")
-    )
+class _Trials:
+    """What a visit would have met at one shelf, as matrices by recorded week and hour of visit."""
+
+    def __init__(self, weeks: pa.ListScalar, least_sale_chance: float):
+        self._least_chance = least_sale_chance
+        cycles, stock, missed, stocked = zip(*(_trial_week(week) for week in weeks))
+        levels, units, products = (weeks.values.field(n) for n in ["y", "units", "product_count"])
+        rate = (units.to_numpy().sum() + PRIOR_UNITS) / (max(sum(stocked), 0) + PRIOR_WEEKS)
+        self._cycles = np.array(cycles)
+        self._room = max(levels.flatten().to_numpy().max(), 1) - np.array(stock)
+        self._customers = rate * np.maximum(missed, 0)
+        self._gain_per_sale = 1 / (rate * products.to_numpy() * len(weeks))
+
+    def outcomes(self, hours: slice = slice(None)) -> np.ndarray:
+        """By hour: the units worth bringing, their expected sales and their gain in score.
+
+        A unit sells if at least so many customers come. That chance is one less a running sum of
+        Poisson terms, which are taken in log space so that large means cannot overflow.
+        """
+        customers, room = self._customers[:, hours], self._room[:, hours]
+        totals = np.zeros((3, customers.shape[1]))
+        log_mean = np.log(customers, out=np.full_like(customers, -np.inf), where=customers > 0)
+        tail = -np.expm1(-customers)
+        for unit in range(1, room.max() + 1):
+            chances = np.where(room >= unit, np.maximum(tail, 0), 0)
+            sales = chances.mean(axis=0)
+            is_worth_it = (sales >= self._least_chance) & (sales > 1e-12)
+            if not is_worth_it.any():
+                break
+            totals += is_worth_it * np.array([is_worth_it, sales, self._gain_per_sale @ chances])
+            tail -= np.exp(unit * log_mean - customers - math.lgamma(unit + 1))
+        return totals
+
+    def make_visit(self, hour: int) -> tuple[int, float, float]:
+        """The outcome of one visit. The stock-outs that it serves are then left to no other."""
+        quantity, sales, gain = self.outcomes(slice(hour, hour + 1))[:, 0]
+        if quantity:
+            served = (self._cycles == self._cycles[:, [hour]]) & (self._room[:, [hour]] > 0)
+            self._customers[served] = 0
+        return int(quantity), sales, gain
+
+
+def _trial_week(week: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """By hour: the restocks so far, the stock, and the demand that is missed until the next one.
+
+    Also gives the share of the week's demand that found the shelf in stock.
+    """
+    minutes, levels, shape = (week[name].values.to_numpy() for name in ["x", "y", "shape"])
+    hours = np.arange(0, MINUTES_PER_WEEK + 1, MINUTES_PER_HOUR)
+    points = np.union1d(minutes, hours)
+    stock = levels[np.searchsorted(minutes, points[:-1], side="right") - 1]
+    demand = shape[points[:-1] // MINUTES_PER_HOUR] * np.diff(points) / MINUTES_PER_HOUR
+    missed_before = np.append(0, np.cumsum(demand * (stock < 1)))
+
+    restocks = np.append(np.flatnonzero(np.diff(stock) > 0) + 1, len(stock))
+    visits = np.searchsorted(points, hours[:-1])
+    cycles = np.searchsorted(restocks, visits, side="right")
+    missed = missed_before[restocks[cycles]] - missed_before[visits]
+    return cycles, stock[visits], missed, 1 - missed_before[-1]
+
+
+@sent_with_tasks
+def _gains_by_hour(least_sale_chance: float, batches: Batches) -> Batches:
+    for batch in batches:
+        gains = []
+        for weeks, visits in zip(batch["weeks"], batch["visits"].to_pylist()):
+            trials = _Trials(weeks, least_sale_chance)
+            for hour in visits:
+                trials.make_visit(hour)
+            gains.append(trials.outcomes()[2])
+        yield batch.select(["location", "visits"]).append_column("gains", to_lists(np.array(gains)))
+
+
+@sent_with_tasks
+def _top_ups(least_sale_chance: float, batches: Batches) -> Batches:
+    for batch in batches:
+        rows = []
+        for shelf, (weeks, visits) in enumerate(zip(batch["weeks"], batch["visits"].to_pylist())):
+            trials = _Trials(weeks, least_sale_chance)
+            made = [(shelf, hour, *trials.make_visit(hour)) for hour in visits]
+            rows += [row for row in made if row[2]] or [(shelf, None, 0, 0.0, 0.0)]
+        shelves, hours, *outcomes = map(list, zip(*rows))
+        yield pa.record_batch(
+            [*batch.select(SHELF).take(shelves).columns, pa.array(hours, pa.int64()), *outcomes],
+            [*SHELF, "visit", "quantity", "sales", "gain"],
+        )

@@ -12,7 +12,8 @@ from stockcurves.schemas import HOURS_PER_WEEK, LOCATION_WEEK, MINUTES_PER_HOUR,
 
 def weekly_shapes(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The ``shape`` of each scored location-week; null if its total demand is not positive."""
-    shape = F.arrow_udf(_hourly_shares, "array<double>")("x", "y")
+    # Marked so that a filter on the shape cannot move it ahead of validation, to malformed curves.
+    shape = F.arrow_udf(_hourly_shares, "array<double>").asNondeterministic()("x", "y")
     return scored_profiles(menu, curves).select(*LOCATION_WEEK, shape.alias("shape"))
 
 

@@ -1,58 +1,94 @@
 """What customers take when their product is sold out.
 
-A customer's *usual* product in a category is the one that they last took from that fridge before
-the week began. If its stock-outs did not move them, their purchases of another product would fall
-into those just as often as demand does while that product is in stock. Each purchase counts by how
-far it departs from that chance. The counts add up to a surplus for a substitute, and to a
-shortfall for the usual product itself.
+A customer's *usual* product at a fridge is the one that they take most, allowing for how often it
+is there. If its stock-outs did not move them, their choices of another product would fall into
+those just as often as demand does while that product is in stock. Each choice counts by how far it
+departs from that chance. The counts add up to a surplus for a substitute, and to a shortfall for
+the usual product itself.
 
-Every purchase yields one pair of products, so the work grows with the purchases and not with the
+Every choice yields one pair of products, so the work grows with the choices and not with the
 square of a menu.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcurves.errors import require_columns
 from stockcurves.functions.scores import settled
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.catalogue import with_category
-from stockcurves.operators.feeds import counted_purchases
-from stockcurves.schemas import INVENTORY_ID, LOCATION_WEEK, SHELF_WEEK
+from stockcurves.operators.feeds import counted_purchases, with_week_and_minute
+from stockcurves.operators.ranking import with_positions
+from stockcurves.schemas import LOCATION_WEEK, MEMBER_VISITS, SHELF, SHELF_WEEK
 from stockcurves.workspace import checkpointed
 
-# How large a share of diverted customers is plausible before any evidence, as a standard deviation.
-PRIOR_DIVERSION = 0.25
+_USUAL = ["feed", "product"]
+
+
+def customer_choices(purchases: DataFrame, member_visits: DataFrame | None = None) -> DataFrame:
+    """Each product that a known ``customer`` took, by the ``feed`` that recorded it."""
+    columns = [*SHELF_WEEK, "x"]
+    choices = counted_purchases(purchases).selectExpr(
+        "'purchases' AS feed", "badge_id AS customer", "hour(bought_at) AS hour", *columns
+    )
+    if member_visits is not None:
+        visits = require_columns(member_visits, MEMBER_VISITS.names, "member visits")
+        visits = with_week_and_minute(visits.dropDuplicates(["visit_id"]), "visited_at")
+        choices = choices.union(visits.selectExpr("'panel'", "member_id", "hour(visited_at)", *columns))
+    return choices.dropna()
 
 
 def substitution_effects(
-    stockouts: DataFrame, purchases: DataFrame, products: DataFrame, count: int = 3
+    stockouts: DataFrame, choices: DataFrame, products: DataFrame, false_discoveries: float = 0.05
 ) -> DataFrame:
-    """The ``count`` best substitutes of each product that its customers ever found sold out.
+    """All substitutes, as far as there is evidence, of each product that its customers missed.
+
+    ``stockouts`` is from ``stockout_demand`` and ``choices`` from :func:`customer_choices`. A pair
+    is listed if it gains more than a random pick from the menu would, by a test that keeps the
+    expected share of ``false_discoveries`` among all listed pairs. ``z_score`` is its strength.
 
-    ``stockouts`` is from ``stockout_demand``. ``diversion`` is the share of the product's lost
-    sales that go to the substitute, drawn towards 0 where the evidence is thin, and ``z_score`` is
-    the strength of that evidence. ``gap_weight`` is the share that no product of the category
-    takes up: the weight that a gap should have. A product without any substitute has one row,
-    with nulls in place of one.
+    ``diversion`` is the share of the product's lost sales that go to the substitute. ``gap_weight``
+    is the share that no listed substitute takes up: the weight that a gap should have. A product
+    without any has weight 1 and one row, with nulls. Feeds are judged apart, since they see
+    different customers, and each product is described by the ``feed`` with the most evidence.
     """
-    pairs = checkpointed(_departures(stockouts, purchases, products))
-    is_other = "substitute != product"
-    totals = pairs.groupBy("product", "category").agg(
-        F.expr(f"-sum(if({is_other}, 0, surplus)) AS shortfall"),
-        *(F.expr(f"sum(if({is_other}, {name}, 0)) AS {name}") for name in ["surplus", "variance"]),
-    )
-    weights = totals.where("shortfall > 0").select(
-        "product", "category", "shortfall", (1 - _diversion()).alias("gap_weight")
+    pairs = checkpointed(_departures(stockouts, checkpointed(choices), products))
+    missed = (
+        pairs.groupBy(*_USUAL)
+        .agg(
+            F.expr("sum(if(substitute = product, expected, 0)) AS shortfall"),
+            F.sum("scatter").alias("scatter"),
+        )
+        .where("shortfall > 0")
     )
-    best_first = Window.partitionBy("product").orderBy(settled("diversion").desc(), "substitute")
+    others = skew_join(pairs.where("substitute != product").drop("scatter"), missed, _USUAL)
+    in_feed, product = Window.partitionBy(*_USUAL), Window.partitionBy("product")
+    best_first = product.orderBy(settled("diversion").desc(), "substitute")
+    taken_up = F.sum("surplus").over(in_feed)
     substitutes = (
-        skew_join(pairs.where(f"{is_other} AND surplus > 0"), weights, ["product", "category"])
-        .withColumns({"diversion": _diversion(), "z_score": F.expr("surplus / sqrt(variance)")})
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= count)
-        .select("product", "position", "substitute", "diversion", "z_score")
+        _discoveries(_with_evidence(others), false_discoveries)
+        .repartition("product")
+        .withColumns(
+            {
+                "diversion": F.col("surplus") / F.greatest("shortfall", taken_up),
+                "gap_weight": F.greatest(1 - taken_up / F.col("shortfall"), F.lit(0)),
+                "support": F.struct(settled(F.sum("evidence").over(in_feed)), "feed"),
+            }
+        )
+        .withColumn("best_support", F.max("support").over(product))
+        .where("support = best_support")
+        .select(
+            "product",
+            "gap_weight",
+            F.row_number().over(best_first).alias("position"),
+            "substitute",
+            "diversion",
+            F.expr("sqrt(2 * evidence) AS z_score"),
+            "feed",
+        )
     )
-    return weights.drop("shortfall").join(substitutes, "product", "left")
+    listed = with_category(missed.select("product").distinct(), products)
+    return listed.join(substitutes, "product", "left").fillna({"gap_weight": 1.0})
 
 
 def substitution_adjusted_scores(
@@ -73,41 +109,89 @@ def substitution_adjusted_scores(
     )
 
 
-def _departures(stockouts: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``surplus`` of each ``substitute`` during the stock-outs of a usual ``product``."""
-    sales = checkpointed(with_category(counted_purchases(purchases), products))
-    choices = skew_join(_with_usual_product(sales), _hour_weights(sales), ["category", "hour"])
+def _departures(stockouts: DataFrame, choices: DataFrame, products: DataFrame) -> DataFrame:
+    """How often each ``substitute`` was ``taken`` by the customers of a usual ``product``.
+
+    Of those choices, ``hits`` fell into its stock-outs and ``expected`` would have by chance.
+    ``scatter`` is what any one product would get if the hits were dealt evenly over the menu.
+    """
     gaps = checkpointed(_shelf_gaps(stockouts))
-    other_gaps = gaps.withColumnsRenamed({"product": "substitute", "gaps": "other_gaps"})
+    other_gaps = gaps.selectExpr(*LOCATION_WEEK, "product AS substitute", "gaps AS other_gaps")
+    choices = _with_usual_product(_with_hour_weights(with_category(choices, products)), gaps)
     with_gaps = skew_join(choices, gaps.where("size(gaps) > 0"), SHELF_WEEK)
     return (
         skew_join(with_gaps, other_gaps, [*LOCATION_WEEK, "substitute"])
         .selectExpr(
             "*",
             "if(substitute = product, array(), other_gaps) AS unavailable",
-            f"""try_divide({_share_of("gaps || unavailable")} - {_share_of("unavailable")},
-                           1 - {_share_of("unavailable")}) AS by_chance""",
-            "substitute != product AND exists(gaps, g -> x >= g.since AND x < g.until) AS hit",
-            "if(by_chance BETWEEN 0 AND 1, quantity * weight * (int(hit) - by_chance), 0) AS units",
+            f"""least(1, greatest(0, try_divide(
+                    {_share_of("gaps || unavailable")} - {_share_of("unavailable")},
+                    1 - {_share_of("unavailable")}))) AS by_chance""",
+            f"int(substitute != product AND {_falls_into('gaps')}) AS hit",
+        )
+        # A choice of something that the curves show as sold out has no chance to compare with.
+        .where(f"NOT {_falls_into('unavailable')}")
+        .groupBy(*_USUAL, "substitute")
+        .agg(
+            F.expr("sum(weight) AS taken"),
+            F.expr("sum(weight * hit) AS hits"),
+            F.expr("sum(weight * by_chance) AS expected"),
+            F.expr("sum(weight * hit / product_count) AS scatter"),
+            F.expr("sum(weight * weight) / sum(weight) AS usual_weight"),
         )
-        .groupBy("product", "category", "substitute")
-        .agg(F.expr("sum(units) AS surplus"), F.expr("sum(pow(units, 2)) AS variance"))
     )
 
 
+def _with_evidence(pairs: DataFrame) -> DataFrame:
+    """Add ``evidence``: chance gives so many hits beyond the scatter at most ``exp(-evidence)``.
+
+    This is Hoeffding's bound by relative entropy, which unlike a normal curve holds for few choices.
+    """
+
+    def entropy_term(found: str, expected: str) -> str:
+        return f"if({found} > 0, {found} * ln({found} / {expected}), 0)"
+
+    divergence = f"{entropy_term('rate', 'chance')} + {entropy_term('(1 - rate)', '(1 - chance)')}"
+    return pairs.selectExpr(
+        "*",
+        "hits - expected AS surplus",
+        "least(greatest(expected / taken, 1e-3), 1 - 1e-3) AS chance",
+        "if(hits > scatter, (hits - scatter) / (taken - scatter), 0) AS rate",
+        f"if(rate > chance, (taken - scatter) / usual_weight * ({divergence}), 0) AS evidence",
+    )
+
+
+def _discoveries(pairs: DataFrame, false_discoveries: float) -> DataFrame:
+    """The pairs that pass the step-up procedure of Benjamini and Hochberg (1995)."""
+    bounded = pairs.withColumn("p_value", F.exp(-F.col("evidence")))
+    ranked = with_positions(bounded, [], ["p_value", *_USUAL, "substitute"])
+    passing = ranked.where(F.expr("p_value * group_size / position") <= false_discoveries)
+    return ranked.where(F.col("p_value") <= passing.agg(F.max("p_value")).scalar())
+
+
 def _shelf_gaps(stockouts: DataFrame) -> DataFrame:
-    """The stock-outs of each shelf that has one curve, in shares of demand and in minutes."""
-    gap = """struct(try_divide(earlier_demand, demand_total) AS low,
-                    try_divide(earlier_demand + missed_demand, demand_total) AS high,
-                    from_minute AS since, next_minute AS until)"""
+    """The stretches in which all curves of a shelf are out, in shares of demand and in minutes."""
+    edges = """stack(2, from_minute, 1, earlier_demand,
+                        next_minute, -1, earlier_demand + missed_demand)"""
+    shelf = f"PARTITION BY {', '.join(SHELF_WEEK)}"
+    in_order = f"OVER ({shelf} ORDER BY minute)"
     return (
-        stockouts.where("demand_total > 0")
-        .groupBy(INVENTORY_ID, *SHELF_WEEK)
-        .agg(F.expr(f"collect_list({gap}) FILTER (WHERE missed_demand > 1e-9) AS gaps"))
-        .groupBy(*SHELF_WEEK)
-        .agg(F.count("*").alias("curves"), F.first("gaps").alias("gaps"))
-        .where("curves = 1")
-        .drop("curves")
+        stockouts.where("product IS NOT NULL AND demand_total > 0")
+        .selectExpr("*", f"{edges} AS (minute, change, demand)")
+        .groupBy(*SHELF_WEEK, "product_count", "minute")
+        .agg(
+            F.expr("count_if(is_first AND change = 1) AS curves"),
+            F.expr("sum(change) AS change"),
+            F.expr("max(demand / demand_total) AS share"),
+        )
+        .selectExpr(
+            "*",
+            f"(sum(change) {in_order}) = (sum(curves) OVER ({shelf})) AS all_out",
+            f"""struct(share AS low, lead(share) {in_order} AS high,
+                       minute AS since, lead(minute) {in_order} AS until) AS gap""",
+        )
+        .groupBy(*SHELF_WEEK, "product_count")
+        .agg(F.expr("collect_list(gap) FILTER (WHERE all_out) AS gaps"))
     )
 
 
@@ -118,38 +202,41 @@ def _share_of(gaps: str) -> str:
                greatest(gap.high, so_far.reached))).covered"""
 
 
-def _with_usual_product(sales: DataFrame) -> DataFrame:
-    """The sales to returning customers: ``product`` is their usual one, ``substitute`` this one."""
-    customer = ["badge_id", "location", "category"]
-    known = sales.where("badge_id IS NOT NULL")
-    last_taken = F.expr("max_by(product, struct(bought_at, purchase_id))")
-    usual = known.groupBy(*customer, "week_start").agg(
-        F.lag(last_taken).over(Window.partitionBy(*customer).orderBy("week_start")).alias("product")
-    )
-    taken = known.withColumnRenamed("product", "substitute").withColumn("hour", F.hour("bought_at"))
-    return skew_join(taken, usual, [*customer, "week_start"])
+def _falls_into(gaps: str) -> str:
+    return f"exists({gaps}, gap -> x >= gap.since AND x < gap.until)"
 
 
-def _hour_weights(sales: DataFrame) -> DataFrame:
-    """Weights that give each category's sales the same course over the day as all sales.
+def _with_usual_product(choices: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The choices with the customer's usual ``product``, and the one taken as ``substitute``.
 
-    Shelves are emptier late in the day. Without the weights, whatever sells in the afternoon would
-    pass for a substitute.
+    A week is added to each shelf's time in stock, or one pick of a rare dish would make it usual.
     """
-    units = sales.groupBy("category", F.hour("bought_at").alias("hour")).agg(
-        F.sum("quantity").alias("units")
+    customer = ["feed", "customer", "location"]
+    in_stock = gaps.groupBy(*SHELF).agg(
+        F.expr(f"1 + greatest(sum(1 - {_share_of('gaps')}), 0) AS weeks")
     )
-    in_hour = F.sum("units").over(Window.partitionBy("hour"))
-    category = Window.partitionBy("category")
-    category_share = F.sum("units").over(category) / F.sum("in_hour").over(category)
-    return units.withColumn("in_hour", in_hour).select(
-        "category", "hour", (category_share * F.col("in_hour") / F.col("units")).alias("weight")
+    liking = F.struct(settled(F.col("count") / F.col("weeks")), "product")
+    usual = (
+        skew_join(choices.groupBy(*customer, "product").count(), in_stock, SHELF)
+        .groupBy(*customer)
+        .agg(F.max(liking)["product"].alias("product"))
     )
+    return skew_join(choices.withColumnRenamed("product", "substitute"), usual, customer)
+
 
+def _with_hour_weights(choices: DataFrame) -> DataFrame:
+    """Add weights that give each category's choices the same course over the day as all choices.
 
-def _diversion() -> Column:
-    """The posterior mean of ``surplus / shortfall``, kept between 0 and 1."""
-    return F.expr(
-        f"""least(1, greatest(0, try_divide(
-                surplus * shortfall, shortfall * shortfall + variance / {PRIOR_DIVERSION**2}D)))"""
+    Shelves are emptier late in the day. Without the weights, whatever sells in the afternoon would
+    pass for a substitute.
+    """
+    key = ["feed", "category", "hour"]
+    category = Window.partitionBy("feed", "category")
+    category_share = F.sum("count").over(category) / F.sum("in_hour").over(category)
+    weights = (
+        choices.groupBy(key)
+        .count()
+        .withColumn("in_hour", F.sum("count").over(Window.partitionBy("feed", "hour")))
+        .select(*key, (category_share * F.col("in_hour") / F.col("count")).alias("weight"))
     )
+    return skew_join(choices, weights, key)

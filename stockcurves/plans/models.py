@@ -6,6 +6,7 @@ from stockcurves.models import forecasts, restocking, substitution
 from stockcurves.models.clusters import cluster_shapes
 from stockcurves.models.lost_sales import estimate_lost_sales
 from stockcurves.models.neighbours import nearest_locations
+from stockcurves.models.replay import replay_orders
 from stockcurves.models.shapes import location_shapes, weekly_shapes
 from stockcurves.models.stockout_risk import stockout_risk
 from stockcurves.models.unconstrained_demand import unconstrained_demand
@@ -58,21 +59,34 @@ def restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return restocking.restock_plan(*read_inputs(spark, data_dir, "purchases", "products"))
 
 
+def restock_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score, waste and cost that each proposed restock plan would have had each week."""
+    limits = ["shelf_capacities", "shelf_lives", "restock_terms"]
+    tables = read_inputs(spark, data_dir, "purchases", *limits)
+    return replay_orders(read_table(spark, data_dir, "restock_orders"), *tables)
+
+
 def substitution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers take instead of a sold-out product, and how much its gap should weigh."""
-    menu, curves, purchases, products = read_inputs(spark, data_dir, "purchases", "products")
-    return substitution.substitution_effects(stockout_demand(menu, curves), purchases, products)
+    return _substitutes(spark, data_dir, stockout_demand(*read_inputs(spark, data_dir)))
 
 
 def substitution_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score beside one in which a gap with a good substitute costs less."""
-    menu, curves, purchases, products = read_inputs(spark, data_dir, "purchases", "products")
+    menu, curves = read_inputs(spark, data_dir)
     scores, stockouts = weekly_scores(menu, curves), checkpointed(stockout_demand(menu, curves))
-    effects = substitution.substitution_effects(stockouts, purchases, products)
+    effects = _substitutes(spark, data_dir, stockouts)
     return substitution.substitution_adjusted_scores(scores, stockouts, effects)
 
 
 def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and revenue that each shelf is estimated to have lost to stock-outs each week."""
-    menu, curves, purchases, products = read_inputs(spark, data_dir, "purchases", "products")
-    return estimate_lost_sales(stockout_demand(menu, curves), purchases, products)
+    return estimate_lost_sales(*read_inputs(spark, data_dir, "purchases", "products"))
+
+
+def _substitutes(spark: SparkSession, data_dir: str, stockouts: DataFrame) -> DataFrame:
+    purchases, visits, products = (
+        read_table(spark, data_dir, name) for name in ["purchases", "member_visits", "products"]
+    )
+    choices = substitution.customer_choices(purchases, visits)
+    return substitution.substitution_effects(stockouts, choices, products)

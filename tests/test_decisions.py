@@ -1,4 +1,4 @@
-"""Restock plans and substitutes, on fleets whose true behaviour the test sets."""
+"""Restock plans, substitutes and lost sales, on fleets whose true behaviour the test sets."""
 
 import math
 import random
@@ -7,89 +7,152 @@ import numpy as np
 import pytest
 
 from stockcurves import read_inputs, weekly_scores
+from stockcurves.models.lost_sales import estimate_lost_sales
 from stockcurves.models.restocking import restock_plan
-from stockcurves.models.substitution import substitution_adjusted_scores, substitution_effects
+from stockcurves.models.substitution import substitution_adjusted_scores
 from stockcurves.operators.stockouts import stockout_demand
+from stockcurves.plans.models import substitution_adjusted_score, substitution_effects
 from tests.compare import with_terms
-from tests.fleets import EMPTY, FIRST_HALF, WEEKS, Fleet, at, awkward_fleet
+from tests.fleets import EMPTY, FIRST_HALF, WEEK, WEEKS, Fleet, at, awkward_fleet
 
 HOUR, DAY = 60, 1440
 
 
-def effects_of(menu, curves, purchases, products):
-    return substitution_effects(stockout_demand(menu, curves), purchases, products).toPandas()
+def with_gaps(units: float, *gaps: tuple[int, int]) -> tuple[list, list]:
+    """A curve that holds ``units`` except between the hours of the week in ``gaps``."""
+    return [0, *(hour * HOUR for gap in gaps for hour in gap), 10079], [units, 0] * len(gaps) + [units] * 2
 
 
-def test_a_visit_goes_where_and_when_the_shelf_runs_out(spark):
+def sale_chances(mean: float, room: int) -> list[float]:
+    exactly = [math.exp(-mean) * mean**count / math.factorial(count) for count in range(room)]
+    return list(1 - np.cumsum(exactly))
+
+
+def test_visits_go_where_and_when_shelves_run_out(spark):
+    gaps = {
+        "twice": [(36, 48), (116, 120)],
+        "by day": [(10, 23)],
+        "at dawn": [(29, 33)],
+        "for days": [(70, 130)],
+    }
+    units = {"twice": 4, "by day": 100, "at dawn": 4, "for days": 9}
+    sold = {"twice": 20, "by day": 600, "at dawn": 40, "for days": 10}
     fleet = Fleet()
-    tuesday_noon, friday_evening = DAY + 12 * HOUR, 4 * DAY + 20 * HOUR
-    soup = ([0, tuesday_noon, 2 * DAY, friday_evening, 5 * DAY, 10079], [4.0, 0, 4, 0, 4, 4])
     for week in WEEKS[:2]:
-        fleet.demand("hall", week=week)
-        fleet.shelf("hall", "tea", week=week)
-        fleet.shelf("hall", "soup", soup, week)
-        fleet.purchase("hall", "soup", at(week, 0), quantity=20)
+        for location in gaps:
+            fleet.demand(location, week=week)
+            fleet.shelf(location, "tea", week=week)
+            fleet.shelf(location, "soup", with_gaps(units[location], *gaps[location]), week)
+            fleet.purchase(location, "soup", at(week, 0), quantity=sold[location])
     fleet.rows["products"] = [("soup", "soup", 500)]
 
-    soup, tea = sorted(restock_plan(*fleet.inputs(spark, "purchases", "products")).collect())
-    assert (tea.quantity, tea.day_index, tea.expected_score_gain) == (0, None, 0)
-
-    weekly_rate = (40 + 1) / (2 * (168 - 16) / 168 + 0.2)
-    mean = weekly_rate * 12 / 168
-    exactly = [math.exp(-mean) * mean**count / math.factorial(count) for count in range(4)]
-    chances = [chance for chance in 1 - np.cumsum(exactly) if chance >= 0.1]
-    assert (soup.day_index, soup.hour_of_day, soup.quantity) == (1, 12, len(chances))
-    assert soup.expected_units_sold == pytest.approx(sum(chances))
-    assert soup.expected_revenue_cents == pytest.approx(500 * sum(chances))
-    assert soup.expected_score_gain == pytest.approx(sum(chances) / weekly_rate / 2)
-
-
-def test_a_plan_from_earlier_weeks_meets_the_stockouts_of_the_next(spark, large_dir):
-    menu, curves, *others = read_inputs(spark, large_dir, "purchases", "products")
-    plan = restock_plan(menu, curves.where("week_start < '2025-04-21'"), *others).toPandas()
-    top_ups = plan[plan.quantity > 0]
-    visits = top_ups.drop_duplicates(["location", "day_index", "hour_of_day"])
+    expected = [(location, "tea", "unknown", None, None, 0, 0, None, 0) for location in gaps]
+    for location, own in gaps.items():
+        in_stock = 1 - sum(end - start for start, end in own) / 168
+        rate = (2 * sold[location] + 1) / (2 * in_stock + 0.2)
+        for start, end in own:
+            chances = sale_chances(rate * (end - start) / 168, units[location])
+            chances = [chance for chance in chances if chance >= 0.1]
+            outcome = len(chances), sum(chances), 500 * sum(chances), sum(chances) / rate / 2
+            expected.append((location, "soup", "soup", *divmod(start, 24), *outcome))
+    plan = sorted(map(tuple, restock_plan(*fleet.inputs(spark, "purchases", "products")).collect()))
+    assert plan == [pytest.approx(row) for row in sorted(expected)]
+    assert max(row[5] for row in plan) > 50
+
+
+def gain_in_week(plan, shelves) -> float:
+    """Follow the extra units through the real stock-outs and the mean sales of a week."""
+    total = 0.0
+    for visit in plan[plan.quantity > 0].merge(shelves, on=["location", "product"]).itertuples():
+        start = int(DAY * visit.day_index + HOUR * visit.hour_of_day)
+        stock = np.repeat(visit.levels, np.diff([*visit.minutes, 10080]))[start:]
+        cycle = slice(np.argmax(np.append(np.diff(stock) > 0, True)) + 1)
+        missed = (visit.demand[start:] * (stock < 1))[cycle].sum()
+        fits = int(min(visit.quantity, max(visit.capacity - stock[0], 0)))
+        total += sum(sale_chances(visit.rate * missed, fits)) / visit.rate / visit.product_count
+    return total
+
+
+def test_a_plan_from_earlier_weeks_beats_fixed_rounds_in_the_next(spark, small_dir):
+    menu, curves, *others = read_inputs(spark, small_dir, "purchases", "products")
+    earlier = menu, curves.where("week_start < '2025-04-21'"), *others
+    plan = restock_plan(*earlier).toPandas()
+    visits = plan[plan.quantity > 0].drop_duplicates(["location", "day_index", "hour_of_day"])
     assert visits.groupby("location").size().max() == 3
     assert not visits.duplicated(["location", "day_index"]).any()
     assert plan.groupby("location").expected_score_gain.sum().between(0, 1).all()
 
-    days = with_terms(
-        large_dir,
-        """SELECT location, product, t // 1440 AS day_index, sum(if(in_stock, 0, demand)) AS missed
-           FROM (SELECT *, stock >= 1 AS in_stock, unnest(range(x, next_x)) AS t
-                 FROM scored_inventory JOIN stock_knots USING (inventory_curve_id)
-                 WHERE week_start = '2025-04-21')
-           JOIN minute_demand USING (profile_id, t) GROUP BY ALL""",
+    shelves = with_terms(
+        small_dir,
+        """SELECT location, product, profile_id, product_count, rate,
+               list(x ORDER BY x) AS minutes, list(coalesce(stock, 0) ORDER BY x) AS levels,
+               greatest(max(stock), 1) AS capacity
+           FROM scored_inventory JOIN stock_knots USING (inventory_curve_id)
+           JOIN (SELECT location, product, sum(quantity) / count(DISTINCT week_start) AS rate
+                 FROM sales GROUP BY ALL) USING (location, product)
+           WHERE week_start = '2025-04-21'
+           GROUP BY location, product, profile_id, product_count, rate, inventory_curve_id""",
+    ).merge(
+        with_terms(
+            small_dir, "SELECT profile_id, list(demand ORDER BY t) AS demand FROM minute_demand GROUP BY 1"
+        )
     )
-    planned = days.merge(top_ups, on=["location", "product", "day_index"])
-    assert planned.missed.mean() > 1.5 * days.missed.mean()
+    fixed = restock_plan(*earlier, visit_hours=[12, 60, 108]).toPandas()
+    assert gain_in_week(plan, shelves) > gain_in_week(fixed, shelves) > 0
 
 
-def test_planted_substitutes_and_walk_aways_are_recovered(spark):
+def drinks_fleet(diverted: float, feed: str) -> Fleet:
+    """Cola has two curves, and its customers take lemonade or cake. Those of coffee walk away."""
     chance, fleet = random.Random(5), Fleet()
-    drinks = ["cola", "lemonade", "coffee", "water"]
-    fleet.rows["products"] = [(drink, "drink", 200) for drink in drinks]
+    menu = ["cola", "lemonade", "coffee", "water", "cake", "juice"]
+    fleet.rows["products"] = [(name, "snack" if name == "cake" else "drink", 200) for name in menu]
     for week in WEEKS:
         fleet.demand("hall", week=week)
         sells_out_at = {drink: chance.randint(3000, 7000) for drink in ["cola", "coffee"]}
-        for drink in drinks:
-            last_minute = sells_out_at.get(drink, 5000)
-            level = 0.0 if drink in sells_out_at else 9.0
-            fleet.shelf("hall", drink, ([0, last_minute, 10079], [9.0, level, level]), week)
-        for badge in list(range(400)) * 3:
-            drink = drinks[badge % 4] if chance.random() < 0.9 else chance.choice(drinks)
+        fleet.shelf("hall", "cola", ([0, 1000, 10079], [9.0, 0.0, 0.0]), week)
+        for product in menu:
+            level = 0.0 if product in sells_out_at else 9.0
+            minutes = [0, sells_out_at.get(product, 5000), 10079]
+            fleet.shelf("hall", product, (minutes, [9.0, level, level]), week)
+        for customer in list(range(300)) * 5:
+            product = menu[customer % 6] if chance.random() < 0.9 else chance.choice(menu)
             minute = chance.randrange(10080)
-            if minute >= sells_out_at.get(drink, math.inf):
-                drink = "lemonade" if drink == "cola" and chance.random() < 0.7 else None
-            fleet.purchase("hall", drink, at(week, minute), badge=badge)
-
-    effects = effects_of(*fleet.inputs(spark, "purchases", "products"))
-    assert set(effects["product"]) == {"cola", "coffee"}
-    (found,) = effects[effects.z_score > 5].itertuples()
-    assert (found.product, found.substitute, found.position) == ("cola", "lemonade", 1)
-    assert found.diversion == pytest.approx(0.7, abs=0.1)
-    weights = effects.groupby("product").gap_weight.first().to_dict()
-    assert weights == pytest.approx({"cola": 0.3, "coffee": 1.0}, abs=0.1)
+            if minute >= sells_out_at.get(product, math.inf):
+                is_diverted = product == "cola" and chance.random() < diverted
+                product = chance.choice(["lemonade", "lemonade", "cake"]) if is_diverted else None
+            if feed == "panel":
+                fleet.visit(customer, "hall", at(week, minute), product)
+            else:
+                fleet.purchase("hall", product, at(week, minute), badge=customer)
+    return fleet
+
+
+@pytest.mark.parametrize("feed", ["purchases", "panel"])
+def test_planted_substitutes_and_walk_aways_are_recovered(spark, tmp_path, feed):
+    effects = substitution_effects(spark, drinks_fleet(0.75, feed).write(tmp_path))
+    rows = effects.select("product", "position", "substitute", "feed", "diversion", "gap_weight")
+    assert sorted(map(tuple, rows.collect())) == [
+        ("coffee", None, None, None, None, 1.0),
+        pytest.approx(("cola", 1, "lemonade", feed, 0.5, 0.25), abs=0.1),
+        pytest.approx(("cola", 2, "cake", feed, 0.25, 0.25), abs=0.1),
+    ]
+
+
+def test_scores_regain_what_planted_substitutes_take_up(spark, tmp_path):
+    tables = drinks_fleet(0.75, "purchases").write(tmp_path)
+    gaps = stockout_demand(*read_inputs(spark, tables)).where("product = 'cola'")
+    lost = dict(gaps.groupBy("week_start").sum("missed_demand").collect())
+    for row in substitution_adjusted_score(spark, tables).collect():
+        regained = (row.adjusted_score - row.score) / (lost[row.week_start] / 6)
+        assert regained == pytest.approx(0.75, abs=0.1)
+
+
+def test_without_substitution_no_gap_weighs_less(spark, tmp_path):
+    tables = drinks_fleet(0, "purchases").write(tmp_path)
+    effects = substitution_effects(spark, tables).select("product", "substitute", "gap_weight")
+    assert sorted(map(tuple, effects.collect())) == [("coffee", None, 1.0), ("cola", None, 1.0)]
+    scores = substitution_adjusted_score(spark, tables).collect()
+    assert len(scores) == len(WEEKS) and all(row.adjusted_score == row.score for row in scores)
 
 
 def test_a_gap_costs_only_its_weight(spark):
@@ -103,14 +166,35 @@ def test_a_gap_costs_only_its_weight(spark):
     assert (row.score, row.adjusted_score) == pytest.approx((0.25, 1 - 0.2 / 2 - 0.5 / 2))
 
 
-def test_odd_rows_leave_plans_and_effects_in_range(spark):
+def test_only_demand_for_an_offered_product_that_sells_is_lost(spark):
+    fleet = Fleet()
+    fleet.demand("hall")
+    fleet.shelf("hall", "monday dish", ([0, DAY, 10079], [3.0, 0.0, 0.0]), days=[0])
+    fleet.shelf("hall", "never sold", FIRST_HALF, days=range(7))
+    fleet.shelf("hall", "soup", with_gaps(9, (84, 126)), days=range(7))
+    fleet.purchase("hall", "monday dish", at(WEEK, 600), quantity=7)
+    turned_away = [hour for hour in range(168) if 84 <= hour < 126]
+    for hour in set(range(168)).difference(turned_away):
+        fleet.purchase("hall", "soup", at(WEEK, hour * HOUR))
+    fleet.rows["products"] = [("soup", "soup", 500)]
+
+    losses = estimate_lost_sales(*fleet.inputs(spark, "purchases", "products")).collect()
+    assert [row[3:] for row in sorted(losses)] == [
+        pytest.approx((7, 0, 0, None, 6 / 7, 30)),
+        pytest.approx((0, 0.5, 0, None, 0, 0)),
+        pytest.approx((126, 0.25, len(turned_away), 500 * len(turned_away), 0, 0)),
+    ]
+
+
+def test_odd_rows_leave_plans_and_effects_in_range(spark, tmp_path):
     chance, fleet = random.Random(0), awkward_fleet(seed=2)
     for _, location, product, *_ in fleet.rows["menu_days"] * 3:
-        bought_at = at(chance.choice(WEEKS), chance.randrange(10080))
-        fleet.purchase(location, product, bought_at, badge=chance.randrange(9))
-    tables = fleet.inputs(spark, "purchases", "products")
-    plan, effects = restock_plan(*tables).toPandas(), effects_of(*tables)
+        moment = chance.choice([None, *(at(week, chance.randrange(10080)) for week in WEEKS)])
+        fleet.purchase(location, product, moment, badge=chance.randrange(9))
+        fleet.visit(chance.choice([None, 1, 2]), location, moment, product)
+    plan = restock_plan(*fleet.inputs(spark, "purchases", "products")).toPandas()
     assert plan.quantity.any() and (plan.expected_units_sold <= plan.quantity).all()
     assert np.isfinite(plan.expected_score_gain).all() and (plan.expected_score_gain >= 0).all()
+    effects = substitution_effects(spark, fleet.write(tmp_path)).toPandas()
     assert len(effects) and effects.gap_weight.between(0, 1).all()
     assert effects.diversion.dropna().between(0, 1).all()
