@@ -8,17 +8,26 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcurves.errors import DataFaultError, MissingColumnsError
+from stockcurves.errors import AlreadyProvisionedError, DataFaultError, MissingColumnsError
 from stockcurves.jobs import cleaning, lookups
 from stockcurves.jobs.backfill import backfill_scores
+from stockcurves.jobs.compaction import compact_readings
 from stockcurves.jobs.corrections import ScoreKeeper
 from stockcurves.jobs.publishing import publish_weeks
 from stockcurves.jobs.scoring import JobSettings, run_job
-from stockcurves.jobs.staging import load_staging
+from stockcurves.jobs.staging import load_staging, provision_database
+from stockcurves.models.replay import replay_orders
 from stockcurves.plans import all_queries
 from stockcurves.session import build_session
 from stockcurves.sources.csv_files import CsvInputs, CsvResult
-from stockcurves.sources.database import CatalogDatabase, JdbcDatabase, ResultTable, StagedInputs
+from stockcurves.sources.database import (
+    CatalogDatabase,
+    Database,
+    JdbcDatabase,
+    ResultTable,
+    StagedInputs,
+)
+from stockcurves.sources.reading_table import ReadingTable
 from stockcurves.sources.tables import read_inputs, read_table
 from stockcurves.streaming import STREAM_JOBS
 
@@ -27,6 +36,8 @@ log = logging.getLogger(__name__)
 Command = Callable[[SparkSession, argparse.Namespace], None]
 ArgumentSet = Callable[[argparse.ArgumentParser], None]
 
+_REFUSALS = (AlreadyProvisionedError, DataFaultError, MissingColumnsError, FileNotFoundError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if the input is missing or fails a check that was enforced."""
@@ -34,11 +45,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = parser.parse_args(argv)
     if options.run is _stream and STREAM_JOBS[options.job].static_tables and not options.tables:
         parser.error(f"the job {options.job} needs --tables")
+    if options.run is _lookup and {options.location, options.week, options.export} == {None}:
+        parser.error("a lookup of all scores needs --export")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockcurves").setLevel(logging.INFO)
     try:
         options.run(build_session(options.master), options)
-    except (DataFaultError, MissingColumnsError, FileNotFoundError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -51,6 +64,12 @@ def _score_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     print(run_job(spark, settings).output)
 
 
+def _provision(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the staging and result schemas in an empty database, and stage the CSV inputs."""
+    schemas = options.staging_schema, options.result_schema
+    provision_database(spark, _csv_inputs(options), _database(options), *schemas)
+
+
 def _load_staging(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append a folder of CSV inputs to the staging tables."""
     load_staging(spark, _csv_inputs(options), _staged_inputs(options))
@@ -97,11 +116,32 @@ def _apply_deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
         keeper.scores.read().write.parquet(options.export)
 
 
+def _store_readings(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the readings to a table divided by week."""
+    ReadingTable(spark, options.output).append(read_table(spark, options.tables, "stock_readings"))
+
+
+def _compact_readings(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact the closed weeks of stored readings, and print the folders that may be deleted."""
+    for path in compact_readings(ReadingTable(spark, options.table)).left_to_delete:
+        print(path)
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the score, waste and cost that each plan in a table of orders would have had."""
+    limits = ["shelf_capacities", "shelf_lives", "restock_terms"]
+    tables = read_inputs(spark, options.tables, "purchases", *limits)
+    replay_orders(spark.read.parquet(options.orders), *tables).write.parquet(options.output)
+
+
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print stored scores as one JSON object per line."""
-    rows = lookups.scores_as_json(_looked_up(spark, options)).orderBy("position")
-    for row in rows.select("body").toLocalIterator():
-        print(row.body)
+    """Print stored scores as one JSON object per line, or write many of them to a folder."""
+    lines = lookups.scores_as_json(_looked_up(spark, options)).orderBy("position").select("body")
+    if options.export:
+        lines.write.text(options.export)
+    else:
+        for row in lines.toLocalIterator():
+            print(row.body)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,17 +172,23 @@ def _looked_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _csv_inputs(options: argparse.Namespace) -> CsvInputs:
     return CsvInputs(
-        options.input_folder, options.menu_file, options.curves_file, options.one_line_rows
+        options.input_folder,
+        options.menu_file,
+        options.curves_file,
+        options.one_line_menu,
+        not options.multi_line_curves,
     )
 
 
+def _database(options: argparse.Namespace) -> Database:
+    if not options.jdbc:
+        return CatalogDatabase()
+    connection = tomllib.loads(options.jdbc.read_text(encoding="utf-8"))
+    return JdbcDatabase(connection.pop("url"), connection)
+
+
 def _staged_inputs(options: argparse.Namespace) -> StagedInputs:
-    if options.jdbc:
-        connection = tomllib.loads(options.jdbc.read_text(encoding="utf-8"))
-        database = JdbcDatabase(connection.pop("url"), connection)
-    else:
-        database = CatalogDatabase()
-    return StagedInputs(database, options.menu_table, options.curves_table)
+    return StagedInputs(_database(options), options.menu_table, options.curves_table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -161,8 +207,11 @@ def _parser() -> argparse.ArgumentParser:
     score_csv.add_argument("output_folder")
     score_csv.add_argument("--name", default=CsvResult.name)
 
-    command("load-staging", _load_staging, _csv_arguments, _database_arguments)
-    score_tables = command("score-database", _score_database, _database_arguments, _fault_arguments)
+    provision = command("provision", _provision, _csv_arguments, _database_arguments)
+    provision.add_argument("--staging-schema", default="staging")
+    provision.add_argument("--result-schema", default="results")
+    command("load-staging", _load_staging, _csv_arguments, _staging_arguments)
+    score_tables = command("score-database", _score_database, _staging_arguments, _fault_arguments)
     score_tables.add_argument("--result-table", default=ResultTable.table)
 
     publish = command("publish", _publish, _table_arguments)
@@ -170,6 +219,10 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, _table_arguments)
     command("repair", _repair, _table_arguments)
     command("build-inputs", _build_inputs, _table_arguments)
+    command("store-readings", _store_readings, _table_arguments)
+    command("compact-readings", _compact_readings).add_argument("table")
+    replay = command("replay", _replay, _table_arguments)
+    replay.add_argument("--orders", required=True, help="Parquet table of restock orders")
 
     deliveries = command("apply-deliveries", _apply_deliveries)
     deliveries.add_argument("tables", help="folder of Parquet input tables")
@@ -179,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("result", help="a CSV result or a score table")
     lookup.add_argument("--location")
     lookup.add_argument("--week", help="the week's Monday as dd.MM.yyyy")
+    lookup.add_argument("--export", help="new folder for the lines, instead of printing them")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -204,7 +258,10 @@ def _csv_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--menu-file", default=CsvInputs.menu_file)
     command.add_argument("--curves-file", default=CsvInputs.curves_file)
     command.add_argument(
-        "--one-line-rows", action="store_true", help="no field has a line break: split large files"
+        "--one-line-menu", action="store_true", help="no name has a line break: split a large menu"
+    )
+    command.add_argument(
+        "--multi-line-curves", action="store_true", help="allow line breaks: do not split the curves"
     )
 
 
@@ -212,6 +269,10 @@ def _database_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--jdbc", type=Path, help="TOML file with url, user and password; else Spark's catalog"
     )
+
+
+def _staging_arguments(command: argparse.ArgumentParser) -> None:
+    _database_arguments(command)
     command.add_argument("--menu-table", default=StagedInputs.menu_table)
     command.add_argument("--curves-table", default=StagedInputs.curves_table)
 

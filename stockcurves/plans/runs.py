@@ -1,27 +1,51 @@
 """The batch jobs from end to end. Each returns what it wrote, read back."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockcurves.errors import AlreadyProvisionedError
 from stockcurves.jobs import staging
 from stockcurves.jobs.backfill import BackfillRun, backfill_scores
+from stockcurves.jobs.compaction import compact_readings
 from stockcurves.jobs.publishing import publish_weeks
-from stockcurves.jobs.scoring import JobSettings, run_job, score_csv_folder
+from stockcurves.jobs.scoring import JobSettings, run_job
+from stockcurves.jobs.steps import run_steps
+from stockcurves.operators.attach import split_consumption_curves, split_inventory_curves
 from stockcurves.schemas import TEXT_SCORES
-from stockcurves.sources.csv_files import CsvInputs, read_csv
+from stockcurves.sources.csv_files import CsvInputs, CsvResult, read_csv
 from stockcurves.sources.database import CatalogDatabase, ResultTable, StagedInputs
-from stockcurves.sources.tables import read_inputs
+from stockcurves.sources.reading_table import ReadingTable
+from stockcurves.sources.tables import read_inputs, read_table
 from stockcurves.workspace import work_folder
 
+log = logging.getLogger(__name__)
+
+_APPENDS = 8
+
 
 def score_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the inputs as CSV, and score those files into a time-stamped CSV result."""
-    files = _export_csv(spark, data_dir)
-    report = score_csv_folder(spark, files.folder, work_folder(spark, "result"))
+    result = CsvResult(work_folder(spark, "result"))
+    report = run_job(spark, JobSettings(_export_csv(spark, data_dir), result))
     return read_csv(spark, report.output, TEXT_SCORES)
 
 
+def provision_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a database from raw CSV text, see a second run refused, and audit what was staged."""
+    files = CsvInputs(work_folder(spark, "csv"), one_line_curves=False)
+    files.write_text(*(read_table(spark, data_dir, n) for n in ["menu_days", "curve_deliveries"]))
+    schema = _new_schema()
+    target = CatalogDatabase(work_folder(spark, "database")), schema, f"{schema}_results"
+    provisioned = staging.provision_database(spark, files, *target)
+    try:
+        staging.provision_database(spark, files, *target)
+    except AlreadyProvisionedError as refusal:
+        log.info("The second run was refused: %s", refusal)
+    return staging.audit_staging(spark, provisioned.staging)
+
+
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV inputs into staging tables, and list each staged curve with its menu rows."""
     return staging.staged_curves(spark, _stage(spark, data_dir, _new_schema()))
@@ -52,9 +76,28 @@ def score_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_scores(menu, curves, path)
 
 
+def strict_step_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each single step on unchecked curves, and report the weeks that it did or refused."""
+    inputs = read_inputs(spark, data_dir)
+    return run_steps(split_inventory_curves(*inputs), split_consumption_curves(*inputs))
+
+
+def compact_reading_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings in several appends, then thin and merge the table's closed weeks."""
+    readings = read_table(spark, data_dir, "stock_readings")
+    table = ReadingTable(spark, work_folder(spark, "readings"))
+    for part in range(_APPENDS):
+        table.append(readings.where(f"pmod(reading_id, {_APPENDS}) = {part}"))
+    compact_readings(table)
+    return table.read()
+
+
 def _export_csv(spark: SparkSession, data_dir: str) -> CsvInputs:
-    files = CsvInputs(work_folder(spark, "csv"))
-    files.write(*read_inputs(spark, data_dir))
+    """Of a curve's fields, only a misspelled type can hold a line break."""
+    menu, curves = read_inputs(spark, data_dir)
+    one_line = curves.where(curves.curve_type.rlike("[\r\n]")).isEmpty()
+    files = CsvInputs(work_folder(spark, "csv"), one_line_curves=one_line)
+    files.write(menu, curves)
     return files
 
 

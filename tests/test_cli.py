@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from stockcurves.cli import main
+from stockcurves.sources.reading_table import ReadingTable
 from tests.fleets import WEEK, Fleet, at, write_csv_example
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -39,9 +40,18 @@ def test_load_and_score_a_database(spark, tmp_path):
     url = "jdbc:derby:memory:commands;create=true"
     (tmp_path / "database.toml").write_text(f'url = "{url}"')
     connection = ["--jdbc", f"{tmp_path}/database.toml"]
-    assert main(["load-staging", write_csv_example(tmp_path), *connection]) == 0
+    files = write_csv_example(tmp_path)
+    assert [main(["provision", files, *connection]) for _ in range(2)] == [0, 1]
     assert main(["score-database", *connection, "--result-table", "weekly"]) == 0
     assert spark.read.jdbc(url, "weekly").count() == 3
+    assert main(["load-staging", files, *connection]) == 0
+    assert spark.read.jdbc(url, "staging.curves").count() == 14
+
+
+def test_store_and_compact_readings(spark, tables, tmp_path):
+    assert main(["store-readings", tables, f"{tmp_path}/readings"]) == 0
+    assert main(["compact-readings", f"{tmp_path}/readings"]) == 0
+    assert ReadingTable(spark, f"{tmp_path}/readings").read().first().units == 1
 
 
 @pytest.mark.parametrize("command", ["publish", "backfill"])
