@@ -36,15 +36,15 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disqus foot footer masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    comments complementary consent contentinfo cookie cookies copyright disqus foot footer header
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
-    rf"<(?:(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"<(?:(script|style|title|textarea|noscript|iframe)(?=[\s/>])(.*?)(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z))",
     re.DOTALL | re.IGNORECASE,
 )
@@ -52,7 +52,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _TELLING = re.compile(r"class|id\s*=|role|itemprop|hidden|style", re.IGNORECASE)
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+# A generated name such as ``c9ad41`` stays whole, or it would hold the word ``ad``.
+_LABEL_WORD = re.compile(r"(?<![^\W_])[A-Za-z]*+\d++[A-Za-z][^\W_]*|[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(slots=True)
@@ -79,6 +81,7 @@ class Page:
 
     roles: dict[int, Role] = field(default_factory=dict)
     blocks: list[Block] = field(default_factory=list)
+    title: str = ""
 
 
 class _Element(NamedTuple):
@@ -104,8 +107,10 @@ def parse_page(markup: str, site: int = 0) -> Page:
         if start > read:
             reader.add_text(markup[read:start], read)
         read = end
-        _, closes, tag, attributes = match.groups()
-        if tag and (tag := tag.lower()) not in _IGNORED:
+        raw_tag, raw_text, closes, tag, attributes = match.groups()
+        if raw_tag and raw_tag.lower() == "title" and not reader.page.title:
+            reader.page.title = " ".join(html.unescape(raw_text.partition(">")[2]).split())
+        elif tag and (tag := tag.lower()) not in _IGNORED:
             if tag in ("br", "hr"):
                 reader.end_block()
             elif closes:

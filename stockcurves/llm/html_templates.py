@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         templates = deduce_templates(pages)
     by_site = checkpointed(
         templates.groupBy("site").agg(
-            F.collect_list(F.struct("token", "is_text", "is_record", "slot_chars")).alias("template")
+            F.expr("collect_list(struct(token, is_text, is_record, slot_chars)) AS template")
         )
     )
     by_site = broadcast_if_small(by_site, KEY_BYTES * (1 + F.size("template")))
@@ -195,7 +195,8 @@ def _occurrences(batches: Batches) -> Batches:
                 rows.append((site, key, role, about.parent, 0, *counts))
             for token, (first, *others) in texts.items():
                 chars = first.unlinked_chars + sum(block.unlinked_chars for block in others)
-                rows.append((site, key, token, first.role, 1, 1 + len(others), first.position, chars))
+                counts = 1 + len(others), first.position, chars
+                rows.append((site, key, token, first.role, 1, *counts))
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], _OCCURRENCE)
 
 

@@ -7,10 +7,13 @@ from dataclasses import dataclass, field
 from stockcurves.llm.html_blocks import Block, Page, token_of
 
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+_SECTIONS = frozenset(["article", "main", "section"])
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 
 # The search for the article moves into a child that holds this share of its parent's weight.
 _DOMINANT = 0.6
+# This share is enough for a child that has the headline or calls itself an article.
+_WEIGHTY = 0.3
 # Repeated records, such as comments and teasers, win only if there is little else.
 _RECORD_WEIGHT = 0.1
 # Furniture that holds the headline and this share of the page's text is really its frame.
@@ -45,22 +48,25 @@ def main_text(page: Page, template: Template) -> str:
 
     inside, links = _below(page, [root]), _link_lists(page, variable, root)
     body = [block for block in variable if block.role in inside and block.role not in links]
-    headlines = _headlines(page, template, furniture, inside, body)
-    chosen = sorted({*body, *headlines}, key=lambda block: block.position)
-    return "\n".join(block.text for block in chosen)
+    body += _own_headings(page, furniture, inside)
+    if body and not any(page.roles[block.role].tag == "h1" for block in body):
+        body += _headline_before(page, template, furniture, body[0].position)
+    return "\n".join(block.text for block in sorted(set(body), key=lambda block: block.position))
 
 
 def _main_slot(page: Page, blocks: list[Block], template: Template) -> int | None:
     """The innermost role that holds the bulk of the variable text; none if there is no such text.
 
     Roles weigh what they usually hold on the site, so a long aside cannot outweigh a short article.
+    Where no child has the bulk, a weighty one with the headline is taken.
     """
     own = Counter()
     for block in blocks:
         own[block.role] += block.unlinked_chars
-    records = _below(page, template.records)
+    records = _below(page, template.records | _records_of(page, own))
     for role in own:
         own[role] = template.slots.get(role, own[role]) * (_RECORD_WEIGHT if role in records else 1)
+    titles = _totals(page, Counter(role for role in own if page.roles[role].tag == "h1"))
     weights, children = _totals(page, own), {}
     for role, about in page.roles.items():
         children.setdefault(about.parent, []).append(role)
@@ -69,36 +75,63 @@ def _main_slot(page: Page, blocks: list[Block], template: Template) -> int | Non
     if not weights[root]:
         return None
     articles = [role for role, about in page.roles.items() if about.tag == "article"]
-    article = max(articles, key=weights.__getitem__, default=None)
-    if weights[article] >= (1 - _DOMINANT) * weights[root]:
+    article = max(articles, key=lambda role: (titles[role] > 0, weights[role]), default=None)
+    if titles[article] or weights[article] >= _WEIGHTY * weights[root]:
         return article
     while inner := children.get(root):
         tags = {page.roles[role].tag for role in inner if weights[role]}
-        heaviest = max(inner, key=weights.__getitem__)
+        best, needed = max(inner, key=weights.__getitem__), _DOMINANT
+        if weights[best] < needed * weights[root] and titles[root]:
+            best, needed = max(inner, key=lambda role: (titles[role] > 0, weights[role])), _WEIGHTY
         is_article = "p" in tags and not tags.isdisjoint(_HEADINGS)
-        is_container = page.roles[heaviest].tag in _CONTAINERS
-        if is_article or not is_container or weights[heaviest] < _DOMINANT * weights[root]:
+        is_paragraph = page.roles[best].tag not in _CONTAINERS or (
+            "h1" in tags and best not in children
+        )
+        if is_article or is_paragraph or weights[best] < needed * weights[root]:
             break
-        if "h1" in tags and heaviest not in children:
-            break
-        root = heaviest
+        root = best
     return root
 
 
-def _headlines(
-    page: Page, template: Template, furniture: set[int], inside: set[int], body: list[Block]
-) -> list[Block]:
-    """The main headings in the slot, even in its own header; else the last one before it."""
-    titles = [block for block in page.blocks if page.roles[block.role].tag == "h1"]
-    before = [block for block in titles if not body or block.position <= body[0].position]
-    plain = [block for block in titles if block.role in inside and block.role not in furniture]
-    if plain or len(inside) == len(page.roles):
-        return plain
-    varying = [block for block in before if not _is_fixed(block, template)]
+def _records_of(page: Page, texts: Counter) -> frozenset[int]:
+    """The records that one page shows by itself: repeated roles with equally repeated slots."""
+    slots = Counter()
+    for role in texts:
+        about = page.roles[role]
+        if about.count > 1 and about.tag not in _HEADINGS:
+            slots[role] += 1
+            slots[about.parent] += page.roles[about.parent].count == about.count
+    return frozenset(role for role, count in slots.items() if count > 1)
+
+
+def _own_headings(page: Page, furniture: set[int], inside: set[int]) -> list[Block]:
+    """The slot's main heading, even if constant, and all headings in a header of its own."""
+
+    def is_own(role: int) -> bool:
+        about = page.roles[role]
+        if role not in furniture:
+            return about.tag == "h1"
+        header = page.roles[about.parent]
+        is_header = header.tag == "header" or about.tag == "h1"
+        return about.tag in _HEADINGS and is_header and header.parent in sections
+
+    sections = {role for role in inside - furniture if page.roles[role].tag in _SECTIONS}
+    return [block for block in page.blocks if block.role in inside and is_own(block.role)]
+
+
+def _headline_before(page: Page, template: Template, furniture: set[int], end: int) -> list[Block]:
+    """The last main heading up to ``end``, unless it is only the name of the site."""
     return [
         block
-        for block in varying
-        if block.role in inside or block.role not in furniture or template.slots.get(block.role)
+        for block in page.blocks
+        if block.position <= end
+        and page.roles[block.role].tag == "h1"
+        and not _is_fixed(block, template)
+        and (
+            block.role not in furniture
+            or template.slots.get(block.role)
+            or (block.unlinked_chars and page.title.startswith(block.text))
+        )
     ][-1:]
 
 

@@ -74,7 +74,7 @@ def alone(html: str) -> str:
         ('<p title="a > b">1 < 2 <span hidden>no</span><button>no</button></div>', "1 < 2"),
         ("<article><h1>T</h1><ul><li>a<li>b</ul><p>a</p><p>a</p></article>", "T\na\nb\na\na"),
         ("<form><h1>T</h1><p>The whole page is a form</p></form>", "T\nThe whole page is a form"),
-        ('<p>a <a href="/">link</a> in prose</p><p><a href="/">all</a></p>', "a link in prose\nall"),
+        ('<p>a <a href="/">link</a> here</p><p><a href="/">all</a></p>', "a link here\nall"),
         ("<nav>only a menu</nav><script>never closed", ""),
         ("no markup", "no markup"),
     ],
@@ -83,6 +83,24 @@ def test_markup_becomes_blocks(html, text):
     assert alone(html) == text
 
 
+COMMENT = '<div class="r"><div class="n">Name</div><p>A reader goes on and on and on</p></div>'
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<div class="a"><h1>Title</h1><p>Some words of text</p></div><div>{COMMENT * 3}</div>',
+        "<div>A notice at the top</div><div><h1>Title</h1><p>Some words of text</div><div>The end",
+        '<div class="c9ad41"><h1>Title</h1><p>Some words of text</p></div>',
+        '<title>Title | Site</title><div id="post-header"><h1>Title</h1></div>Some words of text',
+        '<div id="header"><h1>Site</h1></div><article><header><h2>Title</h2>by N.</header>'
+        "Some words of text</article>",
+    ],
+)
+def test_a_page_without_a_template_is_judged_by_its_own_shape(html):
+    assert alone(html) == "Title\nSome words of text"
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</i>", "<a b='", "<", "<!--", "<li><b>x"])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
@@ -101,7 +119,7 @@ def test_templates_leave_exactly_the_article_of_new_pages(spark, monkeypatch, br
     pages = pages_of(spark, [(*key, html) for key, (html, _) in made.items()])
     templates = deduce_templates(pages.where("page_id < 130"))
     extracted = extract_main_text(pages, templates).collect()
-    assert {row[:2]: row.text for row in extracted} == {key: text for key, (_, text) in made.items()}
+    assert {row[:2]: row.text for row in extracted} == {key: page[1] for key, page in made.items()}
     assert templates.where("is_record AND class_id != parent_class").count() >= 3
     assert sum(alone(html) != text for html, text in made.values()) >= 40
 
