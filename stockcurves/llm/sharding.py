@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
-from stockcurves.llm.documents import shuffle_partitions
-
-# Only rows with equal keys can fill a bucket this far beyond its expected size.
-_OVERFULL = 4
+from stockcurves.llm.documents import KEY_BYTES, broadcast_if_small, shuffle_partitions
+from stockcurves.operators.balance import skew_join
+from stockcurves.operators.ranking import with_positions
+from stockcurves.workspace import checkpointed
 
 
 def shuffle_into_shards(
@@ -28,12 +28,12 @@ def shuffle_into_shards(
     """Add ``shard`` and a gapless ``slot`` from 0. The shards' row counts are at most one apart.
 
     The order depends on the rows, ``seed`` and ``bucket_rows``, the expected size of a bucket, but
-    not on how the input or the cluster is partitioned. The ``key`` columns are read once more to
-    count the buckets, so ``rows`` must give the same rows each time.
+    not on how the input or the cluster is partitioned. The ``key`` columns alone are read first
+    to count the buckets, so ``rows`` must give the same rows each time.
 
     No row is dropped or changed, whatever is null or empty. Rows with equal keys, null included,
-    get a slot each but stay close together; name more ``key`` columns if there are many. Columns
-    named ``shard`` or ``slot`` are replaced. With fewer rows than shards, some shards stay empty.
+    are scattered like any others, however many there are. Columns named ``shard`` or ``slot`` are
+    replaced. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1 or bucket_rows < 1:
         raise ValueError("shards and bucket_rows must be positive")
@@ -43,12 +43,13 @@ def shuffle_into_shards(
 
     carried = [field for field in rows.schema if field.name.lower() not in ("shard", "slot")]
     hashable = [field for field in carried if "map<" not in field.dataType.simpleString()]
+    drawn = rows.select(
+        F.xxhash64(F.lit(seed), *key).alias("draw"),
+        F.xxhash64(*(_named(field.name) for field in hashable)).alias("content"),
+        F.struct(*(_named(field.name) for field in carried)).alias("record"),
+    )
     scattered = (
-        rows.select(
-            F.xxhash64(F.lit(seed), *key).alias("draw"),
-            F.xxhash64(*(_named(field.name) for field in hashable)).alias("content"),
-            F.struct(*(_named(field.name) for field in carried)).alias("record"),
-        )
+        _with_own_draws(drawn)
         .withColumn("bucket", F.pmod("draw", F.lit(buckets)))
         .withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
     )
@@ -58,7 +59,7 @@ def shuffle_into_shards(
         .count()
         .selectExpr("task", "sum(count) OVER (ORDER BY task) - count AS task_start")
     )
-    shuffled = _shuffle_buckets(scattered.repartitionById(tasks, "task"), seed, bucket_rows)
+    shuffled = _shuffle_buckets(scattered.repartitionById(tasks, "task"), seed)
     return (
         shuffled.join(F.broadcast(task_starts), "task")
         .withColumn("position", F.col("task_start") + F.col("place"))
@@ -99,26 +100,32 @@ def fisher_yates(size: Column, seed: Column) -> Column:
     return F.aggregate(steps, F.array().cast("array<int>"), insert)
 
 
-def _shuffle_buckets(scattered: DataFrame, seed: int, bucket_rows: int) -> DataFrame:
-    """Add each row's ``place`` in its task. A bucket's first row draws the order for all of them.
+def _with_own_draws(drawn: DataFrame) -> DataFrame:
+    """Number the rows that share a draw, and let each draw again with its number."""
+    shared = checkpointed(drawn.groupBy("draw").count().where("count > 1").select("draw"))
+    if shared.isEmpty():
+        return drawn
+    shared = broadcast_if_small(shared, KEY_BYTES)
+    twins = checkpointed(
+        skew_join(drawn, shared, ["draw"]).withColumn("row", F.monotonically_increasing_id())
+    )
+    redrawn = with_positions(twins, ["draw"], ["content", "row"]).withColumn(
+        "draw", F.xxhash64("draw", "position")
+    )
+    return skew_join(drawn, shared, ["draw"], "anti").unionByName(redrawn.select(drawn.columns))
+
 
-    An overfull bucket is shuffled in runs, so that no array outgrows a few times ``bucket_rows``.
-    """
-    limit = _OVERFULL * bucket_rows + 64
-    in_task = Window.partitionBy("task").orderBy("bucket", "draw", "content")
-    bucket = Window.partitionBy("task", "bucket").orderBy("draw", "content")
-    so_far = bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _shuffle_buckets(scattered: DataFrame, seed: int) -> DataFrame:
+    """Add each row's ``place`` in its task. A bucket's first row draws the order of them all."""
+    in_task = Window.partitionBy("task").orderBy("bucket", "draw")
+    bucket = Window.partitionBy("task", "bucket").orderBy("draw")
     whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_run = F.col("index") % limit
-    order = fisher_yates(
-        F.least(F.col("size") - F.col("index"), F.lit(limit)),
-        F.xxhash64(F.lit(seed), "bucket", "index"),
-    )
-    run_order = F.last(F.when(in_run == 0, order), ignorenulls=True).over(so_far)
+    index = F.col("index")
+    order = F.when(index == 0, fisher_yates(F.col("size"), F.xxhash64(F.lit(seed), "bucket")))
     return (
         scattered.withColumn("unshuffled", F.row_number().over(in_task) - 1)
         .withColumns({"index": F.row_number().over(bucket) - 1, "size": F.count("*").over(whole)})
-        .withColumn("place", F.col("unshuffled") - in_run + run_order[in_run])
+        .withColumn("place", F.col("unshuffled") - index + F.first(order).over(whole)[index])
     )
 
 

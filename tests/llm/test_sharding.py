@@ -50,12 +50,23 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
     first = sorted(shuffle_into_shards(rows, 8, bucket_rows=100).collect())
     assert_even_and_gapless(first, 8)
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert sorted(shuffle_into_shards(rows.repartition(5), 8, bucket_rows=100).collect()) == first
+        again = shuffle_into_shards(rows.repartition(5), 8, bucket_rows=100)
+        assert sorted(again.collect()) == first
     second = sorted(shuffle_into_shards(rows, 8, seed=1, bucket_rows=100).collect())
     places = [[row.shard * 626 + row.slot for row in run] for run in (first, second)]
     assert np.abs(np.corrcoef([range(5003), *places]) - np.eye(3)).max() < 0.06
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_all_shards(spark):
+    rows = numbered(spark, 6000).withColumn("doc_id", F.expr("if(text = '0', NULL, doc_id)"))
+    shuffled = shuffle_into_shards(rows, 8, bucket_rows=100).collect()
+    assert_even_and_gapless(shuffled, 8)
+    copies = Counter(row.shard for row in shuffled if row.doc_id is None)
+    assert all(200 < copies[shard] < 300 for shard in range(8))
+    again = shuffle_into_shards(rows.repartition(3), 8, bucket_rows=100).collect()
+    assert in_order(again) == in_order(shuffled)
+
+
 def test_files_hold_their_rows_in_slot_order(spark, tmp_path):
     write_shards(numbered(spark, 3000), f"{tmp_path}/shards", 3, bucket_rows=50)
     for shard in range(3):
@@ -67,7 +78,8 @@ def test_files_hold_their_rows_in_slot_order(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:3], ODD_ROWS + [(9, "copy")] * 200])
 def test_odd_rows_are_all_kept_unchanged(spark, tmp_path, rows):
     docs = with_clashes(documents(spark, rows)).withColumn("a.b", F.create_map(F.lit(1), F.lit(2)))
-    written = write_shards(docs.withColumn("slot", F.lit("old")), f"{tmp_path}/out", 8, bucket_rows=4)
+    with_old_slots = docs.withColumn("slot", F.lit("old"))
+    written = write_shards(with_old_slots, f"{tmp_path}/out", 8, bucket_rows=4)
     assert written.columns == [*docs.columns, "shard", "slot"]
     assert in_order(row[:-2] for row in written.collect()) == in_order(docs.collect())
     assert_even_and_gapless(written.collect(), 8)
