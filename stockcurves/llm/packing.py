@@ -75,6 +75,29 @@ def pack_lengths(
     )
 
 
+def fill_batches(packed: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
+    """Each ``batch_id`` with its padded ``input_ids`` and their ``lengths``, in order of slots.
+
+    ``tokens`` has ``doc_id`` and ``ids``, as read from a token store. They are matched by id, so
+    ids must be unique and not null. A batch that this leaves with a wrong row raises an error.
+    """
+    tokens = require_columns(tokens, ["doc_id", "ids"], "tokens")
+    padded = f"""slice(ids, int(token_start) + 1, n_tokens)
+                 || array_repeat({pad_id}, padded_length - n_tokens)"""
+    is_whole = "count(*) = max(slot) + 1 AND every(array_size(padded) <=> padded_length)"
+    return (
+        packed.join(tokens, "doc_id", "left")
+        .withColumn("padded", F.expr(padded))
+        .groupBy("batch_id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(slot, n_tokens, padded))) AS rows"),
+            F.expr(f"{is_whole} AS is_whole"),
+        )
+        .where(F.assert_true("is_whole", "the tokens do not match the packed documents").isNull())
+        .selectExpr("batch_id", "rows.padded AS input_ids", "rows.n_tokens AS lengths")
+    )
+
+
 def padding_report(packed: DataFrame) -> DataFrame:
     """For each bucket of a packed table: its sequences, batches, real tokens and padding."""
     return packed.groupBy("bucket", "padded_length").agg(
@@ -119,7 +142,7 @@ def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
         .selectExpr(
             "doc_id",
             "n_tokens",
-            f"posexplode(sequence(0L, bigint(n_tokens) - 1, {max_length}L)) AS (piece, token_start)",
+            f"posexplode(sequence(0L, n_tokens - 1L, {max_length}L)) AS (piece, token_start)",
         )
         .withColumn("n_tokens", F.expr(f"int(least(n_tokens - token_start, {max_length}))"))
         .withColumn("row", F.monotonically_increasing_id())

@@ -7,8 +7,15 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from stockcurves.llm.packing import optimal_boundaries, pack_documents, pack_lengths, padding_report
+from pyspark.errors import PySparkException
+
+from stockcurves.llm.packing import (
+    fill_batches,
+    optimal_boundaries,
+    pack_documents,
+    pack_lengths,
+    padding_report,
+)
 from stockcurves.llm.tokens import token_counts
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashes
 
@@ -56,7 +63,8 @@ def test_every_token_is_placed_once_in_full_batches_within_the_budget(spark):
 
     histogram = Counter(row.n_tokens for row in sequences)
     report = padding_report(packed).collect()
-    assert sum(row.padding for row in report) == padding(histogram, optimal_boundaries(histogram, 4))
+    least_padding = padding(histogram, optimal_boundaries(histogram, 4))
+    assert sum(row.padding for row in report) == least_padding
     assert sum(row.batches for row in report) == len(batches)
     assert sorted(pack_lengths(lengths.repartition(5), **limits).collect()) == sequences
 
@@ -67,6 +75,17 @@ def test_a_hand_worked_example_with_repeated_rows(spark):
     assert sorted(map(tuple, report.collect())) == [(0, 2, 6, 2, 12, 0), (1, 8, 2, 2, 11, 5)]
 
 
+def test_batches_are_filled_with_padded_ids(spark):
+    tokens = spark.createDataFrame([(1, [7, 8, 9, 2]), (2, [5, 2])], "doc_id long, ids array<int>")
+    lengths = tokens.selectExpr("doc_id", "size(ids) AS n_tokens")
+    packed = pack_lengths(lengths, max_length=3, buckets=1, batch_tokens=9)
+    (batch,) = fill_batches(packed, tokens, pad_id=0).collect()
+    rows = sorted(zip(batch.lengths, batch.input_ids))
+    assert rows == [(1, [2, 0, 0]), (2, [5, 2, 0]), (3, [7, 8, 9])]
+    with pytest.raises(PySparkException, match="do not match"):
+        fill_batches(packed, tokens.union(tokens), pad_id=0).collect()
+
+
 def test_odd_documents_are_packed_whole(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     packed = pack_documents(docs).collect()
