@@ -5,9 +5,12 @@ A null text counts as empty, rows with null or repeated ids are judged by their
 columns pass through all stages but the last, whatever their names. No documents give no batches.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcurves import build_session
 from stockcurves.llm import decontamination, packing, pii, queries, simhash, toxicity
 from stockcurves.llm.documents import spare_name
 from stockcurves.workspace import stored, work_folder
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("--master", help="for example local[*]; leave out under spark-submit")
+    options = parser.parse_args(argv)
+    run(build_session(options.master), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -32,25 +32,30 @@ measured AS (
 ),
 judged AS (
     SELECT *,
-        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-        10 * n_symbols > n_words
-            OR 5 * len([1 FOR word IN words IF NOT regexp_matches(word, '\pL')]) > n_words
-            OR 2 * len([1 FOR word IN words IF word = upper(word) AND word != lower(word)])
-                > n_words
-            OR 100 * len(regexp_extract_all(body, '[\x00-\x08\x0E-\x1F\x7F\x{FFFD}]')) > word_chars
-            AS is_fatal,
-        (10 * n_dup_lines > 3 * len(lines))::INT
-            + (word_chars NOT BETWEEN 3 * n_words AND 10 * n_words)::INT
-            + (5 * len(regexp_extract_all(body, '[0-9]')) > word_chars)::INT
-            + (10 * len(regexp_extract_all(body, '!')) > n_words)::INT
-            + (10 * len(regexp_extract_all(body, '(?m)^\s*(- |\* |•)')) > 9 * len(lines))::INT
-            + (10 * len(regexp_extract_all(body, '(?m)(\.\.\.|…)\s*$')) > 3 * len(lines))::INT
-            + (len([1 FOR word IN words IF length(word) > 200]) > 0)::INT
-            + (n_words > 100000)::INT
-            AS warnings
+        [
+            n_words < 50,
+            100 * n_repeat_words > 50 * n_words,
+            10 * n_symbols > n_words,
+            10 * n_dup_lines > 3 * len(lines),
+            5 * len([1 FOR word IN words IF NOT regexp_matches(word, '\pL')]) > n_words,
+            2 * len([1 FOR word IN words IF word = upper(word) AND word != lower(word)]) > n_words,
+            100 * len(regexp_extract_all(body, '[\x00-\x08\x0E-\x1F\x7F\x{FFFD}]')) > word_chars,
+            word_chars < 3 * n_words,
+            word_chars > 10 * n_words,
+            5 * len(regexp_extract_all(body, '[0-9]')) > word_chars,
+            10 * len(regexp_extract_all(body, '!')) > n_words,
+            10 * len(regexp_extract_all(body, '(?m)^\s*(- |\* |•)')) > 9 * len(lines),
+            10 * len(regexp_extract_all(body, '(?m)(\.\.\.|…)\s*$')) > 3 * len(lines),
+            len([1 FOR word IN words IF length(word) > 200]) > 0,
+            n_words > 100000
+        ] AS outcomes,
+        [number FOR number IN range(15) IF outcomes[number + 1]] AS failed
     FROM measured
 )
-SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    NOT base_failed AND NOT is_fatal AND warnings <= 1 AS kept
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    list_has_any(failed, [0, 1]) AS base_failed,
+    NOT list_has_any(failed, [0, 1, 2, 4, 5, 6]) AND len(failed) <= 1 AS kept,
+    'standard-1' AS policy,
+    coalesce(list_sum([1 << number FOR number IN failed]), 0)::BIGINT AS failures
 FROM judged
 """

@@ -43,6 +43,7 @@ _PERSON = regex.compile(
 _CAPITALISED = regex.compile(r"\b(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*")
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_HEX_GROUP = r"[0-9a-fA-F]{1,4}"
 _KEY_PREFIXES = r"AKIA|ASIA|gh[opsu]_|xox[abp]-|[sr]k_live_|sk-"
 
 # The group of each pattern is what gets replaced. Where matches overlap, the earlier pattern wins.
@@ -60,8 +61,8 @@ _PATTERNS = [
         ("card", r"(?<![\w+])(?<![0-9]\.)([2-6][0-9]{12,18})\b"),
         ("card", r"\b([2-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))\b"),
         ("ipv4", rf"(?<!\w)(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])"),
-        ("ipv6", r"(?<![\w:])((?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4})(?![\w:])"),
-        ("ipv6", r"(?<![\w:])((?i:[23f][0-9a-f]{3}(?::[0-9a-f]{1,4}){0,5}:(?::[0-9a-f]{1,4}){1,6}))\b"),
+        ("ipv6", rf"(?<![\w:])((?:{_HEX_GROUP}:){{7}}{_HEX_GROUP})(?![\w:])"),
+        ("ipv6", rf"(?<![\w:])(?=2\w{{3}}:)((?:{_HEX_GROUP}:){{1,6}}(?::{_HEX_GROUP})+)\b"),
         ("national_id", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
         ("phone", r"(?<!\w)((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?!\w|-[0-9])"),
         ("phone", r"(?<![\w+])\+[0-9]{1,3}?([0-9]{7,10})\b"),

@@ -4,7 +4,8 @@ All mentions of one entity get one surrogate, however they are written and where
 Different entities of a kind get different ones, and no surrogate is an entity of the corpus.
 
 Tasks derive surrogates from the key by themselves. Spark only has to check the distinct entities
-for collisions, and to tell the few documents whose entities needed another attempt.
+for collisions, and to tell the few documents whose entities needed another attempt. That check
+puts the real values in checkpoints, so guard the shared work folder as you do the input.
 
 A null text stays null, and a text without entities stays as it is. Every row is kept, even if its
 id is null or repeats. Other columns are passed on.

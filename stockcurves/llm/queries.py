@@ -150,7 +150,7 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents in random order to shards of equal row counts, and list what they hold."""
+    """Write all documents in random order to shards of equal row counts, and list them there."""
     docs = corpus_table(spark, data_dir, "documents")
     return sharding.write_shards(docs, work_folder(spark, "shards"), SHARDS).selectExpr(
         "doc_id",

@@ -161,13 +161,14 @@ def read_token_store(
     if codec.digest.hex() != manifest["dictionary_sha256"]:
         raise CorruptStoreError(f"the dictionary in {path} is not the one that was written")
     index, tokens = read_index(spark, path), manifest["tokens_by_part"]
+    ids_type = "binary" if packed else "array<int>"
     return (
         (index if where is None else index.where(where))
         .repartitionById(len(tokens), "part")
         .sortWithinPartitions("part", "offset")
         .mapInArrow(
             partial(_read_frames, uri, codec, offsets_of(tokens), packed),
-            f"doc_id long, start long, stored_bytes long, ids {'binary' if packed else 'array<int>'}",
+            f"doc_id long, start long, stored_bytes long, ids {ids_type}",
         )
     )
 

@@ -1,7 +1,7 @@
 """Toxicity as ordered severity grades, predicted by cumulative-link regression.
 
 Grade 0 is harmless, and higher grades are worse. The features are a text's words and their first
-letters, each as ``log2(1 + count)``. Spark screens them at every threshold, and the model is fitted on
+letters, each as ``log2(1 + count)``. Spark screens them at every threshold. The model is fitted on
 a bounded sample of labelled documents. Scoring reads whole texts and needs no shuffle.
 
 A null text is empty and has no features. Labels with a null id or a null or negative grade are

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SYLLABLES = ["ba", "ko", "mi", "su", "te", "ra", "lo", "ne", "vi", "du", "zé", "hü"]
-VOCABULARY = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(_SYLLABLES, repeat=n)]
+VOCABULARY = [
+    "".join(parts) for count in (1, 2, 3) for parts in itertools.product(_SYLLABLES, repeat=count)
+]
 _ZIPF = list(itertools.accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 
 # Names that the operators use for their own columns.

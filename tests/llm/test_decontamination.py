@@ -61,8 +61,10 @@ def test_seeding_finds_what_aligning_every_pair_finds(spark):
         for doc_id, text in enumerate(texts)
         for item_id, item in ITEMS.items()
     }
-    expected = {pair: score for pair, score in scores.items() if score >= MatchRules().least_score(40)}
-    found = contaminated_passages(documents(spark, enumerate(texts)), benchmark_of(spark, ITEMS.items()))
+    needed = MatchRules().least_score(40)
+    expected = {pair: score for pair, score in scores.items() if score >= needed}
+    docs = documents(spark, enumerate(texts))
+    found = contaminated_passages(docs, benchmark_of(spark, ITEMS.items()))
     assert {(row.doc_id, row.item_id): row.score for row in found.collect()} == expected
     assert {doc_id for doc_id, _ in expected} == {*range(24), 26, 27}
 
@@ -72,7 +74,7 @@ def test_a_leak_in_a_third_of_all_documents_is_found_but_a_stock_phrase_is_not(s
     phrase = "which of the following statements is true"
     items = [(item_id, f"{phrase} {text}") for item_id, text in ITEMS.items()]
     leak = edited(ITEMS[3], 0.2, 1)
-    rows = [(i, f"{prose(i, 20)} {leak if i % 3 == 0 else phrase} {prose(-i, 9)}") for i in range(600)]
+    rows = [(i, f"{prose(i, 20)} {phrase if i % 3 else leak} {prose(-i, 9)}") for i in range(600)]
     report = contamination_report(documents(spark, rows), benchmark_of(spark, items)).collect()
     assert {row.doc_id: row.item_id for row in report} == {
         i: 3 if i % 3 == 0 else None for i in range(600)

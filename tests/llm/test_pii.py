@@ -1,4 +1,4 @@
-"""Detection, surrogates and collisions. All persons, numbers and secrets are made up for the tests."""
+"""Detection, surrogates and collisions. Persons, numbers and secrets are made up for the tests."""
 
 import re
 from string import ascii_lowercase
@@ -109,7 +109,7 @@ def test_one_entity_gets_one_surrogate_however_it_is_written(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [-1, shared.BROADCAST_BYTES])
-def test_crowded_formats_stay_distinct_and_never_use_a_real_value(spark, monkeypatch, broadcast_bytes):
+def test_crowded_formats_stay_distinct_and_use_no_real_value(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(shared, "BROADCAST_BYTES", broadcast_bytes)
     real = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 7)]
     real += [f"{letter}@example.com" for letter in ascii_lowercase]
@@ -136,7 +136,7 @@ def test_odd_rows_pass_unchanged_and_whole_texts_are_searched(spark):
 
 
 def test_the_query_changes_exactly_the_documents_with_entities(spark, small_dir):
-    before = {row[0]: row[1] for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    before = dict(row[:2] for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect())
     after = surrogate_texts(spark, small_dir).collect()
     private = re.compile(r"\S+@\S+|555-\d{4}|\d+(?:\.\d+){3}|password=\S+")
     real = {value for text in before.values() for value in private.findall(text)}

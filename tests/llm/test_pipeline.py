@@ -32,7 +32,7 @@ def write_tables(spark, folder, rows) -> str:
 def stages(spark, tmp_path_factory) -> dict:
     rows = [*CLEAN, *TOXIC, *COPIES, LEAK, PRIVATE, *ODD_ROWS]
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows)
-    corpus_pipeline.run(spark, folder, f"{folder}/out")
+    corpus_pipeline.main([folder, f"{folder}/out"])
     return {
         "input": spark.read.parquet(f"{folder}/documents.parquet"),
         **{name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES},

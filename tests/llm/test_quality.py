@@ -99,7 +99,7 @@ def test_the_queries_agree_with_the_sql_definition(spark, small_dir, tmp_path):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").to_view("documents")
         expected = connection.sql(QUALITY_VERDICTS).to_arrow_table()
-    verdicts = quality_verdicts(spark, str(tmp_path))
-    assert_same_rows(verdicts.select(expected.column_names).toArrow(), expected)
+    assert_same_rows(quality_verdicts(spark, str(tmp_path)).toArrow(), expected)
     ablations = quality_rule_ablations(spark, str(tmp_path)).where("policy = 'standard-1'")
-    assert {row.kept_documents for row in ablations.collect()} == {sum(expected["kept"].to_pylist())}
+    kept = sum(expected["kept"].to_pylist())
+    assert {row.kept_documents for row in ablations.collect()} == {kept}

@@ -58,7 +58,7 @@ def test_mined_rules_are_the_minimal_combinations_that_meet_both_bounds(labelled
 def test_the_longest_listed_rule_decides_and_mined_rules_do_otherwise(spark, mined):
     cases = {
         "https://Example.COM/en/1?x=/y": ("example.com", "/en/1", "example.com/en/", "block"),
-        "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/casino": ("example.com", "/EN/casino", "com/", "allow"),
         "http://example.com?en/": ("example.com", "", None, "allow"),
@@ -82,7 +82,8 @@ def test_the_longest_listed_rule_decides_and_mined_rules_do_otherwise(spark, min
 def test_blocking_wins_a_tie_and_empty_tables_give_no_rules(spark, labelled):
     none = mine_url_rules(labelled.limit(0))
     tied = [ListedRule("allow", "org"), ListedRule("block", "org")]
-    assert judge_urls(pages_of(spark, [(1, "http://a.org/")]), none, tied).first().verdict == "block"
+    (page,) = judge_urls(pages_of(spark, [(1, "http://a.org/")]), none, tied).collect()
+    assert page.verdict == "block"
     assert none.collect() == judge_urls(pages_of(spark, []), none).collect() == []
 
 
