@@ -34,7 +34,8 @@ def customer_choices(purchases: DataFrame, member_visits: DataFrame | None = Non
     if member_visits is not None:
         visits = require_columns(member_visits, MEMBER_VISITS.names, "member visits")
         visits = with_week_and_minute(visits.dropDuplicates(["visit_id"]), "visited_at")
-        choices = choices.union(visits.selectExpr("'panel'", "member_id", "hour(visited_at)", *columns))
+        panel = visits.selectExpr("'panel'", "member_id", "hour(visited_at)", *columns)
+        choices = choices.union(panel)
     return choices.dropna()
 
 
@@ -145,7 +146,7 @@ def _departures(stockouts: DataFrame, choices: DataFrame, products: DataFrame) -
 def _with_evidence(pairs: DataFrame) -> DataFrame:
     """Add ``evidence``: chance gives so many hits beyond the scatter at most ``exp(-evidence)``.
 
-    This is Hoeffding's bound by relative entropy, which unlike a normal curve holds for few choices.
+    This is Hoeffding's bound by relative entropy. Unlike a normal curve, it holds for few choices.
     """
 
     def entropy_term(found: str, expected: str) -> str:
@@ -162,11 +163,23 @@ def _with_evidence(pairs: DataFrame) -> DataFrame:
 
 
 def _discoveries(pairs: DataFrame, false_discoveries: float) -> DataFrame:
-    """The pairs that pass the step-up procedure of Benjamini and Hochberg (1995)."""
-    bounded = pairs.withColumn("p_value", F.exp(-F.col("evidence")))
-    ranked = with_positions(bounded, [], ["p_value", *_USUAL, "substitute"])
-    passing = ranked.where(F.expr("p_value * group_size / position") <= false_discoveries)
-    return ranked.where(F.col("p_value") <= passing.agg(F.max("p_value")).scalar())
+    """The pairs that pass the step-up procedure of Benjamini and Hochberg (1995) in their feed.
+
+    Pairs with too few choices to pass, even if all were hits, do not count as tests (Tarone, 1990).
+    """
+    least_p_value = F.expr("pow(chance, (taken - scatter) / usual_weight)")
+    testable = pairs.where(least_p_value <= false_discoveries)
+    ranked = with_positions(
+        testable.withColumn("p_value", F.exp(-F.col("evidence"))),
+        ["feed"],
+        ["p_value", "product", "substitute"],
+    )
+    cutoffs = (
+        ranked.where(F.expr("p_value * group_size / position") <= false_discoveries)
+        .groupBy("feed")
+        .agg(F.max("p_value").alias("cutoff"))
+    )
+    return skew_join(ranked, cutoffs, ["feed"]).where("p_value <= cutoff")
 
 
 def _shelf_gaps(stockouts: DataFrame) -> DataFrame:
