@@ -261,7 +261,7 @@ def _csv_arguments(command: argparse.ArgumentParser) -> None:
         "--one-line-menu", action="store_true", help="no name has a line break: split a large menu"
     )
     command.add_argument(
-        "--multi-line-curves", action="store_true", help="allow line breaks: do not split the curves"
+        "--multi-line-curves", action="store_true", help="allow line breaks: never split the curves"
     )
 
 

@@ -99,7 +99,9 @@ def run_job(spark: SparkSession, settings: JobSettings) -> JobReport:
     run = run_scoring(menu, curves, settings.quarantine_path, strict=settings.strict)
     output = settings.result.write(run.scores)
     log.info("Wrote the scores to %s", output)
-    return JobReport(locations, weeks, undecodable, run.quarantined_count, run.quarantine_path, output)
+    return JobReport(
+        locations, weeks, undecodable, run.quarantined_count, run.quarantine_path, output
+    )
 
 
 def score_csv_folder(spark: SparkSession, input_folder: str, output_folder: str) -> JobReport:

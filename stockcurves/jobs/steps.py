@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,20 @@ from stockcurves.workspace import checkpointed, stored
 log = logging.getLogger(__name__)
 
 
+class _Step(NamedTuple):
+    name: str
+    run: Callable[..., DataFrame]
+    find_faults: Callable[..., DataFrame]
+    value: str
+
+
+_ALIGN = _Step("align", series.align_inventory, step_checks.alignment_faults, "y")
+_INTERPOLATE = _Step(
+    "interpolate", series.consumption_by_minute, step_checks.interpolation_faults, "demand"
+)
+_RATIO = _Step("ratio", series.availability_by_minute, step_checks.ratio_faults, "ratio")
+
+
 def run_steps(inventory: DataFrame, profiles: DataFrame) -> DataFrame:
     """Align, interpolate and take the ratio, and report for each week what each step did.
 
@@ -22,43 +37,30 @@ def run_steps(inventory: DataFrame, profiles: DataFrame) -> DataFrame:
     week for its ``faulty_locations``. A refusal is logged with its checks and stops nothing else.
     Rows without a location or a week are ignored.
     """
-    inventory, profiles = (stored(rows.dropna(subset=LOCATION_WEEK)) for rows in (inventory, profiles))
+    inventory = stored(inventory.dropna(subset=LOCATION_WEEK))
+    profiles = stored(profiles.dropna(subset=LOCATION_WEEK))
     weeks = inventory.select("week_start").union(profiles.select("week_start")).distinct()
-    steps = [
-        ("align", series.align_inventory, step_checks.alignment_faults, "y", inventory),
-        (
-            "interpolate",
-            series.consumption_by_minute,
-            step_checks.interpolation_faults,
-            "demand",
-            profiles,
-        ),
-        ("ratio", series.availability_by_minute, step_checks.ratio_faults, "ratio", inventory, profiles),
-    ]
-    return reduce(DataFrame.union, (_run_step(weeks, *step) for step in steps))
+    return (
+        _run_step(_ALIGN, weeks, inventory)
+        .union(_run_step(_INTERPOLATE, weeks, profiles))
+        .union(_run_step(_RATIO, weeks, inventory, profiles))
+    )
 
 
-def _run_step(
-    weeks: DataFrame,
-    name: str,
-    step: Callable[..., DataFrame],
-    find_faults: Callable[..., DataFrame],
-    value: str,
-    *inputs: DataFrame,
-) -> DataFrame:
+def _run_step(step: _Step, weeks: DataFrame, *inputs: DataFrame) -> DataFrame:
     """The step's own checks judge all weeks in one pass, and it then runs on those that passed."""
-    faults = checkpointed(find_faults(*inputs))
-    refusals: dict = {}
+    faults = checkpointed(step.find_faults(*inputs))
+    refusals: dict[date, dict[str, int]] = {}
     for week, check, cases in sorted(faults.groupBy("week_start", "check").count().collect()):
         refusals.setdefault(week, {})[check] = cases
     for week, cases in refusals.items():
-        log.warning("Refused by %s: %s", name, DataFaultError(f"the week of {week}", cases))
+        log.warning("Refused by %s: %s", step.name, DataFaultError(f"the week of {week}", cases))
 
     passed = (rows.where(~F.col("week_start").isin(list(refusals))) for rows in inputs)
     done = (
-        step(*passed, strict=True)
+        step.run(*passed, strict=True)
         .groupBy("week_start")
-        .agg(F.count("*").alias("yielded"), F.sum(value).alias("total"))
+        .agg(F.count("*").alias("yielded"), F.sum(step.value).alias("total"))
     )
     refused = faults.groupBy("week_start").agg(F.countDistinct("location").alias("faulty"))
     return (
@@ -66,7 +68,7 @@ def _run_step(
         .join(refused, "week_start", "left")
         .selectExpr(
             "week_start",
-            f"'{name}' AS step",
+            f"'{step.name}' AS step",
             "if(faulty IS NULL, 'done', 'refused') AS status",
             "coalesce(faulty, 0) AS faulty_locations",
             "if(faulty IS NULL, coalesce(yielded, 0), NULL) AS row_count",

@@ -51,7 +51,8 @@ def estimate_lost_sales(
 
 def _empty_shares(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """The shares of each week's demand that met a shelf empty, on the menu and off it."""
-    demand = running_demand(stock_and_demand(menu, curves).withColumn("cuts", every(MINUTES_PER_DAY)))
+    weeks = stock_and_demand(menu, curves).withColumn("cuts", every(MINUTES_PER_DAY))
+    demand = running_demand(weeks)
     by_day = f"""flatten(transform(outs, out -> transform(
         sequence(int(out.from_minute DIV {MINUTES_PER_DAY}),
                  int((out.next_minute - 1) DIV {MINUTES_PER_DAY})),

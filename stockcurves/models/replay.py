@@ -41,7 +41,7 @@ def replay_orders(
     lives: DataFrame,
     terms: DataFrame,
 ) -> DataFrame:
-    """For each plan in ``orders`` and scored location-week: its visits, cost, sales, waste and score.
+    """For each plan and scored location-week: its visits, cost, sales, waste and score.
 
     Only locations with usable ``terms`` take part. Shelves start each week empty. In every minute
     expired units leave, then orders add what fits, then purchases take the oldest units. An order
@@ -57,7 +57,8 @@ def replay_orders(
     counted = orders.where(f"quantity > 0 AND minute BETWEEN 0 AND {LAST_MINUTE}")
     by_minute = _units_by_minute(counted.dropDuplicates(["order_id"]), ["plan", *SHELF_WEEK])
     deliveries = checkpointed(skew_join(by_minute, shelves, SHELF_WEEK))
-    sales = _units_by_minute(counted_purchases(purchases).withColumnRenamed("x", "minute"), SHELF_WEEK)
+    bought = counted_purchases(purchases).withColumnRenamed("x", "minute")
+    sales = _units_by_minute(bought, SHELF_WEEK)
 
     listed = "collect_list(struct(minute, units))"
     events = collect_by(deliveries, ["plan", *SHELF_WEEK], f"{listed} AS delivered").join(
@@ -96,7 +97,7 @@ def usable_terms(terms: DataFrame) -> DataFrame:
 
 
 def with_shelf_limits(shelves: DataFrame, capacities: DataFrame, lives: DataFrame) -> DataFrame:
-    """Add the greatest listed ``capacity``, at least 1, and the ``life`` in minutes, at most a week."""
+    """Add the greatest listed ``capacity``, from 1, and the ``life`` in minutes, up to a week."""
     greatest = (
         require_columns(capacities, CAPACITIES.names, "capacities")
         .groupBy(*SHELF)

@@ -58,8 +58,8 @@ def restock_plan(
     Gives a row per visit and product to bring, for the products of the location's latest scored
     week. A product that needs nothing has one row with quantity 0 and no time.
     """
-    shelves = checkpointed(spread(shelf_histories(menu, curves, purchases), ["product", "location"]))
-    chosen = shelves.select("location").distinct().withColumn("visits", F.array().cast("array<int>"))
+    shelves = checkpointed(spread(shelf_histories(menu, curves, purchases), SHELF))
+    chosen = shelves.selectExpr("location", "CAST(array() AS ARRAY<INT>) AS visits").distinct()
     for _ in range(visits_per_week):
         gains = skew_join(shelves, chosen, ["location"]).mapInArrow(
             partial(_gains_by_hour, least_sale_chance),
@@ -102,7 +102,7 @@ def shelf_histories(menu: DataFrame, curves: DataFrame, purchases: DataFrame) ->
 
 
 def _with_best_visit(gains: DataFrame, hours: list[int]) -> DataFrame:
-    """Add to each location's ``visits`` the best of ``hours`` on another day, if it gains anything."""
+    """Add to each location's ``visits`` the best of ``hours`` on another day, if that gains."""
     day_is_free = f"forall(visits, v -> v DIV {HOURS_PER_DAY} != hour DIV {HOURS_PER_DAY})"
     is_useful = F.col("hour").isin(hours) & F.expr(day_is_free) & (F.col("gain") > 0)
     best = F.min(F.when(is_useful, F.struct(-F.col("gain"), "hour")))["hour"]

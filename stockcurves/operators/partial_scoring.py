@@ -26,7 +26,7 @@ class StoredClaims:
     def __init__(self, menu: DataFrame):
         claims = checkpointed(curve_claims(menu))
         self.by_id = stored(claims.orderBy("curve_id", "location"))
-        self.by_location = stored(claims.select("location", "curve_id").sort("location", "curve_id"))
+        self.by_location = stored(claims.orderBy("location", "curve_id"))
 
 
 def with_lists_only(curves: DataFrame, in_weeks: Column) -> DataFrame:

@@ -69,7 +69,8 @@ def period_context(summaries: DataFrame, is_new: Column) -> DataFrame:
             F.min(stocked).alias("stocked"),
             F.max("is_new").alias("is_new"),
         )
-        .withColumns({"before": F.lag("last").over(forwards), "after": F.min("stocked").over(later)})
+        .withColumn("before", F.lag("last").over(forwards))
+        .withColumn("after", F.min("stocked").over(later))
         .selectExpr(
             *SHELF_PERIOD,
             "before.closing.units AS opening_units",

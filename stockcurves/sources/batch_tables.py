@@ -79,7 +79,8 @@ class BatchLog:
             oldest, latest = newest[0], newest[-1]
             if oldest.last - oldest.first > 2 * (latest.last - latest.first):
                 break
-            self._commit(oldest.first, latest.last, self.merge(self._read(newest)).hint("rebalance"))
+            merged = self.merge(self._read(newest)).hint("rebalance", *self.partition_by)
+            self._commit(oldest.first, latest.last, merged)
         self._commit(batch, batch, rows)
         return True
 

@@ -53,7 +53,7 @@ class Folder:
     def publish(self, staged: "Folder", name: str) -> "Folder":
         """Give the finished folder ``staged`` the name ``name`` here, replacing any earlier one.
 
-        That waits in ``OUTGOING`` until the new one is in place, so a stop in between loses neither.
+        That waits in ``OUTGOING`` until the new one is in place, so a stop loses neither.
         """
         target, outgoing = self / name, self / f"{OUTGOING}/{name}"
         if target.exists():

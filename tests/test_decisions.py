@@ -20,7 +20,8 @@ HOUR, DAY = 60, 1440
 
 def with_gaps(units: float, *gaps: tuple[int, int]) -> tuple[list, list]:
     """A curve that holds ``units`` except between the hours of the week in ``gaps``."""
-    return [0, *(hour * HOUR for gap in gaps for hour in gap), 10079], [units, 0] * len(gaps) + [units] * 2
+    minutes = [0, *(hour * HOUR for gap in gaps for hour in gap), 10079]
+    return minutes, [units, 0] * len(gaps) + [units] * 2
 
 
 def sale_chances(mean: float, room: int) -> list[float]:
@@ -94,7 +95,8 @@ def test_a_plan_from_earlier_weeks_beats_fixed_rounds_in_the_next(spark, small_d
            GROUP BY location, product, profile_id, product_count, rate, inventory_curve_id""",
     ).merge(
         with_terms(
-            small_dir, "SELECT profile_id, list(demand ORDER BY t) AS demand FROM minute_demand GROUP BY 1"
+            small_dir,
+            "SELECT profile_id, list(demand ORDER BY t) AS demand FROM minute_demand GROUP BY 1",
         )
     )
     fixed = restock_plan(*earlier, visit_hours=[12, 60, 108]).toPandas()

@@ -38,7 +38,10 @@ def test_no_rows_in_no_rows_out(result_of, name, tables):
     assert result_of(name, tables).num_rows == 0
 
 
-@pytest.mark.parametrize(("name", "counts"), [("input_profile", 6), ("approx_input_profile", 5), ("provision_database", 40)])
+@pytest.mark.parametrize(
+    ("name", "counts"),
+    [("input_profile", 6), ("approx_input_profile", 5), ("provision_database", 40)],
+)
 def test_profiles_count_zero(result_of, name, tables, counts):
     numbers = result_of(name, tables).to_pandas().select_dtypes("number")
     assert numbers.to_numpy().ravel().tolist() == [0] * counts

@@ -41,7 +41,8 @@ ANSWERS = {
     ),
     "category_service_score": (
         "category, week_start, category_score FROM result",
-        [("drink", W0, 1), ("drink", W1, 0), ("drink", W2, 1), ("unknown", W0, 0.5), ("unknown", W1, 0)],
+        [("drink", W0, 1.0), ("drink", W1, 0.0), ("drink", W2, 1.0)]
+        + [("unknown", W0, 0.5), ("unknown", W1, 0.0)],
     ),
     "restock_cycles": (
         "week_start, restock_minute, stock_before, stock_after, sold_out_minute FROM result",
@@ -80,7 +81,10 @@ ANSWERS = {
         "week_start, from_minute, to_minute, missed_demand FROM result WHERE product = 'tea'",
         [(W1, 0, 5039, 0.5), (W1, 7560, 10079, 0.25), (W2, 5040, 10079, 0.5)],
     ),
-    "product_score_loss": ("* FROM result", [("soup", 2, 1, 15120, 0.75), ("tea", 3, 1, 12600, 0.875)]),
+    "product_score_loss": (
+        "* FROM result",
+        [("soup", 2, 1, 15120, 0.75), ("tea", 3, 1, 12600, 0.875)],
+    ),
     "week_boundary_breaks": (
         "product, week_start, closing_stock, opening_stock FROM result",
         [("tea", W1, 5.0, 0.0), ("tea", W2, 0.0, 1.0)],
@@ -118,7 +122,10 @@ ANSWERS = {
         [("hall", at(W0, 10), at(W0, 1510), 25), ("hall", at(W0, 1510), at(W0, 3000), 24)]
         + [("never back", at(W0, 0), None, 50)],
     ),
-    "menu_date_mismatches": ("menu_date, problem, copies FROM result", [("31.03.2025", "outside_week", 2)]),
+    "menu_date_mismatches": (
+        "menu_date, problem, copies FROM result",
+        [("31.03.2025", "outside_week", 2)],
+    ),
     "unmatched_curve_references": ("* FROM result", [("missing_inventory", 7, 1)]),
     "unlisted_menu_names": ("* FROM result", [("product", "soup", "Soup ", 3)]),
 }

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from stockcurves.plans.models import restock_replay
+from stockcurves.schemas import LOCATION_WEEK
 from tests.compare import run_sql, with_terms
 from tests.fleets import WEEK, Fleet, at
 
@@ -65,7 +66,7 @@ def test_odd_tables_replay_as_they_do_unit_by_unit(spark, awkward_dir):
                 GROUP BY ALL
             ) AS shelf
             JOIN {terms} USING (location)
-            JOIN (SELECT profile_id, list(demand ORDER BY t) AS demand FROM minute_demand GROUP BY 1)
+            JOIN (SELECT profile_id, list(demand ORDER BY t) demand FROM minute_demand GROUP BY 1)
                 USING (profile_id)
             LEFT JOIN (SELECT location, week_start, product, list([t, quantity]) AS sales
                        FROM sales GROUP BY ALL) USING (location, week_start, product)
@@ -73,7 +74,7 @@ def test_odd_tables_replay_as_they_do_unit_by_unit(spark, awkward_dir):
                        FROM shelf_capacities GROUP BY ALL) USING (location, product)
             LEFT JOIN shelf_lives USING (product)""",
     )
-    weeks = with_terms(awkward_dir, f"SELECT location, week_start FROM scored_weeks NATURAL JOIN {terms}")
+    weeks = with_terms(awkward_dir, f"FROM scored_weeks NATURAL JOIN {terms}")[LOCATION_WEEK]
     plans = run_sql(awkward_dir, "SELECT DISTINCT plan FROM restock_orders")["plan"].drop_null()
     expected = {(plan, *week): (0,) * 5 for plan in plans.to_pylist() for week in weeks.to_numpy()}
     for key, own in shelves.groupby(["plan", "location", "week_start"]):

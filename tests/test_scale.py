@@ -110,7 +110,7 @@ def test_alignment_shuffles_nothing_once_the_times_are_joined_to_the_curves(spar
     assert "Generate" in above_the_join and "Exchange" not in above_the_join
 
 
-def test_a_resumed_backfill_reads_no_lists_of_finished_weeks(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_backfill_reads_no_lists_of_finished_weeks(spark, awkward_dir, tmp_path, monkeypatch):
     plans = []
 
     def planned_and_checkpointed(rows: DataFrame) -> DataFrame:
@@ -119,7 +119,8 @@ def test_a_resumed_backfill_reads_no_lists_of_finished_weeks(spark, awkward_dir,
 
     monkeypatch.setattr(backfill, "checkpointed", planned_and_checkpointed)
     WeekTable(spark, str(tmp_path)).folder.mark(f"_complete/{WEEKS[0]}")
-    assert WEEKS[0] not in backfill.BackfillRun(*read_inputs(spark, awkward_dir), str(tmp_path)).pending
+    resumed = backfill.BackfillRun(*read_inputs(spark, awkward_dir), str(tmp_path))
+    assert WEEKS[0] not in resumed.pending
     with_lists = re.findall("FileScan.*ReadSchema.*[xy]:array.*", plans[0])
     assert with_lists and all(f"Not(EqualTo(week_start,{WEEKS[0]}))" in scan for scan in with_lists)
 

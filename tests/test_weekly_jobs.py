@@ -50,7 +50,8 @@ def test_a_week_that_fails_on_republishing_is_withdrawn(spark, fleet, tmp_path):
     publish_weeks(*fleet.inputs(spark), str(tmp_path))
     fleet.demand("yard", week=WEEKS[3])
     report = sorted(publish_weeks(*fleet.inputs(spark), str(tmp_path)).collect())
-    assert [(week.status, week.rows_written) for week in report[2:]] == [("published", 2), ("failed", 0)]
+    outcomes = [(week.status, week.rows_written) for week in report[2:]]
+    assert outcomes == [("published", 2), ("failed", 0)]
 
 
 def test_a_stop_between_the_two_renames_loses_no_week(spark, tmp_path, monkeypatch):
