@@ -14,6 +14,7 @@ from stockcurves.operators.validation import curve_key_violations
 from stockcurves.schemas import SCORES
 from stockcurves.sources.csv_files import CsvInputs, CsvResult
 from stockcurves.sources.database import ResultTable, StagedInputs
+from stockcurves.sources.folders import OwnFolder
 from stockcurves.sources.text_curves import is_undecodable
 from stockcurves.workspace import checkpointed, stored, work_folder
 
@@ -83,13 +84,24 @@ def run_scoring(
 def run_job(spark: SparkSession, settings: JobSettings) -> JobReport:
     """Read, validate, score and write as ``settings`` say.
 
-    Scoring scans the curves more than once, so their text is decoded into Parquet beforehand.
-    A strict job also fails on any curve that cannot be decoded.
+    Scoring scans the curves more than once, so their text is decoded into a Parquet copy that lasts
+    as long as the job. A strict job also fails on any curve that cannot be decoded.
     """
     menu, curves = settings.inputs.read(spark)
+    copies = OwnFolder(spark, work_folder(spark, "decoded"))
+    try:
+        return _decode_and_score(menu, curves, settings, copies.path)
+    finally:
+        copies.remove()
+
+
+def _decode_and_score(
+    menu: DataFrame, curves: DataFrame, settings: JobSettings, folder: str
+) -> JobReport:
     decoding = Observation()
     curves = curves.observe(decoding, F.count(F.when(is_undecodable(), 1)).alias("undecodable"))
-    menu, curves = stored(menu.drop("menu_date")), stored(curves)
+    menu = stored(menu.drop("menu_date"), f"{folder}/menu")
+    curves = stored(curves, f"{folder}/curves")
     if undecodable := decoding.get["undecodable"]:
         if settings.strict:
             raise DataFaultError("the input", {"undecodable_curve": undecodable})

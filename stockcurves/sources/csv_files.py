@@ -12,7 +12,6 @@ from pyspark.sql.types import StructField, StructType
 
 from stockcurves.errors import MissingColumnsError, require_columns
 from stockcurves.functions.calendar import format_day, parse_day
-from stockcurves.functions.lists import bracket_text
 from stockcurves.schemas import LOCATION_WEEK, MENU, SCORES, STRING, TEXT_CURVES, TEXT_SCORES
 from stockcurves.sources.folders import Folder
 from stockcurves.sources.headers import column_name, with_headers

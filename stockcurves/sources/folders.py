@@ -79,13 +79,19 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run has just staged and put in a new place, and so may remove again."""
+    """A folder that this object has made in a new place, and so may remove again.
 
-    def __init__(self, staged: Folder, path: str):
-        super().__init__(staged.spark, path)
+    It starts empty, or with what this run has just written to ``staged``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, staged: Folder | None = None):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(f"{path} exists already")
-        staged._move_to(self)
+        if staged:
+            staged._move_to(self)
+        else:
+            self.create()
 
     def remove(self) -> None:
         self._files.delete(self._location, True)

@@ -83,7 +83,7 @@ class ReadingTable:
             week = _week_of(name)
             latest = known[week][-1][0] if week in known else 0
             path = self._path(week, (latest + (kind == _APPENDED), kind))
-            self._written[path] = OwnFolder(staged / name, path)
+            self._written[path] = OwnFolder(self.spark, path, staged / name)
 
     def _parts(self) -> dict[date, list[tuple[int, str]]]:
         """The number and the kind of each week's parts, oldest first."""
