@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from stockcurves.llm.batches import runs, slices
 from stockcurves.llm.documents import doc_key, join_on_key, keyed_texts, spare_name
-from stockcurves.operators.balance import skew_join
+from stockcurves.operators.balance import skew_join, spread
 from stockcurves.operators.shared_curves import connected_components
 from stockcurves.workspace import checkpointed
 
@@ -53,7 +53,7 @@ def covering_masks(radius: int) -> list[int]:
 
     Each bit gets a vector of ``radius + 1`` binary digits, and each non-zero vector ``v`` gives the
     mask of the bits whose vector has an odd product with ``v``. The vectors of ``radius`` bits
-    cannot span the space, so some ``v`` is orthogonal to them all. A mask keeps about half the bits.
+    cannot span the space, so some ``v`` is orthogonal to them all. A mask keeps about 32 bits.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the radius must lie between 0 and {MAX_RADIUS}")
@@ -99,9 +99,11 @@ def fingerprint_links(prints: DataFrame, radius: int, block_size: int = 1024) ->
     meet in a tile. So a crowded bucket is searched exactly, by many tasks, in bounded memory. Tiles
     give a spanning forest instead of their pairs.
     """
-    entries = prints.select(
-        "fingerprint", F.posexplode(F.lit(covering_masks(radius))).alias("table", "mask")
-    ).selectExpr("fingerprint", "xxhash64(`table`, fingerprint & mask) AS bucket")
+    entries = (
+        spread(prints.withColumn("lot", F.xxhash64("fingerprint")), ["lot"])
+        .select("fingerprint", F.posexplode(F.lit(covering_masks(radius))).alias("number", "mask"))
+        .selectExpr("fingerprint", "xxhash64(number, fingerprint & mask) AS bucket")
+    )
     shared = (
         entries.groupBy("bucket")
         .count()
