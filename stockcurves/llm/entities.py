@@ -117,6 +117,8 @@ def iban_remainder(account: str) -> int:
 def _is_valid(kind: str, value: str) -> bool:
     if kind == "card":
         return luhn_remainder(value) == 0
+    if kind == "secret":
+        return any(map(str.isalnum, value))
     return kind != "iban" or iban_remainder(value) == 1
 
 

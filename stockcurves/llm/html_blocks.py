@@ -49,6 +49,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _TELLING = re.compile(r"class|id\s*=|role|itemprop|hidden|style", re.IGNORECASE)
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
@@ -109,7 +110,7 @@ def parse_page(markup: str, site: int = 0) -> Page:
         read = end
         raw_tag, raw_text, closes, tag, attributes = match.groups()
         if raw_tag and raw_tag.lower() == "title" and not reader.page.title:
-            reader.page.title = " ".join(html.unescape(raw_text.partition(">")[2]).split())
+            reader.page.title = " ".join(_decoded(raw_text.partition(">")[2]).split())
         elif tag and (tag := tag.lower()) not in _IGNORED:
             if tag in ("br", "hr"):
                 reader.end_block()
@@ -127,6 +128,11 @@ def token_of(role: int, text: str) -> int:
     return xxh64_intdigest(text.encode(), role) >> 1
 
 
+def _decoded(text: str) -> str:
+    """Python refuses to read a number of thousands of digits, and none so long is a character."""
+    return html.unescape(_OVERLONG_REFERENCE.sub("&#xFFFD;", text)) if "&" in text else text
+
+
 class _Reader:
     def __init__(self, site: int):
         top = token_of(0, str(site))
@@ -138,7 +144,7 @@ class _Reader:
     def add_text(self, text: str, position: int) -> None:
         element = self._open[-1]
         if not element.is_hidden:
-            text = html.unescape(text)
+            text = _decoded(text)
             self._parts.append(text)
             self._linked += len(text) * element.in_link
             self._position = position

@@ -76,6 +76,7 @@ def alone(html: str) -> str:
         ("<form><h1>T</h1><p>The whole page is a form</p></form>", "T\nThe whole page is a form"),
         ('<p>a <a href="/">link</a> here</p><p><a href="/">all</a></p>', "a link here\nall"),
         ("<nav>only a menu</nav><script>never closed", ""),
+        pytest.param(f"&#xD800; &#{'9' * 5000};", "\ufffd \ufffd", id="no such characters"),
         ("no markup", "no markup"),
     ],
 )

@@ -62,7 +62,7 @@ def test_a_surrogate_is_valid_and_has_the_format_of_its_entity(kind, before, ent
     [
         "Version 2.0. of 1.2.3.4.5 on 2025-03-10 at 12:30:45, or 999.1.1.1",
         "order 4111111111111112 and pi 3.4111111111111111 and DE00 3704 0044 0532 0130 00",
-        "The password: please ask. Maria went home. @handle std::bad",
+        "The password: please ask. Maria went home. @handle std::bad token=****************",
         "a" * 200_000 + "@" + "1" * 200_000,
     ],
     ids=["numbers", "wrong check digits", "words", "long runs"],
