@@ -22,6 +22,7 @@ import hashlib
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -49,6 +50,8 @@ INDEX = "doc_id long, part int, file string, offset long, size long, position lo
 # Longer documents are not sampled for the dictionary, as they gain little from one.
 SHORT_DOCUMENT_BYTES = 8192
 _READ_BYTES = 2 << 20
+_LEAST_FILE_ROWS = 256
+_LEAST_ID = -(2**63)
 
 
 class CorruptStoreError(ValueError):
@@ -96,22 +99,22 @@ def write_token_store(
     """Encode every whole text, append ``end_id`` and write a new store at ``path``.
 
     The dictionary is trained on at most ``dictionary_documents`` short documents. Only compressed
-    frames are shuffled, into at most ``files`` files; by default one per shuffle partition.
+    frames are shuffled, into at most ``files`` files; by default up to one per shuffle partition.
 
-    A null or empty text is stored as the end id alone. Every row is stored: null ids come first,
-    and rows with one id are ordered by their frames. Other columns are ignored. An empty table
+    A null or empty text is stored as the end id alone. Every row is stored: a null id counts as the
+    least, and rows with one id are ordered by content. Other columns are ignored. An empty table
     gives an empty store. ``path`` must not exist, and pyarrow must be able to reach it.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     folder = Folder(spark, path)
     if folder.exists():
         raise FileExistsError(f"{path} exists already")
-    files = files or shuffle_partitions(docs)
+    rows = texts.count()
+    files = files or min(shuffle_partitions(docs), 1 + rows // _LEAST_FILE_ROWS)
     vocabulary = shared_vocabulary(spark, tokenizer_path)
     shares = [part / files for part in range(1, files + 1)]
-    rows, last_ids = texts.agg(
-        F.count("*"), F.percentile_approx("doc_id", shares, max(1000, 10 * files))
-    ).first()
+    ids = F.coalesce("doc_id", F.lit(_LEAST_ID))
+    (last_ids,) = texts.agg(F.percentile_approx(ids, shares, max(1000, 10 * files))).first()
 
     short = texts.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES)
     sample = bounded_sample(short, dictionary_documents, rows).toArrow()["text"].combine_chunks()
@@ -205,13 +208,19 @@ def _compress(
         for array in _serialized(encoder, batch["text"], end_id, codec.id_type):
             counts.append(len(array) // codec.id_bytes)
             frames.append(compressor.compress(array))
-        ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-        parts = np.searchsorted(bounds, ids).astype(np.int32)
+        parts = _parts(bounds, batch["doc_id"].fill_null(_LEAST_ID).to_numpy(), frames)
         yield pa.record_batch(
             [parts, batch["doc_id"], counts, frames], ["part", "doc_id", "n_tokens", "frame"]
         )
 
 
+def _parts(bounds: np.ndarray, ids: np.ndarray, frames: list[bytes]) -> np.ndarray:
+    """The part of each row. An id that fills several parts is dealt over them by content."""
+    first, last = np.searchsorted(bounds, ids), np.searchsorted(bounds, ids, side="right")
+    contents = np.fromiter(map(zlib.crc32, frames), np.int64)
+    return (first + contents % (last - first + 1)).astype(np.int32)
+
+
 def _write_frames(uri: str, header: bytes, batches: Batches) -> Batches:
     """Write the sorted frames of a part to its file, and give their rows of the index."""
     for part, own in groupby(batches, lambda batch: batch["part"][0].as_py()):

@@ -3,6 +3,7 @@
 import json
 import os
 import zlib
+from collections import Counter
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -96,6 +97,14 @@ def test_one_short_document_is_one_small_read_that_needs_the_dictionary(spark, t
         read_token_store(spark, str(path))
 
 
+def test_an_id_that_a_third_of_the_rows_share_fills_several_files(spark, tmp_path):
+    rows = [(number if number % 3 else None, prose(number, 9)) for number in range(1200)]
+    write_token_store(documents(spark, rows), f"{tmp_path}/store", 2, files=12)
+    index = read_index(spark, f"{tmp_path}/store").orderBy("part", "offset").collect()
+    assert max(Counter(entry.file for entry in index).values()) < 250
+    assert [entry.doc_id for entry in index] == [None] * 400 + [row[0] for row in rows if row[0]]
+
+
 def test_an_empty_store_is_complete_and_never_overwritten(spark, tmp_path):
     path = tmp_path / "store"
     write_token_store(documents(spark, []), str(path), 2)
