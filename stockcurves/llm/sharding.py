@@ -7,6 +7,7 @@ as a whole. Only built-in functions are used.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,16 +54,9 @@ def shuffle_into_shards(
         .withColumn("bucket", F.pmod("draw", F.lit(buckets)))
         .withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
     )
-    # There is one row per task, however large the input is.
-    task_starts = (
-        scattered.groupBy("task")
-        .count()
-        .selectExpr("task", "sum(count) OVER (ORDER BY task) - count AS task_start")
-    )
-    shuffled = _shuffle_buckets(scattered.repartitionById(tasks, "task"), seed)
     return (
-        shuffled.join(F.broadcast(task_starts), "task")
-        .withColumn("position", F.col("task_start") + F.col("place"))
+        _shuffle_buckets(scattered.repartitionById(tasks, "task"), seed)
+        .withColumn("position", _task_start(scattered, tasks) + F.col("place"))
         .withColumn("shard", F.expr(f"int(position * {shards} div {max(total, 1)})"))
         .withColumn("slot", F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}"))
         .select("record.*", "shard", "slot")
@@ -115,6 +109,13 @@ def _with_own_draws(drawn: DataFrame) -> DataFrame:
     return skew_join(drawn, shared, ["draw"], "anti").unionByName(redrawn.select(drawn.columns))
 
 
+def _task_start(scattered: DataFrame, tasks: int) -> Column:
+    """The rows in all earlier tasks. This takes one count per task, however large the input is."""
+    counts = dict(scattered.groupBy("task").count().collect())
+    starts = [0, *accumulate(counts.get(task, 0) for task in range(tasks))]
+    return F.from_json(F.lit(str(starts)), "array<long>")[F.col("task")]
+
+
 def _shuffle_buckets(scattered: DataFrame, seed: int) -> DataFrame:
     """Add each row's ``place`` in its task. A bucket's first row draws the order of them all."""
     in_task = Window.partitionBy("task").orderBy("bucket", "draw")

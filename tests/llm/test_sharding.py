@@ -87,8 +87,8 @@ def test_odd_rows_are_all_kept_unchanged(spark, tmp_path, rows):
 
 def test_rows_are_shuffled_once_and_never_meet_python(spark):
     plan = plan_of(shuffle_into_shards(numbered(spark, 5000), 8))
-    assert not re.search(f"{PYTHON_STEP}|rangepartitioning|SortMergeJoin", plan)
-    assert len(re.findall("Exchange (?!SinglePartition|Hashed)", plan)) == 2
+    assert not re.search(f"{PYTHON_STEP}|rangepartitioning|Join", plan)
+    assert plan.count("Exchange") == 1
 
 
 def test_the_query_describes_every_written_document(spark, small_dir):
