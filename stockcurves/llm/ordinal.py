@@ -12,6 +12,7 @@ from stockcurves.llm.batches import offsets_of
 
 _RIDGE = 0.01
 _LONGEST_STEP = 1.0
+_SCALES = (1.0, 0.98, 1.01, 1.03, 1.1, 1.3)
 
 
 @dataclass
@@ -36,12 +37,13 @@ def fit_cumulative_logit(
     ranks: np.ndarray,
     penalty: float,
     max_sweeps: int = 100,
-    tolerance: float = 5e-3,
+    tolerance: float = 0.1,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds for ``ranks`` from 0 up, all of which must occur.
 
     This minimises the negative log-likelihood plus ``penalty`` times the weights' absolute values,
-    by a Newton step on one weight at a time. The steepest go first, so few ever leave zero.
+    by a Newton step on one weight at a time. The steepest go first, so few ever leave zero. Where
+    grades are nearly separable all values must grow together, so each sweep ends by scaling them.
     """
     weights, scores = np.zeros(features.shape[1]), np.zeros(features.shape[0])
     at_most = np.cumsum(np.bincount(ranks))[:-1] / max(len(ranks), 1)
@@ -52,24 +54,41 @@ def fit_cumulative_logit(
     rows, values = features.rows[by_column], features.values[by_column]
     starts = offsets_of(np.bincount(features.columns, minlength=len(weights)))
 
+    loss = np.inf
     for _ in range(max_sweeps):
-        before = np.concatenate([weights, thresholds])
         bounds = _bounds(thresholds, ranks)
-        slopes = 1 - sigmoid(bounds - scores).sum(axis=0)
-        gradient = np.bincount(features.columns, features.values * slopes[features.rows], len(weights))
-        active = np.flatnonzero((weights != 0) | (np.abs(gradient) > penalty))
-        for column in active[np.argsort(-np.abs(gradient[active]), kind="stable")]:
+        slopes = (1 - sigmoid(bounds - scores).sum(axis=0))[features.rows]
+        steepness = np.abs(np.bincount(features.columns, features.values * slopes, len(weights)))
+        active = np.flatnonzero((weights != 0) | (steepness > penalty))
+        for column in active[np.argsort(-steepness[active], kind="stable")]:
             own = slice(starts[column], starts[column + 1])
             hit, value = rows[own], values[own]
             step = _weight_step(weights[column], value, bounds[:, hit] - scores[hit], penalty)
             weights[column] += step
             scores[hit] += step * value
         thresholds = thresholds + _threshold_step(thresholds, ranks, bounds - scores)
-        if np.abs(np.concatenate([weights, thresholds]) - before).max() < tolerance:
+
+        losses = [_loss(k * weights, k * thresholds, k * scores, ranks, penalty) for k in _SCALES]
+        scale, earlier_loss, loss = _SCALES[np.argmin(losses)], loss, min(losses)
+        weights, thresholds, scores = scale * weights, scale * thresholds, scale * scores
+        if abs(earlier_loss - loss) < tolerance:
             break
     return weights, thresholds
 
 
+def _loss(
+    weights: np.ndarray,
+    thresholds: np.ndarray,
+    scores: np.ndarray,
+    ranks: np.ndarray,
+    penalty: float,
+) -> float:
+    """A row costs a logistic loss at each of its thresholds, less a term for their gap."""
+    lower, upper = _bounds(thresholds, ranks) - scores
+    rows = np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(-np.expm1(lower - upper))
+    return rows.sum() + penalty * np.abs(weights).sum() + _RIDGE / 2 * weights @ weights
+
+
 def _bounds(thresholds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The thresholds below and above each row's grade."""
     padded = np.concatenate([[-np.inf], thresholds, [np.inf]])
@@ -86,11 +105,7 @@ def _weight_step(weight: float, values: np.ndarray, margins: np.ndarray, penalty
 
 
 def _threshold_step(thresholds: np.ndarray, ranks: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """A Newton step on all thresholds, shortened so that they keep their order.
-
-    A row's loss is a logistic loss at each of its two thresholds, less ``log(1 - exp(-gap))`` of
-    the gap between them.
-    """
+    """A Newton step on all thresholds, shortened so that they keep their order."""
     lower, upper = sigmoid(margins)
 
     def by_threshold(of_grade_below: np.ndarray, of_grade_above: np.ndarray) -> np.ndarray:
