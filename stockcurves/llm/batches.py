@@ -1,5 +1,7 @@
 """Cutting Arrow batches by size, so that a task's memory does not depend on their row count."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,6 +30,14 @@ def slices(
     for batch in batches:
         for start, stop in runs(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses a worker, which would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:

@@ -6,7 +6,7 @@ together with a hash of the text. That tells rows apart even where ids are null
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
@@ -14,6 +14,18 @@ from stockcurves.errors import require_columns
 BROADCAST_BYTES = 64 << 20
 KEY_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is buffered several times outside the heap, so the default costs a task hundreds of
+    megabytes. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "3m")
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null is the empty text and broken UTF-8 is replaced by U+FFFD."""
@@ -23,6 +35,7 @@ def text_or_empty(name: str = "text") -> Column:
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and a ``text`` that is never null."""
     docs = require_columns(docs, ["doc_id", "text"], "documents")
+    prefer_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
@@ -34,6 +47,7 @@ def doc_key() -> Column:
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_key`` and a ``text`` that is never null."""
     docs = require_columns(docs, ["doc_id", "text"], "documents")
+    prefer_small_batches(docs.sparkSession)
     return docs.select(doc_key().alias("doc_key"), text_or_empty().alias("text"))
 
 

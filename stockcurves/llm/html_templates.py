@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
 from stockcurves.llm.batches import slices
-from stockcurves.llm.documents import KEY_BYTES, broadcast_if_small, text_or_empty
+from stockcurves.llm.documents import (
+    KEY_BYTES,
+    broadcast_if_small,
+    prefer_small_batches,
+    text_or_empty,
+)
 from stockcurves.llm.html_blocks import parse_page, token_of
 from stockcurves.llm.main_text import Template, main_text
 from stockcurves.llm.urls import url_host
@@ -105,8 +110,10 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, sure_pages: int =
 
 
 def _by_site(pages: DataFrame) -> DataFrame:
+    pages = require_columns(pages, ["page_id", "url", "html"], "pages")
+    prefer_small_batches(pages.sparkSession)
     url = F.col("url").cast("string")
-    return require_columns(pages, ["page_id", "url", "html"], "pages").select(
+    return pages.select(
         F.col("page_id").cast("long"),
         url,
         text_or_empty("html").alias("html"),

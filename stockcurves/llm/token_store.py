@@ -37,9 +37,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcurves.llm.batches import offsets_of, runs, slices
+from stockcurves.llm.batches import offsets_of, runs
 from stockcurves.llm.documents import bounded_sample, shuffle_partitions, texts_of
-from stockcurves.llm.tokens import ENCODE_BYTES, Encoder, shared_vocabulary
+from stockcurves.llm.tokens import Encoder, encoded_slices, shared_vocabulary
 from stockcurves.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -178,7 +178,7 @@ def read_token_store(
 
 def _train_codec(encoder: Encoder, sample: pa.Array, end_id: int, size: int) -> FrameCodec:
     id_bytes = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
-    arrays = list(_serialized(encoder, sample, end_id, f"<u{id_bytes}"))
+    arrays = list(_serialized(*encoder.encode(sample), end_id, f"<u{id_bytes}"))
     try:
         dictionary = zstandard.train_dictionary(size, arrays, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
@@ -187,8 +187,7 @@ def _train_codec(encoder: Encoder, sample: pa.Array, end_id: int, size: int) ->
     return FrameCodec(dictionary, id_bytes)
 
 
-def _serialized(encoder: Encoder, texts: pa.Array, end_id: int, id_type: str) -> Iterator[bytes]:
-    ids, offsets = encoder.encode(texts)
+def _serialized(ids: np.ndarray, offsets: np.ndarray, end_id: int, id_type: str) -> Iterator[bytes]:
     ids, end = ids.astype(id_type), np.array([end_id], id_type).tobytes()
     return (ids[start:stop].tobytes() + end for start, stop in pairwise(offsets.tolist()))
 
@@ -201,11 +200,10 @@ def _compress(
     bounds: np.ndarray,
     batches: Batches,
 ) -> Batches:
-    encoder, compressor = None, codec.compressor(level)
-    for batch in slices(batches, max_bytes=ENCODE_BYTES):
-        encoder = encoder or Encoder(vocabulary.value)
+    compressor = codec.compressor(level)
+    for batch, ids, offsets in encoded_slices(vocabulary, batches):
         counts, frames = [], []
-        for array in _serialized(encoder, batch["text"], end_id, codec.id_type):
+        for array in _serialized(ids, offsets, end_id, codec.id_type):
             counts.append(len(array) // codec.id_bytes)
             frames.append(compressor.compress(array))
         parts = _parts(bounds, batch["doc_id"].fill_null(_LEAST_ID).to_numpy(), frames)

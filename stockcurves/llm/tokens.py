@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from stockcurves.llm.batches import SLICE_BYTES, offsets_of, runs, slices
+from stockcurves.llm.batches import SLICE_BYTES, offsets_of, release_memory, runs, slices
 from stockcurves.llm.documents import texts_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -111,11 +111,21 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     return texts_of(docs).mapInArrow(partial(_count, vocabulary), "doc_id long, n_tokens long")
 
 
-def _count(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encoded_slices(
+    vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """In a task: slices of ``batches``, each with what ``Encoder.encode`` gives for its texts."""
     encoder = None
     for batch in slices(batches, max_bytes=ENCODE_BYTES):
         encoder = encoder or Encoder(vocabulary.value)
-        _, offsets = encoder.encode(batch["text"])
+        release_memory()
+        yield batch, *encoder.encode(batch["text"])
+    del encoder
+    release_memory()
+
+
+def _count(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, _, offsets in encoded_slices(vocabulary, batches):
         yield pa.record_batch([batch["doc_id"], np.diff(offsets) + 1], ["doc_id", "n_tokens"])
 
 

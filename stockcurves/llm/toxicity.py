@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
 from stockcurves.llm.batches import slices
-from stockcurves.llm.documents import bounded_sample, text_or_empty, texts_of
+from stockcurves.llm.documents import bounded_sample, prefer_small_batches, text_or_empty, texts_of
 from stockcurves.llm.ordinal import SparseRows, fit_cumulative_logit, sigmoid
 from stockcurves.llm.words import WordHasher
 from stockcurves.workspace import checkpointed
@@ -102,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, max_chance: float = 0.
     That is the chance of any grade above 0. A document is ``toxic`` if it exceeds ``max_chance``.
     """
     return (
-        require_columns(docs, ["doc_id", "text"], "documents")
+        texts_of(docs)
         .select("doc_id", _scores(model).alias("scores"))
         .select("doc_id", "scores.*")
         .withColumn("toxic", F.col("toxic_chance") > max_chance)
@@ -112,6 +112,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, max_chance: float = 0.
 def drop_toxic(docs: DataFrame, model: SeverityModel, max_chance: float = 0.5) -> DataFrame:
     """The documents that ``score_toxicity`` does not call toxic, with all their columns."""
     require_columns(docs, ["text"], "documents")
+    prefer_small_batches(docs.sparkSession)
     return docs.where(_scores(model)["toxic_chance"] <= max_chance)
 
 
