@@ -50,4 +50,6 @@ def brace_text(values: Column) -> Column:
 
 def rebraced(text: Column | str) -> Column:
     """List text in file form turned into database form, without reading it."""
-    return F.replace(F.translate(text, "[] ", "{}"), F.lit("None"), F.lit("NULL"))
+    for in_file, in_database in [("[", "{"), ("]", "}"), (" ", ""), ("None", "NULL")]:
+        text = F.replace(text, F.lit(in_file), F.lit(in_database))
+    return text
