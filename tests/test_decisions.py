@@ -74,7 +74,7 @@ def gain_in_week(plan, shelves) -> float:
     return total
 
 
-def test_a_plan_from_earlier_weeks_beats_fixed_rounds_in_the_next(spark, small_dir):
+def test_a_plan_from_earlier_weeks_beats_a_fixed_schedule_in_the_next(spark, small_dir):
     menu, curves, *others = read_inputs(spark, small_dir, "purchases", "products")
     earlier = menu, curves.where("week_start < '2025-04-21'"), *others
     plan = restock_plan(*earlier).toPandas()
