@@ -8,8 +8,9 @@ A URL that is null or has no ``://`` has an empty host and path and no tokens, s
 Each page row is judged by itself, even if its id is null or repeats. Other columns are ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -58,8 +59,9 @@ def mine_url_rules(
     hold all tokens) and its ``confidence`` (their share of all URLs that do). Support must reach
     ``min_count`` and the share ``min_support`` of all labelled URLs.
 
-    The combinations in a basket double with each token, so candidates are mined from each URL's
-    ``basket_tokens`` most suspect ones. They are then counted on all tokens of all labelled URLs.
+    The combinations in a basket double with each token, so FP-growth gets each URL's
+    ``basket_tokens`` most suspect ones. The rules of bad URLs with more are grown token by token
+    instead, so the result does not depend on that number. All candidates are counted on all tokens.
     A URL counts once, as bad if most of its labels say so. Rows with a null are ignored.
     """
     spark = labelled.sparkSession
@@ -82,20 +84,30 @@ def mine_url_rules(
         .where(F.col("bad_urls") >= needed)
     )
     by_suspicion = F.array_sort(F.collect_list(F.expr("struct(-bad_urls / urls AS rank, token)")))
+    by_rarity = F.array_sort(F.collect_list(F.struct("urls", "token")))
     label = F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array())
     baskets = checkpointed(
         skew_join(holdings, frequent, ["token"])
         .groupBy("url", "bad")
-        .agg(F.slice(by_suspicion["token"], 1, basket_tokens).alias("items"))
-        .select(F.concat("items", label).alias("items"))
+        .agg(by_suspicion["token"].alias("suspects"), by_rarity["token"].alias("held"))
+        .select(
+            "bad",
+            "held",
+            F.concat(F.slice("suspects", 1, basket_tokens), label).alias("items"),
+            (F.col("bad") & (F.size("held") > basket_tokens)).alias("overflows"),
+        )
     )
-    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
+    filled, overflowing = baskets.agg(F.count("*"), F.count_if("overflows")).first()
+    share = min(1.0, (needed - 0.5) / max(filled, 1))
     candidates = (
         FPGrowth(minSupport=share, minConfidence=min_confidence)
         .fit(baskets)
         .associationRules.where(F.col("consequent")[0] == _BAD)
         .select(F.array_sort("antecedent").alias("tokens"))
     )
+    if overflowing:
+        grown = _grown_candidates(baskets, needed, min_confidence)
+        candidates = reduce(DataFrame.union, grown, candidates)
     anchored = checkpointed(
         skew_join(candidates.withColumn("token", F.explode("tokens")), frequent, ["token"])
         .groupBy("tokens")
@@ -144,6 +156,42 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     )
 
 
+def _grown_candidates(
+    baskets: DataFrame, needed: float, min_confidence: float
+) -> Iterator[DataFrame]:
+    """By length, combinations that include every rule of the baskets that overflow.
+
+    A combination grows from its rarest token to more common ones, until it is confident or lacks
+    support. Each further token must shut out a good URL, or any rule would do as well without it.
+    So tokens that always come together never multiply.
+    """
+    longer = baskets.withColumns(
+        {"tokens": F.array().cast("array<string>"), "good": F.lit(None).cast("long")}
+    ).withColumn("token", F.explode("held"))
+    confidence = F.col("support") / (F.col("support") + F.col("good"))
+    later = "slice(held, int(array_position(held, element_at(tokens, -1))) + 1, size(held))"
+    while True:
+        counted = checkpointed(
+            longer.groupBy(
+                F.array_append("tokens", F.col("token")).alias("tokens"),
+                F.col("good").alias("good_before"),
+            )
+            .agg(
+                F.count_if("bad").alias("support"),
+                F.count_if(~F.col("bad")).alias("good"),
+                F.bool_or("overflows").alias("overflows"),
+            )
+            .where(F.col("support") >= needed)
+            .where("overflows AND NOT good <=> good_before")
+        )
+        yield counted.where(confidence >= min_confidence).select(F.array_sort("tokens"))
+        unsure = counted.where(confidence < min_confidence)
+        if unsure.isEmpty():
+            return
+        stems = unsure.selectExpr("tokens", "tokens[0] AS anchor", "good")
+        longer = _satisfied(baskets, stems).withColumn("token", F.explode(F.expr(later)))
+
+
 def _satisfied(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row beside each rule whose tokens are all among those that it ``held``."""
     index = broadcast_if_small(rules, KEY_BYTES + 4 * F.octet_length(F.concat_ws(" ", "tokens")))

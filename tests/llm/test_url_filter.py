@@ -55,6 +55,20 @@ def test_mined_rules_are_the_minimal_combinations_that_meet_both_bounds(labelled
     }
 
 
+def test_the_size_of_baskets_changes_no_rule(labelled, mined):
+    from_single_tokens = mine_url_rules(labelled, basket_tokens=1)
+    assert sorted(from_single_tokens.collect()) == sorted(mined.collect())
+
+
+def test_a_rule_is_found_behind_many_more_suspect_tokens_that_come_together(spark):
+    crowd = "/".join(first + second for first in "abcdef" for second in "ghijklmnop")
+    good = [f"{crowd}/free", f"{crowd}/pills", "free", "pills"]
+    kinds = [(f"{crowd}/free/pills", True), *((path, False) for path in good)]
+    rows = [(f"http://a.org/{path}/{n}", bad) for n, (path, bad) in enumerate(kinds * 20)]
+    (rule,) = mine_url_rules(spark.createDataFrame(rows, "url string, bad boolean")).collect()
+    assert (rule.tokens, rule.support, rule.confidence) == (["path:free", "path:pills"], 20, 1)
+
+
 def test_the_longest_listed_rule_decides_and_mined_rules_do_otherwise(spark, mined):
     cases = {
         "https://Example.COM/en/1?x=/y": ("example.com", "/en/1", "example.com/en/", "block"),
