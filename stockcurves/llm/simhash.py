@@ -95,33 +95,84 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
 def fingerprint_links(prints: DataFrame, radius: int, block_size: int = 1024) -> DataFrame:
     """Links from ``high`` to ``low`` that connect distinct fingerprints as all close pairs would.
 
-    A bucket with more than ``block_size`` fingerprints is dealt into blocks, and every two blocks
-    meet in a tile. So a crowded bucket is searched exactly, by many tasks, in bounded memory. Tiles
-    give a spanning forest instead of their pairs.
+    A bucket with more than ``block_size`` fingerprints is dealt into blocks, which tasks search in
+    bounded memory. That alone connects most of a crowd of near copies. What it leaves apart is then
+    searched across blocks, so the result is exact. Tasks give spanning forests, not their pairs.
     """
     entries = (
         spread(prints.withColumn("lot", F.xxhash64("fingerprint")), ["lot"])
         .select("fingerprint", F.posexplode(F.lit(covering_masks(radius))).alias("number", "mask"))
         .selectExpr("fingerprint", "xxhash64(number, fingerprint & mask) AS bucket")
     )
-    shared = (
+    shared = checkpointed(
         entries.groupBy("bucket")
         .count()
         .where("count > 1")
         .select("bucket", F.ceil(F.col("count") / block_size).alias("blocks"))
     )
+    blocks = skew_join(entries, shared, ["bucket"]).withColumn(
+        "tile", F.expr("pmod(xxhash64(bucket, fingerprint), blocks)")
+    )
+    links, crowded = _links_in_tiles(blocks, radius), shared.where("blocks > 1").select("bucket")
+    if crowded.isEmpty():
+        return links
+    stars = connected_components(links)
+    crowds = checkpointed(_with_roots(skew_join(entries, crowded, ["bucket"]), stars))
+    tiles = spread(tiles_between_groups(crowds, block_size), ["bucket", "tile"])
+    return stars.union(_links_in_tiles(tiles, radius))
+
+
+def tiles_between_groups(entries: DataFrame, block_size: int) -> DataFrame:
+    """Copy each ``fingerprint`` into tiles, so that it meets all of its ``bucket`` that it must.
+
+    Those with the same ``root`` are connected already. The largest such group of a bucket gets
+    blocks of its own, which meet only the blocks of the strays. A ``tile`` holds two blocks.
+    """
+    sizes = (
+        entries.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(count, root)).root AS main_root"),
+            F.expr(f"ceil(max(count) / {block_size}) AS main_blocks"),
+            F.expr(f"ceil((sum(count) - max(count)) / {block_size}) AS stray_blocks"),
+        )
+        .where("stray_blocks > 0")
+    )
     return (
-        skew_join(entries, shared, ["bucket"])
-        .selectExpr("*", "pmod(xxhash64(fingerprint), blocks) AS block")
-        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .where("other != block OR blocks = 1")
-        .groupBy("bucket", F.least("block", "other"), F.greatest("block", "other"))
+        skew_join(entries, sizes, ["bucket"])
+        .selectExpr(
+            "bucket",
+            "fingerprint",
+            "root != main_root AS is_stray",
+            "xxhash64(fingerprint) AS lot",
+            "if(is_stray, pmod(lot, stray_blocks), stray_blocks + pmod(lot, main_blocks)) AS block",
+            "stray_blocks + if(is_stray, main_blocks, 0) AS partners",
+        )
+        .withColumn("other", F.explode(F.expr("sequence(0L, partners - 1)")))
+        .where("other != block")
+        .selectExpr(
+            "bucket", "fingerprint", "(least(block, other) << 32) + greatest(block, other) AS tile"
+        )
+    )
+
+
+def _links_in_tiles(tiles: DataFrame, radius: int) -> DataFrame:
+    return (
+        tiles.groupBy("bucket", "tile")
         .agg(F.collect_list("fingerprint").alias("members"))
         .select("members")
         .mapInArrow(partial(_spanning_links, radius), "high long, low long")
     )
 
 
+def _with_roots(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add the ``root``, the least fingerprint that ``stars`` connect to that of the row."""
+    roots = stars.selectExpr("high AS fingerprint", "low AS root")
+    rooted = skew_join(rows, roots, ["fingerprint"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``doc_key`` and ``fingerprint``, with the key of the ``keeper`` of its group.
 
@@ -136,10 +187,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         )
     )
     links = fingerprint_links(rows.select("fingerprint").distinct(), radius)
-    roots = connected_components(links).selectExpr("high AS fingerprint", "low AS root")
-    rooted = skew_join(rows, roots, ["fingerprint"], "left").selectExpr(
-        "doc_key", "fingerprint", "coalesce(root, fingerprint) AS root"
-    )
+    rooted = _with_roots(rows, connected_components(links))
     least = F.min(F.struct(F.col("doc_key.doc_id").isNull(), "doc_key"))
     keepers = rooted.groupBy("root").agg(least["doc_key"].alias("keeper"))
     return skew_join(rooted, keepers, ["root"])
