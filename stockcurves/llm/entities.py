@@ -1,7 +1,7 @@
 """Finding personal data and secrets in a text."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import regex
@@ -27,8 +27,36 @@ FEMALE_TITLES = "Frau Madame Miss Mme Mrs Ms Señora Sra госпожа κυρί
 MALE_TITLES = "Herr Monsieur Mr Señor Sr господин κύριος".split()
 NEUTRAL_TITLES = "Dr Mx Prof".split()
 
+# Phrases that a person's full name follows.
+INTRODUCTIONS = [
+    "my name is",
+    "full name:",
+    "signed by",
+    "regards,",
+    "sincerely,",
+    "mein Name ist",
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+]
+
+# Words for kinds of street, by where they stand, and the words that may link them to its name.
+STREETS_AFTER_NAME = "Ave Avenue Blvd Boulevard Lane Rd Road St Street Terrace".split()
+STREETS_AFTER_NUMBER = "allée avenue boulevard chemin impasse quai rue".split()
+STREETS_BEFORE_NAME = "Avenida Calle Paseo Plaza проспект улица".split()
+STREET_ENDINGS = "allee gasse platz str. strasse straße weg".split()
+STREET_PARTICLES = "de del des du la las le los".split()
+
 NAME_KINDS = ("female_name", "male_name", "given_name", "family_name")
 
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern for any one of ``words``."""
+    return f"(?:{'|'.join(map(re.escape, words))})"
+
+
 _GENDERS = {
     **dict.fromkeys(FEMALE_NAMES + FEMALE_TITLES, "female_name"),
     **dict.fromkeys(MALE_NAMES + MALE_TITLES, "male_name"),
@@ -36,15 +64,21 @@ _GENDERS = {
 _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
 _GIVEN = "|".join(FEMALE_NAMES + MALE_NAMES)
 _NAME = rf"(?!(?:{_TITLES})\b)(?:\p{{Lu}}['’])?(?:\p{{Lu}}\p{{Ll}}+-?){{1,3}}(?<!-)\b"
+_INTRODUCTION = rf"(?i:{'|'.join(INTRODUCTIONS)})\s"
+_PARTICLES = "(?:(?:bin|da|de|del|der|di|la|van|von) ){0,2}"
 _PERSON = regex.compile(
     rf"\b(?:(?:(?P<title>{_TITLES})\.? ){{1,3}}(?:(?P<given>{_NAME}) ){{0,2}}"
-    rf"|(?:(?P<given>{_GIVEN})[ -]){{1,2}})(?:\p{{Lu}}\. )?(?P<family>{_NAME})"
+    rf"|{_INTRODUCTION}(?:(?P<given>{_NAME}) ){{1,2}}"
+    rf"|(?:(?P<given>{_GIVEN})[ -]){{1,2}})(?:\p{{Lu}}\. )?{_PARTICLES}(?P<family>{_NAME})"
 )
 _CAPITALISED = regex.compile(r"\b(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*")
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _HEX_GROUP = r"[0-9a-fA-F]{1,4}"
 _KEY_PREFIXES = r"AKIA|ASIA|gh[opsu]_|xox[abp]-|[sr]k_live_|sk-"
+_HOUSE = "[1-9][0-9]{0,3}[A-Za-z]?"
+_STREET_NAME = r"[A-ZÀ-ÞА-Я][^\W\d_]{1,30}(?:[ -][A-ZÀ-ÞА-Я][^\W\d_]{1,30}){0,2}"
+_LINKED_NAME = f"(?:{any_of(STREET_PARTICLES)} ){{0,2}}{_STREET_NAME}"
 
 # The group of each pattern is what gets replaced. Where matches overlap, the earlier pattern wins.
 _PATTERNS = [
@@ -67,12 +101,19 @@ _PATTERNS = [
         ("phone", r"(?<!\w)((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?!\w|-[0-9])"),
         ("phone", r"(?<![\w+])\+[0-9]{1,3}?([0-9]{7,10})\b"),
         ("phone", r"(?<![\w+])\+[0-9]{1,3}[ -](\(?[0-9]{1,4}\)?(?:[ -]?[0-9]){6,9})\b"),
+        (
+            "address",
+            rf"\b({_HOUSE} {_STREET_NAME} {any_of(STREETS_AFTER_NAME)}"
+            rf"|{_HOUSE},? {any_of(STREETS_AFTER_NUMBER)} {_LINKED_NAME}"
+            rf"|{any_of(STREETS_BEFORE_NAME)} {_LINKED_NAME},? {_HOUSE}"
+            rf"|[A-ZÄÖÜ][a-zäöüß]{{2,30}}{any_of(STREET_ENDINGS)} {_HOUSE})\b(?![.:-][0-9])",
+        ),
     ]
 ]
 
 # Cheap tests that every text with a match of the above passes.
 _PATTERN_HINT = re.compile(rf"[0-9@=:]|{_KEY_PREFIXES}")
-_PERSON_HINT = rf"(?:{_TITLES}|{_GIVEN})\.?[ -]\p{{Lu}}"
+_PERSON_HINT = rf"(?:(?:{_TITLES}|{_GIVEN})\.?[ -]{_PARTICLES}|{_INTRODUCTION})\p{{Lu}}"
 ENTITY_HINT = f"{_PATTERN_HINT.pattern}|{_PERSON_HINT}"
 
 
@@ -134,7 +175,7 @@ def _pattern_spans(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def _name_spans(text: str) -> Iterator[tuple[int, int, str]]:
-    """Names after a title or a known given name, then each further use of one of their parts."""
+    """Names after a title, introduction or known given name, then each other use of their parts."""
     kinds = {}
     for person in _PERSON.finditer(text):
         titled = next(filter(None, map(_GENDERS.get, person.captures("title"))), "given_name")

@@ -7,17 +7,35 @@ values always has a free one.
 
 import hashlib
 import hmac
+import re
 import unicodedata
 from collections.abc import Sequence
+from functools import cache
 from itertools import zip_longest
 from typing import NamedTuple
 
-from stockcurves.llm.entities import NAME_KINDS, iban_remainder, luhn_remainder
+from stockcurves.llm.entities import (
+    NAME_KINDS,
+    STREET_ENDINGS,
+    STREET_PARTICLES,
+    STREETS_AFTER_NAME,
+    STREETS_AFTER_NUMBER,
+    STREETS_BEFORE_NAME,
+    any_of,
+    iban_remainder,
+    luhn_remainder,
+)
 
 ATTEMPTS_PER_LENGTH = 4
 
 _DIGITS, _HEX_LETTERS = "0123456789", "abcdef"
 
+_STREET_WORDS = STREETS_AFTER_NAME + STREETS_AFTER_NUMBER + STREETS_BEFORE_NAME + STREET_PARTICLES
+_ADDRESS_PART = re.compile(
+    rf"\b(?:(?P<house>[0-9]+)|(?!{any_of(_STREET_WORDS)}\b)\w+?(?={any_of(STREET_ENDINGS)} |\b))",
+    re.IGNORECASE,
+)
+
 
 class Script(NamedTuple):
     """Letters to build syllables from, and the endings that mark each kind of name."""
@@ -79,12 +97,14 @@ class _Dice:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """A stand-in for the canonical ``value``, itself canonical and valid for its kind.
 
-    Names keep their script and gender, cards their first digit, accounts their country, and e-mail
-    addresses their top-level domain. Addresses at one domain still share a domain.
+    Names keep their script and gender, cards their first digit, accounts their country and streets
+    their kind. E-mail addresses keep their top-level domain; those at one domain still share one.
     """
     dice, growth = _Dice(key, kind, value, attempt), attempt // ATTEMPTS_PER_LENGTH
     if kind in NAME_KINDS:
         return _name(dice, kind, value, growth)
+    if kind == "address":
+        return _address(dice, value, growth)
     if kind == "ipv4":
         widths = [0 if growth else len(octet) for octet in value.split(".")]
         choices = [range(1, 255), range(1, 10), range(10, 100), range(100, 224)]
@@ -114,13 +134,26 @@ def written_like(original: str, kind: str, stand_in: str) -> str:
         return stand_in.upper() if original.isupper() else stand_in.title()
     if kind in ("ipv4", "secret"):
         return stand_in
-    if kind in ("email", "ipv6"):
-        pairs = zip_longest(original, stand_in, fillvalue="")
-        return "".join(new.upper() if old.isupper() else new for old, new in pairs)
+    if kind in ("address", "email", "ipv6"):
+        return " ".join(map(_cased_like, original.split(" "), stand_in.split(" ")))
     supply = iter(stand_in)
     return "".join([*(next(supply) if old.isalnum() else old for old in original), *supply])
 
 
+def _cased_like(original: str, stand_in: str) -> str:
+    pairs = zip_longest(original, stand_in, fillvalue="")
+    return "".join(new.upper() if old.isupper() else new for old, new in pairs)
+
+
+def _address(dice: _Dice, value: str, growth: int) -> str:
+    def replace(part: re.Match) -> str:
+        if part["house"]:
+            return dice.pick(_DIGITS[1:]) + _scrambled(dice, part[0][1:] + "0" * growth)
+        return "".join(dice.pick(_letters_like(letter)) for letter in part[0])
+
+    return _ADDRESS_PART.sub(replace, value)
+
+
 def _name(dice: _Dice, kind: str, value: str, growth: int) -> str:
     script = _script_of(value[0]) or SCRIPTS["LATIN"]
     endings = getattr(script, kind)
@@ -149,9 +182,14 @@ def _scrambled(dice: _Dice, text: str) -> str:
     return "".join(map(replace, text))
 
 
+@cache
 def _letters_like(letter: str) -> Sequence[str]:
+    """The vowels or consonants of the letter's script, with its accent if any of them takes it."""
     if script := _script_of(letter):
-        return script.vowels if letter.lower() in script.vowels else script.consonants
+        base, *accents = unicodedata.normalize("NFD", letter.lower())
+        plain = script.vowels if base in script.vowels else script.consonants
+        accented = (unicodedata.normalize("NFC", "".join([other, *accents])) for other in plain)
+        return [other for other in accented if len(other) == 1] or plain
     neighbours = map(chr, range(ord(letter) & ~0x3F, (ord(letter) | 0x3F) + 1))
     category = unicodedata.category(letter)
     return [other for other in neighbours if unicodedata.category(other) == category]

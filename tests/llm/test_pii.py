@@ -31,6 +31,12 @@ FORMATTED = [
     ("secret", "AKIA", "MADEUP0KEY1234567"),
     ("secret", 'token = "', "0123456789abcdef0123"),
     ("secret", "Password: ", "hunter2!x"),
+    ("address", "lives at ", "221B Old Quarry Street"),
+    ("address", "in der ", "Lindenstraße 12a"),
+    ("address", "", "Birkenstr. 7"),
+    ("address", "au ", "14, rue de la Fontaine-Bleue"),
+    ("address", "en ", "Calle del Álamo, 305"),
+    ("address", "", "улица Садовая, 18"),
 ]
 
 
@@ -64,8 +70,9 @@ def test_a_surrogate_is_valid_and_has_the_format_of_its_entity(kind, before, ent
         "order 4111111111111112 and pi 3.4111111111111111 and DE00 3704 0044 0532 0130 00",
         "The password: please ask. Maria went home. @handle std::bad token=****************",
         "a" * 200_000 + "@" + "1" * 200_000,
+        "3 ways down the Road, 12 rue des, on Main Street, Marktplatz 12:30, Umweg 2.5 km",
     ],
-    ids=["numbers", "wrong check digits", "words", "long runs"],
+    ids=["numbers", "wrong check digits", "words", "long runs", "no house"],
 )
 def test_look_alikes_are_left_alone(text):
     assert find_mentions(text) == []
@@ -100,6 +107,23 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert regex.fullmatch(r"\p{Greek}+", "".join(greek)) and "Νίκος" not in greek
 
 
+def test_introduced_names_and_addresses_are_replaced_wherever_they_recur(spark):
+    letter, signature, other = (
+        row.text
+        for row in replaced(
+            spark,
+            [
+                "My name is Tovik van Brask, of 9 Elm Road. Ask for Tovik.",
+                "Kind regards,\nTovik van Brask",
+                "Not 9 Elm Lane but 9 Elm Road.",
+            ],
+        )
+    )
+    parts = re.fullmatch(r"My name is ((\w+) van \w+), of (\d \w+ Road)\. Ask for \2\.", letter)
+    assert signature == f"Kind regards,\n{parts[1]}" and other.endswith(f"Lane but {parts[3]}.")
+    assert not re.search("Tovik|Brask|Elm", letter + signature + other)
+
+
 def test_one_entity_gets_one_surrogate_however_it_is_written(spark):
     texts = ["(202) 555-0143 ann@example.com", "+12025550143 ANN@example.com", "x bob@example.com"]
     first, second, third = (row.text.rsplit(" ", 1) for row in replaced(spark, texts))
