@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stockcurves.llm.batches import runs, slices
-from stockcurves.llm.documents import doc_key, join_on_key, keyed_texts, spare_name
+from stockcurves.llm.documents import (
+    KEY_BYTES,
+    broadcast_if_small,
+    doc_key,
+    join_on_key,
+    keyed_texts,
+    spare_name,
+)
 from stockcurves.operators.balance import skew_join, spread
 from stockcurves.operators.shared_curves import connected_components
 from stockcurves.workspace import checkpointed
@@ -110,13 +117,13 @@ def fingerprint_links(prints: DataFrame, radius: int, block_size: int = 1024) ->
         .where("count > 1")
         .select("bucket", F.ceil(F.col("count") / block_size).alias("blocks"))
     )
-    blocks = skew_join(entries, shared, ["bucket"]).withColumn(
+    blocks = skew_join(entries, broadcast_if_small(shared, KEY_BYTES), ["bucket"]).withColumn(
         "tile", F.expr("pmod(xxhash64(bucket, fingerprint), blocks)")
     )
     links, crowded = _links_in_tiles(blocks, radius), shared.where("blocks > 1").select("bucket")
     if crowded.isEmpty():
         return links
-    stars = connected_components(links)
+    stars, crowded = connected_components(links), broadcast_if_small(crowded, KEY_BYTES)
     crowds = checkpointed(_with_roots(skew_join(entries, crowded, ["bucket"]), stars))
     tiles = spread(tiles_between_groups(crowds, block_size), ["bucket", "tile"])
     return stars.union(_links_in_tiles(tiles, radius))
