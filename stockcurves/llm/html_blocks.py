@@ -35,13 +35,17 @@ _FURNITURE_TAGS = frozenset(
     video""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disqus foot footer header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb
+    breadcrumbs comentario comentarios comment commentaire commentaires commentlist comments
+    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer header
+    kommentare masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo publicidad publicite recommended related replies reply search share sharing sidebar signup
+    social sponsor sponsored subscribe toolbar topbar werbung widget""".split()
 )
 
+# Elements that head a part of the article itself, and so may be labelled as a header.
+_CAPTIONS = frozenset("caption dt h2 h3 h4 h5 h6 th thead tr".split())
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"<(?:(script|style|title|textarea|noscript|iframe)(?=[\s/>])(.*?)(?:</\1\s*>|\Z)"
@@ -158,7 +162,8 @@ class _Reader:
 
     def open(self, tag: str, attributes: str, position: int) -> None:
         words, is_hidden = _label(attributes) if _TELLING.search(attributes) else ((), False)
-        is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+        telling = set(words) - {"header"} if tag in _CAPTIONS else words
+        is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(telling)
         if tag in _BLOCKS:
             self.end_block()
             self.close("p")

@@ -1,5 +1,6 @@
 """Picking the article out of the slots that a site's template leaves open on one page."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -10,6 +11,13 @@ _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 _SECTIONS = frozenset(["article", "main", "section"])
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 
+# Headings that announce what readers wrote, with or without their number.
+_DISCUSSION = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments|comentarios|commentaires|kommentare)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|repl(?:y|ies)|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 # The search for the article moves into a child that holds this share of its parent's weight.
 _DOMINANT = 0.6
 # This share is enough for a child that has the headline or calls itself an article.
@@ -142,12 +150,46 @@ def _furniture(page: Page) -> set[int]:
         own[block.role] += block.unlinked_chars
         titles[block.role] += page.roles[block.role].tag == "h1"
     chars, titles, frame = _totals(page, own), _totals(page, titles), _FRAME * own.total()
-    marked = (
+    marked = {
         role
         for role, about in page.roles.items()
         if about.is_furniture and not (titles[role] and chars[role] >= frame)
-    )
-    return _below(page, marked)
+    }
+    titled = [role for role in page.roles if titles[role]]
+    if _below(page, marked).issuperset(role for role in titled if page.roles[role].tag == "h1"):
+        articles = (role for role in titled if page.roles[role].tag in ("article", "main"))
+        marked -= _wrappers(page, max(articles, key=chars.__getitem__, default=None))
+    return _below(page, marked | _discussion(page).difference(titled))
+
+
+def _wrappers(page: Page, role: int | None) -> set[int]:
+    """A role and the containers around it, whose labels may name all that stands beside it."""
+    found = set()
+    while role is not None:
+        if page.roles[role].tag in _CONTAINERS:
+            found.add(role)
+        role = page.roles[role].parent
+    return found
+
+
+def _discussion(page: Page) -> set[int]:
+    """A heading of its own kind that announces comments, and the new roles that follow beside it.
+
+    It must come after the headline. One subheading among others is part of the article.
+    """
+    after_headline = False
+    for block in page.blocks:
+        heading = page.roles[block.role]
+        if heading.tag == "h1":
+            after_headline = True
+        elif after_headline and heading.tag in _HEADINGS and heading.count == 1:
+            if _DISCUSSION.fullmatch(block.text):
+                return {
+                    role
+                    for role, about in page.roles.items()
+                    if about.parent == heading.parent and about.position >= heading.position
+                }
+    return set()
 
 
 def _link_lists(page: Page, blocks: list[Block], root: int | None) -> set[int]:

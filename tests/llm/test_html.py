@@ -96,12 +96,29 @@ COMMENT = '<div class="r"><div class="n">Name</div><p>A reader goes on and on an
         '<title>Title | Site</title><div id="post-header"><h1>Title</h1></div>Some words of text',
         '<div id="header"><h1>Site</h1></div><article><header><h2>Title</h2>by N.</header>'
         "Some words of text</article>",
+        f'<article class="comments-open"><h1>Title</h1>Some words of text</article>{COMMENT}',
+        '<div class="content-sidebar-wrap"><article><h1>Title</h1>Some words of text</article>'
+        f"<aside>{NOTICE}</aside></div><footer>{NOTICE}</footer>",
+        f'<div class="sidebar"><article><h1>Teaser</h1>{NOTICE}</article></div>'
+        f"<div><h1>Title</h1>Some words of text</div><footer>{NOTICE}</footer>",
+        "<article><h1>Title</h1><p>Some words of text</p>"
+        f"<section><h2>Comments (1)</h2><article><p>{NOTICE}</article></section></article>",
+        f"<div><h1>Title</h1><p>Some words of text</div><div><h3>Leave a Reply</h3><p>{NOTICE}",
+        '<article><h1>Title</h1>Some words of text<div role="dialog">Accept</div>'
+        f'<div class="werbung">Kaufen</div><div id="commentaires">{NOTICE}</div></article>',
     ],
 )
 def test_a_page_without_a_template_is_judged_by_its_own_shape(html):
     assert alone(html) == "Title\nSome words of text"
 
 
+def test_headings_of_the_article_stay_whatever_they_are_called():
+    html = """<article><h1>Title</h1><h2 class="section-header">Syntax</h2><p>One</p>
+        <h2 class="section-header">Comments</h2><p>Two</p>
+        <table><tr class="header"><th>Sign<tr><td>#</table></article>"""
+    assert alone(html) == "Title\nSyntax\nOne\nComments\nTwo\nSign\n#"
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</i>", "<a b='", "<", "<!--", "<li><b>x"])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
