@@ -1,16 +1,17 @@
 """Shrinking the closed weeks of the stored readings, without changing any stock at any moment."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcurves.functions.calendar import hour_start
+from stockcurves.operators.ranking import Running, with_running
+from stockcurves.operators.readings import READING_ORDER, previous_reading
 from stockcurves.schemas import SHELF_WEEK
 from stockcurves.sources.reading_table import ReadingTable
+from stockcurves.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -42,25 +43,21 @@ def compact_readings(table: ReadingTable, closed_after_days: int = 14) -> Compac
 def drop_unchanged_readings(readings: DataFrame) -> DataFrame:
     """Of each shelf and week, the first and last reading and each that changes the units.
 
-    Hours are thinned first, so a shelf that reports very often brings only its changes to the task
-    that sorts its week.
+    Each then ``stands_for`` itself and those dropped after it. A shelf's week is split over tasks
+    if it has too many readings for one, even if they all bear the same time.
     """
-    return _thinned(_thinned(readings, [*SHELF_WEEK, hour_start("read_at")]), SHELF_WEEK)
-
-
-def _thinned(readings: DataFrame, group: Sequence[str | Column]) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy("read_at", "reading_id")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    changes = ~F.lag("units").over(in_order).eqNullSafe(F.col("units"))
-    until_next = F.lead("earlier").over(in_order) - F.col("earlier")
+    count = F.col("stands_for")
+    neighbours = {
+        "previous": previous_reading(),
+        "earlier": Running(F.sum, count),
+        "later": Running(F.sum, count, later=True),
+    }
+    placed = with_running(readings, SHELF_WEEK, READING_ORDER, neighbours)
+    kept = placed.where("NOT previous.units <=> units OR later IS NULL")
+    kept = checkpointed(kept.select(*readings.columns, "earlier"))
+    next_kept = {"before_next": Running(F.min, F.col("earlier"), later=True)}
     return (
-        readings.withColumns(
-            {
-                "stays": changes | F.lead("units").over(in_order).isNull(),
-                "earlier": F.sum("stands_for").over(so_far) - F.col("stands_for"),
-            }
-        )
-        .where("stays")
-        .withColumn("stands_for", F.coalesce(until_next, "stands_for"))
+        with_running(kept, SHELF_WEEK, ["earlier"], next_kept)
+        .withColumn("stands_for", F.expr("coalesce(before_next - zeroifnull(earlier), stands_for)"))
         .select(readings.columns)
     )

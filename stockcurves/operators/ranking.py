@@ -1,12 +1,35 @@
-"""Exact row numbers in groups that are too large for one task."""
+"""Exact row numbers and running aggregates in groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcurves.operators.balance import skew_join
 from stockcurves.workspace import checkpointed
 
+# The most rows of one group that a single task is given to sort.
+TASK_ROWS = 1_000_000
+
+
+class Running(NamedTuple):
+    """``F.min``, ``F.max`` or ``F.sum`` of a ``value`` in all earlier, or all ``later``, rows."""
+
+    aggregate: Callable[[Column], Column]
+    value: Column
+    later: bool = False
+
+    def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*group).orderBy(*map(F.desc if self.later else F.asc, order))
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def merged(self, one: Column, other: Column) -> Column:
+        """The aggregate of two sets of rows, from that of each."""
+        if self.aggregate is F.sum:
+            return F.coalesce(one + other, one, other)
+        return {F.min: F.least, F.max: F.greatest}[self.aggregate](one, other)
+
 
 def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, counted from 1 by ``order`` within ``group``, and ``group_size``.
@@ -15,15 +38,7 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     numbered where they lie, and only one count per partition and group passes through a window to
     give the offsets. ``order`` must tell all rows of a group apart; ``group`` may be empty.
     """
-    numbered = checkpointed(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .select(
-            "*",
-            F.struct(*group, F.spark_partition_id().alias("partition")).alias("_slice"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
+    numbered = _in_slices(rows, group, order)
     whole_group = Window.partitionBy(*(F.col("_slice")[name] for name in group))
     rows_before = F.sum("_rows").over(whole_group.orderBy("_first")) - F.col("_rows")
     offsets = (
@@ -38,3 +53,69 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     return numbered.join(offsets, "_slice").select(
         *rows.columns, (F.col("_row") + F.col("_offset")).alias("position"), "group_size"
     )
+
+
+def with_running(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Add the running ``columns`` by ``order`` within ``group``; null where no row counts yet.
+
+    Groups are counted first, so ``rows`` is read twice. Those that fit a task pass through a plain
+    window, and larger ones are cut into slices, with the same result. Rows that tie in ``order``
+    take any order, which is the same for all ``columns``.
+    """
+    keyed = rows.withColumn("_group", F.struct(*group))
+    sizes = keyed.groupBy("_group").count()
+    crowded = checkpointed(sizes.where(F.col("count") > TASK_ROWS).select("_group"))
+    if crowded.isEmpty():
+        return _running_in_tasks(rows, group, order, columns)
+    small, large = (
+        skew_join(keyed, crowded, ["_group"], how).select(rows.columns) for how in ["anti", "semi"]
+    )
+    return _running_in_tasks(small, group, order, columns).union(
+        _running_across_tasks(large, group, order, columns)
+    )
+
+
+def _running_in_tasks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    return rows.withColumn("_row", F.monotonically_increasing_id()).select(
+        *rows.columns,
+        *(running.over(group, [*order, "_row"]).alias(name) for name, running in columns.items()),
+    )
+
+
+def _running_across_tasks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Run within each slice, and merge in what the slice takes over from the rest of its group."""
+    sliced = _in_slices(rows, group, order)
+    totals = (running.aggregate(running.value).alias(name) for name, running in columns.items())
+    whole_group = [f"_slice.{name}" for name in group]
+    taken_over = (
+        running._replace(value=F.col(name)).over(whole_group, ["_slice.partition"]).alias(name)
+        for name, running in columns.items()
+    )
+    carried = sliced.groupBy("_slice").agg(*totals)
+    carried = carried.select("_slice", F.struct(*taken_over).alias("_carried"))
+    return sliced.join(carried, "_slice").select(
+        *rows.columns,
+        *(
+            running.merged(running.over(["_slice"], ["_row"]), F.col("_carried")[name]).alias(name)
+            for name, running in columns.items()
+        ),
+    )
+
+
+def _in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a rising ``_row``, and the ``_slice``: a group's part of one range partition."""
+    return checkpointed(
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .select(
+            "*",
+            F.struct(*group, F.spark_partition_id().alias("partition")).alias("_slice"),
+            F.monotonically_increasing_id().alias("_row"),
+        )
+    )

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from stockcurves.functions.calendar import whole_periods
 from stockcurves.operators.balance import skew_join
+from stockcurves.operators.ranking import Running, with_running
 from stockcurves.schemas import DATE, INT, LONG, SHELF, SHELF_WEEK, STRING, WALL_CLOCK, schema_of
+from stockcurves.workspace import checkpointed
 
+READING_ORDER = ["read_at", "reading_id"]
 SHELF_PERIOD = ["period", *SHELF_WEEK]
 PERIOD_SUMMARIES = schema_of(
     period=INT,
@@ -27,6 +30,11 @@ def latest_reading() -> Column:
     return F.expr("max(struct(read_at, reading_id, units))")
 
 
+def previous_reading() -> Running:
+    """The running aggregate that is the reading before each one."""
+    return Running(F.max, F.struct(*READING_ORDER, "units"))
+
+
 def with_period(readings: DataFrame, minutes: int) -> DataFrame:
     """Add the number of each reading's ``period``, counted within its week."""
     return readings.withColumn("period", F.expr(f"int(x DIV {minutes})"))
@@ -85,18 +93,19 @@ def empty_shelf_readings(readings: DataFrame, context: DataFrame) -> DataFrame:
     """The readings of an empty shelf in the periods of ``context``, with what surrounds them.
 
     ``sold_out`` is true if the reading before had stock, and ``back_at`` is the time of the next
-    one that has.
+    one that has. A period in which a stuck clock has piled up readings is split over tasks.
     """
-    backwards = Window.partitionBy(*SHELF_PERIOD).orderBy(F.desc("read_at"), F.desc("reading_id"))
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    previous_units = F.lead("units").over(backwards)
-    stocked_next = F.min(F.expr("if(units >= 1, read_at, NULL)")).over(later)
+    neighbours = {
+        "previous": previous_reading(),
+        "stocked_next_at": Running(F.min, F.expr("if(units >= 1, read_at, NULL)"), later=True),
+    }
+    placed = skew_join(readings, checkpointed(context), SHELF_PERIOD)
     return (
-        skew_join(readings, context, SHELF_PERIOD)
+        with_running(placed, SHELF_PERIOD, READING_ORDER, neighbours)
         .withColumns(
             {
-                "sold_out": F.coalesce(previous_units, "opening_units", F.lit(0)) >= 1,
-                "back_at": F.coalesce(stocked_next, "stocked_later_at"),
+                "sold_out": F.coalesce("previous.units", "opening_units", F.lit(0)) >= 1,
+                "back_at": F.coalesce("stocked_next_at", "stocked_later_at"),
             }
         )
         .where("units < 1")

@@ -128,8 +128,7 @@ class StockoutAlerts(StreamJob):
 
     A late reading takes its place in the order. Only the periods of a shelf on which it can bear
     are worked out again, which may add, move or remove alerts. For all other weeks, one summary
-    stands in for their periods. One period of one shelf is the most that a task has to sort.
-    ``period_minutes`` must stay the same for the life of ``folder``.
+    stands in for their periods. ``period_minutes`` must stay the same for the life of ``folder``.
     """
 
     feeds = ("stock_readings",)
