@@ -22,7 +22,6 @@ class StreamJob(ABC):
 
     feeds: tuple[str, ...]
     static_tables: tuple[str, ...] = ()
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -55,7 +54,6 @@ class StreamJob(ABC):
         return (
             self.stream(*feeds)
             .writeStream.foreachBatch(self.update)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

@@ -11,7 +11,6 @@ from stockcurves.operators.location_weeks import scored_weeks, weeks_in, with_de
 from stockcurves.operators.readings import (
     PERIOD_SUMMARIES,
     empty_shelf_readings,
-    latest_reading,
     merge_summaries,
     period_context,
     summarise_periods,
@@ -64,37 +63,28 @@ class LandReadings(StreamJob):
 class LiveAvailability(StreamJob):
     """Keep each fridge's availability ratio as of its latest reading.
 
-    This needs no history, only the latest reading of each shelf, which Spark keeps as state.
+    This needs no history, only the latest reading of each shelf in its fridge's latest week. That
+    week never moves back, so shelves last read before it are forgotten, and what is kept follows
+    the current menus however long the job runs.
     """
 
     feeds = ("stock_readings",)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        shelf = schema_of(location=STRING, product=STRING, read_at=WALL_CLOCK, units=INT)
+        shelf = schema_of(
+            location=STRING, product=STRING, read_at=WALL_CLOCK, reading_id=LONG, units=INT
+        )
         fridge = schema_of(
             location=STRING, week_start=DATE, as_of=WALL_CLOCK, product_count=LONG, in_stock=LONG
         )
         self.shelves = KeyedTable(spark, f"{folder}/shelves", shelf, SHELF)
         self.fridges = KeyedTable(spark, f"{folder}/fridges", fridge, ["location"])
 
-    def stream(self, readings: DataFrame) -> DataFrame:
-        return (
-            readings.where(USABLE_READING)
-            .groupBy(*SHELF)
-            .agg(latest_reading().alias("latest"))
-            .select(*SHELF, "latest.read_at", "latest.units")
-        )
-
     def update(self, rows: DataFrame, batch: int) -> None:
-        if not self.shelves.upsert(batch, rows):
-            # Spark saves its state only as a batch is read, so even a replayed one must be.
-            rows.write.format("noop").mode("append").save()
-        read_now = self.shelves.log.read().where(F.col("batch") == batch)
+        shelves = checkpointed(self._latest_readings(rows.where(USABLE_READING)))
         fridges = (
-            self.shelves.read(narrowing_to(read_now, "location"))
-            .groupBy("location", monday_of("read_at").alias("week_start"))
+            shelves.groupBy("location", monday_of("read_at").alias("week_start"))
             .agg(
                 F.max("read_at").alias("as_of"),
                 F.count("*").alias("product_count"),
@@ -102,8 +92,23 @@ class LiveAvailability(StreamJob):
             )
             .groupBy("location")
             .agg(F.expr("max(struct(week_start, as_of, product_count, in_stock)) AS latest_week"))
+            .select("location", "latest_week.*")
+        )
+        expired = "date(read_at) < week_start"
+        changes = skew_join(shelves, fridges, ["location"]).where(f"is_new OR {expired}")
+        self.shelves.upsert(batch, changes, delete_where=expired)
+        self.fridges.upsert(batch, fridges)
+
+    def _latest_readings(self, new: DataFrame) -> DataFrame:
+        """The latest reading of each shelf of the fridges in ``new``, and whether it ``is_new``."""
+        known = self.shelves.read(narrowing_to(new, "location"))
+        return (
+            new.selectExpr(*known.columns, "true AS is_new")
+            .union(known.selectExpr("*", "false"))
+            .groupBy(*SHELF)
+            .agg(F.expr("max(struct(read_at, reading_id, units, is_new)) AS latest"))
+            .select(*SHELF, "latest.*")
         )
-        self.fridges.upsert(batch, fridges.select("location", "latest_week.*"))
 
     def result(self) -> DataFrame:
         return self.fridges.read().withColumn("ratio", F.expr("in_stock / product_count"))
