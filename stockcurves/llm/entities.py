@@ -49,6 +49,9 @@ STREETS_BEFORE_NAME = "Avenida Calle Paseo Plaza проспект улица".sp
 STREET_ENDINGS = "allee gasse platz str. strasse straße weg".split()
 STREET_PARTICLES = "de del des du la las le los".split()
 
+# Words that announce a telephone number, which then needs no country code.
+PHONE_LABELS = "fax mobile phone tel telefon telephone teléfono téléphone тел телефон".split()
+
 NAME_KINDS = ("female_name", "male_name", "given_name", "family_name")
 
 
@@ -75,7 +78,8 @@ _CAPITALISED = regex.compile(r"\b(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _HEX_GROUP = r"[0-9a-fA-F]{1,4}"
-_KEY_PREFIXES = r"AKIA|ASIA|gh[opsu]_|xox[abp]-|[sr]k_live_|sk-"
+_KEY_PREFIXES = r"AIza|AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|xox[abp]-|[sr]k_live_|sk-"
+_DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})"
 _HOUSE = "[1-9][0-9]{0,3}[A-Za-z]?"
 _STREET_NAME = r"[A-ZÀ-ÞА-Я][^\W\d_]{1,30}(?:[ -][A-ZÀ-ÞА-Я][^\W\d_]{1,30}){0,2}"
 _LINKED_NAME = f"(?:{any_of(STREET_PARTICLES)} ){{0,2}}{_STREET_NAME}"
@@ -84,8 +88,11 @@ _LINKED_NAME = f"(?:{any_of(STREET_PARTICLES)} ){{0,2}}{_STREET_NAME}"
 _PATTERNS = [
     (kind, re.compile(pattern))
     for kind, pattern in [
+        ("secret", r"://[^\s:/@]{0,64}:([^\s/@]{1,256})@"),
         ("email", r"(?<![\w.%+-])([\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})\b"),
+        ("secret", r"(?<![\w-])eyJ([\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})"),
         ("secret", rf"\b(?:{_KEY_PREFIXES})([A-Za-z0-9_-]{{16,}})"),
+        ("secret", r"\bBearer ([A-Za-z0-9._~+/-]{19,}[A-Za-z0-9])"),
         (
             "secret",
             r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
@@ -97,10 +104,16 @@ _PATTERNS = [
         ("ipv4", rf"(?<!\w)(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])"),
         ("ipv6", rf"(?<![\w:])((?:{_HEX_GROUP}:){{7}}{_HEX_GROUP})(?![\w:])"),
         ("ipv6", rf"(?<![\w:])(?=2\w{{3}}:)((?:{_HEX_GROUP}:){{1,6}}(?::{_HEX_GROUP})+)\b"),
+        ("mac", r"(?<![\w:-])((?:[0-9a-fA-F]{2}[:-]){5}[0-9a-fA-F]{2})(?![\w:-])"),
         ("national_id", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
         ("phone", r"(?<!\w)((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?!\w|-[0-9])"),
         ("phone", r"(?<![\w+])\+[0-9]{1,3}?([0-9]{7,10})\b"),
         ("phone", r"(?<![\w+])\+[0-9]{1,3}[ -](\(?[0-9]{1,4}\)?(?:[ -]?[0-9]){6,9})\b"),
+        (
+            "phone",
+            rf"\b(?i:{any_of(PHONE_LABELS)})\.?:? (?!{_DATE}(?![./-]?[0-9]))"
+            r"(\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]){5,10})\b",
+        ),
         (
             "address",
             rf"\b({_HOUSE} {_STREET_NAME} {any_of(STREETS_AFTER_NAME)}"
@@ -111,10 +124,14 @@ _PATTERNS = [
     ]
 ]
 
+_PRIVATE_KEY = re.compile(
+    r"PRIVATE KEY-----\s*+([A-Za-z0-9+/]{16,}+=*+(?:\s++[A-Za-z0-9+/=]++)*+)\s*+-----END"
+)
+
 # Cheap tests that every text with a match of the above passes.
-_PATTERN_HINT = re.compile(rf"[0-9@=:]|{_KEY_PREFIXES}")
+_PATTERN_HINT = re.compile(rf"[0-9@=:]|{_KEY_PREFIXES}|eyJ|Bearer ")
 _PERSON_HINT = rf"(?:(?:{_TITLES}|{_GIVEN})\.?[ -]{_PARTICLES}|{_INTRODUCTION})\p{{Lu}}"
-ENTITY_HINT = f"{_PATTERN_HINT.pattern}|{_PERSON_HINT}"
+ENTITY_HINT = f"{_PATTERN_HINT.pattern}|{_PERSON_HINT}|PRIVATE KEY"
 
 
 class Mention(NamedTuple):
@@ -141,6 +158,8 @@ def canonical(kind: str, written: str) -> str:
     """What stays the same however an entity is written."""
     if kind in ("card", "iban", "national_id", "phone"):
         return "".join(filter(str.isalnum, written))
+    if kind == "mac":
+        return written.lower().replace("-", ":")
     return written if kind == "secret" else written.lower()
 
 
@@ -164,7 +183,9 @@ def _is_valid(kind: str, value: str) -> bool:
 
 
 def _pattern_spans(text: str) -> Iterator[tuple[int, int, str]]:
-    """Only lines that pass the hint are searched; no match goes beyond its line."""
+    """Only lines that pass the hint are searched; only a private key goes beyond its line."""
+    for match in _PRIVATE_KEY.finditer(text):
+        yield *match.span(1), "secret"
     end = 0
     while hint := _PATTERN_HINT.search(text, end):
         start, end = text.rfind("\n", 0, hint.start()) + 1, text.find("\n", hint.start())

@@ -1,7 +1,7 @@
 """Personal data and secrets replaced by realistic surrogates, consistently across a corpus.
 
 All mentions of one entity get one surrogate, however they are written and wherever they stand.
-Different entities of a kind get different ones, and no surrogate is an entity of the corpus.
+Different entities get different ones, and no surrogate is an entity of the corpus, of any kind.
 
 Tasks derive surrogates from the key by themselves. Spark only has to check the distinct entities
 for collisions, and to tell the few documents whose entities needed another attempt. That check
@@ -77,8 +77,9 @@ def replace_pii(docs: DataFrame, key: bytes, spans_column: str | None = None) ->
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """For each distinct ``kind`` and ``value``, a free ``surrogate`` and the ``attempt`` it took.
 
-    A proposal fails if it is a real value or was given out before. Of equal proposals, that of the
-    least value stands. Those that fail try again.
+    A proposal fails if it is a real value or was given out before, even as another kind: one
+    person's given name is another's family name. Of equal proposals, that of the least value
+    stands. Those that fail try again.
     """
 
     @F.arrow_udf("string")
@@ -88,7 +89,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     pending = entities.select("kind", "value").distinct()
     settled, real = [], pending.withColumnRenamed("value", "surrogate")
-    rivals = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("value"))
+    rivals = Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("value"), "kind")
     for attempt in range(MAX_ATTEMPTS):
         taken = reduce(DataFrame.union, (won.select(real.columns) for won in settled), real)
         judged = checkpointed(

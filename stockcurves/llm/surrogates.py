@@ -134,6 +134,8 @@ def written_like(original: str, kind: str, stand_in: str) -> str:
         return stand_in.upper() if original.isupper() else stand_in.title()
     if kind in ("ipv4", "secret"):
         return stand_in
+    if kind == "mac":
+        return _cased_like(original, stand_in.replace(":", original[2]))
     if kind in ("address", "email", "ipv6"):
         return " ".join(map(_cased_like, original.split(" "), stand_in.split(" ")))
     supply = iter(stand_in)

@@ -22,15 +22,22 @@ FORMATTED = [
     ("phone", "", "202.555.0143"),
     ("phone", "+44 ", "20 7946 0958"),
     ("phone", "+1", "2025550143"),
+    ("phone", "Tel.: ", "030 23125678"),
+    ("phone", "téléphone ", "01.99.00.12.34"),
     ("card", "", "4111111111111111"),
     ("card", "no. ", "5500-0000-0000-0004"),
     ("iban", "", "DE89 3704 0044 0532 0130 00"),
     ("ipv4", "at ", "192.0.2.17"),
     ("ipv6", "", "2001:db8::8a2e:370:7334"),
+    ("mac", "", "00:00:5E:00:53:AF"),
+    ("mac", "device ", "00-00-5e-00-53-0c"),
     ("national_id", "", "078-05-1120"),
     ("secret", "AKIA", "MADEUP0KEY1234567"),
     ("secret", 'token = "', "0123456789abcdef0123"),
     ("secret", "Password: ", "hunter2!x"),
+    ("secret", "Bearer ", "madeUp.ForTheTests-onlyAbcdef"),
+    ("secret", "eyJ", "tYWRlIHVw.Zm9yIHRoZQ.dGVzdHM_b25seQ"),
+    ("secret", "glpat-", "madeUpForTheTestsOnly"),
     ("address", "lives at ", "221B Old Quarry Street"),
     ("address", "in der ", "Lindenstraße 12a"),
     ("address", "", "Birkenstr. 7"),
@@ -71,13 +78,35 @@ def test_a_surrogate_is_valid_and_has_the_format_of_its_entity(kind, before, ent
         "The password: please ask. Maria went home. @handle std::bad token=****************",
         "a" * 200_000 + "@" + "1" * 200_000,
         "3 ways down the Road, 12 rue des, on Main Street, Marktplatz 12:30, Umweg 2.5 km",
+        "the bearer of news, Hotel 12345678, phone 2025-03-10, http://example.com:8080/a",
     ],
-    ids=["numbers", "wrong check digits", "words", "long runs", "no house"],
+    ids=["numbers", "wrong check digits", "words", "long runs", "no house", "no credential"],
 )
 def test_look_alikes_are_left_alone(text):
     assert find_mentions(text) == []
 
 
+@pytest.mark.parametrize(
+    ("before", "secret", "after"),
+    [
+        ("postgres://admin:", "made!up", "@db.example.com/shop"),
+        ("redis://:", "madeup", "@localhost"),
+        ("-----BEGIN RSA PRIVATE KEY-----\n", "madeUpForTheTests+/\nonly", "\n-----END RSA"),
+    ],
+)
+def test_a_framed_secret_is_replaced_whole(before, secret, after):
+    (mention,) = find_mentions(before + secret + after)
+    assert mention == (len(before), len(before + secret), "secret", secret)
+    assert regex.search(ENTITY_HINT, before + secret + after)
+    assert shape(surrogate(KEY, "secret", secret)) == shape(secret)
+
+
+def test_a_made_up_given_name_is_not_the_real_family_name_of_another(spark):
+    first_choice = surrogate(KEY, "female_name", "maria").title()
+    texts = [row.text for row in replaced(spark, ["Maria Keller", f"Mr. {first_choice}"])]
+    assert first_choice not in " ".join(texts).split()
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     latin, cyrillic, greek, elsewhere = (
         re.findall(r"\w+", row.text)
