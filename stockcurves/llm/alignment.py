@@ -38,3 +38,10 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
         if score > best.score:
             best = Alignment(score, start, end)
     return best
+
+
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: the best if the item's words could come in any order."""
+    gains = np.where((passage[:, None] == item).any(axis=1), MATCH, max(MISMATCH, GAP))
+    sums = np.concatenate([[0], gains.cumsum()])
+    return int((sums - np.minimum.accumulate(sums)).max())

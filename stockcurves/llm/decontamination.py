@@ -1,10 +1,11 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-Seed and extend: rare word n-grams join passages to items, and Smith-Waterman alignment scores the
-few pairs that share seeds. Case, punctuation and spacing play no part.
+Seed and extend: word n-grams join passages to items, and Smith-Waterman alignment scores the pairs
+that share seeds. Case, punctuation and spacing play no part.
 
-An n-gram is rare if it stands between few *different* pairs of neighbouring words in the corpus.
-Counting its occurrences instead would hide exactly the leaks that were copied most often.
+Every n-gram of an item is a seed, however common: a much-copied item makes its own n-grams common.
+So a document's verdict does not depend on the other documents. Passages that share seeds by chance
+are spared the alignment by an upper bound on their score.
 
 Null and empty texts match nothing, nor do items with fewer words than a seed. Items with equal text
 count once, under their least id. Each document row is judged by its own whole text, even if its id
@@ -18,11 +19,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
-from stockcurves.llm.alignment import MATCH, Alignment, smith_waterman
+from stockcurves.llm.alignment import MATCH, Alignment, score_bound, smith_waterman
 from stockcurves.llm.batches import slices
 from stockcurves.llm.documents import (
     KEY_BYTES,
@@ -43,10 +44,8 @@ Batches = Iterator[pa.RecordBatch]
 class MatchRules:
     """What makes a seed, and what makes a copy.
 
-    An n-gram of ``seed_words`` is a seed if it has at most ``rare_contexts`` contexts, plus
-    ``rare_contexts_per_document`` for each document. Every item that holds it adds one context.
-    Whatever their counts, an item's ``rarest_seeds`` are seeds, so that no item goes unsearched.
-    A document is aligned with an item if they share ``min_seeds`` seeds, or all that the item has.
+    A seed is an n-gram of ``seed_words``. A document is aligned with an item if they share
+    ``min_seeds`` seeds, or all that the item has.
 
     It holds a copy if the score is ``min_similarity`` of a verbatim copy's and worth ``min_words``
     matching words, so shorter items must occur whole. A score worth ``sure_words`` always counts,
@@ -54,9 +53,6 @@ class MatchRules:
     """
 
     seed_words: int = 3
-    rare_contexts: int = 20
-    rare_contexts_per_document: float = 0.0005
-    rarest_seeds: int = 8
     min_seeds: int = 2
     min_similarity: float = 0.5
     min_words: int = 8
@@ -117,7 +113,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFra
         .agg(F.min("item_id").cast("long").alias("item_id"))
         .withColumn("item_key", F.xxhash64("text"))
     )
-    pairs = _seeded_pairs(texts, _rare_seeds(texts, items, rules), rules)
+    pairs = _seeded_pairs(texts, _seeds(items, rules), rules)
     pair_bytes = KEY_BYTES + F.octet_length("text") + 8 * F.size("diagonals")
     suspects = checkpointed(
         skew_join(pairs, items, ["item_key"])
@@ -138,31 +134,16 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFra
     )
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    """The items' rare n-grams, each with its ``offsets`` in the item and the item's seed count."""
-    grams = checkpointed(
+def _seeds(items: DataFrame, rules: MatchRules) -> DataFrame:
+    """The items' n-grams, each with its ``offsets`` in the item and the item's seed count."""
+    return checkpointed(
         items.select("item_key", "text")
         .mapInArrow(
             partial(_ngrams, rules.seed_words, None), "item_key long, gram long, position long"
         )
         .groupBy("item_key", "gram")
         .agg(F.collect_list("position").alias("offsets"))
-    )
-    in_corpus = texts.select("text").mapInArrow(
-        partial(_contexts, rules.seed_words, _shared_filter(grams)), "gram long, context long"
-    )
-    contexts = (
-        in_corpus.unionByName(grams.select("gram", F.col("item_key").alias("context")))
-        .groupBy("gram")
-        .agg(F.approx_count_distinct("context", rsd=0.1).alias("contexts"))
-    )
-    limit = rules.rare_contexts + rules.rare_contexts_per_document * texts.count()
-    item = Window.partitionBy("item_key")
-    return checkpointed(
-        skew_join(grams, contexts, ["gram"])
-        .withColumn("rarity", F.row_number().over(item.orderBy("contexts", "gram")))
-        .where((F.col("contexts") <= limit) | (F.col("rarity") <= rules.rarest_seeds))
-        .select("gram", "item_key", "offsets", F.count("*").over(item).alias("item_seeds"))
+        .withColumn("item_seeds", F.expr("count(*) OVER (PARTITION BY item_key)"))
     )
 
 
@@ -204,20 +185,6 @@ def _ngrams(n: int, wanted: Broadcast | None, batches: Batches) -> Batches:
         )
 
 
-def _contexts(n: int, wanted: Broadcast, batches: Batches) -> Batches:
-    """The n-grams that may be ``wanted``, each with a hash of the words on its two sides."""
-    hasher = WordHasher()
-    for batch in slices(batches):
-        words = hasher.split(batch["text"].to_pylist())
-        grams, places = words.ngrams(n)
-        kept = possible_members(wanted.value, grams)
-        places, hashes = places[kept], words.hashes.view(np.int64)
-        rows = words.text_index[places]
-        left = hashes.take(places - 1, mode="clip") * (places > words.first[rows])
-        right = hashes.take(places + n, mode="clip") * (places + n < words.first[rows + 1])
-        yield pa.record_batch([grams[kept].view(np.int64), 3 * left + right], ["gram", "context"])
-
-
 def _align(rules: MatchRules, batches: Batches) -> Batches:
     hasher = WordHasher()
     for batch in slices(batches):
@@ -228,8 +195,9 @@ def _align(rules: MatchRules, batches: Batches) -> Batches:
             item_words = hasher.split([item["text"] for item in items])
             for index, item in enumerate(items):
                 wanted = item_words.hashes[item_words.of_text(index)]
-                score, first, end = _best_passage(wanted, words.hashes[own], item["diagonals"])
-                if score >= rules.least_score(len(wanted)):
+                document, needed = words.hashes[own], rules.least_score(len(wanted))
+                score, first, end = _best_passage(wanted, document, item["diagonals"], needed)
+                if score >= needed:
                     span = words.starts[own][first], words.ends[own][end - 1]
                     copies.append((row, item["item_id"], score, score / MATCH / len(wanted), *span))
         if copies:
@@ -241,12 +209,19 @@ def _align(rules: MatchRules, batches: Batches) -> Batches:
             )
 
 
-def _best_passage(item: np.ndarray, document: np.ndarray, diagonals: list[int]) -> Alignment:
-    """Align around every seed, leaving room for the item to have doubled in length either way."""
+def _best_passage(
+    item: np.ndarray, document: np.ndarray, diagonals: list[int], needed: float
+) -> Alignment:
+    """Align around every seed, leaving room for the item to have doubled in length either way.
+
+    Passages that cannot reach the ``needed`` score are passed over.
+    """
     begins = np.sort(diagonals)
     best = Alignment(0, 0, 0)
     for group in np.split(begins, np.flatnonzero(np.diff(begins) > 3 * len(item)) + 1):
         low, high = max(0, group[0] - len(item)), group[-1] + 2 * len(item)
+        if score_bound(item, document[low:high]) < needed:
+            continue
         score, start, end = smith_waterman(item, document[low:high])
         if score > best.score:
             best = Alignment(score, low + start, low + end)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockcurves.llm import documents as shared
-from stockcurves.llm.alignment import GAP, MATCH, MISMATCH, smith_waterman
+from stockcurves.llm.alignment import GAP, MATCH, MISMATCH, score_bound, smith_waterman
 from stockcurves.llm.decontamination import (
     MatchRules,
     contaminated_passages,
@@ -51,6 +51,12 @@ def test_alignment_equals_the_full_matrix(item, passage):
     assert score == full_matrix_score(item, passage) == full_matrix_score(item, passage[start:end])
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 9), max_size=25)] * 2)
+def test_no_alignment_exceeds_the_bound(item, passage):
+    assert score_bound(np.array(item), np.array(passage)) >= full_matrix_score(item, passage)
+
+
 def test_seeding_finds_what_aligning_every_pair_finds(spark):
     inserts = [edited(ITEMS[number % 8], number % 4 / 10, number) for number in range(24)]
     inserts += [" ".join(ITEMS[0].split()[5 : 5 + length]) for length in (6, 12, 13)]
@@ -81,6 +87,25 @@ def test_a_leak_in_a_third_of_all_documents_is_found_but_a_stock_phrase_is_not(s
     }
 
 
+def test_differently_edited_copies_in_a_third_of_all_documents_do_not_hide_each_other(spark):
+    def runs_of(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    # The copies are made up for the test: each has about 30% of its words replaced by its own.
+    item, chance = ITEMS[3].split(), random.Random(0)
+    texts, expected = [prose(i, 20) for i in range(1800)], {}
+    for i in range(0, len(texts), 3):
+        copy = " ".join(f"own{i}" if chance.random() < 0.3 else word for word in item)
+        texts[i] += f" {copy} {prose(-i, 9)}"
+        score = full_matrix_score(item, words := texts[i].split())
+        if score >= MatchRules().least_score(40) and len(runs_of(item) & runs_of(words)) >= 2:
+            expected[i, 3] = score
+    docs = documents(spark, enumerate(texts))
+    found = contaminated_passages(docs, benchmark_of(spark, ITEMS.items())).collect()
+    assert len(found) == len(expected) > 570
+    assert {(row.doc_id, row.item_id): row.score for row in found} == expected
+
+
 def test_odd_rows_are_judged_by_their_own_whole_text(spark):
     shouted = ITEMS[1].upper().replace(" ", " — ")
     leaks = [(None, ITEMS[0]), (-8, f"😀 {shouted}!"), (5, f"{LONG_TEXT} {ITEMS[2]}")] * 2
