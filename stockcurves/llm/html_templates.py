@@ -35,6 +35,9 @@ from stockcurves.workspace import checkpointed, stored
 
 Batches = Iterator[pa.RecordBatch]
 
+# A larger template does not travel whole: each page gets the part of it that the page uses.
+WHOLE_TEMPLATE_TOKENS = 2000
+
 _OCCURRENCE = ["site", "page", "token", "parent", "is_text", "times", "position", "chars"]
 _PARSE_BYTES = 2 << 20
 
@@ -46,14 +49,15 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     if templates is None:
         templates = deduce_templates(pages)
-    by_site = checkpointed(
-        templates.groupBy("site").agg(
+    pages, templates = _scoped(_by_site(pages), templates)
+    by_scope = checkpointed(
+        templates.groupBy("scope").agg(
             F.expr("collect_list(struct(token, is_text, is_record, slot_chars)) AS template")
         )
     )
-    by_site = broadcast_if_small(by_site, KEY_BYTES * (1 + F.size("template")))
+    by_scope = broadcast_if_small(by_scope, KEY_BYTES * (1 + F.size("template")))
     return (
-        skew_join(_by_site(pages), by_site, ["site"], "left")
+        skew_join(pages, by_scope, ["scope"], "left")
         .mapInArrow(_extract, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
@@ -66,25 +70,23 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, sure_pages: int =
     ``parent_class`` in which it nests. Roles have their mean variable text on a page,
     ``slot_chars``, and say whether they are a repeated record.
 
-    A token counts if it is on two different pages and on ``min_share`` of the host's, which bounds
-    a template by the size of a mean page over that share. Constant text may stand among variable
-    text in one role only if at least ``sure_pages`` bear that out.
+    Every token on two different pages counts, so a host's template covers all of its layouts.
+    Constant text may stand among variable text in one role only if at least ``sure_pages`` bear
+    that out. A class without any slot may be a quotation that a few articles share, so its text is
+    constant only on ``sure_pages`` or on ``min_share`` of the host's pages.
     """
-    occurrences = stored(
-        _by_site(pages)
-        .select("site", F.xxhash64("html").alias("page"), "html")
-        .mapInArrow(_occurrences, ", ".join(f"{name} long" for name in _OCCURRENCE))
-    )
-    members = checkpointed(_nested(_frequent_tokens(occurrences, min_share)))
+    occurrences = stored(_tokens_by_page(_by_site(pages)))
+    members = checkpointed(_nested(_shared_tokens(occurrences)))
     validity = _valid_classes(members, occurrences).withColumn("is_valid", F.lit(True))
 
     def over_role(aggregate: str) -> str:
         return f"{aggregate} OVER (PARTITION BY site, if(is_text, parent, token))"
 
+    has_slot = F.max("slot_chars").over(Window.partitionBy("site", "class_id")) > 0
+    is_common = F.col("pages") >= F.least(F.lit(sure_pages), min_share * F.col("site_pages"))
     return checkpointed(
         members.join(validity, "class_id", "left")
-        .repartition("site")
-        .withColumn("class_id", F.when(F.col("is_valid"), F.col("class_id")))
+        .where("NOT is_text OR is_valid AND (is_own OR NOT parent_varies)")
         .selectExpr(
             "*",
             f"{over_role('sum(if(is_text AND is_valid, chars, 0))')} AS constant_chars",
@@ -92,9 +94,11 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, sure_pages: int =
         )
         .withColumn("slot_chars", F.expr("if(is_text, 0, (chars - constant_chars) / pages)"))
         .withColumn("is_record", _is_record())
+        .withColumn("is_borne_out", has_slot | is_common)
+        .withColumn("class_id", F.when(F.col("is_valid"), F.col("class_id")))
         .where(
-            "NOT is_text OR is_valid AND (constant_chars = role_chars"
-            f" OR pages >= {sure_pages} AND 2 * constant_chars < role_chars)"
+            "NOT is_text OR is_valid AND is_borne_out AND (constant_chars = role_chars"
+            f" OR is_own AND pages >= {sure_pages} AND 2 * constant_chars < role_chars)"
         )
         .select(
             "site",
@@ -121,9 +125,38 @@ def _by_site(pages: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_tokens(occurrences: DataFrame, min_share: float) -> DataFrame:
+def _scoped(pages: DataFrame, templates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both with the ``scope`` to join them by: the site, or the page if the template is large.
+
+    A page only ever looks up its own tokens, so its text is the same either way.
+    """
+    site, page = F.col("site"), F.xxhash64("site", F.xxhash64("html"))
+    sizes = templates.groupBy("site").agg(F.count("*").alias("tokens"))
+    large = checkpointed(sizes.where(F.col("tokens") > WHOLE_TEMPLATE_TOKENS))
+    if large.isEmpty():
+        return pages.withColumn("scope", site), templates.withColumn("scope", site)
+
+    large, is_whole = broadcast_if_small(large, KEY_BYTES), F.isnull("tokens")
+    pages, templates = (skew_join(rows, large, ["site"], "left") for rows in (pages, templates))
+    used = _tokens_by_page(pages.where(~is_whole)).selectExpr(
+        "token", "xxhash64(site, page) AS scope"
+    )
+    parts = skew_join(used, broadcast_if_small(templates.where(~is_whole), KEY_BYTES), ["token"])
+    return (
+        pages.withColumn("scope", F.when(is_whole, site).otherwise(page)).drop("tokens"),
+        templates.where(is_whole).withColumn("scope", site).unionByName(parts),
+    )
+
+
+def _tokens_by_page(pages: DataFrame) -> DataFrame:
+    return pages.select("site", F.xxhash64("html").alias("page"), "html").mapInArrow(
+        _occurrences, ", ".join(f"{name} long" for name in _OCCURRENCE)
+    )
+
+
+def _shared_tokens(occurrences: DataFrame) -> DataFrame:
     """Tokens with their ``pages``, ``total`` occurrences and the ``class_id`` of their vector."""
-    tokens = checkpointed(
+    return checkpointed(
         occurrences.groupBy("site", "token", "parent", (F.col("is_text") == 1).alias("is_text"))
         .agg(
             F.count("*").alias("pages"),
@@ -133,36 +166,49 @@ def _frequent_tokens(occurrences: DataFrame, min_share: float) -> DataFrame:
             (F.min("page") != F.max("page")).alias("on_different_pages"),
         )
         .where("on_different_pages")
-    )
-    sites = tokens.where("parent IS NULL").selectExpr("site", "pages AS site_pages")
-    return (
-        skew_join(tokens, sites, ["site"])
-        .where(F.col("pages") >= min_share * F.col("site_pages"))
         .withColumn("class_id", F.xxhash64("site", "vector", "pages", "total"))
     )
 
 
 def _nested(tokens: DataFrame) -> DataFrame:
-    """Add the class and the page count of each token's parent, which is at least as frequent."""
-    parents = tokens.where("NOT is_text").selectExpr(
-        "token AS parent", "class_id AS parent_class", "pages AS parent_pages"
+    """Add the page count of each token's site, and what is known of its parent.
+
+    A parent varies if some of its text is on one page only. A token ``is_own`` to its class unless
+    it is a text in a role that other pages have too.
+    """
+    sites = tokens.where("parent IS NULL").selectExpr("site", "pages AS site_pages")
+    parents = checkpointed(
+        tokens.groupBy(F.expr("if(is_text, parent, token)").alias("role"))
+        .agg(
+            F.expr("max(if(is_text, NULL, class_id)) AS parent_class"),
+            F.expr("max(pages) AS parent_pages"),
+            F.expr("sum(if(is_text, -chars, chars)) > 0 AS parent_varies"),
+        )
+        .withColumnRenamed("role", "parent")
     )
-    return tokens.join(parents, "parent", "left")
+    tokens = skew_join(tokens, broadcast_if_small(sites, KEY_BYTES), ["site"])
+    tokens = skew_join(tokens, broadcast_if_small(parents, KEY_BYTES), ["parent"], "left")
+    return tokens.withColumn("is_own", F.expr("NOT is_text OR pages = parent_pages"))
 
 
 def _valid_classes(members: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The classes that a template can have written.
 
-    They hold an element and another token, and most pages have their tokens in the same order. None
-    of their texts lies in a role that other pages fill without the class: that is a shared article.
+    They hold an element and another token, and most pages have their tokens in the same order. Text
+    in a role that other pages fill without the class marks a shared article, unless the class is a
+    layout: one that leaves more text open in its own roles than it puts into such roles that vary.
     """
+
+    def over_class(aggregate: str) -> Column:
+        return F.expr(f"{aggregate} OVER (PARTITION BY class_id)")
+
+    left_open = over_class("sum(CASE WHEN NOT is_text THEN chars WHEN is_own THEN -chars END)")
+    put_in = over_class("sum(if(NOT is_own AND parent_varies, chars, 0))")
     candidates = members.withColumn(
         "nests",
-        F.expr(
-            "count(*) OVER (PARTITION BY class_id) > 1"
-            " AND any(NOT is_text) OVER (PARTITION BY class_id)"
-            " AND every(NOT is_text OR pages = parent_pages) OVER (PARTITION BY class_id)"
-        ),
+        (over_class("count_if(is_own)") > 1)
+        & over_class("any(NOT is_text)")
+        & (over_class("every(is_own)") | (left_open > put_in)),
     )
     candidates = checkpointed(candidates.where("nests").select("token", "class_id"))
     order = F.array_sort(F.collect_set(F.struct("position", "token")))["token"]
@@ -184,7 +230,7 @@ def _is_record() -> Column:
     own_class = Window.partitionBy("site", "class_id")
     slots = F.count_if(F.col("slot_chars") > 0).over(own_class)
     wraps = F.bool_or(F.expr("NOT is_text AND parent_class <=> class_id")).over(own_class)
-    return F.expr("class_id IS NOT NULL AND NOT is_text AND total > pages") & wraps & (slots > 1)
+    return F.expr("is_valid IS NOT NULL AND NOT is_text AND total > pages") & wraps & (slots > 1)
 
 
 def _occurrences(batches: Batches) -> Batches:
@@ -212,12 +258,12 @@ def _extract(batches: Batches) -> Batches:
         templates = {}
         for batch in slices([whole], "html", _PARSE_BYTES):
             texts = []
-            for row, (site, markup) in enumerate(
-                zip(batch["site"].to_pylist(), batch["html"].to_pylist())
+            for row, (site, scope, markup) in enumerate(
+                zip(*(batch[name].to_pylist() for name in ["site", "scope", "html"]))
             ):
-                if site not in templates:
-                    templates[site] = _template(batch["template"][row].as_py() or [])
-                texts.append(main_text(parse_page(markup, site), templates[site]))
+                if scope not in templates:
+                    templates[scope] = _template(batch["template"][row].as_py() or [])
+                texts.append(main_text(parse_page(markup, site), templates[scope]))
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 

@@ -6,6 +6,7 @@ import time
 import pytest
 
 from stockcurves.llm import documents as shared
+from stockcurves.llm import html_templates
 from stockcurves.llm.html_blocks import parse_page
 from stockcurves.llm.html_templates import deduce_templates, extract_main_text
 from stockcurves.llm.main_text import Template, main_text
@@ -142,6 +143,52 @@ def test_templates_leave_exactly_the_article_of_new_pages(spark, monkeypatch, br
     assert sum(alone(html) != text for html, text in made.values()) >= 40
 
 
+@pytest.mark.parametrize("footer", ["", f"<footer>{NOTICE} Edition {{}}</footer>"], ids=bool)
+def test_a_layout_on_a_twentieth_of_a_host_gets_its_template(spark, footer):
+    made = {n: site_page("labelled" if n % 20 else "obscure", n) for n in range(600)}
+    rows = [(n, "http://a.org/", html + footer.format(n % 20 > 0)) for n, (html, _) in made.items()]
+    pages = pages_of(spark, rows)
+    extracted = {row.page_id: row.text for row in extract_main_text(pages).collect()}
+    assert [n for n, (_, text) in made.items() if extracted[n] != text] == []
+
+
+def test_a_layout_of_few_pages_fares_as_on_a_host_of_its_own(spark):
+    made = {n: site_page("labelled" if n % 20 else "obscure", n)[0] for n in range(100)}
+    few = range(0, 100, 20)
+    rows = [(n, "http://a.org/", html) for n, html in made.items()]
+    rows += [(n, "http://b.org/", made[n]) for n in few]
+    texts = {row[:2]: row.text for row in extract_main_text(pages_of(spark, rows)).collect()}
+    for n in few:
+        assert texts[n, "http://a.org/"] == texts[n, "http://b.org/"] != alone(made[n])
+
+
+def test_a_large_template_reaches_its_pages_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(shared, "BROADCAST_BYTES", -1)
+    made = {(n, "http://a.org/"): site_page(list(LAYOUTS)[n % 4], n) for n in range(100, 220)}
+    made |= {(n, "http://b.org/"): site_page("obscure", n) for n in range(100, 130)}
+    pages = pages_of(spark, [(*key, html) for key, (html, _) in made.items()] * 2)
+    templates = deduce_templates(pages)
+    small, large = sorted(size for _, size in templates.groupBy("site").count().collect())
+    assert small < large
+    monkeypatch.setattr(html_templates, "WHOLE_TEMPLATE_TOKENS", small)
+    extracted = extract_main_text(pages, templates).collect()
+    expected = [(*key, text) for key, (_, text) in made.items()] * 2
+    assert in_order(row[:3] for row in extracted) == in_order(expected)
+
+
+def test_a_quotation_that_two_articles_set_apart_is_not_a_layout(spark):
+    quotation, rows, expected = "Words that two authors quote", [], {}
+    for number in range(100, 140):
+        html, expected[number] = site_page("labelled", number)
+        if number < 102:
+            advert = '<div class="ad">'
+            html = html.replace(advert, f"<blockquote>{quotation}</blockquote>{advert}")
+            expected[number] += f"\n{quotation}"
+        rows.append((number, "http://a.org/", html))
+    extracted = extract_main_text(pages_of(spark, rows)).collect()
+    assert {row.page_id: row.text for row in extracted} == expected
+
+
 def test_copies_and_shared_paragraphs_are_not_mistaken_for_a_template(spark):
     html, text = site_page("labelled", 101)
     shared_line = "<p>A paragraph that several articles quote</p>"
