@@ -25,10 +25,25 @@ class DataFaultError(ValueError):
         super().__init__(f"{subject} failed validation: {listed}")
 
 
+class BadRecordsError(DataFaultError):
+    """Files hold records that cannot be read. ``examples`` shows a few of them."""
+
+    def __init__(self, subject: str, faults: Mapping[str, int], examples: Iterable[str]):
+        super().__init__(subject, faults)
+        self.examples = list(examples)
+
+    def __str__(self) -> str:
+        return "\n  ".join([super().__str__(), *self.examples])
+
+
 class AlreadyProvisionedError(RuntimeError):
     """A database that was to be set up is not empty."""
 
 
+class IncompleteWriteError(RuntimeError):
+    """A database does not hold the rows that were sent to it. None of them has been shown."""
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
     """Return ``columns`` of ``frame``, or say which are missing. Extra columns are no error."""
     if not isinstance(frame, DataFrame):

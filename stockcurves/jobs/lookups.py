@@ -9,37 +9,46 @@ from stockcurves.errors import require_columns
 from stockcurves.functions.calendar import format_day, parse_day
 from stockcurves.operators.ranking import with_positions
 from stockcurves.schemas import LOCATION_WEEK, SCORES
-from stockcurves.sources.csv_files import read_scores_csv
+from stockcurves.sources.csv_files import SCORE_COLUMN, read_scores_csv
 from stockcurves.sources.folders import Folder
 from stockcurves.sources.week_table import WeekTable
 
 
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """All scores at ``path``: the result of the CSV job, or a table divided by week."""
+def read_scores(spark: SparkSession, path: str, score_column: str = SCORE_COLUMN) -> DataFrame:
+    """All scores at ``path``: a table divided by week, or a CSV result with ``score_column``."""
     folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"there is no result at {path}")
     if folder.path.endswith(".csv") or folder.find("*.csv"):
-        return read_scores_csv(spark, folder.path)
+        return read_scores_csv(spark, folder.path, score_column)
     return WeekTable(spark, path).read()
 
 
-def scores_by_location(spark: SparkSession, path: str, location: str | None) -> DataFrame:
+def scores_by_location(
+    spark: SparkSession, path: str, location: str | None, score_column: str = SCORE_COLUMN
+) -> DataFrame:
     """The stored scores of exactly that location; none if it is unknown."""
-    return read_scores(spark, path).where(F.col("location") == F.lit(location))
+    return read_scores(spark, path, score_column).where(F.col("location") == F.lit(location))
 
 
-def scores_by_week(spark: SparkSession, path: str, week: date | str | None) -> DataFrame:
+def scores_by_week(
+    spark: SparkSession, path: str, week: date | str | None, score_column: str = SCORE_COLUMN
+) -> DataFrame:
     """The stored scores of the week that starts on a date or dd.MM.yyyy text; none otherwise."""
     day = parse_day(F.lit(week)) if isinstance(week, str) else F.lit(week)
-    return read_scores(spark, path).where(F.col("week_start") == day)
+    return read_scores(spark, path, score_column).where(F.col("week_start") == day)
 
 
 def scores_by_location_week(
-    spark: SparkSession, path: str, location: str | None, week: date | str | None
+    spark: SparkSession,
+    path: str,
+    location: str | None,
+    week: date | str | None,
+    score_column: str = SCORE_COLUMN,
 ) -> DataFrame:
     """The one stored score that matches both, if there is one."""
-    return scores_by_week(spark, path, week).where(F.col("location") == F.lit(location))
+    of_week = scores_by_week(spark, path, week, score_column)
+    return of_week.where(F.col("location") == F.lit(location))
 
 
 def scores_as_json(scores: DataFrame) -> DataFrame:

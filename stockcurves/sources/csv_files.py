@@ -1,47 +1,54 @@
 """Menu, curves and scores as CSV, with upper-case headers and weeks as dd.MM.yyyy.
 
-An input may be one file or a folder of files.
+An input may be one file or a folder of files. Either way, many tasks share the read.
 """
 
 import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from stockcurves.errors import MissingColumnsError, require_columns
+from stockcurves.errors import BadRecordsError, MissingColumnsError, require_columns
 from stockcurves.functions.calendar import format_day, parse_day
-from stockcurves.schemas import LOCATION_WEEK, MENU, SCORES, STRING, TEXT_CURVES, TEXT_SCORES
+from stockcurves.schemas import LOCATION_WEEK, LONG, MENU, SCORES, STRING, TEXT_CURVES, TEXT_SCORES
+from stockcurves.sources.csv_records import Records, read_records
 from stockcurves.sources.folders import Folder
 from stockcurves.sources.headers import column_name, with_headers
 from stockcurves.sources.text_curves import decode_curves, encode_curves
 from stockcurves.workspace import checkpointed
 
+SOUND = "ok"
+SCORE_COLUMN = "SCORE"
+STAMP_FORMAT = "%y%m%d%H%M"
+
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the field.
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+_READ_FAILURE = "Malformed CSV record"
+_SHOWN_RECORDS, _SHOWN_CHARACTERS = 5, 200
 
 
 @dataclass(frozen=True)
 class CsvInputs:
     """A folder with the two inputs of scoring. Lists are text like ``[0, 615, 10079]``.
 
-    Tasks can share a file only if no field holds a line break. A name in the menu may hold one, but
-    no valid field of a curve does, hence the defaults. A row that breaks where it must not fails
-    the read.
+    Any field may hold line breaks. Promising that the records of an input have one line each saves
+    one scan of it, and makes a record that breaks all the same a bad one.
     """
 
     folder: str
     menu_file: str = "menu.csv"
     curves_file: str = "curves.csv"
     one_line_menu: bool = False
-    one_line_curves: bool = True
+    one_line_curves: bool = False
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Menu and typed curves. Raises if the folder, a file or a column is missing."""
@@ -49,12 +56,35 @@ class CsvInputs:
         return menu, decode_curves(text_curves)
 
     def read_text(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """Menu and curves as they are written."""
+        """Menu and curves as they are written. A bad record fails whatever reads them."""
+        menu, curves = self.records(spark).values()
+        return _all_sound(menu), _all_sound(curves)
+
+    def records(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """All records of ``menu`` and ``curves``, good or bad, as from :func:`parse_csv`."""
         _require_path(spark, self.folder)
-        return (
-            read_csv(spark, f"{self.folder}/{self.menu_file}", MENU, self.one_line_menu),
-            read_csv(spark, f"{self.folder}/{self.curves_file}", TEXT_CURVES, self.one_line_curves),
-        )
+        menu, curves = f"{self.folder}/{self.menu_file}", f"{self.folder}/{self.curves_file}"
+        return {
+            "menu": parse_csv(spark, [menu], MENU, self.one_line_menu),
+            "curves": parse_csv(spark, [curves], TEXT_CURVES, self.one_line_curves),
+        }
+
+    @contextmanager
+    def reporting_bad_records(self, spark: SparkSession) -> Iterator[None]:
+        """If the block fails on a bad record, raise a :class:`BadRecordsError` about all of them.
+
+        They are counted only then, so sound inputs are parsed just once.
+        """
+        try:
+            yield
+        except (PySparkException, Py4JJavaError) as error:
+            if _READ_FAILURE not in str(error):
+                raise
+            bad = checkpointed(bad_records(self.records(spark)))
+            counts = bad.groupBy(F.concat_ws(" in ", "status", "source")).count()
+            shown = bad.select(_described()).orderBy("described").limit(_SHOWN_RECORDS)
+            examples = [row.described for row in shown.collect()]
+            raise BadRecordsError(self.folder, dict(counts.collect()), examples) from None
 
     def write(self, menu: DataFrame, curves: DataFrame) -> None:
         """Export both tables whole. Fails if either is there already."""
@@ -74,6 +104,7 @@ class CsvResult:
     folder: str
     name: str = "scores"
     run_time: datetime | None = None
+    score_column: str = SCORE_COLUMN
 
     def write(self, scores: DataFrame) -> str:
         """Write the scores, creating the folder if it is absent, and return their path.
@@ -81,55 +112,135 @@ class CsvResult:
         A rerun with the same stamp replaces that result once the new one is complete. Results with
         other stamps stay.
         """
-        stamp = (self.run_time or datetime.now()).strftime("%y%m%d%H%M")
+        stamp = (self.run_time or datetime.now()).strftime(STAMP_FORMAT)
         results = Folder(scores.sparkSession, self.folder)
         staged = results.staging()
-        write_scores_csv(scores, staged.path)
+        write_scores_csv(scores, staged.path, self.score_column)
         return results.publish(staged, f"{self.name}_{stamp}").path
 
 
-def write_scores_csv(scores: DataFrame, path: str) -> None:
+def write_scores_csv(scores: DataFrame, path: str, score_column: str = SCORE_COLUMN) -> None:
     """Write scores by location, then date. The part files, taken by name, are in that order.
 
     A sort samples its input first, which without the checkpoint would compute the scores twice.
     """
     ordered = checkpointed(require_columns(scores, SCORES.names, "scores")).orderBy(*LOCATION_WEEK)
-    write_csv(ordered.withColumn("week_start", format_day("week_start")), path)
+    as_text = ordered.withColumn("week_start", format_day("week_start"))
+    write_csv(as_text.withColumnRenamed("score", score_column), path)
 
 
-def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_scores_csv(spark: SparkSession, path: str, score_column: str = SCORE_COLUMN) -> DataFrame:
     """Scores written by :func:`write_scores_csv`, typed again."""
-    return read_csv(spark, path, TEXT_SCORES).withColumn("week_start", parse_day("week_start"))
+    return read_score_files(spark, [path], [score_column]).drop("file")
+
+
+def read_score_files(
+    spark: SparkSession, paths: Sequence[str], score_columns: Sequence[str]
+) -> DataFrame:
+    """The scores of several results, each with its ``file``. A bad record fails the read.
+
+    A file's scores are in the first of ``score_columns`` that it has.
+    """
+    records = parse_csv(spark, paths, TEXT_SCORES, headed={"score": score_columns})
+    return _all_sound(records, "file").withColumn("week_start", parse_day("week_start"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new CSV folder, with null as an empty field and empty text as ``""``."""
-    with_headers(rows).write.options(**_DIALECT).csv(path)
+    with_headers(rows).write.options(header=True, **_DIALECT).csv(path)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, one_line_rows: bool = False
 ) -> DataFrame:
-    """Read the columns of ``schema`` by their headers. A value of the wrong type fails the read.
+    """Read the columns of ``schema`` by their headers. A bad record fails the read."""
+    return _all_sound(parse_csv(spark, [path], schema, one_line_rows))
+
 
-    Spark binds a schema by position, so the declared one is first put in the order of the header.
+def parse_csv(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    one_line_rows: bool = False,
+    headed: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Each record's columns of ``schema``, with its ``file``, raw ``text`` and ``status``.
+
+    The status is the first that applies of ``bad_fields`` (more or fewer than the header has),
+    ``bad_id`` (an id that is not a whole 64-bit number), ``bad_number`` and ``ok``. Columns are
+    found by the headers of each file, and ``headed`` lists other headers to take for a column.
     """
-    _require_path(spark, path)
+    for path in paths:
+        _require_path(spark, path)
+    tables = []
+    for records in read_records(spark, paths, one_line_rows):
+        names = [column_name(header) for header in records.headers]
+        places = {}
+        for name in schema.names:
+            accepted = map(column_name, (headed or {}).get(name, [name]))
+            places[name] = next((names.index(found) for found in accepted if found in names), None)
+        if missing := [name for name, place in places.items() if place is None]:
+            raise MissingColumnsError(f"the CSV header {','.join(records.headers)}", missing)
+        tables.append(_parsed(records, schema, places))
+    if not tables:
+        raise MissingColumnsError(", ".join(paths), schema.names)
+    return reduce(DataFrame.union, tables)
+
+
+def bad_records(records: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``source``, ``file``, ``status`` and raw ``text`` of each record that is not sound."""
+    labelled = (
+        rows.select(F.lit(source).alias("source"), "file", "status", "text")
+        for source, rows in records.items()
+    )
+    return reduce(DataFrame.union, labelled).where(F.col("status") != SOUND)
+
+
+def _parsed(records: Records, schema: StructType, places: Mapping[str, int]) -> DataFrame:
+    fields = [*(f"field_{place}" for place in range(len(records.headers))), "corrupt"]
     # With its default null marker, Spark reads "" as null too. One that never occurs leaves null
     # to the fields that are really empty.
-    reader = spark.read.options(**_DIALECT, multiLine=not one_line_rows, nullValue=uuid.uuid4().hex)
-    headers = reader.csv(path).columns
-    names = [column_name(header) for header in headers]
-    if missing := [name for name in schema.names if name not in names]:
-        raise MissingColumnsError(path, missing)
-    in_file_order = StructType(
-        [
-            StructField(header, schema[name].dataType if name in schema.names else STRING)
-            for header, name in zip(headers, names)
-        ]
+    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "corrupt"}
+    split = F.from_csv("text", ", ".join(f"{name} string" for name in fields), options)
+
+    columns, faults = [], {"bad_id": F.lit(False), "bad_number": F.lit(False)}
+    for field in schema:
+        text = F.col(fields[places[field.name]])
+        columns.append((value := _typed(text, field.dataType)).alias(field.name))
+        if field.dataType != STRING:
+            fault = "bad_id" if field.dataType == LONG else "bad_number"
+            faults[fault] |= (text != "") & value.isNull()
+    status = F.when(F.isnotnull("corrupt"), "bad_fields")
+    for fault, applies in faults.items():
+        status = status.when(applies, fault)
+
+    # Behind a generator, a record is split once. Else each filter on a field would split it again.
+    return records.rows.select("*", F.inline(F.array(split))).select(
+        *columns, "file", "text", status.otherwise(SOUND).alias("status")
     )
-    rows = reader.csv(path, schema=in_file_order, enforceSchema=False, mode="FAILFAST")
-    return rows.toDF(*names).select(*schema.names)
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    """Tools that keep ids as floats write 923 as ``923.0``. No digit passes through a float here.
+
+    An exponent is refused, because whoever wrote ``1.23457E+11`` has lost digits already.
+    """
+    if data_type == LONG:
+        whole = F.regexp_replace(text, r"(?<=\d)\.0*\s*\z", "")
+        text = F.when(text.contains("."), whole).otherwise(text)
+    return text.try_cast(data_type)
+
+
+def _all_sound(records: DataFrame, *kept: str) -> DataFrame:
+    """The parsed columns. The check is a filter, so it holds whichever of them are used."""
+    failure = F.raise_error(F.concat(F.lit(f"{_READ_FAILURE}, "), _described()))
+    checked = records.where(F.when(F.col("status") == SOUND, True).otherwise(failure))
+    return checked.drop(*{"file", "text", "status"}.difference(kept))
+
+
+def _described() -> Column:
+    start = F.left("text", F.lit(_SHOWN_CHARACTERS))
+    return F.format_string("%s in %s: %s", "status", "file", start).alias("described")
 
 
 def _require_path(spark: SparkSession, path: str) -> None:
