@@ -1,7 +1,8 @@
 """The scoring run, on DataFrames, on CSV files or on database tables."""
 
 import logging
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +90,29 @@ def run_job(spark: SparkSession, settings: JobSettings) -> JobReport:
     """
     menu, curves = settings.inputs.read(spark)
     copies = OwnFolder(spark, work_folder(spark, "decoded"))
-    try:
+    with ExitStack() as running:
+        running.callback(copies.remove)
+        if isinstance(settings.inputs, CsvInputs):
+            running.enter_context(settings.inputs.reporting_bad_records(spark))
         return _decode_and_score(menu, curves, settings, copies.path)
-    finally:
-        copies.remove()
+
+
+def score_database(
+    spark: SparkSession,
+    inputs: StagedInputs,
+    result: ResultTable,
+    name: str | None = None,
+    quarantine_path: str | None = None,
+    strict: bool = False,
+) -> JobReport | None:
+    """Score the staging tables, and append all the scores to the result table or none of them.
+
+    A run with the ``name`` of a complete one is skipped before it reads anything, and returns none.
+    """
+    if name is not None and name in result.runs(spark):
+        log.info("Skipped the run %s, which is complete", name)
+        return None
+    return run_job(spark, JobSettings(inputs, replace(result, run=name), quarantine_path, strict))
 
 
 def _decode_and_score(

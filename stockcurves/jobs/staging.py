@@ -11,12 +11,15 @@ from stockcurves.functions.knots import finite_or_null
 from stockcurves.functions.lists import decode_list
 from stockcurves.operators.balance import skew_join
 from stockcurves.schemas import INVENTORY_ID, PROFILE_ID
+from stockcurves.sources.appends import LEDGER, beside
 from stockcurves.sources.csv_files import CsvInputs
 from stockcurves.sources.database import Database, StagedInputs
 from stockcurves.sources.text_curves import is_undecodable
 
 log = logging.getLogger(__name__)
 
+FIRST_LOAD = "provisioning"
+
 
 @dataclass(frozen=True)
 class Provisioned:
@@ -35,16 +38,20 @@ def provision_database(
 ) -> Provisioned:
     """Create both schemas in an empty database, and stage the CSV inputs there.
 
-    If either schema exists, this raises :class:`AlreadyProvisionedError` and writes nothing.
+    If either schema exists, this raises :class:`AlreadyProvisionedError` and writes nothing. The
+    exception is a first load that never completed, which is known by a ledger without any entry.
+    So a run that failed can be made again.
     """
-    schemas = [staging_schema, result_schema]
-    if found := [schema for schema in schemas if database.has_schema(spark, schema)]:
+    staging = StagedInputs(database, f"{staging_schema}.menu", f"{staging_schema}.curves")
+    found = [name for name in [staging_schema, result_schema] if database.has_schema(spark, name)]
+    if found and not _is_unfinished(spark, staging):
         raise AlreadyProvisionedError(f"the database already has {' and '.join(found)}")
     inputs = files.read_text(spark)
-    for schema in schemas:
-        database.create_schema(spark, schema)
-    staging = StagedInputs(database, f"{staging_schema}.menu", f"{staging_schema}.curves")
-    staging.append(*inputs)
+    database.create_ledger(spark, staging.menu_table)
+    database.create_schema(spark, result_schema)
+    with files.reporting_bad_records(spark):
+        if not staging.append(*inputs, FIRST_LOAD):
+            raise AlreadyProvisionedError("another job has provisioned the database meanwhile")
     undecodable = staging.read(spark)[1].where(is_undecodable()).count()
     log.info("Staged %s; %d curves have an unreadable week or list", files.folder, undecodable)
     return Provisioned(staging, undecodable)
@@ -56,10 +63,23 @@ def audit_staging(spark: SparkSession, staging: StagedInputs) -> DataFrame:
     return _audit(menu, "menu").union(_audit(curves, "curves"))
 
 
-def load_staging(spark: SparkSession, files: CsvInputs, staging: StagedInputs) -> None:
-    """Append the CSV inputs to the staging tables, creating those if they are absent."""
-    staging.append(*files.read_text(spark))
-    log.info("Loaded %s into %s and %s", files.folder, staging.menu_table, staging.curves_table)
+def load_staging(
+    spark: SparkSession, files: CsvInputs, staging: StagedInputs, name: str | None = None
+) -> bool:
+    """Append the CSV inputs to the staging tables, creating those if they are absent.
+
+    Readers see the menu and the curves only once both are complete, so a load that fails can be
+    made again. One with the ``name`` of a complete load is skipped without opening the files, which
+    makes a retry safe even if nobody knows how the last try ended. Tells whether rows were loaded.
+    """
+    with files.reporting_bad_records(spark):
+        is_new = name is None or name not in staging.loads(spark)
+        loaded = is_new and staging.append(*files.read_text(spark), name)
+    if loaded:
+        log.info("Loaded %s into %s and %s", files.folder, staging.menu_table, staging.curves_table)
+    else:
+        log.info("Skipped the load %s, which is complete", name)
+    return loaded
 
 
 def staged_curves(spark: SparkSession, staging: StagedInputs) -> DataFrame:
@@ -75,6 +95,11 @@ def staged_curves(spark: SparkSession, staging: StagedInputs) -> DataFrame:
     return listed.fillna({"menu_rows": 0})
 
 
+def _is_unfinished(spark: SparkSession, staging: StagedInputs) -> bool:
+    database, ledger = staging.database, beside(staging.menu_table, LEDGER)
+    return database.has_table(spark, ledger) and database.read(spark, ledger).isEmpty()
+
+
 def _audit(table: DataFrame, name: str) -> DataFrame:
     """Each column also gets a cell that counts for no row, so that an empty table is listed."""
     cells = ", ".join(f"'{column}', string({column})" for column in table.columns)

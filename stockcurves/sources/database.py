@@ -1,127 +1,18 @@
 """Staging and result tables, in Spark's catalog or in a database reached over JDBC."""
 
-import re
-from collections.abc import Mapping
-from contextlib import closing
-from dataclasses import dataclass, field
-from typing import Protocol
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcurves.errors import require_columns
 from stockcurves.functions.lists import rebraced
-from stockcurves.schemas import INVENTORY_ID, MENU, SCORES, TEXT_CURVES
-from stockcurves.sources.headers import header_of, with_column_names, with_headers
+from stockcurves.schemas import INVENTORY_ID, MENU, PROFILE_ID, SCORES, TEXT_CURVES
+from stockcurves.sources.appends import Database
+from stockcurves.sources.catalog import CatalogDatabase
+from stockcurves.sources.jdbc import JdbcDatabase
 from stockcurves.sources.text_curves import decode_curves
-from stockcurves.workspace import checkpointed
 
-
-class Database(Protocol):
-    """Where tables are kept. A table is named ``name`` or ``schema.name``."""
-
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """The whole table. ``split_by`` is an integer column by which tasks may share the read."""
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows, creating the table and its schema if absent. Earlier rows never change."""
-
-    def has_schema(self, spark: SparkSession, schema: str) -> bool:
-        """Whether the schema exists, in whatever case."""
-
-    def create_schema(self, spark: SparkSession, schema: str) -> None:
-        """Create the schema unless it exists."""
-
-
-@dataclass(frozen=True)
-class CatalogDatabase:
-    """Tables of the session's catalog. A missing schema is created, below ``location`` if given."""
-
-    location: str | None = None
-
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        return with_column_names(spark.table(table))
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        if schema := table.rpartition(".")[0]:
-            self.create_schema(rows.sparkSession, schema)
-        with_headers(rows).write.saveAsTable(table, mode="append")
-
-    def has_schema(self, spark: SparkSession, schema: str) -> bool:
-        return spark.catalog.databaseExists(schema)
-
-    def create_schema(self, spark: SparkSession, schema: str) -> None:
-        statement, arguments = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema}
-        if self.location:
-            statement += " LOCATION :folder"
-            arguments["folder"] = f"{self.location}/{schema}"
-        spark.sql(statement, arguments)
-
-
-@dataclass(frozen=True)
-class JdbcDatabase:
-    """Tables of a database such as PostgreSQL.
-
-    ``options`` go to Spark's JDBC source, for example ``user`` and ``password``. No more than
-    ``connections`` tasks use the database at a time. Each writing task commits on its own, so an
-    append that fails may leave some of its rows behind.
-    """
-
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 16
-    rows_per_call: int = 5000
-
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        splitting = self._splitting(spark, table, header_of(split_by)) if split_by else {}
-        return with_column_names(self._load(spark, dbtable=table, **splitting))
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        """The rows are computed first, or the few writing tasks would have to do that as well."""
-        if schema := table.rpartition(".")[0]:
-            self.create_schema(rows.sparkSession, schema)
-        options = {"batchsize": self.rows_per_call, "numPartitions": self.connections}
-        writer = with_headers(checkpointed(rows)).write.options(**{**options, **self.options})
-        writer.jdbc(self.url, table, mode="append")
-
-    def has_schema(self, spark: SparkSession, schema: str) -> bool:
-        with closing(self._connect(spark)) as connection:
-            listed = connection.getMetaData().getSchemas()
-            names = [listed.getString("TABLE_SCHEM") for _ in iter(listed.next, False)]
-        return schema.strip('"').lower() in map(str.lower, names)
-
-    def create_schema(self, spark: SparkSession, schema: str) -> None:
-        if self.has_schema(spark, schema):
-            return
-        if not re.fullmatch(r"[A-Za-z]\w*", schema):
-            raise ValueError(f"only a schema with a plain name can be created, not {schema}")
-        with closing(self._connect(spark)) as connection:
-            connection.createStatement().executeUpdate(f"CREATE SCHEMA {schema}")
-
-    def _connect(self, spark: SparkSession):
-        """A Java connection, for the statements that Spark's JDBC source has no call for."""
-        java = spark._jvm
-        if driver := self.options.get("driver"):
-            java.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
-        properties = java.java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, str(value))
-        return java.java.sql.DriverManager.getConnection(self.url, properties)
-
-    def _splitting(self, spark: SparkSession, table: str, column: str) -> dict[str, object]:
-        bounds = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}'
-        low, high = self._load(spark, query=bounds).collect()[0]
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": int(low),
-            "upperBound": int(high),
-            "numPartitions": self.connections,
-        }
-
-    def _load(self, spark: SparkSession, **source: object) -> DataFrame:
-        options = {"url": self.url, "fetchsize": self.rows_per_call, **self.options}
-        return spark.read.format("jdbc").options(**{**options, **source}).load()
+__all__ = ["CatalogDatabase", "Database", "JdbcDatabase", "ResultTable", "StagedInputs"]
 
 
 @dataclass(frozen=True)
@@ -139,36 +30,50 @@ class StagedInputs:
 
     def read_text(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Menu and curves as they are stored."""
-        menu = self.database.read(spark, self.menu_table, INVENTORY_ID)
-        curves = self.database.read(spark, self.curves_table, "curve_id")
+        menu = self.database.read(spark, self.menu_table, [INVENTORY_ID, PROFILE_ID])
+        curves = self.database.read(spark, self.curves_table, ["curve_id"])
         return (
             require_columns(menu, MENU.names, self.menu_table),
             require_columns(curves, TEXT_CURVES.names, self.curves_table),
         )
 
-    def append(self, menu: DataFrame, text_curves: DataFrame) -> None:
-        """Add every row of both tables, copies and unreadable text included.
+    def append(self, menu: DataFrame, text_curves: DataFrame, load: str | None = None) -> bool:
+        """Add every row of both tables, copies and unreadable text included, or else none.
 
-        Only the lists change, and only in their brackets, spaces and spelling of null.
+        Only the lists change, and only in their brackets, spaces and spelling of null. Returns
+        false if a ``load`` of that name is complete already.
         """
         text_curves = require_columns(text_curves, TEXT_CURVES.names, "curves").withColumns(
             {"x": rebraced("x"), "y": rebraced("y")}
         )
-        self.database.append(require_columns(menu, MENU.names, "menu"), self.menu_table)
-        self.database.append(text_curves, self.curves_table)
+        menu = require_columns(menu, MENU.names, "menu")
+        return self.database.append({self.menu_table: menu, self.curves_table: text_curves}, load)
+
+    def loads(self, spark: SparkSession) -> list[str]:
+        """The names of the complete loads, oldest first."""
+        return self.database.completed(spark, self.menu_table)
 
 
 @dataclass(frozen=True)
 class ResultTable:
-    """A table of scores that only grows, so a second run adds every row again."""
+    """A table of scores that only grows.
+
+    Each write adds every row again, unless it has the name of a ``run`` that is complete already.
+    """
 
     database: Database
     table: str = "results.scores"
+    run: str | None = None
 
     def write(self, scores: DataFrame) -> str:
-        """Append the scores, creating the table if it is absent, and return its name."""
-        self.database.append(require_columns(scores, SCORES.names, "scores"), self.table)
+        """Append all scores or none, creating the table if it is absent, and return its name."""
+        scores = require_columns(scores, SCORES.names, "scores")
+        self.database.append({self.table: scores}, self.run)
         return self.table
 
     def read(self, spark: SparkSession) -> DataFrame:
         return require_columns(self.database.read(spark, self.table), SCORES.names, self.table)
+
+    def runs(self, spark: SparkSession) -> list[str]:
+        """The names of the complete runs, oldest first."""
+        return self.database.completed(spark, self.table)
