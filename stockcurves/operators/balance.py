@@ -13,6 +13,9 @@ LISTED_KEYS, BROADCAST_KEYS = 1000, 500_000
 
 _KEY_HASH = "_key_hash"
 
+# Spark numbers its files with five digits. With more, their names would no longer be in order.
+_NUMBERED_FILES = 100_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -73,5 +76,15 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def in_order(rows: DataFrame, keys: Sequence[str], *then: str) -> DataFrame:
+    """As :func:`spread`, but in one global order by ``keys`` and, where those tie, by ``then``.
+
+    Projections, filters and generators keep that order, and so do the names of written files.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = rows.repartitionByRange(min(partitions, _NUMBERED_FILES), *keys)
+    return in_ranges.sortWithinPartitions(*keys, *then)
+
+
 def _hash_of(keys: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(keys)})")
