@@ -114,3 +114,6 @@ MEMBER_VISITS = schema_of(
 )
 SCORES = schema_of(location=STRING, week_start=DATE, score=DOUBLE)
 TEXT_SCORES = schema_of(location=STRING, week_start=STRING, score=DOUBLE)
+SCORE_HISTORY = schema_of(
+    location=STRING, week_start=DATE, valid_from=WALL_CLOCK, valid_to=WALL_CLOCK, score=DOUBLE
+)

@@ -11,10 +11,24 @@ from stockcurves.sources.folders import OUTGOING, Folder
 from stockcurves.sources.tables import empty_table
 
 _WEEKS = "week_start=*"
+_DATED_WEEKS = "week_start=????-??-??"
+
+# Each row group gets a Bloom filter of its locations, sized by how many it holds.
+_BLOOM_FILTERS = {
+    "parquet.bloom.filter.enabled#location": "true",
+    "parquet.bloom.filter.fpp#location": "0.001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#location": "14",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+}
 
 
 class WeekTable:
-    """Rows are sorted by location within each file, so that lookups skip most of a week."""
+    """A lookup of one location opens only the row groups and pages that hold it.
+
+    Locations are hashed over the files, so the least and greatest name of a row group rule out
+    little. Its Bloom filter does that instead, and within it the rows are sorted by location.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = SCORES):
         self.spark = spark
@@ -29,13 +43,18 @@ class WeekTable:
         staged = self.folder.staging()
         in_few_files = rows.select(*self.schema.names).hint("rebalance", "location")
         in_order = in_few_files.sortWithinPartitions("week_start", "location")
-        in_order.write.partitionBy("week_start").parquet(staged.path)
+        in_order.write.options(**_BLOOM_FILTERS).partitionBy("week_start").parquet(staged.path)
         written = staged.find(_WEEKS)
         for week in written:
             self.folder.publish(staged / week, week)
         for week in {f"week_start={week}" for week in weeks}.difference(written):
             self.folder.withdraw(week)
 
+    def weeks(self) -> list[date]:
+        """The weeks that have a folder, in order."""
+        names = self.folder.find(_DATED_WEEKS) + (self.folder / OUTGOING).find(_DATED_WEEKS)
+        return sorted({date.fromisoformat(name.partition("=")[2]) for name in names})
+
     def read(self) -> DataFrame:
         """All weeks. One whose replacement was cut short still reads as it was."""
         outgoing, weeks = self.folder / OUTGOING, self.folder.find(_WEEKS)
