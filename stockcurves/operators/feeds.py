@@ -157,17 +157,19 @@ def silent_spells(readings: DataFrame, least_hours: int = 24) -> DataFrame:
     """Each time that a fridge sent no usable reading for at least ``least_hours``, one or more.
 
     Stock that was carried through such a spell may be stale. A spell that has not ended has no
-    ``next_read_at``, and its hours run to the last reading of the whole feed. Readings are first
-    reduced to the first and last of each hour, so the calendar bounds the window over a location.
+    ``next_read_at``, and its hours run to the last arrival in the whole feed, which no fridge's
+    clock can move. Readings are first reduced to the first and last of each hour, so the calendar
+    bounds the window over a location.
     """
     if least_hours < 1:
         raise ValueError("least_hours must be at least 1")
     usable, by_hour = usable_readings(readings), Window.partitionBy("location").orderBy("hour")
+    now = require_columns(readings, ["received_at"], "readings").agg(F.max("received_at"))
     return (
         usable.groupBy("location", hour_start("read_at").alias("hour"))
         .agg(F.min("read_at").alias("earliest"), F.max("read_at").alias("last_read_at"))
         .select("location", "last_read_at", F.lead("earliest").over(by_hour).alias("next_read_at"))
-        .withColumn("until", F.coalesce("next_read_at", usable.agg(F.max("read_at")).scalar()))
+        .withColumn("until", F.coalesce("next_read_at", now.scalar()))
         .withColumn("hours", whole_periods("last_read_at", "until", MINUTES_PER_HOUR))
         .where(F.col("hours") >= least_hours)
         .drop("until")
