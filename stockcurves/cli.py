@@ -13,13 +13,16 @@ from stockcurves.jobs import cleaning, lookups
 from stockcurves.jobs.backfill import backfill_scores
 from stockcurves.jobs.compaction import compact_readings
 from stockcurves.jobs.corrections import ScoreKeeper
+from stockcurves.jobs.export import export_series
+from stockcurves.jobs.history import build_score_history
 from stockcurves.jobs.publishing import publish_weeks
-from stockcurves.jobs.scoring import JobSettings, run_job
+from stockcurves.jobs.salvage import salvage_csv
+from stockcurves.jobs.scoring import JobSettings, run_job, score_database
 from stockcurves.jobs.staging import load_staging, provision_database
 from stockcurves.models.replay import replay_orders
 from stockcurves.plans import all_queries
 from stockcurves.session import build_session
-from stockcurves.sources.csv_files import CsvInputs, CsvResult
+from stockcurves.sources.csv_files import SCORE_COLUMN, CsvInputs, CsvResult
 from stockcurves.sources.database import (
     CatalogDatabase,
     Database,
@@ -59,11 +62,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _score_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score a folder of CSV inputs into a time-stamped CSV result, and print its path."""
-    result = CsvResult(options.output_folder, options.name)
+    result = CsvResult(options.output_folder, options.name, score_column=options.score_column)
     settings = JobSettings(_csv_inputs(options), result, options.quarantine, options.strict)
     print(run_job(spark, settings).output)
 
 
+def _salvage_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the sound CSV records as input tables, and print how many others were set aside."""
+    report = salvage_csv(spark, _csv_inputs(options), options.output_folder)
+    for source, count in report.rejected.items():
+        print(source, count)
+
+
+def _score_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold a folder of time-stamped results into a table of which score was published when."""
+    build_score_history(spark, options.result_folder, options.history, options.score_columns)
+
+
+def _export_series(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the aligned stock and both minute series, each as files in one global order."""
+    export_series(*read_inputs(spark, options.tables), options.output)
+
+
 def _provision(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the staging and result schemas in an empty database, and stage the CSV inputs."""
     schemas = options.staging_schema, options.result_schema
@@ -71,15 +91,15 @@ def _provision(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_staging(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append a folder of CSV inputs to the staging tables."""
-    load_staging(spark, _csv_inputs(options), _staged_inputs(options))
+    """Append a folder of CSV inputs to the staging tables, whole or not at all."""
+    load_staging(spark, _csv_inputs(options), _staged_inputs(options), options.name)
 
 
 def _score_database(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Score the staging tables and append to the result table."""
+    """Score the staging tables and append to the result table, whole or not at all."""
     inputs = _staged_inputs(options)
     result = ResultTable(inputs.database, options.result_table)
-    run_job(spark, JobSettings(inputs, result, options.quarantine, options.strict))
+    score_database(spark, inputs, result, options.name, options.quarantine, options.strict)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,6 +169,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_class = STREAM_JOBS[options.job]
     static = [read_table(spark, options.tables, name) for name in job_class.static_tables]
     job = job_class(spark, options.job_folder, *static)
+    if options.compact:
+        job.compact()
     job.start(options.inbox, options.every, options.max_files).awaitTermination()
     if options.export:
         job.result().write.parquet(options.export)
@@ -162,12 +184,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _looked_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     path, location, week = options.result, options.location, options.week
     if location is not None and week is not None:
-        return lookups.scores_by_location_week(spark, path, location, week)
+        return lookups.scores_by_location_week(spark, path, location, week, options.score_column)
     if location is not None:
-        return lookups.scores_by_location(spark, path, location)
+        return lookups.scores_by_location(spark, path, location, options.score_column)
     if week is not None:
-        return lookups.scores_by_week(spark, path, week)
-    return lookups.read_scores(spark, path)
+        return lookups.scores_by_week(spark, path, week, options.score_column)
+    return lookups.read_scores(spark, path, options.score_column)
 
 
 def _csv_inputs(options: argparse.Namespace) -> CsvInputs:
@@ -176,7 +198,7 @@ def _csv_inputs(options: argparse.Namespace) -> CsvInputs:
         options.menu_file,
         options.curves_file,
         options.one_line_menu,
-        not options.multi_line_curves,
+        options.one_line_curves,
     )
 
 
@@ -206,6 +228,13 @@ def _parser() -> argparse.ArgumentParser:
     score_csv = command("score-csv", _score_csv, _csv_arguments, _fault_arguments)
     score_csv.add_argument("output_folder")
     score_csv.add_argument("--name", default=CsvResult.name)
+    score_csv.add_argument("--score-column", default=SCORE_COLUMN)
+    command("salvage-csv", _salvage_csv, _csv_arguments).add_argument("output_folder")
+
+    history = command("score-history", _score_history)
+    history.add_argument("result_folder", help="folder of time-stamped CSV results")
+    history.add_argument("history", help="folder of the history table")
+    history.add_argument("--score-columns", nargs="+", default=[SCORE_COLUMN], metavar="HEADER")
 
     provision = command("provision", _provision, _csv_arguments, _database_arguments)
     provision.add_argument("--staging-schema", default="staging")
@@ -217,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, _table_arguments)
     publish.add_argument("--strict", action="store_true", help="fail on the first faulty week")
     command("backfill", _backfill, _table_arguments)
+    command("export-series", _export_series, _table_arguments)
     command("repair", _repair, _table_arguments)
     command("build-inputs", _build_inputs, _table_arguments)
     command("store-readings", _store_readings, _table_arguments)
@@ -232,6 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("result", help="a CSV result or a score table")
     lookup.add_argument("--location")
     lookup.add_argument("--week", help="the week's Monday as dd.MM.yyyy")
+    lookup.add_argument("--score-column", default=SCORE_COLUMN, help="its header in a CSV result")
     lookup.add_argument("--export", help="new folder for the lines, instead of printing them")
 
     stream = command("stream", _stream)
@@ -241,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--tables", help="folder of the static tables that the job needs")
     stream.add_argument("--every", help="for example '5 minutes'; else stop when caught up")
     stream.add_argument("--max-files", type=int, help="files per feed and batch")
+    stream.add_argument("--compact", action="store_true", help="first merge the job's small files")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
@@ -257,12 +289,8 @@ def _csv_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("input_folder")
     command.add_argument("--menu-file", default=CsvInputs.menu_file)
     command.add_argument("--curves-file", default=CsvInputs.curves_file)
-    command.add_argument(
-        "--one-line-menu", action="store_true", help="no name has a line break: split a large menu"
-    )
-    command.add_argument(
-        "--multi-line-curves", action="store_true", help="allow line breaks: never split the curves"
-    )
+    for promise in ["--one-line-menu", "--one-line-curves"]:
+        command.add_argument(promise, action="store_true", help="skip the scan for line breaks")
 
 
 def _database_arguments(command: argparse.ArgumentParser) -> None:
@@ -275,6 +303,7 @@ def _staging_arguments(command: argparse.ArgumentParser) -> None:
     _database_arguments(command)
     command.add_argument("--menu-table", default=StagedInputs.menu_table)
     command.add_argument("--curves-table", default=StagedInputs.curves_table)
+    command.add_argument("--name", help="of this load or run, which is skipped once it is complete")
 
 
 def _fault_arguments(command: argparse.ArgumentParser) -> None:

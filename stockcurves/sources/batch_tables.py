@@ -2,13 +2,11 @@
 
 A batch is written to a new folder and counts only once its marker file exists. A job that stops
 halfway therefore leaves the table as it was, and a batch that is replayed is not added twice.
-Earlier files are never changed, so a write costs what the batch costs. One job at a time may write
-to a table.
+One job at a time may write to a table.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +18,9 @@ from stockcurves.sources.tables import empty_table
 
 Step = Callable[[DataFrame], DataFrame]
 
-_MARKER = "_COMMITTED_FROM_"
+COMPACT_AFTER = 50
 
-
-class _Commit(NamedTuple):
-    """A folder that holds the batches from ``first`` to ``last``."""
-
-    first: int
-    last: int
-    attempt: str
+_MARKER = "_COMMITTED"
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -36,100 +28,72 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 class BatchLog:
-    """All the rows of all batches. Reading adds the column ``batch``.
-
-    Before a batch is added, ``fan_in`` folders of about equally many batches are rewritten as one,
-    through ``merge``. Their rows then count for the last of those batches. So both the folders to
-    read and the times that a row is rewritten grow only with the logarithm of the batches.
-    """
+    """All the rows of all batches. Reading adds the column ``batch``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        merge: Step = _unchanged,
-        fan_in: int = 16,
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.merge = merge
-        self.fan_in = fan_in
-        self._as_written: list[_Commit] = []
 
     def batches(self) -> list[int]:
         """The batches that a read takes in, in order."""
-        return [commit.last for commit in self._commits()]
+        return sorted(_committed(self._current()))
 
     def last_batch(self) -> int | None:
         return max(self.batches(), default=None)
 
-    def has(self, batch: int) -> bool:
-        """Batches are added in rising order, so any up to the last one is already in."""
-        return any(batch <= committed for committed in self.batches())
-
     def append(self, batch: int, rows: DataFrame) -> bool:
-        """Add ``rows`` as ``batch``, unless that is already in. Tells whether they were added."""
-        if self.has(batch):
+        """Add ``rows`` as ``batch``, unless that or a later one is in. Tells whether it did."""
+        current = self._current()
+        if any(batch <= committed for committed in _committed(current)):
             return False
-        while len(newest := self._commits()[-self.fan_in :]) == self.fan_in:
-            oldest, latest = newest[0], newest[-1]
-            if oldest.last - oldest.first > 2 * (latest.last - latest.first):
-                break
-            merged = self.merge(self._read(newest)).hint("rebalance", *self.partition_by)
-            self._commit(oldest.first, latest.last, merged)
-        self._commit(batch, batch, rows)
+        self._write(current, batch, rows)
         return True
 
-    def compact(self, rows: DataFrame) -> None:
-        """Let ``rows`` stand for all batches so far. The files of those are no longer read."""
-        commits = self._commits()
-        self._commit(commits[0].first, commits[-1].last, rows)
-
     def read(self) -> DataFrame:
-        return self._read(self._commits())
-
-    def _read(self, commits: list[_Commit]) -> DataFrame:
-        columns = schema_of(self.schema, batch=LONG)
-        if not commits:
+        current, columns = self._current(), schema_of(self.schema, batch=LONG)
+        if not (attempts := _committed(current).values()):
             return empty_table(self.spark, columns)
-        attempts = [f"{self.folder.path}/{commit.attempt}" for commit in commits]
         reader = self.spark.read.schema(schema_of(columns, attempt=STRING))
-        return reader.option("basePath", self.folder.path).parquet(*attempts).select(*columns.names)
+        return reader.option("basePath", current.path).parquet(*attempts).select(*columns.names)
+
+    def compact(self, merge: Step = _unchanged, when_over: int = 2) -> None:
+        """Copy the table to a new folder, with all batches but the last passed through ``merge``.
 
-    def _commit(self, first: int, last: int, rows: DataFrame) -> None:
-        earlier = [commit for commit in self._commits() if commit.last < first]
-        name = f"batch={last}/attempt={uuid.uuid4().hex}"
-        attempt = self.folder / name
+        Those count as one batch from then on. The last stays apart, since a stream may replay it.
+        Nothing happens up to ``when_over`` batches. The earlier folders are no longer read.
+        """
+        batches = self.batches()
+        if len(batches) <= max(when_over, 2):
+            return
+        rows, is_last = self.read(), F.col("batch") == batches[-1]
+        merged = merge(rows.where(~is_last)).hint("rebalance", *self.partition_by)
+        copy = self.folder / f"compacted/{len(self._compactions()):09d}-{uuid.uuid4().hex}"
+        self._write(copy, batches[-2], merged)
+        self._write(copy, batches[-1], rows.where(is_last))
+        copy.mark(_MARKER)
+
+    def _write(self, folder: Folder, batch: int, rows: DataFrame) -> None:
+        attempt = folder / f"batch={batch}/attempt={uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(attempt.path, partitionBy=self.partition_by)
-        attempt.mark(f"{_MARKER}{first}")
-        self._as_written = [*earlier, _Commit(first, last, name)]
-
-    def _commits(self) -> list[_Commit]:
-        """The writer knows them, and lists the markers again only if another job has taken over."""
-        known = self._as_written
-        if known and not (self.folder / f"batch={known[-1].last + 1}").exists():
-            return known
-        found = []
-        for marker in self.folder.find(f"batch=*/attempt=*/{_MARKER}*"):
-            batch, attempt, name = marker.split("/")
-            first, last = int(name.removeprefix(_MARKER)), int(batch.removeprefix("batch="))
-            found.append(_Commit(first, last, f"{batch}/{attempt}"))
-        commits: list[_Commit] = []
-        for commit in sorted(found, key=lambda commit: (commit.first, -commit.last)):
-            if not commits or commit.first > commits[-1].last:
-                commits.append(commit)
-        return commits
+        attempt.mark(_MARKER)
+
+    def _compactions(self) -> list[str]:
+        return _marked(self.folder, "compacted/*")
+
+    def _current(self) -> Folder:
+        compactions = self._compactions()
+        return self.folder / compactions[-1] if compactions else self.folder
 
 
 class KeyedTable:
-    """One row per key. A batch holds only the keys that it sets or deletes.
+    """The latest row of each key in a log whose batches hold only the keys that changed.
 
-    Filters on key columns reach the files. After ``compact_after`` batches the current rows are
-    written out once, which keeps the cost of a read close to the size of the table.
+    The log is compacted whenever it has over ``compact_after`` batches, which keeps the cost of a
+    read close to the size of the table.
     """
 
     def __init__(
@@ -139,13 +103,12 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
-        compact_after: int = 50,
+        compact_after: int = COMPACT_AFTER,
     ):
         self.schema = schema
         self.key = list(key)
         self.compact_after = compact_after
-        versions = schema_of(schema, deleted=BOOLEAN)
-        self.log = BatchLog(spark, path, versions, partition_by, self._latest)
+        self.log = BatchLog(spark, path, schema_of(schema, deleted=BOOLEAN), partition_by)
 
     def upsert(self, batch: int, rows: DataFrame, delete_where: str = "false") -> bool:
         """Set the keys of ``rows``, but delete those whose row meets ``delete_where``.
@@ -153,18 +116,29 @@ class KeyedTable:
         Does nothing if ``batch`` is already in. Tells whether it was applied.
         """
         applied = self.log.append(batch, rows.withColumn("deleted", F.expr(delete_where)))
-        if len(self.log.batches()) > self.compact_after:
-            self.log.compact(self.read().withColumn("deleted", F.lit(False)))
+        self.log.compact(self._current_rows, self.compact_after)
         return applied
 
     def read(self, narrow: Step = _unchanged) -> DataFrame:
         """The current rows. ``narrow`` may drop keys, which happens before their versions meet."""
-        return self._latest(narrow(self.log.read())).where("NOT deleted").select(*self.schema.names)
+        return self._current_rows(narrow(self.log.read())).select(*self.schema.names)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _current_rows(self, versions: DataFrame) -> DataFrame:
         values = ", ".join(name for name in self.log.schema.names if name not in self.key)
         return (
             versions.groupBy(*self.key)
             .agg(F.expr(f"max_by(struct({values}), batch) AS latest"))
             .selectExpr(*self.key, "latest.*")
+            .where("NOT deleted")
         )
+
+
+def _marked(folder: Folder, pattern: str) -> list[str]:
+    return [marker.removesuffix(f"/{_MARKER}") for marker in folder.find(f"{pattern}/{_MARKER}")]
+
+
+def _committed(folder: Folder) -> dict[int, str]:
+    """The path of each finished batch."""
+    attempts = _marked(folder, "batch=*/attempt=*")
+    numbers = (int(attempt.split("/")[0].removeprefix("batch=")) for attempt in attempts)
+    return {number: f"{folder.path}/{attempt}" for number, attempt in zip(numbers, attempts)}

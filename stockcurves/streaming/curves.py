@@ -26,6 +26,7 @@ class WeeklyScores(StreamJob):
         super().__init__(spark, folder)
         self.claims = StoredClaims(menu)
         self.curves = BatchLog(spark, f"{folder}/curves", CURVES, ["week_start"])
+        self.logs = [self.curves]
         columns = schema_of(SCORES, inventory_curves=LONG)
         self.scores = KeyedTable(spark, f"{folder}/scores", columns, LOCATION_WEEK)
 
@@ -48,6 +49,7 @@ class LatestCurves(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.deliveries = DeliveryLog(spark, f"{folder}/deliveries")
+        self.logs = [self.deliveries]
         columns = schema_of(CURVES, delivery_id=LONG, delivered_at=WALL_CLOCK, versions=LONG)
         self.curves = KeyedTable(spark, f"{folder}/curves", columns, ["curve_id"])
 
@@ -72,6 +74,7 @@ class DeliveryRescoring(StreamJob):
         super().__init__(spark, folder)
         self.keeper = ScoreKeeper(menu, folder)
         self.keeper.start_with(curves)
+        self.logs = [self.keeper.curves.deliveries]
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self.keeper.apply(rows, batch)

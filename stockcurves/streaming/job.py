@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockcurves.sources.batch_tables import BatchLog
 from stockcurves.sources.folders import Folder
 from stockcurves.sources.tables import TABLE_SCHEMAS
 
@@ -26,6 +27,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.logs: list[BatchLog] = []
 
     def stream(self, *feeds: DataFrame) -> DataFrame:
         """The stream whose batches go to :meth:`update`. By default that is the only feed."""
@@ -63,6 +65,15 @@ class StreamJob(ABC):
         """Process the files that have arrived since the last run, and stop."""
         self.start(inbox).awaitTermination()
 
+    def compact(self) -> None:
+        """Rewrite the ``logs`` of raw rows as few large files. Run this while the job is stopped.
+
+        It copies the job's whole history, so it is left to the user when that is worth its cost.
+        Tables whose rows merge are small, and the job compacts them as it goes.
+        """
+        for log in self.logs:
+            log.compact()
+
 
 def replay(job: StreamJob, tables: Mapping[str, DataFrame], batches: int = 3) -> DataFrame:
     """Rebuild a job's tables from stored feeds, and return its result.

@@ -44,6 +44,7 @@ class HourlyDemand(StreamJob):
             .otherwise(LANDED)
         )
         self.purchases = FeedLog(spark, f"{folder}/purchases", PURCHASES, "bought_at", status)
+        self.logs = [self.purchases]
         key = schema_of(hour_start=WALL_CLOCK, location=STRING, week_start=DATE)
         columns = schema_of(key, purchase_count=LONG, units=LONG)
         self.hours = KeyedTable(spark, f"{folder}/hours", columns, key.names, ["week_start"])
@@ -80,6 +81,7 @@ class UnconfirmedPurchases(StreamJob):
             raise ValueError("within_minutes must lie between one minute and one week")
         self.within_minutes = within_minutes
         self.readings = reading_log(spark, f"{folder}/readings")
+        self.logs = [self.readings]
         key = schema_of(purchase_id=LONG, week_start=DATE)
         columns = schema_of(key, location=STRING, product=STRING, bought_at=WALL_CLOCK)
         self.listed = KeyedTable(spark, f"{folder}/listed", columns, key.names, ["week_start"])

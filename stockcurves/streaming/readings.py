@@ -32,7 +32,7 @@ from stockcurves.schemas import (
     WALL_CLOCK,
     schema_of,
 )
-from stockcurves.sources.batch_tables import BatchLog, KeyedTable
+from stockcurves.sources.batch_tables import COMPACT_AFTER, BatchLog, KeyedTable
 from stockcurves.streaming.job import StreamJob
 from stockcurves.streaming.landing import LANDED, reading_log
 from stockcurves.workspace import checkpointed, stored
@@ -46,6 +46,7 @@ class LandReadings(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.readings = reading_log(spark, f"{folder}/readings")
+        self.logs = [self.readings]
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self.readings.add(batch, rows)
@@ -119,12 +120,13 @@ class ShelfHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.readings = reading_log(spark, f"{folder}/readings")
-        self.weeks = BatchLog(spark, f"{folder}/weeks", PERIOD_SUMMARIES, merge=merge_summaries)
+        self.weeks = BatchLog(spark, f"{folder}/weeks", PERIOD_SUMMARIES)
 
     def add(self, batch: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Record a batch. Gives its new readings, and all weekly summaries of their locations."""
         new = self.readings.add(batch, rows).rows
         self.weeks.append(batch, summarise_periods(with_period(new, MINUTES_PER_WEEK)))
+        self.weeks.compact(merge_summaries, COMPACT_AFTER)
         return new, narrowing_to(new, "location")(self.weeks.read())
 
 
@@ -142,9 +144,8 @@ class StockoutAlerts(StreamJob):
         super().__init__(spark, folder)
         self.period_minutes = period_minutes
         self.history = ShelfHistory(spark, folder)
-        self.periods = BatchLog(
-            spark, f"{folder}/periods", PERIOD_SUMMARIES, ["week_start"], merge_summaries
-        )
+        self.logs = [self.history.readings]
+        self.periods = BatchLog(spark, f"{folder}/periods", PERIOD_SUMMARIES, ["week_start"])
         alert = schema_of(
             reading_id=LONG, location=STRING, product=STRING, out_at=WALL_CLOCK, back_at=WALL_CLOCK
         )
@@ -153,6 +154,7 @@ class StockoutAlerts(StreamJob):
     def update(self, rows: DataFrame, batch: int) -> None:
         new, by_week = self.history.add(batch, rows)
         self.periods.append(batch, summarise_periods(with_period(new, self.period_minutes)))
+        self.periods.compact(merge_summaries, COMPACT_AFTER)
         is_new = F.col("batch") == batch
         touched = period_context(by_week, is_new).where("alerts_changed")
         touched = checkpointed(touched.select(*SHELF_WEEK))
@@ -186,6 +188,7 @@ class ScoresFromReadings(StreamJob):
         self.curves = curves
         self.scored_weeks = stored(scored_weeks(menu, curves))
         self.history = ShelfHistory(spark, folder)
+        self.logs = [self.history.readings]
         columns = schema_of(SCORES, product_count=LONG)
         self.scores = KeyedTable(spark, f"{folder}/scores", columns, LOCATION_WEEK)
 
