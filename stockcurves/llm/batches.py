@@ -43,3 +43,19 @@ def release_memory() -> None:
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:
     """Where each of the items with ``sizes`` begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def bytes_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``texts`` in a row, without a copy, and the offset of each text in them."""
+    if not len(texts):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
+    """The reverse of :func:`bytes_of`."""
+    return pa.LargeStringArray.from_buffers(
+        len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)
+    )

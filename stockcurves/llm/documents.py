@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
+from stockcurves.workspace import checkpointed
 
 BROADCAST_BYTES = 64 << 20
 KEY_BYTES = 64
@@ -69,6 +70,21 @@ def join_on_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, doc_key() == F.col(listed), how)
 
 
+def keep_one_row_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of each ``doc_key`` that is ``kept``. ``verdicts`` has a row for every document."""
+    surplus = checkpointed(
+        verdicts.groupBy("doc_key")
+        .agg(F.bool_or("kept").alias("stays"), F.count("*").alias("count"))
+        .where("NOT stays OR count > 1")
+    )
+    kept, repeated = join_on_key(docs, surplus, "anti"), surplus.where("stays")
+    if repeated.isEmpty():
+        return kept
+    key = spare_name()
+    copies = join_on_key(docs, repeated, "semi").withColumn(key, doc_key())
+    return kept.union(copies.dropDuplicates([key]).drop(key))
+
+
 def bounded_sample(rows: DataFrame, max_rows: int, population: int) -> DataFrame:
     """At most ``max_rows`` out of ``population`` rows, drawn repeatably by a hash of ``doc_id``."""
     scale = 1 << 40

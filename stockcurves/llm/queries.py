@@ -1,8 +1,8 @@
 """Ready-made corpus queries. Each takes a session and the folder of tables.
 
-The tables are ``documents``, ``pages``, ``benchmark`` (``item_id``, ``text``) and ``labels``
-(``doc_id``, and ``quality`` and ``toxic`` as 0 or 1). Whatever a query writes goes to a new folder
-below the cluster's shared work folder.
+The tables are ``documents``, ``pages``, ``embeddings`` (``vec_id``, ``embedding``), ``benchmark``
+(``item_id``, ``text``) and ``labels`` (``doc_id``, and ``quality`` and ``toxic`` as 0 or 1).
+Whatever a query writes goes to a new folder below the cluster's shared work folder.
 """
 
 import logging
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockcurves.llm import (
     decontamination,
+    exact_duplicates,
     html_templates,
     packing,
     pii,
@@ -21,7 +22,9 @@ from stockcurves.llm import (
     token_store,
     toxicity,
     url_filter,
+    whitening,
 )
+from stockcurves.llm.documents import text_or_empty
 from stockcurves.llm.url_filter import ListedRule
 from stockcurves.workspace import stored, work_folder
 
@@ -29,6 +32,8 @@ END_ID = 2
 SHARDS = 8
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+COMPONENTS = 4
+STEPS_PER_UNIT = 256
 URL_RULES = (
     ListedRule("allow", "com", "/"),
     ListedRule("block", "example.com", "/en/"),
@@ -161,3 +166,43 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of each embedding, after rounding it down to whole steps.
+
+    ``n`` counts the distinct rounded vectors. ``deviation`` is a vector's squared distance from
+    their mean, times ``n`` squared: a whole number, which is null if it does not fit 64 bits.
+    """
+    usable = corpus_table(spark, data_dir, "embeddings").where(whitening.is_usable("embedding"))
+    steps = F.transform("embedding", lambda entry: F.floor(STEPS_PER_UNIT * entry.cast("double")))
+    rows = usable.select("vec_id", steps.alias("steps"))
+    vectors = whitening.fit_list(rows, "steps")
+    model = whitening.fit_whitening(vectors, COMPONENTS)
+
+    by_dimension = vectors.select(F.posexplode("vector")).groupBy("pos")
+    totals = sorted(by_dimension.agg(F.try_sum("col"), F.count("*").alias("n")).collect())
+    n = F.lit(totals[0].n if totals else 0).cast("long")
+    sums = F.lit([total for _, total, _ in totals]).cast("array<long>")
+    gaps = F.zip_with("steps", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap))
+    )
+    whitened = whitening.whiten(rows.withColumn("deviation", deviation), model, "steps")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which row stays of all those whose texts differ only in white space."""
+    digest = F.sha2(exact_duplicates.without_white_space(text_or_empty()), 256)
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    groups = exact_duplicates.exact_duplicate_groups(docs.withColumn("text_sha256", digest))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

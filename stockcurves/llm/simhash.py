@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stockcurves.llm.batches import runs, slices
-from stockcurves.llm.documents import (
-    KEY_BYTES,
-    broadcast_if_small,
-    doc_key,
-    join_on_key,
-    keyed_texts,
-    spare_name,
-)
+from stockcurves.llm.documents import KEY_BYTES, broadcast_if_small, keep_one_row_each, keyed_texts
 from stockcurves.operators.balance import skew_join, spread
 from stockcurves.operators.shared_curves import connected_components
 from stockcurves.workspace import checkpointed
@@ -85,18 +78,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Exactly one row of each group of near duplicates, that with the least id."""
-    surplus = checkpointed(
-        _grouped(docs, shingle_words, radius)
-        .groupBy("doc_key", (F.col("doc_key") == F.col("keeper")).alias("stays"))
-        .count()
-        .where("NOT stays OR count > 1")
-    )
-    kept, repeated = join_on_key(docs, surplus, "anti"), surplus.where("stays")
-    if repeated.isEmpty():
-        return kept
-    key = spare_name()
-    copies = join_on_key(docs, repeated, "semi").withColumn(key, doc_key())
-    return kept.union(copies.dropDuplicates([key]).drop(key))
+    groups = _grouped(docs, shingle_words, radius)
+    return keep_one_row_each(docs, groups.selectExpr("doc_key", "doc_key = keeper AS kept"))
 
 
 def fingerprint_links(prints: DataFrame, radius: int, block_size: int = 1024) -> DataFrame:

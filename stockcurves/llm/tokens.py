@@ -13,7 +13,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from stockcurves.llm.batches import SLICE_BYTES, offsets_of, release_memory, runs, slices
+from stockcurves.llm.batches import (
+    SLICE_BYTES,
+    bytes_of,
+    offsets_of,
+    release_memory,
+    runs,
+    slices,
+    strings_of,
+)
 from stockcurves.llm.documents import texts_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -62,7 +70,7 @@ class Encoder:
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [np.empty(0, np.uint32)], []
-        for start, stop in runs(np.diff(_buffers(texts)[1]), SLICE_BYTES):
+        for start, stop in runs(np.diff(bytes_of(texts)[1]), SLICE_BYTES):
             encoded = self._tokenizer.encode_batch_fast(
                 texts[start:stop].to_pylist(), add_special_tokens=False
             )
@@ -77,11 +85,11 @@ class Encoder:
         Byte-level BPE always begins a token at a space that no other white space follows. So texts
         can be cut there, and the pieces strung together in any order, without changing their ids.
         """
-        data, text_offsets = _buffers(texts)
+        data, text_offsets = bytes_of(texts)
         is_cut = _word_starts(data, text_offsets)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = _strings(data, cuts).dictionary_encode()
+        pieces = strings_of(data, cuts).dictionary_encode()
 
         places = pc.index_in(pieces.dictionary, self._pieces).fill_null(-1).to_numpy()
         is_new = places < 0
@@ -97,10 +105,10 @@ class Encoder:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Encode many pieces as one string, and part their ids by the bytes that tokens spell."""
-        data, offsets = _buffers(pieces)
+        data, offsets = bytes_of(pieces)
         begins_string = ~_word_starts(data, offsets)[offsets]
         begins_string[::512] = True
-        ids, _ = self._encode_each(_strings(data, offsets[begins_string]))
+        ids, _ = self._encode_each(strings_of(data, offsets[begins_string]))
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.LargeListArray.from_arrays(id_offsets, ids)
 
@@ -149,18 +157,3 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     begins_word = np.append(_BEGINS_WORD[data], False)
     begins_word[offsets] = False
     return np.append((data == _SPACE) & begins_word[1:], False)
-
-
-def _buffers(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of ``texts`` in a row, without a copy, and the offset of each text in them."""
-    if not len(texts):
-        return np.empty(0, np.uint8), np.zeros(1, np.int64)
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
-    return pa.LargeStringArray.from_buffers(
-        len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)
-    )
