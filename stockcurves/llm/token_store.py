@@ -95,11 +95,13 @@ def write_token_store(
     dictionary_documents: int = 2000,
     dictionary_bytes: int = 1 << 16,
     level: int = 3,
+    escape_special: bool = False,
 ) -> None:
     """Encode every whole text, append ``end_id`` and write a new store at ``path``.
 
     The dictionary is trained on at most ``dictionary_documents`` short documents. Only compressed
     frames are shuffled, into at most ``files`` files; by default up to one per shuffle partition.
+    With ``escape_special``, a special token that a text spells out is stored as ordinary text.
 
     A null or empty text is stored as the end id alone. Every row is stored: a null id counts as the
     least, and rows with one id are ordered by content. Other columns are ignored. An empty table
@@ -118,14 +120,15 @@ def write_token_store(
 
     short = texts.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES)
     sample = bounded_sample(short, dictionary_documents, rows).toArrow()["text"].combine_chunks()
-    codec = _train_codec(Encoder(vocabulary.value), sample, end_id, dictionary_bytes)
+    encoder = Encoder(vocabulary.value, escape_special)
+    codec = _train_codec(encoder, sample, end_id, dictionary_bytes)
     (folder / "frames").create()
     _write_file(f"{folder.uri}/dictionary.zdict", codec.dictionary)
 
     bounds = np.array((last_ids or [])[:-1], np.int64)
     (
         texts.mapInArrow(
-            partial(_compress, vocabulary, end_id, codec, level, bounds),
+            partial(_compress, vocabulary, escape_special, end_id, codec, level, bounds),
             "part int, doc_id long, n_tokens long, frame binary",
         )
         .repartitionById(files, "part")
@@ -194,6 +197,7 @@ def _serialized(ids: np.ndarray, offsets: np.ndarray, end_id: int, id_type: str)
 
 def _compress(
     vocabulary: Broadcast,
+    escape_special: bool,
     end_id: int,
     codec: FrameCodec,
     level: int,
@@ -201,7 +205,7 @@ def _compress(
     batches: Batches,
 ) -> Batches:
     compressor = codec.compressor(level)
-    for batch, ids, offsets in encoded_slices(vocabulary, batches):
+    for batch, ids, offsets in encoded_slices(vocabulary, batches, escape_special):
         counts, frames = [], []
         for array in _serialized(ids, offsets, end_id, codec.id_type):
             counts.append(len(array) // codec.id_bytes)

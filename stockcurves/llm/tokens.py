@@ -1,6 +1,7 @@
 """Texts to token ids, with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -45,15 +46,21 @@ def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast
 
 
 class Encoder:
-    """Encodes whole texts without special tokens. Their strings in a text are ordinary text."""
+    """Encodes whole texts as the tokenizer does when it adds no special tokens of its own.
 
-    def __init__(self, vocabulary: str):
+    A text that spells out a special token gets that token's id, unless ``escape_special`` has such
+    strings encoded as ordinary text.
+    """
+
+    def __init__(self, vocabulary: str, escape_special: bool = False):
         # A task has one core, and every further thread would hold on to memory of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = escape_special
+        added = [] if escape_special else tokenizer.get_added_tokens_decoder().values()
+        self._special = "|".join(re.escape(token.content) for token in added)
         ids = tokenizer.get_vocab()
         self.largest_id = max(ids.values())
         self._pieces = pa.array([], pa.large_string())
@@ -66,7 +73,18 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the offsets at which each of the non-null ``texts`` begins."""
         texts = texts.cast(pa.large_string())
-        return self._encode_each(texts) if self._token_bytes is None else self._encode_words(texts)
+        if self._token_bytes is None:
+            return self._encode_each(texts)
+        if not self._special:
+            return self._encode_words(texts)
+        # A special token cuts its text, which changes how the white space around it is grouped.
+        is_cut = pc.match_substring_regex(texts, self._special).to_numpy(zero_copy_only=False)
+        if not is_cut.any():
+            return self._encode_words(texts)
+        parts = self._encode_words(texts.filter(~is_cut)), self._encode_each(texts.filter(is_cut))
+        lists = pa.concat_arrays([pa.LargeListArray.from_arrays(at, ids) for ids, at in parts])
+        in_order = lists.take(np.argsort(np.argsort(is_cut, kind="stable")))
+        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [np.empty(0, np.uint32)], []
@@ -120,12 +138,12 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
 
 def encoded_slices(
-    vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]
+    vocabulary: Broadcast, batches: Iterator[pa.RecordBatch], escape_special: bool = False
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """In a task: slices of ``batches``, each with what ``Encoder.encode`` gives for its texts."""
     encoder = None
     for batch in slices(batches, max_bytes=ENCODE_BYTES):
-        encoder = encoder or Encoder(vocabulary.value)
+        encoder = encoder or Encoder(vocabulary.value, escape_special)
         release_memory()
         yield batch, *encoder.encode(batch["text"])
     del encoder
@@ -140,6 +158,7 @@ def _count(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
     """Whether tokens spell out exactly the text's bytes, split by the standard pattern."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -147,7 +166,7 @@ def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and all(token.special and " " not in token.content for token in added)
         and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
     )
 

@@ -35,15 +35,25 @@ def vocabulary(name: str = DEFAULT_VOCABULARY) -> str:
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def plain_encoder(name: str = DEFAULT_VOCABULARY):
+def plain_encoder(name: str = DEFAULT_VOCABULARY, escape_special: bool = False):
     tokenizer = Tokenizer.from_str(vocabulary(name))
-    tokenizer.encode_special_tokens = True
+    if escape_special:
+        tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.fixture(scope="module", params=[DEFAULT_VOCABULARY, "word_bpe_49k.json"])
+@pytest.fixture(
+    scope="module",
+    params=[(DEFAULT_VOCABULARY, False), (DEFAULT_VOCABULARY, True), ("word_bpe_49k.json", False)],
+)
 def encoders(request):
-    return Encoder(vocabulary(request.param)), plain_encoder(request.param)
+    name, escape_special = request.param
+    return Encoder(vocabulary(name), escape_special), plain_encoder(name, escape_special)
+
+
+def test_a_special_token_in_a_text_is_one_id_unless_it_is_escaped():
+    texts = pa.array(["a <|endoftext|> b"])
+    assert [len(Encoder(vocabulary(), flag).encode(texts)[0]) for flag in (False, True)] == [4, 9]
 
 
 @settings(deadline=None, database=None, max_examples=400)
