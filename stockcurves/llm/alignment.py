@@ -18,9 +18,13 @@ class Alignment(NamedTuple):
     end: int
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
+def smith_waterman(
+    item: np.ndarray, passage: np.ndarray, counts: np.ndarray | bool = True
+) -> Alignment:
     """The best alignment of any part of ``item`` with any part of ``passage``.
 
+    A word of the item that ``counts`` as false earns nothing where it matches.
+
     Only one row of the matrix is kept. With a linear gap cost, the gaps along a row are a running
     maximum, so a row is a few array operations.
     """
@@ -28,8 +32,8 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
     fresh = np.arange(len(passage) + 1, dtype=np.int64)
     gaps = fresh * gap
     row, best = fresh, Alignment(0, 0, 0)
-    for word in item:
-        paired = row[:-1] + np.where(passage == word, match, mismatch)
+    for word, reward in zip(item, np.broadcast_to(counts, len(item)) * match):
+        paired = row[:-1] + np.where(passage == word, reward, mismatch)
         row = np.maximum(fresh, row + gap)
         np.maximum(row[1:], paired, out=row[1:])
         row = np.maximum.accumulate(row - gaps) + gaps
@@ -42,6 +46,6 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
 
 def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
     """A score that no alignment exceeds: the best if the item's words could come in any order."""
-    gains = np.where((passage[:, None] == item).any(axis=1), MATCH, max(MISMATCH, GAP))
+    gains = np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP))
     sums = np.concatenate([[0], gains.cumsum()])
     return int((sums - np.minimum.accumulate(sums)).max())

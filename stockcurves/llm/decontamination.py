@@ -1,23 +1,28 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-Seed and extend: word n-grams join passages to items, and Smith-Waterman alignment scores the pairs
-that share seeds. Case, punctuation and spacing play no part.
-
-Every n-gram of an item is a seed, however common: a much-copied item makes its own n-grams common.
-So a document's verdict does not depend on the other documents. Passages that share seeds by chance
-are spared the alignment by an upper bound on their score.
-
-Null and empty texts match nothing, nor do items with fewer words than a seed. Items with equal text
-count once, under their least id. Each document row is judged by its own whole text, even if its id
-is null or repeats. Other columns are ignored, or passed on where documents are returned.
+Seed and extend: rare word n-grams join passages to items, and Smith-Waterman alignment scores the
+pairs that share seeds on nearby diagonals. Case, punctuation and spacing play no part.
+
+Two kinds of n-gram are *stock* and seed nothing. Some are shared by many items, as an instruction
+is. Others are far more frequent in the corpus than the n-grams around them in their item, as a
+proverb is. That measure is relative, because a much-copied item makes all its n-grams frequent, and
+they must all stay seeds. Words that lie only in stock n-grams are no evidence of a copy.
+
+Null and empty texts match nothing, and nothing is contaminated if either table is empty. Items with
+the same words count once, under their least id. Items too short to search are logged and listed by
+:func:`unsearched_items`. Long ones are searched whole, in memory that is linear in their length.
+Each document row is judged by its own whole text, even if its id is null or repeats. Other columns
+are ignored, or passed on where documents are returned.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,23 +38,33 @@ from stockcurves.llm.documents import (
     text_or_empty,
 )
 from stockcurves.llm.hash_filter import build_filter, possible_members
-from stockcurves.llm.words import WordHasher
+from stockcurves.llm.words import WordHasher, ngram_hashes
 from stockcurves.operators.balance import skew_join
-from stockcurves.workspace import checkpointed
+from stockcurves.workspace import checkpointed, stored
 
 Batches = Iterator[pa.RecordBatch]
 
+_DOC_KEY = "doc_key struct<doc_id long, text_hash long>"
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MatchRules:
     """What makes a seed, and what makes a copy.
 
-    A seed is an n-gram of ``seed_words``. A document is aligned with an item if they share
-    ``min_seeds`` seeds, or all that the item has.
+    A seed is an n-gram of ``seed_words``, or a whole item that is shorter. Items need at least
+    ``min_item_words``, since an item like "yes" would condemn much of any corpus. A passage is
+    aligned with an item if they share ``min_seeds`` seeds, or all that the item has, on diagonals
+    at most ``band`` words apart.
 
-    It holds a copy if the score is ``min_similarity`` of a verbatim copy's and worth ``min_words``
-    matching words, so shorter items must occur whole. A score worth ``sure_words`` always counts,
-    which catches excerpts of long items.
+    An n-gram is stock if over ``max_items`` items share it, unless its item has no less shared one.
+    It is also stock if over ``rare_documents`` documents hold it, and over ``contrast`` times as
+    many as hold the median word of the ``surroundings`` in its item.
+
+    A passage is a copy if it scores ``min_similarity`` of a verbatim one, both on all words and on
+    those that are not stock, and is worth ``min_words`` matching words, so shorter items must occur
+    whole. It is an excerpt, which counts too, if it is worth ``sure_words`` that are not stock.
     """
 
     seed_words: int = 3
@@ -57,10 +72,20 @@ class MatchRules:
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
+    min_item_words: int = 3
+    band: int = 16
+    max_items: int = 5
+    rare_documents: int = 20
+    contrast: float = 2.0
+    surroundings: int = 51
+
+    def copy_score(self, words: int) -> float:
+        """The score that a copy of that many ``words`` must reach."""
+        return MATCH * max(self.min_similarity * words, min(self.min_words, words))
 
-    def least_score(self, item_words: int) -> float:
-        needed = max(self.min_similarity * item_words, min(self.min_words, item_words))
-        return MATCH * min(needed, self.sure_words)
+    def least_score(self, words: int) -> float:
+        """The score that a copy or an excerpt of that many ``words`` must reach."""
+        return min(self.copy_score(words), MATCH * self.sure_words)
 
 
 def contaminated_passages(
@@ -69,7 +94,7 @@ def contaminated_passages(
     """For each document and item that it copies, the best passage.
 
     Gives ``doc_id``, ``item_id``, the alignment's ``score``, its ``similarity`` (1 for a verbatim
-    copy) and its code points from ``start`` up to ``end``.
+    copy) and its code points from ``start`` up to ``end``. Of equal passages the first is given.
     """
     copies = _copies(docs, benchmark, rules)
     return copies.select("doc_key.doc_id", "item_id", "score", "similarity", "start", "end")
@@ -105,124 +130,241 @@ def decontaminate(
     return join_on_key(docs, contaminated, "anti")
 
 
+def candidate_pairs(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
+    """The ``doc_id`` and ``item_id`` of the pairs that would be aligned, for tuning the rules."""
+    items = _seeded_items(keyed_texts(docs), benchmark, rules)
+    pairs = _seeded_pairs(keyed_texts(docs), items, rules)
+    return skew_join(pairs, items, ["item_key"]).select("doc_key.doc_id", "item_id")
+
+
+def unsearched_items(benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of each item that has too few words to be searched."""
+    sizes = _item_words(benchmark, rules).select("item_id", F.size("words").alias("n_words"))
+    return sizes.where(F.col("n_words") < max(rules.min_item_words, 1))
+
+
 def _copies(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """A document meets only its word ranges, and each passage then meets only its own item."""
     texts = keyed_texts(docs)
-    items = checkpointed(
-        require_columns(benchmark, ["item_id", "text"], "benchmark")
-        .groupBy(text_or_empty().alias("text"))
-        .agg(F.min("item_id").cast("long").alias("item_id"))
-        .withColumn("item_key", F.xxhash64("text"))
-    )
-    pairs = _seeded_pairs(texts, _seeds(items, rules), rules)
-    pair_bytes = KEY_BYTES + F.octet_length("text") + 8 * F.size("diagonals")
+    items = _seeded_items(texts, benchmark, rules)
     suspects = checkpointed(
-        skew_join(pairs, items, ["item_key"])
+        _seeded_pairs(texts, items, rules)
         .groupBy("doc_key")
         .agg(
-            F.collect_list(F.struct("item_id", "text", "diagonals")).alias("items"),
-            F.sum(pair_bytes).alias("bytes"),
+            F.collect_list(F.struct("item_key", "n_words", "diagonals")).alias("items"),
+            F.sum(KEY_BYTES + 8 * F.size("diagonals")).alias("bytes"),
         )
     )
-    return (
-        skew_join(texts, broadcast_if_small(suspects, F.col("bytes")), ["doc_key"])
-        .mapInArrow(
-            partial(_align, rules),
-            "doc_key struct<doc_id long, text_hash long>, item_id long, score long, "
-            "similarity double, start long, end long",
-        )
-        .distinct()
+    suspects = broadcast_if_small(suspects, F.col("bytes"))
+    passages = skew_join(texts, suspects, ["doc_key"]).mapInArrow(
+        _cut_passages,
+        f"{_DOC_KEY}, item_key long, passage array<long>, starts array<long>, ends array<long>",
+    )
+    aligned = skew_join(stored(passages), items, ["item_key"]).mapInArrow(
+        partial(_align, rules),
+        f"{_DOC_KEY}, item_key long, item_id long, score long, similarity double, start long, "
+        "end long",
+    )
+    best = F.min(F.struct(-F.col("score"), "start", "end", "score", "similarity")).alias("best")
+    return aligned.groupBy("doc_key", "item_key", "item_id").agg(best).select("*", "best.*")
+
+
+def _item_words(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    items = require_columns(benchmark, ["item_id", "text"], "benchmark")
+    return items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
+        partial(_hash_items, rules.seed_words), "item_id long, words array<long>, grams array<long>"
     )
 
 
-def _seeds(items: DataFrame, rules: MatchRules) -> DataFrame:
-    """The items' n-grams, each with its ``offsets`` in the item and the item's seed count."""
+def _seeded_items(texts: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each distinct item with its ``words`` and ``grams``, and which of the grams ``is_seed``.
+
+    The corpus is counted only for the n-grams that the items leave in the running.
+    """
+    items = checkpointed(
+        _item_words(benchmark, rules)
+        .groupBy("words", "grams")
+        .agg(F.min("item_id").alias("item_id"))
+        .withColumn("item_key", F.xxhash64("words"))
+    )
+    is_short = F.size("words") < max(rules.min_item_words, 1)
+    if short := items.where(is_short).count():
+        _log.warning("%d distinct items are too short to be searched; see unsearched_items", short)
+    items = items.where(~is_short)
+
+    grams = items.selectExpr("item_key", "explode(array_distinct(grams)) AS gram")
+    least_shared = "min(count) OVER (PARTITION BY item_key)"
+    unshared = checkpointed(
+        skew_join(grams, grams.groupBy("gram").count(), ["gram"])
+        .withColumn("most", F.expr(f"greatest({least_shared}, {rules.max_items})"))
+        .where("count <= most")
+        .select("item_key", "gram")
+    )
+    found = _hits(texts, unshared, _gram_sizes(items, rules), once_per_text=True)
+    counts = (
+        skew_join(unshared, found.groupBy("gram").count(), ["gram"], "left")
+        .fillna({"count": 0})
+        .groupBy("item_key")
+        .agg(F.expr("sort_array(collect_list(struct(gram, count))) AS counts"))
+    )
     return checkpointed(
-        items.select("item_key", "text")
-        .mapInArrow(
-            partial(_ngrams, rules.seed_words, None), "item_key long, gram long, position long"
+        items.join(counts, "item_key").mapInArrow(
+            partial(_choose_seeds, rules),
+            "item_key long, words array<long>, grams array<long>, item_id long, "
+            "is_seed array<boolean>",
         )
-        .groupBy("item_key", "gram")
-        .agg(F.collect_list("position").alias("offsets"))
-        .withColumn("item_seeds", F.expr("count(*) OVER (PARTITION BY item_key)"))
     )
 
 
-def _seeded_pairs(texts: DataFrame, seeds: DataFrame, rules: MatchRules) -> DataFrame:
-    """Documents and items that share enough seeds, with the words at which the item would begin."""
-    hits = texts.mapInArrow(
-        partial(_ngrams, rules.seed_words, _shared_filter(seeds)),
-        "doc_key struct<doc_id long, text_hash long>, gram long, position long",
+def _seeded_pairs(texts: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Documents and items with enough seeds close together, and where the item would begin.
+
+    A seed that an item repeats counts at its first place, so hits never multiply.
+    """
+    seeds = checkpointed(
+        items.selectExpr("item_key", "size(words) AS n_words", "is_seed", "posexplode(grams)")
+        .where("is_seed[pos]")
+        .groupBy("item_key", "n_words", F.col("col").alias("gram"))
+        .agg(F.min("pos").alias("offset"))
+        .withColumn("needed", F.expr("int(count(*) OVER (PARTITION BY item_key))"))
+        .withColumn("needed", F.least("needed", F.lit(rules.min_seeds)))
     )
+    hits = _hits(texts, seeds, _gram_sizes(items, rules), once_per_text=False)
+    close = f"(diagonal, i) -> get(diagonals, i + needed - 1) - diagonal <= {rules.band}"
     return (
-        skew_join(hits, broadcast_if_small(seeds, KEY_BYTES + 8 * F.size("offsets")), ["gram"])
-        .withColumn("offset", F.explode("offsets"))
-        .groupBy("doc_key", "item_key", "item_seeds")
-        .agg(
-            F.size(F.collect_set("gram")).alias("shared"),
-            F.collect_set(F.col("position") - F.col("offset")).alias("diagonals"),
-        )
-        .where(F.col("shared") >= F.least("item_seeds", F.lit(rules.min_seeds)))
+        skew_join(hits, broadcast_if_small(seeds, KEY_BYTES), ["gram"])
+        .groupBy("doc_key", "item_key", "n_words", "needed")
+        .agg(F.expr("collect_set(struct(position - offset AS diagonal, offset)) AS hits"))
+        .where("size(array_distinct(hits.offset)) >= needed")
+        .withColumn("diagonals", F.sort_array("hits.diagonal"))
+        .withColumn("diagonals", F.expr(f"array_distinct(filter(diagonals, {close}))"))
+        .where("size(diagonals) > 0")
     )
 
 
-def _shared_filter(grams: DataFrame) -> Broadcast:
-    return grams.sparkSession.sparkContext.broadcast(build_filter(grams, "gram"))
+def _gram_sizes(items: DataFrame, rules: MatchRules) -> list[int]:
+    if rules.min_item_words >= rules.seed_words:
+        return [rules.seed_words]
+    sizes = items.select(F.least(F.size("words"), F.lit(rules.seed_words))).distinct()
+    return [size for (size,) in sizes.collect()]
+
 
+def _hits(texts: DataFrame, grams: DataFrame, sizes: list[int], once_per_text: bool) -> DataFrame:
+    """Where the texts hold one of the stored ``grams``, and a few places where they do not."""
+    wanted = texts.sparkSession.sparkContext.broadcast(build_filter(grams, "gram"))
+    search = partial(_search, wanted, sizes, once_per_text)
+    return texts.mapInArrow(search, f"{_DOC_KEY}, gram long, position long")
 
-def _ngrams(n: int, wanted: Broadcast | None, batches: Batches) -> Batches:
-    """Each text's first column, with those n-grams that may be ``wanted`` and their positions."""
+
+def _hash_items(seed_words: int, batches: Batches) -> Batches:
     hasher = WordHasher()
     for batch in slices(batches):
-        words = hasher.split(batch["text"].to_pylist())
-        grams, places = words.ngrams(n)
-        if wanted is not None:
-            kept = possible_members(wanted.value, grams)
-            grams, places = grams[kept], places[kept]
-        rows = words.text_index[places]
+        split = hasher.split(batch["text"].to_pylist())
+        words = [split.hashes[split.of_text(row)] for row in range(len(batch))]
+        grams = [ngram_hashes(own, min(seed_words, len(own))) for own in words]
         yield pa.record_batch(
-            [batch[0].take(rows), grams.view(np.int64), places - words.first[rows]],
-            [batch.schema.names[0], "gram", "position"],
+            {"item_id": batch["item_id"], "words": _lists(words), "grams": _lists(grams)}
         )
 
 
-def _align(rules: MatchRules, batches: Batches) -> Batches:
+def _search(wanted: Broadcast, sizes: list[int], once_per_text: bool, batches: Batches) -> Batches:
     hasher = WordHasher()
     for batch in slices(batches):
         words = hasher.split(batch["text"].to_pylist())
-        copies = []
-        for row, listed in enumerate(batch["items"]):
-            own, items = words.of_text(row), listed.as_py()
-            item_words = hasher.split([item["text"] for item in items])
-            for index, item in enumerate(items):
-                wanted = item_words.hashes[item_words.of_text(index)]
-                document, needed = words.hashes[own], rules.least_score(len(wanted))
-                score, first, end = _best_passage(wanted, document, item["diagonals"], needed)
-                if score >= needed:
-                    span = words.starts[own][first], words.ends[own][end - 1]
-                    copies.append((row, item["item_id"], score, score / MATCH / len(wanted), *span))
-        if copies:
-            rows, item_ids, *measures = zip(*copies)
-            keys = batch["doc_key"].take(list(rows))
+        for grams, places in map(words.ngrams, sizes):
+            kept = possible_members(wanted.value, grams)
+            grams, places = grams[kept].view(np.int64), places[kept]
+            rows = words.text_index[places]
+            if once_per_text:
+                (rows, grams), first = np.unique([rows, grams], axis=1, return_index=True)
+                places = places[first]
             yield pa.record_batch(
-                [keys, pa.array(item_ids, pa.int64()), *map(pa.array, measures)],
-                ["doc_key", "item_id", "score", "similarity", "start", "end"],
+                [batch["doc_key"].take(rows), grams, places - words.first[rows]],
+                ["doc_key", "gram", "position"],
             )
 
 
-def _best_passage(
-    item: np.ndarray, document: np.ndarray, diagonals: list[int], needed: float
-) -> Alignment:
-    """Align around every seed, leaving room for the item to have doubled in length either way.
+def _choose_seeds(rules: MatchRules, batches: Batches) -> Batches:
+    """A word is as frequent as its most frequent n-gram. Its level is the median around it.
 
-    Passages that cannot reach the ``needed`` score are passed over.
+    A median follows any rise that is wider than half its window. So a much-copied passage stays
+    seeded even in a long item, while a short phrase stands out.
     """
-    begins = np.sort(diagonals)
-    best = Alignment(0, 0, 0)
-    for group in np.split(begins, np.flatnonzero(np.diff(begins) > 3 * len(item)) + 1):
-        low, high = max(0, group[0] - len(item)), group[-1] + 2 * len(item)
-        if score_bound(item, document[low:high]) < needed:
-            continue
-        score, start, end = smith_waterman(item, document[low:high])
-        if score > best.score:
-            best = Alignment(score, low + start, low + end)
-    return best
+    for batch in batches:
+        chosen = []
+        for words, grams, counted in zip(batch["words"], batch["grams"], batch["counts"]):
+            grams, size = grams.values.to_numpy(), len(words) - len(grams) + 1
+            unshared, counts = (column.to_numpy() for column in counted.values.flatten())
+            places = np.searchsorted(unshared, grams).clip(max=len(unshared) - 1)
+            is_unshared = unshared[places] == grams
+            counts = counts[places[is_unshared]]
+
+            of_words = sliding_window_view(np.pad(counts, size - 1), size).max(axis=1)
+            width = min(rules.surroundings, len(of_words))
+            medians = np.median(sliding_window_view(of_words, width), axis=1)
+            levels = medians.take(np.arange(len(counts)) + size // 2 - width // 2, mode="clip")
+            most = np.maximum(rules.rare_documents, rules.contrast * levels)
+            is_seed = is_unshared.copy()
+            is_seed[is_unshared] = counts <= most
+            chosen.append(is_seed)
+        is_seed = pa.array(chosen, pa.list_(pa.bool_()))
+        yield batch.drop_columns("counts").append_column("is_seed", is_seed)
+
+
+def _cut_passages(batches: Batches) -> Batches:
+    """The words around each group of seeds, with room for the item to have doubled either way."""
+    hasher = WordHasher()
+    for batch in slices(batches):
+        words = hasher.split(batch["text"].to_pylist())
+        cuts = []
+        for row, items in enumerate(batch["items"].to_pylist()):
+            first, last = words.first[row : row + 2]
+            for item in items:
+                begins, size = first + np.array(item["diagonals"]), item["n_words"]
+                for group in np.split(begins, np.flatnonzero(np.diff(begins) > 3 * size) + 1):
+                    span = slice(max(first, group[0] - size), min(last, group[-1] + 2 * size))
+                    cuts.append((row, item["item_key"], span))
+        rows, keys, spans = map(list, zip(*cuts))
+        columns = {"passage": words.hashes, "starts": words.starts, "ends": words.ends}
+        yield pa.record_batch(
+            {"doc_key": batch["doc_key"].take(rows), "item_key": keys}
+            | {name: _lists([whole[span] for span in spans]) for name, whole in columns.items()}
+        )
+
+
+def _align(rules: MatchRules, batches: Batches) -> Batches:
+    for batch in batches:
+        copies = []
+        for row in range(len(batch)):
+            item, is_seed, passage, starts, ends = (
+                batch[name][row].values.to_numpy(zero_copy_only=False)
+                for name in ["words", "is_seed", "passage", "starts", "ends"]
+            )
+            if copy := _copy_in(passage, item, is_seed, rules):
+                similarity = copy.score / MATCH / len(item)
+                copies.append((row, copy.score, similarity, starts[copy.start], ends[copy.end - 1]))
+        if copies:
+            rows, *measures = map(list, zip(*copies))
+            keys = batch.select(["doc_key", "item_key", "item_id"]).take(rows)
+            names = [*keys.schema.names, "score", "similarity", "start", "end"]
+            yield pa.record_batch([*keys.columns, *measures], names)
+
+
+def _copy_in(
+    passage: np.ndarray, item: np.ndarray, is_seed: np.ndarray, rules: MatchRules
+) -> Alignment | None:
+    """The best alignment, if it shows a copy or an excerpt."""
+    if score_bound(item, passage) < rules.least_score(len(item)):
+        return None
+    is_own = np.convolve(is_seed, np.ones(len(item) - len(is_seed) + 1)) > 0
+    whole = smith_waterman(item, passage)
+    own = whole if is_own.all() else smith_waterman(item, passage, counts=is_own)
+    is_copy = whole.score >= rules.copy_score(len(item))
+    is_copy &= own.score >= MATCH * rules.min_similarity * is_own.sum()
+    return whole if is_copy or own.score >= MATCH * rules.sure_words else None
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    return pa.array([values.view(np.int64) for values in arrays], pa.list_(pa.int64()))

@@ -36,11 +36,8 @@ class Words:
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every ``n`` words in a row within one text, and the index of its first."""
-        count = max(len(self.hashes) - n + 1, 0)
-        grams = self.hashes[:count].copy()
-        for shift in range(1, n):
-            grams *= np.uint64(_BASE)
-            grams += self.hashes[shift : shift + count]
+        grams = ngram_hashes(self.hashes, n)
+        count = len(grams)
         places = np.flatnonzero(self.text_index[:count] == self.text_index[n - 1 : n - 1 + count])
         return grams[places], places
 
@@ -91,6 +88,16 @@ class WordHasher:
             self._inverse_powers = np.cumprod(np.full(length, pow(_BASE, -1, 1 << 64), np.uint64))
 
 
+def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of every ``n`` words in a row."""
+    count = max(len(hashes) - n + 1, 0)
+    grams = hashes[:count].copy()
+    for shift in range(1, n):
+        grams *= np.uint64(_BASE)
+        grams += hashes[shift : shift + count]
+    return grams
+
+
 def _code_of(character: str) -> int:
     if unicodedata.category(character)[0] not in "LMN":
         return _SEPARATOR

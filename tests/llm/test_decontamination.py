@@ -1,6 +1,7 @@
 """Planted copies of benchmark items, and the alignment against the textbook recurrence."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,10 +12,13 @@ from stockcurves.llm import documents as shared
 from stockcurves.llm.alignment import GAP, MATCH, MISMATCH, score_bound, smith_waterman
 from stockcurves.llm.decontamination import (
     MatchRules,
+    candidate_pairs,
     contaminated_passages,
     contamination_report,
     decontaminate,
+    unsearched_items,
 )
+from stockcurves.llm.queries import benchmark_contamination
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, prose, with_clashes
 
 ITEMS = {item_id: prose(("item", item_id), 40) for item_id in range(8)}
@@ -106,6 +110,75 @@ def test_differently_edited_copies_in_a_third_of_all_documents_do_not_hide_each_
     assert {(row.doc_id, row.item_id): row.score for row in found} == expected
 
 
+def test_a_stock_phrase_in_all_items_and_documents_makes_no_candidates(spark):
+    def words(seed: object, count: int) -> str:
+        return " ".join(f"w{n}" for n in random.Random(str(seed)).choices(range(5000), k=count))
+
+    phrase = "which of the following is"
+    items = [(i, f"{phrase} {words(('item', i), 20)}") for i in range(2000)]
+    rows = [(i, f"{words(i, 30)} {phrase if i % 50 else items[i][1]} too") for i in range(1000)]
+    pairs = candidate_pairs(documents(spark, rows), benchmark_of(spark, items)).collect()
+    assert sorted(map(tuple, pairs)) == [(i, i) for i in range(0, 1000, 50)]
+
+
+def test_stock_words_are_no_evidence_but_a_much_copied_excerpt_is(spark):
+    instruction, proverb = (" ".join(f"{kind}{n}" for n in range(15)) for kind in ["do", "say"])
+    long_item = " ".join(f"long{n}" for n in range(5000))
+    excerpt = " ".join(long_item.split()[2000:2030])
+    items = [(i, f"{instruction} {prose(('asked', i), 4 + i)} q{i}") for i in range(100)]
+    items += [(100, f"{ITEMS[0]} {proverb} {ITEMS[1]}"), (101, long_item)]
+    inserts = [instruction, proverb, excerpt] * 50 + [items[i][1] for i in (0, 99, 100, 101)]
+    rows = [(i, f"{prose(i, 30)} {insert} end") for i, insert in enumerate(inserts)]
+    found = contaminated_passages(documents(spark, rows), benchmark_of(spark, items)).collect()
+    expected = [(i, 101) for i in range(2, 150, 3)] + [(150, 0), (151, 99), (152, 100), (153, 101)]
+    assert sorted(row[:2] for row in found) == expected
+
+
+def test_recall_of_heavily_edited_copies_against_aligning_every_pair(spark):
+    items = {i: prose(("edited", i), 15 + 3 * i) for i in range(20)}
+    texts = [f"{prose(i, 9)} {edited(items[i % 20], 0.1 + i / 500, i)}" for i in range(200)]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, words in zip(items, map(str.split, items.values()))
+        if full_matrix_score(words, text.split()) >= MatchRules().least_score(len(words))
+    }
+    docs = documents(spark, enumerate(texts))
+    found = contaminated_passages(docs, benchmark_of(spark, items.items())).collect()
+    assert {row[:2] for row in found} <= expected
+    assert len(found) >= 0.97 * len(expected) > 170
+
+
+def test_a_long_item_is_aligned_in_linear_memory():
+    item, passage = np.arange(5000), np.arange(-70_000, 80_000)
+    tracemalloc.start()
+    assert score_bound(item, passage) == MATCH * 5000
+    assert smith_waterman(item[:50], passage) == (MATCH * 50, 70_000, 70_050)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * passage.nbytes
+
+
+def test_short_items_are_reported_or_on_request_searched_whole(spark):
+    benchmark = benchmark_of(spark, [(1, "Zebra crossing"), (2, "quux"), (3, None), (4, ITEMS[0])])
+    assert sorted(map(tuple, unsearched_items(benchmark).collect())) == [(1, 2), (2, 1), (3, 0)]
+    docs = documents(spark, [(1, "a zebra, crossing here"), (2, "QUUX"), (3, "crossing a zebra")])
+    found = contaminated_passages(docs, benchmark, MatchRules(min_item_words=1)).collect()
+    assert sorted(row[:2] for row in found) == [(1, 1), (2, 2)]
+
+
+def test_the_query_flags_the_sample_documents_that_hold_an_item(spark, small_dir):
+    texts, items = (
+        dict(row[:2] for row in spark.read.parquet(f"{small_dir}/{name}.parquet").collect())
+        for name in ["documents", "benchmark"]
+    )
+    leaks = {key for key, text in texts.items() if any(item in text for item in items.values())}
+    report = benchmark_contamination(spark, small_dir).collect()
+    flagged = {row.doc_id for row in report if row.contaminated}
+    assert len(report) == len(texts) and len(flagged - leaks) <= len(leaks) / 10
+    assert leaks and all(row.similarity == 1 for row in report if row.doc_id in leaks)
+
+
 def test_odd_rows_are_judged_by_their_own_whole_text(spark):
     shouted = ITEMS[1].upper().replace(" ", " — ")
     leaks = [(None, ITEMS[0]), (-8, f"😀 {shouted}!"), (5, f"{LONG_TEXT} {ITEMS[2]}")] * 2
