@@ -8,12 +8,16 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
 TOP = "#top"
 
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+
 _BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
@@ -43,6 +47,14 @@ _FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar topbar werbung widget""".split()
 )
 
+# Words that only say where or how something is laid out. With any other word beside it, as in
+# ``binary-search``, one of the above may just as well name the subject of a text.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box button buttons container content entry form inline
+    inner item items left link links list main media page panel post posts right section site slot
+    stories top unit wrap wrapper""".split()
+)
+
 # Elements that head a part of the article itself, and so may be labelled as a header.
 _CAPTIONS = frozenset("caption dt h2 h3 h4 h5 h6 th thead tr".split())
 
@@ -62,15 +74,33 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
 _LABEL_WORD = re.compile(r"(?<![^\W_])[A-Za-z]*+\d++[A-Za-z][^\W_]*|[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Furniture(IntEnum):
+    """How clearly its markup says that an element is a menu, an advert or the like."""
+
+    NO = 0
+    HINTED = 1
+    DECLARED = 2
+
+
+class _Label(NamedTuple):
+    """The words that name an element. ``anchor`` has those of an id that alone marks furniture."""
+
+    words: tuple[str, ...] = ()
+    furniture: Furniture = Furniture.NO
+    anchor: frozenset[str] = frozenset()
+    is_hidden: bool = False
+
+
 @dataclass(slots=True)
 class Role:
     """The ``count`` elements of a page that share a path, the first at ``position``."""
 
     parent: int | None
     tag: str
-    is_furniture: bool
+    furniture: Furniture
     position: int
     count: int = 0
+    anchor: frozenset[str] = frozenset()
 
 
 class Block(NamedTuple):
@@ -98,13 +128,15 @@ class _Element(NamedTuple):
     table_part: str = ""
     in_link: bool = False
     is_hidden: bool = False
+    is_aside: bool = False
 
 
 def parse_page(markup: str, site: int = 0) -> Page:
     """Split ``markup``, however broken, in time linear in its length.
 
     Character references are decoded and white space is reduced to single spaces. Scripts, styles,
-    comments, controls and hidden elements give no text. Roles are particular to ``site``.
+    comments, controls and hidden elements give no text. Nor does an inline element that is declared
+    as furniture and stands alone, but within other text it stays. Roles are particular to ``site``.
     """
     reader, read = _Reader(site), 0
     for match in _MARKUP.finditer(markup):
@@ -140,10 +172,10 @@ def _decoded(text: str) -> str:
 class _Reader:
     def __init__(self, site: int):
         top = token_of(0, str(site))
-        self.page = Page({top: Role(None, TOP, False, -1, 1)})
+        self.page = Page({top: Role(None, TOP, Furniture.NO, -1, 1)})
         self._open = [_Element(TOP, top, {})]
         self._open_tags = Counter()
-        self._parts, self._linked, self._position = [], 0, 0
+        self._parts, self._linked, self._position, self._has_own_text = [], 0, 0, False
 
     def add_text(self, text: str, position: int) -> None:
         element = self._open[-1]
@@ -152,18 +184,19 @@ class _Reader:
             self._parts.append(text)
             self._linked += len(text) * element.in_link
             self._position = position
+            self._has_own_text = self._has_own_text or not (element.is_aside or text.isspace())
 
     def end_block(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
+            if self._has_own_text and (text := " ".join("".join(self._parts).split())):
                 unlinked = max(0, len(text) - self._linked)
                 self.page.blocks.append(Block(self._open[-1].role, text, unlinked, self._position))
-            self._parts, self._linked = [], 0
+                self._note_anchor(self.page.roles[self._open[-1].role], text)
+            self._parts, self._linked, self._has_own_text = [], 0, False
 
     def open(self, tag: str, attributes: str, position: int) -> None:
-        words, is_hidden = _label(attributes) if _TELLING.search(attributes) else ((), False)
-        telling = set(words) - {"header"} if tag in _CAPTIONS else words
-        is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(telling)
+        label = _label(tag, attributes) if _TELLING.search(attributes) else _Label()
+        is_hidden, is_aside = label.is_hidden, False
         if tag in _BLOCKS:
             self.end_block()
             self.close("p")
@@ -171,16 +204,20 @@ class _Reader:
                 self.close(inner)
             while (inner := self._open[-1].table_part) in _ENDS_TABLE_PART.get(tag, ()):
                 self.close(inner)
-            role, children = self._role(tag, words, is_furniture, position), {}
+            role, children = self._role(tag, label, position), {}
         elif attributes.endswith("/") and tag != "a":
             return
         else:
             role, children = self._open[-1].role, self._open[-1].children
-            is_hidden |= is_furniture and not (self._open_tags["pre"] or self._open_tags["code"])
+            if not (self._open_tags["pre"] or self._open_tags["code"]):
+                is_hidden |= tag in _FURNITURE_TAGS
+                in_layout = self.page.roles[role].tag in (TOP, "article", "div", "main", "section")
+                is_aside = in_layout and label.furniture == Furniture.DECLARED
         outer = self._open[-1]
         in_link = outer.in_link or (tag == "a" and "href" in attributes.lower())
         part = tag if tag in _TABLE_PARTS else outer.table_part
-        self._open.append(_Element(tag, role, children, part, in_link, outer.is_hidden | is_hidden))
+        unread = outer.is_hidden or is_hidden, outer.is_aside or is_aside
+        self._open.append(_Element(tag, role, children, part, in_link, *unread))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -195,25 +232,48 @@ class _Reader:
             if closed == tag:
                 return
 
-    def _role(self, tag: str, words: tuple[str, ...], is_furniture: bool, position: int) -> int:
+    def _role(self, tag: str, label: _Label, position: int) -> int:
         """Layout elements without a label are told apart by their place among their like."""
-        outer, step = self._open[-1], " ".join(("<", tag, *words))
-        if not words and tag in _NUMBERED:
+        outer, step = self._open[-1], " ".join(("<", tag, *label.words))
+        if not label.words and tag in _NUMBERED:
             outer.children[tag] = place = outer.children.get(tag, 0) + 1
             step += f" {place}"
         role = token_of(outer.role, step)
         if role not in self.page.roles:
-            self.page.roles[role] = Role(outer.role, tag, is_furniture, position)
+            furniture = Furniture.DECLARED if tag in _FURNITURE_TAGS else label.furniture
+            self.page.roles[role] = Role(outer.role, tag, furniture, position, 0, label.anchor)
         self.page.roles[role].count += 1
         return role
 
+    def _note_anchor(self, role: Role, text: str) -> None:
+        """An id that repeats the heading of its section may be no more than a link target."""
+        if role.tag in HEADINGS and (section := self.page.roles[role.parent]).anchor:
+            if section.tag in CONTAINERS and section.anchor == _words_of(text):
+                section.furniture = Furniture.HINTED
 
-def _label(attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The words that name an element, and whether it is hidden."""
+
+def _label(tag: str, attributes: str) -> _Label:
+    """The id of a heading or a paragraph is a link target, and names nothing."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    label = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _LABEL_WORD.findall(_STATE_CLASS.sub("", label))}
+    kinds = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
+    names = list(map(_words_of, _STATE_CLASS.sub("", kinds).split()))
+    own = _words_of("" if tag in HEADINGS or tag == "p" else values.get("id", ""))
+    by_kind = max((_furniture(tag, name) for name in names), default=Furniture.NO)
+    furniture = max(by_kind, _furniture(tag, own))
+
     # Short numbers in a class tell columns apart; long ones, and those in ids, tell pages apart.
-    words.update(re.findall(r"(?<=[A-Za-z])\d{1,2}(?!\d)", values.get("class", "")))
+    words = own.union(*names, re.findall(r"(?<=[A-Za-z])\d{1,2}(?!\d)", values.get("class", "")))
     is_hidden = "hidden" in values or bool(_UNSEEN_STYLE.search(values.get("style", "")))
-    return tuple(sorted(words)), is_hidden
+    anchor = own if furniture > by_kind else frozenset()
+    return _Label(tuple(sorted(words)), furniture, anchor, is_hidden)
+
+
+def _furniture(tag: str, name: frozenset[str]) -> Furniture:
+    telling = name - {"header"} if tag in _CAPTIONS else name
+    if _FURNITURE_WORDS.isdisjoint(telling):
+        return Furniture.NO
+    return Furniture.HINTED if name - _FURNITURE_WORDS - _LAYOUT_WORDS else Furniture.DECLARED
+
+
+def _words_of(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _LABEL_WORD.findall(name)))

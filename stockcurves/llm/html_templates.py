@@ -10,7 +10,8 @@ host's pages never have to meet, however many there are.
 
 A null ``html`` is empty, and pages without a host count as one site. A page whose host has no
 template is judged by its own markup. Each row gets its own result, even if its id is null or
-repeats. Other columns are ignored.
+repeats, and an empty table gives an empty one. Of equally heavy slots the first is the article.
+Other columns are ignored.
 """
 
 from collections.abc import Iterator
@@ -52,7 +53,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     pages, templates = _scoped(_by_site(pages), templates)
     by_scope = checkpointed(
         templates.groupBy("scope").agg(
-            F.expr("collect_list(struct(token, is_text, is_record, slot_chars)) AS template")
+            F.expr("collect_list(struct(token, is_text, is_record, slot_chars, pages)) template")
         )
     )
     by_scope = broadcast_if_small(by_scope, KEY_BYTES * (1 + F.size("template")))
@@ -66,9 +67,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 def deduce_templates(pages: DataFrame, min_share: float = 0.1, sure_pages: int = 8) -> DataFrame:
     """The template of each ``site``, the hash of a host, with a row per role and constant text.
 
-    A row has the ``token``, its ``parent`` role, its ``class_id`` if that is valid, and the
-    ``parent_class`` in which it nests. Roles have their mean variable text on a page,
-    ``slot_chars``, and say whether they are a repeated record.
+    A row has the ``token``, its number of ``pages``, its ``parent`` role, its ``class_id`` if that
+    is valid, and the ``parent_class`` in which it nests. Roles have their mean variable text on a
+    page, ``slot_chars``, and say whether they are a repeated record.
 
     Every token on two different pages counts, so a host's template covers all of its layouts.
     Constant text may stand among variable text in one role only if at least ``sure_pages`` bear
@@ -109,6 +110,7 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, sure_pages: int =
             "parent_class",
             "slot_chars",
             "is_record",
+            "pages",
         )
     )
 
@@ -272,4 +274,5 @@ def _template(rows: list[dict]) -> Template:
         fixed=frozenset(row["token"] for row in rows if row["is_text"]),
         slots={row["token"]: row["slot_chars"] for row in rows if not row["is_text"]},
         records=frozenset(row["token"] for row in rows if row["is_record"]),
+        pages={row["token"]: row["pages"] for row in rows},
     )

@@ -1,15 +1,23 @@
-"""Picking the article out of the slots that a site's template leaves open on one page."""
+"""Picking the article out of the slots that a site's template leaves open on one page.
+
+Labels and weights serve to find the article's slot. All that lies in it is then kept, except what
+the markup plainly declares as furniture, and what the template shows to be: a notice, or an element
+with a suspect label, on most of the pages that have the slot.
+"""
 
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from stockcurves.llm.html_blocks import Block, Page, token_of
+from stockcurves.llm.html_blocks import CONTAINERS, HEADINGS, TOP, Block, Furniture, Page, token_of
 
-_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 _SECTIONS = frozenset(["article", "main", "section"])
-_CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+_PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
+# Constant text in these is part of every article, like the heading "Ingredients" in recipes.
+_OUTLINE_TAGS = frozenset("blockquote dl figure ol pre table ul".split())
+
+_SENTENCE_ENDS = tuple(".!?…。")
 
 # Headings that announce what readers wrote, with or without their number.
 _DISCUSSION = re.compile(
@@ -35,12 +43,18 @@ class Template:
     """What is known of a site; nothing, by default.
 
     ``fixed`` holds the tokens of its constant texts, ``slots`` each role's usual amount of variable
-    text on a page, and ``records`` the roles that repeat with several slots each.
+    text on a page, ``records`` the roles that repeat with several slots each, and ``pages`` the
+    number of pages that have each token.
     """
 
     fixed: frozenset[int] = frozenset()
     slots: Mapping[int, float] = field(default_factory=dict)
     records: frozenset[int] = frozenset()
+    pages: Mapping[int, int] = field(default_factory=dict)
+
+    def comes_with(self, token: int, slot: int) -> bool:
+        """Whether most of the pages that have the role ``slot`` also have ``token``."""
+        return 2 * self.pages.get(token, 0) > self.pages.get(slot, 0)
 
 
 def main_text(page: Page, template: Template) -> str:
@@ -54,14 +68,85 @@ def main_text(page: Page, template: Template) -> str:
         template, variable = Template(), blocks
         root = _main_slot(page, blocks, template)
 
-    inside, links = _below(page, [root]), _link_lists(page, variable, root)
-    body = [block for block in variable if block.role in inside and block.role not in links]
+    inside = _below(page, [root])
+    furniture = furniture - inside | _furniture_within(page, template, root, furniture & inside)
+    body = _slot_blocks(page, template, root, inside - furniture)
     body += _own_headings(page, furniture, inside)
     if body and not any(page.roles[block.role].tag == "h1" for block in body):
-        body += _headline_before(page, template, furniture, body[0].position)
+        headline = _headline_before(page, template, furniture, body[0].position)
+        body += headline + _beside_slot(page, template, root, variable, headline)
     return "\n".join(block.text for block in sorted(set(body), key=lambda block: block.position))
 
 
+def _furniture_within(page: Page, template: Template, root: int, suspects: set[int]) -> set[int]:
+    """Of the ``suspects`` in the slot, those for which there is more than a hint."""
+    proven = {
+        role
+        for role in suspects
+        if page.roles[role].furniture == Furniture.DECLARED
+        or (page.roles[role].furniture and template.comes_with(role, root))
+    }
+    return _below(page, proven | _discussion(page) & suspects) if suspects else suspects
+
+
+def _slot_blocks(page: Page, template: Template, root: int, roles: set[int]) -> list[Block]:
+    """The blocks in ``roles`` of the slot ``root``, without the site's notices and menus.
+
+    A constant heading stays if any of the article follows it.
+    """
+    blocks = [block for block in page.blocks if block.role in roles]
+    outline = _below(page, (role for role in roles if page.roles[role].tag in _OUTLINE_TAGS))
+    notices = {
+        block
+        for block in blocks
+        if _is_fixed(block, template)
+        and block.role not in outline
+        and template.comes_with(token_of(block.role, block.text), root)
+    }
+    own = [block for block in blocks if block not in notices]
+    menus = _menus(page, template, root, own)
+    own = [block for block in own if block.role not in menus]
+    end = own[-1].position if own else 0
+    headings = (block for block in notices if page.roles[block.role].tag in HEADINGS)
+    return own + [block for block in headings if block.position < end]
+
+
+def _menus(page: Page, template: Template, root: int, blocks: list[Block]) -> set[int]:
+    """Lists of links before or after all prose, unless the template shows them to be unusual.
+
+    There are none in an ``article`` element, whose extent the page has stated itself.
+    """
+    if not blocks or page.roles[root].tag == "article":
+        return set()
+    links = _link_lists(page, blocks, root)
+    prose = [block.position for block in blocks if block.role not in links] or [0]
+    links -= {block.role for block in blocks if prose[0] < block.position < prose[-1]}
+    return {role for role in links if root not in template.pages or template.comes_with(role, root)}
+
+
+def _beside_slot(
+    page: Page, template: Template, root: int, variable: list[Block], headline: list[Block]
+) -> list[Block]:
+    """The lead between the headline and the slot, and prose in the element around both."""
+    around, start = page.roles[root].parent, page.roles[root].position
+    texts = Counter(block.role for block in variable)
+    unwanted = _below(page, {root, *template.records, *_records_of(page, texts)})
+    unwanted |= _link_lists(page, variable, around)
+    near = set()
+    if around is not None and page.roles[around].tag != TOP:
+        near = _below(page, [around])
+        if not headline or headline[0].role not in near:
+            near = {role for role in near if page.roles[role].parent == around}
+    after = headline[0].position if headline else -1
+    return [
+        block
+        for block in variable
+        if block.role not in unwanted and block.position > after
+        if (headline and block.position < start)
+        or (block.role in near and page.roles[block.role].tag in _PROSE_TAGS)
+    ]
+
+
 def _main_slot(page: Page, blocks: list[Block], template: Template) -> int | None:
     """The innermost role that holds the bulk of the variable text; none if there is no such text.
 
@@ -91,8 +176,8 @@ def _main_slot(page: Page, blocks: list[Block], template: Template) -> int | Non
         best, needed = max(inner, key=weights.__getitem__), _DOMINANT
         if weights[best] < needed * weights[root] and titles[root]:
             best, needed = max(inner, key=lambda role: (titles[role] > 0, weights[role])), _WEIGHTY
-        is_article = "p" in tags and not tags.isdisjoint(_HEADINGS)
-        is_paragraph = page.roles[best].tag not in _CONTAINERS or (
+        is_article = "p" in tags and not tags.isdisjoint(HEADINGS)
+        is_paragraph = page.roles[best].tag not in CONTAINERS or (
             "h1" in tags and best not in children
         )
         if is_article or is_paragraph or weights[best] < needed * weights[root]:
@@ -106,25 +191,26 @@ def _records_of(page: Page, texts: Counter) -> frozenset[int]:
     slots = Counter()
     for role in texts:
         about = page.roles[role]
-        if about.count > 1 and about.tag not in _HEADINGS:
+        if about.count > 1 and about.tag not in HEADINGS:
             slots[role] += 1
             slots[about.parent] += page.roles[about.parent].count == about.count
     return frozenset(role for role, count in slots.items() if count > 1)
 
 
 def _own_headings(page: Page, furniture: set[int], inside: set[int]) -> list[Block]:
-    """The slot's main heading, even if constant, and all headings in a header of its own."""
+    """The slot's main heading, even if constant, and the headings and lead in its own header."""
 
-    def is_own(role: int) -> bool:
-        about = page.roles[role]
-        if role not in furniture:
+    def is_own(block: Block) -> bool:
+        about = page.roles[block.role]
+        if block.role not in furniture:
             return about.tag == "h1"
         header = page.roles[about.parent]
         is_header = header.tag == "header" or about.tag == "h1"
-        return about.tag in _HEADINGS and is_header and header.parent in sections
+        is_lead = about.tag == "p" and not about.furniture and block.text.endswith(_SENTENCE_ENDS)
+        return (about.tag in HEADINGS or is_lead) and is_header and header.parent in sections
 
     sections = {role for role in inside - furniture if page.roles[role].tag in _SECTIONS}
-    return [block for block in page.blocks if block.role in inside and is_own(block.role)]
+    return [block for block in page.blocks if block.role in inside and is_own(block)]
 
 
 def _headline_before(page: Page, template: Template, furniture: set[int], end: int) -> list[Block]:
@@ -153,7 +239,7 @@ def _furniture(page: Page) -> set[int]:
     marked = {
         role
         for role, about in page.roles.items()
-        if about.is_furniture and not (titles[role] and chars[role] >= frame)
+        if about.furniture and not (titles[role] and chars[role] >= frame)
     }
     titled = [role for role in page.roles if titles[role]]
     if _below(page, marked).issuperset(role for role in titled if page.roles[role].tag == "h1"):
@@ -166,7 +252,7 @@ def _wrappers(page: Page, role: int | None) -> set[int]:
     """A role and the containers around it, whose labels may name all that stands beside it."""
     found = set()
     while role is not None:
-        if page.roles[role].tag in _CONTAINERS:
+        if page.roles[role].tag in CONTAINERS:
             found.add(role)
         role = page.roles[role].parent
     return found
@@ -182,7 +268,7 @@ def _discussion(page: Page) -> set[int]:
         heading = page.roles[block.role]
         if heading.tag == "h1":
             after_headline = True
-        elif after_headline and heading.tag in _HEADINGS and heading.count == 1:
+        elif after_headline and heading.tag in HEADINGS and heading.count == 1:
             if _DISCUSSION.fullmatch(block.text):
                 return {
                     role
@@ -197,7 +283,7 @@ def _link_lists(page: Page, blocks: list[Block], root: int | None) -> set[int]:
     prose = Counter()
     for block in blocks:
         about = page.roles[block.role]
-        if about.tag not in _HEADINGS and (about.tag, about.parent) != ("p", root):
+        if about.tag not in HEADINGS and (about.tag, about.parent) != ("p", root):
             prose[block.role] += block.unlinked_chars - _PROSE * len(block.text)
     return {role for role, surplus in prose.items() if surplus < 0}
 

@@ -2,12 +2,13 @@
 
 import random
 import time
+from collections import defaultdict
 
 import pytest
 
 from stockcurves.llm import documents as shared
 from stockcurves.llm import html_templates
-from stockcurves.llm.html_blocks import parse_page
+from stockcurves.llm.html_blocks import parse_page, token_of
 from stockcurves.llm.html_templates import deduce_templates, extract_main_text
 from stockcurves.llm.main_text import Template, main_text
 from stockcurves.llm.queries import page_main_text
@@ -120,6 +121,74 @@ def test_headings_of_the_article_stay_whatever_they_are_called():
     assert alone(html) == "Title\nSyntax\nOne\nComments\nTwo\nSign\n#"
 
 
+SOURCES = '<ul><li><a href="/a">First source</a><li><a href="/b">Second source</a></ul>'
+
+ARTICLE_PARTS = {
+    '<p>The <span class="search-term">needle</span> was found.</p>': "The needle was found.",
+    '<div>Press <span class="menu">File</span> first.</div>': "Press File first.",
+    '<section id="binary-search"><h2>Halving</h2><p>It is fast.</section>': "Halving\nIt is fast.",
+    '<section id="navigation"><h2>Navigation</h2><p>By stars.</section>': "Navigation\nBy stars.",
+    '<h2 id="social-security">Pensions</h2><h3><span id="ads">Ads</span></h3>': "Pensions\nAds",
+    SOURCES: "First source\nSecond source",
+    '<blockquote><a href="/said">A linked quotation</a></blockquote>': "A linked quotation",
+    '<span class="ad">Buy now</span><div class="share-bar">Share</div><p>Stays</p>': "Stays",
+}
+
+
+@pytest.mark.parametrize("part", ARTICLE_PARTS)
+def test_all_of_an_article_stays_whatever_its_labels_and_links(part):
+    html = f"<nav>Menu</nav><article><h1>Title</h1><p>Some words of text</p>{part}</article>"
+    assert alone(html) == f"Title\nSome words of text\n{ARTICLE_PARTS[part]}"
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<div><h1>Title</h1><div class="lead">The lead.</div><div class="body">{}</div></div>',
+        '<h1>Title</h1><div><p class="lead">The lead.</p><div class="body">{}</div></div>',
+        '<article><h1>Title</h1><div class="lead">The lead.</div><div>{}</div></article>',
+        "<article><header><h1>Title</h1><p>by N</p><p>The lead.</p></header>{}</article>",
+    ],
+)
+def test_a_lead_beside_a_much_longer_body_stays(frame):
+    body = [line(number, 80) for number in range(3)]
+    html = frame.format("".join(f"<p>{paragraph}</p>" for paragraph in body))
+    assert alone(f"<div>Top</div>{html}<div>End</div>") == "\n".join(["Title", "The lead.", *body])
+
+
+def test_the_template_removes_notices_from_an_article_but_not_its_outline(spark):
+    rows, expected = [], {}
+    for number in range(100):
+        part = list(ARTICLE_PARTS)[number % len(ARTICLE_PARTS)]
+        quotation = ["Words that eight authors quote"] if number < 8 else []
+        html = f"""<article><h1>Dish {number}</h1><h2>Ingredients</h2>
+            <table><tr><th>Name<th>Amount<tr><td>{line(number, 3)}<td>{number} g</table>{part}
+            {"".join(f"<div class=quoted>{text}</div>" for text in quotation)}<p>{line(number, 50)}
+            <div class="outbrain-widget">{line(-number, 9)}</div><h4>Be told</h4>
+            <div class=x>{NOTICE}</div></article>"""
+        rows.append((number, "http://a.org/", html))
+        outline = [f"Dish {number}", "Ingredients\nName\nAmount", line(number, 3), f"{number} g"]
+        expected[number] = "\n".join([*outline, ARTICLE_PARTS[part], *quotation, line(number, 50)])
+    extracted = extract_main_text(pages_of(spark, rows)).collect()
+    assert {row.page_id: row.text for row in extracted} == expected
+
+
+def test_classes_are_those_of_explicit_occurrence_vectors(spark):
+    made = [site_page(list(LAYOUTS)[number % 3], number)[0] for number in range(100, 160)]
+    pages = pages_of(spark, [(number, "http://a.org/", html) for number, html in enumerate(made)])
+    template = deduce_templates(pages).collect()
+    vectors = defaultdict(lambda: [0] * len(made))
+    for number, html in enumerate(made):
+        page = parse_page(html, template[0].site)
+        for role, about in page.roles.items():
+            vectors[role][number] = about.count
+        for block in page.blocks:
+            vectors[token_of(block.role, block.text)][number] += 1
+    classes = {(row.class_id, tuple(vectors[row.token])) for row in template if row.class_id}
+    assert len(classes) == len(dict(classes)) == len({vector for _, vector in classes}) > 5
+    assert all(row.pages == sum(map(bool, vectors[row.token])) for row in template)
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</i>", "<a b='", "<", "<!--", "<li><b>x"])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
