@@ -7,7 +7,8 @@ a bounded sample of labelled documents. Scoring reads whole texts and needs no s
 A null text is empty and has no features. Labels with a null id or a null or negative grade are
 ignored, and a text with several labels counts once, with the worst. With no labels, everything is
 harmless; with labels of one grade, everything has that grade. Each row is scored by itself, even if
-its id is null or repeats. Other columns are ignored, or passed on where documents are returned.
+its id is null or repeats, and an empty table gives an empty one. Other columns are ignored, or
+passed on where documents are returned.
 """
 
 import json
@@ -25,6 +26,7 @@ from stockcurves.llm.batches import slices
 from stockcurves.llm.documents import bounded_sample, prefer_small_batches, text_or_empty, texts_of
 from stockcurves.llm.ordinal import SparseRows, fit_cumulative_logit, sigmoid
 from stockcurves.llm.words import WordHasher
+from stockcurves.operators.balance import spread
 from stockcurves.workspace import checkpointed
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,12 +39,11 @@ _PROBE_BITS = 20
 class Training:
     """The bounds of a fit.
 
-    It uses at most ``max_rows`` labelled documents and the ``max_features`` features that part the
-    grades best, with a z-score from ``min_z``. A higher ``penalty`` keeps fewer of them.
+    It uses at most ``max_rows`` labelled texts, and every feature of theirs that parts the grades
+    with a z-score from ``min_z``. A higher ``penalty`` leaves more of their weights at zero.
     """
 
     max_rows: int = 20_000
-    max_features: int = 10_000
     min_z: float = 3.0
     penalty: float = 0.5
 
@@ -138,6 +139,10 @@ def _training_rows(
     sample = checkpointed(
         texts_of(docs).join(drawn, "doc_id").groupBy("text").agg(F.max("grade").alias("grade"))
     )
+    # One labelled id may stand for many texts.
+    if (texts := sample.count()) > training.max_rows:
+        by_text = sample.withColumn("doc_id", F.xxhash64("text"))
+        sample = checkpointed(spread(bounded_sample(by_text, training.max_rows, texts), ["doc_id"]))
     features = _screened_features(sample, training)
     rows = (
         sample.withColumn("order", F.xxhash64("text"))
@@ -168,8 +173,8 @@ def _screened_features(sample: DataFrame, training: Training) -> np.ndarray:
     def z_score(threshold: int) -> Column:
         share = sum(count for grade, count in by_grade.items() if grade > threshold) / total
         above = F.sum(F.when(F.col("grade") > threshold, F.col("texts")).otherwise(0))
-        spread = F.sqrt(share * (1 - share) * texts * (1 - texts / total))
-        return F.try_divide(F.abs(above - texts * share), spread)
+        deviation = F.sqrt(share * (1 - share) * texts * (1 - texts / total))
+        return F.try_divide(F.abs(above - texts * share), deviation)
 
     z = F.greatest(F.lit(0), *map(z_score, sorted(by_grade)[:-1]))
     chosen = (
@@ -177,8 +182,7 @@ def _screened_features(sample: DataFrame, training: Training) -> np.ndarray:
         .groupBy("feature")
         .agg(texts.alias("texts"), F.round(z, 6).alias("z"))
         .where((F.col("texts") > 1) & (F.col("z") >= training.min_z))
-        .orderBy(F.desc("z"), "feature")
-        .limit(training.max_features)
+        .select("feature")
     )
     return np.sort(chosen.toArrow()["feature"].to_numpy())
 

@@ -8,7 +8,9 @@ import random
 import numpy as np
 import pytest
 
+from stockcurves.llm import toxicity
 from stockcurves.llm.ordinal import SparseRows, fit_cumulative_logit
+from stockcurves.llm.queries import toxicity_severity
 from stockcurves.llm.toxicity import (
     SeverityModel,
     Training,
@@ -52,6 +54,47 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_its_data():
     np.testing.assert_allclose(fitted, [*weights, *thresholds], atol=0.1)
 
 
+def test_the_fit_reaches_the_optimum_of_plain_gradient_descent():
+    chance, penalty = np.random.default_rng(1), 2.0
+    dense = chance.poisson(0.4, (300, 6)).astype(float)
+    ranks = np.searchsorted([0, 1.5], dense @ [1.5, -1, 0, 0, 0.5, 0] + chance.logistic(size=300))
+    weights, thresholds, rate = np.zeros(6), np.array([0.0, 1.0]), 2e-3
+    for _ in range(5000):
+        bounds = np.array([-np.inf, *thresholds, np.inf])
+        lower, upper = (1 / (1 + np.exp(dense @ weights - bounds[ranks + up])) for up in (0, 1))
+        at_lower, at_upper = (side * (1 - side) / (upper - lower) for side in (lower, upper))
+        thresholds += rate * (np.bincount(ranks, at_upper)[:-1] - np.bincount(ranks, at_lower)[1:])
+        weights -= rate * (dense.T @ (at_upper - at_lower) + 0.01 * weights)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * penalty, 0)
+    rows, columns = dense.nonzero()
+    matrix = SparseRows(rows, columns, dense[rows, columns], dense.shape)
+    fitted = np.concatenate(fit_cumulative_logit(matrix, ranks, penalty, tolerance=1e-10))
+    np.testing.assert_allclose(fitted, [*weights, *thresholds], atol=1e-4)
+
+
+def test_every_screened_feature_is_fitted_and_the_sample_stays_bounded(spark, monkeypatch):
+    shapes = []
+
+    def record(matrix, ranks, penalty):
+        shapes.append(matrix.shape)
+        return np.zeros(matrix.shape[1]), np.zeros(1)
+
+    monkeypatch.setattr(toxicity, "fit_cumulative_logit", record)
+    rich = " ".join(f"abuse{number}" for number in range(12_000))
+    rows = [(1, f"{rich} {n}") for n in range(30)] + [(2, f"harmless {n}") for n in range(90)]
+    fit_severity(documents(spark, rows), labels_of(spark, [(1, 1), (2, 0)]), Training(max_rows=60))
+    ((texts, features),) = shapes
+    assert texts <= 60 and features > 12_000
+
+
+def test_the_query_agrees_with_the_labels_of_the_sample_corpus(spark, small_dir):
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet").selectExpr("doc_id", "toxic AS flag")
+    scores = toxicity_severity(spark, small_dir).join(labels, "doc_id", "left").toPandas()
+    assert len(scores) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    assert (scores.toxic == (scores.grade > 0)).all() and scores.severity.between(0, 3).all()
+    assert (scores.toxic == scores.flag)[scores.flag.notna()].mean() > 0.98
+
+
 def test_held_out_documents_get_their_grade_and_rising_severity(spark, model):
     texts, grades = zip(*map(graded_text, range(1000, 1300)))
     restored = SeverityModel.from_json(model.to_json())
