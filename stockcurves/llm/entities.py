@@ -1,46 +1,10 @@
 """Finding personal data and secrets in a text."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
-import regex
-
-# Common given names in Latin, Cyrillic and Greek script that are not also ordinary words.
-FEMALE_NAMES = """
-    Alice Amanda Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily Emma Fatima Hannah
-    Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary
-    Monika Nancy Nathalie Olivia Patricia Priya Sabine Sandra Sarah Sofia Sophie Susan Ursula
-    Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
-    Ελένη Κατερίνα Μαρία Σοφία
-""".split()
-MALE_NAMES = """
-    Ahmed Alejandro Andreas Andrew Antonio Carlos Charles Daniel David François George Hans Jacques
-    James Javier Jean John José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel
-    Mohammed Nicolas Pablo Paul Pedro Peter Pierre Richard Robert Stefan Steven Thomas William
-    Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей
-    Γιάννης Γιώργος Δημήτρης Νίκος
-""".split()
-
-# Forms of address, by the gender that they tell.
-FEMALE_TITLES = "Frau Madame Miss Mme Mrs Ms Señora Sra госпожа κυρία".split()
-MALE_TITLES = "Herr Monsieur Mr Señor Sr господин κύριος".split()
-NEUTRAL_TITLES = "Dr Mx Prof".split()
-
-# Phrases that a person's full name follows.
-INTRODUCTIONS = [
-    "my name is",
-    "full name:",
-    "signed by",
-    "regards,",
-    "sincerely,",
-    "mein Name ist",
-    "ich heiße",
-    "je m'appelle",
-    "me llamo",
-    "mi nombre es",
-    "меня зовут",
-]
+from stockcurves.llm.persons import PERSON_HINT, Names, any_of, find_names
 
 # Words for kinds of street, by where they stand, and the words that may link them to its name.
 STREETS_AFTER_NAME = "Ave Avenue Blvd Boulevard Lane Rd Road St Street Terrace".split()
@@ -52,30 +16,11 @@ STREET_PARTICLES = "de del des du la las le los".split()
 # Words that announce a telephone number, which then needs no country code.
 PHONE_LABELS = "fax mobile phone tel telefon telephone teléfono téléphone тел телефон".split()
 
-NAME_KINDS = ("female_name", "male_name", "given_name", "family_name")
-
-
-def any_of(words: Iterable[str]) -> str:
-    """A pattern for any one of ``words``."""
-    return f"(?:{'|'.join(map(re.escape, words))})"
-
-
-_GENDERS = {
-    **dict.fromkeys(FEMALE_NAMES + FEMALE_TITLES, "female_name"),
-    **dict.fromkeys(MALE_NAMES + MALE_TITLES, "male_name"),
-}
-_TITLES = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
-_GIVEN = "|".join(FEMALE_NAMES + MALE_NAMES)
-_NAME = rf"(?!(?:{_TITLES})\b)(?:\p{{Lu}}['’])?(?:\p{{Lu}}\p{{Ll}}+-?){{1,3}}(?<!-)\b"
-_INTRODUCTION = rf"(?i:{'|'.join(INTRODUCTIONS)})\s"
-_PARTICLES = "(?:(?:bin|da|de|del|der|di|la|van|von) ){0,2}"
-_PERSON = regex.compile(
-    rf"\b(?:(?:(?P<title>{_TITLES})\.? ){{1,3}}(?:(?P<given>{_NAME}) ){{0,2}}"
-    rf"|{_INTRODUCTION}(?:(?P<given>{_NAME}) ){{1,2}}"
-    rf"|(?:(?P<given>{_GIVEN})[ -]){{1,2}})(?:\p{{Lu}}\. )?{_PARTICLES}(?P<family>{_NAME})"
+# Calling codes: 1 and 7, the two-digit ones, and otherwise three digits. None begins another.
+_COUNTRY = (
+    r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+    r"[ .-]?(?:\(0\) ?)?"
 )
-_CAPITALISED = regex.compile(r"\b(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*")
-
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _HEX_GROUP = r"[0-9a-fA-F]{1,4}"
 _KEY_PREFIXES = r"AIza|AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|xox[abp]-|[sr]k_live_|sk-"
@@ -107,8 +52,11 @@ _PATTERNS = [
         ("mac", r"(?<![\w:-])((?:[0-9a-fA-F]{2}[:-]){5}[0-9a-fA-F]{2})(?![\w:-])"),
         ("national_id", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
         ("phone", r"(?<!\w)((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?!\w|-[0-9])"),
-        ("phone", r"(?<![\w+])\+[0-9]{1,3}?([0-9]{7,10})\b"),
-        ("phone", r"(?<![\w+])\+[0-9]{1,3}[ -](\(?[0-9]{1,4}\)?(?:[ -]?[0-9]){6,9})\b"),
+        (
+            "phone",
+            rf"(?<![\w+])(?!\+[0-9]+\.[0-9]++(?!\.[0-9])){_COUNTRY}"
+            r"((?:\([0-9]{1,4}\)|[0-9])(?:[ .-]?[0-9]){6,11})\b",
+        ),
         (
             "phone",
             rf"\b(?i:{any_of(PHONE_LABELS)})\.?:? (?!{_DATE}(?![./-]?[0-9]))"
@@ -130,8 +78,7 @@ _PRIVATE_KEY = re.compile(
 
 # Cheap tests that every text with a match of the above passes.
 _PATTERN_HINT = re.compile(rf"[0-9@=:]|{_KEY_PREFIXES}|eyJ|Bearer ")
-_PERSON_HINT = rf"(?:(?:{_TITLES}|{_GIVEN})\.?[ -]{_PARTICLES}|{_INTRODUCTION})\p{{Lu}}"
-ENTITY_HINT = f"{_PATTERN_HINT.pattern}|{_PERSON_HINT}|PRIVATE KEY"
+ENTITY_HINT = f"{_PATTERN_HINT.pattern}|{PERSON_HINT}|PRIVATE KEY"
 
 
 class Mention(NamedTuple):
@@ -143,10 +90,12 @@ class Mention(NamedTuple):
     value: str
 
 
-def find_mentions(text: str) -> list[Mention]:
-    """All mentions in order, none overlapping another."""
+def find_mentions(text: str, names: Names | None = None) -> list[Mention]:
+    """All mentions in order, none overlapping another. ``names`` default to the announced ones."""
+    names = names or find_names(text)
+    named = [(start, end, names.kinds[text[start:end].lower()]) for start, end in names.spans]
     taken, mentions = bytearray(len(text)), []
-    for start, end, kind in [*_pattern_spans(text), *_name_spans(text)]:
+    for start, end, kind in [*_pattern_spans(text), *named]:
         value = canonical(kind, text[start:end])
         if _is_valid(kind, value) and taken.find(1, start, end) < 0:
             taken[start:end] = b"\1" * (end - start)
@@ -155,9 +104,9 @@ def find_mentions(text: str) -> list[Mention]:
 
 
 def canonical(kind: str, written: str) -> str:
-    """What stays the same however an entity is written."""
+    """What stays the same however an entity is written. A trunk prefix is dialled only at home."""
     if kind in ("card", "iban", "national_id", "phone"):
-        return "".join(filter(str.isalnum, written))
+        return "".join(filter(str.isalnum, written)).removeprefix("0" if kind == "phone" else "")
     if kind == "mac":
         return written.lower().replace("-", ":")
     return written if kind == "secret" else written.lower()
@@ -193,18 +142,3 @@ def _pattern_spans(text: str) -> Iterator[tuple[int, int, str]]:
         for kind, pattern in _PATTERNS:
             for match in pattern.finditer(text, start, end):
                 yield *match.span(1), kind
-
-
-def _name_spans(text: str) -> Iterator[tuple[int, int, str]]:
-    """Names after a title, introduction or known given name, then each other use of their parts."""
-    kinds = {}
-    for person in _PERSON.finditer(text):
-        titled = next(filter(None, map(_GENDERS.get, person.captures("title"))), "given_name")
-        for start, end in person.spans("given"):
-            name = text[start:end]
-            yield start, end, kinds.setdefault(name.lower(), _GENDERS.get(name, titled))
-        yield *person.span("family"), kinds.setdefault(person["family"].lower(), "family_name")
-    if kinds:
-        for word in _CAPITALISED.finditer(text):
-            if kind := kinds.get(word[0].lower()):
-                yield *word.span(), kind

@@ -3,23 +3,30 @@
 All mentions of one entity get one surrogate, however they are written and wherever they stand.
 Different entities get different ones, and no surrogate is an entity of the corpus, of any kind.
 
+Persons are settled over the whole corpus. One whom any text announces is replaced in every text
+that has the full name, and there also where only a part of it stands. The texts vote on whether a
+name is a family name and on its gender. A tie goes to the given name, and leaves its gender open.
+
 Tasks derive surrogates from the key by themselves. Spark only has to check the distinct entities
-for collisions, and to tell the few documents whose entities needed another attempt. That check
-puts the real values in checkpoints, so guard the shared work folder as you do the input.
+for collisions, and to tell each document what it could not know alone. That puts the real values
+in checkpoints, so guard the shared work folder as you do the input.
 
 A null text stays null, and a text without entities stays as it is. Every row is kept, even if its
-id is null or repeats. Other columns are passed on.
+id is null or repeats, and an empty table gives an empty one. Other columns are passed on.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcurves.errors import require_columns
 from stockcurves.llm.batches import slices
 from stockcurves.llm.documents import (
     KEY_BYTES,
@@ -30,48 +37,87 @@ from stockcurves.llm.documents import (
     text_or_empty,
 )
 from stockcurves.llm.entities import ENTITY_HINT, Mention, find_mentions
+from stockcurves.llm.hash_filter import build_filter, possible_members
+from stockcurves.llm.persons import NAME_KINDS, PERSON_HINT, Names, Person, find_names
 from stockcurves.llm.surrogates import surrogate, written_like
+from stockcurves.llm.words import WordHasher
 from stockcurves.operators.balance import skew_join
 from stockcurves.workspace import checkpointed
 
+Batches = Iterator[pa.RecordBatch]
+
 MAX_ATTEMPTS = 64
 
+_DOC_KEY = "doc_key struct<doc_id long, text_hash long>"
+_FOUND = f"{_DOC_KEY}, kind string, value string, given string, family string"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _REWRITTEN = "text string, spans array<struct<kind string, start long, end long>>"
 _SEARCH_BYTES = 8 << 20
 
+# A person is looked up by this many words of either name, which lie within so many of a text.
+_KEY_WORDS, _NAME_REACH = 2, 7
 
-def replace_pii(docs: DataFrame, key: bytes, spans_column: str | None = None) -> DataFrame:
+
+def replace_pii(
+    docs: DataFrame,
+    key: bytes,
+    spans_column: str | None = None,
+    known_persons: DataFrame | None = None,
+) -> DataFrame:
     """The documents with surrogates in ``text``.
 
     ``spans_column`` adds or replaces a column with the ``kind`` of each surrogate and its code
-    points in the new text, from ``start`` up to ``end``. Keep ``key`` secret: whoever has it can
-    test a guess at an original.
+    points in the new text, from ``start`` up to ``end``. ``known_persons``, such as a list of
+    customers, has the ``given`` and ``family`` names of persons that no text needs to announce.
+    Keep ``key`` secret: whoever has it can test a guess at an original.
     """
     if not key:
         raise ValueError("surrogates need a key")
-    mentions = checkpointed(
-        keyed_texts(docs).mapInArrow(
-            _entities, "doc_key struct<doc_id long, text_hash long>, kind string, value string"
-        )
-    )
-    retried = assign_surrogates(mentions, key).where("attempt > 0")
-    listed, attempts, size, result = (spare_name() for _ in range(4))
-    exceptions = checkpointed(
-        skew_join(mentions, retried, ["kind", "value"])
+    found = _entities_and_persons(keyed_texts(docs), known_persons)
+    mentions = found.where("kind IS NOT NULL").select("doc_key", "kind", "value")
+    kinds = checkpointed(settled_kinds(mentions))
+    attempts = assign_surrogates(kinds.selectExpr("settled AS kind", "value"), key)
+    amended = kinds.join(attempts.withColumnRenamed("kind", "settled"), ["settled", "value"])
+
+    listed, advice, size, result = (spare_name() for _ in range(4))
+    advised = checkpointed(
+        skew_join(mentions, amended.where("attempt > 0 OR settled != kind"), ["kind", "value"])
+        .unionByName(found.where("kind IS NULL"), allowMissingColumns=True)
         .groupBy(F.col("doc_key").alias(listed))
         .agg(
-            F.collect_set(F.struct("kind", "value", "attempt")).alias(attempts),
-            F.sum(2 * KEY_BYTES + F.octet_length("value")).alias(size),
+            F.struct(
+                _set_of("kind", "value", "settled", "attempt").alias("amendments"),
+                _set_of("given", "family").alias("persons"),
+            ).alias(advice),
+            F.sum(2 * KEY_BYTES + F.coalesce(F.octet_length("value"), F.lit(0))).alias(size),
         )
     )
     rewritten = docs.join(
-        broadcast_if_small(exceptions, F.col(size)), doc_key() == F.col(listed), "left"
-    ).withColumn(result, _rewritten(key, F.col(attempts)))
+        broadcast_if_small(advised, F.col(size)), doc_key() == F.col(listed), "left"
+    ).withColumn(result, _rewritten(key, F.col(advice)))
     columns = {"text": F.coalesce(F.col(result)["text"], F.col("text"))}
     if spans_column:
         columns[spans_column] = F.col(result)["spans"]
-    return rewritten.withColumns(columns).drop(listed, attempts, size, result)
+    return rewritten.withColumns(columns).drop(listed, advice, size, result)
+
+
+def settled_kinds(mentions: DataFrame) -> DataFrame:
+    """Each distinct ``kind`` and ``value``, with the kind that the corpus has ``settled`` on."""
+    female, male, given, family = (
+        F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).over(
+            Window.partitionBy("value")
+        )
+        for kind in NAME_KINDS
+    )
+    settled = (
+        F.when(~F.col("kind").isin(*NAME_KINDS), F.col("kind"))
+        .when(family > female + male + given, "family_name")
+        .when(female > male, "female_name")
+        .when(male > female, "male_name")
+        .otherwise("given_name")
+    )
+    votes = mentions.groupBy("kind", "value").count()
+    return votes.select("kind", "value", settled.alias("settled"))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -106,54 +152,124 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise ValueError(f"some entities found no free surrogate in {MAX_ATTEMPTS} attempts")
 
 
-def _mentions_by_row(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
+def _set_of(*fields: str) -> Column:
+    return F.collect_set(F.when(F.isnotnull(fields[0]), F.struct(*fields)))
+
+
+def _entities_and_persons(texts: DataFrame, known_persons: DataFrame | None) -> DataFrame:
+    """A row per document and entity, by ``kind`` and ``value``, and one per document and person.
+
+    The persons are never sent to the tasks. A filter of their words picks the texts that may name
+    one, a join tells each of those which, and only they are searched again.
+    """
+    announced = checkpointed(texts.mapInArrow(_found_in, _FOUND))
+    persons = announced.select(*Person._fields)
+    if known_persons is not None:
+        listed = require_columns(known_persons, Person._fields, "known persons")
+        persons = persons.union(listed.select(*(F.lower(F.trim(part)) for part in Person._fields)))
+    persons = checkpointed(persons.where("given != '' AND family != ''").distinct())
+    if persons.isEmpty():
+        return announced
+
+    keyed = "given string, family string, key long, words array<long>"
+    persons = checkpointed(persons.mapInArrow(_key_persons, keyed))
+    wanted = build_filter(persons.selectExpr("explode(array_append(words, key)) AS hash"), "hash")
+    search = partial(_name_keys, texts.sparkSession.sparkContext.broadcast(wanted))
+    suspects = checkpointed(
+        skew_join(texts.mapInArrow(search, f"{_DOC_KEY}, key long"), persons, ["key"])
+        .groupBy("doc_key")
+        .agg(_set_of(*Person._fields).alias("persons"))
+    )
+    suspects = broadcast_if_small(suspects, KEY_BYTES * (1 + F.size("persons")))
+    again = skew_join(texts, suspects, ["doc_key"]).mapInArrow(_found_in, _FOUND)
+    return checkpointed(skew_join(announced, suspects, ["doc_key"], "anti").unionByName(again))
+
+
+def _key_persons(batches: Batches) -> Batches:
+    """A person's key is a sum of word hashes, so it is the same in either order of the names."""
+    hasher = WordHasher()
+    for batch in batches:
+        parts = [hasher.split(batch[part].to_pylist()) for part in Person._fields]
+        words = [
+            np.concatenate([part.hashes[part.of_text(row)][:_KEY_WORDS] for part in parts])
+            for row in range(len(batch))
+        ]
+        words = [hashes.view(np.int64) for hashes in words]
+        keys = pa.array([hashes.sum() for hashes in words], pa.int64())
+        listed = pa.array(words, pa.list_(pa.int64()))
+        yield batch.append_column("key", keys).append_column("words", listed)
+
+
+def _name_keys(wanted: Broadcast, batches: Batches) -> Batches:
+    """The keys that words of names give where they stand close together."""
+    hasher, following = WordHasher(), range(1, 2 * _KEY_WORDS + 1)
+    choices = [[0, *rest] for size in following[:-1] for rest in combinations(following, size)]
+    for batch in slices(batches):
+        words = hasher.split(batch["text"].to_pylist())
+        members, found = possible_members(wanted.value, words.hashes), set()
+        for choice in choices:
+            places = members[np.arange(len(members) - choice[-1])[:, None] + choice]
+            places = places[places[:, -1] - places[:, 0] < _NAME_REACH]
+            keys = words.hashes[places].sum(axis=1)
+            kept = possible_members(wanted.value, keys)
+            found.update(zip(words.text_index[places[kept, 0]], keys[kept].view(np.int64)))
+        if found:
+            rows, keys = map(list, zip(*found))
+            yield pa.record_batch({"doc_key": batch["doc_key"].take(rows), "key": keys})
+
+
+def _names_by_row(texts: pa.Array, persons: pa.Array) -> Iterator[tuple[int, str, Names]]:
     """Most texts fail one fast test on the whole batch, and never become Python strings."""
-    hinted = pc.match_substring_regex(texts, ENTITY_HINT).to_numpy(zero_copy_only=False)
-    for row in np.flatnonzero(hinted).tolist():
-        text = texts[row].as_py()
-        if mentions := find_mentions(text):
-            yield row, text, mentions
+    is_suspect = pc.or_(pc.match_substring_regex(texts, ENTITY_HINT), persons.is_valid())
+    rows = pc.indices_nonzero(is_suspect)
+    may_announce = pc.match_substring_regex(texts.take(rows), PERSON_HINT)
+    for row, is_hinted in zip(rows.to_pylist(), may_announce.to_pylist()):
+        text, known = texts[row].as_py(), (Person(**one) for one in persons[row].as_py() or [])
+        yield row, text, find_names(text, known, is_hinted)
 
 
-def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _found_in(batches: Batches) -> Batches:
     for batch in slices(batches, max_bytes=_SEARCH_BYTES):
-        found = {
-            (row, mention.kind, mention.value)
-            for row, _, mentions in _mentions_by_row(batch["text"])
-            for mention in mentions
-        }
+        known = batch["persons"] if "persons" in batch.schema.names else pa.nulls(len(batch))
+        found = set()
+        for row, text, names in _names_by_row(batch["text"], known):
+            found.update((row, *mention[2:], None, None) for mention in find_mentions(text, names))
+            found.update((row, None, None, *person) for person in names.persons)
         if found:
-            rows, kinds, values = map(list, zip(*sorted(found)))
-            keys = batch["doc_key"].take(rows)
-            yield pa.record_batch({"doc_key": keys, "kind": kinds, "value": values})
+            rows, *columns = map(list, zip(*found))
+            yield pa.record_batch(
+                [batch["doc_key"].take(rows), *(pa.array(one, pa.string()) for one in columns)],
+                ["doc_key", "kind", "value", *Person._fields],
+            )
 
 
-def _rewritten(key: bytes, exceptions: Column) -> Column:
+def _rewritten(key: bytes, advice: Column) -> Column:
     """The new text, or null if nothing changes, and the spans of its surrogates."""
 
     @F.arrow_udf(_REWRITTEN)
-    def rewrite(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        batches = (pa.record_batch(list(pair), ["text", "exceptions"]) for pair in columns)
+    def rewrite(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch(list(one), ["text", "persons", "amendments"]) for one in columns)
         for batch in slices(batches, max_bytes=_SEARCH_BYTES):
             texts, spans = [None] * len(batch), [[]] * len(batch)
-            for row, text, mentions in _mentions_by_row(batch["text"]):
-                listed = batch["exceptions"][row].as_py() or []
-                attempts = {(entry["kind"], entry["value"]): entry["attempt"] for entry in listed}
-                texts[row], spans[row] = _spliced(key, text, mentions, attempts)
+            for row, text, names in _names_by_row(batch["text"], batch["persons"]):
+                if mentions := find_mentions(text, names):
+                    amendments = batch["amendments"][row].as_py() or []
+                    texts[row], spans[row] = _spliced(key, text, mentions, amendments)
             yield pa.StructArray.from_arrays(
                 [pa.array(texts, pa.string()), pa.array(spans, _SPANS)], ["text", "spans"]
             )
 
-    return rewrite(text_or_empty(), exceptions)
+    return rewrite(text_or_empty(), advice["persons"], advice["amendments"])
 
 
 def _spliced(
-    key: bytes, text: str, mentions: list[Mention], attempts: dict[tuple[str, str], int]
+    key: bytes, text: str, mentions: list[Mention], amendments: list[dict]
 ) -> tuple[str, list[dict]]:
+    amended = {(one["kind"], one["value"]): (one["settled"], one["attempt"]) for one in amendments}
     parts, spans, read, shift = [], [], 0, 0
     for start, end, kind, value in mentions:
-        stand_in = surrogate(key, kind, value, attempts.get((kind, value), 0))
-        written = written_like(text[start:end], kind, stand_in)
+        kind, attempt = amended.get((kind, value), (kind, 0))
+        written = written_like(text[start:end], kind, surrogate(key, kind, value, attempt))
         parts += [text[read:start], written]
         spans.append({"kind": kind, "start": start + shift, "end": start + shift + len(written)})
         read, shift = end, shift + len(written) - (end - start)

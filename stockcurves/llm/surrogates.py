@@ -10,26 +10,27 @@ import hmac
 import re
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
 from itertools import zip_longest
 from typing import NamedTuple
 
 from stockcurves.llm.entities import (
-    NAME_KINDS,
     STREET_ENDINGS,
     STREET_PARTICLES,
     STREETS_AFTER_NAME,
     STREETS_AFTER_NUMBER,
     STREETS_BEFORE_NAME,
-    any_of,
     iban_remainder,
     luhn_remainder,
 )
+from stockcurves.llm.persons import CHINESE_FAMILY_NAMES, NAME_KINDS, any_of
 
 ATTEMPTS_PER_LENGTH = 4
 
 _DIGITS, _HEX_LETTERS = "0123456789", "abcdef"
 
+# A function under ``functools.cache`` could not travel to executors that lack this package.
+_SIMILAR_LETTERS: dict[str, Sequence[str]] = {}
+
 _STREET_WORDS = STREETS_AFTER_NAME + STREETS_AFTER_NUMBER + STREETS_BEFORE_NAME + STREET_PARTICLES
 _ADDRESS_PART = re.compile(
     rf"\b(?:(?P<house>[0-9]+)|(?!{any_of(_STREET_WORDS)}\b)\w+?(?={any_of(STREET_ENDINGS)} |\b))",
@@ -77,6 +78,23 @@ SCRIPTS = {
         family_name="δάκης πουλος",
         female_family_name="δάκη πούλου",
     ),
+    "ARABIC": Script(
+        consonants="بتجحدرزسفقكلمن",
+        vowels="اوي",
+        female_name="نة رة مى",
+        male_name="د ر م",
+        given_name="ن س",
+        family_name="ني ري وي",
+        female_family_name="",
+    ),
+}
+
+# Characters that are common in each kind of Chinese name.
+CHINESE_CHARACTERS = {
+    "female_name": "芳娜敏静丽艳娟霞玲婷",
+    "male_name": "伟强磊军勇杰涛超刚峰",
+    "given_name": "华平文宁晨安嘉雨",
+    "family_name": CHINESE_FAMILY_NAMES,
 }
 
 # How family names end when a woman bears them, in the scripts that mark this.
@@ -131,6 +149,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 def written_like(original: str, kind: str, stand_in: str) -> str:
     """A canonical surrogate with the capitals and separators of the mention that it replaces."""
     if kind in NAME_KINDS:
+        if original.islower():
+            return stand_in
         return stand_in.upper() if original.isupper() else stand_in.title()
     if kind in ("ipv4", "secret"):
         return stand_in
@@ -138,7 +158,8 @@ def written_like(original: str, kind: str, stand_in: str) -> str:
         return _cased_like(original, stand_in.replace(":", original[2]))
     if kind in ("address", "email", "ipv6"):
         return " ".join(map(_cased_like, original.split(" "), stand_in.split(" ")))
-    supply = iter(stand_in)
+    has_trunk_prefix = kind == "phone" and original.lstrip("(").startswith("0")
+    supply = iter("0" * has_trunk_prefix + stand_in)
     return "".join([*(next(supply) if old.isalnum() else old for old in original), *supply])
 
 
@@ -157,7 +178,10 @@ def _address(dice: _Dice, value: str, growth: int) -> str:
 
 
 def _name(dice: _Dice, kind: str, value: str, growth: int) -> str:
-    script = _script_of(value[0]) or SCRIPTS["LATIN"]
+    if unicodedata.name(value[0], "").startswith("CJK"):
+        return "".join(dice.pick(CHINESE_CHARACTERS[kind]) for _ in range(len(value) + growth))
+    if not (script := _script_of(value[0])):
+        return _scrambled(dice, value + value[-1] * growth)
     endings = getattr(script, kind)
     if kind == "family_name" and value.endswith(_FEMALE_FAMILY_ENDINGS):
         endings = script.female_family_name or endings
@@ -184,8 +208,13 @@ def _scrambled(dice: _Dice, text: str) -> str:
     return "".join(map(replace, text))
 
 
-@cache
 def _letters_like(letter: str) -> Sequence[str]:
+    if letter not in _SIMILAR_LETTERS:
+        _SIMILAR_LETTERS[letter] = _similar_letters(letter)
+    return _SIMILAR_LETTERS[letter]
+
+
+def _similar_letters(letter: str) -> Sequence[str]:
     """The vowels or consonants of the letter's script, with its accent if any of them takes it."""
     if script := _script_of(letter):
         base, *accents = unicodedata.normalize("NFD", letter.lower())

@@ -1,17 +1,24 @@
 """Detection, surrogates and collisions. Persons, numbers and secrets are made up for the tests."""
 
+import random
 import re
+import subprocess
+import sys
+from collections import Counter
 from string import ascii_lowercase
 
+import pyarrow.compute as pc
 import pytest
 import regex
+from pyspark import cloudpickle
 
 from stockcurves.llm import documents as shared
 from stockcurves.llm.entities import ENTITY_HINT, find_mentions
+from stockcurves.llm.persons import NAME_KINDS, Person, find_names
 from stockcurves.llm.pii import replace_pii
 from stockcurves.llm.queries import surrogate_texts
 from stockcurves.llm.surrogates import SCRIPTS, surrogate, written_like
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, with_clashes
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, prose, with_clashes
 
 KEY = b"a key for the tests"
 
@@ -153,6 +160,90 @@ def test_introduced_names_and_addresses_are_replaced_wherever_they_recur(spark):
     assert not re.search("Tovik|Brask|Elm", letter + signature + other)
 
 
+@pytest.mark.parametrize(
+    ("text", "names", "script"),
+    [
+        ("by Christopher Nolan.", {"Christopher": "male_name", "Nolan": "family_name"}, "Latin"),
+        ("TO JOHN SMITH", {"JOHN": "male_name", "SMITH": "family_name"}, "Latin"),
+        ("MRS. TOVIK BRASK", {"TOVIK": "female_name", "BRASK": "family_name"}, "Latin"),
+        ("Smith, John (1999)", {"Smith": "family_name", "John": "male_name"}, "Latin"),
+        ("请问王小明先生在吗", {"王": "family_name", "小明": "male_name"}, "Han"),
+        ("قالت السيدة ليلى حداد.", {"ليلى": "female_name", "حداد": "family_name"}, "Arabic"),
+        ("Thanks, John. Yesterday, Mary left. Peter, Paul.", {}, ""),
+    ],
+)
+def test_names_are_found_in_capitals_in_reverse_and_in_scripts_without_case(text, names, script):
+    mentions = find_mentions(text)
+    assert {text[start:end]: kind for start, end, kind, _ in mentions} == names
+    assert not names or pc.match_substring_regex(text, ENTITY_HINT).as_py()
+    for start, end, kind, value in mentions:
+        new = written_like(text[start:end], kind, surrogate(KEY, kind, value))
+        assert regex.fullmatch(rf"\p{{{script}}}+", new)
+        assert new.isupper() == text[start:end].isupper()
+
+
+def test_a_person_found_anywhere_gets_one_surrogate_everywhere(spark):
+    forms = ["Ms. {0} {1}", "Dr. {0} {1}", "{0} {1} left, said {1}", "see {1}, {0}", "{0} Q. {1}"]
+    phones = ["+33 1 23 45 67 89", "+33123456789", "+33 (0)1.23.45.67.89", "Tel. 01 23 45 67 89"]
+    texts = [form.format("Jordan", "Smith") for form in forms]
+    texts += ["JORDAN SMITH", "jordan smith", "The river Jordan", *phones]
+    new = [row.text for row in replaced(spark, texts)]
+    _, given, family = new[0].split()
+    full = f"{given} {family}"
+    assert given.endswith(tuple(SCRIPTS["LATIN"].female_name.split())) and family != "Smith"
+    assert new[:5] == [form.format(given, family) for form in forms]
+    assert new[5:8] == [full.upper(), full.lower(), "The river Jordan"]
+    assert list(map(shape, new[8:])) == list(map(shape, phones))
+    assert all(text.startswith("+33") for text in new[8:11]) and new[11].startswith("Tel. 0")
+    (number,) = {re.sub(r"\D", "", text)[-9:] for text in new[8:]}
+    assert number != "123456789"
+
+
+def plainly_replaced(texts: list[str], known: set[Person]) -> list[str]:
+    """Search every text for every person, and hand out the surrogates one after the other."""
+    persons = known.union(*(find_names(text).persons for text in texts))
+    mentions = [find_mentions(text, find_names(text, persons)) for text in texts]
+    votes = Counter(entity for found in mentions for entity in {one[2:] for one in found})
+
+    def settled(kind: str, value: str) -> tuple[str, str]:
+        female, male, given, family = (votes[other, value] for other in NAME_KINDS)
+        if kind in NAME_KINDS:
+            kind = "given_name" if female == male else NAME_KINDS[male > female]
+            kind = "family_name" if family > female + male + given else kind
+        return value, kind
+
+    taken, chosen = {value for _, value in votes}, {}
+    for attempt in range(20):
+        for value, kind in sorted({settled(*entity) for entity in votes} - chosen.keys()):
+            if (proposal := surrogate(KEY, kind, value, attempt)) not in taken:
+                taken.add(chosen.setdefault((value, kind), proposal))
+    results = []
+    for text, found in zip(texts, mentions):
+        for start, end, *entity in reversed(found):
+            new = written_like(text[start:end], entity[0], chosen[settled(*entity)])
+            text = text[:start] + new + text[end:]
+        results.append(text)
+    return results
+
+
+def test_unlisted_names_are_all_replaced_as_one_process_would(spark):
+    chance = random.Random(0)
+    names = ["".join(chance.choices(ascii_lowercase, k=7)).title() for _ in range(120)]
+    persons = [*zip(names[::2], names[1::2]), ("Anne-Liese", "O'Brask")]
+    cues = ["Mr. {} {}", "Dr. {} {}", "Frau {} {}", "my name is {} {}", "Mr. {1} {0}"]
+    plain = ["{} {}", "{1}, {0}", "{} K. {}", "{} van {}", "{0} {1} or just {0}, at 1.2.3.4"]
+    listed, inserts = persons[:10], [chance.choice(cues).format(*one) for one in persons[10:]]
+    inserts += [form.format(*person) for person in persons for form in plain]
+    inserts += [" ".join(person).upper() for person in persons] + ["我叫李雷。", "这是李雷的书"]
+    texts = [f"{prose(n, 9)} {insert} {prose(-n, 9)}" for n, insert in enumerate(inserts)]
+
+    known = spark.createDataFrame([*listed, (None, "x"), ("", " ")], "given string, family string")
+    result = replace_pii(documents(spark, enumerate(texts)), KEY, known_persons=known)
+    new = [row.text for row in sorted(result.collect())]
+    assert new == plainly_replaced(texts, {Person(*map(str.lower, person)) for person in listed})
+    assert not re.search("|".join([*names, "Liese", "Brask", "李雷"]), " ".join(new), re.IGNORECASE)
+
+
 def test_one_entity_gets_one_surrogate_however_it_is_written(spark):
     texts = ["(202) 555-0143 ann@example.com", "+12025550143 ANN@example.com", "x bob@example.com"]
     first, second, third = (row.text.rsplit(" ", 1) for row in replaced(spark, texts))
@@ -188,6 +279,13 @@ def test_odd_rows_pass_unchanged_and_whole_texts_are_searched(spark):
     assert replace_pii(documents(spark, []), KEY).collect() == []
 
 
+def test_tasks_need_not_have_the_package(tmp_path):
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)(b'key', 'secret', 'made up'))"
+    command, shipped = [sys.executable, "-I", "-c", script], cloudpickle.dumps(surrogate)
+    printed = subprocess.check_output(command, input=shipped, cwd=tmp_path)
+    assert printed.decode().strip() == surrogate(b"key", "secret", "made up")
+
+
 def test_the_query_changes_exactly_the_documents_with_entities(spark, small_dir):
     before = dict(row[:2] for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect())
     after = surrogate_texts(spark, small_dir).collect()
