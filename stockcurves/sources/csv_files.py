@@ -32,7 +32,8 @@ STAMP_FORMAT = "%y%m%d%H%M"
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_READ_FAILURE = "Malformed CSV record"
+_MOST_FIELDS = 1 << 17
+_READ_FAILURE = "Unreadable CSV record"
 _SHOWN_RECORDS, _SHOWN_CHARACTERS = 5, 200
 
 
@@ -201,7 +202,11 @@ def _parsed(records: Records, schema: StructType, places: Mapping[str, int]) ->
     # With its default null marker, Spark reads "" as null too. One that never occurs leaves null
     # to the fields that are really empty.
     options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "corrupt"}
-    split = F.from_csv("text", ", ".join(f"{name} string" for name in fields), options)
+    # Beyond its limit Spark's parser raises, so a short record with too many fields stands in.
+    options["maxColumns"] = str(_MOST_FIELDS)
+    is_huge = f"octet_length(text) >= {_MOST_FIELDS} AND regexp_count(text, ',') >= {_MOST_FIELDS}"
+    record = F.when(F.expr(is_huge), "," * len(fields)).otherwise(F.col("text"))
+    split = F.from_csv(record, ", ".join(f"{name} string" for name in fields), options)
 
     columns, faults = [], {"bad_id": F.lit(False), "bad_number": F.lit(False)}
     for field in schema:
