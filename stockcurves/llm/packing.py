@@ -41,7 +41,7 @@ def pack_lengths(
     sequences share a batch.
 
     A row whose length is null or not positive has no tokens and gives no sequence. Rows with null
-    or repeated ids are all packed. Other columns are ignored.
+    or repeated ids are all packed, and an empty table gives no batch. Other columns are ignored.
     """
     if not (1 <= max_length <= batch_tokens and buckets >= 1):
         raise ValueError("packing needs a bucket, and room in a batch for the longest sequence")

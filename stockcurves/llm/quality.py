@@ -4,8 +4,8 @@ The ledger holds each document's measurements and one bit per rule that it fails
 ablations are bitwise operations on that, and never read a text again.
 
 Words are parted by ASCII white space and lines by line feeds. A null or empty text measures zero
-and fails only for its length. Each row has its own entry, even if its id is null or repeats. Other
-columns are ignored.
+and fails only for its length. Each row has its own entry, even if its id is null or repeats, and an
+empty table gives an empty ledger. Other columns are ignored.
 """
 
 import re

@@ -4,8 +4,8 @@ Two documents link if their 64-bit fingerprints differ in at most ``radius`` bit
 hash tables are built so that every such pair agrees under at least one, so no link is ever missed.
 
 A null text is empty, and a text without words has fingerprint zero, which links like any other.
-Every row counts, even if its id is null or repeats. Other columns are ignored, or passed on where
-documents are returned.
+Every row counts, even if its id is null or repeats, and an empty table gives an empty one. Other
+columns are ignored, or passed on where documents are returned.
 """
 
 from collections.abc import Iterator

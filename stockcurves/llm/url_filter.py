@@ -5,7 +5,8 @@ and confidence become rules, unless a part of them is a rule already. Rules are
 inverted index from each rule's rarest token, so a URL meets only the rules that it may satisfy.
 
 A URL that is null or has no ``://`` has an empty host and path and no tokens, so no rule fits it.
-Each page row is judged by itself, even if its id is null or repeats. Other columns are ignored.
+Each page row is judged by itself, even if its id is null or repeats. No labels give no mined rule,
+and no pages give no verdict. Other columns are ignored.
 """
 
 from collections.abc import Iterator, Sequence

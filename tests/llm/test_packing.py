@@ -16,8 +16,10 @@ from stockcurves.llm.packing import (
     pack_lengths,
     padding_report,
 )
+from stockcurves.llm.queries import length_bucket_batches
 from stockcurves.llm.tokens import token_counts
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashes
+from tests.llm.test_token_store import plain_encoder
 
 
 def padding(histogram, boundaries) -> int:
@@ -98,6 +100,20 @@ def test_odd_documents_are_packed_whole(spark):
     assert len({(row.batch_id, row.slot) for row in packed}) == len(packed)
 
 
+def test_the_query_packs_the_tokens_of_a_plain_tokenizer_with_least_padding(spark, small_dir):
+    encode, packed = plain_encoder(), length_bucket_batches(spark, small_dir).collect()
+    expected = [
+        (row.doc_id, start, min(2048, tokens - start))
+        for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect()
+        for tokens in [len(encode(row.text)) + 1]
+        for start in range(0, tokens, 2048)
+    ]
+    assert sorted((row.doc_id, row.token_start, row.n_tokens) for row in packed) == sorted(expected)
+    histogram = Counter(row.n_tokens for row in packed)
+    least_padding = padding(histogram, optimal_boundaries(histogram, 16))
+    assert sum(row.padded_length - row.n_tokens for row in packed) == least_padding
+
+
 def test_no_documents_give_no_batches(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 

@@ -1,5 +1,7 @@
 """The ledger against hand-worked texts and SQL, and ablations against rerunning the policy."""
 
+import random
+import re
 from dataclasses import replace
 
 import duckdb
@@ -43,6 +45,33 @@ def test_measurements_of_a_hand_worked_text(spark):
     assert row[1:7] == (15, 19, 2, 1, 13, 5)
 
 
+def plain_measures(text: str) -> tuple:
+    words = re.findall(r"\S+", text, re.ASCII)
+    lines = [line for line in text.split("\n") if re.search(r"\S", line, re.ASCII)]
+    windows = [words[start : start + 3] for start in range(len(words) - 2)]
+    repeated = [start for start, window in enumerate(windows) if windows.count(window) > 1]
+    return (
+        len(words),
+        sum(map(len, words)),
+        sum(character in "#*$%&|<>" for character in text),
+        sum(line in lines[:place] for place, line in enumerate(lines)),
+        len({start + step for start in repeated for step in range(3)}),
+    )
+
+
+def test_measures_bits_and_verdicts_equal_those_of_plain_loops(spark):
+    chance, pieces = random.Random(0), ["a ", "bé ", "CC ", "#", "7", "!", "\n", "\t", "\xa0", "- "]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(400))) for _ in range(300)]
+    texts += JUNK.values()
+    judged = quality.apply_policy(quality.quality_ledger(documents(spark, enumerate(texts))))
+    for row in judged.collect():
+        failed = [rule for rule in quality.RULES if eval(rule.fails_if, row.asDict())]
+        warnings = [rule for rule in failed if rule.name in STANDARD_POLICY.warnings]
+        assert row[1:6] == plain_measures(texts[row.doc_id])
+        assert row.failures == sum(1 << rule.bit for rule in failed)
+        assert row.kept == (failed == warnings and len(warnings) <= 1)
+
+
 def test_a_stored_ledger_knows_its_rules_and_serves_several_policies(ledger):
     judged = sorted(quality.apply_policy(ledger).collect())
     assert [tuple(row.failed_rules) for row in judged] == list(JUNK)

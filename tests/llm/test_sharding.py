@@ -1,6 +1,7 @@
 """The external shuffle: whole, even, uniform and repeatable."""
 
 import re
+import struct
 import zlib
 from collections import Counter
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from stockcurves.llm.queries import shuffled_shards
 from stockcurves.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
@@ -39,6 +41,28 @@ def test_the_expression_makes_the_swaps_of_the_textbook_loop(spark):
         assert order == expected
 
 
+def test_the_whole_shuffle_equals_two_plain_passes(spark):
+    def hashed(layout: str, *values: int) -> int:
+        """Spark's hash of 32-bit (``i``) and 64-bit (``q``) integers, each seeding the next."""
+        state = 42
+        for kind, value in zip(layout, values):
+            state = xxh64_intdigest(struct.pack(f"<{kind}", value), state)
+        return state - (state >> 63 << 64)
+
+    seed, buckets, order = 7, [[] for _ in range(11)], []
+    for draw, doc_id in sorted((hashed("iq", seed, doc_id), doc_id) for doc_id in range(1003)):
+        buckets[draw % 11].append(doc_id)
+    for number, bucket in enumerate(buckets):
+        places = list(range(len(bucket)))
+        for new in range(len(bucket)):
+            other = hashed("qi", hashed("iq", seed, number), new) % (new + 1)
+            places[new], places[other] = places[other], places[new]
+        order += [doc_id for _, doc_id in sorted(zip(places, bucket))]
+    shuffled = shuffle_into_shards(numbered(spark, 1003), 8, seed, bucket_rows=100).collect()
+    assert_even_and_gapless(shuffled, 8)
+    assert [row.doc_id for row in sorted(shuffled, key=lambda row: row[2:])] == order
+
+
 def test_all_orders_of_a_bucket_are_equally_likely(spark):
     orders = spark.range(24_000).groupBy(fisher_yates(F.lit(4), F.col("id"))).count().collect()
     assert len(orders) == 24
