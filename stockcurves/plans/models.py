@@ -9,6 +9,7 @@ from stockcurves.models.neighbours import nearest_locations
 from stockcurves.models.replay import replay_orders
 from stockcurves.models.shapes import location_shapes, weekly_shapes
 from stockcurves.models.stockout_risk import stockout_risk
+from stockcurves.models.substitute_shares import substitute_shares
 from stockcurves.models.unconstrained_demand import unconstrained_demand
 from stockcurves.operators.scoring import weekly_scores
 from stockcurves.operators.stockouts import stockout_demand
@@ -67,7 +68,12 @@ def restock_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substitution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What customers take instead of a sold-out product, and how much its gap should weigh."""
+    """What panel members take when their usual product is sold out, and how likely they are to."""
+    return substitute_shares(*read_inputs(spark, data_dir, "member_visits"))
+
+
+def substitution_gap_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the lost sales of each product go, and so how much its gap should weigh."""
     return _substitutes(spark, data_dir, stockout_demand(*read_inputs(spark, data_dir)))
 
 

@@ -11,7 +11,7 @@ from stockcurves.models.lost_sales import estimate_lost_sales
 from stockcurves.models.restocking import restock_plan
 from stockcurves.models.substitution import substitution_adjusted_scores
 from stockcurves.operators.stockouts import stockout_demand
-from stockcurves.plans.models import substitution_adjusted_score, substitution_effects
+from stockcurves.plans.models import substitution_adjusted_score, substitution_gap_weights
 from tests.compare import with_terms
 from tests.fleets import EMPTY, FIRST_HALF, WEEK, WEEKS, Fleet, at, awkward_fleet
 
@@ -131,7 +131,7 @@ def drinks_fleet(diverted: float, feed: str) -> Fleet:
 
 @pytest.mark.parametrize("feed", ["purchases", "panel"])
 def test_planted_substitutes_and_walk_aways_are_recovered(spark, tmp_path, feed):
-    effects = substitution_effects(spark, drinks_fleet(0.75, feed).write(tmp_path))
+    effects = substitution_gap_weights(spark, drinks_fleet(0.75, feed).write(tmp_path))
     rows = effects.select("product", "position", "substitute", "feed", "diversion", "gap_weight")
     assert sorted(map(tuple, rows.collect())) == [
         ("coffee", None, None, None, None, 1.0),
@@ -151,7 +151,7 @@ def test_scores_regain_what_planted_substitutes_take_up(spark, tmp_path):
 
 def test_without_substitution_no_gap_weighs_less(spark, tmp_path):
     tables = drinks_fleet(0, "purchases").write(tmp_path)
-    effects = substitution_effects(spark, tables).select("product", "substitute", "gap_weight")
+    effects = substitution_gap_weights(spark, tables).select("product", "substitute", "gap_weight")
     assert sorted(map(tuple, effects.collect())) == [("coffee", None, 1.0), ("cola", None, 1.0)]
     scores = substitution_adjusted_score(spark, tables).collect()
     assert len(scores) == len(WEEKS) and all(row.adjusted_score == row.score for row in scores)
@@ -197,6 +197,6 @@ def test_odd_rows_leave_plans_and_effects_in_range(spark, tmp_path):
     plan = restock_plan(*fleet.inputs(spark, "purchases", "products")).toPandas()
     assert plan.quantity.any() and (plan.expected_units_sold <= plan.quantity).all()
     assert np.isfinite(plan.expected_score_gain).all() and (plan.expected_score_gain >= 0).all()
-    effects = substitution_effects(spark, fleet.write(tmp_path)).toPandas()
+    effects = substitution_gap_weights(spark, fleet.write(tmp_path)).toPandas()
     assert len(effects) and effects.gap_weight.between(0, 1).all()
     assert effects.diversion.dropna().between(0, 1).all()

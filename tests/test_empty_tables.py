@@ -32,6 +32,8 @@ pytestmark = pytest.mark.parametrize("tables", ["empty_dir"])
         "restock_plan",
         "restock_replay",
         "substitution_effects",
+        "substitution_gap_weights",
+        "export_ordered_series",
     ],
 )
 def test_no_rows_in_no_rows_out(result_of, name, tables):
