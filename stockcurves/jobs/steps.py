@@ -58,7 +58,7 @@ def _run_step(step: _Step, weeks: DataFrame, *inputs: DataFrame) -> DataFrame:
 
     passed = (rows.where(~F.col("week_start").isin(list(refusals))) for rows in inputs)
     done = (
-        step.run(*passed, strict=True)
+        step.run(*passed)
         .groupBy("week_start")
         .agg(F.count("*").alias("yielded"), F.sum(step.value).alias("total"))
     )

@@ -38,27 +38,36 @@ def test_files_without_a_marker_do_not_show(spark, rows, tmp_path):
     assert log.read().count() == 1
 
 
-def test_a_long_log_is_merged_into_few_folders_without_losing_a_row(spark, rows, tmp_path):
-    log = BatchLog(spark, str(tmp_path), SCHEMA, fan_in=3)
-    for batch in range(11):
+def test_compaction_loses_no_row_and_keeps_the_last_batch_apart(spark, rows, tmp_path):
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    for batch in range(7):
         log.append(batch, rows(tea=batch))
+        log.compact(when_over=3)
     reopened = BatchLog(spark, str(tmp_path), SCHEMA)
-    assert log.batches() == reopened.batches() == [8, 9, 10]
-    assert not reopened.append(4, rows(tea=0)) and reopened.append(11, rows(tea=11))
-    assert sorted(row[1:] for row in log.read().collect()) == [(n, max(n, 8)) for n in range(12)]
+    assert log.batches() == reopened.batches() == [4, 5, 6]
+    assert not reopened.append(2, rows(tea=0)) and reopened.append(7, rows(tea=7))
+    assert sorted(row[1:] for row in log.read().collect()) == [(n, max(n, 4)) for n in range(8)]
+
+
+def test_a_compaction_that_fails_leaves_the_table_as_it_was(spark, rows, tmp_path):
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    for batch in range(3):
+        log.append(batch, rows(tea=batch))
+    with pytest.raises(PySparkException):
+        log.compact(lambda older: older.selectExpr("product", "int(1 / units) AS units"))
+    assert sorted(row[1:] for row in log.read().collect()) == [(0, 0), (1, 1), (2, 2)]
 
 
-def test_a_merge_keeps_the_deletion_of_an_older_key(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["product"])
-    table.log.fan_in = 3
+def test_compaction_keeps_the_deletion_of_an_older_key(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["product"], compact_after=3)
     changes = [{"tea": 1}, {"soup": 1}, {"soup": 2}, {"tea": None}, *[{"cake": 3}] * 3]
     for batch, change in enumerate(changes):
         table.upsert(batch, rows(**change), delete_where="units IS NULL")
-    assert table.log.batches() == [2, 5, 6]
+    assert table.log.batches() == [4, 5, 6]
     assert dict(table.read().collect()) == {"soup": 2, "cake": 3}
 
 
-@pytest.mark.parametrize("compact_after", [1, 50])
+@pytest.mark.parametrize("compact_after", [2, 50])
 def test_keys_are_set_deleted_and_set_again(spark, rows, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["product"], compact_after=compact_after)
     steps = [
