@@ -109,6 +109,7 @@ def score_database(
 
     A run with the ``name`` of a complete one is skipped before it reads anything, and returns none.
     """
+    name = result.run if name is None else name
     if name is not None and name in result.runs(spark):
         log.info("Skipped the run %s, which is complete", name)
         return None

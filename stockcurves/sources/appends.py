@@ -30,11 +30,15 @@ def beside(table: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class Attempt:
-    """One try at adding ``rows`` to their tables. Its ``id`` sets it apart from other tries."""
+    """One try at adding ``rows`` to their tables. Its ``id`` sets it apart from other tries.
+
+    A database may note the ``counts`` of the rows that it has hidden, to check them at the end.
+    """
 
     rows: Mapping[str, DataFrame]
     name: str
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    counts: dict[str, int] = field(default_factory=dict)
 
     @property
     def target(self) -> str:

@@ -47,10 +47,10 @@ def read_records(
     ``one_line_records`` promises that no field holds a line break and that all files have the same
     header, which saves the scan that finds out.
     """
-    lines = _lines(spark.read.text(list(paths))).drop("split")
-    while first := lines.where("text != ''").first():
+    lines = _lines(spark.read.text(list(paths)))
+    while first := lines.where("split = 0 AND text != ''").first():
         other, broken = ([], []) if one_line_records else _unusual_files(lines, first.text)
-        records = lines.where(~F.col("file").isin(other + broken))
+        records = lines.where(~F.col("file").isin(other + broken)).drop("split")
         if broken:
             with_returns = _lines(spark.read.text(list(paths), lineSep="\n"))
             records = records.union(_joined_lines(with_returns.where(F.col("file").isin(broken))))

@@ -89,6 +89,7 @@ class JdbcDatabase(Database):
         rows = checkpointed(attempt.rows[table].withColumn(_PART, F.spark_partition_id() % _PARTS))
         expected = dict(rows.groupBy(_PART).count().collect())
         work, unwritten = _work_table(attempt, table), rows
+        attempt.counts[table] = sum(expected.values())
         for _ in range(_WRITES):
             self._write(unwritten, work)
             with self._transaction(attempt.spark) as database:
@@ -103,7 +104,10 @@ class JdbcDatabase(Database):
         raise IncompleteWriteError(f"the rows for {table} did not arrive exactly once")
 
     def complete(self, attempt: Attempt) -> bool:
-        """The ledger's key lets only one of several jobs with the same name through."""
+        """The ledger's key lets only one of several jobs with the same name through.
+
+        The rows are counted once more, since a task that was given up for lost may still commit.
+        """
         for table, rows in attempt.rows.items():
             self._write(rows.limit(0), table)
         with self._transaction(attempt.spark) as database:
@@ -120,7 +124,9 @@ class JdbcDatabase(Database):
                 spelled = database.columns(table)
                 target = ", ".join(f'"{spelled[name]}"' for name in rows.columns)
                 work = _work_table(attempt, table)
-                database.update(f"INSERT INTO {table} ({target}) SELECT {source} FROM {work}")
+                move = f"INSERT INTO {table} ({target}) SELECT {source} FROM {work}"
+                if database.update(move) != attempt.counts[table]:
+                    raise IncompleteWriteError(f"the rows for {table} changed after their check")
         return True
 
     def tidy(self, attempt: Attempt) -> None:

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from stockcurves import DataFaultError, JobSettings, MissingColumnsError, read_inputs, run_job
 from stockcurves.errors import AlreadyProvisionedError
@@ -155,12 +155,11 @@ def test_a_job_counts_the_curves_that_it_cannot_decode(spark, tmp_path, caplog):
     assert "3 curves have an unreadable week or list" in caplog.text
 
 
-def test_a_line_break_in_a_curve_fails_the_read_unless_it_is_allowed(spark, tmp_path):
+def test_a_line_break_in_a_curve_is_read_unless_it_was_ruled_out(spark, tmp_path):
     files = with_curve_rows(tmp_path, '21,inventory,31.03.2025,"[1, 1]","[0,\n10079]"\n')
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        files.read(spark)[1].collect()
-    curves = CsvInputs(files.folder, one_line_curves=False).read(spark)[1]
-    assert curves.where("curve_id = 21").first().x == [0, 10079]
+    with pytest.raises(PySparkException, match="Unreadable CSV record, bad_fields"):
+        CsvInputs(files.folder, one_line_curves=True).read(spark)[1].collect()
+    assert files.read(spark)[1].where("curve_id = 21").first().x == [0, 10079]
 
 
 def test_every_row_survives_a_split_read_over_jdbc(spark, awkward_dir):

@@ -176,6 +176,20 @@ def test_a_task_that_commits_twice_adds_its_rows_once(spark, jdbc, schema, monke
     assert sorted(row.id for row in jdbc.read(spark, table).collect()) == list(range(100))
 
 
+def test_a_task_that_commits_after_the_check_shows_nothing(spark, jdbc, schema, monkeypatch):
+    table, complete = f"{schema}.numbers", JdbcDatabase.complete
+
+    def commit_late(self, attempt):
+        work = f"{schema}.unfinished_{attempt.id}_0"
+        spark.sql("SELECT 1L AS ID, 0 AS WRITTEN_PART").write.jdbc(self.url, work, mode="append")
+        return complete(self, attempt)
+
+    monkeypatch.setattr(JdbcDatabase, "complete", commit_late)
+    with pytest.raises(IncompleteWriteError):
+        jdbc.append({table: spark.range(5)}, "A")
+    assert row_counts(spark, jdbc, table) == [0] and jdbc.completed(spark, table) == []
+
+
 def test_tasks_read_equal_shares_despite_stray_hot_and_null_ids(spark, jdbc, schema):
     ids = f"CASE WHEN id = 2 THEN {2**63 - 1} WHEN id % 3 = 0 THEN 50 WHEN id % 3 = 1 THEN id END"
     jdbc.append({f"{schema}.pairs": spark.range(6000).selectExpr(f"{ids} AS one", "id AS other")})
