@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcurves.errors import AlreadyProvisionedError, DataFaultError, MissingColumnsError
+from stockcurves import errors
 from stockcurves.jobs import cleaning, lookups
 from stockcurves.jobs.backfill import backfill_scores
 from stockcurves.jobs.compaction import compact_readings
@@ -39,7 +39,13 @@ log = logging.getLogger(__name__)
 Command = Callable[[SparkSession, argparse.Namespace], None]
 ArgumentSet = Callable[[argparse.ArgumentParser], None]
 
-_REFUSALS = (AlreadyProvisionedError, DataFaultError, MissingColumnsError, FileNotFoundError)
+_REFUSALS = (
+    errors.AlreadyProvisionedError,
+    errors.DataFaultError,
+    errors.InputChangedError,
+    errors.MissingColumnsError,
+    FileNotFoundError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -40,6 +40,10 @@ class AlreadyProvisionedError(RuntimeError):
     """A database that was to be set up is not empty."""
 
 
+class InputChangedError(RuntimeError):
+    """A load completed while a job was reading its tables. The job has written no result."""
+
+
 class IncompleteWriteError(RuntimeError):
     """A database does not hold the rows that were sent to it. None of them has been shown."""
 

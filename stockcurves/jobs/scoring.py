@@ -1,7 +1,6 @@
 """The scoring run, on DataFrames, on CSV files or on database tables."""
 
 import logging
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -88,13 +87,11 @@ def run_job(spark: SparkSession, settings: JobSettings) -> JobReport:
     Scoring scans the curves more than once, so their text is decoded into a Parquet copy that lasts
     as long as the job. A strict job also fails on any curve that cannot be decoded.
     """
-    menu, curves = settings.inputs.read(spark)
     copies = OwnFolder(spark, work_folder(spark, "decoded"))
-    with ExitStack() as running:
-        running.callback(copies.remove)
-        if isinstance(settings.inputs, CsvInputs):
-            running.enter_context(settings.inputs.reporting_bad_records(spark))
-        return _decode_and_score(menu, curves, settings, copies.path)
+    try:
+        return _decode_and_score(spark, settings, copies.path)
+    finally:
+        copies.remove()
 
 
 def score_database(
@@ -116,13 +113,11 @@ def score_database(
     return run_job(spark, JobSettings(inputs, replace(result, run=name), quarantine_path, strict))
 
 
-def _decode_and_score(
-    menu: DataFrame, curves: DataFrame, settings: JobSettings, folder: str
-) -> JobReport:
-    decoding = Observation()
-    curves = curves.observe(decoding, F.count(F.when(is_undecodable(), 1)).alias("undecodable"))
-    menu = stored(menu.drop("menu_date"), f"{folder}/menu")
-    curves = stored(curves, f"{folder}/curves")
+def _decode_and_score(spark: SparkSession, settings: JobSettings, folder: str) -> JobReport:
+    decoding, counted = Observation(), F.count(F.when(is_undecodable(), 1)).alias("undecodable")
+    with settings.inputs.reading(spark) as (menu, curves):
+        menu = stored(menu.drop("menu_date"), f"{folder}/menu")
+        curves = stored(curves.observe(decoding, counted), f"{folder}/curves")
     if undecodable := decoding.get["undecodable"]:
         if settings.strict:
             raise DataFaultError("the input", {"undecodable_curve": undecodable})

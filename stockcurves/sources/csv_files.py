@@ -70,6 +70,12 @@ class CsvInputs:
             "curves": parse_csv(spark, [curves], TEXT_CURVES, self.one_line_curves),
         }
 
+    @contextmanager
+    def reading(self, spark: SparkSession) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """As :meth:`read`, for a block that consumes both tables and reports bad records."""
+        with self.reporting_bad_records(spark):
+            yield self.read(spark)
+
     @contextmanager
     def reporting_bad_records(self, spark: SparkSession) -> Iterator[None]:
         """If the block fails on a bad record, raise a :class:`BadRecordsError` about all of them.

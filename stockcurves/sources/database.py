@@ -1,10 +1,12 @@
 """Staging and result tables, in Spark's catalog or in a database reached over JDBC."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcurves.errors import require_columns
+from stockcurves.errors import InputChangedError, require_columns
 from stockcurves.functions.lists import rebraced
 from stockcurves.schemas import INVENTORY_ID, MENU, PROFILE_ID, SCORES, TEXT_CURVES
 from stockcurves.sources.appends import Database
@@ -28,6 +30,17 @@ class StagedInputs:
         menu, text_curves = self.read_text(spark)
         return menu, decode_curves(text_curves)
 
+    @contextmanager
+    def reading(self, spark: SparkSession) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """As :meth:`read`, for a block that consumes both tables and must see whole loads.
+
+        Tasks read at different times, so a load that completes meanwhile may reach only some.
+        """
+        loads = self.loads(spark)
+        yield self.read(spark)
+        if self.loads(spark) != loads:
+            raise InputChangedError(f"{self.menu_table} was loaded while being read; run again")
+
     def read_text(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Menu and curves as they are stored."""
         menu = self.database.read(spark, self.menu_table, [INVENTORY_ID, PROFILE_ID])

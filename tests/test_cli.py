@@ -24,9 +24,10 @@ def tables(tmp_path) -> str:
 
 
 def test_score_files_and_look_a_score_up(tmp_path, capsys):
-    assert main(["score-csv", write_csv_example(tmp_path), f"{tmp_path}/out"]) == 0
+    header = ["--score-column", "RATING"]
+    assert main(["score-csv", write_csv_example(tmp_path), f"{tmp_path}/out", *header]) == 0
     result = capsys.readouterr().out.strip()
-    assert main(["lookup", result, "--week", "31.03.2025"]) == 0
+    assert main(["lookup", result, "--week", "31.03.2025", *header]) == 0
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert [score["LOCATION"] for score in printed] == ["Hall, East", "annex"]
 
@@ -42,9 +43,11 @@ def test_load_and_score_a_database(spark, tmp_path):
     connection = ["--jdbc", f"{tmp_path}/database.toml"]
     files = write_csv_example(tmp_path)
     assert [main(["provision", files, *connection]) for _ in range(2)] == [0, 1]
-    assert main(["score-database", *connection, "--result-table", "weekly"]) == 0
+    for _ in range(2):
+        assert main(["score-database", *connection, "--result-table", "weekly", "--name", "A"]) == 0
     assert spark.read.jdbc(url, "weekly").count() == 3
-    assert main(["load-staging", files, *connection]) == 0
+    for _ in range(2):
+        assert main(["load-staging", files, *connection, "--name", "A"]) == 0
     assert spark.read.jdbc(url, "staging.curves").count() == 14
 
 
@@ -78,7 +81,7 @@ def test_stream_until_caught_up(spark, tables, tmp_path):
     feed.mkdir(parents=True)
     shutil.copy(Path(tables, "purchases.parquet"), feed)
     folders = [str(feed.parent), f"{tmp_path}/job", "--export", f"{tmp_path}/hours"]
-    assert main(["stream", "hourly-demand", *folders]) == 0
+    assert main(["stream", "hourly-demand", *folders, "--compact"]) == 0
     assert spark.read.parquet(f"{tmp_path}/hours").first().units == 1
 
 

@@ -14,14 +14,19 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from stockcurves.errors import AlreadyProvisionedError, BadRecordsError, IncompleteWriteError
+from stockcurves.errors import (
+    AlreadyProvisionedError,
+    BadRecordsError,
+    IncompleteWriteError,
+    InputChangedError,
+)
 from stockcurves.jobs.scoring import score_database
 from stockcurves.jobs.staging import load_staging, provision_database
 from stockcurves.sources.csv_files import CsvInputs
 from stockcurves.sources.database import CatalogDatabase, JdbcDatabase, ResultTable, StagedInputs
 from stockcurves.sources.jdbc import range_predicates
 from tests.fleets import write_csv_example
-from tests.plans import executed_plan
+from tests.plans import plan_of
 
 
 class Stop(BaseException):
@@ -115,6 +120,21 @@ def test_provisioning_and_a_first_run_recover_and_then_happen_once(
     assert row_counts(spark, database, result.table) == [3]
 
 
+def test_a_run_fails_if_a_load_completes_while_it_reads(spark, jdbc, schema, files, monkeypatch):
+    staging, read = StagedInputs(jdbc, f"{schema}.menu", f"{schema}.curves"), StagedInputs.read
+    load_staging(spark, files[0], staging)
+
+    def read_during_a_load(self, session):
+        tables = read(self, session)
+        load_staging(session, files[0], staging)
+        return tables
+
+    monkeypatch.setattr(StagedInputs, "read", read_during_a_load)
+    with pytest.raises(InputChangedError):
+        score_database(spark, staging, ResultTable(jdbc, f"{schema}.scores"), "A")
+    assert not jdbc.has_table(spark, f"{schema}.scores")
+
+
 def test_of_two_jobs_that_complete_one_name_only_one_counts(spark, database, schema, monkeypatch):
     table, complete = f"{schema}.numbers", type(database).complete
 
@@ -136,7 +156,7 @@ def test_names_that_a_database_might_confuse_are_refused(spark, catalog, name):
 
 def test_catalog_readers_need_no_join_and_plain_tables_still_grow(spark, catalog, schema):
     catalog.append({f"{schema}.own": spark.range(3)})
-    plan = executed_plan(spark.table(f"{schema}.own"))
+    plan = plan_of(spark.table(f"{schema}.own"))
     assert "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*array_contains", plan)
     spark.range(2).write.saveAsTable(f"{schema}.plain")
     assert [catalog.append({f"{schema}.plain": spark.range(3)}, "A") for _ in "12"] == [True, False]

@@ -1,7 +1,6 @@
 """Properties of the physical plans that matter only once the data is large."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
@@ -19,6 +18,7 @@ from stockcurves.sources.csv_files import CsvInputs
 from stockcurves.sources.week_table import WeekTable
 from stockcurves.workspace import checkpointed, shared_root, work_folder
 from tests.fleets import FULL, WEEKS, Fleet, write_csv_example
+from tests.plans import plan_of, settings
 
 QUERIES = all_queries()
 
@@ -26,22 +26,6 @@ PYTHON_STEP = "EvalPython|InArrow|InPandas"
 UNBOUNDED_STEP = "Cartesian|NestedLoop|SinglePartition|BroadcastExchange"
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark, changes: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture(autouse=True)
 def whole_scan_descriptions(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
