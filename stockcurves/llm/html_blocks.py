@@ -50,9 +50,9 @@ _FURNITURE_WORDS = frozenset(
 # Words that only say where or how something is laid out. With any other word beside it, as in
 # ``binary-search``, one of the above may just as well name the subject of a text.
 _LAYOUT_WORDS = frozenset(
-    """area article articles bar block bottom box button buttons container content entry form inline
-    inner item items left link links list main media page panel post posts right section site slot
-    stories top unit wrap wrapper""".split()
+    """area article articles bar block bottom box button buttons container content entry form icons
+    inline inner item items left link links list main page panel post posts reader right section
+    site slot stories top unit user wrap wrapper""".split()
 )
 
 # Elements that head a part of the article itself, and so may be labelled as a header.

@@ -79,14 +79,23 @@ def main_text(page: Page, template: Template) -> str:
 
 
 def _furniture_within(page: Page, template: Template, root: int, suspects: set[int]) -> set[int]:
-    """Of the ``suspects`` in the slot, those for which there is more than a hint."""
-    proven = {
-        role
-        for role in suspects
-        if page.roles[role].furniture == Furniture.DECLARED
-        or (page.roles[role].furniture and template.comes_with(role, root))
-    }
-    return _below(page, proven | _discussion(page) & suspects) if suspects else suspects
+    """Of the ``suspects`` in the slot, those for which there is more than a hint.
+
+    A section with a heading and paragraphs of its own, like "Related work", may be on every page.
+    """
+    if not suspects:
+        return suspects
+    headed, written = set(), set()
+    for block in page.blocks:
+        about = page.roles[block.role]
+        if about.tag in HEADINGS:
+            headed.add(about.parent)
+        elif about.tag == "p" and block.unlinked_chars:
+            written.add(about.parent)
+    hinted = {role for role in suspects if page.roles[role].furniture} - (headed & written)
+    proven = {role for role in suspects if page.roles[role].furniture == Furniture.DECLARED}
+    proven |= {role for role in hinted if template.comes_with(role, root)}
+    return _below(page, proven | _discussion(page) & suspects)
 
 
 def _slot_blocks(page: Page, template: Template, root: int, roles: set[int]) -> list[Block]:

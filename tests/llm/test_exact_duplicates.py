@@ -15,6 +15,7 @@ from stockcurves.llm.exact_duplicates import (
     name_by_sorting,
 )
 from tests.llm.corpora import CLASHING_NAMES, LONG_TEXT, ODD_ROWS, documents, in_order, with_clashes
+from tests.plans import settings
 
 VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
 
@@ -37,9 +38,8 @@ def plain_groups(rows) -> list[tuple]:
 @pytest.fixture
 def many_tasks(spark):
     """Keeps Spark from merging the small partitions of a test into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def test_names_are_ranks_even_where_one_value_fills_several_tasks(spark, many_tasks):

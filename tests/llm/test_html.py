@@ -163,12 +163,14 @@ def test_the_template_removes_notices_from_an_article_but_not_its_outline(spark)
         quotation = ["Words that eight authors quote"] if number < 8 else []
         html = f"""<article><h1>Dish {number}</h1><h2>Ingredients</h2>
             <table><tr><th>Name<th>Amount<tr><td>{line(number, 3)}<td>{number} g</table>{part}
-            {"".join(f"<div class=quoted>{text}</div>" for text in quotation)}<p>{line(number, 50)}
+            {"".join(f"<div class=quoted>{text}</div>" for text in quotation)}
+            <section class="related-work"><h2>Related work</h2><p>{line(number, 50)}</section>
             <div class="outbrain-widget">{line(-number, 9)}</div><h4>Be told</h4>
             <div class=x>{NOTICE}</div></article>"""
         rows.append((number, "http://a.org/", html))
         outline = [f"Dish {number}", "Ingredients\nName\nAmount", line(number, 3), f"{number} g"]
-        expected[number] = "\n".join([*outline, ARTICLE_PARTS[part], *quotation, line(number, 50)])
+        section = ["Related work", line(number, 50)]
+        expected[number] = "\n".join([*outline, ARTICLE_PARTS[part], *quotation, *section])
     extracted = extract_main_text(pages_of(spark, rows)).collect()
     assert {row.page_id: row.text for row in extracted} == expected
 

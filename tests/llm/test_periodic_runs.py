@@ -9,6 +9,7 @@ import pytest
 from stockcurves.llm.periodic_runs import periodic_runs
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashes
 from tests.llm.test_lyndon import plain_runs
+from tests.plans import plan_of
 
 
 def plain_search(text: str | None, min_repeats: int = 4, min_words: int = 6) -> tuple:
@@ -65,4 +66,4 @@ def test_a_long_period_at_the_end_of_a_very_long_text(spark):
 def test_no_documents_and_no_shuffle(spark):
     found = periodic_runs(documents(spark, []))
     assert found.collect() == []
-    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(found)
