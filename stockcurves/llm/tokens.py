@@ -2,9 +2,10 @@
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,14 @@ MEMO_BYTES = 24 << 20
 # In UTF-8, white space begins with a byte up to the space or with one of these.
 _SPACE, _WHITE_SPACE_LEADS = 0x20, (0xC2, 0xE1, 0xE2, 0xE3)
 _BEGINS_WORD = np.array([byte > _SPACE and byte not in _WHITE_SPACE_LEADS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ACCENT_LEAD = 0xC3
+_ENDS_ACCENTED_LETTER = np.array([chr(0x40 + byte).isalpha() for byte in range(256)])
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-žА-я]+\z"
+
+# Byte-level BPE spells a printable byte as itself, and the others as the letters from 256 up.
+_IS_UNPRINTED = np.array([byte == _SPACE or not chr(byte).isprintable() for byte in range(256)])
+_BYTE_LETTERS = np.where(_IS_UNPRINTED, 255 + _IS_UNPRINTED.cumsum(), range(256)).astype("<u2")
 
 
 def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -61,7 +70,7 @@ class Encoder:
         tokenizer.encode_special_tokens = escape_special
         added = [] if escape_special else tokenizer.get_added_tokens_decoder().values()
         self._special = "|".join(re.escape(token.content) for token in added)
-        ids = tokenizer.get_vocab()
+        self._model, ids = tokenizer.model, tokenizer.get_vocab()
         self.largest_id = max(ids.values())
         self._pieces = pa.array([], pa.large_string())
         self._piece_ids = pa.array([], pa.large_list(pa.uint32()))
@@ -81,10 +90,8 @@ class Encoder:
         is_cut = pc.match_substring_regex(texts, self._special).to_numpy(zero_copy_only=False)
         if not is_cut.any():
             return self._encode_words(texts)
-        parts = self._encode_words(texts.filter(~is_cut)), self._encode_each(texts.filter(is_cut))
-        lists = pa.concat_arrays([pa.LargeListArray.from_arrays(at, ids) for ids, at in parts])
-        in_order = lists.take(np.argsort(np.argsort(is_cut, kind="stable")))
-        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()
+        encoded = _either(is_cut, self._encode_each, self._encode_words, texts)
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [np.empty(0, np.uint32)], []
@@ -100,35 +107,46 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of ``_encode_each``, but let the tokenizer see each distinct word once.
 
-        Byte-level BPE always begins a token at a space that no other white space follows. So texts
-        can be cut there, and the pieces strung together in any order, without changing their ids.
+        Byte-level BPE always begins a token at a space that no other white space follows, and
+        around punctuation that ends a word. So texts can be cut there without changing their ids.
         """
         data, text_offsets = bytes_of(texts)
         is_cut = _word_starts(data, text_offsets)
-        is_cut[text_offsets] = True
+        is_cut[text_offsets] = is_cut[_around_punctuation(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = strings_of(data, cuts).dictionary_encode()
 
-        places = pc.index_in(pieces.dictionary, self._pieces).fill_null(-1).to_numpy()
+        in_batch = pc.index_in(self._pieces, pieces.dictionary)
+        places = np.full(len(pieces.dictionary), -1)
+        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
         is_new = places < 0
         places = np.where(is_new, len(self._pieces) + np.cumsum(is_new) - 1, places)
         new = pieces.dictionary.filter(is_new)
-        piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(new)])
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        new_ids = _either(is_plain, self._encode_plain_words, self._encode_pieces, new)
+        piece_ids = pa.concat_arrays([self._piece_ids, new_ids])
         if self._pieces.nbytes + new.nbytes + piece_ids.nbytes <= MEMO_BYTES:
             self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, new]), piece_ids
 
-        encoded = piece_ids.take(places).take(pieces.indices)
-        first_pieces = np.searchsorted(cuts, text_offsets)
-        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[first_pieces]
+        ids, id_offsets = _in_a_row(piece_ids.take(places), pieces.indices.to_numpy())
+        return ids, id_offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _encode_plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """These go straight to the tokenizer's model, as splitting is most of its other work."""
+        data, offsets = bytes_of(words)
+        spelled = _BYTE_LETTERS[data].tobytes().decode("utf-16-le")
+        each = (spelled[start:end] for start, end in pairwise(offsets.tolist()))
+        tokens = chain.from_iterable(map(self._model.tokenize, each))
+        ids = np.fromiter(map(attrgetter("id"), tokens), np.uint32)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many pieces as one string, and part their ids by the bytes that tokens spell."""
         data, offsets = bytes_of(pieces)
         begins_string = ~_word_starts(data, offsets)[offsets]
         begins_string[::512] = True
         ids, _ = self._encode_each(strings_of(data, offsets[begins_string]))
-        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return pa.LargeListArray.from_arrays(id_offsets, ids)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -171,6 +189,38 @@ def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _either(
+    is_chosen: np.ndarray, if_so: Callable, if_not: Callable, texts: pa.Array
+) -> pa.LargeListArray:
+    """The ids of each text, by one of two ways to encode."""
+    parts = if_not(texts.filter(~is_chosen)), if_so(texts.filter(is_chosen))
+    lists = pa.concat_arrays([pa.LargeListArray.from_arrays(at, ids) for ids, at in parts])
+    return lists.take(np.argsort(np.argsort(is_chosen, kind="stable"), kind="stable"))
+
+
+def _in_a_row(lists: pa.LargeListArray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the ``chosen`` lists, and where each begins. Arrow is slow on short lists."""
+    offsets = lists.offsets.to_numpy()
+    sizes = np.diff(offsets).take(chosen)
+    starts = offsets_of(sizes)
+    places = np.repeat(offsets.take(chosen) - starts[:-1], sizes)
+    places += np.arange(len(places))
+    return lists.values.to_numpy().take(places), starts
+
+
+def _around_punctuation(data: np.ndarray) -> np.ndarray:
+    """Each mark from ``!`` to ``/`` after a letter, and each letter that begins the next line.
+
+    An apostrophe is no such mark, as it may begin an ending like ``'s``.
+    """
+    marks = np.flatnonzero((data[2:] > _SPACE) & (data[2:] <= ord("/"))) + 2
+    is_accented = (data[marks - 2] == _ACCENT_LEAD) & _ENDS_ACCENTED_LETTER[data[marks - 1]]
+    marks = marks[(_IS_LETTER[data[marks - 1]] | is_accented) & (data[marks] != ord("'"))]
+    next_lines = marks[marks + 2 < len(data)] + 2
+    is_next_line = (data[next_lines - 1] == ord("\n")) & _IS_LETTER[data[next_lines]]
+    return np.concatenate([marks, next_lines[is_next_line]])
+
+
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each byte and the end: whether it is a space before a word of the same string."""
     begins_word = np.append(_BEGINS_WORD[data], False)

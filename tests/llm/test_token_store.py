@@ -29,6 +29,7 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_clashes
 
 PIECES = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "'s", "'", "a"]
 PIECES += ["the", "Ünï", "12", "…", "?!", "漢", "😀", "\x00", "<|endoftext|>"]
+PIECES += [".", ",", "end.\n", "Next", "да", "×", "é", "-"]
 
 
 def vocabulary(name: str = DEFAULT_VOCABULARY) -> str:
