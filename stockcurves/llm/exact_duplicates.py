@@ -5,8 +5,8 @@ distinct ones. Then neighbouring names are paired and the pairs named in the sam
 every text, until each is a single name: its *identity*. No hash takes part, so equal identities
 prove equal texts, and they depend neither on the order of the rows nor on their partitioning.
 
-The text is shuffled once, and all later levels together have about as many rows as there are
-blocks. Sorts are cut by the row as well as the value, so any number of copies spreads over tasks.
+The text is stored and shuffled once, and all later levels together have about one narrow row per
+block. Sorts are cut by the row as well as the value, so any number of copies spreads over tasks.
 
 A null text is empty, and all empty texts are one group. Every row counts, even if its id is null
 or repeats, and an empty table gives an empty one.
@@ -57,8 +57,7 @@ def exact_duplicate_groups(
     text, doc_id = text_or_empty(), F.col("doc_id").cast("long")
     merit = F.struct(-F.length(text), doc_id.isNull(), doc_id.alias("doc_id"))
     own = F.struct(*(docs[f"`{name}`"] for name in passed_on))
-    # Sorted first, so that a task which is run again gives each text the same number.
-    texts = docs.sortWithinPartitions(doc_id, "text").select(
+    texts = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.coalesce(normalise(text), F.lit("")).alias("text"),
         F.struct(merit.alias("merit"), own.alias("own")).alias("about"),
@@ -112,11 +111,12 @@ def name_by_sorting(rows: DataFrame) -> DataFrame:
 def _identities(texts: DataFrame, block_characters: int) -> DataFrame:
     """Each ``row`` with what is known ``about`` it, and the name and level at which it became one.
 
-    ``width`` is the number of names that a text has at a level.
+    ``width`` is the number of names that a text has at a level. The blocks are stored, because the
+    sort reads them twice, and so that a task which is run again cannot number the rows otherwise.
     """
-    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_characters}}}"), 0)
-    names = name_by_sorting(
-        texts.select("row", "about", blocks.alias("blocks"))
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_characters}}}"), 0)
+    blocks = stored(
+        texts.select("row", "about", cut.alias("blocks"))
         .selectExpr("row", "about", "size(blocks) AS width", "blocks")
         .selectExpr("row", "about", "width", "posexplode_outer(blocks)")
         .selectExpr(
@@ -127,9 +127,9 @@ def _identities(texts: DataFrame, block_characters: int) -> DataFrame:
             "coalesce(col, '') AS value",
         )
     )
-    described = names.where("position = 0").select("row", "about")
-    widest = names.agg(F.max("width")).first()[0] or 1
-    levels = [names]
+    described = blocks.where("position = 0").select("row", "about")
+    widest = blocks.agg(F.max("width")).first()[0] or 1
+    levels = [name_by_sorting(blocks.drop("about"))]
     for _ in range((widest - 1).bit_length()):
         levels.append(name_by_sorting(_pairs(levels[-1].where("width > 1"))))
     finished = (
