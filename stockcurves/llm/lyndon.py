@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 _COMPARED_AT_ONCE = 1 << 20
+_USUAL_PART = 128
 
 
 class LyndonWords(NamedTuple):
@@ -39,8 +40,12 @@ def find_runs(symbols: np.ndarray, first: np.ndarray, min_repeats: int, min_leng
 
     Such a run holds at least ``min_repeats - 1`` whole roots in a row. Longest common extensions
     to both sides of those give its ends.
+
+    No run holds a symbol that occurs fewer than ``min_repeats`` times in all. Texts are divided
+    before some of those, so that the parts of a very long one are grouped side by side.
     """
-    size = len(symbols)
+    size, rare = len(symbols), np.flatnonzero(np.bincount(symbols)[symbols] < min_repeats)
+    first = np.union1d(first, rare[_changes(rare // _USUAL_PART)])
     both_orders = np.concatenate([symbols, symbols.max(initial=0) - symbols])
     words = lyndon_words(both_orders, np.concatenate([first[:-1], first + size]))
     roots = np.flatnonzero(words.repeats >= min_repeats - 1)

@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockcurves.llm.batches import bytes_of, offsets_of, slices, strings_of
 from stockcurves.llm.documents import texts_of
@@ -23,7 +22,7 @@ from stockcurves.llm.lyndon import Runs, find_runs
 Batches = Iterator[pa.RecordBatch]
 
 # The text that is searched at once, unless one is longer. Each word takes about 150 bytes.
-SEARCH_BYTES = 4 << 20
+SEARCH_BYTES = 2 << 20
 
 _RUN = "struct<start long, length long, period long>"
 _IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -41,9 +40,7 @@ def periodic_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) ->
     """
     if min_repeats < 2:
         raise ValueError("a run repeats its period at least twice")
-    # Texts are searched side by side, which goes best when they are about equally long.
-    by_length = texts_of(docs).sortWithinPartitions(F.octet_length("text"))
-    return by_length.mapInArrow(
+    return texts_of(docs).mapInArrow(
         partial(_search, min_repeats, min_words),
         f"doc_id long, n_words long, runs array<{_RUN}>, strongest {_RUN}, collapsed string",
     )
