@@ -34,7 +34,7 @@ MEMO_BYTES = 24 << 20
 
 # In UTF-8, white space begins with a byte up to the space or with one of these.
 _SPACE, _WHITE_SPACE_LEADS = 0x20, (0xC2, 0xE1, 0xE2, 0xE3)
-_BEGINS_WORD = np.array([byte > _SPACE and byte not in _WHITE_SPACE_LEADS for byte in range(256)])
+_BEGINS_WORD = bytes(byte > _SPACE and byte not in _WHITE_SPACE_LEADS for byte in range(256))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _ACCENT_LEAD = 0xC3
 _ENDS_ACCENTED_LETTER = np.array([chr(0x40 + byte).isalpha() for byte in range(256)])
@@ -114,31 +114,42 @@ class Encoder:
         is_cut = _word_starts(data, text_offsets)
         is_cut[text_offsets] = is_cut[_around_punctuation(data)] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = strings_of(data, cuts).dictionary_encode()
+        pieces, indices = _distinct_pieces(data, cuts)
 
-        in_batch = pc.index_in(self._pieces, pieces.dictionary)
-        places = np.full(len(pieces.dictionary), -1)
+        in_batch = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
         places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
         is_new = places < 0
         places = np.where(is_new, len(self._pieces) + np.cumsum(is_new) - 1, places)
-        new = pieces.dictionary.filter(is_new)
+        new = pieces.filter(is_new)
         is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         new_ids = _either(is_plain, self._encode_plain_words, self._encode_pieces, new)
         piece_ids = pa.concat_arrays([self._piece_ids, new_ids])
         if self._pieces.nbytes + new.nbytes + piece_ids.nbytes <= MEMO_BYTES:
             self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, new]), piece_ids
 
-        ids, id_offsets = _in_a_row(piece_ids.take(places), pieces.indices.to_numpy())
+        ids, id_offsets = _in_a_row(piece_ids, places.take(indices))
         return ids, id_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _encode_plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """These go straight to the tokenizer's model, as splitting is most of its other work."""
+    def _encode_plain_words(
+        self, words: pa.Array, together: int = 16
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """These go straight to the tokenizer's model, as splitting is most of its other work.
+
+        They go several ``together``. That gives the same ids unless a token spans two of them.
+        """
         data, offsets = bytes_of(words)
+        begins_string = ~_word_starts(data, offsets)[offsets]
+        begins_string[:: 1 if self._model.ignore_merges else together] = True
         spelled = _BYTE_LETTERS[data].tobytes().decode("utf-16-le")
-        each = (spelled[start:end] for start, end in pairwise(offsets.tolist()))
-        tokens = chain.from_iterable(map(self._model.tokenize, each))
+        strings = (spelled[start:end] for start, end in pairwise(offsets[begins_string].tolist()))
+        tokens = chain.from_iterable(map(self._model.tokenize, strings))
         ids = np.fromiter(map(attrgetter("id"), tokens), np.uint32)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        token_offsets = offsets_of(self._token_bytes[ids])
+        id_offsets = np.searchsorted(token_offsets, offsets)
+        if together > 1 and (token_offsets[id_offsets] != offsets).any():
+            return self._encode_plain_words(words, together=1)
+        return ids, id_offsets
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many pieces as one string, and part their ids by the bytes that tokens spell."""
@@ -198,13 +209,30 @@ def _either(
     return lists.take(np.argsort(np.argsort(is_chosen, kind="stable"), kind="stable"))
 
 
+def _distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct pieces between the ``cuts``, and which of them each piece is.
+
+    Most pieces fit an integer together with their length, and those are much faster to look up.
+    """
+    pieces, sizes = strings_of(data, cuts), np.diff(cuts)
+    short, long = np.flatnonzero(sizes < 8), np.flatnonzero(sizes >= 8)
+    eight_bytes = np.ndarray(len(data), "<i8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    numbers = eight_bytes[cuts[short]] << (64 - 8 * sizes[short]) | sizes[short]
+    of_short, of_long = pa.array(numbers).dictionary_encode(), pieces.take(long).dictionary_encode()
+
+    indices, examples = np.empty(len(sizes), int), np.empty(len(of_short.dictionary), int)
+    indices[short], indices[long] = of_short.indices, of_long.indices.to_numpy() + len(examples)
+    examples[of_short.indices.to_numpy()] = short
+    return pa.concat_arrays([pieces.take(examples), of_long.dictionary]), indices
+
+
 def _in_a_row(lists: pa.LargeListArray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of the ``chosen`` lists, and where each begins. Arrow is slow on short lists."""
-    offsets = lists.offsets.to_numpy()
+    offsets = lists.offsets.to_numpy().astype(np.int32)
     sizes = np.diff(offsets).take(chosen)
     starts = offsets_of(sizes)
-    places = np.repeat(offsets.take(chosen) - starts[:-1], sizes)
-    places += np.arange(len(places))
+    places = np.repeat(offsets.take(chosen) - starts[:-1].astype(np.int32), sizes)
+    places += np.arange(len(places), dtype=np.int32)
     return lists.values.to_numpy().take(places), starts
 
 
@@ -223,6 +251,6 @@ def _around_punctuation(data: np.ndarray) -> np.ndarray:
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each byte and the end: whether it is a space before a word of the same string."""
-    begins_word = np.append(_BEGINS_WORD[data], False)
+    begins_word = np.append(np.frombuffer(data.tobytes().translate(_BEGINS_WORD), bool), False)
     begins_word[offsets] = False
     return np.append((data == _SPACE) & begins_word[1:], False)
