@@ -76,6 +76,8 @@ class Encoder:
         self._piece_ids = pa.array([], pa.large_list(pa.uint32()))
         self._token_bytes = None
         if _is_plain_byte_bpe(tokenizer):
+            # The model never sees a word twice, so its cache would only fill the worker's memory.
+            self._model._resize_cache(0)
             self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
             self._token_bytes[list(ids.values())] = [len(token) for token in ids]
 
