@@ -1,6 +1,8 @@
 """Looking at how Spark runs a query, and steering that for a while."""
 
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +11,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``work`` leaves in a local session."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in blocks.localDirsString()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    work()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     before = {name: spark.conf.get(name) for name in changes}
