@@ -24,6 +24,9 @@ from stockcurves.workspace import stored
 # A quote that stays open for longer was never meant to. Each of those lines then stands for itself.
 MAX_RECORD_LINES = 25_000
 
+# A window holds all the lines of a split, so a longer one is taken as several.
+MAX_SPLIT_LINES = 20_000
+
 _REST_OF_QUOTED = r'[^"]*+(?:""[^"]*+)*+"[^,]*+'
 _FIELD = rf'(?:"{_REST_OF_QUOTED}|(?!")[^,]*+)'
 _CLOSED_FROM_OUTSIDE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -97,7 +100,7 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         _open_after(begins_inside=False).alias("opens"),
         _open_after(begins_inside=True).alias("stays_open"),
-    )
+    ).withColumn("split", F.expr(f"struct(split AS start, line DIV {MAX_SPLIT_LINES} AS part)"))
     in_split = Window.partitionBy(*_SPLIT).orderBy("line")
     lines = stored(_with_beginnings(spread(lines, _SPLIT), in_split))
 
