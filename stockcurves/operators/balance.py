@@ -56,6 +56,31 @@ def narrowing_to(wanted: DataFrame, key: str) -> Narrowing:
     return lambda rows: skew_join(rows, keys, [key], "left_semi").select(rows.columns)
 
 
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], most: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``rows`` in groups of up to ``most``, and those in larger groups if there are any.
+
+    Groups are counted at once, which reads ``rows`` one more time. Null is a key like any other.
+    """
+    keyed = rows.withColumn("_group", F.struct(*keys))
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > most)
+    crowded = checkpointed(sizes.select(F.struct(*keys).alias("_group")))
+    if crowded.isEmpty():
+        return rows, None
+    crowded = broadcast_if_few(crowded)
+    small, large = (skew_join(keyed, crowded, ["_group"], how) for how in ["anti", "semi"])
+    return small.select(rows.columns), large.select(rows.columns)
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a stored table of short rows, and have joins broadcast it if their number allows.
+
+    Adaptive execution finds that out only when it has already shuffled the other side.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_KEYS else rows
+
+
 def collect_by(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Group for SQL ``aggregates`` of structs or lists. The caller keeps any lists short.
 

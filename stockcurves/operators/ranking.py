@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcurves.operators.balance import skew_join
+from stockcurves.operators.balance import split_crowded
 from stockcurves.workspace import checkpointed
 
 # The most rows of one group that a single task is given to sort.
@@ -64,17 +64,11 @@ def with_running(
     window, and larger ones are cut into slices, with the same result. Rows that tie in ``order``
     take any order, which is the same for all ``columns``.
     """
-    keyed = rows.withColumn("_group", F.struct(*group))
-    sizes = keyed.groupBy("_group").count()
-    crowded = checkpointed(sizes.where(F.col("count") > TASK_ROWS).select("_group"))
-    if crowded.isEmpty():
-        return _running_in_tasks(rows, group, order, columns)
-    small, large = (
-        skew_join(keyed, crowded, ["_group"], how).select(rows.columns) for how in ["anti", "semi"]
-    )
-    return _running_in_tasks(small, group, order, columns).union(
-        _running_across_tasks(large, group, order, columns)
-    )
+    small, large = split_crowded(rows, group, TASK_ROWS)
+    in_tasks = _running_in_tasks(small, group, order, columns)
+    if large is None:
+        return in_tasks
+    return in_tasks.union(_running_across_tasks(large, group, order, columns))
 
 
 def _running_in_tasks(

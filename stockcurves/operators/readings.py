@@ -11,7 +11,6 @@ from stockcurves.functions.calendar import whole_periods
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.ranking import Running, with_running
 from stockcurves.schemas import DATE, INT, LONG, SHELF, SHELF_WEEK, STRING, WALL_CLOCK, schema_of
-from stockcurves.workspace import checkpointed
 
 READING_ORDER = ["read_at", "reading_id"]
 SHELF_PERIOD = ["period", *SHELF_WEEK]
@@ -71,6 +70,7 @@ def period_context(summaries: DataFrame, is_new: Column) -> DataFrame:
     stocked = F.expr("if(first_stocked_at IS NULL, NULL, struct(first_stocked_at, is_new))")
     return (
         summaries.withColumn("is_new", is_new)
+        .repartition(*SHELF)
         .groupBy(*SHELF_PERIOD)
         .agg(
             F.max(F.struct("closing", "is_new")).alias("last"),
@@ -94,12 +94,13 @@ def empty_shelf_readings(readings: DataFrame, context: DataFrame) -> DataFrame:
 
     ``sold_out`` is true if the reading before had stock, and ``back_at`` is the time of the next
     one that has. A period in which a stuck clock has piled up readings is split over tasks.
+    Both tables are read more than once.
     """
     neighbours = {
         "previous": previous_reading(),
         "stocked_next_at": Running(F.min, F.expr("if(units >= 1, read_at, NULL)"), later=True),
     }
-    placed = skew_join(readings, checkpointed(context), SHELF_PERIOD)
+    placed = skew_join(readings, context, SHELF_PERIOD)
     return (
         with_running(placed, SHELF_PERIOD, READING_ORDER, neighbours)
         .withColumns(

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockcurves.operators.feeds import USABLE_READING, with_week_and_minute
-from stockcurves.schemas import DATE, INT, READINGS, STRING, WALL_CLOCK, schema_of
+from stockcurves.schemas import DATE, INT, READINGS, SHELF, STRING, WALL_CLOCK, schema_of
 from stockcurves.sources.batch_tables import BatchLog
 
 LANDED = "landed"
@@ -42,8 +42,12 @@ class FeedLog(BatchLog):
     def add(self, batch: int, rows: DataFrame) -> Arrivals:
         """Record the rows not seen before.
 
-        A copy has the week and the ``received_at`` of its original, so only the files that overlap
-        the batch in both are searched.
+        A copy has the shelf, the week and the ``received_at`` of its original, so only the files
+        that overlap the batch in time are searched.
+
+        Names are most of a row. Rows therefore travel and are stored in the order of their shelves,
+        in which the names compress to almost nothing, also when a reader shuffles them by shelf.
+        The ranges include the id, so they divide a hot shelf.
         """
         placed = with_week_and_minute(rows, self.moment).withColumn("status", self.status)
         weeks, *span = placed.selectExpr(
@@ -51,14 +55,23 @@ class FeedLog(BatchLog):
             "string(min(received_at))",
             "string(max(received_at))",
         ).first()
+        key = ["week_start", *SHELF, self.id_column]
         seen = (
             self.read()
             .where(F.col("week_start").isin(weeks) | F.isnull("week_start"))
             .where(F.col("received_at").between(*(F.lit(end).cast(WALL_CLOCK) for end in span)))
-            .select(self.id_column)
+            .select(*key, "batch")
+        )
+        seen_first = Window.partitionBy(*key).orderBy(F.asc_nulls_last("batch"))
+        new = (
+            placed.select(*self.schema.names)
+            .sortWithinPartitions(*SHELF, "week_start")
+            .unionByName(seen, allowMissingColumns=True)
+            .repartitionByRange(*key)
+            .withColumn("copy", F.row_number().over(seen_first))
+            .where("copy = 1 AND batch IS NULL")
         )
-        distinct = placed.dropDuplicates([self.id_column])
-        self.append(batch, distinct.join(seen, self.id_column, "left_anti"))
+        self.append(batch, new)
         return Arrivals(self.landed(weeks).where(F.col("batch") == batch), weeks)
 
     def landed(self, weeks: list[date]) -> DataFrame:

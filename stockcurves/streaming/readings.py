@@ -22,7 +22,6 @@ from stockcurves.schemas import (
     INT,
     LOCATION_WEEK,
     LONG,
-    MINUTES_PER_HOUR,
     MINUTES_PER_WEEK,
     PROFILE_ID,
     SCORES,
@@ -136,11 +135,12 @@ class StockoutAlerts(StreamJob):
     A late reading takes its place in the order. Only the periods of a shelf on which it can bear
     are worked out again, which may add, move or remove alerts. For all other weeks, one summary
     stands in for their periods. ``period_minutes`` must stay the same for the life of ``folder``.
+    Periods shorter than a week pay off only where a shelf sends many readings in each.
     """
 
     feeds = ("stock_readings",)
 
-    def __init__(self, spark: SparkSession, folder: str, period_minutes: int = MINUTES_PER_HOUR):
+    def __init__(self, spark: SparkSession, folder: str, period_minutes: int = MINUTES_PER_WEEK):
         super().__init__(spark, folder)
         self.period_minutes = period_minutes
         self.history = ShelfHistory(spark, folder)
@@ -164,7 +164,7 @@ class StockoutAlerts(StreamJob):
         summaries = matching(by_period, touched, SHELF_WEEK).unionByName(
             skew_join(by_week, touched, SHELF_WEEK, "left_anti")
         )
-        periods = period_context(summaries, is_new).where("alerts_changed")
+        periods = checkpointed(period_context(summaries, is_new).where("alerts_changed"))
         readings = with_period(self.history.readings.landed(weeks), self.period_minutes)
         candidates = empty_shelf_readings(readings, periods)
         self.alerts.upsert(batch, candidates, delete_where="NOT sold_out")
