@@ -13,15 +13,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcurves.functions.scores import settled
-from stockcurves.functions.vectorised import sent_with_tasks, to_lists
+from stockcurves.functions.vectorised import sent_with_tasks, to_lists, to_matrix
 from stockcurves.models.shapes import weekly_shapes
 from stockcurves.operators.balance import skew_join, spread
 from stockcurves.operators.catalogue import with_product_attributes
 from stockcurves.operators.feeds import counted_purchases
+from stockcurves.operators.location_weeks import within
 from stockcurves.operators.shelves import shelf_stock
 from stockcurves.schemas import (
     HOURS_PER_DAY,
@@ -39,6 +41,9 @@ Batches = Iterator[pa.RecordBatch]
 # Before a shelf's own sales are seen, it is taken to have sold one unit in a fifth of a week.
 PRIOR_UNITS, PRIOR_WEEKS = 1.0, 0.2
 
+_SHELVES_PER_GROUP = 64
+_GROUP = ["location", "group"]
+
 
 def restock_plan(
     menu: DataFrame,
@@ -58,15 +63,15 @@ def restock_plan(
     Gives a row per visit and product to bring, for the products of the location's latest scored
     week. A product that needs nothing has one row with quantity 0 and no time.
     """
-    shelves = checkpointed(spread(shelf_histories(menu, curves, purchases), SHELF))
-    chosen = shelves.selectExpr("location", "CAST(array() AS ARRAY<INT>) AS visits").distinct()
+    groups = checkpointed(shelf_histories(menu, curves, purchases))
+    chosen = groups.selectExpr("location", "CAST(array() AS ARRAY<INT>) AS visits").distinct()
     for _ in range(visits_per_week):
-        gains = skew_join(shelves, chosen, ["location"]).mapInArrow(
+        gains = _with_visits(groups, chosen).mapInArrow(
             partial(_gains_by_hour, least_sale_chance),
             "location string, visits array<int>, gains array<double>",
         )
         chosen = checkpointed(_with_best_visit(gains, list(visit_hours)))
-    plan = skew_join(shelves, chosen, ["location"]).mapInArrow(
+    plan = _with_visits(groups, chosen).mapInArrow(
         partial(_top_ups, least_sale_chance),
         "location string, product string, visit long, quantity long, sales double, gain double",
     )
@@ -83,22 +88,41 @@ def restock_plan(
 
 
 def shelf_histories(menu: DataFrame, curves: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The shelves in use, each with a list of its ``weeks``, which the calendar bounds."""
-    stock = checkpointed(shelf_stock(menu, curves))
+    """The ``shelves`` in use, in small groups, each with the weekly ``demand`` of its location.
+
+    A shelf has a list of its ``weeks``, which the calendar bounds. A week's demand is several times
+    the size of a shelf's stock, so it is kept once per group.
+    """
+    stock = checkpointed(shelf_stock(menu, curves).drop("flips"))
     demand = checkpointed(
         stock.groupBy(*LOCATION_WEEK)
         .agg(F.count("*").alias("product_count"))
         .join(weekly_shapes(menu, curves).where("shape IS NOT NULL"), LOCATION_WEEK)
     )
     sold = counted_purchases(purchases).groupBy(*SHELF_WEEK).agg(F.sum("quantity").alias("units"))
-    week = "struct(knots.x, knots.y, shape, product_count, coalesce(units, 0) AS units)"
+    week = "struct(week_start, knots.x, knots.y, coalesce(units, 0) AS units)"
     shelves = (
-        skew_join(stock.join(sold, SHELF_WEEK, "left"), demand, LOCATION_WEEK)
+        within(stock.join(sold, SHELF_WEEK, "left"), demand)
         .groupBy(*SHELF)
         .agg(F.expr(f"collect_list({week}) AS weeks"), F.max("week_start").alias("week_start"))
     )
-    latest_weeks = demand.groupBy("location").agg(F.max("week_start").alias("week_start"))
-    return skew_join(shelves, latest_weeks, LOCATION_WEEK).drop("week_start")
+    latest_weeks = demand.groupBy("location").agg(
+        F.max("week_start").alias("week_start"),
+        F.expr(f"ceil(max_by(product_count, week_start) / {_SHELVES_PER_GROUP}) AS groups"),
+    )
+    groups = (
+        skew_join(shelves, latest_weeks, LOCATION_WEEK)
+        .groupBy("location", F.expr("pmod(xxhash64(product), groups)").alias("group"))
+        .agg(F.expr("collect_list(struct(product, weeks)) AS shelves"))
+    )
+    weekly = F.expr("collect_list(struct(week_start, shape, product_count)) AS demand")
+    return skew_join(groups, demand.groupBy("location").agg(weekly), ["location"])
+
+
+def _with_visits(groups: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Deal the groups out evenly, each with the ``visits`` that were chosen for its location."""
+    visits = skew_join(groups.select(*_GROUP), chosen, ["location"])
+    return spread(groups, _GROUP).join(visits.hint("shuffle_hash"), _GROUP)
 
 
 def _with_best_visit(gains: DataFrame, hours: list[int]) -> DataFrame:
@@ -119,10 +143,13 @@ def _with_best_visit(gains: DataFrame, hours: list[int]) -> DataFrame:
 class _Trials:
     """What a visit would have met at one shelf, as matrices by recorded week and hour of visit."""
 
-    def __init__(self, weeks: pa.ListScalar, least_sale_chance: float):
+    def __init__(self, weeks: pa.StructArray, demand: pa.StructArray, least_sale_chance: float):
         self._least_chance = least_sale_chance
-        cycles, stock, missed, stocked = zip(*(_trial_week(week) for week in weeks))
-        levels, units, products = (weeks.values.field(n) for n in ["y", "units", "product_count"])
+        demand = demand.take(pc.index_in(weeks.field("week_start"), demand.field("week_start")))
+        shapes = to_matrix(demand.field("shape"), HOURS_PER_WEEK)
+        cycles, stock, missed, stocked = zip(*map(_trial_week, weeks, shapes))
+        levels, units = weeks.field("y"), weeks.field("units")
+        products = demand.field("product_count")
         rate = (units.to_numpy().sum() + PRIOR_UNITS) / (max(sum(stocked), 0) + PRIOR_WEEKS)
         self._cycles = np.array(cycles)
         self._room = max(levels.flatten().to_numpy().max(), 1) - np.array(stock)
@@ -158,12 +185,14 @@ class _Trials:
         return int(quantity), sales, gain
 
 
-def _trial_week(week: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+def _trial_week(
+    week: pa.StructScalar, shape: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """By hour: the restocks so far, the stock, and the demand that is missed until the next one.
 
     Also gives the share of the week's demand that found the shelf in stock.
     """
-    minutes, levels, shape = (week[name].values.to_numpy() for name in ["x", "y", "shape"])
+    minutes, levels = (week[name].values.to_numpy() for name in ["x", "y"])
     hours = np.arange(0, MINUTES_PER_WEEK + 1, MINUTES_PER_HOUR)
     points = np.union1d(minutes, hours)
     stock = levels[np.searchsorted(minutes, points[:-1], side="right") - 1]
@@ -177,28 +206,36 @@ def _trial_week(week: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return cycles, stock[visits], missed, 1 - missed_before[-1]
 
 
+def _tried_shelves(
+    batch: pa.RecordBatch, least_sale_chance: float
+) -> Iterator[tuple[int, str, _Trials, list[tuple]]]:
+    """For each shelf: its row, its product, its trials after the visits, and their outcomes."""
+    groups = zip(batch["shelves"], batch["demand"], batch["visits"].to_pylist())
+    for row, (shelves, demand, visits) in enumerate(groups):
+        for shelf in shelves:
+            trials = _Trials(shelf["weeks"].values, demand.values, least_sale_chance)
+            made = [(hour, *trials.make_visit(hour)) for hour in visits]
+            yield row, shelf["product"].as_py(), trials, made
+
+
 @sent_with_tasks
 def _gains_by_hour(least_sale_chance: float, batches: Batches) -> Batches:
     for batch in batches:
-        gains = []
-        for weeks, visits in zip(batch["weeks"], batch["visits"].to_pylist()):
-            trials = _Trials(weeks, least_sale_chance)
-            for hour in visits:
-                trials.make_visit(hour)
-            gains.append(trials.outcomes()[2])
-        yield batch.select(["location", "visits"]).append_column("gains", to_lists(np.array(gains)))
+        gains = np.zeros((len(batch), HOURS_PER_WEEK))
+        for row, _, trials, _ in _tried_shelves(batch, least_sale_chance):
+            gains[row] += trials.outcomes()[2]
+        yield batch.select(["location", "visits"]).append_column("gains", to_lists(gains))
 
 
 @sent_with_tasks
 def _top_ups(least_sale_chance: float, batches: Batches) -> Batches:
     for batch in batches:
-        rows = []
-        for shelf, (weeks, visits) in enumerate(zip(batch["weeks"], batch["visits"].to_pylist())):
-            trials = _Trials(weeks, least_sale_chance)
-            made = [(shelf, hour, *trials.make_visit(hour)) for hour in visits]
-            rows += [row for row in made if row[2]] or [(shelf, None, 0, 0.0, 0.0)]
-        shelves, hours, *outcomes = map(list, zip(*rows))
+        top_ups = []
+        for row, product, _, made in _tried_shelves(batch, least_sale_chance):
+            useful = [visit for visit in made if visit[1]] or [(None, 0, 0.0, 0.0)]
+            top_ups += [(row, product, *visit) for visit in useful]
+        rows, products, hours, *outcomes = map(list, zip(*top_ups))
         yield pa.record_batch(
-            [*batch.select(SHELF).take(shelves).columns, pa.array(hours, pa.int64()), *outcomes],
+            [batch["location"].take(rows), products, pa.array(hours, pa.int64()), *outcomes],
             [*SHELF, "visit", "quantity", "sales", "gain"],
         )

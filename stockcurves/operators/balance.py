@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockcurves.schemas import MINUTES_PER_WEEK
 from stockcurves.workspace import checkpointed
 
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -90,6 +91,21 @@ def collect_by(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFr
     return grouped.agg(*map(F.expr, aggregates)).drop(_KEY_HASH)
 
 
+def merge_by_minute(rows: DataFrame, keys: Sequence[str], aggregate: str) -> DataFrame:
+    """One row per week's ``keys`` and minute ``x``, partitioned by ``keys``.
+
+    ``rows`` is read twice. Its only other column is merged by the SQL ``aggregate``, which must
+    keep its name and also apply to its own results. A week's rows travel together, so their keys
+    compress well. A week with more rows than minutes is merged all over the cluster first.
+    """
+
+    def merged(part: DataFrame) -> DataFrame:
+        return collect_by(part, [*keys, "x"], aggregate)
+
+    few, many = split_crowded(rows, keys, MINUTES_PER_WEEK)
+    return merged((few if many is None else few.unionByName(merged(many))).repartition(*keys))
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows out over all shuffle partitions before each of them turns into much more work.
 

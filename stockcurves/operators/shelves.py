@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcurves.functions.knots import stock_flips
+from stockcurves.operators.balance import merge_by_minute
 from stockcurves.operators.location_weeks import scored_inventory
 from stockcurves.schemas import SHELF_WEEK
+from stockcurves.workspace import checkpointed
 
 # No shelf holds more. This keeps a wild value from overflowing the sums.
 _MOST_UNITS = 10**9
@@ -18,13 +20,16 @@ def shelf_stock(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """
     units = f"transform(knots.y, y -> bigint(least(greatest(y, 0), {_MOST_UNITS})))"
     so_far = f"PARTITION BY {', '.join(SHELF_WEEK)} ORDER BY x"
-    return (
+    levels = checkpointed(
         scored_inventory(menu, curves)
         .where("product IS NOT NULL")
         .selectExpr(*SHELF_WEEK, "array(0) || knots.x AS minutes", f"array(0L) || {units} AS units")
-        .selectExpr("*", "posexplode(minutes) AS (i, x)")
-        .groupBy(*SHELF_WEEK, "x")
-        .agg(F.expr("sum(units[i] - coalesce(get(units, i - 1), 0)) AS change"))
+    )
+    changes = levels.selectExpr("*", "posexplode(minutes) AS (i, x)").selectExpr(
+        *SHELF_WEEK, "x", "units[i] - coalesce(get(units, i - 1), 0) AS change"
+    )
+    return (
+        merge_by_minute(changes, SHELF_WEEK, "sum(change) AS change")
         .selectExpr("*", f"sum(change) OVER ({so_far}) AS y")
         .groupBy(*SHELF_WEEK)
         .agg(F.expr("sort_array(collect_list(struct(x, y))) AS points"))
