@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from stockcurves.functions.calendar import whole_periods
 from stockcurves.operators.balance import skew_join
 from stockcurves.operators.ranking import Running, with_running
-from stockcurves.schemas import DATE, INT, LONG, SHELF, SHELF_WEEK, STRING, WALL_CLOCK, schema_of
+from stockcurves.schemas import (
+    DATE,
+    INT,
+    LONG,
+    MINUTES_PER_WEEK,
+    SHELF,
+    SHELF_WEEK,
+    STRING,
+    WALL_CLOCK,
+    schema_of,
+)
 
 READING_ORDER = ["read_at", "reading_id"]
 SHELF_PERIOD = ["period", *SHELF_WEEK]
@@ -117,23 +127,29 @@ def empty_shelf_readings(readings: DataFrame, context: DataFrame) -> DataFrame:
 def with_confirmation(purchases: DataFrame, readings: DataFrame, within_minutes: int) -> DataFrame:
     """Add ``confirmed``: whether the shelf was read from the purchase to some minutes after it.
 
-    Time is cut into slots of that length, and readings are reduced to the first and last of each
-    slot. A purchase is confirmed exactly if the last reading of its own slot is not before it, or
-    the first of the next slot is not too late. Purchases and readings never multiply.
+    The purchases and readings of a shelf are put in one order, period by period, in which each
+    purchase looks up the next reading. One that comes early enough in its period also counts for
+    the period before. Purchases and readings never multiply. Both are read more than once.
     """
-    origin = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-    slots = (
-        readings.withColumn("slot", whole_periods(origin, "read_at", within_minutes))
-        .selectExpr("*", "explode(array(0, 1)) AS slots_ahead")
-        .groupBy(F.expr("slot - slots_ahead AS slot"), *SHELF)
-        .agg(
-            F.expr("max(read_at) FILTER (WHERE slots_ahead = 0) AS last_in_slot"),
-            F.expr("min(read_at) FILTER (WHERE slots_ahead = 1) AS first_in_next"),
+    origin, wait = "TIMESTAMP_NTZ '0001-01-01 00:00:00'", f"INTERVAL {within_minutes} MINUTES"
+
+    def period_of(moment: str) -> Column:
+        return whole_periods(origin, moment, max(within_minutes, MINUTES_PER_WEEK))
+
+    periods = F.sequence(period_of(f"(read_at - {wait})"), period_of("read_at"))
+    read = readings.select(*SHELF, "read_at").dropna().withColumn("period", F.explode(periods))
+    events = (
+        purchases.withColumn("period", period_of("bought_at"))
+        .selectExpr("*", "false AS is_reading")
+        .unionByName(
+            read.selectExpr(*SHELF, "period", "read_at AS bought_at", "true AS is_reading"),
+            allowMissingColumns=True,
         )
     )
-    slotted = purchases.withColumn("slot", whole_periods(origin, "bought_at", within_minutes))
-    deadline = f"bought_at + INTERVAL {within_minutes} MINUTES"
-    return skew_join(slotted, slots, ["slot", *SHELF], "left").selectExpr(
-        *purchases.columns,
-        f"(last_in_slot >= bought_at OR first_in_next <= {deadline}) IS TRUE AS confirmed",
+    following = {"read_next_at": Running(F.min, F.expr("if(is_reading, bought_at, NULL)"), True)}
+    return (
+        with_running(events, [*SHELF, "period"], ["bought_at", "is_reading"], following)
+        .where("NOT is_reading")
+        .withColumn("confirmed", F.expr(f"(read_next_at <= bought_at + {wait}) IS TRUE"))
+        .select(*purchases.columns, "confirmed")
     )

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from stockcurves.streaming.job import replay
+from stockcurves.streaming.purchases import UnconfirmedPurchases
 from stockcurves.streaming.readings import StockoutAlerts
 from tests.fleets import WEEK, Fleet, at
 from tests.plans import settings, shuffled_bytes
@@ -37,3 +38,9 @@ def test_alerts_do_not_shuffle_names_with_every_reading(spark, fleet, tmp_path):
     job = StockoutAlerts(spark, str(tmp_path))
     assert bytes_per_reading(job, fleet) < 200
     assert job.result().count() == 500
+
+
+def test_confirming_purchases_shuffles_each_reading_once_more(spark, fleet, tmp_path):
+    job = UnconfirmedPurchases(spark, str(tmp_path))
+    assert bytes_per_reading(job, fleet) < 130
+    assert job.result().count() == 500
