@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
 from stockcurves.functions.scores import settled
-from stockcurves.operators.balance import skew_join
+from stockcurves.operators.balance import broadcast_if_few, skew_join
 from stockcurves.operators.catalogue import with_category
+from stockcurves.operators.codes import Codes
 from stockcurves.operators.feeds import counted_purchases, with_week_and_minute
 from stockcurves.operators.ranking import with_positions
 from stockcurves.schemas import LOCATION_WEEK, MEMBER_VISITS, SHELF, SHELF_WEEK
-from stockcurves.workspace import checkpointed
+from stockcurves.workspace import checkpointed, stored
 
 _USUAL = ["feed", "product"]
 
@@ -53,7 +54,7 @@ def substitution_effects(
     without any has weight 1 and one row, with nulls. Feeds are judged apart, since they see
     different customers, and each product is described by the ``feed`` with the most evidence.
     """
-    pairs = checkpointed(_departures(stockouts, checkpointed(choices), products))
+    pairs = checkpointed(_departures(stockouts, choices, products))
     missed = (
         pairs.groupBy(*_USUAL)
         .agg(
@@ -115,12 +116,21 @@ def _departures(stockouts: DataFrame, choices: DataFrame, products: DataFrame) -
 
     Of those choices, ``hits`` fell into its stock-outs and ``expected`` would have by chance.
     ``scatter`` is what any one product would get if the hits were dealt evenly over the menu.
+
+    Choices and gaps pass through several shuffles, and names would be most of their size. So they
+    go by numbers until the pairs are counted.
     """
     gaps = checkpointed(_shelf_gaps(stockouts))
+    location_codes, product_codes = (Codes(gaps, name) for name in SHELF)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return stored(product_codes.encode(location_codes.encode(rows, "location"), "product"))
+
+    gaps, choices = numbered(gaps), numbered(with_category(choices, broadcast_if_few(products)))
     other_gaps = gaps.selectExpr(*LOCATION_WEEK, "product AS substitute", "gaps AS other_gaps")
-    choices = _with_usual_product(_with_hour_weights(with_category(choices, products)), gaps)
+    choices = _with_usual_product(_with_hour_weights(choices).dropna(subset=SHELF), gaps)
     with_gaps = skew_join(choices, gaps.where("size(gaps) > 0"), SHELF_WEEK)
-    return (
+    pairs = (
         skew_join(with_gaps, other_gaps, [*LOCATION_WEEK, "substitute"])
         .selectExpr(
             "*",
@@ -141,6 +151,7 @@ def _departures(stockouts: DataFrame, choices: DataFrame, products: DataFrame) -
             F.expr("sum(weight * weight) / sum(weight) AS usual_weight"),
         )
     )
+    return product_codes.decode(product_codes.decode(pairs, "product"), "substitute")
 
 
 def _with_evidence(pairs: DataFrame) -> DataFrame:
@@ -252,4 +263,4 @@ def _with_hour_weights(choices: DataFrame) -> DataFrame:
         .withColumn("in_hour", F.sum("count").over(Window.partitionBy("feed", "hour")))
         .select(*key, (category_share * F.col("in_hour") / F.col("count")).alias("weight"))
     )
-    return skew_join(choices, weights, key)
+    return skew_join(choices, broadcast_if_few(checkpointed(weights)), key)
