@@ -14,7 +14,7 @@ from stockcurves.functions.calendar import (
     monday_of,
     whole_periods,
 )
-from stockcurves.operators.balance import collect_by, skew_join
+from stockcurves.operators.balance import collect_by, merge_by_minute, skew_join
 from stockcurves.schemas import (
     CONSUMPTION,
     CURVES,
@@ -74,11 +74,11 @@ def inventory_curves_from_readings(readings: DataFrame) -> DataFrame:
 def readings_by_week(readings: DataFrame) -> DataFrame:
     """Pack the latest of the usable readings in each minute into lists by shelf and week.
 
-    Reducing to minutes comes first, so that a shelf brings at most 10,080 rows a week to the task
-    that packs it, however often it reports.
+    A shelf brings at most 10,080 rows a week to the task that packs it, however often it reports.
     """
-    latest = "double(max(struct(read_at, reading_id, units)).units) AS y"
-    minutes = collect_by(readings, [*SHELF_WEEK, "x"], latest).repartition(*SHELF_WEEK)
+    timed = readings.selectExpr(*SHELF_WEEK, "x", "struct(read_at, reading_id, units) AS reading")
+    latest = merge_by_minute(timed, SHELF_WEEK, "max(reading) AS reading")
+    minutes = latest.selectExpr(*SHELF_WEEK, "x", "double(reading.units) AS y")
     weeks = collect_by(minutes, SHELF_WEEK, "sort_array(collect_list(struct(x, y))) AS knots")
     return weeks.select(*SHELF_WEEK, "knots.x", "knots.y")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockcurves.functions.calendar import monday_of
 from stockcurves.operators.attach import with_stock
-from stockcurves.operators.balance import matching, narrowing_to, skew_join
+from stockcurves.operators.balance import broadcast_if_few, matching, narrowing_to, skew_join
 from stockcurves.operators.feeds import USABLE_READING, close_week_ends, readings_by_week
 from stockcurves.operators.location_weeks import scored_weeks, weeks_in, with_demand, within
 from stockcurves.operators.readings import (
@@ -196,9 +196,9 @@ class ScoresFromReadings(StreamJob):
         _, by_week = self.history.add(batch, rows)
         context = period_context(by_week, F.col("batch") == batch)
         shelves = checkpointed(context.select(*SHELF_WEEK, "opening_units", "stock_changed"))
-        revised = shelves.where("stock_changed").select(*LOCATION_WEEK).distinct()
+        revised = checkpointed(shelves.where("stock_changed").select(*LOCATION_WEEK).distinct())
         weeks = weeks_in(revised)
-        readings = within(self.history.readings.landed(weeks), revised)
+        readings = within(self.history.readings.landed(weeks), broadcast_if_few(revised))
         inventory = close_week_ends(readings_by_week(readings).join(shelves, SHELF_WEEK))
         stock = sum_stock_changes(with_stock(inventory), LOCATION_WEEK)
         in_weeks = F.col("week_start").isin(weeks)

@@ -7,7 +7,7 @@ import pytest
 
 from stockcurves.streaming.job import replay
 from stockcurves.streaming.purchases import UnconfirmedPurchases
-from stockcurves.streaming.readings import StockoutAlerts
+from stockcurves.streaming.readings import ScoresFromReadings, StockoutAlerts
 from tests.fleets import WEEK, Fleet, at
 from tests.plans import settings, shuffled_bytes
 
@@ -44,3 +44,9 @@ def test_confirming_purchases_shuffles_each_reading_once_more(spark, fleet, tmp_
     job = UnconfirmedPurchases(spark, str(tmp_path))
     assert bytes_per_reading(job, fleet) < 130
     assert job.result().count() == 500
+
+
+def test_scoring_keeps_the_readings_of_a_shelf_together(spark, fleet, tmp_path):
+    job = ScoresFromReadings(spark, str(tmp_path), *fleet.inputs(spark))
+    assert bytes_per_reading(job, fleet) < 140
+    assert [row.product_count for row in job.result().collect()] == [10] * 50
