@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,23 +56,21 @@ def replay_orders(
     )
     shelves = within(named_inventory(menu, curves), weeks).select(*SHELF_WEEK).distinct()
     counted = orders.where(f"quantity > 0 AND minute BETWEEN 0 AND {LAST_MINUTE}")
-    by_minute = _units_by_minute(counted.dropDuplicates(["order_id"]), ["plan", *SHELF_WEEK])
-    deliveries = checkpointed(skew_join(by_minute, shelves, SHELF_WEEK))
+    ordered = _units_by_minute(counted.dropDuplicates(["order_id"]), "delivered", "plan")
+    deliveries = checkpointed(ordered.join(shelves, SHELF_WEEK))
     bought = counted_purchases(purchases).withColumnRenamed("x", "minute")
-    sales = _units_by_minute(bought, SHELF_WEEK)
-
-    listed = "collect_list(struct(minute, units))"
-    events = collect_by(deliveries, ["plan", *SHELF_WEEK], f"{listed} AS delivered").join(
-        collect_by(sales, SHELF_WEEK, f"{listed} AS wanted"), SHELF_WEEK, "left"
-    )
+    events = deliveries.join(_units_by_minute(bought, "wanted"), SHELF_WEEK, "left")
     outcomes = with_shelf_limits(events, capacities, lives).mapInArrow(
         _replay_shelves,
         "plan string, location string, product string, week_start date, "
         "flips array<int>, units_sold long, units_wasted long",
     )
     stock = sum_stock_changes(outcomes, _PLAN_WEEK, sums=["units_sold", "units_wasted"])
-    effort = deliveries.groupBy(*_PLAN_WEEK).agg(
-        F.countDistinct("minute").alias("visits"), F.sum("units").alias("ordered")
+    effort = collect_by(
+        deliveries.select(*_PLAN_WEEK, F.inline("delivered")),
+        _PLAN_WEEK,
+        "bigint(size(collect_set(minute))) AS visits",
+        "sum(units) AS ordered",
     )
     compared = (
         weeks.withColumn("plans", orders.agg(F.collect_set("plan")).scalar())
@@ -111,16 +110,26 @@ def with_shelf_limits(shelves: DataFrame, capacities: DataFrame, lives: DataFram
     )
 
 
-def _units_by_minute(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """This leaves a shelf at most 10,080 events a week, however busy it is."""
-    return rows.groupBy(*keys, "minute").agg(F.sum("quantity").alias("units"))
+def _units_by_minute(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    """The list ``name`` of each shelf's week and ``keys``: at most 10,080 events, however busy."""
+    minutes = rows.groupBy(*keys, *SHELF_WEEK, "minute").agg(F.sum("quantity").alias("units"))
+    listed = f"collect_list(struct(minute, units)) AS {name}"
+    return collect_by(minutes.repartition(*SHELF_WEEK), [*keys, *SHELF_WEEK], listed)
+
+
+def _as_dicts(events: pa.ListArray) -> Iterator[dict[int, int]]:
+    """The units by minute of each list. Whole columns convert far faster than single events."""
+    pairs = zip(*(column.to_numpy().tolist() for column in events.flatten().flatten()))
+    counts = events.value_lengths().fill_null(0).to_numpy().tolist()
+    return (dict(islice(pairs, count)) for count in counts)
 
 
 @sent_with_tasks
 def _replay_shelves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shelves = batch.select(["delivered", "wanted", "capacity", "life"]).to_pylist()
-        flips, sold, wasted = zip(*(_replay_shelf(**shelf) for shelf in shelves))
+        events = (_as_dicts(batch[name]) for name in ["delivered", "wanted"])
+        limits = (batch[name].to_numpy().tolist() for name in ["capacity", "life"])
+        flips, sold, wasted = zip(*map(_replay_shelf, *events, *limits))
         yield (
             batch.select(["plan", *SHELF_WEEK])
             .append_column("flips", pa.array(flips, pa.list_(pa.int32())))
@@ -130,14 +139,12 @@ def _replay_shelves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _replay_shelf(
-    delivered: list[dict], wanted: list[dict] | None, capacity: int, life: int
+    supply: dict[int, int], demand: dict[int, int], capacity: int, life: int
 ) -> tuple[list[int], int, int]:
     """The minutes at which the shelf fills and empties in turn, its sales and its waste.
 
     Units leave in the order in which they came, so two running counts describe the shelf.
     """
-    supply = {event["minute"]: event["units"] for event in delivered}
-    demand = {event["minute"]: event["units"] for event in wanted or []}
     expiries = {minute + life for minute in supply if minute + life <= LAST_MINUTE}
     came = left = sold = 0
     delivery_ends, flips = deque(), []

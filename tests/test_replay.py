@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+from stockcurves.models import replay
 from stockcurves.plans.models import restock_replay
 from stockcurves.schemas import LOCATION_WEEK
+from stockcurves.workspace import checkpointed
 from tests.compare import run_sql, with_terms
 from tests.fleets import WEEK, Fleet, at
 
@@ -90,3 +92,16 @@ def test_odd_tables_replay_as_they_do_unit_by_unit(spark, awkward_dir):
     assert {row[:3]: row[3:] for row in replayed} == {
         key: pytest.approx(values) for key, values in expected.items()
     }
+
+
+def test_orders_are_kept_as_one_row_per_plan_and_shelf(spark, small_dir, monkeypatch):
+    kept = []
+
+    def noted_and_checkpointed(rows):
+        kept.append(checkpointed(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(replay, "checkpointed", noted_and_checkpointed)
+    restock_replay(spark, small_dir)
+    (orders,) = (rows for rows in kept if "plan" in rows.columns)
+    assert orders.count() == orders.select("plan", "product", *LOCATION_WEEK).distinct().count() > 0
