@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockcurves.functions.calendar import every, hour_index
 from stockcurves.functions.scores import settled
 from stockcurves.operators.location_weeks import PROFILED_WEEK, stock_and_demand
-from stockcurves.operators.timeline import timeline
+from stockcurves.operators.timeline import timeline, timeline_pieces
 from stockcurves.schemas import GOOD_SERVICE, LOCATION_WEEK, MINUTES_PER_HOUR
 
 
@@ -70,8 +70,7 @@ def low_availability_spells(
 def service_by_hour_of_week(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """For each week and hour, the whole fleet's mean ratio, its demand and the part served."""
     return (
-        timeline(stock_and_demand(menu, curves).withColumn("cuts", every(MINUTES_PER_HOUR)))
-        .withColumn("minutes", F.expr("next_minute - from_minute"))
+        timeline_pieces(stock_and_demand(menu, curves).withColumn("cuts", every(MINUTES_PER_HOUR)))
         .groupBy("week_start", hour_index("from_minute").alias("hour_of_week"))
         .agg(
             F.expr("sum(ratio * minutes) / sum(minutes) AS mean_ratio"),

@@ -13,7 +13,7 @@ a location has:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcurves.operators.balance import collect_by
@@ -21,6 +21,12 @@ from stockcurves.schemas import MINUTES_PER_WEEK
 
 _LISTS = ("stock_changes", "demand_knots", "cuts")
 
+_STRETCH = (
+    "get(starts, step) AS from_minute",
+    f"coalesce(get(starts, step + 1), {MINUTES_PER_WEEK}) AS next_minute",
+)
+_RATIO = "coalesce(try_divide(in_stock, product_count), 0) AS ratio"
+
 
 def sum_stock_changes(
     curves: DataFrame,
@@ -73,26 +79,39 @@ def stock_steps(weeks: DataFrame) -> DataFrame:
 
 def timeline(weeks: DataFrame) -> DataFrame:
     """As :func:`stock_steps`, with the ``demand`` that ``demand_knots`` puts into each stretch."""
-    keys = _keys(weeks)
-    steps = (
-        _describe_step(_demand_pieces(_with_steps(weeks)), [*keys, "demand"])
-        .groupBy(*keys, "step", "delta", "from_minute", "next_minute")
+    return (
+        timeline_pieces(weeks)
+        .groupBy(*_keys(weeks), "from_minute", "next_minute", "in_stock", "ratio")
         .agg(F.expr("sum(demand) AS demand"))
     )
-    return _with_levels(steps, keys)
+
+
+def timeline_pieces(weeks: DataFrame) -> DataFrame:
+    """As :func:`timeline`, with each stretch cut at the knots of demand into pieces of ``minutes``.
+
+    A week's pieces follow from its own row, so a task that only adds them up holds one week at a
+    time, however many it is given.
+    """
+    steps = _with_steps(weeks).withColumn("levels", _running_totals("steps.delta"))
+    return (
+        _demand_pieces(steps)
+        .where("minutes > 0")
+        .selectExpr(*_keys(weeks), *_STRETCH, "minutes", "demand", "get(levels, step) AS in_stock")
+        .selectExpr("*", _RATIO)
+    )
 
 
 def week_totals(weeks: DataFrame) -> DataFrame:
     """Replace the lists of each row by the sums over its :func:`timeline`."""
     return (
-        timeline(weeks)
+        timeline_pieces(weeks)
         .groupBy(*_keys(weeks))
         .agg(
             F.expr("sum(ratio * demand) AS score"),
             F.expr("sum(in_stock * demand) AS demand_in_stock"),
             F.expr("sum(demand) AS demand_total"),
             F.expr("max(ratio) AS max_ratio"),
-            F.expr(f"sum(ratio * (next_minute - from_minute)) / {MINUTES_PER_WEEK} AS mean_ratio"),
+            F.expr(f"sum(ratio * minutes) / {MINUTES_PER_WEEK} AS mean_ratio"),
         )
     )
 
@@ -137,6 +156,7 @@ def _demand_pieces(rows: DataFrame) -> DataFrame:
         .selectExpr(
             *rows.columns,
             "step",
+            "minutes",
             "minutes * (y0 + (y1 - y0) * (minute + (minutes - 1) / 2 - x0) / (x1 - x0)) AS demand",
         )
     )
@@ -156,12 +176,14 @@ def _with_steps(weeks: DataFrame) -> DataFrame:
 
 
 def _describe_step(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(
-        *keep,
-        "step",
-        "get(steps, step).delta AS delta",
-        "get(starts, step) AS from_minute",
-        f"coalesce(get(starts, step + 1), {MINUTES_PER_WEEK}) AS next_minute",
+    return rows.selectExpr(*keep, "step", "get(steps, step).delta AS delta", *_STRETCH)
+
+
+def _running_totals(values: str) -> Column:
+    """The list of sums up to each element. Each pass doubles the number that a sum takes in."""
+    return F.expr(
+        f"""aggregate(sequence(0, int(log2(size({values})))), {values}, (sums, pass) ->
+                transform(sums, (total, i) -> total + coalesce(get(sums, i - (1 << pass)), 0)))"""
     )
 
 
@@ -170,5 +192,5 @@ def _with_levels(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         steps.selectExpr("* EXCEPT (step, delta)", f"sum(delta) OVER ({so_far}) AS in_stock")
         .where("from_minute < next_minute")
-        .selectExpr("*", "coalesce(try_divide(in_stock, product_count), 0) AS ratio")
+        .selectExpr("*", _RATIO)
     )

@@ -52,6 +52,12 @@ def test_no_python_no_cross_join_and_no_single_task(spark, small_dir, name):
     assert not re.search(f"{PYTHON_STEP}|{UNBOUNDED_STEP}", plan)
 
 
+@pytest.mark.parametrize("name", ["service_by_hour_of_week", "weekly_service_score"])
+def test_the_stretches_of_weeks_are_added_up_without_being_held(spark, small_dir, name):
+    after_unpacking = plan_of(QUERIES[name](spark, small_dir)).split("Generate")[0]
+    assert "Sort" not in after_unpacking and after_unpacking.count("HashAggregate") == 2
+
+
 def test_corrected_profiles_hand_python_only_one_row_per_week(spark, small_dir):
     plan = plan_of(QUERIES["stockout_corrected_profiles"](spark, small_dir))
     assert not re.search(UNBOUNDED_STEP, plan)
