@@ -27,14 +27,18 @@ def decode_list(text: Column | str) -> Column:
     json = text
     for spelling, in_json in _JSON_SPELLINGS.items():
         json = F.replace(json, F.lit(spelling), F.lit(in_json))
-    return F.when(F.rlike(text, F.lit(_ONE_FLAT_LIST)), F.from_json(json, "array<double>"))
+    respelled = F.when(F.rlike(text, F.lit(_ONE_FLAT_LIST)), F.from_json(json, "array<double>"))
+    return F.coalesce(_plain_list(text, "double", signs=r".eE+\-"), respelled)
 
 
-def whole_minutes(values: str) -> Column:
+def decode_minutes(text: Column | str) -> Column:
+    """The :func:`whole_minutes` of list text. Plain integers do not pass through doubles."""
+    return F.coalesce(_plain_list(text, "int"), whole_minutes(decode_list(text)))
+
+
+def whole_minutes(values: Column | str) -> Column:
     """Decoded numbers as ``array<int>``: 615.0 is minute 615, and 615.5 is a null minute."""
-    return F.expr(
-        f"transform({values}, value -> if(value = rint(value), try_cast(value AS INT), NULL))"
-    )
+    return F.transform(values, lambda value: F.when(value == F.rint(value), value.try_cast("int")))
 
 
 def bracket_text(values: Column) -> Column:
@@ -53,3 +57,16 @@ def rebraced(text: Column | str) -> Column:
     for in_file, in_database in [("[", "{"), ("]", "}"), (" ", ""), ("None", "NULL")]:
         text = F.replace(text, F.lit(in_file), F.lit(in_database))
     return text
+
+
+def _plain_list(text: Column | str, element_type: str, signs: str = "") -> Column:
+    """A readable list whose elements have only digits and ``signs``; null for any other text.
+
+    Nearly all lists are like that, and just their two ends have to be respelled.
+    """
+    # Java looks single characters up in a table, which is faster than testing for a range too.
+    elements = f"[0123456789, {signs}]*+"
+    is_plain = F.rlike(text, F.lit(rf"\A(?:\[{elements}\]|\{{{elements}\}})\z"))
+    inside = F.substr(F.encode(text, "UTF-8"), F.lit(2), F.octet_length(text) - 2)
+    json = F.concat(F.lit("["), inside.cast("string"), F.lit("]"))
+    return F.when(is_plain, F.from_json(json, f"array<{element_type}>"))

@@ -72,9 +72,10 @@ def load_staging(
     made again. One with the ``name`` of a complete load is skipped without opening the files, which
     makes a retry safe even if nobody knows how the last try ended. Tells whether rows were loaded.
     """
-    with files.reporting_bad_records(spark):
-        is_new = name is None or name not in staging.loads(spark)
-        loaded = is_new and staging.append(*files.read_text(spark), name)
+    loaded = False
+    if name is None or name not in staging.loads(spark):
+        with files.reading_text(spark) as inputs:
+            loaded = staging.append(*inputs, name)
     if loaded:
         log.info("Loaded %s into %s and %s", files.folder, staging.menu_table, staging.curves_table)
     else:

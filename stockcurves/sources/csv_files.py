@@ -73,21 +73,31 @@ class CsvInputs:
     @contextmanager
     def reading(self, spark: SparkSession) -> Iterator[tuple[DataFrame, DataFrame]]:
         """As :meth:`read`, for a block that consumes both tables and reports bad records."""
-        with self.reporting_bad_records(spark):
-            yield self.read(spark)
+        with self.reading_text(spark) as (menu, text_curves):
+            yield menu, decode_curves(text_curves)
 
     @contextmanager
-    def reporting_bad_records(self, spark: SparkSession) -> Iterator[None]:
+    def reading_text(self, spark: SparkSession) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """As :meth:`reading`, with the curves as they are written."""
+        records = self.records(spark)
+        with self.reporting_bad_records(spark, records):
+            yield _all_sound(records["menu"]), _all_sound(records["curves"])
+
+    @contextmanager
+    def reporting_bad_records(
+        self, spark: SparkSession, records: Mapping[str, DataFrame] | None = None
+    ) -> Iterator[None]:
         """If the block fails on a bad record, raise a :class:`BadRecordsError` about all of them.
 
-        They are counted only then, so sound inputs are parsed just once.
+        They are counted only then, so sound inputs are parsed just once. Giving the ``records``
+        that the block reads saves scanning the files for line breaks again.
         """
         try:
             yield
         except (PySparkException, Py4JJavaError) as error:
             if _READ_FAILURE not in str(error):
                 raise
-            bad = checkpointed(bad_records(self.records(spark)))
+            bad = checkpointed(bad_records(records or self.records(spark)))
             counts = bad.groupBy(F.concat_ws(" in ", "status", "source")).count()
             shown = bad.select(_described()).orderBy("described").limit(_SHOWN_RECORDS)
             examples = [row.described for row in shown.collect()]

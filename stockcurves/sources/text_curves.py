@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockcurves.errors import require_columns
 from stockcurves.functions.calendar import format_day, parse_day
 from stockcurves.functions.knots import finite_or_null
-from stockcurves.functions.lists import bracket_text, decode_list, whole_minutes
+from stockcurves.functions.lists import bracket_text, decode_list, decode_minutes
 from stockcurves.schemas import CURVES
 
 
@@ -16,9 +16,10 @@ def decode_curves(text_curves: DataFrame) -> DataFrame:
     No text raises. What is unreadable becomes null: a curve without its lists is then malformed,
     and one without a week is ignored by scoring. :func:`is_undecodable` finds both.
     """
-    parsed = {"week_start": parse_day("week_start"), "x": decode_list("x"), "y": decode_list("y")}
-    narrowed = {"x": whole_minutes("x"), "y": finite_or_null("y")}
-    return text_curves.withColumns(parsed).withColumns(narrowed)
+    parsed = text_curves.withColumns(
+        {"week_start": parse_day("week_start"), "x": decode_minutes("x"), "y": decode_list("y")}
+    )
+    return parsed.withColumn("y", finite_or_null("y"))
 
 
 def is_undecodable() -> Column:

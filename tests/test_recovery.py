@@ -22,6 +22,7 @@ from stockcurves.errors import (
 )
 from stockcurves.jobs.scoring import score_database
 from stockcurves.jobs.staging import load_staging, provision_database
+from stockcurves.sources import csv_records
 from stockcurves.sources.csv_files import CsvInputs
 from stockcurves.sources.database import CatalogDatabase, JdbcDatabase, ResultTable, StagedInputs
 from stockcurves.sources.jdbc import range_predicates
@@ -229,3 +230,18 @@ def test_every_row_meets_exactly_one_range(cuts):
     values = "(VALUES (NULL), (-2), (-1), (0), (1), (2), (3))"
     counts = duckdb.sql(f"SELECT DISTINCT {met} FROM {values} AS one (a), {values} AS other (b)")
     assert counts.fetchall() == [(1,)]
+
+
+def test_a_failed_load_looks_for_line_breaks_once_per_file(spark, files, tmp_path, monkeypatch):
+    scanned, scan = [], csv_records._unusual_files
+
+    def noted_scan(lines, header):
+        scanned.append(header)
+        return scan(lines, header)
+
+    monkeypatch.setattr(csv_records, "_unusual_files", noted_scan)
+    schema = f"staging_{uuid.uuid4().hex}"
+    staging = StagedInputs(CatalogDatabase(str(tmp_path)), f"{schema}.menu", f"{schema}.curves")
+    with pytest.raises(BadRecordsError):
+        load_staging(spark, files[1], staging, "March")
+    assert len(scanned) == len(set(scanned)) == 2

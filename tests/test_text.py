@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockcurves.functions.calendar import parse_day
-from stockcurves.functions.lists import brace_text, bracket_text, decode_list, whole_minutes
+from stockcurves.functions.lists import (
+    brace_text,
+    bracket_text,
+    decode_list,
+    decode_minutes,
+    whole_minutes,
+)
 from tests.fleets import UNREADABLE_DAYS, UNREADABLE_LISTS
 
 
@@ -47,6 +53,19 @@ def test_only_whole_numbers_are_minutes(spark):
     assert minutes == [[615, None, None]]
 
 
+def test_plain_lists_are_read_like_those_that_need_respelling(spark):
+    texts = ["{0,615,10079}", "[0, 615.0, 615.5]", "[1, 2147483648, 3]", f"[1, {'9' * 30}]"]
+    texts += ["[-0, -0.0, -7]", "[1e999, 4.9E-324]", "[0, None]", "{}", "[ ]", *UNREADABLE_LISTS]
+    padded = F.concat(F.lit(" "), "value")
+    for plain, respelled in [
+        (decode_list("value"), decode_list(padded)),
+        (decode_minutes("value"), whole_minutes(decode_list(padded))),
+    ]:
+        assert repr(evaluate(spark, plain, texts)) == repr(evaluate(spark, respelled, texts))
+    minutes = evaluate(spark, decode_minutes("value"), texts[:3])
+    assert minutes == [[0, 615, 10079], [0, 615, None], [1, None, 3]]
+
+
 def test_only_real_days_in_the_exact_form_are_read(spark):
     unreadable = [*UNREADABLE_DAYS, "29.02.2025", "01.01.0000", "١٠.03.2025"]
     days = evaluate(spark, parse_day("value"), ["29.02.2024", "07.04.2025", *unreadable])
