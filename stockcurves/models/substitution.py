@@ -10,12 +10,18 @@ Every choice yields one pair of products, so the work grows with the choices and
 square of a menu.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcurves.errors import require_columns
 from stockcurves.functions.scores import settled
-from stockcurves.operators.balance import broadcast_if_few, skew_join
+from stockcurves.operators.balance import (
+    broadcast_if_few,
+    drop_rare_copies,
+    merge_by_minute,
+    skew_join,
+    spread,
+)
 from stockcurves.operators.catalogue import with_category
 from stockcurves.operators.codes import Codes
 from stockcurves.operators.feeds import counted_purchases, with_week_and_minute
@@ -23,18 +29,23 @@ from stockcurves.operators.ranking import with_positions
 from stockcurves.schemas import LOCATION_WEEK, MEMBER_VISITS, SHELF, SHELF_WEEK
 from stockcurves.workspace import checkpointed, stored
 
+# A location within both bounds is worked on by one task, with its shelves in a list.
+MOST_LOCAL_CHOICES, MOST_LISTED_SHELVES = 100_000, 2048
+
 _USUAL = ["feed", "product"]
+_CUSTOMER = ["location", "feed", "customer"]
+_WITH_GAPS = [*_USUAL, "substitute", "x", "weight", "product_count", "gaps", "other_gaps"]
 
 
 def customer_choices(purchases: DataFrame, member_visits: DataFrame | None = None) -> DataFrame:
     """Each product that a known ``customer`` took, by the ``feed`` that recorded it."""
     columns = [*SHELF_WEEK, "x"]
-    choices = counted_purchases(purchases).selectExpr(
+    choices = counted_purchases(purchases, drop_rare_copies).selectExpr(
         "'purchases' AS feed", "badge_id AS customer", "hour(bought_at) AS hour", *columns
     )
     if member_visits is not None:
         visits = require_columns(member_visits, MEMBER_VISITS.names, "member visits")
-        visits = with_week_and_minute(visits.dropDuplicates(["visit_id"]), "visited_at")
+        visits = with_week_and_minute(drop_rare_copies(visits, ["visit_id"]), "visited_at")
         panel = visits.selectExpr("'panel'", "member_id", "hour(visited_at)", *columns)
         choices = choices.union(panel)
     return choices.dropna()
@@ -120,18 +131,16 @@ def _departures(stockouts: DataFrame, choices: DataFrame, products: DataFrame) -
     Choices and gaps pass through several shuffles, and names would be most of their size. So they
     go by numbers until the pairs are counted.
     """
-    gaps = checkpointed(_shelf_gaps(stockouts))
-    location_codes, product_codes = (Codes(gaps, name) for name in SHELF)
+    outs = stored(_stockout_shares(stockouts))
+    location_codes, product_codes = (Codes(outs, name) for name in SHELF)
 
     def numbered(rows: DataFrame) -> DataFrame:
-        return stored(product_codes.encode(location_codes.encode(rows, "location"), "product"))
+        return product_codes.encode(location_codes.encode(rows, "location"), "product")
 
-    gaps, choices = numbered(gaps), numbered(with_category(choices, broadcast_if_few(products)))
-    other_gaps = gaps.selectExpr(*LOCATION_WEEK, "product AS substitute", "gaps AS other_gaps")
-    choices = _with_usual_product(_with_hour_weights(choices).dropna(subset=SHELF), gaps)
-    with_gaps = skew_join(choices, gaps.where("size(gaps) > 0"), SHELF_WEEK)
+    gaps = stored(_shelf_gaps(numbered(outs)))
+    choices = stored(numbered(with_category(choices, broadcast_if_few(products))))
     pairs = (
-        skew_join(with_gaps, other_gaps, [*LOCATION_WEEK, "substitute"])
+        _with_gaps(_with_hour_weights(choices).dropna(subset=SHELF), gaps)
         .selectExpr(
             "*",
             "if(substitute = product, array(), other_gaps) AS unavailable",
@@ -193,28 +202,39 @@ def _discoveries(pairs: DataFrame, false_discoveries: float) -> DataFrame:
     return skew_join(ranked, cutoffs, ["feed"]).where("p_value <= cutoff")
 
 
-def _shelf_gaps(stockouts: DataFrame) -> DataFrame:
+def _stockout_shares(stockouts: DataFrame) -> DataFrame:
+    """Each stock-out with the shares of demand, ``low`` and ``high``, before its start and end."""
+    return stockouts.where("product IS NOT NULL AND demand_total > 0").selectExpr(
+        *SHELF_WEEK,
+        "product_count",
+        "is_first",
+        "from_minute",
+        "next_minute",
+        "earlier_demand / demand_total AS low",
+        "(earlier_demand + missed_demand) / demand_total AS high",
+    )
+
+
+def _shelf_gaps(outs: DataFrame) -> DataFrame:
     """The stretches in which all curves of a shelf are out, in shares of demand and in minutes."""
-    edges = """stack(2, from_minute, 1, earlier_demand,
-                        next_minute, -1, earlier_demand + missed_demand)"""
-    shelf = f"PARTITION BY {', '.join(SHELF_WEEK)}"
+    keys = [*SHELF_WEEK, "product_count"]
+    edges = """stack(2,
+        from_minute, struct(if(is_first, 1L, 0L) AS curves, 1L AS change, low AS share),
+        next_minute, struct(0L AS curves, -1L AS change, high AS share)) AS (x, edge)"""
+    merged = """struct(sum(edge.curves) AS curves, sum(edge.change) AS change,
+                       max(edge.share) AS share) AS edge"""
+    shelf = f"PARTITION BY {', '.join(keys)}"
     in_order = f"OVER ({shelf} ORDER BY minute)"
     return (
-        stockouts.where("product IS NOT NULL AND demand_total > 0")
-        .selectExpr("*", f"{edges} AS (minute, change, demand)")
-        .groupBy(*SHELF_WEEK, "product_count", "minute")
-        .agg(
-            F.expr("count_if(is_first AND change = 1) AS curves"),
-            F.expr("sum(change) AS change"),
-            F.expr("max(demand / demand_total) AS share"),
-        )
+        merge_by_minute(outs.selectExpr(*keys, edges), keys, merged)
+        .selectExpr(*keys, "x AS minute", "edge.*")
         .selectExpr(
             "*",
             f"(sum(change) {in_order}) = (sum(curves) OVER ({shelf})) AS all_out",
             f"""struct(share AS low, lead(share) {in_order} AS high,
                        minute AS since, lead(minute) {in_order} AS until) AS gap""",
         )
-        .groupBy(*SHELF_WEEK, "product_count")
+        .groupBy(*keys)
         .agg(F.expr("collect_list(gap) FILTER (WHERE all_out) AS gaps"))
     )
 
@@ -230,22 +250,79 @@ def _falls_into(gaps: str) -> str:
     return f"exists({gaps}, gap -> x >= gap.since AND x < gap.until)"
 
 
-def _with_usual_product(choices: DataFrame, gaps: DataFrame) -> DataFrame:
-    """The choices with the customer's usual ``product``, and the one taken as ``substitute``.
+def _with_gaps(choices: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The choices in weeks in which the customer's usual ``product`` had ``gaps``.
 
-    A week is added to each shelf's time in stock, or one pick of a rare dish would make it usual.
+    The product that was taken becomes the ``substitute``, with its own ``other_gaps``.
     """
-    customer = ["feed", "customer", "location"]
-    in_stock = gaps.groupBy(*SHELF).agg(
-        F.expr(f"1 + greatest(sum(1 - {_share_of('gaps')}), 0) AS weeks")
-    )
-    liking = F.struct(settled(F.col("count") / F.col("weeks")), "product")
+
+    def locations_over(most: int, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("location").count().where(F.col("count") > most).select("location")
+
+    large = locations_over(MOST_LOCAL_CHOICES, choices)
+    large = large.union(locations_over(MOST_LISTED_SHELVES, gaps))
+    large = broadcast_if_few(checkpointed(large))
+
+    def part(how: str) -> list[DataFrame]:
+        return [skew_join(rows, large, ["location"], how) for rows in [choices, gaps]]
+
+    return _gaps_by_lookups(*part("anti")).union(_gaps_by_joins(*part("semi")))
+
+
+def _gaps_by_joins(choices: DataFrame, gaps: DataFrame) -> DataFrame:
+    """As :func:`_with_gaps`. Every step shuffles anew, which spreads a location over all tasks."""
     usual = (
-        skew_join(choices.groupBy(*customer, "product").count(), in_stock, SHELF)
-        .groupBy(*customer)
-        .agg(F.max(liking)["product"].alias("product"))
+        skew_join(choices.groupBy(*_CUSTOMER, "product").count(), _weeks_in_stock(gaps), SHELF)
+        .groupBy(*_CUSTOMER)
+        .agg(F.max(_liking())["product"].alias("product"))
     )
-    return skew_join(choices.withColumnRenamed("product", "substitute"), usual, customer)
+    choices = skew_join(choices.withColumnRenamed("product", "substitute"), usual, _CUSTOMER)
+    other_gaps = gaps.selectExpr(*LOCATION_WEEK, "product AS substitute", "gaps AS other_gaps")
+    with_gaps = skew_join(choices, gaps.where("size(gaps) > 0"), SHELF_WEEK)
+    return skew_join(with_gaps, other_gaps, [*LOCATION_WEEK, "substitute"]).select(*_WITH_GAPS)
+
+
+def _gaps_by_lookups(choices: DataFrame, gaps: DataFrame) -> DataFrame:
+    """As :func:`_with_gaps`, for small locations. Their choices are shuffled only once."""
+
+    def listed(rows: DataFrame, key: str, value: str) -> DataFrame:
+        entries = F.expr(f"collect_list(struct({key} AS key, {value} AS value)) AS entries")
+        return rows.groupBy("location").agg(entries).select("*", "entries.key")
+
+    def looked_up(key: str) -> str:
+        return f"get(entries, int(array_position(key, {key})) - 1).value"
+
+    def shelf_of(product: str) -> str:
+        return f"(bigint({product}) << 32) + unix_date(week_start)"
+
+    in_stock = listed(_weeks_in_stock(gaps), "product", "weeks")
+    shelves = listed(gaps, shelf_of("product"), "struct(product_count, gaps)")
+    favourite = F.max(F.when(F.isnotnull("weeks"), _liking())).over(Window.partitionBy(*_CUSTOMER))
+    both = ", ".join(looked_up(shelf_of(name)) for name in ["product", "substitute"])
+    return (
+        spread(choices, ["location"])
+        .join(in_stock.hint("shuffle_hash"), "location")
+        .selectExpr(*choices.columns, f"{looked_up('product')} AS weeks")
+        .withColumn("count", F.count("*").over(Window.partitionBy(*_CUSTOMER, "product")))
+        .withColumns({"substitute": F.col("product"), "product": favourite["product"]})
+        .join(shelves.hint("merge"), "location")
+        # Behind a generator, a shelf is looked up once. Else each filter would look it up again.
+        .selectExpr("*", f"inline(array(struct({both}))) AS (usual, other)")
+        .selectExpr("*", "usual.*", "other.gaps AS other_gaps")
+        .where("size(gaps) > 0 AND other_gaps IS NOT NULL")
+        .select(*_WITH_GAPS)
+    )
+
+
+def _weeks_in_stock(gaps: DataFrame) -> DataFrame:
+    """Each shelf's time in stock plus a week, or one pick of a rare dish would make it usual."""
+    weeks = F.expr(f"1 + greatest(sum(1 - {_share_of('gaps')}), 0) AS weeks")
+    return gaps.groupBy(*SHELF).agg(weeks)
+
+
+def _liking() -> Column:
+    """Greatest for the usual product, by its ``count`` of choices in its ``weeks`` in stock."""
+    return F.struct(settled(F.col("count") / F.col("weeks")), "product")
 
 
 def _with_hour_weights(choices: DataFrame) -> DataFrame:

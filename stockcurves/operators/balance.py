@@ -74,6 +74,22 @@ def split_crowded(
     return small.select(rows.columns), large.select(rows.columns)
 
 
+def drop_rare_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``dropDuplicates``, but of most rows that come once, only the keys are shuffled.
+
+    Each repeated key sets a bit in a filter of bounded size, and just the rows that meet a set bit
+    are compared. The result is the same however full the filter gets. ``rows`` is read three times.
+    """
+    hashed = rows.withColumn(_KEY_HASH, _hash_of(keys))
+    word, bit = F.expr(f"pmod({_KEY_HASH} >> 6, {BROADCAST_KEYS})"), f"int({_KEY_HASH} & 63)"
+    repeated = rows.groupBy(*keys).count().where("count > 1").withColumn(_KEY_HASH, _hash_of(keys))
+    words = repeated.groupBy(word.alias("_word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
+    marked = hashed.join(F.broadcast(checkpointed(words)), word == F.col("_word"), "left")
+    may_repeat = F.expr(f"getbit(_bits, {bit}) <=> 1")
+    compared = marked.where(may_repeat).select(rows.columns).dropDuplicates(list(keys))
+    return marked.where(~may_repeat).select(rows.columns).union(compared)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count a stored table of short rows, and have joins broadcast it if their number allows.
 

@@ -1,6 +1,6 @@
 """From the fridges' raw readings and purchases to curves in the form that scoring expects."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,14 +45,18 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     return with_week_and_minute(usable, "read_at")
 
 
-def counted_purchases(purchases: DataFrame) -> DataFrame:
+def counted_purchases(
+    purchases: DataFrame, drop_copies: Callable[[DataFrame, list[str]], DataFrame] | None = None
+) -> DataFrame:
     """The complete sales, once each, with their ``week_start`` and minute ``x``.
 
-    Refunds and cancellations do not count.
+    Refunds and cancellations do not count. ``drop_copies`` may stand in for ``dropDuplicates``.
     """
     columns = [name for name in PURCHASES.names if name != "received_at"]
     usable = require_columns(purchases, columns, "purchases").where(USABLE_PURCHASE)
-    return with_week_and_minute(usable.dropDuplicates(["purchase_id"]), "bought_at")
+    key = ["purchase_id"]
+    once = drop_copies(usable, key) if drop_copies else usable.dropDuplicates(key)
+    return with_week_and_minute(once, "bought_at")
 
 
 def with_week_and_minute(rows: DataFrame, moment: str) -> DataFrame:
